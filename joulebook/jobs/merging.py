@@ -13,6 +13,7 @@ from joulebook.operators.joins import broadcast_if_small, join_on, look_up
 from joulebook.operators.reshaping import stack
 from joulebook.schema import PANEL_COLUMNS, TABLES, TYPE, ddl
 from joulebook.sources.changelog import DELETED, VERSION, ChangeLog
+from joulebook.sources.tables import read_checked
 from joulebook.sources.workspace import materialize
 
 ACTION = "merge_action"
@@ -119,3 +120,10 @@ class PanelStore:
     def read(self) -> DataFrame:
         """The stored panel, each row ``inserted``, ``replaced``, ``updated`` (relabelled) or ``kept`` by the last merge."""
         return _last_merge(self.panel).select("src_row", ACTION, *PANEL_COLUMNS)
+
+
+def merge_filings(spark: SparkSession, filings: str, station_weather: str, store: str) -> DataFrame:
+    """Merge a new feed or late filings into the clean panel kept in ``store``, which is started if need be."""
+    panel = PanelStore(spark, store)
+    panel.merge(read_checked(spark, filings, "filings"), read_checked(spark, station_weather, "station_weather"))
+    return panel.read()

@@ -1,23 +1,24 @@
-"""The data job: from downloaded feed pages and the weather file to the clean panel, saved as CSV."""
+"""The data jobs: build the clean panel from feed pages or stacked filings, and import one that was saved as CSV."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from joulebook.operators import audits, cleaning
 from joulebook.schema import PANEL_COLUMNS
-from joulebook.sources.csv_files import read_weather_csv, write_csv
+from joulebook.sources.csv_files import load_panel, panel_records_in_folder, read_weather_csv, write_csv
 from joulebook.sources.feed_pages import FEED_ORDER, load_feed_records, read_page_files
 from joulebook.sources.tables import read_checked, write_table
 
 
 def build_panel(spark: SparkSession, pages: str, weather_csv: str, output: str) -> DataFrame:
-    """Build the clean panel from feed pages and the yearly weather file.
+    """Build the clean panel from downloaded feed pages and the yearly weather file, and save it as CSV.
 
     ``pages`` is a folder of JSON files or, if its name ends in ``.parquet``, a table of fetches. Each of these
     folders in ``output`` is replaced whole, so a rerun leaves nothing partial or doubled:
 
     - ``fetches``: the parsed pages, with the unreadable ones set aside
-    - ``screened``: the typed filings before outliers are cut
-    - ``eui_summary`` and ``extreme_properties``: the two audits of those filings
+    - ``first_filings``: each property's first record per feed, typed and marked usable or not
+    - ``eui_summary`` and ``extreme_properties``: the audits of the usable ones before outliers are cut
     - ``panel_csv``: the panel
 
     Returns the panel with each record's place in its feed.
@@ -27,11 +28,28 @@ def build_panel(spark: SparkSession, pages: str, weather_csv: str, output: str)
     stations = read_weather_csv(spark, weather_csv)
 
     firsts = cleaning.first_filings(load_feed_records(fetches, f"{output}/fetches"), FEED_ORDER)
-    screened = cleaning.screen(cleaning.lump_types(firsts, FEED_ORDER), keep=["src_year", *FEED_ORDER])
-    screened = write_table(screened, f"{output}/screened")
-    write_table(audits.eui_summary(screened), f"{output}/eui_summary")
-    write_table(audits.extreme_histories(screened), f"{output}/extreme_properties")
+    typed = cleaning.normalize(firsts.withColumn("usable", cleaning.is_usable()), ["usable", "src_year", *FEED_ORDER])
+    stored = write_table(typed, f"{output}/first_filings")
+    write_table(audits.eui_summary(stored.where("usable")), f"{output}/eui_summary")
+    write_table(audits.extreme_histories(stored.where("usable")), f"{output}/extreme_properties")
 
-    panel = cleaning.finish_panel(screened, stations)
+    panel = cleaning.finish_panel(cleaning.lump_types(stored, FEED_ORDER).where("usable").drop("usable"), stations)
     write_csv(panel.select(*PANEL_COLUMNS), f"{output}/panel_csv")
     return panel
+
+
+def clean_filings(spark: SparkSession, filings: str, station_weather: str, output: str) -> DataFrame:
+    """Replace ``output`` by the clean panel of a table of raw filings, partitioned by year."""
+    raw, stations = read_checked(spark, filings, "filings"), read_checked(spark, station_weather, "station_weather")
+    return write_table(cleaning.clean_panel(raw, stations), output, partition_by="year")
+
+
+def import_panel(spark: SparkSession, panel_folder: str, output: str) -> DataFrame:
+    """Turn a folder of CSV panel files into the table that the modelling jobs read.
+
+    ``output`` gets ``records``, with broken ones set aside, and ``energy_panel.parquet``, whose rows have a ``row_id``.
+    """
+    rows = load_panel(panel_records_in_folder(spark, panel_folder), f"{output}/records")
+    # Numbering a plain scan of stored files gives the same ids when a task is retried.
+    numbered = rows.select(F.monotonically_increasing_id().alias("row_id"), *PANEL_COLUMNS)
+    return write_table(numbered, f"{output}/energy_panel.parquet")

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from joulebook.jobs.modelling import start_run
 from joulebook.jobs.stages import Run
-from joulebook.models.forest import DEFAULT_FOREST, Forest, ForestSettings, grow_forest
-from joulebook.models.training import TrainingSet
+from joulebook.models.forest import DEFAULT_FOREST, Forest, ForestSettings, fit_forest
 from joulebook.operators import cleaning, evaluation, sampling, smoothing
 from joulebook.operators.reshaping import stack
 from joulebook.operators.sampling import DEFAULT_SEED
@@ -31,7 +30,7 @@ def validate_forest(
     """
     settings = replace(settings, seed=seed)
     run, holdout = start_run(spark, panel, holdout_index, output, seed, forest=settings)
-    forest = run.model("forest", Forest, lambda: grow_forest(TrainingSet.prepare(holdout.train), settings))
+    forest = run.model("forest", Forest, lambda: fit_forest(holdout.train, settings))
     columns = ("row_id", TYPE, F.lit(evaluation.MODEL_NAMES["random_forest"]).alias("model"), "actual", "predicted", "residual")
     scored = run.table("residuals", lambda: evaluation.score(holdout.validation, forest).select(*columns))
     run.table("trend", lambda: smoothing.local_trend(scored))
@@ -61,7 +60,7 @@ def model_from_filings(
     complete = panel.where(sampling.is_complete()).select("src_row", "property_id", *MODEL_COLUMNS)
     split = run.table("split", lambda: sampling.split_by_strata(complete.where(sampling.in_modelling_years()), "src_row", seed))
     train = split.where("set_name = 'train'")
-    forest = run.model("forest", Forest, lambda: grow_forest(TrainingSet.prepare(train, "src_row"), settings))
+    forest = run.model("forest", Forest, lambda: fit_forest(train, settings, key="src_row"))
 
     validation = complete.where(sampling.in_validation_year()).withColumn("set_name", F.lit("validation"))
     unseen = stack([split.where("set_name = 'test'").drop("stratum"), validation])

@@ -1,0 +1,70 @@
+"""The design columns as trees see them: each number replaced by its bin between candidate thresholds."""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from joulebook.functions.numbers import constant
+from joulebook.models.design import Design
+from joulebook.operators.ordering import in_blocks, running_totals
+from joulebook.operators.reshaping import to_long
+from joulebook.schema import NUMERIC_PREDICTORS, PREDICTORS, TYPE
+
+BINS = {name: f"_bin_{name}" for name in NUMERIC_PREDICTORS}
+
+
+@dataclass(frozen=True)
+class Binning:
+    """A design and the rising candidate thresholds of each numeric predictor. A threshold belongs to the lower bin."""
+
+    design: Design
+    thresholds: dict[str, Sequence[float]]
+
+    @classmethod
+    def learn(cls, rows: DataFrame, n_bins: int) -> "Binning":
+        """Put thresholds midway between neighbouring values: all of them if few enough, else at exact quantiles."""
+        values = to_long(rows, NUMERIC_PREDICTORS, "name", "x")
+        # Counting down from the highest value puts each threshold above the value that holds its quantile.
+        counts = values.groupBy("name", F.expr("-x AS negated")).agg(F.expr("count(1) AS n"), F.expr("1 AS n_distinct"))
+        ranked = running_totals(in_blocks(counts, ["name"], "negated"), ["name"], "negated", ["n", "n_distinct"])
+        holds_quantile = f"(n_before + n) * {n_bins - 1} DIV n_total > n_before * {n_bins - 1} DIV n_total"
+        chosen = ranked.where(f"n_before > 0 AND (n_distinct_total <= {n_bins} OR {holds_quantile})")
+        found = sorted(chosen.selectExpr("name", "-(negated + negated_before) / 2").collect())
+        return cls(Design.learn(rows), {name: [cut for owner, cut in found if owner == name] for name in BINS})
+
+    @classmethod
+    def from_dict(cls, saved: dict) -> "Binning":
+        return cls(Design.of_types(**saved["design"]), saved["thresholds"])
+
+    def with_bins(self, rows: DataFrame) -> DataFrame:
+        """Add the columns of ``BINS``."""
+        # Bucketizer puts a split in the upper bin and wants at least one, even for a constant column.
+        splits = [
+            [-math.inf, *(math.nextafter(cut, math.inf) for cut in self.thresholds[name] or [0.0]), math.inf]
+            for name in BINS
+        ]
+        return Bucketizer(inputCols=list(BINS), outputCols=list(BINS.values()), splitsArray=splits).transform(rows)
+
+    def features(self) -> Column:
+        """The vector ``features`` of a row that has its bins.
+
+        Indicators are declared binary. MLlib would otherwise look for their thresholds in a sample of the rows,
+        and never split on a type too rare to be in it.
+        """
+        levels, columns = constant(list(self.design.types[1:]), "array<string>"), self.design.columns
+        indicators = F.transform(levels, lambda level: (level == F.col(TYPE)).cast("double"))
+        values = F.concat(*(indicators if name == TYPE else F.array(BINS[name]) for name in PREDICTORS))
+        attributes = {
+            "numeric": [{"idx": place} for place, name in enumerate(columns) if name in BINS],
+            "binary": [{"idx": place} for place, name in enumerate(columns) if name not in BINS],
+        }
+        return array_to_vector(values).alias("features", metadata={"ml_attr": {"num_attrs": len(columns), "attrs": attributes}})
+
+    def with_features(self, rows: DataFrame) -> DataFrame:
+        """Add ``features`` to rows that have no null predictor."""
+        return self.with_bins(rows).select(*rows.columns, self.features())

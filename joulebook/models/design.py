@@ -3,7 +3,6 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,20 +47,6 @@ class Design:
         """Whether a row's type was seen in fitting."""
         return level_number(F.col(TYPE), self.types).isNotNull()
 
-    def features(self) -> Column:
-        """The design columns as the vector ``features``.
-
-        Indicators are declared binary. MLlib would otherwise look for their thresholds in a sample of the rows,
-        and never split on a type too rare to be in it.
-        """
-        flags = F.transform(constant(list(self.types[1:]), "array<string>"), lambda level: level == F.col(TYPE))
-        parts = [flags.cast("array<double>") if name == TYPE else F.expr(f"array(double({name}))") for name in self.predictors]
-        attributes = {"numeric": [], "binary": []}
-        for place, name in enumerate(self.columns):
-            attributes["numeric" if name in self.predictors else "binary"].append({"idx": place})
-        metadata = {"ml_attr": {"num_attrs": len(self.columns), "attrs": attributes}}
-        return array_to_vector(F.concat(*parts)).alias("features", metadata=metadata)
-
     def entries(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The design matrix in sparse form: ``column_no``, ``column_name`` and ``amount`` of each non-zero value."""
         columns = self.columns

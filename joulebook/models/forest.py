@@ -3,17 +3,18 @@
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
-from itertools import chain, product
+from functools import partial
+from itertools import pairwise, product
 
 import numpy as np
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from joulebook.functions.text import replace_text
-from joulebook.models.design import Design
-from joulebook.models.training import TrainingSet
-from joulebook.operators.evaluation import error_metrics, tuning_curve
+from joulebook.models.binning import Binning
+from joulebook.models.training import TrainingSet, run_together
+from joulebook.operators.evaluation import tuning_curve
 from joulebook.operators.sampling import DEFAULT_SEED
 from joulebook.schema import TYPE
 from joulebook.sources import files
@@ -22,7 +23,7 @@ from joulebook.sources.tables import small_table
 # The values tried in tuning: candidate columns per split, and trees per forest.
 MTRY_GRID = tuple(range(5, 21))
 NTREES_GRID = (100, 250, 500, 750, 1000)
-# MLlib keeps two numbers per row and tree while it fits, so large forests are grown in groves of at most this size.
+# MLlib keeps two numbers per cell and tree while it fits, so large forests are grown in groves of at most this size.
 TREES_PER_GROVE = 250
 
 
@@ -31,10 +32,9 @@ class ForestSettings:
     """How a forest is grown. ``mtry`` columns are drawn for each split, or all if there are fewer."""
 
     ntrees: int = 100
-    mtry: int = 14
-    max_depth: int = 10
-    min_leaf_rows: int = 3
-    thresholds_per_column: int = 32
+    mtry: int = 20
+    max_depth: int = 8
+    n_bins: int = 32
     seed: int = DEFAULT_SEED
 
 
@@ -45,117 +45,120 @@ DEFAULT_FOREST = ForestSettings()
 class Forest:
     """Groves of trees whose mean is the prediction. Grown on no rows, it predicts null."""
 
-    design: Design
+    binning: Binning
     groves: Sequence[RandomForestRegressionModel]
     grove_sizes: Sequence[int]
     lowest: float | None
     highest: float | None
 
     def predict(self, rows: DataFrame, name: str = "predicted") -> DataFrame:
-        voted = self._with_votes(rows.select("*", self.design.features()))
-        return voted.select(*rows.columns, F.expr(self._mean_of_first(sum(self.grove_sizes))).alias(name))
-
-    def predict_by_size(self, encoded: DataFrame, sizes: Sequence[int]) -> DataFrame:
-        """For rows with ``features``, one row per forest size ``ntrees`` with what the first that many trees predict."""
-        means = ", ".join(f"{size}, {self._mean_of_first(size)}" for size in sizes)
-        return self._with_votes(encoded).selectExpr(*encoded.columns, f"stack({len(sizes)}, {means}) AS (ntrees, predicted)")
-
-    def _with_votes(self, encoded: DataFrame) -> DataFrame:
-        for place, grove in enumerate(self.groves):
-            encoded = grove.transform(encoded).withColumnRenamed("prediction", f"_grove_{place}")
-        return encoded
-
-    def _mean_of_first(self, ntrees: int) -> str:
         if not self.groves:
-            return "double(NULL)"
-        used = [size for place, size in enumerate(self.grove_sizes) if sum(self.grove_sizes[:place]) < ntrees]
-        mean = " + ".join(f"_grove_{place} * {size / ntrees!r}D" for place, size in enumerate(used))
+            return rows.withColumn(name, F.lit(None).cast("double"))
+        voted = self.binning.with_features(rows).withColumn(name, F.lit(self.lowest))
+        for grove, size in zip(self.groves, self.grove_sizes, strict=True):
+            vote = F.col("prediction") * (size / sum(self.grove_sizes))
+            voted = grove.transform(voted).withColumn(name, F.col(name) + vote).drop("prediction")
         # A mean of training values leaves their range only through rounding.
-        return f"greatest({self.lowest!r}D, least({self.highest!r}D, {mean}))"
+        return voted.withColumn(name, F.greatest(F.lit(self.lowest), F.least(name, F.lit(self.highest)))).drop("features")
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each design column's share of the squared error that splits remove, also scaled from 0 to 100."""
-        shares = np.zeros(len(self.design.columns))
+        columns = self.binning.design.columns
+        shares = np.zeros(len(columns))
         for grove, size in zip(self.groves, self.grove_sizes, strict=True):
             shares += size * grove.featureImportances.toArray()
         shares /= shares.sum() or 1
         scaled = (shares - shares.min()) / np.ptp(shares) * 100 if np.ptp(shares) else [None] * len(shares)
-        rows = [(name, place + 1, shares[place], scaled[place]) for place, name in enumerate(self.design.columns)]
+        rows = zip(columns, range(1, len(columns) + 1), shares, scaled, strict=True)
         return small_table(spark, rows, "feature string, column_no int, error_share double, overall double")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         for place, grove in enumerate(self.groves):
             grove.write().overwrite().save(f"{folder}/grove-{place}")
         saved = {
-            "design": asdict(self.design),
-            "columns": self.design.columns,
+            "binning": asdict(self.binning),
+            "columns": self.binning.design.columns,
             "grove_sizes": self.grove_sizes,
             "range": [self.lowest, self.highest],
         }
-        files.write_text(spark, f"{folder}/model.json", json.dumps(saved, indent=1))
+        files.write_text(spark, f"{folder}/model.json", json.dumps(saved))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Forest":
         saved = json.loads(files.read_text(spark, f"{folder}/model.json"))
         sizes = saved["grove_sizes"]
         groves = [RandomForestRegressionModel.load(f"{folder}/grove-{place}") for place in range(len(sizes))]
-        return cls(Design.of_types(**saved["design"]), groves, sizes, *saved["range"])
+        return cls(Binning.from_dict(saved["binning"]), groves, sizes, *saved["range"])
+
 
+class _Grove(RandomForestRegressionModel):
+    """PySpark wraps every tree of a new model in a Python object, which can take longer than the fit. This does not."""
 
-def _grove_sizes(forest_sizes: Sequence[int]) -> list[int]:
-    """Grove sizes such that each of the forest sizes is made up of the first few groves."""
-    ends = sorted({*forest_sizes, *range(TREES_PER_GROVE, max(forest_sizes), TREES_PER_GROVE)})
-    return np.diff([0, *ends]).tolist()
+    trees = None
 
 
-def _grow_grove(training: TrainingSet, settings: ForestSettings, place: int, size: int) -> RandomForestRegressionModel:
-    return RandomForestRegressor(
-        labelCol="actual",
-        numTrees=size,
-        featureSubsetStrategy=str(min(settings.mtry, len(training.design.columns))),
+class _GroveGrower(RandomForestRegressor):
+    def _create_model(self, java_model) -> _Grove:
+        return _Grove(java_model)
+
+
+def _groves_for(forest_sizes: Sequence[int]) -> list[range]:
+    """The tree numbers of each grove, such that every one of the forest sizes is made up of the first few groves."""
+    ends = sorted({*forest_sizes, *range(0, max(forest_sizes), TREES_PER_GROVE)})
+    return [range(start, stop) for start, stop in pairwise(ends)]
+
+
+def _grow_grove(training: TrainingSet, settings: ForestSettings, trees: range) -> RandomForestRegressionModel:
+    return _GroveGrower(
+        weightCol="weight",
+        numTrees=len(trees),
+        featureSubsetStrategy=str(min(settings.mtry, len(training.binning.design.columns))),
         maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        maxBins=settings.thresholds_per_column,
+        maxBins=settings.n_bins,
         cacheNodeIds=True,
         # MLlib adds the partition number to its seed, so neighbouring seeds would share their draws.
-        seed=int(np.random.SeedSequence([settings.seed, place]).generate_state(1)[0]),
-    ).fit(training.rows)
-
-
-def _assemble(training: TrainingSet, groves: Sequence[RandomForestRegressionModel], sizes: Sequence[int]) -> Forest:
-    return Forest(training.design, groves, sizes, training.lowest, training.highest)
+        seed=int(np.random.SeedSequence([settings.seed % 2**64, trees.start]).generate_state(1)[0]),
+    ).fit(training.cells)
 
 
-def grow_forest(training: TrainingSet, settings: ForestSettings = DEFAULT_FOREST) -> Forest:
-    """Grow a forest on all rows of the set."""
-    sizes = _grove_sizes([settings.ntrees]) if training.n_rows else []
-    return _assemble(training, training.run_fits(lambda grove: _grow_grove(training, settings, *grove), enumerate(sizes)), sizes)
+def fit_forest(rows: DataFrame, settings: ForestSettings = DEFAULT_FOREST, key: str = "row_id") -> Forest:
+    """Grow a forest on rows that have no null predictor."""
+    training = TrainingSet.prepare(rows.drop("fold"), settings.n_bins, key)
+    planned = _groves_for([settings.ntrees]) if training.n_rows else []
+    groves = run_together(rows.sparkSession, (partial(_grow_grove, training, settings, trees) for trees in planned))
+    return Forest(training.binning, groves, [len(trees) for trees in planned], training.lowest, training.highest)
 
 
-def _fold_errors(training: TrainingSet, settings: ForestSettings, fold: int, forest_sizes: Sequence[int]) -> list[Row]:
-    """Grow a forest without one fold, and measure it on that fold at each of the sizes."""
-    rest = training.without(fold)
-    sizes = _grove_sizes(forest_sizes) if rest.n_rows else []
-    forest = _assemble(rest, [_grow_grove(rest, settings, *grove) for grove in enumerate(sizes)], sizes)
-    errors = error_metrics(forest.predict_by_size(training.held_out(fold), forest_sizes), ["ntrees"])
-    return errors.withColumn("mtry", F.lit(settings.mtry)).collect()
+def _held_out_predictions(training: TrainingSet, settings: ForestSettings, mtrys: Sequence[int], sizes: Sequence[int]) -> DataFrame:
+    """What each ``cell`` is ``predicted`` to be by forests grown without its fold, per ``mtry`` and ``ntrees``."""
 
+    def vote(task: tuple[int, range, int]) -> DataFrame:
+        mtry, trees, fold = task
+        grove = _grow_grove(training.without(fold), replace(settings, mtry=mtry), trees)
+        forests = ", ".join(str(size) for size in sizes if size >= trees.stop)
+        return grove.transform(training.held_out(fold)).selectExpr(
+            "cell", f"{mtry} AS mtry", f"explode(array({forests})) AS ntrees", f"prediction * {len(trees)} AS votes"
+        )
 
-def search_mtry(training: TrainingSet, values: Sequence[int] = MTRY_GRID, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
-    """The tuning curve over the number of candidate columns per split, cross-validated on the set's folds."""
+    # The longest fits start first, so that the last ones to finish are short.
+    tasks = product(sorted(mtrys, reverse=True), reversed(_groves_for(sizes)), training.testable_folds())
+    votes = training.gather(vote, tasks, "cell string, mtry int, ntrees int, votes double")
+    predicted = F.sum("votes") / F.col("ntrees") + F.lit(training.lowest)
+    return votes.groupBy("cell", "mtry", "ntrees").agg(predicted.alias("predicted"))
 
-    def measure(trial: tuple[int, int]) -> list[Row]:
-        mtry, fold = trial
-        return _fold_errors(training, replace(settings, mtry=mtry), fold, [settings.ntrees])
 
-    measured = training.run_fits(measure, product(values, training.fold_sizes))
-    return tuning_curve(training.fold_errors("mtry", "int", values, chain(*measured)), "mtry")
+def search_mtry(folded: DataFrame, values: Sequence[int] = MTRY_GRID, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
+    """The tuning curve over the number of candidate columns per split, cross-validated on the rows' folds."""
+    training = TrainingSet.prepare(folded, settings.n_bins)
+    predictions = _held_out_predictions(training, settings, values, [settings.ntrees])
+    return tuning_curve(training.fold_errors(predictions, "mtry", values), "mtry")
 
 
-def search_ntrees(training: TrainingSet, values: Sequence[int] = NTREES_GRID, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
+def search_ntrees(folded: DataFrame, values: Sequence[int] = NTREES_GRID, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """The tuning curve over the number of trees. A smaller forest is the start of a larger, so none is grown twice."""
-    measured = training.run_fits(lambda fold: _fold_errors(training, settings, fold, values), training.fold_sizes)
-    return tuning_curve(training.fold_errors("ntrees", "int", values, chain(*measured)), "ntrees")
+    training = TrainingSet.prepare(folded, settings.n_bins)
+    predictions = _held_out_predictions(training, settings, [settings.mtry], values)
+    return tuning_curve(training.fold_errors(predictions, "ntrees", values), "ntrees")
 
 
 def top_features(importances: DataFrame, count: int = 10) -> DataFrame:

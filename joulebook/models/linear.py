@@ -124,8 +124,23 @@ def cross_validate_linear(folded: DataFrame, predictors: Sequence[str] = PREDICT
     """
     moments = regression_moments(folded, predictors, keys=["fold"])
     folds = moments.keys["fold"]
-    predicted = F.when(F.isnull("fold"), F.lit(None).cast("double"))
-    for fold in sorted(set(folds)):
-        predicted = predicted.when(F.expr(f"fold = {fold}"), solve(moments.where(folds != fold), predictors).equation())
-    errors = error_metrics(folded.select("fold", F.col(EUI).alias("actual"), predicted.alias("predicted")), ["fold"])
-    return with_fold_summary(errors), solve(moments, predictors)
+    models = {fold: solve(moments.where(folds != fold), predictors) for fold in sorted(set(folds))}
+    return with_fold_summary(_errors_by(folded, "fold", models)), solve(moments, predictors)
+
+
+def backtest_linear(rows: DataFrame) -> DataFrame:
+    """The error of predicting each year after the first from a regression on the ``n_train`` rows of earlier years."""
+    moments = regression_moments(rows.withColumn("period", F.col("year")), keys=["period"])
+    periods = moments.keys["period"]
+    earlier = {year: moments.where(periods < year) for year in sorted(set(periods))[1:]}
+    errors = _errors_by(rows, "year", {year: solve(history) for year, history in earlier.items()})
+    sizes = [(year, history.n_rows) for year, history in earlier.items()]
+    return small_table(rows.sparkSession, sizes, "year int, n_train bigint").join(errors.drop("n_rows"), "year")
+
+
+def _errors_by(rows: DataFrame, part: str, models: dict[int, LinearModel]) -> DataFrame:
+    """Score each part of the rows with its own model, in one pass."""
+    predicted = F.when(F.isnull(part), F.lit(None).cast("double"))
+    for number, model in models.items():
+        predicted = predicted.when(F.expr(f"{part} = {number}"), model.equation())
+    return error_metrics(rows.select(part, F.col(EUI).alias("actual"), predicted.alias("predicted")), [part])

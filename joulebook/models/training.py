@@ -1,88 +1,133 @@
-"""Training rows prepared once for the many MLlib fits of a search, and a way to run those fits side by side."""
+"""Training rows condensed once for the many MLlib fits of a search, and a way to run those fits side by side."""
 
 import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joulebook.models.design import Design
-from joulebook.operators.evaluation import METRICS
+from joulebook.models.binning import BINS, Binning
+from joulebook.operators.evaluation import error_metrics
+from joulebook.operators.joins import look_up
 from joulebook.operators.sampling import is_complete
 from joulebook.schema import EUI, MODEL_COLUMNS, TYPE
 from joulebook.sources.tables import small_table
-from joulebook.sources.workspace import materialize
+from joulebook.sources.workspace import materialize, new_folder
 
 PARALLEL_FITS_SETTING = "spark.joulebook.parallelFits"
-DEFAULT_PARALLEL_FITS = 8
-_SMALLEST_PARTITION = 10_000
-_LARGEST_PARTITION = 500_000
+DEFAULT_PARALLEL_FITS = 12
+_SMALLEST_PARTITION = 600
+_LARGEST_PARTITION = 200_000
+
+
+def run_together(spark: SparkSession, fits: Iterable[Callable]) -> list:
+    """Run several fits at once, since one leaves the cluster idle between the levels of its trees."""
+    pool = ThreadPoolExecutor(int(spark.conf.get(PARALLEL_FITS_SETTING, str(DEFAULT_PARALLEL_FITS))))
+    try:
+        # Each fit gets its own copy of the job group and tags, because Spark writes to them while it runs.
+        futures = [pool.submit(inheritable_thread_target(spark)(fit)) for fit in fits]
+        return [future.result() for future in futures]
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Stored rows of ``features``, ``actual`` and ``fold``, with what every fit needs to know about them.
+    """Training rows merged into weighted *cells*: the rows of a fold that share their type and every bin.
+
+    No candidate threshold separates the rows of a cell, so splitting cells by their mean EUI and weight removes the
+    same error as splitting the rows. The bins bound the number of cells, so a fit stops growing with the data.
 
-    MLlib seeds its bootstrap by partition and draws in row order. Both are therefore fixed by the rows' keys and
-    their number alone, so the same seed grows the same trees whatever the file layout or the cluster.
+    MLlib seeds its bootstrap by partition and draws in row order. Both are fixed here by the cells alone, so the
+    same seed grows the same trees whatever the file layout or the size of the cluster.
     """
 
-    rows: DataFrame
-    design: Design
+    binning: Binning
+    # ``cell``, ``fold``, ``features``, ``weight``, ``label``, and the rows' ``mean`` and ``sse``; EUI counts from ``lowest``.
+    cells: DataFrame
+    # ``key``, ``cell``, ``fold`` and ``actual`` of every row.
+    outcomes: DataFrame
     fold_sizes: dict[int, int]
     lowest: float | None
     highest: float | None
 
     @classmethod
-    def prepare(cls, rows: DataFrame, key: str = "row_id") -> "TrainingSet":
-        """Encode rows that have a unique ``key``, every predictor, the EUI and, for cross-validation, a ``fold``."""
-        fold = F.col("fold") if "fold" in rows.columns else F.lit(1).alias("fold")
-        narrow = materialize(rows.select(key, fold, *MODEL_COLUMNS))
-        usable = F.bool_and(is_complete() & F.isnotnull(EUI))
-        folds = narrow.groupBy("fold").agg(F.count(key), F.min(EUI), F.max(EUI), usable).collect()
-        numbers, sizes, lows, highs, complete = zip(*sorted(folds), strict=True) if folds else [()] * 5
-        if not all(complete):
-            raise ValueError("Rows with a null predictor or a null EUI must be set aside before fitting")
-        design = Design.learn(narrow)
-        laid_out = narrow.repartition(_partitions_for(sum(sizes)), key).sortWithinPartitions(key)
-        encoded = materialize(laid_out.select(design.features(), F.col(EUI).alias("actual"), "fold"))
-        return cls(encoded, design, dict(zip(numbers, sizes, strict=True)), min(lows, default=None), max(highs, default=None))
+    def prepare(cls, rows: DataFrame, n_bins: int, key: str = "row_id") -> "TrainingSet":
+        """Condense rows that have a unique ``key``, every predictor, the EUI and, for cross-validation, a ``fold``."""
+        refusal = F.raise_error(F.lit("Rows with a null predictor or a null EUI must be set aside before fitting"))
+        fold = F.when(is_complete() & F.isnotnull(EUI), F.col("fold") if "fold" in rows.columns else 1).otherwise(refusal)
+        stored = materialize(rows.select(F.col(key).alias("key"), fold.alias("fold"), *MODEL_COLUMNS))
+        binning = Binning.learn(stored, n_bins)
+        binned = binning.with_bins(stored)
+        cell = F.expr(f"concat_ws(' ', fold, {', '.join(f'int({name})' for name in BINS.values())}, {TYPE}) AS cell")
+
+        merged = materialize(
+            binned.groupBy("fold", TYPE, *BINS.values()).agg(
+                F.expr("count(1) AS weight"),
+                F.min(EUI).alias("low"),
+                F.max(EUI).alias("high"),
+                F.expr(f"if(min({EUI}) < max({EUI}), avg({EUI}), min({EUI})) AS mean"),
+                F.expr(f"if(min({EUI}) < max({EUI}), count(1) * var_pop({EUI}), 0) AS sse"),
+            )
+        )
+        folds = merged.groupBy("fold").agg(F.sum("weight"), F.count("weight"), F.min("low"), F.max("high")).collect()
+        numbers, n_rows, n_cells, lows, highs = zip(*sorted(folds), strict=True) if folds else [()] * 5
+        lowest = min(lows, default=None)
+
+        mean = F.col("mean") - F.lit(lowest)
+        # In single precision, a label no longer shows the order in which the rows of its cell were summed.
+        encoded = merged.select(cell, "fold", binning.features(), "weight", mean.cast("float").alias("label"), mean.alias("mean"), "sse")
+        cells = encoded.repartition(_partitions_for(sum(n_cells), len(numbers)), "cell").sortWithinPartitions("cell")
+        outcomes = binned.select("key", cell, "fold", F.col(EUI).alias("actual"))
+        return cls(binning, materialize(cells), outcomes, dict(zip(numbers, n_rows, strict=True)), lowest, max(highs, default=None))
 
     @property
     def n_rows(self) -> int:
         return sum(self.fold_sizes.values())
 
     def without(self, fold: int) -> "TrainingSet":
-        """The rows of all other folds."""
+        """All other folds."""
         sizes = {other: size for other, size in self.fold_sizes.items() if other != fold}
-        return replace(self, rows=self.rows.where(f"fold != {fold}"), fold_sizes=sizes)
+        others = f"fold != {fold}"
+        return replace(self, cells=self.cells.where(others), outcomes=self.outcomes.where(others), fold_sizes=sizes)
 
     def held_out(self, fold: int) -> DataFrame:
-        """The rows of one fold."""
-        return self.rows.where(f"fold = {fold}")
-
-    def run_fits[Task, Result](self, fit: Callable[[Task], Result], tasks: Iterable[Task]) -> list[Result]:
-        """Run several fits at once, since one leaves the cluster idle between the levels of its trees."""
-        spark = self.rows.sparkSession
-        pool = ThreadPoolExecutor(int(spark.conf.get(PARALLEL_FITS_SETTING, str(DEFAULT_PARALLEL_FITS))))
-        try:
-            # Each fit gets its own copy of the job group and tags, because Spark writes to them while it runs.
-            futures = [pool.submit(inheritable_thread_target(spark)(fit), task) for task in tasks]
-            return [future.result() for future in futures]
-        finally:
-            pool.shutdown(cancel_futures=True)
-
-    def fold_errors(self, parameter: str, data_type: str, values: Sequence, measured: Iterable[Row]) -> DataFrame:
-        """The folds' metrics as a table for ``tuning_curve``. With no rows to fit, each value gets an empty row."""
-        rows = [(row[parameter], row.n_rows, *(row[metric] for metric in METRICS)) for row in measured]
-        schema = f"{parameter} {data_type}, n_rows bigint, " + ", ".join(f"{metric} double" for metric in METRICS)
-        empty = [(value, 0, *[None] * len(METRICS)) for value in values]
-        return small_table(self.rows.sparkSession, rows or empty, schema).coalesce(1)
-
-
-def _partitions_for(n_rows: int) -> int:
-    """Every partition sends a histogram per tree node, so partitions grow in size as well as in number."""
-    return max(1, round(math.sqrt(n_rows / _SMALLEST_PARTITION)), math.ceil(n_rows / _LARGEST_PARTITION))
+        """The cells of one fold."""
+        return self.cells.where(f"fold = {fold}")
+
+    def testable_folds(self) -> list[int]:
+        """The folds that leave something to fit on when they are held out."""
+        return list(self.fold_sizes) if len(self.fold_sizes) > 1 else []
+
+    def gather[Task](self, predict: Callable[[Task], DataFrame], tasks: Iterable[Task], schema: str) -> DataFrame:
+        """Run fits that each predict held-out cells, and stack the predictions. No model outlives its own fit."""
+        spark = self.cells.sparkSession
+        folder = new_folder(spark, "held-out")
+
+        def store(number: int, task: Task) -> None:
+            predict(task).write.parquet(f"{folder}/{number}")
+
+        if not run_together(spark, (partial(store, *numbered) for numbered in enumerate(tasks))):
+            return small_table(spark, [], schema)
+        return spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
+
+    def fold_errors(self, predictions: DataFrame, parameter: str, values: Sequence) -> DataFrame:
+        """Row by row, the errors per ``parameter`` value and fold of what was ``predicted`` for each held-out ``cell``."""
+        rows = look_up(self.outcomes, predictions, ["cell"], spread_by=["key"])
+        errors = error_metrics(rows, [parameter, "fold"])
+        tried = small_table(rows.sparkSession, zip(values), f"{parameter} {dict(predictions.dtypes)[parameter]}")
+        return tried.join(F.broadcast(errors), parameter, "left").withColumn("n_rows", F.lit(self.n_rows).cast("bigint"))
+
+
+def _partitions_for(n_cells: int, n_folds: int) -> int:
+    """Every partition sends a histogram per tree node, so partitions grow in size as well as in number.
+
+    With folds they are larger still, because many fits then share the cluster.
+    """
+    if not n_cells:
+        return 1
+    return max(round(math.sqrt(n_cells / _SMALLEST_PARTITION) / n_folds), math.ceil(n_cells / _LARGEST_PARTITION))

@@ -1,26 +1,34 @@
 """Show what cleaning drops and why, and which readings look wrong."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joulebook.functions.aggregates import row_count
+from joulebook.functions.numbers import relative_change
 from joulebook.functions.text import as_number
 from joulebook.operators import cleaning
-from joulebook.operators.cleaning import EUI_CUTOFF, FILING_KEY, RAW_EUI, ROW_ORDER
+from joulebook.operators.cleaning import EUI_CUTOFF, FILING_KEY, HIGHEST_MEDIAN_EUI, RAW_EUI, ROW_ORDER
 from joulebook.operators.distributions import Distribution
 from joulebook.operators.joins import look_up
 from joulebook.operators.ordering import top_with_ties
 from joulebook.operators.reshaping import per_year
-from joulebook.schema import EUI, FEED_FIELDS, REPORTING_YEARS
+from joulebook.schema import AREA, EUI, FEED_FIELDS, REPORTING_YEARS, TYPE
 
 N_EXTREME_READINGS = 20
+# A misplaced decimal point multiplies a reading by ten or more. No building changes half as much.
+SLIP_FACTOR = 5.0
 
 
 def rejections(filings: DataFrame) -> DataFrame:
-    """Every filing that does not reach the panel, whole, with the first ``reason`` that applies."""
-    sizes = filings.groupBy(*FILING_KEY).agg(F.min("src_row").alias("_first_row"), row_count("_n"))
-    marked = look_up(filings, sizes.where("_n > 1").drop("_n"), FILING_KEY, spread_by=ROW_ORDER)
-    rules = {"repeat": F.col("src_row") > F.col("_first_row")} | cleaning.all_rules()
+    """Every filing that does not reach the panel, whole, with the first ``reason`` that applies.
+
+    Whole rows are joined by their unique ``src_row``, so a much-repeated property crowds no task.
+    """
+    firsts = filings.groupBy(*FILING_KEY).agg(F.min("src_row").alias("_first_row")).select("_first_row")
+    marked = filings.join(firsts, F.col("src_row") == F.col("_first_row"), "left")
+    rules = {"repeat": F.isnull("_first_row")} | cleaning.all_rules()
     return marked.withColumn("reason", cleaning.first_broken(rules)).where("reason IS NOT NULL").drop("_first_row")
 
 
@@ -92,3 +100,39 @@ def extreme_histories(screened: DataFrame, n_readings: int = N_EXTREME_READINGS)
     return owned.groupBy("property_id", "n_extreme").agg(
         F.max(EUI).alias("max_eui"), *per_year(EUI, REPORTING_YEARS, "eui")
     )
+
+
+def scale_slips(screened: DataFrame, factor: float = SLIP_FACTOR) -> DataFrame:
+    """Readings at least ``factor`` times their property's lowest positive one, and whether the cutoff removes them.
+
+    This is the check of ``extreme_histories`` made for every property. It also finds slips below the cutoff.
+    """
+    readings = screened.where(f"property_id IS NOT NULL AND {EUI} > 0").select("src_row", "property_id", "year", EUI)
+    ranges = readings.groupBy("property_id").agg(F.min(EUI).alias("lowest_eui"), F.max(EUI).alias("highest_eui"))
+    erratic = ranges.where(F.col("highest_eui") / F.col("lowest_eui") >= factor).drop("highest_eui")
+    compared = look_up(readings, erratic, ["property_id"], spread_by=ROW_ORDER)
+    judged = compared.withColumns({"ratio": F.col(EUI) / F.col("lowest_eui"), "is_cut": F.col(EUI) >= EUI_CUTOFF})
+    return judged.where(F.col("ratio") >= factor)
+
+
+def cutoff_effects(screened: DataFrame, multiples: Sequence[float] = (1.0, 1.5, 2.0, 3.0, 5.0)) -> DataFrame:
+    """Per type and candidate cutoff, a multiple of the highest median EUI: the readings cut and the mean of the rest."""
+
+    def effect(multiple: float) -> str:
+        cutoff = f"{multiple * HIGHEST_MEDIAN_EUI!r}D"
+        return (
+            f"named_struct('multiple', {multiple!r}D, 'cutoff', {cutoff}, 'n_cut', count_if({EUI} >= {cutoff}),"
+            f" 'mean_eui_kept', avg({EUI}) FILTER (WHERE {EUI} < {cutoff}))"
+        )
+
+    effects = F.expr(f"array({', '.join(map(effect, multiples))}) AS effects")
+    types = screened.dropna(subset=[EUI]).groupBy(TYPE).agg(row_count("n_readings"), effects)
+    return types.select(TYPE, "n_readings", F.inline("effects"))
+
+
+def energy_imbalances(screened: DataFrame, tolerance: float = 0.05) -> DataFrame:
+    """Filings whose EUI differs by more than ``tolerance`` from their own energy use divided by their floor area."""
+    measured = screened.where(f"{AREA} > 0 AND site_energy_use > 0").withColumn("implied_eui", F.try_divide("site_energy_use", AREA))
+    compared = measured.select("src_row", "property_id", "year", EUI, "implied_eui")
+    gaps = compared.withColumn("gap", relative_change(F.col(EUI), F.col("implied_eui")))
+    return gaps.where(F.abs("gap") > tolerance)

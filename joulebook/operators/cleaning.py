@@ -22,8 +22,9 @@ FILING_KEY = ("src_year", "property_id")
 ROW_ORDER = ("src_row",)
 RAW_EUI = "site_eui_kbtu_ft"
 
-# Twice the median EUI of fast food restaurants, the most intensive use. Readings from here up count as errors.
-EUI_CUTOFF = 2 * 402.7
+# The median EUI of fast food restaurants, the most intensive use. Readings from twice that up count as errors.
+HIGHEST_MEDIAN_EUI = 402.7
+EUI_CUTOFF = 2 * HIGHEST_MEDIAN_EUI
 RARE_TYPE_COUNT = 10
 RARE_TYPE_LABEL = "Other"
 # Type labels filed in French, and their English names.
@@ -108,9 +109,14 @@ def normalize(filings: DataFrame, keep: Sequence[str] = ROW_ORDER) -> DataFrame:
     return filings.select(*keep, *typed)
 
 
+def is_usable() -> Column:
+    """Whether a raw filing passes the reporting and fuel rules. Its EUI may still be junk or too high."""
+    return passes(reporting_rules() | fuel_rules())
+
+
 def screen(firsts: DataFrame, keep: Sequence[str] = ROW_ORDER) -> DataFrame:
-    """The typed filings that pass the reporting and fuel rules: what the audits see before outliers are cut."""
-    return normalize(firsts.where(passes(reporting_rules() | fuel_rules())), keep)
+    """The usable filings, typed: what the audits see before outliers are cut."""
+    return normalize(firsts.where(is_usable()), keep)
 
 
 def cut_outliers(rows: DataFrame, cutoff: float = EUI_CUTOFF) -> DataFrame:

@@ -13,6 +13,8 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FENCE_RANGES = 1.5
 # A value this close to a fence is inside, so rounding cannot turn it into an outlier.
 FENCE_TOLERANCE = 1e-9
+# One task merges a group's sketches, one from each task before it. This bounds their number.
+_MAX_SKETCHES = 20_000
 
 
 class Distribution:
@@ -59,6 +61,13 @@ class Distribution:
         )
         return boxes.fillna(0, ["n_values", "n_null", "n_below", "n_above"])
 
+    def percentile_ranks(self, row_key: str) -> DataFrame:
+        """The input rows with ``n_values`` of their group and the ``percentile`` below them, equal values counting half."""
+        ranks = running_totals(self.counts, self.keys, "_value", ["_n"]).where("_n > 0")
+        table = ranks.selectExpr(*self.keys, "_value", "_n_total AS n_values", "100 * (_n_before + _n / 2) / _n_total AS percentile")
+        keyed = self.rows.withColumn("_value", F.col(self.value).cast("double"))
+        return look_up(keyed, table, [*self.keys, "_value"], spread_by=[row_key]).drop("_value")
+
     def outliers(self, row_key: str) -> DataFrame:
         """The input rows beyond their group's fences, with the ``side`` and the ``fence`` that they pass."""
         quartiles = self.summary().select(*self.keys, "q1", "q3")
@@ -96,7 +105,8 @@ def sketched_summary(rows: DataFrame, value: str, keys: Sequence[str], rank_erro
     number = F.col(value).cast("double")
     # The sketch works to a quarter of the allowed error, which leaves room for merging many of them.
     sketch = F.percentile_approx(number, list(QUARTILES.values()), math.ceil(4 / rank_error))
-    return rows.groupBy(*keys).agg(
+    groups = rows.coalesce(_MAX_SKETCHES).groupBy(*keys)
+    return groups.agg(
         F.count(number).alias("n_values"),
         F.count_if(number.isNull()).alias("n_null"),
         F.min(number).alias("min"),

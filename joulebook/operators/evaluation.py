@@ -98,9 +98,11 @@ def with_fold_summary(errors: DataFrame) -> DataFrame:
 
 
 def tuning_curve(errors: DataFrame, parameter: str, larger_is_simpler: bool = False) -> DataFrame:
-    """Average fold metrics per parameter value. ``is_best`` marks the lowest RMSE, ties going to the simpler model."""
-    curve = errors.groupBy(parameter).agg(
-        F.expr("coalesce(sum(n_rows), 0) AS n_rows"),
+    """Average the metrics of the folds of ``n_rows`` rows per parameter value.
+
+    ``is_best`` marks the lowest RMSE, ties going to the simpler model.
+    """
+    curve = errors.groupBy(parameter, "n_rows").agg(
         F.expr("avg(rmse) AS rmse"),
         F.expr("stddev_samp(rmse) AS rmse_sd"),
         F.expr("avg(mae) AS mae"),

@@ -1,6 +1,7 @@
 """Follow a property's EUI over the years, and estimate it where a filing has none."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,3 +47,20 @@ def estimate_by_type(firsts: DataFrame) -> DataFrame:
         estimate.alias("estimated_eui"),
         (estimate * as_number(F.col("property_gfa_calculated"))).alias("estimated_energy_use"),
     )
+
+
+def continuity(panel: DataFrame, years: Sequence[int] = REPORTING_YEARS) -> DataFrame:
+    """Per year after the first: properties that joined, stayed or left, and the mean EUI change of those that stayed.
+
+    The panel's mean EUI moves both because buildings change and because other buildings report. This tells them apart.
+    """
+    wide = eui_by_year(panel.where("property_id IS NOT NULL"), years)
+    steps = ", ".join(f"{year}, eui_{previous}, eui_{year}" for previous, year in pairwise(years))
+    pairs = wide.selectExpr(f"stack({len(years) - 1}, {steps}) AS (year, before, now)")
+    return pairs.groupBy("year").agg(
+        F.expr("count_if(before IS NULL AND now IS NOT NULL) AS n_joined"),
+        F.expr("count(now - before) AS n_stayed"),
+        F.expr("count_if(before IS NOT NULL AND now IS NULL) AS n_left"),
+        F.expr("avg(now) - avg(before) AS overall_change"),
+        F.expr("avg(now - before) AS like_for_like_change"),
+    )

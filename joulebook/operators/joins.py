@@ -38,7 +38,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """Add to every row the columns that ``table``, which has one row per key, holds for its key, or nulls.
+    """Left-join ``rows`` to a ``table`` that has one row, or a fixed few, per key.
 
     The table is computed once and measured. A small one is broadcast, and ``rows`` are not shuffled. Otherwise hot
     keys are salted by the ``spread_by`` columns, which must tell the rows of a key apart.

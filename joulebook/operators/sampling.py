@@ -7,7 +7,7 @@ layout, and a retried task repeats it.
 from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import accumulate
-from math import ceil
+from math import ceil, sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -112,8 +112,18 @@ def _draw(key: str, seed: int, purpose: str) -> Column:
 
 
 def sample_exactly(rows: DataFrame, size: int, key: str = "row_id", seed: int = DEFAULT_SEED) -> DataFrame:
-    """Draw ``size`` rows without replacement, or all if there are fewer."""
-    return rows.orderBy(_draw(key, seed, "sample"), key).limit(size)
+    """Draw ``size`` rows without replacement, or all if there are fewer: those with the lowest random numbers.
+
+    Left to a plain limit, every task would send its own lowest rows to one place. Numbers far too high to be among
+    the lowest are therefore ruled out at the scan, unless that leaves too few.
+    """
+    draw, n_rows = _draw(key, seed, "sample"), rows.count()
+    share = (size + 8 * sqrt(size) + 20) / max(n_rows, 1)
+    if share < 1:
+        drawn = materialize(rows.where(draw < int(share * 2**64) - 2**63).orderBy(draw, key).limit(size))
+        if drawn.count() == size:
+            return drawn
+    return materialize(rows.orderBy(draw, key).limit(size))
 
 
 def with_strata(rows: DataFrame, value: str = EUI) -> DataFrame:

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joulebook.jobs.merging import ACTION, FirstFilingStore, PanelStore
+from joulebook.jobs.panel import clean_filings
 from joulebook.operators import audits, cleaning, histories, profiling
 from joulebook.operators.joins import look_up
 from joulebook.operators.sampling import in_modelling_years
 from joulebook.schema import EUI, FEED_FIELDS, NUMERIC_FEED_FIELDS, TYPE, VALIDATION_YEAR
-from joulebook.sources.tables import read_table, write_table
+from joulebook.sources.tables import read_table, table_path, write_table
 from joulebook.sources.workspace import materialize, new_folder
 
 
@@ -16,10 +17,14 @@ def _firsts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.first_filings(read_table(spark, data_dir, "filings"))
 
 
-def build_clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def _screened_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(cleaning.screen(_firsts(spark, data_dir)).select("src_row", "property_id", "year", EUI))
+
+
+def build_clean_panel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The typed 23-column panel from raw filings and station weather, stored as a table partitioned by year."""
-    panel = cleaning.clean_panel(read_table(spark, data_dir, "filings"), read_table(spark, data_dir, "station_weather"))
-    return write_table(panel, new_folder(spark, "clean-panel"), partition_by="year")
+    filings, stations = table_path(data_dir, "filings"), table_path(data_dir, "station_weather")
+    return clean_filings(spark, filings, stations, output or new_folder(spark, "clean-panel"))
 
 
 def type_profile_from_filings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +51,17 @@ def lump_rare_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("src_row", F.col(TYPE).alias("raw_type"), "type_count", shown.alias(TYPE))
 
 
-def rejected_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+def filings_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every type label as filed, its number of first filings and what it becomes: where to look for new spellings."""
+    counts = cleaning.type_counts(_firsts(spark, data_dir))
+    shown = cleaning.panel_type(F.col(TYPE), F.col("type_count"))
+    return counts.select(F.col(TYPE).alias("raw_type"), "type_count", shown.alias(TYPE))
+
+
+def rejected_filings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine every filing that cleaning drops, and list each with the first rule that it breaks."""
-    quarantine = write_table(audits.rejections(read_table(spark, data_dir, "filings")), new_folder(spark, "quarantine"))
+    rejected = audits.rejections(read_table(spark, data_dir, "filings"))
+    quarantine = write_table(rejected, output or new_folder(spark, "quarantine"))
     return quarantine.select("src_row", "src_year", "property_id", "reason")
 
 
@@ -74,7 +87,22 @@ def eui_summary_before_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_extreme_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-by-year EUI of the properties that own the 20 highest readings before outliers are cut."""
-    return audits.extreme_histories(materialize(cleaning.screen(_firsts(spark, data_dir)).select("property_id", "year", EUI)))
+    return audits.extreme_histories(_screened_readings(spark, data_dir))
+
+
+def audit_scale_slips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings many times higher than another of the same property, including those that the cutoff lets through."""
+    return audits.scale_slips(_screened_readings(spark, data_dir))
+
+
+def audit_energy_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screened filings whose EUI disagrees with their own energy use and floor area."""
+    return audits.energy_imbalances(cleaning.screen(_firsts(spark, data_dir)))
+
+
+def cutoff_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stricter and looser outlier cutoffs would remove from each type, and do to its mean EUI."""
+    return audits.cutoff_effects(cleaning.screen(cleaning.lump_types(_firsts(spark, data_dir))))
 
 
 def fill_missing_eui_by_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,6 +77,8 @@ WITH {JUDGED_FILINGS}
 SELECT src_row, primary_property_type AS raw_type, type_count, {_lumped("type_count")} AS primary_property_type
 FROM firsts"""
 
+FILINGS_PER_TYPE = f"SELECT DISTINCT * EXCLUDE (src_row) FROM ({LUMP_RARE_TYPES})"
+
 REJECTED_FILINGS = f"""
 WITH {JUDGED_FILINGS}
 SELECT src_row, src_year, property_id, if(is_first, fault, 'repeat') AS reason FROM judged WHERE reason != 'none'"""
@@ -119,6 +121,26 @@ SELECT property_id, count(*) FILTER (WHERE place <= 20) AS n_extreme, max(site_e
        {each("max(site_eui) FILTER (WHERE year = {0}) AS eui_{0}", REPORTING_YEARS)}
 FROM ranked GROUP BY property_id HAVING n_extreme > 0"""
 
+AUDIT_SCALE_SLIPS = f"""
+WITH {JUDGED_FILINGS}
+SELECT src_row, property_id, year, site_eui, min(site_eui) OVER (PARTITION BY property_id) AS lowest_eui,
+       site_eui / lowest_eui AS ratio, site_eui >= 805.4 AS is_cut
+FROM screened WHERE property_id IS NOT NULL AND site_eui > 0 QUALIFY ratio >= 5"""
+
+AUDIT_ENERGY_BALANCE = f"""
+WITH {JUDGED_FILINGS}
+SELECT src_row, property_id, year, site_eui, site_energy_use / property_gfa AS implied_eui,
+       (site_eui - implied_eui) / implied_eui AS gap
+FROM screened WHERE property_gfa > 0 AND site_energy_use > 0 AND abs(gap) > 0.05"""
+
+CUTOFF_SENSITIVITY = f"""
+WITH {JUDGED_FILINGS}
+SELECT primary_property_type, count(*) AS n_readings, multiple, multiple * 402.7 AS cutoff,
+       count(*) FILTER (WHERE site_eui >= multiple * 402.7) AS n_cut,
+       avg(site_eui) FILTER (WHERE site_eui < multiple * 402.7) AS mean_eui_kept
+FROM (SELECT *, unnest(CAST([1, 1.5, 2, 3, 5] AS DOUBLE[])) AS multiple FROM screened WHERE site_eui IS NOT NULL)
+GROUP BY primary_property_type, multiple"""
+
 FILL_MISSING_EUI_BY_TYPE = f"""
 WITH {JUDGED_FILINGS},
 means AS (

@@ -16,9 +16,10 @@ _READING = ("row_id", "property_id", "year", TYPE, EUI)
 _AS_VALUES = {name: f"{name}_value" for name in ("min", "median", "mean", "max")}
 
 
-def explore_saved_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def explore_saved_panel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole exploration of the saved CSV panel: summaries, type and size profiles, and correlations with EUI."""
-    return explore_records(panel_records_in_texts(read_table(spark, data_dir, "panel_files")), new_folder(spark, "exploration"))
+    records = panel_records_in_texts(read_table(spark, data_dir, "panel_files"))
+    return explore_records(records, output or new_folder(spark, "exploration"))
 
 
 def eui_by_year_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +37,17 @@ def eui_change_from_first_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.change_from_baseline(read_table(spark, data_dir, "energy_panel"))
 
 
+def reporting_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Properties joining, staying and leaving each year, and the change in mean EUI overall and like for like."""
+    return histories.continuity(read_table(spark, data_dir, "energy_panel"))
+
+
+def peer_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each reading stands among those of the same property type and year, from 0 (lowest EUI) to 100."""
+    readings = read_table(spark, data_dir, "energy_panel").select(*_READING)
+    return Distribution(readings, EUI, [TYPE, "year"]).percentile_ranks("row_id").withColumnRenamed("n_values", "n_peers")
+
+
 def model_frame_glimpse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling columns at a glance: size, types, nulls and the first five values."""
     return profiling.glimpse(read_modelling_rows(spark, data_dir), MODEL_COLUMNS, order="row_id")

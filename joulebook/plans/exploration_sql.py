@@ -54,6 +54,22 @@ SELECT row_id, property_id, year, site_eui, first_value(year) OVER history AS ba
 FROM energy_panel WHERE property_id IS NOT NULL AND year IS NOT NULL
 WINDOW history AS (PARTITION BY property_id ORDER BY year, row_id)"""
 
+REPORTING_CONTINUITY = """
+WITH yearly AS (
+    SELECT property_id, year, max(site_eui) AS eui FROM energy_panel
+    WHERE property_id IS NOT NULL AND year BETWEEN 2016 AND 2019 GROUP BY ALL),
+steps AS (
+    SELECT * FROM (SELECT property_id, year + 1 AS year, eui AS earlier FROM yearly) FULL JOIN yearly USING (property_id, year))
+SELECT year, count(eui) - count(eui - earlier) AS n_joined, count(eui - earlier) AS n_stayed,
+       count(earlier) - n_stayed AS n_left, avg(eui) - avg(earlier) AS overall_change,
+       avg(eui - earlier) AS like_for_like_change
+FROM (SELECT DISTINCT unnest([2017, 2018, 2019]) AS year FROM yearly) LEFT JOIN steps USING (year) GROUP BY year"""
+
+PEER_PERCENTILES = """
+SELECT row_id, property_id, year, primary_property_type, site_eui, count(*) OVER peers AS n_peers,
+       50 * (rank() OVER rising - 1 + count(*) OVER rising) / n_peers AS percentile
+FROM energy_panel WINDOW peers AS (PARTITION BY primary_property_type, year), rising AS (peers ORDER BY site_eui)"""
+
 _EXAMPLES = " UNION ALL ".join(
     f"""SELECT '{name}' AS column_name, CAST(row_number() OVER (ORDER BY row_id) AS INT) AS example_no,
                {place} AS column_no, '{PANEL_COLUMNS[name]}' AS data_type, count(*) OVER () AS n_rows,

@@ -9,9 +9,9 @@ from joulebook.sources.tables import read_table
 from joulebook.sources.workspace import new_folder
 
 
-def read_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_feed_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every record of each page's latest readable fetch, as text and with its place in the feed."""
-    return feed_pages.load_feed_records(read_table(spark, data_dir, "feed_pages"), new_folder(spark, "fetches"))
+    return feed_pages.load_feed_records(read_table(spark, data_dir, "feed_pages"), output or new_folder(spark, "fetches"))
 
 
 def feed_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,10 +24,10 @@ def feed_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_pages.field_coverage(read_table(spark, data_dir, "feed_pages"))
 
 
-def read_panel_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_panel_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The typed rows of a saved CSV panel. Records with a wrong number of fields are set aside."""
     records = csv_files.panel_records_in_texts(read_table(spark, data_dir, "panel_files"))
-    return csv_files.load_panel(records, new_folder(spark, "panel-records"))
+    return csv_files.load_panel(records, output or new_folder(spark, "panel-records"))
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +36,6 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_types(csv_files.whole_records(records), list(PANEL_COLUMNS))
 
 
-def export_panel_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_panel_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the panel as CSV and return what the files hold: the same rows, but for the text ``NA``, now null."""
-    return csv_files.write_csv(read_table(spark, data_dir, "energy_panel"), new_folder(spark, "panel-csv"))
+    return csv_files.write_csv(read_table(spark, data_dir, "energy_panel"), output or new_folder(spark, "panel-csv"))

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joulebook.models import baselines, uses
-from joulebook.models.linear import LinearModel, cross_validate_linear, fit_linear
+from joulebook.models.linear import LinearModel, backtest_linear, cross_validate_linear, fit_linear
 from joulebook.operators.evaluation import score
-from joulebook.operators.sampling import in_validation_year, systematic_folds
+from joulebook.operators.sampling import in_validation_year, is_complete, label_periods, systematic_folds
 from joulebook.plans.inputs import read_holdout
 from joulebook.schema import EUI, PREDICTORS, SCORE, TYPE
-from joulebook.sources.tables import write_table
+from joulebook.sources.tables import read_table, write_table
 from joulebook.sources.workspace import new_folder
 
 
@@ -49,9 +49,9 @@ def fit_multiple_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_linear(read_holdout(spark, data_dir).train).terms(spark)
 
 
-def score_with_saved_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_with_saved_regression(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the multiple regression, load it again, and store its prediction for every row of the new year."""
-    holdout, folder = read_holdout(spark, data_dir), new_folder(spark, "regression")
+    holdout, folder = read_holdout(spark, data_dir), output or new_folder(spark, "regression")
     fit_linear(holdout.train).save(spark, f"{folder}/model")
     predicted = uses.predict_with_status(holdout.panel.where(in_validation_year()), LinearModel.load(spark, f"{folder}/model"))
     return write_table(predicted.select("row_id", "property_id", "status", "predicted"), f"{folder}/predictions")
@@ -74,6 +74,11 @@ def cross_validate_multiple_regression(spark: SparkSession, data_dir: str, n_fol
     return _cross_validate(spark, data_dir, PREDICTORS, n_folds)
 
 
+def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The multiple regression's error on each year when fitted on the years before: validation, more than once."""
+    return backtest_linear(label_periods(read_table(spark, data_dir, "energy_panel")).where(is_complete()))
+
+
 def flag_suspect_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely entry errors in the new year: readings far from the regression's prediction for their type."""
     holdout = read_holdout(spark, data_dir)

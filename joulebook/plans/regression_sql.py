@@ -67,6 +67,15 @@ WITH RECURSIVE {PANEL_SETS}, {_FOLDS}, {LEAST_SQUARES},
 held_out AS (SELECT fit, site_eui AS actual, predicted FROM folded JOIN ({regressed("folded")}) USING (fit, row_id)),
 {_FOLD_REPORT}"""
 
+BACKTEST_BY_YEAR = f"""
+WITH RECURSIVE used AS (SELECT year AS fit, * FROM energy_panel WHERE year BETWEEN 2016 AND 2019 AND {COMPLETE}),
+fitted AS (SELECT unnest(range(year + 1, 2020)) AS fit, site_eui AS y, * EXCLUDE (fit) FROM used),
+{LEAST_SQUARES},
+scored AS (SELECT year, site_eui AS actual, predicted FROM used JOIN ({regressed("used")}) USING (fit, row_id))
+SELECT year, (SELECT count(*) FROM used WHERE used.year < scored.year) AS n_train, count(*) AS n_scored,
+       avg(predicted - actual) AS bias, {ERROR_METRICS}
+FROM scored WHERE predicted IS NOT NULL GROUP BY year"""
+
 FLAG_SUSPECT_READINGS = f"""
 WITH {TRAINED_REGRESSION}
 SELECT row_id, property_id, primary_property_type, actual, predicted, residual,

@@ -11,11 +11,11 @@ from joulebook.sources.tables import read_table, write_table
 from joulebook.sources.workspace import new_folder
 
 
-def temporal_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+def temporal_holdout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The modelling columns with the last year held out for validation, each set saved as a table of its own."""
     labelled = sampling.label_periods(read_table(spark, data_dir, "energy_panel"))
     sets = labelled.select("row_id", "set_name", "property_id", *MODEL_COLUMNS)
-    return write_table(sets, new_folder(spark, "periods"), partition_by="set_name")
+    return write_table(sets, output or new_folder(spark, "periods"), partition_by="set_name")
 
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -23,10 +23,10 @@ def stratified_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
     return sampling.split_by_strata(read_modelling_rows(spark, data_dir).select("row_id", EUI), seed=seed)
 
 
-def apply_holdout_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_holdout_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The modelling rows divided by the saved list of test rows, each set saved as a table of its own."""
     sets = read_holdout(spark, data_dir, keep_incomplete=True).train_and_test()
-    return write_table(sets.select("row_id", "set_name", *MODEL_COLUMNS), new_folder(spark, "sets"), partition_by="set_name")
+    return write_table(sets.select("row_id", "set_name", *MODEL_COLUMNS), output or new_folder(spark, "sets"), partition_by="set_name")
 
 
 def split_type_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

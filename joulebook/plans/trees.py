@@ -11,8 +11,8 @@ from joulebook.models import uses
 from joulebook.models.baselines import fit_closed_form
 from joulebook.models.forest import DEFAULT_FOREST, Forest
 from joulebook.models.splits import best_splits
-from joulebook.models.training import TrainingSet
-from joulebook.models.tree import DEFAULT_CP, grow_tree, tune_tree
+from joulebook.models.training import run_together
+from joulebook.models.tree import DEFAULT_CP, fit_tree, tune_tree
 from joulebook.operators import cleaning, evaluation
 from joulebook.operators.sampling import DEFAULT_SEED, is_complete, random_folds
 from joulebook.operators.weather import with_yearly_weather
@@ -22,13 +22,13 @@ from joulebook.sources.tables import read_table, table_path, write_table
 from joulebook.sources.workspace import materialize, new_folder
 
 
-def _folded(spark: SparkSession, data_dir: str, n_folds: int, seed: int) -> TrainingSet:
+def _folded(spark: SparkSession, data_dir: str, n_folds: int, seed: int) -> DataFrame:
     train = materialize(read_holdout(spark, data_dir).train.select("row_id", *MODEL_COLUMNS))
-    return TrainingSet.prepare(random_folds(train, n_folds, seed=seed))
+    return random_folds(train, n_folds, seed=seed)
 
 
 def _forest(train: DataFrame, seed: int, key: str = "row_id") -> Forest:
-    return forests.grow_forest(TrainingSet.prepare(train, key), replace(DEFAULT_FOREST, seed=seed))
+    return forests.fit_forest(train, replace(DEFAULT_FOREST, seed=seed), key)
 
 
 def best_single_splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def best_single_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grow_pruned_tree(spark: SparkSession, data_dir: str, cp: float = DEFAULT_CP) -> DataFrame:
     """The nodes of a regression tree for EUI, pruned by the complexity parameter."""
-    return grow_tree(TrainingSet.prepare(read_holdout(spark, data_dir).train), cp).nodes(spark)
+    return fit_tree(read_holdout(spark, data_dir).train, cp).nodes(spark)
 
 
 def tune_tree_cp(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -51,7 +51,7 @@ def tune_tree_cp(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -
 def score_with_tree(spark: SparkSession, data_dir: str, cp: float = DEFAULT_CP) -> DataFrame:
     """The leaf of the pruned tree that each training and test row falls into, and that leaf's mean EUI."""
     holdout = read_holdout(spark, data_dir)
-    placed = grow_tree(TrainingSet.prepare(holdout.train), cp).assign_leaves(holdout.train_and_test())
+    placed = fit_tree(holdout.train, cp).assign_leaves(holdout.train_and_test())
     return placed.selectExpr("row_id", "set_name", f"{EUI} AS actual", "leaf_id", "leaf_mean AS predicted")
 
 
@@ -87,17 +87,18 @@ def forest_top_features(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
 def six_model_predictions(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each test row's actual EUI beside the predictions of all six models, the tree and forest untuned."""
     holdout = read_holdout(spark, data_dir)
-    training = TrainingSet.prepare(holdout.train)
-    fits = (
-        lambda: fit_closed_form(holdout.train),
-        lambda: grow_tree(training),
-        lambda: forests.grow_forest(training, replace(DEFAULT_FOREST, seed=seed)),
-    )
-    closed_form, tree, forest = training.run_fits(lambda fit: fit(), fits)
+    train = materialize(holdout.train.select("row_id", *MODEL_COLUMNS))
+    fits = [lambda: fit_closed_form(train), lambda: fit_tree(train), lambda: _forest(train, seed)]
+    closed_form, tree, forest = run_together(spark, fits)
     models = closed_form | {"cart": tree, "random_forest": forest}
     return evaluation.side_by_side(holdout.test, models).select("row_id", TYPE, "actual", *models)
 
 
+def six_model_residual_boxplots(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Box plot statistics of the test residuals of all six models."""
+    return evaluation.residual_box_plots(evaluation.residuals(six_model_predictions(spark, data_dir, seed)))
+
+
 def predict_missing_eui(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Estimates for first filings that give no EUI, from a forest of the clean ones, stored apart from readings."""
     firsts = cleaning.lump_types(cleaning.first_filings(read_table(spark, data_dir, "filings")))

@@ -17,10 +17,16 @@ def attach_yearly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.with_yearly_weather(years, read_table(spark, data_dir, "station_weather"))
 
 
-def annual_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def annual_degree_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Degree days and mean temperatures per station and year from daily readings, saved as a CSV weather file."""
     years = weather.degree_days(weather.standing_readings(read_table(spark, data_dir, "daily_weather")))
-    return write_csv(years, new_folder(spark, "weather-csv"))
+    return write_csv(years, output or new_folder(spark, "weather-csv"))
+
+
+def regional_weather(spark: SparkSession, data_dir: str, min_days: int = weather.MIN_COVERED_DAYS) -> DataFrame:
+    """The region's weather per year, averaged over the well-covered daily stations: a check on the hand-kept file."""
+    years = weather.degree_days(weather.standing_readings(read_table(spark, data_dir, "daily_weather")))
+    return weather.yearly_means(years.where(F.col("n_days") >= min_days))
 
 
 def attach_local_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,10 @@ SELECT station_id, CAST(year(obs_date) AS INT) AS year, count(*) AS n_days,
        avg(max_temp) AS mean_max_temp, avg(min_temp) AS mean_min_temp
 FROM days WHERE mean IS NOT NULL GROUP BY ALL"""
 
+REGIONAL_WEATHER = f"""
+SELECT year, count(*) AS n_station_rows, {each("avg({0}) AS {0}", WEATHER)}
+FROM ({ANNUAL_DEGREE_DAYS}) WHERE n_days >= 330 GROUP BY year"""
+
 ATTACH_LOCAL_WEATHER = f"""
 WITH places AS (SELECT station_id, arg_max_null(postcode, reading_id) AS postcode FROM daily_weather GROUP BY ALL),
 covered AS (SELECT * FROM ({ANNUAL_DEGREE_DAYS}) JOIN places USING (station_id) WHERE n_days >= 330)

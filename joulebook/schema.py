@@ -100,6 +100,8 @@ TABLES = {
     "holdout_index": {"row_id": "bigint"},
     "panel_files": {"file_id": "bigint", "csv_text": "string"},
 }
+# When a row arrived. No result depends on it, but streams carry it into their quarantines.
+ARRIVAL_TIMES = {"filings": "received_at", "feed_pages": "fetched_at", "daily_weather": "received_at"}
 
 
 def ddl(columns: Mapping[str, str]) -> str:

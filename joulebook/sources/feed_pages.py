@@ -43,14 +43,14 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
 def parse_fetches(fetches: DataFrame, record_type: str = FEED_RECORD) -> DataFrame:
     """Add ``records``, the objects of each body in order; null if the fetch is unreadable.
 
-    Left to itself, Spark reads a lone object as an array and ignores text after the closing bracket. Parsing the
-    body as the first item of an outer array, which must be read to its known end, rules out both.
+    Left to itself, Spark reads a lone object as an array and ignores text after the closing bracket. So the body is
+    parsed as the first item of an outer array. The second item is a seal, which only a whole, single array leads to.
     """
-    wrapped = F.concat(F.lit("["), "body", F.lit(",null,[]]"))
+    seal = "string(xxhash64(body))"
+    wrapped = F.concat(F.lit("["), "body", F.lit(',[{"property_id":"'), F.expr(seal), F.lit('"}]]'))
     items = F.from_json(wrapped, f"array<array<{record_type}>>", _STRICT_JSON)
     readable = F.expr(
-        "size(_items) = 3 AND get(_items, 1) IS NULL AND size(get(_items, 2)) = 0"
-        " AND forall(get(_items, 0), record -> record IS NOT NULL)"
+        f"get(get(_items, 1), 0)['property_id'] = {seal} AND forall(get(_items, 0), record -> record IS NOT NULL)"
     )
     # As the output of a generator the body is parsed once, however many later filters look at it.
     parsed = fetches.withColumn("_items", F.explode(F.array(items)))
@@ -109,14 +109,17 @@ def field_coverage(fetches: DataFrame) -> DataFrame:
 
     Needed fields are listed even where no record has them, which is how a renamed field shows up.
     """
-    records = used_fetches(parse_fetches(fetches, _EVERY_FIELD)).select("src_year", F.explode("records").alias("record"))
+    # Before the shuffle, each value shrinks to whether it is the marker.
+    flags = F.expr(f"transform(records, record -> transform_values(record, (key, text) -> text = '{NOT_AVAILABLE}'))")
+    used = used_fetches(parse_fetches(fetches, _EVERY_FIELD).withColumn("flags", flags))
+    records = used.select("src_year", F.explode("flags").alias("record"))
     # One extra nameless entry per record counts the records in the same pass.
     entries = records.select("src_year", F.inline(F.array_append(F.map_entries("record"), F.lit(None))))
     counts = materialize(
         entries.groupBy("src_year", F.col("key").alias("field_name")).agg(
             row_count("n_present"),
             F.count("value").alias("n_filled"),
-            F.count_if(F.col("value") == NOT_AVAILABLE).alias("n_not_available"),
+            F.count_if("value").alias("n_not_available"),
         )
     )
     feeds = counts.where("field_name IS NULL").select("src_year", F.col("n_present").alias("n_records"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from joulebook.schema import TABLES, ddl, require_columns
+from joulebook.schema import ARRIVAL_TIMES, TABLES, ddl, require_columns
 from joulebook.sources import files
 
 
@@ -32,7 +32,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern that matches only it.
         path = table_path(data_dir, "{" + name + "}")
-    return spark.readStream.schema(ddl(TABLES[name])).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    columns = TABLES[name] | ({ARRIVAL_TIMES[name]: "timestamp"} if name in ARRIVAL_TIMES else {})
+    return spark.readStream.schema(ddl(columns)).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
