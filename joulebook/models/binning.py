@@ -59,11 +59,11 @@ class Binning:
         levels, columns = constant(list(self.design.types[1:]), "array<string>"), self.design.columns
         indicators = F.transform(levels, lambda level: (level == F.col(TYPE)).cast("double"))
         values = F.concat(*(indicators if name == TYPE else F.array(BINS[name]) for name in PREDICTORS))
-        attributes = {
-            "numeric": [{"idx": place} for place, name in enumerate(columns) if name in BINS],
-            "binary": [{"idx": place} for place, name in enumerate(columns) if name not in BINS],
-        }
-        return array_to_vector(values).alias("features", metadata={"ml_attr": {"num_attrs": len(columns), "attrs": attributes}})
+        attributes = {}
+        for place, name in enumerate(columns):
+            attributes.setdefault("numeric" if name in BINS else "binary", []).append({"idx": place})
+        metadata = {"ml_attr": {"num_attrs": len(columns), "attrs": attributes}}
+        return array_to_vector(values).alias("features", metadata=metadata)
 
     def with_features(self, rows: DataFrame) -> DataFrame:
         """Add ``features`` to rows that have no null predictor."""

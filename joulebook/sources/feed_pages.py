@@ -23,7 +23,7 @@ FEED_RECORD = "struct<" + ", ".join(f"{name}: string" for name in FEED_FIELDS) +
 # The cheapest shape that still tells an object from anything else.
 BARE_RECORD = "struct<property_id: string>"
 _EVERY_FIELD = "map<string, string>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 _PAGE_FILE = r"/(\d+)/page-(\d+)-fetch-(\d+)\.json$"
 
 
@@ -44,17 +44,18 @@ def parse_fetches(fetches: DataFrame, record_type: str = FEED_RECORD) -> DataFra
     """Add ``records``, the objects of each body in order; null if the fetch is unreadable.
 
     Left to itself, Spark reads a lone object as an array and ignores text after the closing bracket. So the body is
-    parsed as the first item of an outer array. The second item is a seal, which only a whole, single array leads to.
+    parsed inside an envelope, followed by a seal that the parser finds in place only after exactly one whole array.
     """
     seal = "string(xxhash64(body))"
-    wrapped = F.concat(F.lit("["), "body", F.lit(',[{"property_id":"'), F.expr(seal), F.lit('"}]]'))
-    items = F.from_json(wrapped, f"array<array<{record_type}>>", _STRICT_JSON)
+    envelope = F.concat(F.lit('{"items":['), "body", F.lit(',[{"property_id":"'), F.expr(seal), F.lit('"}]]}'))
+    opened = F.from_json(envelope, f"items array<array<{record_type}>>, broken string", _STRICT_JSON)
     readable = F.expr(
-        f"get(get(_items, 1), 0)['property_id'] = {seal} AND forall(get(_items, 0), record -> record IS NOT NULL)"
+        f"_opened.broken IS NULL AND get(get(_opened.items, 1), 0)['property_id'] = {seal}"
+        " AND forall(get(_opened.items, 0), record -> record IS NOT NULL)"
     )
     # As the output of a generator the body is parsed once, however many later filters look at it.
-    parsed = fetches.withColumn("_items", F.explode(F.array(items)))
-    return parsed.withColumn("records", F.when(readable, F.get("_items", 0))).drop("_items")
+    parsed = fetches.withColumn("_opened", F.explode(F.array(opened)))
+    return parsed.withColumn("records", F.when(readable, F.get("_opened.items", 0))).drop("_opened")
 
 
 def is_readable() -> Column:

@@ -5,11 +5,12 @@ import random
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from joulebook.schema import ARRIVAL_TIMES, FEED_FIELDS, NUMERIC_FEED_FIELDS, PANEL_COLUMNS, TABLES, WEATHER
+from joulebook.schema import ARRIVAL_TIMES, FEED_FIELDS, MODEL_COLUMNS, NUMERIC_FEED_FIELDS, PANEL_COLUMNS, TABLES, TYPE, WEATHER
 
 FRENCH = "Immeuble à logements multiples"
 YEARLY_WEATHER = {
@@ -124,6 +125,17 @@ def panel_rows(count: int, seed: int = 1) -> list[dict]:
     return rows
 
 
+def filings_of(rows: list[dict]) -> list[dict]:
+    """One good filing for each panel row, with its row id as place in the feed and as property id."""
+    carried = {field: name for field, name in FEED_FIELDS.items() if name in MODEL_COLUMNS and name != "leed_project"}
+    return [filing(row["row_id"], row["year"], **{field: str(row[name]) for field, name in carried.items()}) for row in rows]
+
+
+def design_values(rows: list[dict], columns: list[str]) -> np.ndarray:
+    """The given design columns of panel rows, as a matrix."""
+    return np.array([[row.get(name, name == TYPE + row[TYPE]) for name in columns] for row in rows], dtype=float)
+
+
 def awkward_filings(count: int = 400) -> list[dict]:
     """Filings with junk, nulls, copies and late arrivals, in no order. One property holds a third of them."""
     chance = random.Random(2)
@@ -218,3 +230,8 @@ def awkward_tables() -> dict[str, list[dict]]:
 
 def _weather(year: int) -> dict[str, float]:
     return dict(zip(WEATHER, YEARLY_WEATHER[year], strict=True))
+
+
+def column(rows: DataFrame, name: str, order: str | None = None) -> list:
+    """One column's values, sorted by ``order`` or else by themselves."""
+    return [row[name] for row in rows.orderBy(order or name).collect()]
