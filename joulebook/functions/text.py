@@ -37,7 +37,9 @@ def leading_year(period_end: Column) -> Column:
 
 def title_case(text: Column) -> Column:
     """Capitalise words at Unicode word boundaries: a hyphen ends a word, an inner apostrophe does not."""
-    return F.initcap(F.collate(text, "UNICODE")).cast("string")
+    # Plain words need no boundary analysis, which takes several times as long.
+    is_plain = text.rlike(r"\A[A-Za-z ]*+\z")
+    return F.when(is_plain, F.initcap(text)).otherwise(F.initcap(F.collate(text, "UNICODE")).cast("string"))
 
 
 def is_reported(text: Column, marker: str = NOT_AVAILABLE) -> Column:

@@ -40,5 +40,6 @@ def explore_records(records: DataFrame, output: str) -> DataFrame:
 
 
 def _section(name: str, table: DataFrame, item: Column, statistics: list[str]) -> DataFrame:
-    labelled = table.withColumnsRenamed({"n_rows": "rows", "n_null": "nulls"}).withColumns({"section": F.lit(name), "item": item})
+    renamed = table.withColumnsRenamed({"n_rows": "rows", "n_null": "nulls"})
+    labelled = renamed.withColumns({"section": F.lit(name), "item": item})
     return to_long(labelled, statistics, "statistic", "amount", keep=["section", "item"])

@@ -13,8 +13,8 @@ from joulebook.operators.joins import broadcast_if_small, join_on, look_up
 from joulebook.operators.reshaping import stack
 from joulebook.schema import PANEL_COLUMNS, TABLES, TYPE, ddl
 from joulebook.sources.changelog import DELETED, VERSION, ChangeLog
-from joulebook.sources.tables import read_checked
-from joulebook.sources.workspace import materialize
+from joulebook.sources.tables import read_checked, write_table
+from joulebook.sources.workspace import materialize, new_folder
 
 ACTION = "merge_action"
 # The panel types the id and recodes the type, so the store also keeps both as they were filed.
@@ -23,15 +23,18 @@ _AS_FILED = {"src_year": "int", "filed_id": "string", "filed_type": "string"}
 
 
 def _winners(filings: DataFrame, stored: DataFrame) -> DataFrame:
-    """The filings that are now first in their feed, each with the ``old_row`` and ``old_type`` that it displaces."""
-    arrivals = materialize(cleaning.first_filings(filings).select(*TABLES["filings"]))
-    # Narrowing the store to the arriving keys first spares it a shuffle whenever the arrivals are few.
-    rivals = join_on(stored, broadcast_if_small(arrivals.select(*FILING_KEY)), FILING_KEY, "left_semi")
-    old = rivals.select(*FILING_KEY, F.col("src_row").alias("old_row"), F.col(TYPE).alias("old_type"))
-    return join_on(arrivals, old, FILING_KEY, "left").where("old_row IS NULL OR src_row < old_row")
+    """The filings that are now first in their feed, with the ``old_row`` and ``old_type`` that each displaces.
 
-
-def _with_action(winners: DataFrame) -> DataFrame:
+    Whole filings are shuffled and written once. The store is searched by key alone, and only the stored filings
+    that have a rival are joined back.
+    """
+    firsts = cleaning.first_filings(filings).select(*TABLES["filings"])
+    arrivals = write_table(firsts, new_folder(filings.sparkSession, "arrivals"))
+    rivals = stored.select(*FILING_KEY, F.col("src_row").alias("old_row"), F.col(TYPE).alias("old_type"))
+    if stored.inputFiles():
+        arriving_keys = broadcast_if_small(arrivals.select(*FILING_KEY))
+        rivals = broadcast_if_small(materialize(join_on(rivals, arriving_keys, FILING_KEY, "left_semi")))
+    winners = join_on(arrivals, rivals, FILING_KEY, "left").where("old_row IS NULL OR src_row < old_row")
     return winners.withColumn(ACTION, F.when(F.isnull("old_row"), "inserted").otherwise("replaced"))
 
 
@@ -47,8 +50,13 @@ class FirstFilingStore:
         self.table = ChangeLog(spark, folder, ddl(TABLES["filings"] | {ACTION: "string"}), FILING_KEY)
 
     def merge(self, filings: DataFrame) -> None:
-        winners = _with_action(_winners(filings, self.table.read()))
-        self.table.commit(self.table.next_version(), winners.select(*TABLES["filings"], ACTION))
+        """Upsert filings as the next version."""
+        version = self.table.next_version()
+        if version:
+            winners = _winners(filings, self.table.read())
+        else:
+            winners = cleaning.first_filings(filings).withColumn(ACTION, F.lit("inserted"))
+        self.table.commit(version, winners.select(*TABLES["filings"], ACTION))
 
     def read(self) -> DataFrame:
         """The stored filings, each ``inserted``, ``replaced`` or ``kept`` by the last merge."""
@@ -78,8 +86,8 @@ class PanelStore:
         version = self.panel.next_version() if version is None else version
         if self.panel.has(version):
             return
-        winners = _with_action(_winners(filings, self.firsts.read(before=version)))
-        winners = materialize(winners.withColumns({"filed_id": F.col("property_id"), "filed_type": F.col(TYPE)}))
+        winners = _winners(filings, self.firsts.read(before=version))
+        winners = winners.withColumns({"filed_id": F.col("property_id"), "filed_type": F.col(TYPE)})
         counts = materialize(self._recount(winners, version))
 
         self.firsts.commit(version, winners.select(*FILING_KEY, "src_row", TYPE))
@@ -87,7 +95,7 @@ class PanelStore:
         upserts = stack([self._cleaned(winners, counts, stations), self._relabelled(winners, counts, version)])
         removed = winners.where(F.isnotnull("old_row") & ~cleaning.passes(cleaning.all_rules()))
         deletes = removed.select(*_PANEL_KEY, F.lit(True).alias(DELETED))
-        self.panel.commit(version, upserts.withColumn(DELETED, F.lit(False)).unionByName(deletes, allowMissingColumns=True))
+        self.panel.commit(version, upserts.unionByName(deletes, allowMissingColumns=True).fillna(False, [DELETED]))
 
     def _recount(self, winners: DataFrame, version: int) -> DataFrame:
         """For each type that gains or loses a first filing: its new count, and its label before and after."""
@@ -118,7 +126,7 @@ class PanelStore:
         return staying.withColumns({TYPE: F.col("label"), ACTION: F.lit("updated")}).drop("label")
 
     def read(self) -> DataFrame:
-        """The stored panel, each row ``inserted``, ``replaced``, ``updated`` (relabelled) or ``kept`` by the last merge."""
+        """The panel, each row ``inserted``, ``replaced``, ``updated`` (relabelled) or ``kept`` by the last merge."""
         return _last_merge(self.panel).select("src_row", ACTION, *PANEL_COLUMNS)
 
 

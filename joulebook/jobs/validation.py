@@ -31,7 +31,8 @@ def validate_forest(
     settings = replace(settings, seed=seed)
     run, holdout = start_run(spark, panel, holdout_index, output, seed, forest=settings)
     forest = run.model("forest", Forest, lambda: fit_forest(holdout.train, settings))
-    columns = ("row_id", TYPE, F.lit(evaluation.MODEL_NAMES["random_forest"]).alias("model"), "actual", "predicted", "residual")
+    model = F.lit(evaluation.MODEL_NAMES["random_forest"]).alias("model")
+    columns = ("row_id", TYPE, model, "actual", "predicted", "residual")
     scored = run.table("residuals", lambda: evaluation.score(holdout.validation, forest).select(*columns))
     run.table("trend", lambda: smoothing.local_trend(scored))
     run.table("densities", lambda: smoothing.densities(scored))
@@ -58,7 +59,8 @@ def model_from_filings(
     panel = run.table("panel", lambda: cleaning.clean_panel(raw, stations))
     run.table("incomplete_rows", lambda: panel.where(~sampling.is_complete()))
     complete = panel.where(sampling.is_complete()).select("src_row", "property_id", *MODEL_COLUMNS)
-    split = run.table("split", lambda: sampling.split_by_strata(complete.where(sampling.in_modelling_years()), "src_row", seed))
+    modelling = complete.where(sampling.in_modelling_years())
+    split = run.table("split", lambda: sampling.split_by_strata(modelling, "src_row", seed))
     train = split.where("set_name = 'train'")
     forest = run.model("forest", Forest, lambda: fit_forest(train, settings, key="src_row"))
 

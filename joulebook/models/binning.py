@@ -31,9 +31,10 @@ class Binning:
         values = to_long(rows, NUMERIC_PREDICTORS, "name", "x")
         # Counting down from the highest value puts each threshold above the value that holds its quantile.
         counts = values.groupBy("name", F.expr("-x AS negated")).agg(F.expr("count(1) AS n"), F.expr("1 AS n_distinct"))
-        ranked = running_totals(in_blocks(counts, ["name"], "negated"), ["name"], "negated", ["n", "n_distinct"])
         holds_quantile = f"(n_before + n) * {n_bins - 1} DIV n_total > n_before * {n_bins - 1} DIV n_total"
-        chosen = ranked.where(f"n_before > 0 AND (n_distinct_total <= {n_bins} OR {holds_quantile})")
+        wanted = F.expr(f"n_distinct_total <= {n_bins} OR {holds_quantile}")
+        blocks = in_blocks(counts, ["name"], "negated")
+        chosen = running_totals(blocks, ["name"], "negated", ["n", "n_distinct"], wanted).where("n_before > 0")
         found = sorted(chosen.selectExpr("name", "-(negated + negated_before) / 2").collect())
         return cls(Design.learn(rows), {name: [cut for owner, cut in found if owner == name] for name in BINS})
 

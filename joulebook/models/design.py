@@ -41,7 +41,8 @@ class Design:
 
     @property
     def columns(self) -> list[str]:
-        return [name for predictor in self.predictors for name in (self.indicators if predictor == TYPE else [predictor])]
+        groups = (self.indicators if predictor == TYPE else [predictor] for predictor in self.predictors)
+        return [name for group in groups for name in group]
 
     def knows_type(self) -> Column:
         """Whether a row's type was seen in fitting."""
@@ -51,9 +52,9 @@ class Design:
         """The design matrix in sparse form: ``column_no``, ``column_name`` and ``amount`` of each non-zero value."""
         columns = self.columns
 
-        def entry(predictor: str) -> Column:
-            if predictor != TYPE:
-                return F.expr(f"named_struct('column_no', {columns.index(predictor) + 1}, 'amount', double({predictor}))")
+        def entry(name: str) -> Column:
+            if name != TYPE:
+                return F.expr(f"named_struct('column_no', {columns.index(name) + 1}, 'amount', double({name}))")
             place = level_number(F.col(TYPE), self.types[1:]) + self.predictors.index(TYPE)
             return F.struct(place.alias("column_no"), F.lit(1.0).alias("amount"))
 

@@ -59,7 +59,8 @@ class Forest:
             vote = F.col("prediction") * (size / sum(self.grove_sizes))
             voted = grove.transform(voted).withColumn(name, F.col(name) + vote).drop("prediction")
         # A mean of training values leaves their range only through rounding.
-        return voted.withColumn(name, F.greatest(F.lit(self.lowest), F.least(name, F.lit(self.highest)))).drop("features")
+        within_range = F.greatest(F.lit(self.lowest), F.least(name, F.lit(self.highest)))
+        return voted.withColumn(name, within_range).drop("features")
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each design column's share of the squared error that splits remove, also scaled from 0 to 100."""
@@ -129,7 +130,9 @@ def fit_forest(rows: DataFrame, settings: ForestSettings = DEFAULT_FOREST, key:
     return Forest(training.binning, groves, [len(trees) for trees in planned], training.lowest, training.highest)
 
 
-def _held_out_predictions(training: TrainingSet, settings: ForestSettings, mtrys: Sequence[int], sizes: Sequence[int]) -> DataFrame:
+def _held_out_predictions(
+    training: TrainingSet, settings: ForestSettings, mtrys: Sequence[int], sizes: Sequence[int]
+) -> DataFrame:
     """What each ``cell`` is ``predicted`` to be by forests grown without its fold, per ``mtry`` and ``ntrees``."""
 
     def vote(task: tuple[int, range, int]) -> DataFrame:
@@ -147,14 +150,18 @@ def _held_out_predictions(training: TrainingSet, settings: ForestSettings, mtrys
     return votes.groupBy("cell", "mtry", "ntrees").agg(predicted.alias("predicted"))
 
 
-def search_mtry(folded: DataFrame, values: Sequence[int] = MTRY_GRID, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
+def search_mtry(
+    folded: DataFrame, values: Sequence[int] = MTRY_GRID, settings: ForestSettings = DEFAULT_FOREST
+) -> DataFrame:
     """The tuning curve over the number of candidate columns per split, cross-validated on the rows' folds."""
     training = TrainingSet.prepare(folded, settings.n_bins)
     predictions = _held_out_predictions(training, settings, values, [settings.ntrees])
     return tuning_curve(training.fold_errors(predictions, "mtry", values), "mtry")
 
 
-def search_ntrees(folded: DataFrame, values: Sequence[int] = NTREES_GRID, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
+def search_ntrees(
+    folded: DataFrame, values: Sequence[int] = NTREES_GRID, settings: ForestSettings = DEFAULT_FOREST
+) -> DataFrame:
     """The tuning curve over the number of trees. A smaller forest is the start of a larger, so none is grown twice."""
     training = TrainingSet.prepare(folded, settings.n_bins)
     predictions = _held_out_predictions(training, settings, [settings.mtry], values)

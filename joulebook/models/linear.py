@@ -28,7 +28,7 @@ ALIAS_TOLERANCE = 1e-9
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept, and a coefficient for each design column that is not aliased. Fitted on no rows, it predicts null."""
+    """An intercept and the coefficients of the unaliased design columns. Fitted on no rows, it predicts null."""
 
     design: Design
     intercept: float | None
@@ -36,8 +36,9 @@ class LinearModel:
 
     def equation(self) -> Column:
         """The prediction as a plain expression, for tables and streams alike."""
-        numeric = [f"{self.coefficients[name]!r}D * {name}" for name in self.design.predictors if name in self.coefficients]
-        value = F.lit(self.intercept).cast("double") + F.expr(" + ".join(["0D", *numeric]))
+        numeric = [name for name in self.design.predictors if name in self.coefficients]
+        terms = [f"{self.coefficients[name]!r}D * {name}" for name in numeric]
+        value = F.lit(self.intercept).cast("double") + F.expr(" + ".join(["0D", *terms]))
         effects = {level: self.coefficients.get(TYPE + level, 0.0) for level in self.design.types[1:]}
         if not effects:
             return value

@@ -47,7 +47,8 @@ class TrainingSet:
     """
 
     binning: Binning
-    # ``cell``, ``fold``, ``features``, ``weight``, ``label``, and the rows' ``mean`` and ``sse``; EUI counts from ``lowest``.
+    # ``cell``, ``fold``, ``features``, ``weight`` and ``label``, and the exact ``mean`` and ``sse`` of the cell's rows.
+    # Label and mean count from ``lowest``, so that a constant EUI has a squared error of exactly zero.
     cells: DataFrame
     # ``key``, ``cell``, ``fold`` and ``actual`` of every row.
     outcomes: DataFrame
@@ -58,32 +59,27 @@ class TrainingSet:
     @classmethod
     def prepare(cls, rows: DataFrame, n_bins: int, key: str = "row_id") -> "TrainingSet":
         """Condense rows that have a unique ``key``, every predictor, the EUI and, for cross-validation, a ``fold``."""
-        refusal = F.raise_error(F.lit("Rows with a null predictor or a null EUI must be set aside before fitting"))
-        fold = F.when(is_complete() & F.isnotnull(EUI), F.col("fold") if "fold" in rows.columns else 1).otherwise(refusal)
-        stored = materialize(rows.select(F.col(key).alias("key"), fold.alias("fold"), *MODEL_COLUMNS))
+        stored = materialize(_checked(rows, key))
         binning = Binning.learn(stored, n_bins)
         binned = binning.with_bins(stored)
-        cell = F.expr(f"concat_ws(' ', fold, {', '.join(f'int({name})' for name in BINS.values())}, {TYPE}) AS cell")
-
-        merged = materialize(
-            binned.groupBy("fold", TYPE, *BINS.values()).agg(
-                F.expr("count(1) AS weight"),
-                F.min(EUI).alias("low"),
-                F.max(EUI).alias("high"),
-                F.expr(f"if(min({EUI}) < max({EUI}), avg({EUI}), min({EUI})) AS mean"),
-                F.expr(f"if(min({EUI}) < max({EUI}), count(1) * var_pop({EUI}), 0) AS sse"),
-            )
-        )
-        folds = merged.groupBy("fold").agg(F.sum("weight"), F.count("weight"), F.min("low"), F.max("high")).collect()
-        numbers, n_rows, n_cells, lows, highs = zip(*sorted(folds), strict=True) if folds else [()] * 5
-        lowest = min(lows, default=None)
+        merged = materialize(_merge_into_cells(binned))
+
+        totals = ("sum(weight) AS n_rows", "count(1) AS n_cells", "min(low) AS low", "max(high) AS high")
+        folds = sorted(merged.groupBy("fold").agg(*map(F.expr, totals)).collect())
+        lowest = min((fold.low for fold in folds), default=None)
+        highest = max((fold.high for fold in folds), default=None)
 
+        cell = F.concat_ws(" ", "fold", *(F.expr(f"int({name})") for name in BINS.values()), TYPE).alias("cell")
         mean = F.col("mean") - F.lit(lowest)
         # In single precision, a label no longer shows the order in which the rows of its cell were summed.
-        encoded = merged.select(cell, "fold", binning.features(), "weight", mean.cast("float").alias("label"), mean.alias("mean"), "sse")
-        cells = encoded.repartition(_partitions_for(sum(n_cells), len(numbers)), "cell").sortWithinPartitions("cell")
+        label = mean.cast("float").alias("label")
+        cells = (
+            merged.select(cell, "fold", binning.features(), "weight", label, mean.alias("mean"), "sse")
+            .repartition(_partitions_for(sum(fold.n_cells for fold in folds), len(folds)), "cell")
+            .sortWithinPartitions("cell")
+        )
         outcomes = binned.select("key", cell, "fold", F.col(EUI).alias("actual"))
-        return cls(binning, materialize(cells), outcomes, dict(zip(numbers, n_rows, strict=True)), lowest, max(highs, default=None))
+        return cls(binning, materialize(cells), outcomes, {fold.fold: fold.n_rows for fold in folds}, lowest, highest)
 
     @property
     def n_rows(self) -> int:
@@ -116,11 +112,30 @@ class TrainingSet:
         return spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
 
     def fold_errors(self, predictions: DataFrame, parameter: str, values: Sequence) -> DataFrame:
-        """Row by row, the errors per ``parameter`` value and fold of what was ``predicted`` for each held-out ``cell``."""
+        """The rows' errors per ``parameter`` value and fold, given what was ``predicted`` for each ``cell``."""
         rows = look_up(self.outcomes, predictions, ["cell"], spread_by=["key"])
         errors = error_metrics(rows, [parameter, "fold"])
         tried = small_table(rows.sparkSession, zip(values), f"{parameter} {dict(predictions.dtypes)[parameter]}")
-        return tried.join(F.broadcast(errors), parameter, "left").withColumn("n_rows", F.lit(self.n_rows).cast("bigint"))
+        listed = tried.join(F.broadcast(errors), parameter, "left")
+        return listed.withColumn("n_rows", F.lit(self.n_rows).cast("bigint"))
+
+
+def _checked(rows: DataFrame, key: str) -> DataFrame:
+    """The columns that fitting needs. Reading a row that lacks one of them is an error."""
+    refusal = F.raise_error(F.lit("Rows with a null predictor or a null EUI must be set aside before fitting"))
+    fold = F.col("fold") if "fold" in rows.columns else F.lit(1)
+    checked_fold = F.when(is_complete() & F.isnotnull(EUI), fold).otherwise(refusal)
+    return rows.select(F.col(key).alias("key"), checked_fold.alias("fold"), *MODEL_COLUMNS)
+
+
+def _merge_into_cells(binned: DataFrame) -> DataFrame:
+    return binned.groupBy("fold", TYPE, *BINS.values()).agg(
+        F.expr("count(1) AS weight"),
+        F.expr(f"min({EUI}) AS low"),
+        F.expr(f"max({EUI}) AS high"),
+        F.expr(f"if(min({EUI}) < max({EUI}), avg({EUI}), min({EUI})) AS mean"),
+        F.expr(f"if(min({EUI}) < max({EUI}), count(1) * var_pop({EUI}), 0) AS sse"),
+    )
 
 
 def _partitions_for(n_cells: int, n_folds: int) -> int:

@@ -1,7 +1,6 @@
 """What fitted models are put to: screening new readings, modelling each fuel, and asking what warming would do."""
 
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,8 @@ FUEL_USES = {"gas": "natural_gas_use", "electricity": "electricity_use"}
 
 FORECAST_YEAR = 2030
 WARMING_STEPS = (0.0, 1.0, 2.0, 4.0)
-# Days a year above the degree-day base in a temperate climate. Warming adds to their cooling and eases the others' heating.
+# Days a year above the degree-day base in a temperate climate. Warming adds cooling on these and saves heating on
+# the others.
 COOLING_DAYS = 120
 
 
@@ -43,16 +43,14 @@ def fuel_model_errors(holdout: Holdout) -> DataFrame:
     """
     intensities = {fuel: F.expr(f"if({AREA} > 0, {use} / {AREA}, NULL)") for fuel, use in FUEL_USES.items()}
     moments = regression_moments(holdout.train.withColumns(intensities), labels=list(FUEL_USES))
-    pairs = [
-        F.struct(F.lit(fuel).alias("fuel"), actual.alias("actual"), solve(moments, label=fuel).equation().alias("predicted"))
-        for fuel, actual in intensities.items()
-    ]
-    errors = error_metrics(holdout.test_and_validation().select("set_name", F.inline(F.array(*pairs))), ["fuel", "set_name"])
-    listed = small_table(
-        errors.sparkSession,
-        [(fuel, name, moments.where(moments.filled(fuel)).n_rows) for fuel, name in product(FUEL_USES, ("test", "validation"))],
-        "fuel string, set_name string, n_train bigint",
-    )
+    pairs, sizes = [], []
+    for fuel, actual in intensities.items():
+        predicted = solve(moments, label=fuel).equation()
+        pairs.append(F.struct(F.lit(fuel).alias("fuel"), actual.alias("actual"), predicted.alias("predicted")))
+        sizes += [(fuel, name, moments.where(moments.filled(fuel)).n_rows) for name in ("test", "validation")]
+    scored = holdout.test_and_validation().select("set_name", F.inline(F.array(*pairs)))
+    errors = error_metrics(scored, ["fuel", "set_name"])
+    listed = small_table(errors.sparkSession, sizes, "fuel string, set_name string, n_train bigint")
     joined = listed.join(F.broadcast(errors), ["fuel", "set_name"], "left").fillna(0, ["n_scored"])
     return joined.select(*listed.columns, "n_scored", *METRICS)
 

@@ -40,7 +40,9 @@ def funnel(filings: DataFrame) -> DataFrame:
         .when(~cleaning.passes(cleaning.reading_rules()), 2)
         .otherwise(3)
     )
-    properties = filings.groupBy(*FILING_KEY).agg(row_count("n_raw"), F.min_by(stages_passed, "src_row").alias("passed"))
+    properties = filings.groupBy(*FILING_KEY).agg(
+        row_count("n_raw"), F.min_by(stages_passed, "src_row").alias("passed")
+    )
     return properties.groupBy("src_year").agg(
         F.sum("n_raw").alias("n_raw"),
         row_count("n_first"),
@@ -116,7 +118,7 @@ def scale_slips(screened: DataFrame, factor: float = SLIP_FACTOR) -> DataFrame:
 
 
 def cutoff_effects(screened: DataFrame, multiples: Sequence[float] = (1.0, 1.5, 2.0, 3.0, 5.0)) -> DataFrame:
-    """Per type and candidate cutoff, a multiple of the highest median EUI: the readings cut and the mean of the rest."""
+    """Per type and candidate cutoff, a multiple of the highest median EUI: readings cut and the mean of the rest."""
 
     def effect(multiple: float) -> str:
         cutoff = f"{multiple * HIGHEST_MEDIAN_EUI!r}D"
@@ -132,7 +134,8 @@ def cutoff_effects(screened: DataFrame, multiples: Sequence[float] = (1.0, 1.5,
 
 def energy_imbalances(screened: DataFrame, tolerance: float = 0.05) -> DataFrame:
     """Filings whose EUI differs by more than ``tolerance`` from their own energy use divided by their floor area."""
-    measured = screened.where(f"{AREA} > 0 AND site_energy_use > 0").withColumn("implied_eui", F.try_divide("site_energy_use", AREA))
-    compared = measured.select("src_row", "property_id", "year", EUI, "implied_eui")
+    implied = F.try_divide("site_energy_use", AREA).alias("implied_eui")
+    measured = screened.where(f"{AREA} > 0 AND site_energy_use > 0")
+    compared = measured.select("src_row", "property_id", "year", EUI, implied)
     gaps = compared.withColumn("gap", relative_change(F.col(EUI), F.col("implied_eui")))
     return gaps.where(F.abs("gap") > tolerance)

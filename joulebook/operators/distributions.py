@@ -37,14 +37,19 @@ class Distribution:
 
     def summary(self) -> DataFrame:
         """Per group: ``n_values``, ``n_null``, ``min``, ``q1``, ``median``, ``q3``, ``max`` and ``mean``."""
-        ranked = running_totals(self.counts, self.keys, "_value", ["_n"])
+        places = [_place(share, end) for share in (0, *QUARTILES.values(), 1) for end in ("floor", "ceil")]
+        holds_one = F.expr(" OR ".join(f"(_n_before <= {place} AND {place} < _n_before + _n)" for place in places))
+        weighted = self.counts.withColumn("_sum", F.expr("_value * _n"))
+        ranked = running_totals(
+            weighted, self.keys, "_value", ["_n", "_n_null", "_sum"], wanted=holds_one | F.expr("_n_total = 0")
+        )
         return ranked.groupBy(*self.keys).agg(
-            F.expr("coalesce(sum(_n), 0) AS n_values"),
-            F.expr("coalesce(sum(_n_null), 0) AS n_null"),
+            F.expr("coalesce(max(_n_total), 0) AS n_values"),
+            F.expr("coalesce(max(_n_null_total), 0) AS n_null"),
             F.expr("min(_value) AS min"),
             *(_quantile(share).alias(name) for name, share in QUARTILES.items()),
             F.expr("max(_value) AS max"),
-            F.expr("try_divide(sum(_value * _n), sum(_n)) AS mean"),
+            F.expr("try_divide(max(_sum_total), max(_n_total)) AS mean"),
         )
 
     def box_plot(self) -> DataFrame:
@@ -62,9 +67,10 @@ class Distribution:
         return boxes.fillna(0, ["n_values", "n_null", "n_below", "n_above"])
 
     def percentile_ranks(self, row_key: str) -> DataFrame:
-        """The input rows with ``n_values`` of their group and the ``percentile`` below them, equal values counting half."""
+        """The input rows with their group's ``n_values`` and the ``percentile`` below them, ties counting half."""
         ranks = running_totals(self.counts, self.keys, "_value", ["_n"]).where("_n > 0")
-        table = ranks.selectExpr(*self.keys, "_value", "_n_total AS n_values", "100 * (_n_before + _n / 2) / _n_total AS percentile")
+        percentile = "100 * (_n_before + _n / 2) / _n_total AS percentile"
+        table = ranks.selectExpr(*self.keys, "_value", "_n_total AS n_values", percentile)
         keyed = self.rows.withColumn("_value", F.col(self.value).cast("double"))
         return look_up(keyed, table, [*self.keys, "_value"], spread_by=[row_key]).drop("_value")
 
@@ -83,12 +89,15 @@ class Distribution:
         return rows.withColumns({name: F.lit(only[name]).cast(kind) for name, kind in statistics.dtypes})
 
 
+def _place(share: float, rounding: str = "double") -> str:
+    """Where a quantile lies among the sorted values, counting from 0."""
+    return f"{rounding}((_n_total - 1) * {share}D)"
+
+
 def _quantile(share: float) -> Column:
-    """Interpolate linearly at sorted position ``1 + (n - 1) * share`` (Hyndman and Fan's type 7)."""
-    offset = f"((_n_total - 1) * {share}D)"
-    lower = f"min(_value) FILTER (WHERE _n_before + _n > floor({offset}))"
-    upper = f"min(_value) FILTER (WHERE _n_before + _n > ceil({offset}))"
-    return F.expr(f"{lower} + max({offset} - floor({offset})) * ({upper} - {lower})")
+    """Interpolate linearly between the values on either side of the quantile's place (Hyndman and Fan's type 7)."""
+    lower, upper = (f"min(_value) FILTER (WHERE _n_before + _n > {_place(share, end)})" for end in ("floor", "ceil"))
+    return F.expr(f"{lower} + max({_place(share)} - {_place(share, 'floor')}) * ({upper} - {lower})")
 
 
 def _fences() -> tuple[Column, Column]:

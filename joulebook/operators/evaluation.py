@@ -64,7 +64,8 @@ def _models_in(predictions: DataFrame) -> dict[str, str]:
 def residuals(predictions: DataFrame, keep: Sequence[str] = ("row_id",)) -> DataFrame:
     """Turn side-by-side predictions into one row per input row and model. Null predictions stay."""
     models = _models_in(predictions)
-    long = to_long(predictions.withColumnsRenamed(models), list(models.values()), "model", "predicted", [*keep, "actual"])
+    named = predictions.withColumnsRenamed(models)
+    long = to_long(named, list(models.values()), "model", "predicted", keep=[*keep, "actual"])
     number = level_number(F.col("model"), list(MODEL_NAMES.values()))
     return with_residual(long.select(*keep, "model", number.alias("model_no"), "actual", "predicted"))
 
@@ -166,12 +167,15 @@ def model_errors_by_type(predictions: DataFrame) -> DataFrame:
     ]
     types = predictions.groupBy(TYPE).agg(row_count(), F.expr(f"array({', '.join(errors)}) AS errors"))
     ranked = rank_groups(types, F.desc("n_rows"), TYPE, "type_rank").select("*", F.inline("errors"))
-    return ranked.selectExpr("model", TYPE, "n_rows", "n_scored", "rmse", "bround(rmse, 2) AS rmse_rounded", "type_rank")
+    return ranked.selectExpr(
+        "model", TYPE, "n_rows", "n_scored", "rmse", "bround(rmse, 2) AS rmse_rounded", "type_rank"
+    )
 
 
 def residual_box_plots(long_residuals: DataFrame) -> DataFrame:
     """Box plot statistics per model of the non-null residuals from ``residuals``."""
     boxes = Distribution(long_residuals.where("residual IS NOT NULL"), "residual", ["model", "model_no"]).box_plot()
-    return boxes.withColumnsRenamed({"n_values": "n_rows", "median": "median_residual"}).select(
-        "model", "model_no", "n_rows", "q1", "median_residual", "q3", "whisker_low", "whisker_high", "n_below", "n_above"
+    quartiles = ("q1", "median AS median_residual", "q3")
+    return boxes.selectExpr(
+        "model", "model_no", "n_values AS n_rows", *quartiles, "whisker_low", "whisker_high", "n_below", "n_above"
     )

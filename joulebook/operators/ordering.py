@@ -1,7 +1,7 @@
 """Firsts, ranks and running totals that never gather a whole group in one task.
 
-A plain window would do just that. Here rows are range-partitioned into *blocks* of similar size, so a large group
-spans many blocks. Each block is handled on its own and then shifted by the totals of the blocks before it.
+A plain window would do just that. Here rows are sorted across the cluster and cut into *blocks*, so a large group
+spans many of them. Each block is handled on its own and then shifted by the totals of the blocks before it.
 """
 
 from collections.abc import Sequence
@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from joulebook.functions.numbers import constant
+from joulebook.operators.joins import broadcast_if_small, join_on
 from joulebook.sources.workspace import materialize
 
 BLOCK = "_block"
+BLOCK_ROWS = 1 << 16
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
-_IDS_PER_BLOCK = 1 << 33
+_IDS_PER_PARTITION = 1 << 33
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -38,16 +40,23 @@ def top_with_ties(rows: DataFrame, value: str, k: int, rank: str) -> DataFrame:
     return kept.withColumn(rank, F.array_position(constant(highest, "array<double>"), F.col(value)).cast("int"))
 
 
+def _sort_and_store(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort rows across partitions of similar size, with ``_id`` rising along the order.
+
+    Spark samples the cuts between partitions anew on every run, so the result is stored before it is used twice.
+    """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(ordered.withColumn("_id", F.monotonically_increasing_id()))
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in the given order, which should have no ties. This costs one shuffle."""
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    blocks = materialize(
-        ordered.withColumns({BLOCK: F.spark_partition_id(), name: F.monotonically_increasing_id() % _IDS_PER_BLOCK})
-    )
-    n_blocks = blocks.rdd.getNumPartitions()
-    sizes = dict(blocks.groupBy(BLOCK).count().collect()) if n_blocks > 1 else {}
-    starts = list(accumulate((sizes.get(block, 0) for block in range(n_blocks)), initial=1))
-    return blocks.withColumn(name, F.col(name) + F.get(constant(starts, "array<bigint>"), BLOCK)).drop(BLOCK)
+    stored = _sort_and_store(rows, order)
+    n_partitions, partition = stored.rdd.getNumPartitions(), F.expr(f"int(_id DIV {_IDS_PER_PARTITION})")
+    sizes = dict(stored.groupBy(partition).count().collect()) if n_partitions > 1 else {}
+    starts = list(accumulate((sizes.get(number, 0) for number in range(n_partitions)), initial=1))
+    position = F.get(constant(starts, "array<bigint>"), partition) + F.col("_id") % _IDS_PER_PARTITION
+    return stored.withColumn(name, position).drop("_id")
 
 
 def rank_groups(groups: DataFrame, by: Column, key: str, name: str) -> DataFrame:
@@ -56,33 +65,51 @@ def rank_groups(groups: DataFrame, by: Column, key: str, name: str) -> DataFrame
 
 
 def in_blocks(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Cut rows into ordered blocks for ``running_totals``. The cuts are sampled, so the result is stored."""
-    return materialize(rows.repartitionByRange(*keys, order).withColumn(BLOCK, F.spark_partition_id()))
+    """Cut rows into consecutive blocks of at most ``BLOCK_ROWS`` rows, for ``running_totals``."""
+    return _sort_and_store(rows, [*keys, order]).withColumn(BLOCK, F.expr(f"_id DIV {BLOCK_ROWS}")).drop("_id")
 
 
-def running_totals(blocks: DataFrame, keys: Sequence[str], order: str, measures: Sequence[str]) -> DataFrame:
+def running_totals(
+    blocks: DataFrame, keys: Sequence[str], order: str, measures: Sequence[str], wanted: Column | None = None
+) -> DataFrame:
     """Accumulate measures within each key, over rows from ``in_blocks`` that are unique in key and ``order``.
 
     Adds ``<measure>_before`` (the sum over earlier rows), ``<measure>_total`` and ``<order>_before`` (the previous
     row's value).
+
+    ``wanted`` picks rows by their measures and totals, such as the row at which a count reaches half. It is first
+    put to whole blocks as if each were one row, so that most rows need not be shuffled again.
     """
-    group = Window.partitionBy(*keys)
-    earlier_blocks = group.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    totals = blocks.groupBy(*keys, BLOCK).agg(F.max(order).alias(order), *(F.sum(m).alias(m) for m in measures))
-    # Each block gets a leading row that stands for all the blocks before it.
-    carried = totals.select(
-        *keys,
-        BLOCK,
-        F.lit(True).alias("_carried"),
-        F.max(order).over(earlier_blocks).alias(order),
-        *(F.sum(m).over(earlier_blocks).alias(m) for m in measures),
-        *(F.sum(m).over(group).alias(f"{m}_total") for m in measures),
-    )
-    block = Window.partitionBy(*keys, BLOCK).orderBy(F.asc_nulls_last("_carried"), order)
-    earlier_rows = block.rowsBetween(Window.unboundedPreceding, -1)
-    columns = {f"{order}_before": F.max(order).over(earlier_rows)}
+    if blocks.rdd.getNumPartitions() > 1:
+        sums = blocks.groupBy(*keys, BLOCK).agg(F.max(order).alias(order), *(F.sum(m).alias(m) for m in measures))
+        outline = _accumulate(sums, keys, order, measures)
+        outline = materialize(outline if wanted is None else outline.where(wanted))
+        rows = _carry_over(blocks, outline, keys, order, measures)
+    else:
+        rows = _accumulate(blocks, keys, order, measures)
+    return (rows if wanted is None else rows.where(wanted)).drop(BLOCK)
+
+
+def _accumulate(rows: DataFrame, keys: Sequence[str], order: str, measures: Sequence[str]) -> DataFrame:
+    group = Window.partitionBy(*keys).orderBy(order)
+    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    columns = {f"{order}_before": F.max(order).over(earlier)}
+    for measure in measures:
+        columns[f"{measure}_before"] = F.coalesce(F.sum(measure).over(earlier), F.lit(0))
+        columns[f"{measure}_total"] = F.sum(measure).over(whole)
+    return rows.withColumns(columns)
+
+
+def _carry_over(
+    blocks: DataFrame, outline: DataFrame, keys: Sequence[str], order: str, measures: Sequence[str]
+) -> DataFrame:
+    """Accumulate within the blocks that ``outline`` lists, starting from what it says lies before each."""
+    carried = [name for name in outline.columns if name not in blocks.columns]
+    starts = outline.select(*keys, BLOCK, *(F.col(name).alias(f"_carried_{name}") for name in carried))
+    rows = _accumulate(join_on(blocks, broadcast_if_small(starts), [*keys, BLOCK]), [*keys, BLOCK], order, measures)
+    columns = {f"{order}_before": F.coalesce(f"{order}_before", f"_carried_{order}_before")}
     for measure in measures:
-        columns[f"{measure}_before"] = F.coalesce(F.sum(measure).over(earlier_rows), F.lit(0))
-        columns[f"{measure}_total"] = F.first(f"{measure}_total").over(earlier_rows)
-    together = blocks.unionByName(carried, allowMissingColumns=True)
-    return together.withColumns(columns).where("_carried IS NULL").drop("_carried", BLOCK)
+        columns[f"{measure}_before"] = F.expr(f"{measure}_before + _carried_{measure}_before")
+        columns[f"{measure}_total"] = F.col(f"_carried_{measure}_total")
+    return rows.withColumns(columns).drop(*(f"_carried_{name}" for name in carried))

@@ -63,7 +63,8 @@ SELECT src_row, {_PANEL} FROM screened LEFT JOIN weather USING (year) WHERE site
 
 TYPE_PROFILE_FROM_FILINGS = f"""
 WITH {JUDGED_FILINGS}
-SELECT primary_property_type, count(*) AS n_rows, avg(site_eui) AS mean_eui, round_even(mean_eui, 1) AS mean_eui_rounded,
+SELECT primary_property_type, count(*) AS n_rows, avg(site_eui) AS mean_eui,
+       round_even(mean_eui, 1) AS mean_eui_rounded,
        CAST(row_number() OVER (ORDER BY count(*) DESC, primary_property_type) AS INT) AS type_rank
 FROM screened WHERE site_eui < 805.4 AND year BETWEEN 2016 AND 2018 GROUP BY primary_property_type"""
 

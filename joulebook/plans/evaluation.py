@@ -46,7 +46,8 @@ def residual_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of each model's actual-against-predicted chart, with their absolute error."""
-    return smoothing.on_chart(residual_table(spark, data_dir)).withColumn("abs_residual", F.abs("residual")).drop("residual")
+    points = smoothing.on_chart(residual_table(spark, data_dir))
+    return points.withColumn("abs_residual", F.abs("residual")).drop("residual")
 
 
 def prediction_trend_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ line AS (SELECT 1 AS fit, {SCORE_LINE}, avg(site_eui) AS overall FROM train),
 type_means AS (SELECT primary_property_type, avg(site_eui) AS of_type FROM train GROUP BY ALL),
 predictions AS (
     SELECT row_id, set_name, primary_property_type, actual, unnest([1, 2, 3, 4]) AS model_no,
-           unnest(['Naive Model', 'Property Type Averages', 'Linear Regression', 'Multiple Linear Regression']) AS model,
+           unnest(['Naive Model', 'Property Type Averages', 'Linear Regression', 'Multiple Linear Regression'])
+              AS model,
            unnest([overall, of_type, coalesce(intercept + slope * energy_star_score, overall), predicted]) AS predicted
     FROM scored JOIN line USING (fit) LEFT JOIN type_means USING (primary_property_type)),
 residuals AS (
@@ -27,9 +28,11 @@ errors AS (
     LEFT JOIN predictions USING (set_name, model_no) GROUP BY set_name, model_no),
 board AS (
     SELECT *, (SELECT rmse FROM errors WHERE set_name = 'test' AND model_no = 1) AS naive FROM errors
-    WHERE set_name = 'test' OR model_no = (SELECT model_no FROM errors WHERE set_name = 'test' ORDER BY rmse, model_no LIMIT 1))
+    WHERE set_name = 'test'
+       OR model_no = (SELECT model_no FROM errors WHERE set_name = 'test' ORDER BY rmse, model_no LIMIT 1))
 SELECT if(set_name = 'test', 'Method #' || model_no, 'Validation') AS method,
-       ['Naive Model', 'Property Type EUI Averages', 'LR - ENERGY STAR Score', 'Multiple Linear Regression'][model_no] AS model,
+       ['Naive Model', 'Property Type EUI Averages', 'LR - ENERGY STAR Score', 'Multiple Linear Regression'][model_no]
+          AS model,
        n_scored, rsquared, mae, rmse, (rmse - naive) / nullif(naive, 0) AS rmse_change,
        replace(printf('%.1f%%', round_even(100 * rmse_change, 1)), '-0.0%', '0.0%') AS rmse_improvement
 FROM board"""
@@ -45,7 +48,8 @@ _FENCED = fenced("(FROM residuals WHERE residual IS NOT NULL)", "residual", "mod
 RESIDUAL_BOXPLOTS = f"""
 WITH {_FOUR_MODELS}
 SELECT model, model_no, count(*) AS n_rows, q1, q2 AS median_residual, q3,
-       min(residual) FILTER (WHERE side IS NULL) AS whisker_low, max(residual) FILTER (WHERE side IS NULL) AS whisker_high,
+       min(residual) FILTER (WHERE side IS NULL) AS whisker_low,
+       max(residual) FILTER (WHERE side IS NULL) AS whisker_high,
        count(*) FILTER (WHERE side = 'low') AS n_below, count(*) FILTER (WHERE side = 'high') AS n_above
 FROM ({_FENCED}) GROUP BY model, model_no, q1, q2, q3"""
 
@@ -67,9 +71,11 @@ distances AS (
     FROM pairs JOIN grid USING (model)),
 weighted AS (
     SELECT *, if(d < h, pow(1 - pow(d / h, 3), 3), 0) AS w
-    FROM (SELECT *, max(d) FILTER (WHERE place = floor(0.75 * n_pairs)) OVER (PARTITION BY model, point_no) AS h FROM distances)),
+    FROM (SELECT *, max(d) FILTER (WHERE place = floor(0.75 * n_pairs)) OVER (PARTITION BY model, point_no) AS h
+          FROM distances)),
 around AS (
-    SELECT *, sum(w * actual) OVER point / sum(w) OVER point AS mean_x, sum(w * predicted) OVER point / sum(w) OVER point AS mean_y
+    SELECT *, sum(w * actual) OVER point / sum(w) OVER point AS mean_x,
+           sum(w * predicted) OVER point / sum(w) OVER point AS mean_y
     FROM weighted WINDOW point AS (PARTITION BY model, point_no))
 SELECT model, point_no, n_pairs, x,
        CASE WHEN min(actual) FILTER (WHERE w > 0) < max(actual) FILTER (WHERE w > 0)

@@ -45,7 +45,8 @@ def reporting_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
 def peer_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each reading stands among those of the same property type and year, from 0 (lowest EUI) to 100."""
     readings = read_table(spark, data_dir, "energy_panel").select(*_READING)
-    return Distribution(readings, EUI, [TYPE, "year"]).percentile_ranks("row_id").withColumnRenamed("n_values", "n_peers")
+    ranked = Distribution(readings, EUI, [TYPE, "year"]).percentile_ranks("row_id")
+    return ranked.withColumnRenamed("n_values", "n_peers")
 
 
 def model_frame_glimpse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,9 @@ def approx_numeric_summary(spark: SparkSession, data_dir: str, rank_error: float
 def approx_type_benchmarks(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
     """Sketched EUI quartiles per property type and year, for owners to compare their buildings with."""
     sketched = sketched_summary(read_table(spark, data_dir, "energy_panel"), EUI, [TYPE, "year"], rank_error)
-    return sketched.selectExpr(TYPE, "year", "n_values AS n_rows", "min AS min_eui", "q1", "median AS median_eui", "q3", "max AS max_eui")
+    return sketched.selectExpr(
+        TYPE, "year", "n_values AS n_rows", "min AS min_eui", "q1", "median AS median_eui", "q3", "max AS max_eui"
+    )
 
 
 def size_band_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,11 +30,13 @@ WITH {_modelling(f"(SELECT row_number() OVER () AS row_id, * FROM ({READ_PANEL_C
 grouped AS (
     SELECT 'type' AS section, primary_property_type AS item, site_eui FROM used
     UNION ALL SELECT 'size', CAST({SIZE_BAND} AS VARCHAR), site_eui FROM used)
-SELECT 'summary' AS section, column_name AS item, unnest(['min', 'q1', 'median', 'mean', 'q3', 'max', 'nulls']) AS statistic,
+SELECT 'summary' AS section, column_name AS item,
+       unnest(['min', 'q1', 'median', 'mean', 'q3', 'max', 'nulls']) AS statistic,
        unnest([min_value, q1, median_value, mean_value, q3, max_value, n_null]) AS amount
 FROM ({_SUMMARY}) WHERE column_name IN ('site_eui', 'property_gfa')
 UNION ALL
-SELECT section, item, unnest(['rows', 'mean_eui']), unnest([count(*), if(count(site_eui) = count(*), avg(site_eui), NULL)])
+SELECT section, item, unnest(['rows', 'mean_eui']),
+       unnest([count(*), if(count(site_eui) = count(*), avg(site_eui), NULL)])
 FROM grouped GROUP BY section, item
 UNION ALL
 SELECT 'correlation', feature, 'r', r FROM ({_CORRELATIONS})"""
@@ -50,7 +52,8 @@ FROM energy_panel QUALIFY eui_rank <= 20"""
 
 EUI_CHANGE_FROM_FIRST_YEAR = """
 SELECT row_id, property_id, year, site_eui, first_value(year) OVER history AS baseline_year,
-       first_value(site_eui) OVER history AS baseline_eui, (site_eui - baseline_eui) / nullif(baseline_eui, 0) AS eui_change
+       first_value(site_eui) OVER history AS baseline_eui,
+       (site_eui - baseline_eui) / nullif(baseline_eui, 0) AS eui_change
 FROM energy_panel WHERE property_id IS NOT NULL AND year IS NOT NULL
 WINDOW history AS (PARTITION BY property_id ORDER BY year, row_id)"""
 
@@ -59,7 +62,8 @@ WITH yearly AS (
     SELECT property_id, year, max(site_eui) AS eui FROM energy_panel
     WHERE property_id IS NOT NULL AND year BETWEEN 2016 AND 2019 GROUP BY ALL),
 steps AS (
-    SELECT * FROM (SELECT property_id, year + 1 AS year, eui AS earlier FROM yearly) FULL JOIN yearly USING (property_id, year))
+    SELECT * FROM (SELECT property_id, year + 1 AS year, eui AS earlier FROM yearly)
+    FULL JOIN yearly USING (property_id, year))
 SELECT year, count(eui) - count(eui - earlier) AS n_joined, count(eui - earlier) AS n_stayed,
        count(earlier) - n_stayed AS n_left, avg(eui) - avg(earlier) AS overall_change,
        avg(eui - earlier) AS like_for_like_change
@@ -105,14 +109,17 @@ LEFT JOIN pairs USING (feature_a, feature_b) GROUP BY feature_a, feature_b"""
 
 TARGET_CORRELATION_RANK = f"""
 WITH {_modelling()}
-SELECT *, CAST(row_number() OVER (ORDER BY round(abs(r), 9) DESC, feature) AS INT) AS feature_rank FROM ({_CORRELATIONS})"""
+SELECT *, CAST(row_number() OVER (ORDER BY round(abs(r), 9) DESC, feature) AS INT) AS feature_rank
+FROM ({_CORRELATIONS})"""
 
 _FENCED = fenced("used", "site_eui", "primary_property_type")
 TYPE_BOXPLOTS = f"""
 WITH {_modelling()}
 SELECT primary_property_type, count(*) AS n_rows, q1, q2 AS median_eui, q3,
-       min(site_eui) FILTER (WHERE side IS NULL) AS whisker_low, max(site_eui) FILTER (WHERE side IS NULL) AS whisker_high,
-       count(side) AS n_outliers, CAST(row_number() OVER (ORDER BY round(q2, 9), primary_property_type) AS INT) AS median_rank
+       min(site_eui) FILTER (WHERE side IS NULL) AS whisker_low,
+       max(site_eui) FILTER (WHERE side IS NULL) AS whisker_high,
+       count(side) AS n_outliers,
+       CAST(row_number() OVER (ORDER BY round(q2, 9), primary_property_type) AS INT) AS median_rank
 FROM ({_FENCED}) GROUP BY primary_property_type, q1, q2, q3"""
 
 TYPE_BOXPLOT_OUTLIERS = f"""

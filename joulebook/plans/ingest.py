@@ -11,7 +11,8 @@ from joulebook.sources.workspace import new_folder
 
 def read_feed_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every record of each page's latest readable fetch, as text and with its place in the feed."""
-    return feed_pages.load_feed_records(read_table(spark, data_dir, "feed_pages"), output or new_folder(spark, "fetches"))
+    fetches = read_table(spark, data_dir, "feed_pages")
+    return feed_pages.load_feed_records(fetches, output or new_folder(spark, "fetches"))
 
 
 def feed_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ FROM fetches"""
 
 FEED_FIELD_COVERAGE = f"""
 WITH {PARSED_FETCHES},
-fields AS (SELECT DISTINCT src_year, unnest(json_keys(record) || {list(FEED_FIELDS)}) AS field_name FROM objects WHERE used)
+fields AS (SELECT DISTINCT src_year, unnest(json_keys(record) || {list(FEED_FIELDS)}) AS field_name
+    FROM objects WHERE used)
 SELECT src_year, field_name, list_contains({list(FEED_FIELDS)}, field_name) AS is_needed, count(*) AS n_records,
        count(*) FILTER (WHERE list_contains(json_keys(record), field_name)) AS n_present,
        count(record ->> ('/' || field_name)) AS n_filled,

@@ -13,4 +13,5 @@ def read_modelling_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_holdout(spark: SparkSession, data_dir: str, keep_incomplete: bool = False) -> Holdout:
     """The panel divided by the saved list of test rows."""
-    return Holdout(read_table(spark, data_dir, "energy_panel"), read_table(spark, data_dir, "holdout_index"), keep_incomplete)
+    panel, index = read_table(spark, data_dir, "energy_panel"), read_table(spark, data_dir, "holdout_index")
+    return Holdout(panel, index, keep_incomplete)

@@ -47,7 +47,8 @@ FILING_YEAR = typed("year_ending[1:4]", "int")
 SIZE_BAND = """CASE WHEN property_gfa <= 53900 THEN 1 WHEN property_gfa <= 80000 THEN 2
                     WHEN property_gfa <= 135575 THEN 3 WHEN property_gfa > 135575 THEN 4 END"""
 RMSE = "sqrt(avg(pow(predicted - actual, 2)))"
-ERROR_METRICS = f"{RMSE} AS rmse, avg(abs(predicted - actual)) AS mae, pow({pearson('predicted', 'actual')}, 2) AS rsquared"
+_RSQUARED = f"pow({pearson('predicted', 'actual')}, 2)"
+ERROR_METRICS = f"{RMSE} AS rmse, avg(abs(predicted - actual)) AS mae, {_RSQUARED} AS rsquared"
 
 WEATHER_BY_YEAR = f"""
 weather AS (

@@ -18,7 +18,8 @@ from joulebook.sources.workspace import new_folder
 def naive_mean_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training mean as the prediction for every test row: the floor that other models must beat."""
     holdout = read_holdout(spark, data_dir, keep_incomplete=True)
-    return baselines.predict_by_overall_mean(holdout.train, holdout.test).selectExpr("row_id", f"{EUI} AS actual", "predicted")
+    predicted = baselines.predict_by_overall_mean(holdout.train, holdout.test)
+    return predicted.selectExpr("row_id", f"{EUI} AS actual", "predicted")
 
 
 def type_mean_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,8 @@ def score_with_saved_regression(spark: SparkSession, data_dir: str, output: str
     """Save the multiple regression, load it again, and store its prediction for every row of the new year."""
     holdout, folder = read_holdout(spark, data_dir), output or new_folder(spark, "regression")
     fit_linear(holdout.train).save(spark, f"{folder}/model")
-    predicted = uses.predict_with_status(holdout.panel.where(in_validation_year()), LinearModel.load(spark, f"{folder}/model"))
+    loaded = LinearModel.load(spark, f"{folder}/model")
+    predicted = uses.predict_with_status(holdout.panel.where(in_validation_year()), loaded)
     return write_table(predicted.select("row_id", "property_id", "status", "predicted"), f"{folder}/predictions")
 
 

@@ -23,7 +23,8 @@ SELECT row_id, primary_property_type, count(*) FILTER (WHERE set_name = 'train')
 FROM modelling WINDOW same AS (PARTITION BY primary_property_type) QUALIFY set_name = 'test'"""
 
 SCORE_LINE = each(
-    "if(count(DISTINCT energy_star_score) > 1, regr_{0}(site_eui, energy_star_score), NULL) AS {0}", ["intercept", "slope"]
+    "if(count(DISTINCT energy_star_score) > 1, regr_{0}(site_eui, energy_star_score), NULL) AS {0}",
+    ["intercept", "slope"],
 )
 _LINE_ERROR = "(SELECT sqrt(avg(pow(intercept + slope * energy_star_score - site_eui, 2))) FROM {0}) AS {0}_rmse"
 FIT_SCORE_REGRESSION = f"""
@@ -47,13 +48,15 @@ FROM energy_panel LEFT JOIN (SELECT row_id, predicted FROM scored) USING (row_id
 
 _FOLDS = """
 folded AS (SELECT (row_number() OVER (ORDER BY site_eui, row_id) - 1) % 10 + 1 AS fit, * FROM train),
-fitted AS (SELECT unnest(list_filter(range(1, 11), lambda k: k != fit)) AS fit, site_eui AS y, * EXCLUDE (fit) FROM folded)"""
+fitted AS (SELECT unnest(list_filter(range(1, 11), lambda k: k != fit)) AS fit, site_eui AS y, * EXCLUDE (fit)
+    FROM folded)"""
 
 _FOLD_REPORT = f"""
 errors AS (SELECT CAST(fit AS VARCHAR) AS fold, count(*) AS n_rows, {ERROR_METRICS} FROM held_out GROUP BY fit)
 SELECT * FROM errors
 UNION ALL SELECT 'mean', (SELECT count(*) FROM train), avg(rmse), avg(mae), avg(rsquared) FROM errors
-UNION ALL SELECT 'sd', (SELECT count(*) FROM train), stddev_samp(rmse), stddev_samp(mae), stddev_samp(rsquared) FROM errors"""
+UNION ALL SELECT 'sd', (SELECT count(*) FROM train), stddev_samp(rmse), stddev_samp(mae), stddev_samp(rsquared)
+FROM errors"""
 
 CROSS_VALIDATE_SCORE_REGRESSION = f"""
 WITH {PANEL_SETS}, {_FOLDS},
@@ -93,6 +96,8 @@ fitted AS (SELECT * FROM fuels WHERE set_name = 'train' AND y IS NOT NULL),
 scored AS (
     SELECT fit AS fuel, set_name, y AS actual, predicted
     FROM fuels JOIN ({regressed("fuels")}) USING (fit, row_id) WHERE y IS NOT NULL),
-wanted(fuel, set_name) AS (VALUES ('gas', 'test'), ('gas', 'validation'), ('electricity', 'test'), ('electricity', 'validation'))
-SELECT fuel, set_name, (SELECT count(*) FROM fitted WHERE fit = fuel) AS n_train, count(predicted) AS n_scored, {ERROR_METRICS}
+wanted(fuel, set_name) AS
+   (VALUES ('gas', 'test'), ('gas', 'validation'), ('electricity', 'test'), ('electricity', 'validation'))
+SELECT fuel, set_name, (SELECT count(*) FROM fitted WHERE fit = fuel) AS n_train, count(predicted) AS n_scored,
+       {ERROR_METRICS}
 FROM wanted LEFT JOIN scored USING (fuel, set_name) GROUP BY fuel, set_name"""

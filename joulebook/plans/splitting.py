@@ -25,8 +25,9 @@ def stratified_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
 
 def apply_holdout_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The modelling rows divided by the saved list of test rows, each set saved as a table of its own."""
-    sets = read_holdout(spark, data_dir, keep_incomplete=True).train_and_test()
-    return write_table(sets.select("row_id", "set_name", *MODEL_COLUMNS), output or new_folder(spark, "sets"), partition_by="set_name")
+    labelled = read_holdout(spark, data_dir, keep_incomplete=True).train_and_test()
+    sets = labelled.select("row_id", "set_name", *MODEL_COLUMNS)
+    return write_table(sets, output or new_folder(spark, "sets"), partition_by="set_name")
 
 
 def split_type_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +35,12 @@ def split_type_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_holdout(spark, data_dir).type_coverage()
 
 
-def tuning_sample(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, size: int = TUNING_SAMPLE_SIZE) -> DataFrame:
+def tuning_sample(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, size: int = TUNING_SAMPLE_SIZE
+) -> DataFrame:
     """A reproducible sample of training rows, of exact size, for cheap tuning."""
-    return sampling.sample_exactly(read_holdout(spark, data_dir).train.select("row_id", *MODEL_COLUMNS), size, seed=seed)
+    train = read_holdout(spark, data_dir).train.select("row_id", *MODEL_COLUMNS)
+    return sampling.sample_exactly(train, size, seed=seed)
 
 
 def assign_folds(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -18,13 +18,15 @@ from joulebook.streaming import filings, panel, weather
 
 def stream_feed_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest feed pages as they land: the records of every readable fetch."""
-    records = filings.ingest_pages(stream_table(spark, data_dir, "feed_pages"), output or new_folder(spark, "feed-stream"))
+    arriving = stream_table(spark, data_dir, "feed_pages")
+    records = filings.ingest_pages(arriving, output or new_folder(spark, "feed-stream"))
     return records.select("fetch_id", "record_no", "src_year", "page_no", *FEED_FIELDS)
 
 
 def stream_first_filings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Track each property's first filing per feed while filings arrive out of order."""
-    return filings.track_first_filings(stream_table(spark, data_dir, "filings"), output or new_folder(spark, "first-stream"))
+    arriving = stream_table(spark, data_dir, "filings")
+    return filings.track_first_filings(arriving, output or new_folder(spark, "first-stream"))
 
 
 def stream_screen_filings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -41,17 +43,20 @@ def stream_clean_panel(spark: SparkSession, data_dir: str, output: str | None =
 
 def stream_type_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Running EUI statistics per property type and year."""
-    return panel.track_type_profile(stream_table(spark, data_dir, "energy_panel"), output or new_folder(spark, "profile-stream"))
+    arriving = stream_table(spark, data_dir, "energy_panel")
+    return panel.track_type_profile(arriving, output or new_folder(spark, "profile-stream"))
 
 
 def stream_degree_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each station's yearly weather, kept current from readings that come late, twice or corrected."""
-    return weather.maintain_degree_days(stream_table(spark, data_dir, "daily_weather"), output or new_folder(spark, "weather-stream"))
+    arriving = stream_table(spark, data_dir, "daily_weather")
+    return weather.maintain_degree_days(arriving, output or new_folder(spark, "weather-stream"))
 
 
 def _deploy(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFrame, LinearModel, str]:
-    """The new year's rows as a stream, and the regression saved in ``folder``. It is fitted once, never on a restart."""
-    model = Run(spark, folder, inputs=[]).model("model", LinearModel, lambda: fit_linear(read_holdout(spark, data_dir).train))
+    """The new year's rows as a stream, and the regression saved in ``folder``, which a restart never refits."""
+    run = Run(spark, folder, inputs=[])
+    model = run.model("model", LinearModel, lambda: fit_linear(read_holdout(spark, data_dir).train))
     return stream_table(spark, data_dir, "energy_panel").where(in_validation_year()), model, folder
 
 

@@ -10,7 +10,8 @@ STREAM_FEED_RECORDS = f"""
 WITH {PARSED_FETCHES} SELECT fetch_id, record_no, src_year, page_no, {", ".join(FEED_FIELDS)} FROM records"""
 
 STREAM_FIRST_FILINGS = """
-SELECT src_year, property_id, count(*) OVER same AS n_filings, src_row, year_ending, primary_property_type, site_eui_kbtu_ft
+SELECT src_year, property_id, count(*) OVER same AS n_filings, src_row, year_ending, primary_property_type,
+       site_eui_kbtu_ft
 FROM filings WINDOW same AS (PARTITION BY src_year, property_id) QUALIFY src_row = min(src_row) OVER same"""
 
 STREAM_SCREEN_FILINGS = f"""

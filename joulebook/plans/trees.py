@@ -41,10 +41,10 @@ def grow_pruned_tree(spark: SparkSession, data_dir: str, cp: float = DEFAULT_CP)
     return fit_tree(read_holdout(spark, data_dir).train, cp).nodes(spark)
 
 
-def tune_tree_cp(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def tune_tree_cp(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output: str | None = None) -> DataFrame:
     """The ten-fold tuning curve of the tree's complexity parameter. The tree refitted at the best value is saved."""
     curve, tree = tune_tree(_folded(spark, data_dir, 10, seed))
-    tree.save(spark, new_folder(spark, "tree"))
+    tree.save(spark, output or new_folder(spark, "tree"))
     return curve
 
 
@@ -60,15 +60,20 @@ def tune_forest_mtry(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
     return forests.search_mtry(_folded(spark, data_dir, 5, seed), settings=replace(DEFAULT_FOREST, seed=seed))
 
 
-def tune_forest_ntrees(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, mtry: int = DEFAULT_FOREST.mtry) -> DataFrame:
+def tune_forest_ntrees(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, mtry: int = DEFAULT_FOREST.mtry
+) -> DataFrame:
     """The five-fold tuning curve of the number of trees, on all training rows."""
-    curve = forests.search_ntrees(_folded(spark, data_dir, 5, seed), settings=replace(DEFAULT_FOREST, seed=seed, mtry=mtry))
+    settings = replace(DEFAULT_FOREST, seed=seed, mtry=mtry)
+    curve = forests.search_ntrees(_folded(spark, data_dir, 5, seed), settings=settings)
     return curve.select("ntrees", F.lit(mtry).alias("mtry"), "n_rows", "rmse", "is_best")
 
 
-def score_with_forest(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def score_with_forest(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output: str | None = None
+) -> DataFrame:
     """Fit and save a forest, load it again, and store its predictions for test rows and the held-out year."""
-    holdout, folder = read_holdout(spark, data_dir), new_folder(spark, "forest")
+    holdout, folder = read_holdout(spark, data_dir), output or new_folder(spark, "forest")
     _forest(holdout.train, seed).save(spark, f"{folder}/model")
     scored = evaluation.score(holdout.test_and_validation(), Forest.load(spark, f"{folder}/model"))
     return write_table(scored.select("row_id", "set_name", "actual", "predicted"), f"{folder}/predictions")
@@ -99,42 +104,58 @@ def six_model_residual_boxplots(spark: SparkSession, data_dir: str, seed: int =
     return evaluation.residual_box_plots(evaluation.residuals(six_model_predictions(spark, data_dir, seed)))
 
 
-def predict_missing_eui(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def predict_missing_eui(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output: str | None = None
+) -> DataFrame:
     """Estimates for first filings that give no EUI, from a forest of the clean ones, stored apart from readings."""
     firsts = cleaning.lump_types(cleaning.first_filings(read_table(spark, data_dir, "filings")))
-    typed = cleaning.normalize(firsts.withColumn("is_clean", cleaning.passes(cleaning.all_rules())), ["src_row", "is_clean"])
+    marked = firsts.withColumn("is_clean", cleaning.passes(cleaning.all_rules()))
+    typed = cleaning.normalize(marked, keep=["src_row", "is_clean"])
     prepared = with_yearly_weather(typed, read_table(spark, data_dir, "station_weather"))
     rows = materialize(prepared.select("src_row", "is_clean", "property_id", *MODEL_COLUMNS)).where(is_complete())
-    estimates = _forest(rows.where("is_clean"), seed, key="src_row").predict(rows.where(F.isnull(EUI)))
-    return write_table(estimates.select("src_row", "property_id", "year", TYPE, "predicted"), new_folder(spark, "estimates"))
+    forest = _forest(rows.where("is_clean"), seed, key="src_row")
+    estimates = forest.predict(rows.where(F.isnull(EUI))).select("src_row", "property_id", "year", TYPE, "predicted")
+    return write_table(estimates, output or new_folder(spark, "estimates"))
 
 
-def warming_scenario_forecast(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, year: int = uses.FORECAST_YEAR) -> DataFrame:
+def warming_scenario_forecast(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, year: int = uses.FORECAST_YEAR
+) -> DataFrame:
     """Each property's EUI in a future year, as the forest predicts it for 0, 1, 2 and 4 degrees F of warming."""
     holdout = read_holdout(spark, data_dir)
     return uses.warming_forecast(holdout.panel, _forest(holdout.train, seed), holdout.train, year=year)
 
 
-def _job_locations(spark: SparkSession, data_dir: str, purpose: str) -> tuple[str, str, str]:
-    return table_path(data_dir, "energy_panel"), new_folder(spark, purpose), table_path(data_dir, "holdout_index")
+def _job_locations(data_dir: str, output: str) -> tuple[str, str, str]:
+    return table_path(data_dir, "energy_panel"), output, table_path(data_dir, "holdout_index")
 
 
-def tune_and_refit_forest(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def tune_and_refit_forest(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output: str | None = None
+) -> DataFrame:
     """Every trial of the forest recipe: tune on a sample, then cross-validate and fit on all training rows."""
-    return modelling.tune_forest(spark, *_job_locations(spark, data_dir, "forest-tuning"), seed)
+    return modelling.tune_forest(spark, *_job_locations(data_dir, output or new_folder(spark, "forest-tuning")), seed)
 
 
-def compare_six_models(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def compare_six_models(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output: str | None = None
+) -> DataFrame:
     """The leaderboard of the whole modelling job: six models on test rows, and the forest on the held-out year."""
-    return modelling.compare_models(spark, *_job_locations(spark, data_dir, "comparison"), seed)
+    return modelling.compare_models(spark, *_job_locations(data_dir, output or new_folder(spark, "comparison")), seed)
 
 
-def validate_forest_by_type(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def validate_forest_by_type(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output: str | None = None
+) -> DataFrame:
     """The forest's error per property type on the held-out year."""
-    return validation.validate_forest(spark, *_job_locations(spark, data_dir, "validation"), seed)
+    return validation.validate_forest(spark, *_job_locations(data_dir, output or new_folder(spark, "validation")), seed)
 
 
-def filings_to_validated_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def filings_to_validated_model(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output: str | None = None
+) -> DataFrame:
     """From raw filings through panel, split and forest to a prediction for every row of the held-out year."""
     filings, stations = table_path(data_dir, "filings"), table_path(data_dir, "station_weather")
-    return validation.model_from_filings(spark, filings, stations, new_folder(spark, "filings-to-model"), seed)
+    return validation.model_from_filings(
+        spark, filings, stations, output or new_folder(spark, "filings-to-model"), seed
+    )

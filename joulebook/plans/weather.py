@@ -31,5 +31,6 @@ def regional_weather(spark: SparkSession, data_dir: str, min_days: int = weather
 
 def attach_local_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every panel row with the weather of its own postcode, or its region-wide weather where no station covers it."""
-    local = weather.with_local_weather(read_table(spark, data_dir, "energy_panel"), read_table(spark, data_dir, "daily_weather"))
+    panel, readings = read_table(spark, data_dir, "energy_panel"), read_table(spark, data_dir, "daily_weather")
+    local = weather.with_local_weather(panel, readings)
     return local.select("row_id", "year", "postcode", "n_stations", *WEATHER)

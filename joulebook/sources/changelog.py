@@ -23,7 +23,14 @@ class ChangeLog:
     Folders older than the latest snapshot are left for the storage's retention rules. There is one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], snapshot_every: int = VERSIONS_PER_SNAPSHOT):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str],
+        snapshot_every: int = VERSIONS_PER_SNAPSHOT,
+    ):
         self.spark, self.folder, self.keys, self.snapshot_every = spark, folder, list(keys), snapshot_every
         self.stored_schema = f"{schema}, {DELETED} boolean, {VERSION} bigint"
 

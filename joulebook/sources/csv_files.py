@@ -48,7 +48,8 @@ def panel_records_in_texts(texts: DataFrame) -> DataFrame:
     """Like ``panel_records_in_folder``, for files kept in a table as ``file_id`` and ``csv_text``."""
     lines = F.regexp_extract_all("csv_text", F.lit(_RECORD), 0)
     records = texts.select("file_id", F.posexplode(lines).alias("position", "record")).where("position > 0")
-    return _decode_nulls(records.select("file_id", F.inline(F.array(F.from_csv("record", _TEXT_FIELDS, _TEXT_OPTIONS)))))
+    fields = F.from_csv("record", _TEXT_FIELDS, _TEXT_OPTIONS)
+    return _decode_nulls(records.select("file_id", F.inline(F.array(fields))))
 
 
 def _decode_nulls(records: DataFrame) -> DataFrame:

@@ -131,6 +131,6 @@ def field_coverage(fetches: DataFrame) -> DataFrame:
         .join(feeds.select("src_year", F.explode(needed).alias("field_name")), ["src_year", "field_name"], "full")
         .fillna(0, tallies)
     )
-    return look_up(fields, feeds, ["src_year"], spread_by=["field_name"]).select(
-        "src_year", "field_name", F.array_contains(needed, F.col("field_name")).alias("is_needed"), "n_records", *tallies
-    )
+    is_needed = F.array_contains(needed, F.col("field_name")).alias("is_needed")
+    sized = look_up(fields, feeds, ["src_year"], spread_by=["field_name"])
+    return sized.select("src_year", "field_name", is_needed, "n_records", *tallies)

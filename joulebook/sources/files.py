@@ -30,7 +30,8 @@ def signature(spark: SparkSession, path: str) -> str:
     """A short text that changes when the files at ``path`` are replaced or added to."""
     system, location = _resolve(spark, path)
     content, status = system.getContentSummary(location), system.getFileStatus(location)
-    return f"{status.getPath().toString()}:{content.getFileCount()}:{content.getLength()}:{status.getModificationTime()}"
+    size = f"{content.getFileCount()} files, {content.getLength()} bytes"
+    return f"{status.getPath().toString()}: {size}, modified at {status.getModificationTime()}"
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -27,7 +27,7 @@ def track_first_filings(filings: DataFrame, folder: str) -> DataFrame:
 
 
 def screen_filings(filings: DataFrame, stations: DataFrame, folder: str) -> DataFrame:
-    """Screen each filing alone. Good ones go to ``passed`` with their weather, the rest to ``quarantine`` with a reason."""
+    """Screen each filing alone: good ones go to ``passed`` with weather, others to ``quarantine`` with a reason."""
     rules = cleaning.all_rules()
     typed = with_yearly_weather(cleaning.normalize(filings.where(cleaning.passes(rules))), stations)
     passed = typed.select("src_row", "property_id", "year", SCORE, EUI, AREA, *WEATHER)

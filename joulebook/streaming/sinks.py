@@ -27,9 +27,10 @@ def _catch_up(writers: Mapping[str, DataStreamWriter], folder: str) -> None:
 
 def append(streams: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Append each stream to the Parquet table of its name in ``folder``, and return those tables."""
-    writers = {name: rows.writeStream.format("parquet").option("path", f"{folder}/{name}") for name, rows in streams.items()}
+    paths = {name: f"{folder}/{name}" for name in streams}
+    writers = {name: rows.writeStream.format("parquet").option("path", paths[name]) for name, rows in streams.items()}
     _catch_up(writers, folder)
-    return {name: rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}") for name, rows in streams.items()}
+    return {name: rows.sparkSession.read.schema(rows.schema).parquet(paths[name]) for name, rows in streams.items()}
 
 
 def for_each_batch(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> None:

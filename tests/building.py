@@ -10,7 +10,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from joulebook.schema import ARRIVAL_TIMES, FEED_FIELDS, MODEL_COLUMNS, NUMERIC_FEED_FIELDS, PANEL_COLUMNS, TABLES, TYPE, WEATHER
+from joulebook.schema import (
+    ARRIVAL_TIMES,
+    FEED_FIELDS,
+    MODEL_COLUMNS,
+    NUMERIC_FEED_FIELDS,
+    PANEL_COLUMNS,
+    TABLES,
+    TYPE,
+    WEATHER,
+)
 
 FRENCH = "Immeuble à logements multiples"
 YEARLY_WEATHER = {
@@ -27,7 +36,9 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
-_ODD_NUMBERS = [None, "Not Available", "not available", "", "NaN", "1,240.5", " 12 ", "-3", "1e2", "1e999", "7d", "9000"]
+_ODD_NUMBERS = [
+    None, "Not Available", "not available", "", "NaN", "1,240.5", " 12 ", "-3", "1e2", "1e999", "7d", "9000"
+]
 _ODD_TEXTS = ['The "Annex", rear', "two\nlines", "back\\slash\\", " padded ", "", "NA", "Café\t№ 5", None]
 
 
@@ -101,7 +112,8 @@ def panel_rows(count: int, seed: int = 1) -> list[dict]:
     for row_id in range(1, count + 1):
         year, score = chance.choice(list(YEARLY_WEATHER)), chance.randint(1, 100)
         (kind,) = chance.choices(list(intensity), [10, 5, 3, 1])
-        eui, area = round(20 + intensity[kind] * (110 - score) + chance.gauss(0, 8), 1), chance.randint(200, 2000) * 100.0
+        eui = round(20 + intensity[kind] * (110 - score) + chance.gauss(0, 8), 1)
+        area = chance.randint(200, 2000) * 100.0
         rows.append(
             {
                 "row_id": row_id,
@@ -128,7 +140,9 @@ def panel_rows(count: int, seed: int = 1) -> list[dict]:
 def filings_of(rows: list[dict]) -> list[dict]:
     """One good filing for each panel row, with its row id as place in the feed and as property id."""
     carried = {field: name for field, name in FEED_FIELDS.items() if name in MODEL_COLUMNS and name != "leed_project"}
-    return [filing(row["row_id"], row["year"], **{field: str(row[name]) for field, name in carried.items()}) for row in rows]
+    return [
+        filing(row["row_id"], row["year"], **{field: str(row[name]) for field, name in carried.items()}) for row in rows
+    ]
 
 
 def design_values(rows: list[dict], columns: list[str]) -> np.ndarray:
@@ -185,9 +199,14 @@ def awkward_readings() -> list[dict]:
 def awkward_fetches() -> list[dict]:
     """Feed pages fetched once or twice, some of them deliberately corrupted."""
     chance = random.Random(4)
-    records = [{key: row[key] for key in FEED_FIELDS if row[key] or chance.random() < 0.5} for row in awkward_filings(150)]
+    records = [
+        {key: row[key] for key in FEED_FIELDS if row[key] or chance.random() < 0.5} for row in awkward_filings(150)
+    ]
     extras = {"site": {"city": "Nested"}, "year_built": 1987, "occupancy": "Not Available"}
-    bodies = [json.dumps([record | extras if place % 4 == 0 else record for record in records[place::15]]) for place in range(15)]
+    bodies = [
+        json.dumps([record | extras if place % 4 == 0 else record for record in records[place::15]])
+        for place in range(15)
+    ]
     bodies += [None, "", "[]", bodies[0][:-9], '{"error": true}', "<html></html>", bodies[1] + " x", "[1]", bodies[5]]
     fetches = [{"src_year": 2016 + place % 3, "page_no": place % 18, "body": body} for place, body in enumerate(bodies)]
     return [fetch | {"fetch_id": fetch_id} for fetch_id, fetch in enumerate(fetches)]
@@ -208,7 +227,9 @@ def awkward_tables() -> dict[str, list[dict]]:
         row["property_name"] = chance.choice(_ODD_TEXTS)
         if row["row_id"] % 3 == 0:
             row.update(property_id=7, site_eui=88.8)
-        for name in ("property_id", "year", "primary_property_type", "number_of_buildings", "natural_gas_use", "postcode"):
+        for name in (
+            "property_id", "year", "primary_property_type", "number_of_buildings", "natural_gas_use", "postcode"
+        ):
             if chance.random() < 0.03:
                 row[name] = None
     panel[0].update(year=2019, primary_property_type="Only new", property_gfa=0.0, **_weather(2019))
@@ -216,7 +237,12 @@ def awkward_tables() -> dict[str, list[dict]]:
     panel[3].update(site_eui=790.0, property_gfa=53900.0)
     panel[4].update(year=2017, primary_property_type="Only tested", site_eui=-4.0, **_weather(2017))
     saved = [row | {"natural_gas_use": "Not Available"} if row["row_id"] % 9 == 0 else row for row in panel[:90]]
-    texts = [csv_text(saved[:40]) + "\n", "\ufeff" + csv_text(saved[40:], "\r\n"), csv_text([]), csv_text(saved[:5]) + ",1\n1,2\n"]
+    texts = [
+        csv_text(saved[:40]) + "\n",
+        "\ufeff" + csv_text(saved[40:], "\r\n"),
+        csv_text([]),
+        csv_text(saved[:5]) + ",1\n1,2\n",
+    ]
     return {
         "filings": awkward_filings(),
         "feed_pages": awkward_fetches(),

@@ -28,7 +28,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def spread_spark(spark) -> SparkSession:
-    """A session that treats small data as large: nothing is broadcast by size and no shuffle is merged into one task."""
+    """A session that treats small data as large: no broadcast by size, and no shuffle merged into one task."""
     session = spark.newSession()
     session.conf.set(BROADCAST_LIMIT_SETTING, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

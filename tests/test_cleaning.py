@@ -9,7 +9,9 @@ from tests.building import FRENCH, column, filing, frame, station_rows
 
 
 def clean(spark, filings, stations=None) -> dict:
-    panel = cleaning.clean_panel(frame(spark, "filings", filings), frame(spark, "station_weather", stations or station_rows()))
+    panel = cleaning.clean_panel(
+        frame(spark, "filings", filings), frame(spark, "station_weather", stations or station_rows())
+    )
     assert panel.dtypes == [("src_row", "bigint"), *PANEL_COLUMNS.items()]
     return {row.src_row: row for row in panel.collect()}
 
@@ -32,7 +34,9 @@ def test_missing_markers_in_gas_parking_and_leed(spark):
     values = ["5", "Not Available", None]
     panel = clean(
         spark,
-        varied("natural_gas_use_kbtu", values) + varied("parking_gross_floor_area", values, 10) + varied("leed_us_project_id", values, 20),
+        varied("natural_gas_use_kbtu", values)
+        + varied("parking_gross_floor_area", values, 10)
+        + varied("leed_us_project_id", values, 20),
     )
     assert [panel[0].natural_gas_use, panel[1].natural_gas_use, 2 in panel] == [5, None, False]
     assert [panel[place].parking_gfa for place in (10, 11, 12)] == [5, 0, 0]
@@ -46,13 +50,17 @@ def test_types_are_lumped_up_to_ten_filings_and_only_then_translated(spark, coun
 
 
 def test_types_are_counted_after_repeats_go_but_before_the_quality_rules(spark):
-    mostly_bad = [filing(place, primary_property_type="Hotel", default_values="Yes" if place else "No") for place in range(11)]
+    mostly_bad = [
+        filing(place, primary_property_type="Hotel", default_values="Yes" if place else "No") for place in range(11)
+    ]
     repeated = [filing(place, primary_property_type="Museum", property_id="500") for place in range(20, 40)]
     assert {place: row[TYPE] for place, row in clean(spark, mostly_bad + repeated).items()} == {0: "Hotel", 20: "Other"}
 
 
 def test_a_bad_first_filing_hides_a_good_later_one_in_the_same_feed_only(spark):
-    filings = [filing(2, property_id="9"), filing(1, property_id="9", site_eui_kbtu_ft=None), filing(3, 2018, property_id="9")]
+    filings = [
+        filing(2, property_id="9"), filing(1, property_id="9", site_eui_kbtu_ft=None), filing(3, 2018, property_id="9")
+    ]
     assert set(clean(spark, filings)) == {3}
     assert column(audits.rejections(frame(spark, "filings", filings)), "reason", "src_row") == ["no_eui", "repeat"]
     assert audits.repeats(frame(spark, "filings", filings)).collect() == [(2017, "9", 2, 2, 1, 2, True)]

@@ -97,10 +97,15 @@ def test_searches_share_their_folds_and_their_first_trees(spark):
 def test_missing_readings_are_estimated_from_the_clean_filings(spark, tmp_path):
     rows = panel_rows(800)
     blanked = {row["row_id"]: row[EUI] for row in rows[::10]}
-    filings = [filing | {"site_eui_kbtu_ft": "Not Available"} if filing["src_row"] in blanked else filing for filing in filings_of(rows)]
+    filings = [
+        filing | {"site_eui_kbtu_ft": "Not Available"} if filing["src_row"] in blanked else filing
+        for filing in filings_of(rows)
+    ]
     filings[0]["year_built"] = None
     filings[10]["default_values"] = "Yes"
-    estimates = trees.predict_missing_eui(spark, write_data_set(tmp_path, filings=filings, station_weather=station_rows())).toPandas()
+    estimates = trees.predict_missing_eui(
+        spark, write_data_set(tmp_path, filings=filings, station_weather=station_rows())
+    ).toPandas()
 
     assert set(estimates.src_row) == set(blanked) - {1}
     actual = estimates.src_row.map(blanked)
@@ -110,12 +115,16 @@ def test_missing_readings_are_estimated_from_the_clean_filings(spark, tmp_path):
 def test_warming_raises_the_forecast_where_cooling_drives_use(spark):
     rows = [row | {EUI: row["cdd"] / 10, "property_id": row["row_id"] // 2} for row in panel_rows(300)]
     panel = frame(spark, "energy_panel", [*rows, rows[0] | {"row_id": -1, "property_id": None}])
-    forecast = uses.warming_forecast(panel, fit_forest(panel, replace(SMALL, mtry=5)), panel, steps=[0.0, 4.0]).toPandas()
+    forecast = uses.warming_forecast(
+        panel, fit_forest(panel, replace(SMALL, mtry=5)), panel, steps=[0.0, 4.0]
+    ).toPandas()
 
     latest = {row["property_id"]: row["year"] for row in sorted(rows, key=lambda row: row["year"])}
     assert len(forecast) == 2 * len(latest)
     assert (forecast.base_year == forecast.property_id.map(latest)).all()
-    unchanged, warmed = forecast[forecast.warming_f == 0], forecast[(forecast.warming_f == 4) & (forecast.base_year == 2017)]
+    unchanged, warmed = forecast[forecast.warming_f == 0], forecast[
+        (forecast.warming_f == 4) & (forecast.base_year == 2017)
+    ]
     assert (unchanged.eui_change == 0).all()
     assert not unchanged.beyond_training_weather.any()
     assert (warmed.cdd == YEARLY_WEATHER[2017][0] + 4 * uses.COOLING_DAYS).all()

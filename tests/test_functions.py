@@ -24,7 +24,9 @@ def test_numbers_may_be_padded_signed_or_in_exponent_form(spark):
 
 
 def test_junk_is_no_number(spark):
-    junk = [None, "", " ", ".", "Not Available", "NaN", "Infinity", "1e999", "1,240.5", "1d", "0x1p3", "\t1", "1\n", "٣"]
+    junk = [
+        None, "", " ", ".", "Not Available", "NaN", "Infinity", "1e999", "1,240.5", "1d", "0x1p3", "\t1", "1\n", "٣"
+    ]
     check(spark, text.as_number, dict.fromkeys(junk))
 
 
@@ -77,7 +79,9 @@ def test_percent_rounds_halves_to_even_and_leaves_zero_unsigned(spark):
 
 
 def test_levels_are_numbered_in_the_given_order(spark):
-    check(spark, lambda label: numbers.level_number(label, ["z", 'a"\\']), {'a"\\': 2, "z": 1, "other": None, None: None})
+    check(
+        spark, lambda label: numbers.level_number(label, ["z", 'a"\\']), {'a"\\': 2, "z": 1, "other": None, None: None}
+    )
 
 
 def test_one_null_makes_a_mean_unknown_unless_skipped(spark):

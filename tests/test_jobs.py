@@ -16,7 +16,9 @@ from tests.building import column, filings_of, frame, land, panel_rows, station_
 from tests.comparing import QUERIES, STATEMENTS, assert_same_rows, run_sql
 
 SMALL_FOREST = ForestSettings(ntrees=8, max_depth=5)
-SMALL_SEARCH = modelling.Search(cps=(0.001, 0.1), mtry=(2, 12), ntrees=(4, 8), folds=3, sample_size=200, sample_folds=2, forest=SMALL_FOREST)
+SMALL_SEARCH = modelling.Search(
+    cps=(0.001, 0.1), mtry=(2, 12), ntrees=(4, 8), folds=3, sample_size=200, sample_folds=2, forest=SMALL_FOREST
+)
 
 
 def stop(*arguments, **options):
@@ -62,9 +64,14 @@ def test_the_command_line_goes_from_json_files_to_a_panel_that_can_be_modelled(s
     cli.main(["explore-panel", f"{tmp_path}/built/panel_csv", f"{tmp_path}/report"])
     cli.main(["query", "stratified_split", f"{tmp_path}/data", "--seed", "3", "--save", f"{tmp_path}/split"])
 
-    expected = run_sql(STATEMENTS["build_clean_panel"], write_data_set(tmp_path / "flat", filings=filings, station_weather=station_rows()))
+    expected = run_sql(
+        STATEMENTS["build_clean_panel"],
+        write_data_set(tmp_path / "flat", filings=filings, station_weather=station_rows()),
+    )
     imported = spark.read.parquet(f"{tmp_path}/data/energy_panel.parquet")
-    assert_same_rows(read_csv(spark, f"{tmp_path}/built/panel_csv", ddl(PANEL_COLUMNS)), expected.drop_columns("src_row"))
+    assert_same_rows(
+        read_csv(spark, f"{tmp_path}/built/panel_csv", ddl(PANEL_COLUMNS)), expected.drop_columns("src_row")
+    )
     assert_same_rows(imported.drop("row_id"), expected.drop_columns("src_row"))
     assert len(set(column(imported, "row_id"))) == 119
     assert spark.read.parquet(f"{tmp_path}/built/eui_summary").first().n_cut == 1
@@ -89,7 +96,12 @@ def test_the_comparison_resumes_with_its_finished_models(spark, small_dir, tmp_p
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(forest, "fit_forest", stop)
         compare()
-    for owner, finished in ((modelling, "cross_validate_linear"), (modelling, "tune_tree"), (forest, "search_mtry"), (forest, "search_ntrees")):
+    for owner, finished in (
+        (modelling, "cross_validate_linear"),
+        (modelling, "tune_tree"),
+        (forest, "search_mtry"),
+        (forest, "search_ntrees"),
+    ):
         monkeypatch.setattr(owner, finished, stop)
     board = compare()
 
@@ -113,14 +125,18 @@ def test_validation_draws_its_own_test_rows_and_reports_types_it_never_saw(spark
     rows = panel_rows(500)
     rows += [row | {"row_id": -row["row_id"], TYPE: "Zoo"} for row in rows[:20] if row["year"] == 2019]
     land(tmp_path, "energy_panel", rows)
-    report = validation.validate_forest(spark, table_path(tmp_path, "energy_panel"), f"{tmp_path}/out", settings=SMALL_FOREST).toPandas()
+    report = validation.validate_forest(
+        spark, table_path(tmp_path, "energy_panel"), f"{tmp_path}/out", settings=SMALL_FOREST
+    ).toPandas()
 
     residuals = spark.read.parquet(f"{tmp_path}/out/residuals").toPandas()
     assert sorted(residuals.row_id) == sorted(row["row_id"] for row in rows if row["year"] == 2019)
     by_type = report.set_index(TYPE).sort_values("type_rank")
     assert by_type.n_rows.is_monotonic_decreasing
     assert "Zoo" in by_type.index
-    assert dict(by_type.rmse) == pytest.approx(dict((residuals.residual**2).groupby(residuals[TYPE]).mean() ** 0.5), abs=0.005)
+    assert dict(by_type.rmse) == pytest.approx(
+        dict((residuals.residual**2).groupby(residuals[TYPE]).mean() ** 0.5), abs=0.005
+    )
     assert [spark.read.parquet(f"{tmp_path}/out/{name}").count() for name in ("trend", "densities")] == [80, 1024]
 
 

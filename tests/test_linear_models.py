@@ -92,13 +92,19 @@ def test_too_many_types_are_refused(spark, monkeypatch):
 
 
 def test_metrics_of_a_worked_example_skip_a_null_prediction(spark):
-    scored = small_table(spark, [(10, 12), (20, 18), (30, 36), (40, 44), (999, None)], "actual double, predicted double")
+    scored = small_table(
+        spark, [(10, 12), (20, 18), (30, 36), (40, 44), (999, None)], "actual double, predicted double"
+    )
     assert column(evaluation.with_residual(scored), "residual", "actual") == [2, -2, 6, 4, None]
-    assert tuple(evaluation.error_metrics(scored).first()) == pytest.approx((5, 4, 2.5, 3.872983, 3.5, 0.962667), abs=1e-6)
+    assert tuple(evaluation.error_metrics(scored).first()) == pytest.approx(
+        (5, 4, 2.5, 3.872983, 3.5, 0.962667), abs=1e-6
+    )
 
 
 @pytest.mark.parametrize(("larger_is_simpler", "best"), [(False, 250), (True, 500)])
 def test_tuning_averages_the_folds_and_gives_ties_to_the_simpler_model(spark, larger_is_simpler, best):
     folds = [(100, 5.5), (100, 5.5), (250, 1.0), (250, 9.0), (500, 5.0), (500, 5.0), (750, None)]
-    errors = small_table(spark, folds, "size int, rmse double").selectExpr("*", "9 AS n_rows", "0 AS mae", "0 AS rsquared")
+    errors = small_table(spark, folds, "size int, rmse double").selectExpr(
+        "*", "9 AS n_rows", "0 AS mae", "0 AS rsquared"
+    )
     assert evaluation.best_value(evaluation.tuning_curve(errors, "size", larger_is_simpler), "size") == best

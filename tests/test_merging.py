@@ -38,7 +38,9 @@ def test_an_unfinished_version_is_invisible_and_is_written_again(spark, tmp_path
 def test_feed_order_decides_among_late_filings_and_a_second_merge_changes_nothing(spark, tmp_path):
     store = FirstFilingStore(spark, str(tmp_path))
     store.merge(frame(spark, "filings", [filing(5, property_id=None), filing(6, property_id="b")]))
-    late = frame(spark, "filings", [filing(1, property_id=None), filing(9, property_id="b"), filing(7, property_id="c")])
+    late = frame(
+        spark, "filings", [filing(1, property_id=None), filing(9, property_id="b"), filing(7, property_id="c")]
+    )
     store.merge(late)
     assert {row.src_row: row[ACTION] for row in store.read().collect()} == {1: "replaced", 6: "kept", 7: "inserted"}
     store.merge(late)

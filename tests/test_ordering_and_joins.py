@@ -26,7 +26,9 @@ def session(request):
 
 
 def test_first_per_key_keeps_whole_rows_and_limits_before_the_shuffle(spark):
-    rows = small_table(spark, [("a", 2, "late"), ("a", 1, None), (None, 4, "x"), (None, 3, "y")], "k string, n int, v string")
+    rows = small_table(
+        spark, [("a", 2, "late"), ("a", 1, None), (None, 4, "x"), (None, 3, "y")], "k string, n int, v string"
+    )
     firsts = ordering.first_per_key(rows, ["k"], ["n"])
     assert set(firsts.collect()) == {("a", 1, None), (None, 3, "y")}
     assert "row_number(), 1, Partial" in plan_of(firsts)
@@ -51,10 +53,14 @@ def test_rows_are_numbered_across_blocks(session):
     assert column(numbered, "n") == list(range(1, 301))
 
 
-def test_running_totals_carry_over_from_block_to_block(spread_spark):
-    rows = [(key, value * 2, value % 3) for key, size in (("hot", 200), (None, 30), ("lone", 1)) for value in range(size)]
+def test_running_totals_carry_over_from_block_to_block(spread_spark, monkeypatch):
+    monkeypatch.setattr(ordering, "BLOCK_ROWS", 16)
+    rows = [
+        (key, value * 2, value % 3) for key, size in (("hot", 200), (None, 30), ("lone", 1)) for value in range(size)
+    ]
     blocks = ordering.in_blocks(small_table(spread_spark, rows, "k string, x int, n int"), ["k"], "x")
     assert largest_task_share(blocks) < 0.3
+    assert max(column(blocks.groupBy(ordering.BLOCK).count(), "count")) == 16
 
     totals = ordering.running_totals(blocks, ["k"], "x", ["n"]).collect()
     assert len(totals) == len(rows)

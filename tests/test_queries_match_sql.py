@@ -17,7 +17,8 @@ def results(request, spark, spread_spark, data_dir, awkward_dir, empty_dir):
     def run(tables: str, name: str):
         session, folder = places[tables]
         result = QUERIES[name](session, folder)
-        return result.toArrow(), run_sql(STATEMENTS[name], folder), result._jdf.queryExecution().executedPlan().toString()
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        return result.toArrow(), run_sql(STATEMENTS[name], folder), plan
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(5)

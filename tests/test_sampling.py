@@ -29,7 +29,13 @@ def test_each_quartile_gives_a_fifth_rounded_up(spread_spark):
 
 @pytest.mark.parametrize(
     ("values", "strata"),
-    [([5] * 6, {1: 6}), ([1] * 8 + [2, 3], {1: 10}), ([0] + [1] * 8 + [2], {1: 9, 2: 1}), ([1, 9], {1: 1, 4: 1}), ([], {})],
+    [
+        ([5] * 6, {1: 6}),
+        ([1] * 8 + [2, 3], {1: 10}),
+        ([0] + [1] * 8 + [2], {1: 9, 2: 1}),
+        ([1, 9], {1: 1, 4: 1}),
+        ([], {}),
+    ],
 )
 def test_equal_cuts_and_cuts_at_the_minimum_open_no_stratum(spark, values, strata):
     split = sampling.split_by_strata(readings(spark, values)).collect()

@@ -35,14 +35,15 @@ def test_a_fetch_is_readable_exactly_when_a_strict_parser_finds_an_array_of_obje
     page = '[{"property_id": "1\\n", "city": 12, "x": {"y": [1, null, "\\u00e9"]}}, {}, {"borough": null}]'
     chance = random.Random(0)
     damaged = [
-        page[:place] + chance.choice(['"', ",", "]", "}", "[", "{", "\\", ":", "0", " ", "\n", ""]) + page[place + cut :]
+        page[:place] + chance.choice([*'",]}[{\\:0 \n', ""]) + page[place + cut :]
         for place in range(len(page) + 1)
         for cut in (0, 0, 1, 1, 3, 200)
     ]
     bodies = [None, "", "null", " [ ] ", "{}", "[null]", "[[]]", "[{}] x", "[{}][{}]", "[{}],[{}]", "[{}]]", "[{},]"]
     bodies += ["[{'a': 1}]", '[{"a": NaN}]', '[{}],[{"property_id": "0"}]] x', "<html></html>", *damaged]
-    parsed = feed_pages.parse_fetches(fetches(spark, bodies), record_type).selectExpr("body", "array_size(records) AS n")
-    assert [row.body for row in parsed.collect() if row.n != record_count(row.body)] == []
+    parsed = feed_pages.parse_fetches(fetches(spark, bodies), record_type)
+    sizes = parsed.selectExpr("body", "array_size(records) AS n").collect()
+    assert [row.body for row in sizes if row.n != record_count(row.body)] == []
 
 
 def test_page_files_give_the_latest_readable_fetch_in_feed_order(spark, tmp_path):
@@ -56,8 +57,11 @@ def test_page_files_give_the_latest_readable_fetch_in_feed_order(spark, tmp_path
     }
     for name, text in texts.items():
         (tmp_path / "pages" / "2018" / f"{name}.json").write_text(text)
-    records = feed_pages.load_feed_records(feed_pages.read_page_files(spark, str(tmp_path / "pages")), str(tmp_path / "out"))
-    assert records.select("src_year", *feed_pages.FEED_ORDER, "property_id", "city").orderBy(*feed_pages.FEED_ORDER).collect() == [
+    records = feed_pages.load_feed_records(
+        feed_pages.read_page_files(spark, str(tmp_path / "pages")), str(tmp_path / "out")
+    )
+    in_order = records.orderBy(*feed_pages.FEED_ORDER)
+    assert in_order.select("src_year", *feed_pages.FEED_ORDER, "property_id", "city").collect() == [
         (2018, 9, 1, "007", None),
         (2018, 10, 1, "7", "Évrane "),
         (2018, 10, 2, None, None),
@@ -73,9 +77,14 @@ def test_a_misnamed_page_file_is_an_error(spark, tmp_path):
 
 
 def test_csv_round_trip_keeps_awkward_text_and_exact_doubles(spark, tmp_path):
-    texts = ['a "b", c', "line\nfeed", "dos\r\nline", "lone\rreturn", "", " ", " pad ", "007", "\\", '\\"', '"', '""', "#x", "é\t😀", None]
+    texts = ['a "b", c', "line\nfeed", "dos\r\nline", "lone\rreturn", "", " ", " pad ", "007"]
+    texts += ["\\", '\\"', '"', '""', "#x", "é\t😀", None]
     doubles = [0.1 + 0.2, 1e-320, -1.7976931348623157e308, None, 123456789.12345679]
-    rows = small_table(spark, [(text, place, doubles[place % 5], text) for place, text in enumerate(texts)], "a string, n int, x double, z string")
+    rows = small_table(
+        spark,
+        [(text, place, doubles[place % 5], text) for place, text in enumerate(texts)],
+        "a string, n int, x double, z string",
+    )
     csv_files.write_csv(rows.limit(3), str(tmp_path))
     assert sorted(csv_files.write_csv(rows, str(tmp_path)).collect(), key=lambda row: row.n) == rows.collect()
     assert all(part.read_text().startswith("a,n,x,z\n") for part in tmp_path.glob("*.csv"))
@@ -91,7 +100,9 @@ def test_null_is_written_as_na_and_types_are_inferred_on_reading(spark, tmp_path
 
 
 def test_the_weather_file_is_read_by_position_whatever_its_header(spark, tmp_path):
-    (tmp_path / "weather.csv").write_bytes(b"\xef\xbb\xbfyear,station,CDD,HDD,MeanMaxTemp,MeanMinTemp\r\n2016,Hill,1500,NA,64.5,49\r\n")
+    (tmp_path / "weather.csv").write_bytes(
+        b"\xef\xbb\xbfyear,station,CDD,HDD,MeanMaxTemp,MeanMinTemp\r\n2016,Hill,1500,NA,64.5,49\r\n"
+    )
     (row,) = csv_files.read_weather_csv(spark, str(tmp_path / "weather.csv")).collect()
     assert (row.year, row.cdd, row.hdd, row.mean_min_temp) == (2016, 1500, None, 49)
 
@@ -101,8 +112,12 @@ def test_a_panel_reads_the_same_from_files_as_from_a_table_of_their_texts(spark,
     (tmp_path / "csv").mkdir()
     for file in saved:
         (tmp_path / "csv" / f"{file['file_id']}.csv").write_bytes(file["csv_text"].encode())
-    from_files = csv_files.load_panel(csv_files.panel_records_in_folder(spark, str(tmp_path / "csv")), str(tmp_path / "a"))
-    from_texts = csv_files.load_panel(csv_files.panel_records_in_texts(frame(spark, "panel_files", saved)), str(tmp_path / "b"))
+    from_files = csv_files.load_panel(
+        csv_files.panel_records_in_folder(spark, str(tmp_path / "csv")), str(tmp_path / "a")
+    )
+    from_texts = csv_files.load_panel(
+        csv_files.panel_records_in_texts(frame(spark, "panel_files", saved)), str(tmp_path / "b")
+    )
     assert_same_rows(from_files.select(*PANEL_COLUMNS), from_texts.select(*PANEL_COLUMNS))
     assert [spark.read.parquet(str(tmp_path / name / "state=broken")).count() for name in "ab"] == [2, 2]
 

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from joulebook.operators import moments, profiling, smoothing
+from joulebook.operators import moments, ordering, profiling, smoothing
 from joulebook.operators.distributions import QUARTILES, Distribution
 from joulebook.plans import evaluation, exploration
 from joulebook.plans.evaluation_sql import UNBINNED_DENSITIES
@@ -27,11 +27,16 @@ def test_a_value_on_a_fence_is_inside(spark):
     assert Distribution(rows, "x").outliers("id").isEmpty()
 
 
-def test_quartiles_are_exact_when_a_group_spans_many_blocks(spread_spark):
+@pytest.mark.parametrize("block_rows", [1, 32])
+def test_quartiles_are_exact_when_a_group_spans_many_blocks(spread_spark, monkeypatch, block_rows):
+    monkeypatch.setattr(ordering, "BLOCK_ROWS", block_rows)
     chance = np.random.default_rng(0)
     groups = {"hot": chance.normal(size=1002), None: chance.integers(0, 4, 57) * 1.0, "lone": [3.0], "pair": [1.0, 2.0]}
     rows = [(key, value) for key, values in groups.items() for value in values] + [("blank", None), ("hot", None)]
-    summary = {row.k: row for row in Distribution(small_table(spread_spark, rows, "k string, x double"), "x", ["k"]).summary().collect()}
+    summary = {
+        row.k: row
+        for row in Distribution(small_table(spread_spark, rows, "k string, x double"), "x", ["k"]).summary().collect()
+    }
     for key, values in groups.items():
         assert [summary[key][name] for name in QUARTILES] == pytest.approx(np.quantile(values, [0.25, 0.5, 0.75]))
     assert (summary["blank"].n_values, summary["blank"].n_null, summary["blank"].q1) == (0, 1, None)

@@ -48,7 +48,9 @@ def run_in_waves(spark, name, folder):
 @pytest.fixture(scope="module")
 def runs(spread_spark, tmp_path_factory):
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(run_in_waves, spread_spark, name, tmp_path_factory.mktemp(name)) for name in STREAMED_TABLES}
+    yield {
+        name: pool.submit(run_in_waves, spread_spark, name, tmp_path_factory.mktemp(name)) for name in STREAMED_TABLES
+    }
     pool.shutdown(cancel_futures=True)
 
 
@@ -61,9 +63,24 @@ def test_late_rows_and_a_replayed_batch_leave_no_trace(runs, name):
 @pytest.mark.parametrize(
     ("name", "table", "key", "expected"),
     [
-        ("stream_feed_records", "quarantine", "fetch_id", f"FROM ({STATEMENTS['feed_fetch_status']}) WHERE n_records IS NULL"),
-        ("stream_screen_filings", "quarantine", "src_row", f"FROM filings ANTI JOIN ({STATEMENTS['stream_screen_filings']}) USING (src_row)"),
-        ("stream_score_panel", "incomplete", "row_id", f"FROM ({STATEMENTS['score_with_saved_regression']}) WHERE predicted IS NULL"),
+        (
+            "stream_feed_records",
+            "quarantine",
+            "fetch_id",
+            f"FROM ({STATEMENTS['feed_fetch_status']}) WHERE n_records IS NULL",
+        ),
+        (
+            "stream_screen_filings",
+            "quarantine",
+            "src_row",
+            f"FROM filings ANTI JOIN ({STATEMENTS['stream_screen_filings']}) USING (src_row)",
+        ),
+        (
+            "stream_score_panel",
+            "incomplete",
+            "row_id",
+            f"FROM ({STATEMENTS['score_with_saved_regression']}) WHERE predicted IS NULL",
+        ),
     ],
     ids=["fetches", "filings", "panel rows"],
 )
@@ -77,12 +94,20 @@ def test_what_a_stream_cannot_use_is_set_aside_once(spark, runs, name, table, ke
 def test_a_correction_stands_however_late_the_original_comes_and_can_empty_a_year(spread_spark, tmp_path):
     day = {"obs_date": date(2017, 7, 1), "min_temp": 70.0}
     batches = [
-        [day | {"reading_id": 1, "station_id": 1, "max_temp": 90.0}, day | {"reading_id": 4, "station_id": 2, "max_temp": 80.0}],
-        [day | {"reading_id": 2, "station_id": 1, "max_temp": None}, day | {"reading_id": 3, "station_id": 2, "max_temp": 99.0}],
+        [
+            day | {"reading_id": 1, "station_id": 1, "max_temp": 90.0},
+            day | {"reading_id": 4, "station_id": 2, "max_temp": 80.0},
+        ],
+        [
+            day | {"reading_id": 2, "station_id": 1, "max_temp": None},
+            day | {"reading_id": 3, "station_id": 2, "max_temp": 99.0},
+        ],
     ]
     for batch in batches:
         land(tmp_path, "daily_weather", batch)
-        years = maintain_degree_days(stream_table(spread_spark, str(tmp_path), "daily_weather"), str(tmp_path / "output"))
+        years = maintain_degree_days(
+            stream_table(spread_spark, str(tmp_path), "daily_weather"), str(tmp_path / "output")
+        )
     assert years.collect() == [(2, 2017, 1, 10.0, 0.0, 80.0, 70.0)]
 
 

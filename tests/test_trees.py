@@ -48,7 +48,9 @@ def assert_nodes_describe_their_rows(nodes: dict[int, Node], rows: list[dict]):
     labels, reaching = np.array([row[EUI] for row in rows]), {1: np.ones(len(rows), bool)}
     for number, node in sorted(nodes.items()):
         here = labels[reaching[number]]
-        assert (node.n_rows, node.mean_eui, node.sse) == pytest.approx((len(here), here.mean(), squared_error(here)), abs=1e-6)
+        assert (node.n_rows, node.mean_eui, node.sse) == pytest.approx(
+            (len(here), here.mean(), squared_error(here)), abs=1e-6
+        )
         assert node.n_rows >= (20 if node.feature else 7)
         if node.feature:
             low = design_values(rows, [node.feature])[:, 0] <= node.threshold
@@ -81,7 +83,9 @@ def test_a_saved_tree_predicts_the_same(spark, holdout, tree, tmp_path):
     pruned = replace(tree, cp=0.01)
     pruned.save(spark, str(tmp_path))
     loaded = RegressionTree.load(spark, str(tmp_path))
-    assert column(loaded.predict(holdout.validation), "predicted", "row_id") == column(pruned.predict(holdout.validation), "predicted", "row_id")
+    assert column(loaded.predict(holdout.validation), "predicted", "row_id") == column(
+        pruned.predict(holdout.validation), "predicted", "row_id"
+    )
 
 
 @pytest.mark.parametrize(("cp", "kept"), [(0, [1, 2, 3, 4, 5]), (0.24, [1, 2, 3, 4, 5]), (0.25, [1])])
@@ -101,12 +105,16 @@ def test_merged_copies_count_as_rows_and_the_leaf_limit_holds(spread_spark):
     assert_nodes_describe_their_rows(prune(tree.grown_nodes, 0), originals + copies)
 
 
-@pytest.mark.parametrize("rows", [panel_rows(19), [row | {EUI: 0.1} for row in panel_rows(60)], []], ids=["few", "constant", "none"])
+@pytest.mark.parametrize(
+    "rows", [panel_rows(19), [row | {EUI: 0.1} for row in panel_rows(60)], []], ids=["few", "constant", "none"]
+)
 def test_nothing_to_split_gives_at_most_a_root(spark, rows):
     tree = fit_tree(frame(spark, "energy_panel", rows), cp=0)
     assert column(tree.nodes(spark), "node_id") == [1] * bool(rows)
     unseen = frame(spark, "energy_panel", [panel_rows(1)[0] | {TYPE: "Zoo"}])
-    assert column(tree.predict(unseen), "predicted") == [pytest.approx(np.mean([row[EUI] for row in rows])) if rows else None]
+    assert column(tree.predict(unseen), "predicted") == [
+        pytest.approx(np.mean([row[EUI] for row in rows])) if rows else None
+    ]
 
 
 def test_tuning_measures_each_row_against_a_tree_that_never_saw_its_fold(spread_spark):
@@ -115,21 +123,28 @@ def test_tuning_measures_each_row_against_a_tree_that_never_saw_its_fold(spread_
     scores, folds = np.arange(120) % 2, np.arange(120) % 3
     labels = 50 + 100 * scores + chance.normal(0, 5, 120)
     rows = [base | {"row_id": place, SCORE: scores[place], EUI: labels[place]} for place in range(120)]
-    curve, tree = tune_tree(frame(spread_spark, "energy_panel", rows).withColumn("fold", F.expr("row_id % 3")), [0.01, 0.02, 2.0])
+    curve, tree = tune_tree(
+        frame(spread_spark, "energy_panel", rows).withColumn("fold", F.expr("row_id % 3")), [0.01, 0.02, 2.0]
+    )
 
-    errors = [
-        np.array([labels[(folds != fold) & (scores == score)].mean() for score in scores[folds == fold]]) - labels[folds == fold]
-        for fold in range(3)
-    ]
+    held_out = np.array([labels[(folds != folds[place]) & (scores == scores[place])].mean() for place in range(120)])
+    errors = [(held_out - labels)[folds == fold] for fold in range(3)]
     rmse = [np.sqrt(np.mean(error**2)) for error in errors]
     trials = curve.orderBy("trial").collect()
-    assert [(row.n_rows, row.n_leaves, row.is_best) for row in trials] == [(120, 2, False), (120, 2, True), (120, 1, False)]
-    assert (trials[1].rmse, trials[1].rmse_sd, trials[1].mae) == pytest.approx((np.mean(rmse), np.std(rmse, ddof=1), np.abs(errors).mean()))
+    assert [(row.n_rows, row.n_leaves, row.is_best) for row in trials] == [
+        (120, 2, False), (120, 2, True), (120, 1, False)
+    ]
+    assert (trials[1].rmse, trials[1].rmse_sd, trials[1].mae) == pytest.approx(
+        (np.mean(rmse), np.std(rmse, ddof=1), np.abs(errors).mean())
+    )
     assert tree.cp == 0.02
 
 
 def test_thresholds_lie_between_values_and_belong_to_the_lower_bin(spread_spark):
-    rows = [row | {AREA: float(place), "parking_gfa": max(place - 89.0, 0), SCORE: 1 + 2 * (place % 2)} for place, row in enumerate(panel_rows(100))]
+    rows = [
+        row | {AREA: float(place), "parking_gfa": max(place - 89.0, 0), SCORE: 1 + 2 * (place % 2)}
+        for place, row in enumerate(panel_rows(100))
+    ]
     binning = Binning.learn(frame(spread_spark, "energy_panel", rows), n_bins=5)
     assert binning.thresholds[SCORE] == [2]
     assert binning.thresholds["parking_gfa"] == [0.5]
