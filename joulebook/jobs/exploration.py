@@ -8,7 +8,15 @@ from joulebook.operators.reshaping import stack, to_long
 from joulebook.operators.sampling import in_modelling_years
 from joulebook.schema import AREA, EUI, MODEL_COLUMNS, TYPE
 from joulebook.sources.csv_files import load_panel, panel_records_in_folder
-from joulebook.sources.tables import write_table
+from joulebook.sources.tables import write_reports
+
+REPORTS = {
+    "summary": lambda rows: profiling.summarize_columns(rows.select(EUI, AREA)),
+    "types": profiling.type_profile,
+    "sizes": profiling.size_profile,
+    "correlations": profiling.target_correlations,
+    "type_box_plots": profiling.type_box_plots,
+}
 
 
 def explore_panel(spark: SparkSession, panel_folder: str, output: str) -> DataFrame:
@@ -23,18 +31,14 @@ def explore_records(records: DataFrame, output: str) -> DataFrame:
     ``correlations`` and ``type_box_plots``.
     """
     rows = load_panel(records, f"{output}/records").where(in_modelling_years()).select(*MODEL_COLUMNS)
-    summary = write_table(profiling.summarize_columns(rows.select(EUI, AREA)), f"{output}/summary")
-    types = write_table(profiling.type_profile(rows), f"{output}/types")
-    sizes = write_table(profiling.size_profile(rows), f"{output}/sizes")
-    correlations = write_table(profiling.target_correlations(rows), f"{output}/correlations")
-    write_table(profiling.type_box_plots(rows), f"{output}/type_box_plots")
-
+    tables = write_reports(rows, REPORTS, output)
+    summary = ["min", "q1", "median", "mean", "q3", "max", "nulls"]
     return stack(
         [
-            _section("summary", summary, F.col("column_name"), ["min", "q1", "median", "mean", "q3", "max", "nulls"]),
-            _section("type", types, F.col(TYPE), ["rows", "mean_eui"]),
-            _section("size", sizes, F.col("size_band").cast("string"), ["rows", "mean_eui"]),
-            _section("correlation", correlations, F.col("feature"), ["r"]),
+            _section("summary", tables["summary"], F.col("column_name"), summary),
+            _section("type", tables["types"], F.col(TYPE), ["rows", "mean_eui"]),
+            _section("size", tables["sizes"], F.col("size_band").cast("string"), ["rows", "mean_eui"]),
+            _section("correlation", tables["correlations"], F.col("feature"), ["r"]),
         ]
     )
 

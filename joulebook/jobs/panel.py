@@ -7,7 +7,7 @@ from joulebook.operators import audits, cleaning
 from joulebook.schema import PANEL_COLUMNS
 from joulebook.sources.csv_files import load_panel, panel_records_in_folder, read_weather_csv, write_csv
 from joulebook.sources.feed_pages import FEED_ORDER, load_feed_records, read_page_files
-from joulebook.sources.tables import read_checked, write_table
+from joulebook.sources.tables import read_checked, write_reports, write_table
 
 
 def build_panel(spark: SparkSession, pages: str, weather_csv: str, output: str) -> DataFrame:
@@ -30,8 +30,8 @@ def build_panel(spark: SparkSession, pages: str, weather_csv: str, output: str)
     firsts = cleaning.first_filings(load_feed_records(fetches, f"{output}/fetches"), FEED_ORDER)
     typed = cleaning.normalize(firsts.withColumn("usable", cleaning.is_usable()), ["usable", "src_year", *FEED_ORDER])
     stored = write_table(typed, f"{output}/first_filings")
-    write_table(audits.eui_summary(stored.where("usable")), f"{output}/eui_summary")
-    write_table(audits.extreme_histories(stored.where("usable")), f"{output}/extreme_properties")
+    reports = {"eui_summary": audits.eui_summary, "extreme_properties": audits.extreme_histories}
+    write_reports(stored.where("usable"), reports, output)
 
     panel = cleaning.finish_panel(cleaning.lump_types(stored, FEED_ORDER).where("usable").drop("usable"), stations)
     write_csv(panel.select(*PANEL_COLUMNS), f"{output}/panel_csv")

@@ -11,9 +11,10 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from joulebook.concurrency import run_together
 from joulebook.functions.text import replace_text
 from joulebook.models.binning import Binning
-from joulebook.models.training import TrainingSet, run_together
+from joulebook.models.training import TrainingSet
 from joulebook.operators.evaluation import tuning_curve
 from joulebook.operators.sampling import DEFAULT_SEED
 from joulebook.schema import TYPE
@@ -25,6 +26,7 @@ MTRY_GRID = tuple(range(5, 21))
 NTREES_GRID = (100, 250, 500, 750, 1000)
 # MLlib keeps two numbers per cell and tree while it fits, so large forests are grown in groves of at most this size.
 TREES_PER_GROVE = 250
+_SMALLEST_TASK = 600
 
 
 @dataclass(frozen=True)
@@ -74,8 +76,8 @@ class Forest:
         return small_table(spark, rows, "feature string, column_no int, error_share double, overall double")
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        for place, grove in enumerate(self.groves):
-            grove.write().overwrite().save(f"{folder}/grove-{place}")
+        writers = [grove.write().overwrite() for grove in self.groves]
+        run_together(spark, (partial(writer.save, f"{folder}/grove-{place}") for place, writer in enumerate(writers)))
         saved = {
             "binning": asdict(self.binning),
             "columns": self.binning.design.columns,
@@ -88,7 +90,7 @@ class Forest:
     def load(cls, spark: SparkSession, folder: str) -> "Forest":
         saved = json.loads(files.read_text(spark, f"{folder}/model.json"))
         sizes = saved["grove_sizes"]
-        groves = [RandomForestRegressionModel.load(f"{folder}/grove-{place}") for place in range(len(sizes))]
+        groves = run_together(spark, (partial(_Grove.load, f"{folder}/grove-{place}") for place in range(len(sizes))))
         return cls(Binning.from_dict(saved["binning"]), groves, sizes, *saved["range"])
 
 
@@ -97,6 +99,10 @@ class _Grove(RandomForestRegressionModel):
 
     trees = None
 
+    @classmethod
+    def load(cls, path: str) -> "_Grove":
+        return cls(RandomForestRegressionModel.read()._jread.load(path))
+
 
 class _GroveGrower(RandomForestRegressor):
     def _create_model(self, java_model) -> _Grove:
@@ -124,7 +130,7 @@ def _grow_grove(training: TrainingSet, settings: ForestSettings, trees: range) -
 
 def fit_forest(rows: DataFrame, settings: ForestSettings = DEFAULT_FOREST, key: str = "row_id") -> Forest:
     """Grow a forest on rows that have no null predictor."""
-    training = TrainingSet.prepare(rows.drop("fold"), settings.n_bins, key)
+    training = TrainingSet.prepare(rows.drop("fold"), settings.n_bins, _SMALLEST_TASK, key)
     planned = _groves_for([settings.ntrees]) if training.n_rows else []
     groves = run_together(rows.sparkSession, (partial(_grow_grove, training, settings, trees) for trees in planned))
     return Forest(training.binning, groves, [len(trees) for trees in planned], training.lowest, training.highest)
@@ -154,7 +160,7 @@ def search_mtry(
     folded: DataFrame, values: Sequence[int] = MTRY_GRID, settings: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
     """The tuning curve over the number of candidate columns per split, cross-validated on the rows' folds."""
-    training = TrainingSet.prepare(folded, settings.n_bins)
+    training = TrainingSet.prepare(folded, settings.n_bins, _SMALLEST_TASK)
     predictions = _held_out_predictions(training, settings, values, [settings.ntrees])
     return tuning_curve(training.fold_errors(predictions, "mtry", values), "mtry")
 
@@ -163,7 +169,7 @@ def search_ntrees(
     folded: DataFrame, values: Sequence[int] = NTREES_GRID, settings: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
     """The tuning curve over the number of trees. A smaller forest is the start of a larger, so none is grown twice."""
-    training = TrainingSet.prepare(folded, settings.n_bins)
+    training = TrainingSet.prepare(folded, settings.n_bins, _SMALLEST_TASK)
     predictions = _held_out_predictions(training, settings, [settings.mtry], values)
     return tuning_curve(training.fold_errors(predictions, "ntrees", values), "ntrees")
 

@@ -1,15 +1,14 @@
-"""Training rows condensed once for the many MLlib fits of a search, and a way to run those fits side by side."""
+"""Training rows condensed once for the many MLlib fits of a search."""
 
 import math
 from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from joulebook.concurrency import run_together
 from joulebook.models.binning import BINS, Binning
 from joulebook.operators.evaluation import error_metrics
 from joulebook.operators.joins import look_up
@@ -18,21 +17,7 @@ from joulebook.schema import EUI, MODEL_COLUMNS, TYPE
 from joulebook.sources.tables import small_table
 from joulebook.sources.workspace import materialize, new_folder
 
-PARALLEL_FITS_SETTING = "spark.joulebook.parallelFits"
-DEFAULT_PARALLEL_FITS = 12
-_SMALLEST_PARTITION = 600
-_LARGEST_PARTITION = 200_000
-
-
-def run_together(spark: SparkSession, fits: Iterable[Callable]) -> list:
-    """Run several fits at once, since one leaves the cluster idle between the levels of its trees."""
-    pool = ThreadPoolExecutor(int(spark.conf.get(PARALLEL_FITS_SETTING, str(DEFAULT_PARALLEL_FITS))))
-    try:
-        # Each fit gets its own copy of the job group and tags, because Spark writes to them while it runs.
-        futures = [pool.submit(inheritable_thread_target(spark)(fit)) for fit in fits]
-        return [future.result() for future in futures]
-    finally:
-        pool.shutdown(cancel_futures=True)
+_LARGEST_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -57,8 +42,11 @@ class TrainingSet:
     highest: float | None
 
     @classmethod
-    def prepare(cls, rows: DataFrame, n_bins: int, key: str = "row_id") -> "TrainingSet":
-        """Condense rows that have a unique ``key``, every predictor, the EUI and, for cross-validation, a ``fold``."""
+    def prepare(cls, rows: DataFrame, n_bins: int, smallest_task: int, key: str = "row_id") -> "TrainingSet":
+        """Condense rows that have a unique ``key``, every predictor, the EUI and, for cross-validation, a ``fold``.
+
+        ``smallest_task`` is the number of cells below which a second task would cost the fit more than it saves.
+        """
         stored = materialize(_checked(rows, key))
         binning = Binning.learn(stored, n_bins)
         binned = binning.with_bins(stored)
@@ -75,7 +63,7 @@ class TrainingSet:
         label = mean.cast("float").alias("label")
         cells = (
             merged.select(cell, "fold", binning.features(), "weight", label, mean.alias("mean"), "sse")
-            .repartition(_partitions_for(sum(fold.n_cells for fold in folds), len(folds)), "cell")
+            .repartition(_partitions_for(sum(fold.n_cells for fold in folds), len(folds), smallest_task), "cell")
             .sortWithinPartitions("cell")
         )
         outcomes = binned.select("key", cell, "fold", F.col(EUI).alias("actual"))
@@ -138,11 +126,11 @@ def _merge_into_cells(binned: DataFrame) -> DataFrame:
     )
 
 
-def _partitions_for(n_cells: int, n_folds: int) -> int:
+def _partitions_for(n_cells: int, n_folds: int, smallest_task: int) -> int:
     """Every partition sends a histogram per tree node, so partitions grow in size as well as in number.
 
     With folds they are larger still, because many fits then share the cluster.
     """
     if not n_cells:
         return 1
-    return max(round(math.sqrt(n_cells / _SMALLEST_PARTITION) / n_folds), math.ceil(n_cells / _LARGEST_PARTITION))
+    return max(round(math.sqrt(n_cells / smallest_task) / n_folds), math.ceil(n_cells / _LARGEST_TASK))

@@ -20,8 +20,7 @@ def numeric_columns(rows: DataFrame) -> list[str]:
 
 def to_long(rows: DataFrame, columns: Sequence[str], name: str, value: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and numeric column, with the column's name and its value as a double. Nulls stay."""
-    cells = ", ".join(f"'{column}', double(`{column}`)" for column in columns)
-    return rows.select(*keep, F.expr(f"stack({len(columns)}, {cells}) AS (`{name}`, `{value}`)"))
+    return rows.unpivot(list(keep), [F.expr(f"double(`{column}`) AS `{column}`") for column in columns], name, value)
 
 
 def per_year(value: str, years: Sequence[int], prefix: str) -> list[Column]:

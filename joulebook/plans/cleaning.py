@@ -125,8 +125,7 @@ def merge_late_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     A filing is on time until the end, in UTC, of the year after its feed.
     """
     filings = read_table(spark, data_dir, "filings")
-    # Counting from the epoch keeps the session's time zone out of it.
-    late = F.expr("year(date_from_unix_date(int(floor(unix_seconds(received_at) / 86400)))) > src_year + 1L")
+    late = F.expr("year(convert_timezone('UTC', received_at)) > src_year + 1L")
     store = FirstFilingStore(spark, new_folder(spark, "first-filings"))
     store.merge(filings.where(~late))
     store.merge(filings.where(late))

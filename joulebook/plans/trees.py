@@ -5,13 +5,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from joulebook.concurrency import run_together
 from joulebook.jobs import modelling, validation
 from joulebook.models import forest as forests
 from joulebook.models import uses
 from joulebook.models.baselines import fit_closed_form
 from joulebook.models.forest import DEFAULT_FOREST, Forest
 from joulebook.models.splits import best_splits
-from joulebook.models.training import run_together
 from joulebook.models.tree import DEFAULT_CP, fit_tree, tune_tree
 from joulebook.operators import cleaning, evaluation
 from joulebook.operators.sampling import DEFAULT_SEED, is_complete, random_folds

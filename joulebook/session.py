@@ -9,6 +9,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark removes a checkpoint once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams keep a row of state per property or station-day, which outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording the Python call site of each expression takes longer than planning a wide projection.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -72,8 +72,9 @@ class ChangeLog:
         rows = self._load(folders[:1])
         if folders[1:]:
             # Only the changes are sorted by key. While they are small, the large first folder is not shuffled at all.
-            changed = first_per_key(self._load(folders[1:]), self.keys, [F.desc(VERSION)])
-            rows = join_on(rows, changed.select(*self.keys), self.keys, "left_anti").unionByName(changed)
+            changes = self._load(folders[1:])
+            unchanged = join_on(rows, changes.select(*self.keys), self.keys, "left_anti")
+            rows = unchanged.unionByName(first_per_key(changes, self.keys, [F.desc(VERSION)]))
         return rows.where(~F.col(DELETED)).drop(DELETED)
 
     def read(self, before: int | None = None) -> DataFrame:

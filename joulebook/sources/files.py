@@ -1,5 +1,7 @@
 """Small operations on any file system that Spark can reach. Nothing here deletes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -26,12 +28,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
 
 
-def signature(spark: SparkSession, path: str) -> str:
-    """A short text that changes when the files at ``path`` are replaced or added to."""
-    system, location = _resolve(spark, path)
-    content, status = system.getContentSummary(location), system.getFileStatus(location)
-    size = f"{content.getFileCount()} files, {content.getLength()} bytes"
-    return f"{status.getPath().toString()}: {size}, modified at {status.getModificationTime()}"
+def signature(spark: SparkSession, paths: Sequence[str]) -> int | None:
+    """A number that changes when a data file under the paths is added, removed or rewritten. No content is read."""
+    listing = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+    return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -1,12 +1,14 @@
 """Parquet tables, and small tables made from Python values."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from joulebook.concurrency import run_together
 from joulebook.schema import ARRIVAL_TIMES, TABLES, ddl, require_columns
 from joulebook.sources import files
 
@@ -45,6 +47,15 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def write_reports(rows: DataFrame, reports: Mapping[str, Callable], folder: str) -> dict[str, DataFrame]:
+    """Compute several reports on the same rows side by side, each into the table of its name in ``folder``."""
+
+    def write(name: str) -> tuple[str, DataFrame]:
+        return name, write_table(reports[name](rows), f"{folder}/{name}")
+
+    return dict(run_together(rows.sparkSession, (partial(write, name) for name in reports)))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of labels, parameters or fitted values. Passing it as Arrow starts no Python worker."""
     struct = StructType.fromDDL(schema)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from joulebook.operators.joins import broadcast_if_small
 from joulebook.operators.weather import degree_days, standing_readings
 from joulebook.schema import WEATHER, ddl
 from joulebook.sources.changelog import DELETED, ChangeLog
@@ -26,7 +27,8 @@ def maintain_degree_days(readings: DataFrame, folder: str) -> DataFrame:
         if years.has(batch_id):
             return
         touched = days.changes(batch_id).select("station_id", F.year("obs_date").alias("year")).distinct()
-        their_days = days.read().withColumn("year", F.year("obs_date")).join(touched, _STATION_YEAR, "left_semi")
+        dated = days.read().withColumn("year", F.year("obs_date"))
+        their_days = dated.join(broadcast_if_small(touched), _STATION_YEAR, "left_semi")
         recomputed = touched.join(degree_days(their_days), _STATION_YEAR, "left")
         years.commit(batch_id, recomputed.withColumn(DELETED, F.isnull("n_days")))
 

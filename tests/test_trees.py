@@ -99,7 +99,7 @@ def test_merged_copies_count_as_rows_and_the_leaf_limit_holds(spread_spark):
     originals = panel_rows(150)
     copies = [originals[place % 3] | {"row_id": 1000 + place, EUI: 50.0 + place % 9} for place in range(150)]
     rows = frame(spread_spark, "energy_panel", originals + copies)
-    assert TrainingSet.prepare(rows, 128).cells.count() == 150
+    assert TrainingSet.prepare(rows, n_bins=128, smallest_task=20).cells.count() == 150
     tree = fit_tree(rows, cp=0, max_leaves=10)
     assert 2 < len(tree.grown_leaves) <= 10
     assert_nodes_describe_their_rows(prune(tree.grown_nodes, 0), originals + copies)
