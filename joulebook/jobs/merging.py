@@ -11,6 +11,7 @@ from joulebook.operators import cleaning
 from joulebook.operators.cleaning import FILING_KEY, ROW_ORDER
 from joulebook.operators.joins import broadcast_if_small, join_on, look_up
 from joulebook.operators.reshaping import stack
+from joulebook.operators.weather import with_yearly_weather
 from joulebook.schema import PANEL_COLUMNS, TABLES, TYPE, ddl
 from joulebook.sources.changelog import DELETED, VERSION, ChangeLog
 from joulebook.sources.tables import read_checked, write_table
@@ -112,9 +113,10 @@ class PanelStore:
         )
 
     def _cleaned(self, winners: DataFrame, counts: DataFrame, stations: DataFrame) -> DataFrame:
-        labelled = look_up(winners, counts.select("filed_type", "label"), ["filed_type"], spread_by=ROW_ORDER)
-        screened = cleaning.screen(labelled.withColumn(TYPE, F.col("label")), keep=[*_AS_FILED, ACTION, *ROW_ORDER])
-        return cleaning.finish_panel(screened, stations)
+        passing = winners.where(cleaning.passes(cleaning.all_rules()))
+        labelled = look_up(passing, counts.select("filed_type", "label"), ["filed_type"], spread_by=ROW_ORDER)
+        typed = cleaning.normalize(labelled.withColumn(TYPE, F.col("label")), keep=[*_AS_FILED, ACTION, *ROW_ORDER])
+        return with_yearly_weather(typed, stations).drop("n_station_rows")
 
     def _relabelled(self, winners: DataFrame, counts: DataFrame, version: int) -> DataFrame:
         stored = self.panel.read(before=version)

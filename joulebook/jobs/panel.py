@@ -27,13 +27,12 @@ def build_panel(spark: SparkSession, pages: str, weather_csv: str, output: str)
     fetches = read_checked(spark, pages, "feed_pages") if in_table else read_page_files(spark, pages)
     stations = read_weather_csv(spark, weather_csv)
 
-    firsts = cleaning.first_filings(load_feed_records(fetches, f"{output}/fetches"), FEED_ORDER)
-    typed = cleaning.normalize(firsts.withColumn("usable", cleaning.is_usable()), ["usable", "src_year", *FEED_ORDER])
-    stored = write_table(typed, f"{output}/first_filings")
+    firsts = cleaning.typed_firsts(load_feed_records(fetches, f"{output}/fetches"), FEED_ORDER, keep=["src_year"])
+    stored = write_table(firsts, f"{output}/first_filings")
     reports = {"eui_summary": audits.eui_summary, "extreme_properties": audits.extreme_histories}
-    write_reports(stored.where("usable"), reports, output)
+    write_reports(cleaning.screen(stored), reports, output)
 
-    panel = cleaning.finish_panel(cleaning.lump_types(stored, FEED_ORDER).where("usable").drop("usable"), stations)
+    panel = cleaning.finish_panel(cleaning.screen(cleaning.lump_types(stored, FEED_ORDER)), stations)
     write_csv(panel.select(*PANEL_COLUMNS), f"{output}/panel_csv")
     return panel
 

@@ -1,6 +1,7 @@
 """Random forests for EUI (Breiman, 2001), grown by MLlib, and the searches over their two main settings."""
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
@@ -24,8 +25,10 @@ from joulebook.sources.tables import small_table
 # The values tried in tuning: candidate columns per split, and trees per forest.
 MTRY_GRID = tuple(range(5, 21))
 NTREES_GRID = (100, 250, 500, 750, 1000)
-# MLlib keeps two numbers per cell and tree while it fits, so large forests are grown in groves of at most this size.
+# While it fits, MLlib keeps every node, and two numbers per cell and tree. Forests are therefore grown in groves.
 TREES_PER_GROVE = 250
+TREES_PER_DEEP_GROVE = 125
+SHALLOW_DEPTH = 8
 _SMALLEST_TASK = 600
 
 
@@ -35,10 +38,20 @@ class ForestSettings:
 
     ntrees: int = 100
     mtry: int = 20
-    max_depth: int = 8
+    max_depth: int | None = None
     n_bins: int = 32
     seed: int = DEFAULT_SEED
 
+    def depth(self, n_rows: int, n_columns: int) -> int:
+        """``max_depth`` if it is set, or else a depth that suits the data.
+
+        That is 8 to 12 levels, one more each time the rows double. Beyond 48 columns, many splits draw only rare
+        types and achieve little, so each doubling of the columns adds four more.
+        """
+        for_rows = min(max(n_rows.bit_length() - 5, SHALLOW_DEPTH), 12)
+        for_columns = max(math.ceil(4 * math.log2(n_columns / 48)), 0)
+        return min(for_rows + for_columns, 30) if self.max_depth is None else self.max_depth
+
 
 DEFAULT_FOREST = ForestSettings()
 
@@ -109,9 +122,16 @@ class _GroveGrower(RandomForestRegressor):
         return _Grove(java_model)
 
 
-def _groves_for(forest_sizes: Sequence[int]) -> list[range]:
+def _prepare(rows: DataFrame, settings: ForestSettings, key: str = "row_id") -> tuple[TrainingSet, ForestSettings]:
+    """The training set, and the settings with their depth fixed, so that it is the same for every fold."""
+    training = TrainingSet.prepare(rows, settings.n_bins, _SMALLEST_TASK, key)
+    return training, replace(settings, max_depth=settings.depth(training.n_rows, len(training.binning.design.columns)))
+
+
+def _groves_for(forest_sizes: Sequence[int], depth: int) -> list[range]:
     """The tree numbers of each grove, such that every one of the forest sizes is made up of the first few groves."""
-    ends = sorted({*forest_sizes, *range(0, max(forest_sizes), TREES_PER_GROVE)})
+    largest = TREES_PER_GROVE if depth <= SHALLOW_DEPTH else TREES_PER_DEEP_GROVE
+    ends = sorted({*forest_sizes, *range(0, max(forest_sizes), largest)})
     return [range(start, stop) for start, stop in pairwise(ends)]
 
 
@@ -130,8 +150,8 @@ def _grow_grove(training: TrainingSet, settings: ForestSettings, trees: range) -
 
 def fit_forest(rows: DataFrame, settings: ForestSettings = DEFAULT_FOREST, key: str = "row_id") -> Forest:
     """Grow a forest on rows that have no null predictor."""
-    training = TrainingSet.prepare(rows.drop("fold"), settings.n_bins, _SMALLEST_TASK, key)
-    planned = _groves_for([settings.ntrees]) if training.n_rows else []
+    training, settings = _prepare(rows.drop("fold"), settings, key)
+    planned = _groves_for([settings.ntrees], settings.max_depth) if training.n_rows else []
     groves = run_together(rows.sparkSession, (partial(_grow_grove, training, settings, trees) for trees in planned))
     return Forest(training.binning, groves, [len(trees) for trees in planned], training.lowest, training.highest)
 
@@ -150,7 +170,8 @@ def _held_out_predictions(
         )
 
     # The longest fits start first, so that the last ones to finish are short.
-    tasks = product(sorted(mtrys, reverse=True), reversed(_groves_for(sizes)), training.testable_folds())
+    groves = reversed(_groves_for(sizes, settings.max_depth))
+    tasks = product(sorted(mtrys, reverse=True), groves, training.testable_folds())
     votes = training.gather(vote, tasks, "cell string, mtry int, ntrees int, votes double")
     predicted = F.sum("votes") / F.col("ntrees") + F.lit(training.lowest)
     return votes.groupBy("cell", "mtry", "ntrees").agg(predicted.alias("predicted"))
@@ -160,7 +181,7 @@ def search_mtry(
     folded: DataFrame, values: Sequence[int] = MTRY_GRID, settings: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
     """The tuning curve over the number of candidate columns per split, cross-validated on the rows' folds."""
-    training = TrainingSet.prepare(folded, settings.n_bins, _SMALLEST_TASK)
+    training, settings = _prepare(folded, settings)
     predictions = _held_out_predictions(training, settings, values, [settings.ntrees])
     return tuning_curve(training.fold_errors(predictions, "mtry", values), "mtry")
 
@@ -169,7 +190,7 @@ def search_ntrees(
     folded: DataFrame, values: Sequence[int] = NTREES_GRID, settings: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
     """The tuning curve over the number of trees. A smaller forest is the start of a larger, so none is grown twice."""
-    training = TrainingSet.prepare(folded, settings.n_bins, _SMALLEST_TASK)
+    training, settings = _prepare(folded, settings)
     predictions = _held_out_predictions(training, settings, [settings.mtry], values)
     return tuning_curve(training.fold_errors(predictions, "ntrees", values), "ntrees")
 

@@ -55,12 +55,15 @@ def funnel(filings: DataFrame) -> DataFrame:
 def repeats(filings: DataFrame) -> DataFrame:
     """Properties filed more than once in a feed, and whether keeping the first filing loses an EUI reading.
 
-    Copies are merged first. That spreads the versions of a much-repeated property over all tasks.
+    Copies are merged first, which spreads the versions of a much-repeated property over all tasks. Only a SHA-256
+    digest of each filing is shuffled.
     """
-    versions = filings.groupBy("src_year", *FEED_FIELDS).agg(
+    digest = F.unhex(F.sha2(F.to_json(F.array(*FEED_FIELDS)), 256))
+    has_eui = as_number(F.col(RAW_EUI)).isNotNull().alias("has_eui")
+    versions = filings.groupBy(*FILING_KEY, digest.alias("digest"), has_eui).agg(
         row_count("n_copies"), F.min("src_row").alias("first_row"), F.max("src_row").alias("last_row")
     )
-    first_with_eui = F.min(F.when(as_number(F.col(RAW_EUI)).isNotNull(), F.col("first_row")))
+    first_with_eui = F.expr("min(first_row) FILTER (WHERE has_eui)")
     properties = versions.groupBy(*FILING_KEY).agg(
         F.sum("n_copies").alias("n_filings"),
         row_count("n_versions"),

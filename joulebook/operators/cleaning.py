@@ -31,10 +31,13 @@ RARE_TYPE_LABEL = "Other"
 TYPE_TRANSLATIONS = {"Immeuble à logements multiples": "Multifamily Housing"}
 
 
+def _require_fields(filings: DataFrame, order: Sequence[str]) -> DataFrame:
+    return require_columns(filings, ["src_year", *order, *FEED_FIELDS], "The table of filings")
+
+
 def first_filings(filings: DataFrame, order: Sequence[str] = ROW_ORDER) -> DataFrame:
     """Each property's first whole filing in every feed. Input that lacks a feed field is refused."""
-    require_columns(filings, ["src_year", *order, *FEED_FIELDS], "The table of filings")
-    return first_per_key(filings, FILING_KEY, order)
+    return first_per_key(_require_fields(filings, order), FILING_KEY, order)
 
 
 def reporting_rules() -> dict[str, Column]:
@@ -109,14 +112,18 @@ def normalize(filings: DataFrame, keep: Sequence[str] = ROW_ORDER) -> DataFrame:
     return filings.select(*keep, *typed)
 
 
-def is_usable() -> Column:
-    """Whether a raw filing passes the reporting and fuel rules. Its EUI may still be junk or too high."""
-    return passes(reporting_rules() | fuel_rules())
+def typed_firsts(filings: DataFrame, order: Sequence[str] = ROW_ORDER, keep: Sequence[str] = ()) -> DataFrame:
+    """The first filings, typed. Those that pass the reporting and fuel rules are marked ``usable``.
+
+    The mark is set before the shuffle, so that fields which only the rules look at stay behind.
+    """
+    marked = _require_fields(filings, order).withColumn("usable", passes(reporting_rules() | fuel_rules()))
+    return normalize(first_filings(marked, order), ["usable", *keep, *order])
 
 
-def screen(firsts: DataFrame, keep: Sequence[str] = ROW_ORDER) -> DataFrame:
-    """The usable filings, typed: what the audits see before outliers are cut."""
-    return normalize(firsts.where(is_usable()), keep)
+def screen(firsts: DataFrame) -> DataFrame:
+    """The usable ones of ``typed_firsts``. Their EUI may still be null or too high, which is what the audits show."""
+    return firsts.where("usable").drop("usable")
 
 
 def cut_outliers(rows: DataFrame, cutoff: float = EUI_CUTOFF) -> DataFrame:
@@ -131,4 +138,4 @@ def finish_panel(screened: DataFrame, stations: DataFrame) -> DataFrame:
 
 def clean_panel(filings: DataFrame, stations: DataFrame) -> DataFrame:
     """``src_row`` and the 23 panel columns of every filing that survives cleaning."""
-    return finish_panel(screen(lump_types(first_filings(filings))), stations)
+    return finish_panel(screen(lump_types(typed_firsts(filings))), stations)

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from joulebook.functions.aggregates import row_count
 from joulebook.functions.numbers import relative_change
-from joulebook.functions.text import as_number
-from joulebook.operators.cleaning import EUI_CUTOFF, RAW_EUI, ROW_ORDER
+from joulebook.operators.cleaning import EUI_CUTOFF, ROW_ORDER
 from joulebook.operators.joins import look_up
 from joulebook.operators.ordering import first_per_key
 from joulebook.operators.reshaping import per_year
-from joulebook.schema import EUI, REPORTING_YEARS, TYPE
+from joulebook.schema import AREA, EUI, REPORTING_YEARS, TYPE
 from joulebook.sources.workspace import materialize
 
 
@@ -33,9 +32,8 @@ def change_from_baseline(panel: DataFrame) -> DataFrame:
 
 
 def estimate_by_type(firsts: DataFrame) -> DataFrame:
-    """For first filings without a usable EUI, the mean of their type as filed, or else the mean of all types."""
-    reading = as_number(F.col(RAW_EUI))
-    rows = firsts.select("src_row", TYPE, "property_gfa_calculated", F.when(reading < EUI_CUTOFF, reading).alias(EUI))
+    """For typed first filings without a usable EUI, the mean of their type, or else the mean of all types."""
+    rows = materialize(firsts.select("src_row", TYPE, AREA, F.when(F.col(EUI) < EUI_CUTOFF, F.col(EUI)).alias(EUI)))
     types = materialize(rows.groupBy(TYPE).agg(F.sum(EUI).alias("total"), F.count(EUI).alias("n")).where("n > 0"))
     overall = types.select(F.sum("total") / F.sum("n")).scalar()
     means = types.select(TYPE, F.expr("total / n AS type_mean"))
@@ -45,7 +43,7 @@ def estimate_by_type(firsts: DataFrame) -> DataFrame:
         TYPE,
         F.when(F.isnull("type_mean"), "overall").otherwise("type").alias("basis"),
         estimate.alias("estimated_eui"),
-        (estimate * as_number(F.col("property_gfa_calculated"))).alias("estimated_energy_use"),
+        (estimate * F.col(AREA)).alias("estimated_energy_use"),
     )
 
 

@@ -86,6 +86,7 @@ def running_totals(
         outline = materialize(outline if wanted is None else outline.where(wanted))
         rows = _carry_over(blocks, outline, keys, order, measures)
     else:
+        # Spark found the rows few enough for one task.
         rows = _accumulate(blocks, keys, order, measures)
     return (rows if wanted is None else rows.where(wanted)).drop(BLOCK)
 

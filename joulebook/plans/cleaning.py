@@ -17,8 +17,12 @@ def _firsts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.first_filings(read_table(spark, data_dir, "filings"))
 
 
+def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.typed_firsts(read_table(spark, data_dir, "filings"))
+
+
 def _screened_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(cleaning.screen(_firsts(spark, data_dir)).select("src_row", "property_id", "year", EUI))
+    return materialize(cleaning.screen(_typed(spark, data_dir)).select("src_row", "property_id", "year", EUI))
 
 
 def build_clean_panel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -29,7 +33,7 @@ def build_clean_panel(spark: SparkSession, data_dir: str, output: str | None = N
 
 def type_profile_from_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline table, straight from raw filings: mean EUI and filings per property type in the modelling years."""
-    panel = cleaning.cut_outliers(cleaning.screen(cleaning.lump_types(_firsts(spark, data_dir))))
+    panel = cleaning.cut_outliers(cleaning.screen(cleaning.lump_types(_typed(spark, data_dir))))
     return profiling.type_profile(panel.where(in_modelling_years()))
 
 
@@ -82,7 +86,7 @@ def repeated_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eui_summary_before_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of EUI in screened filings, which shows why outliers are cut."""
-    return audits.eui_summary(cleaning.screen(_firsts(spark, data_dir)))
+    return audits.eui_summary(cleaning.screen(_typed(spark, data_dir)))
 
 
 def audit_extreme_properties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,17 +101,17 @@ def audit_scale_slips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_energy_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screened filings whose EUI disagrees with their own energy use and floor area."""
-    return audits.energy_imbalances(cleaning.screen(_firsts(spark, data_dir)))
+    return audits.energy_imbalances(cleaning.screen(_typed(spark, data_dir)))
 
 
 def cutoff_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stricter and looser outlier cutoffs would remove from each type, and do to its mean EUI."""
-    return audits.cutoff_effects(cleaning.screen(cleaning.lump_types(_firsts(spark, data_dir))))
+    return audits.cutoff_effects(cleaning.screen(cleaning.lump_types(_typed(spark, data_dir))))
 
 
 def fill_missing_eui_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated EUI and energy use for first filings without a usable reading, from the mean of their type."""
-    return histories.estimate_by_type(_firsts(spark, data_dir))
+    return histories.estimate_by_type(_typed(spark, data_dir))
 
 
 def add_feed_year(spark: SparkSession, data_dir: str, new_feed: int = VALIDATION_YEAR) -> DataFrame:

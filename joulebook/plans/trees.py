@@ -21,6 +21,9 @@ from joulebook.schema import EUI, MODEL_COLUMNS, TYPE
 from joulebook.sources.tables import read_table, table_path, write_table
 from joulebook.sources.workspace import materialize, new_folder
 
+# A search on all rows grows thousands of trees only to compare them, so it keeps them shallow.
+_SEARCHED_FOREST = replace(DEFAULT_FOREST, max_depth=forests.SHALLOW_DEPTH)
+
 
 def _folded(spark: SparkSession, data_dir: str, n_folds: int, seed: int) -> DataFrame:
     train = materialize(read_holdout(spark, data_dir).train.select("row_id", *MODEL_COLUMNS))
@@ -57,14 +60,14 @@ def score_with_tree(spark: SparkSession, data_dir: str, cp: float = DEFAULT_CP)
 
 def tune_forest_mtry(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The five-fold tuning curve of the candidate columns per split, on all training rows."""
-    return forests.search_mtry(_folded(spark, data_dir, 5, seed), settings=replace(DEFAULT_FOREST, seed=seed))
+    return forests.search_mtry(_folded(spark, data_dir, 5, seed), settings=replace(_SEARCHED_FOREST, seed=seed))
 
 
 def tune_forest_ntrees(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, mtry: int = DEFAULT_FOREST.mtry
 ) -> DataFrame:
     """The five-fold tuning curve of the number of trees, on all training rows."""
-    settings = replace(DEFAULT_FOREST, seed=seed, mtry=mtry)
+    settings = replace(_SEARCHED_FOREST, seed=seed, mtry=mtry)
     curve = forests.search_ntrees(_folded(spark, data_dir, 5, seed), settings=settings)
     return curve.select("ntrees", F.lit(mtry).alias("mtry"), "n_rows", "rmse", "is_best")
 
@@ -108,12 +111,10 @@ def predict_missing_eui(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output: str | None = None
 ) -> DataFrame:
     """Estimates for first filings that give no EUI, from a forest of the clean ones, stored apart from readings."""
-    firsts = cleaning.lump_types(cleaning.first_filings(read_table(spark, data_dir, "filings")))
-    marked = firsts.withColumn("is_clean", cleaning.passes(cleaning.all_rules()))
-    typed = cleaning.normalize(marked, keep=["src_row", "is_clean"])
-    prepared = with_yearly_weather(typed, read_table(spark, data_dir, "station_weather"))
-    rows = materialize(prepared.select("src_row", "is_clean", "property_id", *MODEL_COLUMNS)).where(is_complete())
-    forest = _forest(rows.where("is_clean"), seed, key="src_row")
+    firsts = cleaning.lump_types(cleaning.typed_firsts(read_table(spark, data_dir, "filings")))
+    prepared = with_yearly_weather(firsts, read_table(spark, data_dir, "station_weather"))
+    rows = materialize(prepared.select("src_row", "usable", "property_id", *MODEL_COLUMNS)).where(is_complete())
+    forest = _forest(cleaning.cut_outliers(cleaning.screen(rows)), seed, key="src_row")
     estimates = forest.predict(rows.where(F.isnull(EUI))).select("src_row", "property_id", "year", TYPE, "predicted")
     return write_table(estimates, output or new_folder(spark, "estimates"))
 

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,9 +20,11 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="joulebook-")
-    if not context.getCheckpointDir():
+    folder = folder.rstrip("/")
+    current = context.getCheckpointDir()
+    if not current or f"{urlsplit(folder).path}/" not in f"{current}/":
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

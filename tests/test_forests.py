@@ -50,6 +50,12 @@ def test_top_features_keep_ties_and_relabel_indicators(spark):
     assert {row.label: row.feature_rank for row in top.collect()} == {"Type = Office": 1, "year": 2, "cdd": 2}
 
 
+def test_depth_grows_with_rows_and_columns_unless_it_is_fixed():
+    shapes = [(0, 11), (3_000, 40), (40_000, 40), (10**12, 40), (40_000, 192), (10**12, 4000)]
+    assert [ForestSettings().depth(*shape) for shape in shapes] == [8, 8, 11, 12, 19, 30]
+    assert SMALL.depth(10**12, 4000) == 5
+
+
 def test_a_forest_depends_on_the_seed_but_not_on_the_layout(spark, spread_spark):
     def predictions(session, rows, settings):
         table = frame(session, "energy_panel", rows)
