@@ -16,8 +16,9 @@ SELECT primary_property_type,
        n_train = 0 AND n_test + n_validation > 0 AS unseen_in_training
 FROM energy_panel WHERE year BETWEEN 2016 AND 2019 GROUP BY primary_property_type"""
 
+# The row without a type keeps the numeric columns in the design even when there is nothing to train on.
 DESIGN_MATRIX = f"""
-WITH {PANEL_SETS}, fitted AS (SELECT 1 AS fit, * FROM train), {DESIGN_TERMS}
+WITH {PANEL_SETS}, fitted AS (SELECT 1 AS fit, primary_property_type FROM train UNION SELECT 1, NULL), {DESIGN_TERMS}
 SELECT row_id, term_no AS column_no, term AS column_name, set_name, {TERM_VALUE} AS amount
 FROM (SELECT 1 AS fit, * FROM (FROM train UNION ALL FROM test UNION ALL FROM validation)) JOIN terms USING (fit)
 WHERE amount != 0"""
