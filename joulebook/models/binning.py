@@ -35,6 +35,7 @@ class Binning:
         wanted = F.expr(f"n_distinct_total <= {n_bins} OR {holds_quantile}")
         blocks = in_blocks(counts, ["name"], "negated")
         chosen = running_totals(blocks, ["name"], "negated", ["n", "n_distinct"], wanted).where("n_before > 0")
+        # Fewer than n_bins rows for each predictor.
         found = sorted(chosen.selectExpr("name", "-(negated + negated_before) / 2").collect())
         return cls(Design.learn(rows), {name: [cut for owner, cut in found if owner == name] for name in BINS})
 

@@ -9,7 +9,7 @@ from itertools import pairwise, product
 
 import numpy as np
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joulebook.concurrency import run_together
@@ -17,6 +17,7 @@ from joulebook.functions.text import replace_text
 from joulebook.models.binning import Binning
 from joulebook.models.training import TrainingSet
 from joulebook.operators.evaluation import tuning_curve
+from joulebook.operators.ordering import small_window
 from joulebook.operators.sampling import DEFAULT_SEED
 from joulebook.schema import TYPE
 from joulebook.sources import files
@@ -201,6 +202,6 @@ def top_features(importances: DataFrame, count: int = 10) -> DataFrame:
         "feature",
         replace_text(F.col("feature"), {TYPE: "Type = "}).alias("label"),
         "overall",
-        F.rank().over(Window.orderBy(F.desc("overall"))).alias("feature_rank"),
+        F.rank().over(small_window(F.desc("overall"))).alias("feature_rank"),
     )
     return ranked.where(F.col("feature_rank") <= count)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from joulebook.concurrency import run_together
 from joulebook.models.binning import BINS, Binning
 from joulebook.operators.evaluation import error_metrics
-from joulebook.operators.joins import look_up
+from joulebook.operators.joins import for_each_listed, look_up
 from joulebook.operators.sampling import is_complete
 from joulebook.schema import EUI, MODEL_COLUMNS, TYPE
 from joulebook.sources.tables import small_table
@@ -104,8 +104,7 @@ class TrainingSet:
         rows = look_up(self.outcomes, predictions, ["cell"], spread_by=["key"])
         errors = error_metrics(rows, [parameter, "fold"])
         tried = small_table(rows.sparkSession, zip(values), f"{parameter} {dict(predictions.dtypes)[parameter]}")
-        listed = tried.join(F.broadcast(errors), parameter, "left")
-        return listed.withColumn("n_rows", F.lit(self.n_rows).cast("bigint"))
+        return for_each_listed(tried, errors, [parameter]).withColumn("n_rows", F.lit(self.n_rows).cast("bigint"))
 
 
 def _checked(rows: DataFrame, key: str) -> DataFrame:

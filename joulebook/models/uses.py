@@ -9,6 +9,7 @@ from joulebook.functions.numbers import constant
 from joulebook.models.linear import LinearModel, regression_moments, solve
 from joulebook.operators.distributions import Distribution
 from joulebook.operators.evaluation import METRICS, Model, error_metrics, score
+from joulebook.operators.joins import for_each_listed
 from joulebook.operators.ordering import first_per_key
 from joulebook.operators.sampling import Holdout, is_complete
 from joulebook.schema import AREA, PREDICTORS, TYPE, WEATHER
@@ -51,7 +52,7 @@ def fuel_model_errors(holdout: Holdout) -> DataFrame:
     scored = holdout.test_and_validation().select("set_name", F.inline(F.array(*pairs)))
     errors = error_metrics(scored, ["fuel", "set_name"])
     listed = small_table(errors.sparkSession, sizes, "fuel string, set_name string, n_train bigint")
-    joined = listed.join(F.broadcast(errors), ["fuel", "set_name"], "left").fillna(0, ["n_scored"])
+    joined = for_each_listed(listed, errors, ["fuel", "set_name"], ["n_scored"])
     return joined.select(*listed.columns, "n_scored", *METRICS)
 
 

@@ -7,13 +7,14 @@ of unexplained variance. Null predictions are skipped.
 from collections.abc import Mapping, Sequence
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joulebook.functions.aggregates import correlation, row_count
 from joulebook.functions.numbers import level_number, percent_text, relative_change
 from joulebook.operators.distributions import Distribution
-from joulebook.operators.ordering import rank_groups
+from joulebook.operators.joins import for_each_listed
+from joulebook.operators.ordering import rank_groups, small_window
 from joulebook.operators.reshaping import stack, to_long
 from joulebook.schema import EUI, TYPE
 from joulebook.sources.tables import small_table
@@ -109,7 +110,7 @@ def tuning_curve(errors: DataFrame, parameter: str, larger_is_simpler: bool = Fa
         F.expr("avg(mae) AS mae"),
         F.expr("avg(rsquared) AS rsquared"),
     )
-    best_first = Window.orderBy(F.asc_nulls_last("rmse"), F.desc(parameter) if larger_is_simpler else F.asc(parameter))
+    best_first = small_window(F.asc_nulls_last("rmse"), F.desc(parameter) if larger_is_simpler else F.asc(parameter))
     return curve.withColumn("is_best", F.row_number().over(best_first) == 1)
 
 
@@ -127,7 +128,7 @@ def model_metrics(predictions: DataFrame) -> DataFrame:
         "column string, model_no int, model string",
     )
     errors = error_metrics(to_long(predictions, columns, "column", "predicted", ["actual"]), ["column"])
-    return listed.join(F.broadcast(errors), "column", "left").fillna(0, ["n_rows", "n_scored"])
+    return for_each_listed(listed, errors, ["column"], ["n_rows", "n_scored"])
 
 
 def lowest_error(metrics: DataFrame) -> str:
@@ -143,7 +144,7 @@ def leaderboard(tested: DataFrame, validated: DataFrame) -> DataFrame:
             validated.withColumn("method", F.lit("Validation")),
         ]
     )
-    change = relative_change(F.col("rmse"), F.first("rmse").over(Window.orderBy("method")))
+    change = relative_change(F.col("rmse"), F.first("rmse").over(small_window("method")))
     compared = board.select("method", "model", "n_scored", "rsquared", "mae", "rmse", change.alias("rmse_change"))
     return compared.withColumn("rmse_improvement", percent_text(F.col("rmse_change")))
 

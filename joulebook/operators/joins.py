@@ -61,6 +61,16 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return materialize(slices.where("_slices > 1"))
 
 
+def for_each_listed(
+    listed: DataFrame, results: DataFrame, keys: Sequence[str], counts: Sequence[str] = ()
+) -> DataFrame:
+    """One row per entry of a short list, even where there was no data: ``counts`` are then 0 and the rest null.
+
+    ``results`` must be grouped by ``keys`` that all come from the list, which bounds what is broadcast.
+    """
+    return listed.join(F.broadcast(results), list(keys), "left").fillna(0, list(counts))
+
+
 def keep_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     """The rows whose key is in a list, however often it is listed."""
     return rows.join(listed.select(key).distinct(), key, "left_semi")

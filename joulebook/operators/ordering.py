@@ -7,7 +7,7 @@ spans many of them. Each block is handled on its own and then shifted by the tot
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from joulebook.functions.numbers import constant
@@ -20,6 +20,11 @@ BLOCK_ROWS = 1 << 16
 _IDS_PER_PARTITION = 1 << 33
 
 
+def small_window(*order: Column | str) -> WindowSpec:
+    """A window over a whole table in one task, for tables whose size is fixed: a row per column, model or trial."""
+    return Window.orderBy(*order)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first whole row of each key. Null keys form a group like any other.
 

@@ -4,15 +4,16 @@ from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joulebook.functions.aggregates import complete_mean, correlation, row_count
 from joulebook.functions.numbers import band, constant
 from joulebook.functions.text import as_integer, as_number
 from joulebook.operators.distributions import QUARTILES, Distribution, sketched_summary
+from joulebook.operators.joins import for_each_listed
 from joulebook.operators.moments import Moments, measure
-from joulebook.operators.ordering import rank_groups
+from joulebook.operators.ordering import rank_groups, small_window
 from joulebook.operators.reshaping import numeric_columns, to_long
 from joulebook.schema import AREA, EUI, NOT_AVAILABLE, TYPE
 from joulebook.sources.tables import small_table
@@ -31,7 +32,7 @@ def glimpse(rows: DataFrame, columns: Sequence[str], order: str, n_examples: int
     """Per column and example row: the column's place, type, size and nulls, and its value in the first rows."""
     kinds, numeric = dict(rows.dtypes), numeric_columns(rows)
     sizes = rows.select(F.struct(row_count(), F.array(*map(F.count, columns)).alias("n_filled")))
-    first = rows.orderBy(order).limit(n_examples).withColumn("example_no", F.row_number().over(Window.orderBy(order)))
+    first = rows.orderBy(order).limit(n_examples).withColumn("example_no", F.row_number().over(small_window(order)))
     cells = [
         f"'{name}', {place}, '{kinds[name]}', "
         + (f"double(`{name}`), string(NULL)" if name in numeric else f"double(NULL), string(`{name}`)")
@@ -61,10 +62,8 @@ def summarize_columns(rows: DataFrame, rank_error: float | None = None) -> DataF
         summary = Distribution(values, "value", ["column_name"]).summary()
     else:
         summary = sketched_summary(values, "value", ["column_name"], rank_error)
-    listed = _column_list(rows, columns).join(F.broadcast(summary), "column_name", "left")
-    return listed.fillna(0, ["n_values", "n_null"]).select(
-        "column_name", "n_values", "n_null", "min", "q1", "median", "mean", "q3", "max"
-    )
+    listed = for_each_listed(_column_list(rows, columns), summary, ["column_name"], ["n_values", "n_null"])
+    return listed.select("column_name", "n_values", "n_null", "min", "q1", "median", "mean", "q3", "max")
 
 
 def eui_profile(rows: DataFrame, group: Column | str, skip_nulls: bool = False) -> DataFrame:
@@ -149,7 +148,7 @@ def target_correlations(rows: DataFrame, target: str = EUI, skip_nulls: bool = F
         F.bool_and(F.isnotnull("value") & F.isnotnull(target)).alias("complete"),
     )
     defined = measured.where(F.isnotnull("r") & (F.col("complete") | F.lit(skip_nulls)))
-    strongest_first = Window.orderBy(F.round(F.abs("r"), RANK_DECIMALS).desc(), "feature")
+    strongest_first = small_window(F.round(F.abs("r"), RANK_DECIMALS).desc(), "feature")
     return defined.select("feature", "r", F.row_number().over(strongest_first).alias("feature_rank"))
 
 
@@ -182,5 +181,6 @@ def infer_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         "CASE WHEN n_text > 0 THEN 'string' WHEN n_decimal > 0 THEN 'double'"
         " WHEN n_integer > 0 THEN 'bigint' ELSE 'string' END"
     )
-    listed = _column_list(rows, columns).join(F.broadcast(counts), "column_name", "left").fillna(0)
-    return listed.select("column_no", "column_name", inferred.alias("inferred_type"), *(f"n_{k}" for k in kinds))
+    tallies = counts.columns[1:]
+    listed = for_each_listed(_column_list(rows, columns), counts, ["column_name"], tallies)
+    return listed.select("column_no", "column_name", inferred.alias("inferred_type"), *tallies)

@@ -11,7 +11,7 @@ DEGREE_DAY_BASE = 65.0
 # A station's year stands for its postcode only with this many measured days.
 MIN_COVERED_DAYS = 330
 POSTCODE_DIGITS = 5
-# A filing's year is read from four characters, so no other year can be asked for.
+# A filing's year is read from four characters, so no other can be asked for. That bounds what is broadcast.
 _POSSIBLE_YEARS = (-999, 9999)
 
 

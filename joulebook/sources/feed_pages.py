@@ -24,11 +24,14 @@ FEED_RECORD = "struct<" + ", ".join(f"{name}: string" for name in FEED_FIELDS) +
 BARE_RECORD = "struct<property_id: string>"
 _EVERY_FIELD = "map<string, string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
-_PAGE_FILE = r"/(\d+)/page-(\d+)-fetch-(\d+)\.json$"
+_PAGE_FILE = r"/(-?\d+)/page-(-?\d+)-fetch-(-?\d+)\.json$"
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of files named ``<year>/page-<page_no>-fetch-<fetch_id>.json`` as fetches."""
+    """Read a folder of files named ``<year>/page-<page_no>-fetch-<fetch_id>.json`` as fetches.
+
+    Spark skips files of zero bytes, so an empty download is not listed among the unreadable ones.
+    """
     texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
     path = F.col("_metadata.file_path")
     checked = F.when(path.rlike(_PAGE_FILE), path).otherwise(F.raise_error(F.concat(F.lit("Misnamed page: "), path)))
