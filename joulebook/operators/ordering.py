@@ -85,14 +85,14 @@ def running_totals(
     ``wanted`` picks rows by their measures and totals, such as the row at which a count reaches half. It is first
     put to whole blocks as if each were one row, so that most rows need not be shuffled again.
     """
-    if blocks.rdd.getNumPartitions() > 1:
+    if blocks.where(f"{BLOCK} > 0").isEmpty():
+        # A lone block has nothing before it.
+        rows = _accumulate(blocks, [*keys, BLOCK], order, measures)
+    else:
         sums = blocks.groupBy(*keys, BLOCK).agg(F.max(order).alias(order), *(F.sum(m).alias(m) for m in measures))
         outline = _accumulate(sums, keys, order, measures)
         outline = materialize(outline if wanted is None else outline.where(wanted))
         rows = _carry_over(blocks, outline, keys, order, measures)
-    else:
-        # Spark found the rows few enough for one task.
-        rows = _accumulate(blocks, keys, order, measures)
     return (rows if wanted is None else rows.where(wanted)).drop(BLOCK)
 
 
