@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from joulebook.functions.aggregates import row_count
 from joulebook.sources.workspace import materialize
@@ -24,11 +25,21 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for a generous estimate of the memory that a value takes."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"{_FIELD_BYTES}L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, ArrayType):
+        elements = f"aggregate({value}, 0L, (total, item) -> total + {_bytes_of('item', kind.elementType)})"
+        return f"{_FIELD_BYTES}L + coalesce({elements}, 0)"
+    fields = kind.fields if isinstance(kind, StructType) else []
+    return " + ".join([f"{_FIELD_BYTES}L", *(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in fields)])
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of scalar columns against ``spark.joulebook.broadcastLimitBytes``. This reads the table."""
+    """Measure a table against ``spark.joulebook.broadcastLimitBytes``. This reads the table."""
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{_FIELD_BYTES * len(table.columns)}L", *texts])
+    row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in table.schema)
     return (table.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= limit
 
 
@@ -46,6 +57,11 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: S
     table = materialize(table)
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, "left")
+    return salted_look_up(rows, table, keys, spread_by)
+
+
+def salted_look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """``look_up`` for a table that grows with the data. The keys of ``rows`` are read twice, first to count them."""
     hot = broadcast_if_small(_hot_keys(rows, keys))
     slices = F.coalesce("_slices", F.lit(1))
     salted = join_on(rows, hot, keys, "left").withColumn("_salt", F.pmod(F.hash(*spread_by), slices))

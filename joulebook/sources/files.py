@@ -22,6 +22,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, which names its file system."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     system, location = _resolve(spark, folder)
@@ -34,16 +46,21 @@ def signature(spark: SparkSession, paths: Sequence[str]) -> int | None:
     return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small UTF-8 file, such as a model's coefficients or a marker."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file."""
     system, location = _resolve(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small UTF-8 file, such as a model's coefficients or a marker."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read one small UTF-8 file."""
     system, location = _resolve(spark, path)
