@@ -1,0 +1,69 @@
+"""Run this package's Python code on the executors, in Arrow batches."""
+
+import io
+import zipfile
+from collections.abc import Callable, Iterator
+from pathlib import Path
+from weakref import WeakSet
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType, StructType
+
+import joulebook
+from joulebook.sources import files
+from joulebook.sources.workspace import new_folder
+
+type Batches = Iterator[pa.RecordBatch]
+
+_SLICE_ROWS = 256
+_supplied_contexts = WeakSet()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to present and future executors, so that it need not be installed there."""
+    context, package = spark.sparkContext, Path(joulebook.__file__).parent
+    # A package that is no folder came from an archive given to spark-submit, which the executors have too.
+    if context in _supplied_contexts or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        for source in package.rglob("*.py"):
+            archive.write(source, source.relative_to(package.parent))
+    path = f"{new_folder(spark, package.name)}.zip"
+    files.write_bytes(spark, path, content.getvalue())
+    context.addPyFile(files.uri(spark, path))
+    _supplied_contexts.add(context)
+
+
+def per_row(spark: SparkSession, function: Callable, result_type: str) -> Callable[..., Column]:
+    """Make a column function of a Python function. Only a few rows of a batch are Python objects at a time."""
+    ship_package(spark)
+    spark_type = DataType.fromDDL(result_type)
+    arrow_type = to_arrow_type(spark_type)
+
+    def on_batch(*columns: pa.Array) -> pa.Array:
+        results = [pa.array([], arrow_type)]
+        for start in range(0, len(columns[0]), _SLICE_ROWS):
+            values = (column.slice(start, _SLICE_ROWS).to_pylist() for column in columns)
+            results.append(pa.array(list(map(function, *values)), arrow_type))
+        return pa.concat_arrays(results)
+
+    return F.arrow_udf(on_batch, spark_type)
+
+
+def per_partition(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` with a function of this package."""
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
+def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a binary array laid end to end, and the offsets at which its values start and end."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
