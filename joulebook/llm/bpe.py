@@ -21,7 +21,7 @@ from tokenizers import Regex, normalizers
 
 from joulebook.llm.frames import text_of, unwrap, wrap
 from joulebook.llm.vocabularies import ID_BYTES, ID_TYPE, read_tokenizer
-from joulebook.llm.workers import flat_bytes, per_row
+from joulebook.workers import flat_bytes, per_row
 
 # Pieces, which are encoded apart: contractions, then runs of letters, numbers, other marks or white space.
 PIECES = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from joulebook.llm.workers import Batches, per_partition
+from joulebook.workers import Batches, per_partition
 from joulebook.operators.joins import salted_look_up
 from joulebook.sources.workspace import store
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from joulebook.llm.frames import text_of
 from joulebook.llm.html_trees import FLOW_TAGS, Layout, align, parse_page, read_layout
-from joulebook.llm.workers import per_row
+from joulebook.workers import per_row
 from joulebook.operators.joins import look_up
 from joulebook.sources.workspace import store
 

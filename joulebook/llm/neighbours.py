@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from joulebook.llm.workers import Batches, per_partition, ship_package
+from joulebook.workers import Batches, per_partition, ship_package
 from joulebook.operators.joins import look_up
 from joulebook.sources.workspace import store
 

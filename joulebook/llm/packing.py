@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from joulebook.llm.frames import text_of
 from joulebook.llm.vocabularies import ID_BYTES, read_tokenizer
-from joulebook.llm.workers import Batches, per_partition
+from joulebook.workers import Batches, per_partition
 
 _PIECE_COLUMNS = "start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
 _SEQUENCES_PER_PARTITION = 1 << 32

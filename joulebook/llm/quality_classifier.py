@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joulebook.llm.frames import known_labels, text_of, unwrap, wrap
-from joulebook.llm.workers import per_row, ship_package
+from joulebook.workers import per_row, ship_package
 from joulebook.sources.workspace import store
 
 CHARACTER_NGRAMS = (3, 4, 5)

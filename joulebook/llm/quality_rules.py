@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from joulebook.llm.frames import known_labels, text_of
 from joulebook.llm.isolation_forest import IsolationForest, grow_tree
-from joulebook.llm.workers import per_row
+from joulebook.workers import per_row
 from joulebook.sources.workspace import store
 
 SYMBOLS = b"#*$%&|<>"

@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 from joulebook.functions.numbers import constant
 from joulebook.llm.components import DisjointSets, connected_components
 from joulebook.llm.frames import bytes_of, row_key, unwrap, wrap
-from joulebook.llm.workers import Batches, per_partition, per_row
+from joulebook.workers import Batches, per_partition, per_row
 from joulebook.operators.joins import salted_look_up
 from joulebook.operators.ordering import first_per_key
 from joulebook.sources.workspace import store

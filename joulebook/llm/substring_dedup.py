@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from joulebook.llm.anchors import WORD_BYTES, cut_passages
 from joulebook.llm.collection_bwt import repeated_windows
 from joulebook.llm.frames import bytes_of, row_key
-from joulebook.llm.workers import Batches, flat_bytes, per_partition, per_row
+from joulebook.workers import Batches, flat_bytes, per_partition, per_row
 from joulebook.operators.joins import look_up, salted_look_up
 from joulebook.sources import files
 from joulebook.sources.workspace import shared_folder, store
