@@ -59,11 +59,12 @@ class _Suffixes(NamedTuple):
 
 def _least_shared(records: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The smallest common prefix in each range. The last record is a sentinel, which stands in for empty ranges."""
+    sizes = ends - starts
+    least, longer = records[np.where(sizes > 0, starts, -1)], np.flatnonzero(sizes > 1)
     # Asked from right to left, reduceat spends nothing on the stretches between the ranges.
-    order = np.argsort(starts)[::-1]
-    least = np.empty(len(starts), np.int64)
+    order = np.sort(starts[longer] << 32 | longer)[::-1] & 0xFFFFFFFF
     least[order] = np.minimum.reduceat(records, np.column_stack([starts[order], ends[order]]).ravel())[::2]
-    return np.where(starts < ends, least, records[-1]) >> _SYMBOL_BITS
+    return (least >> _SYMBOL_BITS).astype(np.int64)
 
 
 class _Extender:
@@ -81,17 +82,17 @@ class _Extender:
         self._counts = np.zeros(SYMBOLS, np.int64)
         self._since, self._waiting = np.full((2, SYMBOLS), -1)
 
-    def watch(self, records: np.ndarray, is_old: np.ndarray, places: np.ndarray, first_suffix: int) -> None:
+    def watch(self, records: np.ndarray, is_new: np.ndarray, places: np.ndarray, first_suffix: int) -> None:
         """Take in a block and its sentinel. At ``places`` stand the inserted suffixes from ``first_suffix`` on."""
         symbols, size = records[:-1].astype(np.uint8), len(records) - 1
         order = np.argsort(symbols, kind="stable")
         bounds = np.append(np.searchsorted(symbols, np.arange(SYMBOLS, dtype=np.uint8), sorter=order), size)
         present = np.flatnonzero(np.diff(bounds))
-        at = np.flatnonzero(~is_old.take(order, mode="wrap"))
+        at = np.flatnonzero(is_new.take(order, mode="wrap"))
         here, suffixes = order[at], first_suffix + np.argsort(symbols[places], kind="stable")
         own = symbols[here].astype(np.intp)
         is_first, is_last = at == bounds[own], at + 1 == bounds[own + 1]
-        previous, following = np.where(is_first, -1, order[at - 1]), np.where(is_last, here, order[(at + 1) % size])
+        previous, following = np.where(is_first, -1, order[at - 1]), order[at + ~is_last]
 
         firsts, lasts = order[bounds[present]], order[bounds[present + 1] - 1]
         starts = np.concatenate([previous, here, np.full(len(present), -1), lasts]) + 1
@@ -135,7 +136,7 @@ def _insert(files: RoundFiles, total: int, new: _Suffixes, symbols: np.ndarray,
             below = successors[followed] - start
             records[below] = new.below[followed] << _SYMBOL_BITS | records[below] % SYMBOLS
             target.write(records[:-1].data)
-            extender.watch(records, is_old, places, inserted.start)
+            extender.watch(records, ~is_old, places, inserted.start)
     return extender
 
 

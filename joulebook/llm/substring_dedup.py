@@ -34,12 +34,12 @@ _ANCHORS_AT_ONCE = 1 << 18
 class RepeatSettings:
     """Repeats have at least ``width`` bytes; the other settings bound a task's work and do not change the result.
 
-    A collection holds about ``collection_bytes``. An anchor with more than ``crowd`` distinct passages, such as one
+    A task takes ``collection_bytes`` at a time. An anchor with more than ``crowd`` distinct passages, such as one
     in a very common line, is split: its passages are dealt out again with each whole window as its own anchor.
     """
 
     width: int = 200
-    collection_bytes: int = 2 << 20
+    collection_bytes: int = 16 << 20
     crowd: int = 2048
 
     def __post_init__(self):
@@ -109,14 +109,36 @@ def _collections(batches: Batches, size: int) -> Iterator[pa.Table]:
         yield held
 
 
+def _contested(collection: pa.Table) -> pa.Table:
+    """Leave out keys with one passage, which has no partner, and keys whose passages all have copies anyway."""
+    _, key, sizes = np.unique(collection["key"].to_numpy(), return_inverse=True, return_counts=True)
+    return collection.filter(((sizes > 1) & (np.bincount(key, collection["count"].to_numpy() == 1) > 0))[key])
+
+
+def _trimmed(passages: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Cut off windows at either end that a longer anchor shows to be unique. Returns rows, starts and what is left."""
+    data, offsets = flat_bytes(passages)
+    parts = cut_passages(data, offsets, width, max(width - width // 10, WORD_BYTES))
+    _, key, counts = np.unique(parts.keys, return_inverse=True, return_counts=True)
+    shared = np.flatnonzero(parts.recurs | (counts[key] > 1))
+    rows, firsts, sizes = np.unique(parts.rows[shared], return_index=True, return_counts=True)
+    starts, ends = parts.starts[shared[firsts]], (parts.starts + parts.sizes)[shared[firsts + sizes - 1]]
+    left = (data[start:end].tobytes() for start, end in zip(offsets[rows] + starts, offsets[rows] + ends, strict=True))
+    return rows, starts, pa.array(left, pa.binary())
+
+
 def _mark_repeats(batches: Batches, settings: RepeatSettings, folder_uri: str) -> Batches:
-    for collection in _collections(batches, settings.collection_bytes):
-        data, offsets = flat_bytes(collection["data"].combine_chunks())
+    for collection in map(_contested, _collections(batches, settings.collection_bytes)):
+        rows, starts, strings = _trimmed(collection["data"].combine_chunks(), settings.width)
+        if not len(rows):
+            continue
+        data, offsets = flat_bytes(strings)
         repeated = repeated_windows(data, offsets, settings.width, folder_uri)
         firsts, ends = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
-        rows = np.searchsorted(offsets, firsts, side="right") - 1
-        spans = {"start": firsts - offsets[rows], "end": ends - offsets[rows] + settings.width - 1}
-        owners = collection["owner"].combine_chunks().take(rows)
+        string = np.searchsorted(offsets, firsts, side="right") - 1
+        shift = starts[string] - offsets[string]
+        spans = {"start": firsts + shift, "end": ends + shift + settings.width - 1}
+        owners = collection["owner"].combine_chunks().take(rows[string])
         yield pa.record_batch({"owner": owners} | {name: values.astype(np.int32) for name, values in spans.items()})
 
 
@@ -148,7 +170,7 @@ def _repeated_spans(texts: DataFrame, anchor_bytes: int, settings: RepeatSetting
             found = found.unionByName(_repeated_spans(store(crowded, "crowded-passages"), settings.width, settings))
             distinct = distinct.where("crowd IS NULL")
 
-    dealt = distinct.select("key", "data").repartition("key").sortWithinPartitions("key")
+    dealt = distinct.select("key", "data", "count").repartition("key").sortWithinPartitions("key")
     mark = partial(_mark_repeats, settings=settings, folder_uri=files.uri(spark, shared_folder(spark)))
     marked = per_partition(dealt.withColumn("owner", _digest("data")), mark, "owner binary, start int, end int")
     by_passage = store(_gathered(found.unionByName(marked)).toDF("digest", "spans"), "passage-repeats")
