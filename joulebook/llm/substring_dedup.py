@@ -1,9 +1,11 @@
 """Remove every long byte string that occurs twice in a corpus (Lee and others, 2022), by suffix order.
 
 A corpus is too large, and its documents too long, for one column-wise transform. Spark therefore cuts it into short
-passages and deals them out by anchor, so that all occurrences of a string meet in one small collection. A passage
-whose anchor is unique cannot hold a repeat and stays behind; identical passages travel once, with their count.
-Tasks build the transform of each collection, and the repeats are read from its common prefixes.
+passages and deals them out by anchor, so that all occurrences of a string meet in one small collection. Tasks build
+the transform of each collection, and the repeats are read from its common prefixes.
+
+The transform is costly, so only passages whose result is open are sent to it. One whose anchor is unique cannot hold
+a repeat. Identical passages, told by a 128-bit digest, repeat in full and are sent once, as a partner for others.
 """
 
 from collections.abc import Iterator
@@ -17,12 +19,14 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from xxhash import xxh3_128_digest
 
 from joulebook.llm.anchors import WORD_BYTES, cut_passages
 from joulebook.llm.collection_bwt import repeated_windows
 from joulebook.llm.frames import bytes_of, row_key
 from joulebook.workers import Batches, flat_bytes, per_partition, per_row
-from joulebook.operators.joins import look_up, salted_look_up
+from joulebook.operators.joins import salted_look_up
+from joulebook.operators.ordering import first_per_key
 from joulebook.sources import files
 from joulebook.sources.workspace import shared_folder, store
 
@@ -39,7 +43,7 @@ class RepeatSettings:
     """
 
     width: int = 200
-    collection_bytes: int = 16 << 20
+    collection_bytes: int = 8 << 20
     crowd: int = 2048
 
     def __post_init__(self):
@@ -62,28 +66,34 @@ def _slices(table: pa.Table | pa.RecordBatch, size: int, starts: np.ndarray) ->
 def _list_passages(batches: Batches, width: int, anchor_bytes: int) -> Batches:
     for batch in batches:
         for part in _slices(batch, _ANCHORS_AT_ONCE * min(width - anchor_bytes + 1, 16), np.arange(len(batch))):
-            found = cut_passages(*flat_bytes(part["data"]), width, anchor_bytes)
+            data, offsets = flat_bytes(part["data"])
+            found = cut_passages(data, offsets, width, anchor_bytes)
             _, firsts, key, counts = np.unique(found.keys, return_index=True, return_inverse=True, return_counts=True)
+            passages = _stretches(data.tobytes(), (offsets[found.rows] + found.starts).tolist(), found.sizes.tolist())
             columns = {
                 "owner": part["owner"].take(found.rows),
                 "start": found.starts.astype(np.int32),
                 "size": found.sizes.astype(np.int32),
                 "key": found.keys,
+                "digest": pa.array(list(map(xxh3_128_digest, passages)), pa.binary()),
                 "shared": found.recurs | (counts[key] > 1),
                 "first": firsts[key] == np.arange(len(key)),
             }
             yield pa.record_batch(columns)
 
 
+def _stretches(data: bytes, starts: list[int], sizes: list[int]) -> list[bytes]:
+    return [data[start : start + size] for start, size in zip(starts, sizes, strict=True)]
+
+
 def _shared_passages(texts: DataFrame, width: int, anchor_bytes: int) -> DataFrame:
-    """For each ``owner``, the ``places`` of its passages whose key occurs more than once."""
-    schema = _with_owner(texts, "start int, size int, key long, shared boolean, first boolean")
+    """The ``owner``, ``start``, ``size``, ``key`` and ``digest`` of the passages whose key occurs more than once."""
+    schema = _with_owner(texts, "start int, size int, key long, digest binary, shared boolean, first boolean")
     listed = per_partition(texts, partial(_list_passages, width=width, anchor_bytes=anchor_bytes), schema)
     # One passage per key speaks for its batch. The others already know that they are shared, and are scattered.
     meeting = F.when(F.col("first"), 0).otherwise(F.hash("owner", "start"))
     counted = listed.withColumn("met", F.count("*").over(Window.partitionBy("key", meeting)))
-    shared = counted.where("shared OR met > 1")
-    return shared.groupBy("owner").agg(F.sort_array(F.collect_set(F.struct("start", "size", "key"))).alias("places"))
+    return counted.where("shared OR met > 1").drop("shared", "first", "met")
 
 
 def _packed(texts: DataFrame) -> DataFrame:
@@ -92,9 +102,21 @@ def _packed(texts: DataFrame) -> DataFrame:
     return texts.select("owner", compress("data").alias("packed"))
 
 
-def _take_passages(packed: bytes, starts: list[int], sizes: list[int]) -> list[bytes]:
-    data = zstandard.decompress(packed)
-    return [data[start : start + size] for start, size in zip(starts, sizes, strict=True)]
+def _open_passages(texts: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Fetch the ``data`` of the distinct passages of every key that has one without a copy; ``crowd`` counts them."""
+    keys = distinct.groupBy("key").agg(F.count("*").alias("crowd"), F.min("copies").alias("fewest"))
+    wanted = salted_look_up(distinct, keys.where("fewest = 1"), ["key"], ["digest"])
+    wanted = wanted.where("crowd IS NOT NULL").groupBy("place.owner")
+    wanted = wanted.agg(F.collect_list(F.struct("place.start", "size", "key", "digest", "crowd")).alias("places"))
+    sources = first_per_key(_packed(texts).join(wanted.hint("merge"), "owner"), ["owner"], ["owner"])
+    take = per_row(texts.sparkSession, _unpacked_stretches, "array<binary>")
+    taken = sources.withColumn("data", take("packed", "places.start", "places.size"))
+    passages = taken.select(F.inline(F.arrays_zip("places", "data")))
+    return passages.select("places.key", "places.crowd", F.col("places.digest").alias("owner"), "data")
+
+
+def _unpacked_stretches(packed: bytes, starts: list[int], sizes: list[int]) -> list[bytes]:
+    return _stretches(zstandard.decompress(packed), starts, sizes)
 
 
 def _collections(batches: Batches, size: int) -> Iterator[pa.Table]:
@@ -109,12 +131,6 @@ def _collections(batches: Batches, size: int) -> Iterator[pa.Table]:
         yield held
 
 
-def _contested(collection: pa.Table) -> pa.Table:
-    """Leave out keys with one passage, which has no partner, and keys whose passages all have copies anyway."""
-    _, key, sizes = np.unique(collection["key"].to_numpy(), return_inverse=True, return_counts=True)
-    return collection.filter(((sizes > 1) & (np.bincount(key, collection["count"].to_numpy() == 1) > 0))[key])
-
-
 def _trimmed(passages: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Cut off windows at either end that a longer anchor shows to be unique. Returns rows, starts and what is left."""
     data, offsets = flat_bytes(passages)
@@ -123,12 +139,12 @@ def _trimmed(passages: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, pa
     shared = np.flatnonzero(parts.recurs | (counts[key] > 1))
     rows, firsts, sizes = np.unique(parts.rows[shared], return_index=True, return_counts=True)
     starts, ends = parts.starts[shared[firsts]], (parts.starts + parts.sizes)[shared[firsts + sizes - 1]]
-    left = (data[start:end].tobytes() for start, end in zip(offsets[rows] + starts, offsets[rows] + ends, strict=True))
+    left = _stretches(data.tobytes(), (offsets[rows] + starts).tolist(), (ends - starts).tolist())
     return rows, starts, pa.array(left, pa.binary())
 
 
 def _mark_repeats(batches: Batches, settings: RepeatSettings, folder_uri: str) -> Batches:
-    for collection in map(_contested, _collections(batches, settings.collection_bytes)):
+    for collection in _collections(batches, settings.collection_bytes):
         rows, starts, strings = _trimmed(collection["data"].combine_chunks(), settings.width)
         if not len(rows):
             continue
@@ -146,33 +162,23 @@ def _gathered(spans: DataFrame) -> DataFrame:
     return spans.groupBy("owner").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
 
-def _digest(data: str) -> Column:
-    return F.substring(F.unhex(F.sha2(data, 256)), 1, 16)
-
-
 def _repeated_spans(texts: DataFrame, anchor_bytes: int, settings: RepeatSettings) -> DataFrame:
     """Rows of ``owner``, ``start`` and ``end`` that cover the repeats in the ``data`` of the texts. They overlap."""
-    spark = texts.sparkSession
-    wanted = _packed(texts).join(_shared_passages(texts, settings.width, anchor_bytes).hint("merge"), "owner")
-    taken = per_row(spark, _take_passages, "array<binary>")("packed", "places.start", "places.size")
-    passages = wanted.withColumn("data", taken).select("owner", F.inline(F.arrays_zip("places", "data")))
-    passages = passages.select("owner", "places.start", "places.key", "data", _digest("data").alias("digest"))
-    passages = store(passages, "passages")
-
-    distinct = passages.groupBy("key", "data").count()
-    distinct = store(distinct.sortWithinPartitions("key"), "distinct-passages").withColumn("owner", _digest("data"))
-    found = distinct.where("count > 1").select("owner", F.lit(0).alias("start"), F.octet_length("data").alias("end"))
-    if anchor_bytes < settings.width:
-        crowds = distinct.groupBy("key").agg(F.count("*").alias("crowd")).where(F.col("crowd") > settings.crowd)
-        if not (crowds := store(crowds, "crowded-anchors")).isEmpty():
-            distinct = look_up(distinct, crowds, ["key"], ["owner"])
-            crowded = distinct.where("crowd IS NOT NULL").select("owner", "data").repartition("owner")
-            found = found.unionByName(_repeated_spans(store(crowded, "crowded-passages"), settings.width, settings))
-            distinct = distinct.where("crowd IS NULL")
-
-    dealt = distinct.select("key", "data", "count").repartition("key").sortWithinPartitions("key")
+    spark, passages = texts.sparkSession, store(_shared_passages(texts, settings.width, anchor_bytes), "passages")
+    distinct = passages.groupBy("key", "digest", "size")
+    distinct = distinct.agg(F.count("*").alias("copies"), F.min(F.struct("owner", "start")).alias("place"))
+    distinct = store(distinct, "distinct-passages")
+    found = distinct.where("copies > 1").selectExpr("digest AS owner", "0 AS start", "size AS end")
+
+    undecided = store(_open_passages(texts, distinct), "open-passages")
+    crowded = undecided.where(F.col("crowd") > settings.crowd).select("owner", "data")
+    if anchor_bytes < settings.width and not crowded.isEmpty():
+        found = found.unionByName(_repeated_spans(crowded, settings.width, settings))
+        undecided = undecided.where(F.col("crowd") <= settings.crowd)
+
     mark = partial(_mark_repeats, settings=settings, folder_uri=files.uri(spark, shared_folder(spark)))
-    marked = per_partition(dealt.withColumn("owner", _digest("data")), mark, "owner binary, start int, end int")
+    dealt = undecided.repartition("key").sortWithinPartitions("key")
+    marked = per_partition(dealt, mark, "owner binary, start int, end int")
     by_passage = store(_gathered(found.unionByName(marked)).toDF("digest", "spans"), "passage-repeats")
 
     placed = salted_look_up(passages.select("owner", "start", "digest"), by_passage, ["digest"], ["owner", "start"])
