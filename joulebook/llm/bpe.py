@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
 from joulebook.llm.frames import text_of, unwrap, wrap
-from joulebook.llm.vocabularies import ID_BYTES, ID_TYPE, read_tokenizer
+from joulebook.llm.vocabularies import ID_BYTES, ID_TYPE, byte_alphabet, read_tokenizer
 from joulebook.workers import flat_bytes, per_row
 
 # Pieces, which are encoded apart: contractions, then runs of letters, numbers, other marks or white space.
@@ -30,13 +30,6 @@ _CACHED_WORD_LENGTH = 64
 _CACHED_PAIRS = 1 << 18
 
 
-def byte_alphabet() -> dict[int, int]:
-    """The byte that each character of a vocabulary file stands for. Unprintable bytes are written from 256 up."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [byte for byte in range(256) if byte not in printable]
-    return {byte: byte for byte in printable} | dict(enumerate(others, 256))
-
-
 @cache
 def _character_classes() -> dict[str, str]:
     """Letters, numbers and white space as ranges, in the Unicode version of the tokenizers library."""

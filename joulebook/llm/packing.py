@@ -8,8 +8,7 @@ from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import batched, chain, count
+from itertools import batched, count
 from struct import pack
 from typing import NamedTuple
 
@@ -19,17 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
-from tokenizers import Tokenizer
 
 from joulebook.llm.frames import text_of
 from joulebook.llm.vocabularies import ID_BYTES, read_tokenizer
+from joulebook.llm.word_encoder import TextEncoder
 from joulebook.workers import Batches, per_partition
 
 _PIECE_COLUMNS = "start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
 _SEQUENCES_PER_PARTITION = 1 << 32
-_CACHED_WORDS = 1_500_000
-_CACHED_BYTES = 64 << 20
-_TEXTS_AT_ONCE = 32
+_TEXTS_AT_ONCE = 2048
 _PIECES_PER_BATCH = 1024
 
 
@@ -61,37 +58,6 @@ class Piece(NamedTuple):
         return Piece(self.doc, self.start + start, len(ids) // ID_BYTES, ids, self.doc_tokens)
 
 
-class TextEncoder:
-    """Ids from the tokenizers library. A vocabulary that marks word ends is asked about each word only once."""
-
-    def __init__(self, tokenizer_json: str):
-        self._json = tokenizer_json
-        self._words: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._json)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    def _ask(self, texts: Iterable[bytes]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-        return [pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
-
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        if not getattr(self._tokenizer.model, "end_of_word_suffix", None):
-            return self._ask(texts)
-        if len(self._words) >= _CACHED_WORDS or self._cached_bytes >= _CACHED_BYTES:
-            self._words, self._cached_bytes = {}, 0
-        split = [text.split() for text in texts]
-        unknown = list(set(chain.from_iterable(split)).difference(self._words))
-        self._words.update(zip(unknown, ids := self._ask(unknown), strict=True))
-        self._cached_bytes += sum(map(len, ids))
-        return [b"".join(map(self._words.__getitem__, words)) for words in split]
-
-
 def closest_fill(lengths: Sequence[int], available: Mapping[int, int], room: int) -> Counter:
     """How many of each of the ascending ``lengths`` to take so that their sum comes closest to ``room``.
 
@@ -199,15 +165,16 @@ def pack_sequences(
     """
     spark = docs.sparkSession
     encoder = spark.sparkContext.broadcast(TextEncoder(read_tokenizer(spark, tokenizer_path)))
-    texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).cast("binary").alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
     schema = StructType([StructField(id_col, texts.schema["id"].dataType), *StructType.fromDDL(_PIECE_COLUMNS)])
     arrow_schema, end = to_arrow_schema(schema), pack("<I", settings.end_id)
 
     def tokenised(batches: Batches) -> Iterator[tuple[object, bytes]]:
         for batch in batches:
             for start in range(0, len(batch), _TEXTS_AT_ONCE):
-                rows = batch.slice(start, _TEXTS_AT_ONCE).to_pydict()
-                yield from zip(rows["id"], (ids + end for ids in encoder.value.encode(rows["text"])), strict=True)
+                rows = batch.slice(start, _TEXTS_AT_ONCE)
+                for doc, ids in zip(rows["id"].to_pylist(), encoder.value.encode(rows["text"]), strict=True):
+                    yield doc, ids + end
 
     def pack_partition(batches: Batches) -> Batches:
         first_id = TaskContext.get().partitionId() * _SEQUENCES_PER_PARTITION
