@@ -4,16 +4,14 @@ Each task merges the links that it holds. A node that several tasks saw then lin
 these links are the next, smaller graph. No task needs more than its share of even the largest component.
 """
 
-from itertools import count
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from joulebook.workers import Batches, per_partition
 from joulebook.operators.joins import salted_look_up
 from joulebook.sources.workspace import store
+from joulebook.workers import Batches, in_tables, per_partition
 
 _LINKS_AT_ONCE = 1 << 20
 
@@ -45,42 +43,32 @@ class DisjointSets:
         return self._parent
 
 
-def _merge(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    a, b, rank_a, rank_b = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
-    nodes, first, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
-    by_rank = np.argsort(np.concatenate([rank_a, rank_b])[first], kind="stable")
-    sets = DisjointSets(len(nodes))
-    sets.link(*np.argsort(by_rank)[ends].reshape(2, -1))
-    return pa.record_batch({"node": nodes[by_rank], "root": nodes[by_rank][sets.roots()]})
-
-
 def _local_roots(batches: Batches) -> Batches:
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= _LINKS_AT_ONCE:
-            yield _merge(held)
-            held = []
-    if held:
-        yield _merge(held)
+    for links in in_tables(batches, _LINKS_AT_ONCE):
+        a, b, rank_a, rank_b = (column.to_numpy() for column in links.columns)
+        nodes, first, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
+        by_rank = np.argsort(np.concatenate([rank_a, rank_b])[first], kind="stable")
+        sets = DisjointSets(len(nodes))
+        sets.link(*np.argsort(by_rank)[ends].reshape(2, -1))
+        yield pa.record_batch({"node": nodes[by_rank], "root": nodes[by_rank][sets.roots()]})
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the ends of the links ``(a, b)``: each ``node`` with a ``root`` that its whole component shares.
 
-    Nodes are ranked at random in each round, so even a chain takes a number of rounds that is logarithmic.
+    Nodes are ranked by a hash and the lowest becomes the root, so even a chain takes few rounds. The links are
+    first scattered, which splits any hub. After that a node with many links has a low rank, and links meet at
+    their other end.
     """
-    levels = []
-    for level in count():
-        ranked = links.select("a", "b", *(F.xxhash64(end, F.lit(level)).alias(f"rank_{end}") for end in "ab"))
-        local = per_partition(ranked.repartition(F.greatest("rank_a", "rank_b")), _local_roots, "node long, root long")
-        merged = store(local.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots")), "components")
-        levels.append(merged.select("node", F.col("roots")[0].alias("root")))
-        links = merged.where("size(roots) > 1").select(F.col("roots")[0].alias("a"), F.explode("roots").alias("b"))
-        links = links.where("a != b")
-        if links.isEmpty():
-            break
-        links = links.distinct()
+    levels, meeting = [], F.hash("a", "b")
+    while not levels or not links.isEmpty():
+        ranked = links.select("a", "b", *(F.xxhash64(end).alias(f"rank_{end}") for end in "ab"))
+        local = per_partition(ranked.repartition(meeting), _local_roots, "node long, root long")
+        merged = local.groupBy("node").agg(F.min_by("root", F.xxhash64("root")), F.collect_set("root"))
+        merged = store(merged.toDF("node", "root", "roots"), "components")
+        levels.append(merged.select("node", "root"))
+        links = merged.selectExpr("root AS a", "explode(roots) AS b").where("a != b").distinct()
+        meeting = F.greatest("rank_a", "rank_b")
 
     labels = levels.pop()
     for finer in reversed(levels):
