@@ -1,7 +1,8 @@
 """Row-by-row arithmetic, banding and formatting."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from zlib import crc32
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,13 +13,22 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def number_for(label: Column, numbers: Mapping[str, float]) -> Column:
+    """The number of a label, or null. Spark searches a map entry by entry, so the labels are hashed into small ones."""
+    buckets = [{} for _ in range(len(numbers) // 4 + 1)]
+    for name, number in numbers.items():
+        buckets[crc32(name.encode()) % len(buckets)][name] = number
+    bucket = (F.crc32(label) % len(buckets)).cast("int")
+    return F.try_element_at(F.get(constant(buckets, "array<map<string, double>>"), bucket), label)
+
+
 def band(value: Column, cuts: Sequence[float]) -> Column:
     """One plus the number of cuts strictly below the value, so a cut belongs to the lower band."""
     return sum(((value > cut).cast("int") for cut in cuts), F.when(value.isNotNull(), 1))
 
 
 def level_number(value: Column, levels: Sequence[str]) -> Column:
-    """The place of a label in a given order, from 1; null for a label that is not listed."""
+    """The place of a label in a short list, from 1; null for a label that is not listed."""
     return F.nullif(F.array_position(constant(list(levels), "array<string>"), value), F.lit(0)).cast("int")
 
 

@@ -6,12 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from joulebook.functions.numbers import constant, level_number
+from joulebook.functions.numbers import number_for
+from joulebook.operators.joins import look_up
+from joulebook.operators.ordering import number_rows
 from joulebook.schema import PREDICTORS, TYPE
 
-# Each type widens every model by a column. Cleaning lumps rare types, which leaves a few dozen.
-MAX_TYPES = 4096
-
 
 @dataclass(frozen=True)
 class Design:
@@ -25,15 +24,12 @@ class Design:
 
     @classmethod
     def of_types(cls, types: Iterable[str], predictors: Sequence[str] = PREDICTORS) -> "Design":
-        levels = sorted(set(types)) if TYPE in predictors else []
-        if len(levels) > MAX_TYPES:
-            raise ValueError(f"More than {MAX_TYPES} property types; lump the rare ones before fitting")
-        return cls(tuple(levels), tuple(predictors))
+        return cls(tuple(sorted(set(types))) if TYPE in predictors else (), tuple(predictors))
 
     @classmethod
     def learn(cls, rows: DataFrame) -> "Design":
         """The design of rows that have no null predictor."""
-        return cls.of_types(row[0] for row in rows.select(TYPE).distinct().limit(MAX_TYPES + 1).collect())
+        return cls.of_types(row[0] for row in rows.select(TYPE).distinct().collect())
 
     @property
     def indicators(self) -> list[str]:
@@ -46,18 +42,24 @@ class Design:
 
     def knows_type(self) -> Column:
         """Whether a row's type was seen in fitting."""
-        return level_number(F.col(TYPE), self.types).isNotNull()
+        return number_for(F.col(TYPE), dict.fromkeys(self.types, 1.0)).isNotNull()
 
-    def entries(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The design matrix in sparse form: ``column_no``, ``column_name`` and ``amount`` of each non-zero value."""
-        columns = self.columns
 
-        def entry(name: str) -> Column:
-            if name != TYPE:
-                return F.expr(f"named_struct('column_no', {columns.index(name) + 1}, 'amount', double({name}))")
-            place = level_number(F.col(TYPE), self.types[1:]) + self.predictors.index(TYPE)
-            return F.struct(place.alias("column_no"), F.lit(1.0).alias("amount"))
+def design_entries(train: DataFrame, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The sparse design matrix of ``rows``: ``column_no``, ``column_name`` and ``amount`` of each non-zero value.
 
-        values = rows.select(*keep, F.inline(F.array(*map(entry, self.predictors))))
-        named = F.try_element_at(constant(columns, "array<string>"), "column_no")
-        return values.where("column_no IS NOT NULL AND amount != 0").withColumn("column_name", named)
+    The types of ``train`` are numbered and looked up as a table, so there may be any number of them.
+    """
+    types = number_rows(train.select(TYPE).distinct(), [TYPE], "_type_no").where("_type_no > 1")
+    n_indicators, type_place = types.count(), PREDICTORS.index(TYPE)
+
+    def entry(place: int, name: str) -> str:
+        if name == TYPE:
+            return f"int(_type_no + {place - 1}), '{TYPE}' || {TYPE}, 1D"
+        return f"{place + (n_indicators if place > type_place else 1)}, '{name}', double({name})"
+
+    entries = ", ".join(entry(*numbered) for numbered in enumerate(PREDICTORS))
+    values = look_up(rows, types, [TYPE], spread_by=keep).selectExpr(
+        *keep, f"stack({len(PREDICTORS)}, {entries}) AS (column_no, column_name, amount)"
+    )
+    return values.where("column_no IS NOT NULL AND amount != 0")

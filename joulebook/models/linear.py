@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joulebook.functions.numbers import constant
+from joulebook.functions.numbers import number_for
 from joulebook.models.design import Design
 from joulebook.operators.evaluation import error_metrics, with_fold_summary
 from joulebook.operators.moments import Moments, measure
@@ -42,7 +42,7 @@ class LinearModel:
         effects = {level: self.coefficients.get(TYPE + level, 0.0) for level in self.design.types[1:]}
         if not effects:
             return value
-        return value + F.coalesce(F.try_element_at(constant(effects, "map<string, double>"), TYPE), F.lit(0.0))
+        return value + F.coalesce(number_for(F.col(TYPE), effects), F.lit(0.0))
 
     def predict(self, rows: DataFrame, name: str = "predicted") -> DataFrame:
         return rows.withColumn(name, self.equation())
@@ -86,33 +86,50 @@ def solve(moments: Moments, predictors: Sequence[str] = PREDICTORS, label: str =
     if not moments.n_rows:
         return LinearModel(design, None, {})
 
-    means, scatter = _design_moments(moments, design, label)
-    kept, weights = _eliminate_in_order(scatter)
-    columns = design.columns
-    coefficients = {columns[place]: float(weight) for place, weight in zip(kept, weights, strict=True)}
-    return LinearModel(design, float(means[-1] - means[kept] @ weights), coefficients)
-
-
-def _design_moments(moments: Moments, design: Design, label: str) -> tuple[np.ndarray, np.ndarray]:
-    """Means and scatter matrix of the design columns followed by the label."""
-    mean = moments.pooled_mean()
-    of_type = [moments.where(moments.keys[TYPE] == level) for level in design.types[1:]]
-    counts = np.array([cells.n_rows for cells in of_type], dtype=float)
-    mixed = np.array([cells.count @ (cells.mean - mean) for cells in of_type]).reshape(len(counts), len(mean))
-    shares = counts / moments.n_rows
-    scatter = np.block([[moments.pooled_scatter(), mixed.T], [mixed, np.diag(counts) - np.outer(counts, shares)]])
+    numeric = [name for name in predictors if name != TYPE]
+    used = [moments.columns.index(name) for name in (*numeric, label)]
+    total = moments.pooled_scatter()[np.ix_(used, used)]
+    floors = ALIAS_TOLERANCE * np.diag(total)
+    types = moments.merged(TYPE, moments.keys[TYPE] if TYPE in predictors else np.zeros(len(moments.count)))
+    n_leading = predictors.index(TYPE) if TYPE in predictors else 0
+    leading = [place for place in eliminate_in_order(total, floors)[0] if place < n_leading]
+    floors[:n_leading] = [0 if place in leading else np.inf for place in range(n_leading)]
+
+    # An indicator gives its type an intercept of its own, so the slopes are those within the types.
+    groups = types.merged("indicator", _own_intercepts(types, [used[place] for place in leading]))
+    kept, slopes = eliminate_in_order(groups.scatter.sum(axis=0)[np.ix_(used, used)], floors)
+    intercepts = groups.mean[:, used[-1]] - groups.mean[:, used][:, kept] @ slopes
+    names = [numeric[place] for place in kept] + [TYPE + design.types[place] for place in groups.keys["indicator"][1:]]
+    found = dict(zip(names, [*slopes, *(intercepts[1:] - intercepts[0])], strict=True))
+    coefficients = {name: float(found[name]) for name in design.columns if name in found}
+    return LinearModel(design, float(intercepts[0]), coefficients)
+
+
+def _own_intercepts(types: Moments, earlier: Sequence[int]) -> np.ndarray:
+    """For each type its place, or 0 if it shares the first type's intercept because its indicator is aliased.
+
+    Each indicator parts one type from the rest. What the ``earlier`` columns explain of it follows from the two
+    groups' means, so no matrix over the types is needed.
+    """
+    scatter, offsets = types.pooled_scatter()[np.ix_(earlier, earlier)], (types.mean - types.pooled_mean())[:, earlier]
+    places, n_rest, rest_sum = np.zeros(len(types.count), int), types.n_rows, np.zeros(len(earlier))
+    for place, n in enumerate(types.count[1:].tolist(), 1):
+        variance, shared = n * (n_rest - n) / n_rest, n * (offsets[place] - rest_sum / n_rest)
+        if variance - shared @ np.linalg.solve(scatter, shared) >= ALIAS_TOLERANCE * n * (1 - n / types.n_rows):
+            places[place], n_rest, rest_sum = place, n_rest - n, rest_sum - n * offsets[place]
+            scatter = scatter - np.outer(shared, shared) / variance
+    return places
 
-    places = {name: place for place, name in enumerate([*moments.columns, *design.indicators])}
-    order = [places[name] for name in (*design.columns, label)]
-    return np.concatenate([mean, shares])[order], scatter[np.ix_(order, order)]
 
+def eliminate_in_order(scatter: np.ndarray, floors: np.ndarray) -> tuple[list[int], np.ndarray]:
+    """Solve normal equations whose last column is the label. Returns the places and weights of the columns kept.
 
-def _eliminate_in_order(scatter: np.ndarray) -> tuple[list[int], np.ndarray]:
-    """Solve the normal equations column by column. Each pivot is the variance that earlier columns left over."""
+    Each pivot is the variance that earlier columns left over; a column whose pivot is below its floor is dropped.
+    """
     rest, kept = scatter.copy(), []
     for place in range(len(scatter) - 1):
         pivot, later = rest[place, place], slice(place + 1, None)
-        if pivot > 0 and pivot >= ALIAS_TOLERANCE * scatter[place, place]:
+        if pivot > 0 and pivot >= floors[place]:
             kept.append(place)
             rest[later, later] -= np.outer(rest[later, place], rest[place, later]) / pivot
     return kept, np.linalg.solve(np.triu(rest[np.ix_(kept, kept)]), rest[kept, -1])

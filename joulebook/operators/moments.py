@@ -1,20 +1,24 @@
 """Counts, means and cross-products: all that correlations and least squares need to know about the rows.
 
-One aggregation reduces the rows to a bounded number of *cells*. Any set of cells can then be pooled, so every
-pair of columns or every cross-validation fold is served by that single pass.
+One aggregation reduces the rows to *cells*, about as many as a model has coefficients. Any set of cells can then be
+pooled, so every pair of columns or every cross-validation fold is served by that single pass. Products are taken of
+deviations from the mean, never of raw values, so a column may vary ever so little beside its size.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from joulebook.schema import YEARLY_COLUMNS
+from joulebook.workers import Batches, flat_bytes, in_tables, per_partition
 
-MAX_CELLS = 50_000
+_STATISTICS = "_statistics"
+_ROWS_AT_ONCE = 1 << 18
+_CELLS_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -30,7 +34,7 @@ class Moments:
     scatter: np.ndarray
 
     def where(self, chosen: np.ndarray) -> "Moments":
-        """The cells picked by a boolean mask."""
+        """The cells picked by a boolean mask or by their places."""
         keys = {name: values[chosen] for name, values in self.keys.items()}
         arrays = (self.count, self.mean, self.low, self.high, self.scatter)
         return Moments(self.columns, keys, *(array[chosen] for array in arrays))
@@ -56,63 +60,77 @@ class Moments:
         offsets = self.mean - self.pooled_mean()
         return self.scatter.sum(axis=0) + np.einsum("c,ci,cj->ij", self.count, offsets, offsets)
 
+    def merged(self, name: str, groups: np.ndarray) -> "Moments":
+        """Pool the cells that are in the same group. The groups, sorted, become the only key."""
+        order = np.argsort(groups, kind="stable")
+        cells = self.where(order)
+        values, starts, sizes = np.unique(groups[order], return_index=True, return_counts=True)
+        count = np.add.reduceat(cells.count, starts)
+        low, high = np.minimum.reduceat(cells.low, starts), np.maximum.reduceat(cells.high, starts)
+        mean = np.where(low < high, np.add.reduceat(cells.count[:, None] * cells.mean, starts) / count[:, None], low)
+        offsets = cells.mean - mean.repeat(sizes, axis=0)
+        scatter = np.add.reduceat(cells.scatter + np.einsum("c,ci,cj->cij", cells.count, offsets, offsets), starts)
+        return Moments(self.columns, {name: values}, count, mean, low, high, scatter)
+
 
 def measure(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> Moments:
     """The moments of numeric columns, in cells that never mix different ``keys`` or different patterns of nulls.
 
-    The year and its weather normally split the cells too, instead of being summed. That halves the work per row
-    and keeps the exact linear dependence among them free of rounding. Where they take too many values for that,
-    they are summed like the rest.
+    Each task reduces its rows with one matrix product per cell, and the cells of all tasks are then pooled. Spark's
+    own covariance aggregate is many times slower once there are dozens of them.
     """
-    yearly = [name for name in columns if name in YEARLY_COLUMNS]
-    for grouped in (yearly, []):
-        summed = [name for name in columns if name not in grouped]
-        cells = _cells(rows, keys, grouped, summed).limit(MAX_CELLS + 1).collect()
-        if len(cells) <= MAX_CELLS:
-            return _centre(cells, tuple(columns), keys, summed)
-    raise ValueError(f"More than {MAX_CELLS} combinations of {', '.join(keys) or 'nulls'}; lump rare values first")
-
-
-def _cells(rows: DataFrame, keys: Sequence[str], grouped: Sequence[str], summed: Sequence[str]) -> DataFrame:
-    def array(name: str, terms: Sequence[str]):
-        return F.expr(f"CAST(array({', '.join(terms)}) AS array<double>) AS {name}")
-
-    def extremes(function: str) -> list[str]:
-        return [f"{function}(`{name}`)" for name in summed] + [f"`{name}`" for name in grouped]
-
-    numbers = rows.select(*keys, *(F.expr(f"double(`{name}`) AS `{name}`") for name in (*summed, *grouped)))
-    nulls = " + ".join(["0L", *(f"if(`{name}` IS NULL, {1 << bit}L, 0L)" for bit, name in enumerate(summed))])
-    return numbers.groupBy(*keys, *grouped, F.expr(f"{nulls} AS _nulls")).agg(
-        F.expr("count(1) AS _n"),
-        array("_sums", [f"sum(`{name}`)" for name in summed]),
-        array("_products", [f"sum(`{a}` * `{b}`)" for a, b in combinations_with_replacement(summed, 2)]),
-        array("_low", extremes("min")),
-        array("_high", extremes("max")),
-    )
-
-
-def _centre(cells: Sequence[Row], columns: tuple[str, ...], keys: Sequence[str], summed: Sequence[str]) -> Moments:
-    """Turn the cells' raw sums into deviations from their own means, and put the columns back in order."""
-
-    def matrix(field: str, width: int) -> np.ndarray:
-        return np.array([cell[field] for cell in cells], dtype=float).reshape(len(cells), width)
-
-    width, n_summed = len(columns), len(summed)
-    first, second = np.triu_indices(n_summed)
-    count = np.array([cell["_n"] for cell in cells], dtype=np.int64)
-    low, high = matrix("_low", width), matrix("_high", width)
-    sums = matrix("_sums", n_summed).astype(np.longdouble)
-    varies = (low < high)[:, :n_summed]
-
-    mean = low.copy()
-    mean[:, :n_summed] = np.where(varies, sums / count[:, None], low[:, :n_summed])
-    centred = matrix("_products", len(first)) - sums[:, first] * sums[:, second] / count[:, None]
-    scatter = np.zeros((len(cells), width, width))
-    scatter[:, first, second] = scatter[:, second, first] = np.where(varies[:, first] & varies[:, second], centred, 0)
-
-    stored = [*summed, *(name for name in columns if name not in summed)]
-    order = [stored.index(name) for name in columns]
-    key_values = {key: np.array([cell[key] for cell in cells], dtype=object) for key in keys}
-    return Moments(
-        columns, key_values, count, mean[:, order], low[:, order], high[:, order], scatter[:, order][:, :, order]
-    )
+    nulls = " + ".join(["0L", *(f"if(`{name}` IS NULL, {1 << bit}L, 0L)" for bit, name in enumerate(columns))])
+    numbers = (f"double(`{name}`) AS _{place}" for place, name in enumerate(columns))
+    values, names = rows.selectExpr(*keys, f"{nulls} AS _nulls", *numbers), [*keys, "_nulls"]
+    schema = values.select(*names, F.lit(b"").alias(_STATISTICS)).schema.toNullable()
+    pool = partial(_pool_cells, names=names, columns=columns)
+
+    def reduce_rows(batches: Batches) -> Batches:
+        return pool(_cells_of(table, names) for table in in_tables(batches, _ROWS_AT_ONCE))
+
+    cells = per_partition(per_partition(values, reduce_rows, schema).repartition(*names), pool, schema).toArrow()
+    return _unpacked(cells.sort_by([(name, "ascending") for name in names]), columns, keys)
+
+
+def _grouped(table: pa.Table, names: Sequence[str]) -> tuple[pa.Table, pa.ListArray]:
+    """The distinct values of the named columns, and the row numbers of each."""
+    numbered = table.select(names).append_column("_row", pa.array(np.arange(len(table))))
+    groups = numbered.group_by(names, use_threads=False).aggregate([("_row", "list")])
+    return groups.select(names), groups["_row_list"].combine_chunks()
+
+
+def _packed(keys: pa.Table, statistics: Sequence[np.ndarray]) -> pa.RecordBatch:
+    cells = keys.append_column(_STATISTICS, pa.array([row.tobytes() for row in statistics]))
+    return cells.combine_chunks().to_batches()[0]
+
+
+def _unpacked(cells: pa.Table, columns: Sequence[str], keys: Sequence[str] = ()) -> Moments:
+    width = len(columns)
+    statistics = flat_bytes(cells[_STATISTICS].combine_chunks())[0].view(float).reshape(-1, 1 + (3 + width) * width)
+    count, rest = statistics[:, 0].astype(np.int64), statistics[:, 1:].reshape(len(cells), 3 + width, width)
+    key_values = {key: np.array(cells[key].to_pylist(), dtype=object) for key in keys}
+    return Moments(tuple(columns), key_values, count, *rest[:, :3].swapaxes(0, 1), rest[:, 3:])
+
+
+def _cells_of(table: pa.Table, names: Sequence[str]) -> pa.RecordBatch:
+    (keys, members), statistics = _grouped(table, names), []
+    values = np.array([column.to_numpy() for column in table.drop_columns(names).columns])
+    for rows in members:
+        own = values.take(rows.values.to_numpy(), axis=1)
+        low, high = own.min(axis=1), own.max(axis=1)
+        mean = np.where(low < high, own.mean(axis=1), low)
+        deviations = np.where((low < high)[:, None], own - mean[:, None], 0)
+        statistics.append(np.concatenate([[len(rows)], mean, low, high, (deviations @ deviations.T).ravel()]))
+    return _packed(keys, statistics)
+
+
+def _pool_cells(batches: Batches, names: Sequence[str], columns: Sequence[str]) -> Batches:
+    pooled = []
+    for table in in_tables(batches, _CELLS_AT_ONCE):
+        table = pa.Table.from_batches([*pooled, *table.to_batches()])
+        keys, members = _grouped(table, names)
+        in_order = _unpacked(table, columns).where(members.flatten().to_numpy())
+        cells = in_order.merged("cell", members.value_parent_indices().to_numpy())
+        fields = [cells.count, cells.mean, cells.low, cells.high, cells.scatter.reshape(len(keys), -1)]
+        pooled = [_packed(keys, np.column_stack(fields))]
+    yield from pooled

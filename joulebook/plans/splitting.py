@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from joulebook.models.design import Design
+from joulebook.models.design import design_entries
 from joulebook.operators import sampling
 from joulebook.operators.sampling import DEFAULT_SEED, TUNING_SAMPLE_SIZE
 from joulebook.plans.inputs import read_holdout, read_modelling_rows
@@ -52,5 +52,5 @@ def assign_folds(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-zero design values of all three sets, with type indicators learned from the training rows only."""
     holdout = read_holdout(spark, data_dir)
-    entries = Design.learn(holdout.train).entries(holdout.all_sets(), keep=["row_id", "set_name"])
+    entries = design_entries(holdout.train, holdout.all_sets(), keep=["row_id", "set_name"])
     return entries.select("row_id", "column_no", "column_name", "set_name", "amount")

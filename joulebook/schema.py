@@ -76,8 +76,6 @@ PANEL_COLUMNS = FILING_COLUMNS | dict.fromkeys(WEATHER, "double")
 PREDICTORS = ("year", TYPE, "year_built", "number_of_buildings", SCORE, AREA, "parking_gfa", "leed_project", *WEATHER)
 NUMERIC_PREDICTORS = tuple(name for name in PREDICTORS if name != TYPE)
 MODEL_COLUMNS = (*PREDICTORS, EUI)
-# Columns that normally take one value per reporting year.
-YEARLY_COLUMNS = ("year", *WEATHER)
 
 MODELLING_YEARS = (2016, 2017, 2018)
 VALIDATION_YEAR = 2019
@@ -97,6 +95,7 @@ TABLES = {
         "min_temp": "double",
     },
     "energy_panel": {"row_id": "bigint"} | PANEL_COLUMNS,
+    "local_panel": {"row_id": "bigint"} | PANEL_COLUMNS,
     "holdout_index": {"row_id": "bigint"},
     "panel_files": {"file_id": "bigint", "csv_text": "string"},
 }

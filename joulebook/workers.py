@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -21,22 +22,24 @@ type Batches = Iterator[pa.RecordBatch]
 
 _SLICE_ROWS = 256
 _supplied_contexts = WeakSet()
+_shipping = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Send this package to present and future executors, so that it need not be installed there."""
     context, package = spark.sparkContext, Path(joulebook.__file__).parent
-    # A package that is no folder came from an archive given to spark-submit, which the executors have too.
-    if context in _supplied_contexts or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
-        for source in package.rglob("*.py"):
-            archive.write(source, source.relative_to(package.parent))
-    path = f"{new_folder(spark, package.name)}.zip"
-    files.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(files.uri(spark, path))
-    _supplied_contexts.add(context)
+    with _shipping:
+        # A package that is no folder came from an archive given to spark-submit, which the executors have too.
+        if context in _supplied_contexts or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+            for source in package.rglob("*.py"):
+                archive.write(source, source.relative_to(package.parent))
+        path = f"{new_folder(spark, package.name)}.zip"
+        files.write_bytes(spark, path, content.getvalue())
+        context.addPyFile(files.uri(spark, path))
+        _supplied_contexts.add(context)
 
 
 def per_row(spark: SparkSession, function: Callable, result_type: str) -> Callable[..., Column]:
@@ -61,6 +64,19 @@ def per_partition(rows: DataFrame, function: Callable[[Batches], Batches], schem
     return rows.mapInArrow(function, schema)
 
 
+def in_tables(batches: Batches, n_rows: int) -> Iterator[pa.Table]:
+    """Gather batches into tables of about ``n_rows`` rows. None is empty."""
+    held, n_held = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_held += len(batch)
+        if n_held >= n_rows:
+            yield pa.Table.from_batches(held)
+            held, n_held = [], 0
+    if n_held:
+        yield pa.Table.from_batches(held)
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a binary array laid end to end, and the offsets at which its values start and end."""
     values = values.cast(pa.large_binary())

@@ -1,13 +1,13 @@
 import numpy as np
 import pytest
 
-from joulebook.models import design
 from joulebook.models.baselines import fit_closed_form
+from joulebook.models.design import design_entries
 from joulebook.models.linear import LinearModel, fit_linear
 from joulebook.operators import evaluation
-from joulebook.schema import EUI, SCORE, TYPE, WEATHER
+from joulebook.schema import AREA, EUI, SCORE, TYPE, WEATHER
 from joulebook.sources.tables import small_table
-from tests.building import column, design_values, frame, panel_rows
+from tests.building import column, design_values, frame, many_rows, panel_rows
 
 
 def aliased(model: LinearModel) -> list[str]:
@@ -85,10 +85,24 @@ def test_a_null_predictor_is_refused(spark, name):
         fit_linear(frame(spark, "energy_panel", rows))
 
 
-def test_too_many_types_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(design, "MAX_TYPES", 2)
-    with pytest.raises(ValueError, match="lump the rare ones"):
-        design.Design.learn(frame(spark, "energy_panel", panel_rows(50)))
+def test_thousands_of_types_are_encoded_and_fitted(spark):
+    score = "pmod(hash(id), 100)"
+    rows = many_rows(
+        spark, 20_000, **{TYPE: "format_string('T%04d', id % 5000)", SCORE: score, EUI: f"id % 5000 / 10 - 2 * {score}"}
+    )
+    effects = {f"{TYPE}T{number:04}": number / 10 for number in range(1, 5000)}
+    assert fit_linear(rows).coefficients == pytest.approx(effects | {SCORE: -2})
+    entries = design_entries(rows, rows.where("row_id = 4321"), ["row_id"]).collect()
+    places = {row.column_name: row.column_no for row in entries}
+    assert (places["year"], places[f"{TYPE}T4321"], places["mean_min_temp"]) == (1, 4322, 5010)
+
+
+def test_shifting_a_predictor_changes_only_the_intercept(spark):
+    rows = [row | {AREA: row[AREA] / 2**16} for row in panel_rows(300)]
+    model = fit_linear(frame(spark, "energy_panel", rows))
+    shifted = fit_linear(frame(spark, "energy_panel", [row | {AREA: row[AREA] + 1e7} for row in rows]))
+    assert shifted.coefficients == pytest.approx(model.coefficients, rel=1e-6)
+    assert shifted.intercept == pytest.approx(model.intercept - 1e7 * model.coefficients[AREA], rel=1e-6)
 
 
 def test_metrics_of_a_worked_example_skip_a_null_prediction(spark):

@@ -69,20 +69,22 @@ def test_sketched_benchmarks_cover_every_type_and_year(spark, awkward_dir):
         assert_within_rank_error(group["eui"], [row.q1, row.median_eui, row.q3])
 
 
-@pytest.mark.parametrize("max_cells", [moments.MAX_CELLS, 5])
-def test_moments_do_not_depend_on_whether_weather_splits_the_cells(spark, monkeypatch, max_cells):
-    monkeypatch.setattr(moments, "MAX_CELLS", max_cells)
+def test_cells_pool_and_merge_to_the_moments_of_their_rows(spark):
     values = np.random.default_rng(1).normal([5, 1000, -2], [1, 80, 3], (60, 3))
-    measured = moments.measure(small_table(spark, values, "a double, cdd double, b double"), ["a", "cdd", "b"])
-    assert len(measured.count) == (60 if max_cells > 60 else 1)
-    assert measured.pooled_mean() == pytest.approx(values.mean(axis=0))
-    assert measured.pooled_scatter() == pytest.approx(np.cov(values.T, ddof=0) * 60)
-
-
-def test_too_many_groups_are_refused_rather_than_fetched(spark, monkeypatch):
-    monkeypatch.setattr(moments, "MAX_CELLS", 5)
-    with pytest.raises(ValueError, match="lump rare values"):
-        moments.measure(spark.range(9).selectExpr("id AS k", "id AS x"), ["x"], ["k"])
+    rows = small_table(spark, [(n % 7, *row) for n, row in enumerate(values)], "k int, a double, cdd double, b double")
+    measured = moments.measure(rows, ["a", "cdd", "b"], ["k"])
+    for cells in (measured, measured.merged("parity", measured.keys["k"] % 2)):
+        assert cells.pooled_mean() == pytest.approx(values.mean(axis=0))
+        assert cells.pooled_scatter() == pytest.approx(np.cov(values.T, ddof=0) * 60)
+
+
+def test_correlation_is_exact_for_a_column_that_varies_little_beside_its_size(spark):
+    ids, offsets = np.arange(1_000_000), {"a": 1e6, "b": 1e7, "c": 1e8}
+    shifted = (f"{offset}D + id % 100 / 10 AS {name}" for name, offset in offsets.items())
+    found = profiling.correlations(spark.range(len(ids)).selectExpr("id % 100 + id % 29 AS y", *shifted))
+    r = dict(found.where("feature_a = 'y'").select("feature_b", "r").collect())
+    for name, offset in offsets.items():
+        assert r[name] == pytest.approx(np.corrcoef(ids % 100 + ids % 29, offset + ids % 100 / 10)[0, 1], abs=1e-9)
 
 
 def test_a_column_with_a_null_is_ranked_only_if_nulls_may_be_skipped(spark):
