@@ -1,21 +1,36 @@
-"""The design columns as trees see them: each number replaced by its bin between candidate thresholds."""
+"""The predictors as trees see them: each number replaced by its bin, and the type by its place among the types."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joulebook.functions.numbers import constant
 from joulebook.models.design import Design
 from joulebook.operators.ordering import in_blocks, running_totals
 from joulebook.operators.reshaping import to_long
-from joulebook.schema import NUMERIC_PREDICTORS, PREDICTORS, TYPE
+from joulebook.schema import NUMERIC_PREDICTORS, TYPE
+from joulebook.workers import ship_package
 
-BINS = {name: f"_bin_{name}" for name in NUMERIC_PREDICTORS}
+# Enough to try every threshold of the efficiency score, which runs from 1 to 100.
+N_BINS = 128
+# A row's *cell* is its bins and its type. Trees number the predictors in this order.
+CELL = np.dtype([("bins", "u1", len(NUMERIC_PREDICTORS)), ("type", "<i4")])
+TYPE_PREDICTOR = len(NUMERIC_PREDICTORS)
+
+
+def cells_to_arrow(cells: np.ndarray) -> pa.Array:
+    """Cells as a binary column."""
+    buffers = [None, pa.py_buffer(cells.tobytes())]
+    return pa.Array.from_buffers(pa.binary(CELL.itemsize), len(cells), buffers).cast(pa.binary())
+
+
+def codes_of(cells: np.ndarray) -> np.ndarray:
+    """Cells as a matrix with a row per predictor."""
+    return np.ascontiguousarray(np.vstack([cells["bins"].T, cells["type"]]))
 
 
 @dataclass(frozen=True)
@@ -26,8 +41,10 @@ class Binning:
     thresholds: dict[str, Sequence[float]]
 
     @classmethod
-    def learn(cls, rows: DataFrame, n_bins: int) -> "Binning":
+    def learn(cls, rows: DataFrame, n_bins: int = N_BINS) -> "Binning":
         """Put thresholds midway between neighbouring values: all of them if few enough, else at exact quantiles."""
+        if not 2 <= n_bins <= 256:
+            raise ValueError("A predictor has from 2 to 256 bins")
         values = to_long(rows, NUMERIC_PREDICTORS, "name", "x")
         # Counting down from the highest value puts each threshold above the value that holds its quantile.
         counts = values.groupBy("name", F.expr("-x AS negated")).agg(F.expr("count(1) AS n"), F.expr("1 AS n_distinct"))
@@ -37,36 +54,29 @@ class Binning:
         chosen = running_totals(blocks, ["name"], "negated", ["n", "n_distinct"], wanted).where("n_before > 0")
         # Fewer than n_bins rows for each predictor.
         found = sorted(chosen.selectExpr("name", "-(negated + negated_before) / 2").collect())
-        return cls(Design.learn(rows), {name: [cut for owner, cut in found if owner == name] for name in BINS})
+        thresholds = {name: [cut for owner, cut in found if owner == name] for name in NUMERIC_PREDICTORS}
+        return cls(Design.learn(rows), thresholds)
 
     @classmethod
     def from_dict(cls, saved: dict) -> "Binning":
         return cls(Design.of_types(**saved["design"]), saved["thresholds"])
 
-    def with_bins(self, rows: DataFrame) -> DataFrame:
-        """Add the columns of ``BINS``."""
-        # Bucketizer puts a split in the upper bin and wants at least one, even for a constant column.
-        splits = [
-            [-math.inf, *(math.nextafter(cut, math.inf) for cut in self.thresholds[name] or [0.0]), math.inf]
-            for name in BINS
-        ]
-        return Bucketizer(inputCols=list(BINS), outputCols=list(BINS.values()), splitsArray=splits).transform(rows)
-
-    def features(self) -> Column:
-        """The vector ``features`` of a row that has its bins.
-
-        Indicators are declared binary. MLlib would otherwise look for their thresholds in a sample of the rows,
-        and never split on a type too rare to be in it.
-        """
-        levels, columns = constant(list(self.design.types[1:]), "array<string>"), self.design.columns
-        indicators = F.transform(levels, lambda level: (level == F.col(TYPE)).cast("double"))
-        values = F.concat(*(indicators if name == TYPE else F.array(BINS[name]) for name in PREDICTORS))
-        attributes = {}
-        for place, name in enumerate(columns):
-            attributes.setdefault("numeric" if name in BINS else "binary", []).append({"idx": place})
-        metadata = {"ml_attr": {"num_attrs": len(columns), "attrs": attributes}}
-        return array_to_vector(values).alias("features", metadata=metadata)
-
-    def with_features(self, rows: DataFrame) -> DataFrame:
-        """Add ``features`` to rows that have no null predictor."""
-        return self.with_bins(rows).select(*rows.columns, self.features())
+    def cell(self, spark: SparkSession) -> Column:
+        """The cell of a row that has no null predictor. An unseen type counts as the first."""
+        ship_package(spark)
+
+        def encode(*columns: pa.Array) -> pa.Array:
+            cells = np.empty(len(columns[0]), CELL)
+            for place, name in enumerate(NUMERIC_PREDICTORS):
+                values = columns[place].to_numpy(zero_copy_only=False)
+                cells["bins"][:, place] = np.searchsorted(self.thresholds[name], values)
+            cells["type"] = pc.index_in(columns[-1], pa.array(self.design.types, columns[-1].type)).fill_null(0)
+            return cells_to_arrow(cells)
+
+        return F.arrow_udf(encode, "binary")(*NUMERIC_PREDICTORS, TYPE)
+
+    def describe(self, predictor: int, code: int) -> tuple[str, float]:
+        """The design column and threshold of a split after a bin, or of one that sets a type apart."""
+        if predictor == TYPE_PREDICTOR:
+            return TYPE + self.design.types[code], 0.5
+        return NUMERIC_PREDICTORS[predictor], self.thresholds[NUMERIC_PREDICTORS[predictor]][code]

@@ -1,199 +1,265 @@
-"""Random forests for EUI (Breiman, 2001), grown by MLlib, and the searches over their two main settings."""
+"""Random forests for EUI (Breiman, 2001), and the searches over their two main settings.
+
+Every tree draws single rows with replacement and grows down to small nodes, so a forest is larger than its training
+rows. It is therefore a table of branches, and rows are sent to the branches to be scored.
+"""
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
-from itertools import pairwise, product
+from itertools import batched, pairwise, product
 
 import numpy as np
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joulebook.concurrency import run_together
+from joulebook.functions.numbers import constant
 from joulebook.functions.text import replace_text
-from joulebook.models.binning import Binning
-from joulebook.models.training import TrainingSet
+from joulebook.models.binning import N_BINS, Binning, cells_to_arrow, codes_of
+from joulebook.models.nodes import LEAF, MAX_DEPTH, NODE, ROUTE, Grove, column_of, reach_leaves
+from joulebook.models.training import Branch, TrainingSet, deal_rows, rows_in, task_rows
 from joulebook.operators.evaluation import tuning_curve
+from joulebook.operators.joins import look_up
 from joulebook.operators.ordering import small_window
+from joulebook.operators.reshaping import stack
 from joulebook.operators.sampling import DEFAULT_SEED
-from joulebook.schema import TYPE
+from joulebook.schema import NUMERIC_PREDICTORS, TYPE
 from joulebook.sources import files
 from joulebook.sources.tables import small_table
+from joulebook.sources.workspace import new_folder, store
 
 # The values tried in tuning: candidate columns per split, and trees per forest.
 MTRY_GRID = tuple(range(5, 21))
 NTREES_GRID = (100, 250, 500, 750, 1000)
-# While it fits, MLlib keeps every node, and two numbers per cell and tree. Forests are therefore grown in groves.
-TREES_PER_GROVE = 250
-TREES_PER_DEEP_GROVE = 125
-SHALLOW_DEPTH = 8
-_SMALLEST_TASK = 600
+
+# A row of the forest's table is a branch, or the trunk of its grove. ``gains`` are the errors removed per column.
+_PARTS = "root long, nodes binary, gains array<double>"
+_TRUNK = 0
+# A vote is a whole number of these steps across the training range, so that votes add up alike in any order.
+_VOTE_STEPS = 2.0**46
+_HELD_OUT_FOLD = 0
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How a forest is grown. ``mtry`` columns are drawn for each split, or all if there are fewer."""
+    """How a forest is grown, the same at every size of input.
+
+    ``mtry`` columns are drawn for each split, or all if there are fewer. Nodes of ``node_size`` rows or fewer are
+    leaves, as are those at ``max_depth``, which cannot exceed 30.
+    """
 
     ntrees: int = 100
     mtry: int = 20
-    max_depth: int | None = None
-    n_bins: int = 32
+    node_size: int = 5
+    max_depth: int = MAX_DEPTH
+    n_bins: int = N_BINS
     seed: int = DEFAULT_SEED
 
-    def depth(self, n_rows: int, n_columns: int) -> int:
-        """``max_depth`` if it is set, or else a depth that suits the data.
-
-        That is 8 to 12 levels, one more each time the rows double. Beyond 48 columns, many splits draw only rare
-        types and achieve little, so each doubling of the columns adds four more.
-        """
-        for_rows = min(max(n_rows.bit_length() - 5, SHALLOW_DEPTH), 12)
-        for_columns = max(math.ceil(4 * math.log2(n_columns / 48)), 0)
-        return min(for_rows + for_columns, 30) if self.max_depth is None else self.max_depth
+    def __post_init__(self):
+        if self.max_depth > MAX_DEPTH:
+            raise ValueError(f"A tree has at most {MAX_DEPTH} levels")
 
 
 DEFAULT_FOREST = ForestSettings()
 
 
+def _votes(nodes: np.ndarray, cells: np.ndarray, label_range: Sequence[float]) -> np.ndarray:
+    """Each tree's vote on each cell."""
+    shares = nodes["mean"] / (label_range[1] - label_range[0] or 1)
+    return np.rint(shares * _VOTE_STEPS).astype(np.int64)[reach_leaves(nodes, codes_of(cells))]
+
+
+def _mean_vote(n_trees: Column, label_range: Sequence[float]) -> Column:
+    lowest, highest = label_range
+    mean = lowest + F.sum("votes") / n_trees / _VOTE_STEPS * (highest - lowest)
+    return F.when(n_trees > 0, F.least(mean, F.lit(highest)))
+
+
+def _gains(nodes: np.ndarray) -> list[float]:
+    splits = nodes[nodes["predictor"] != LEAF]
+    return np.bincount(column_of(splits["predictor"], splits["code"]), splits["gain"]).tolist()
+
+
 @dataclass(frozen=True)
 class Forest:
-    """Groves of trees whose mean is the prediction. Grown on no rows, it predicts null."""
+    """Trees whose mean is the prediction. Grown on no rows, it has no groves and predicts null."""
 
     binning: Binning
-    groves: Sequence[RandomForestRegressionModel]
-    grove_sizes: Sequence[int]
-    lowest: float | None
-    highest: float | None
+    parts: DataFrame
+    ntrees: int
+    n_groves: int
+    groves_at_once: int
+    label_range: Sequence[float]
 
     def predict(self, rows: DataFrame, name: str = "predicted") -> DataFrame:
-        if not self.groves:
+        """Score each distinct cell once, and look the rows up among those."""
+        if not self.n_groves:
             return rows.withColumn(name, F.lit(None).cast("double"))
-        voted = self.binning.with_features(rows).withColumn(name, F.lit(self.lowest))
-        for grove, size in zip(self.groves, self.grove_sizes, strict=True):
-            vote = F.col("prediction") * (size / sum(self.grove_sizes))
-            voted = grove.transform(voted).withColumn(name, F.col(name) + vote).drop("prediction")
-        # A mean of training values leaves their range only through rounding.
-        within_range = F.greatest(F.lit(self.lowest), F.least(name, F.lit(self.highest)))
-        return voted.withColumn(name, within_range).drop("features")
+        placed = store(rows.withColumn("_cell", self.binning.cell(rows.sparkSession)), "rows-to-score")
+        cells = placed.select(F.col("_cell").alias("cell")).distinct()
+        may_crowd = placed.count() > task_rows(rows.sparkSession)
+        batches = batched(range(self.n_groves), self.groves_at_once)
+        votes = stack(self._ask(cells, groves, may_crowd) for groves in batches)
+        predicted = votes.groupBy("_cell").agg(_mean_vote(F.lit(self.ntrees), self.label_range).alias(name))
+        return look_up(placed.drop(name), predicted, ["_cell"], placed.drop(name).columns).drop("_cell")
+
+    def _ask(self, cells: DataFrame, groves: Sequence[int], may_crowd: bool) -> DataFrame:
+        """The summed votes of each grove. A branch that very many cells reach is copied to several tasks."""
+        spark, label_range = cells.sparkSession, self.label_range
+        parts = self.parts.where(F.col("grove").between(groves[0], groves[-1])).select("grove", "root", "nodes")
+        trunks = {row.grove: np.frombuffer(row.nodes, NODE) for row in parts.where(F.col("root") == _TRUNK).collect()}
+        blocks, branch = deal_rows(cells, spark.sparkContext.broadcast(trunks)), ["grove", "root"]
+        if may_crowd:
+            copies = store(blocks.groupBy(branch).agg(F.ceil(F.sum("size") / task_rows(spark)).alias("copies")), "loads")
+            blocks = look_up(blocks, copies, branch, ["block"]).withColumn("copy", F.pmod(F.hash("block"), "copies"))
+            parts = parts.join(copies, branch).withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+            branch = [*branch, "copy"]
+
+        def vote(arrived: pa.Table, part: pa.Table) -> pa.Table:
+            if not len(arrived):
+                return pa.table({"_cell": pa.array([], pa.binary()), "votes": pa.array([], pa.int64())})
+            asked, nodes = rows_in(arrived)["cell"], np.frombuffer(part["nodes"][0].as_py(), ROUTE)
+            return pa.table({"_cell": cells_to_arrow(asked), "votes": _votes(nodes, asked, label_range).sum(axis=0)})
+
+        branches = parts.where(F.col("root") != _TRUNK).groupBy(branch)
+        return blocks.groupBy(branch).cogroup(branches).applyInArrow(vote, "_cell binary, votes long")
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each design column's share of the squared error that splits remove, also scaled from 0 to 100."""
-        columns = self.binning.design.columns
-        shares = np.zeros(len(columns))
-        for grove, size in zip(self.groves, self.grove_sizes, strict=True):
-            shares += size * grove.featureImportances.toArray()
+        columns, numbered = self.binning.design.columns, [*NUMERIC_PREDICTORS, *self.binning.design.indicators]
+        totals = self.parts.select(F.posexplode("gains")).groupBy("pos").sum("col").collect()
+        removed = {numbered[place]: gain for place, gain in totals}
+        shares = np.array([removed.get(name, 0.0) for name in columns])
         shares /= shares.sum() or 1
         scaled = (shares - shares.min()) / np.ptp(shares) * 100 if np.ptp(shares) else [None] * len(shares)
         rows = zip(columns, range(1, len(columns) + 1), shares, scaled, strict=True)
         return small_table(spark, rows, "feature string, column_no int, error_share double, overall double")
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        writers = [grove.write().overwrite() for grove in self.groves]
-        run_together(spark, (partial(writer.save, f"{folder}/grove-{place}") for place, writer in enumerate(writers)))
-        saved = {
-            "binning": asdict(self.binning),
-            "columns": self.binning.design.columns,
-            "grove_sizes": self.grove_sizes,
-            "range": [self.lowest, self.highest],
-        }
+        self.parts.write.parquet(f"{folder}/parts", mode="overwrite")
+        sizes = {name: getattr(self, name) for name in ("ntrees", "n_groves", "groves_at_once", "label_range")}
+        saved = {"binning": asdict(self.binning), "columns": self.binning.design.columns, "sizes": sizes}
         files.write_text(spark, f"{folder}/model.json", json.dumps(saved))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Forest":
         saved = json.loads(files.read_text(spark, f"{folder}/model.json"))
-        sizes = saved["grove_sizes"]
-        groves = run_together(spark, (partial(_Grove.load, f"{folder}/grove-{place}") for place in range(len(sizes))))
-        return cls(Binning.from_dict(saved["binning"]), groves, sizes, *saved["range"])
-
+        return cls(Binning.from_dict(saved["binning"]), _read_parts(spark, f"{folder}/parts"), **saved["sizes"])
 
-class _Grove(RandomForestRegressionModel):
-    """PySpark wraps every tree of a new model in a Python object, which can take longer than the fit. This does not."""
 
-    trees = None
-
-    @classmethod
-    def load(cls, path: str) -> "_Grove":
-        return cls(RandomForestRegressionModel.read()._jread.load(path))
+def _read_parts(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(f"grove long, {_PARTS}").parquet(folder)
 
 
-class _GroveGrower(RandomForestRegressor):
-    def _create_model(self, java_model) -> _Grove:
-        return _Grove(java_model)
+def _plan_groves(
+    training: TrainingSet, settings: ForestSettings, mtrys: Sequence[int], sizes: Sequence[int], folds: Sequence
+) -> list[Grove]:
+    """Bundle the trees into tasks, such that each of the forest ``sizes`` is made up of the first few groves."""
+    if not training.n_rows or not folds:
+        return []
+    spark = training.rows.sparkSession
+    per_core = math.ceil(len(mtrys) * len(folds) * max(sizes) / spark.sparkContext.defaultParallelism)
+    together = max(min(task_rows(spark) // training.n_rows, per_core), 1)
+    bundles = [range(*ends) for ends in pairwise(sorted({*sizes, *range(0, max(sizes), together)}))]
+    rules = Grove(range(0), len(training.binning.design.types), settings.node_size + 1, max_depth=settings.max_depth)
+    return [
+        replace(rules, trees=trees, mtry=mtry, fold=fold, seed=settings.seed)
+        for trees, mtry, fold in product(bundles, mtrys, folds)
+    ]
 
 
-def _prepare(rows: DataFrame, settings: ForestSettings, key: str = "row_id") -> tuple[TrainingSet, ForestSettings]:
-    """The training set, and the settings with their depth fixed, so that it is the same for every fold."""
-    training = TrainingSet.prepare(rows, settings.n_bins, _SMALLEST_TASK, key)
-    return training, replace(settings, max_depth=settings.depth(training.n_rows, len(training.binning.design.columns)))
+def _routes(nodes: np.ndarray) -> bytes:
+    return nodes[list(ROUTE.names)].astype(ROUTE).tobytes()
 
 
-def _groves_for(forest_sizes: Sequence[int], depth: int) -> list[range]:
-    """The tree numbers of each grove, such that every one of the forest sizes is made up of the first few groves."""
-    largest = TREES_PER_GROVE if depth <= SHALLOW_DEPTH else TREES_PER_DEEP_GROVE
-    ends = sorted({*forest_sizes, *range(0, max(forest_sizes), largest)})
-    return [range(start, stop) for start, stop in pairwise(ends)]
+def _as_part(branch: Branch) -> dict:
+    kept = [] if branch.final else [branch.nodes]
+    return {
+        "root": pa.array([nodes["name"][0] for nodes in kept], pa.int64()),
+        "nodes": pa.array(map(_routes, kept), pa.binary()),
+        "gains": pa.array(map(_gains, kept), pa.list_(pa.float64())),
+    }
 
 
-def _grow_grove(training: TrainingSet, settings: ForestSettings, trees: range) -> RandomForestRegressionModel:
-    return _GroveGrower(
-        weightCol="weight",
-        numTrees=len(trees),
-        featureSubsetStrategy=str(min(settings.mtry, len(training.binning.design.columns))),
-        maxDepth=settings.max_depth,
-        maxBins=settings.n_bins,
-        cacheNodeIds=True,
-        # MLlib adds the partition number to its seed, so neighbouring seeds would share their draws.
-        seed=int(np.random.SeedSequence([settings.seed % 2**64, trees.start]).generate_state(1)[0]),
-    ).fit(training.cells)
+def _trunk_parts(trunks: dict[int, np.ndarray], limit: int) -> Iterable[tuple]:
+    """Each trunk, and as branches of one node those of its leaves that were too large to be sent to a task."""
+    for number, trunk in trunks.items():
+        yield number, _TRUNK, trunk.tobytes(), _gains(trunk)
+        for place in np.flatnonzero((trunk["predictor"] == LEAF) & (trunk["weight"] > limit)):
+            yield number, int(trunk["name"][place]), _routes(trunk[place : place + 1]), []
 
 
 def fit_forest(rows: DataFrame, settings: ForestSettings = DEFAULT_FOREST, key: str = "row_id") -> Forest:
     """Grow a forest on rows that have no null predictor."""
-    training, settings = _prepare(rows.drop("fold"), settings, key)
-    planned = _groves_for([settings.ntrees], settings.max_depth) if training.n_rows else []
-    groves = run_together(rows.sparkSession, (partial(_grow_grove, training, settings, trees) for trees in planned))
-    return Forest(training.binning, groves, [len(trees) for trees in planned], training.lowest, training.highest)
-
-
-def _held_out_predictions(
-    training: TrainingSet, settings: ForestSettings, mtrys: Sequence[int], sizes: Sequence[int]
-) -> DataFrame:
-    """What each ``cell`` is ``predicted`` to be by forests grown without its fold, per ``mtry`` and ``ntrees``."""
+    spark, training = rows.sparkSession, TrainingSet.prepare(rows.drop("fold"), settings.n_bins, key)
+    groves = _plan_groves(training, settings, [settings.mtry], [settings.ntrees], [None])
+    parts, folder = small_table(spark, [], f"grove long, {_PARTS}"), new_folder(spark, "forest")
+    for trunks, branches in training.grow(groves, _as_part, _PARTS):
+        above = small_table(spark, _trunk_parts(trunks, task_rows(spark)), f"grove long, {_PARTS}").coalesce(1)
+        stack([branches, above]).write.parquet(folder, mode="append")
+        parts = _read_parts(spark, folder)
+    return Forest(training.binning, parts, settings.ntrees, len(groves), training.groves_at_once, training.label_range)
+
+
+def _unseen_votes(branch: Branch, label_range: Sequence[float], out_of_bag: bool) -> dict:
+    """The votes on the held-out fold, or on all rows, of the trees that did not draw them."""
+    asked = out_of_bag | (branch.rows["fold"] == branch.grove.fold)
+    rows, unseen = branch.rows[asked], branch.weights[:, asked] == 0
+    votes = _votes(branch.nodes, rows["cell"], label_range) * unseen
+    known = {"key": rows["key"].copy(), "fold": rows["fold"].copy(), "actual": rows["label"] + label_range[0]}
+    return known | {"votes": votes.sum(axis=0), "voters": unseen.sum(axis=0)}
+
+
+def _grow_and_vote(training: TrainingSet, groves: Sequence[Grove], out_of_bag: bool = False) -> DataFrame:
+    """Unseen rows travel with the training rows, so each branch votes where it is grown and is never stored."""
+    schema = "key long, fold int, actual double, votes long, voters long"
+    harvest = partial(_unseen_votes, label_range=training.label_range, out_of_bag=out_of_bag)
+    votes = [table for _, table in training.grow(groves, harvest, schema)]
+    return stack(votes or [small_table(training.rows.sparkSession, [], f"grove long, {schema}")])
+
+
+def predict_out_of_bag(rows: DataFrame, held_out: Column, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
+    """Grow a forest on the rows that are not ``held_out``, and predict every row by the trees that never drew it.
+
+    Adds their number as ``n_trees``, and ``predicted``, which is null if there are none.
+    """
+    training = TrainingSet.prepare(rows.where(~held_out).drop("fold"), settings.n_bins)
+    cell = training.binning.cell(rows.sparkSession)
+    others = rows.where(held_out).select("row_id", F.lit(_HELD_OUT_FOLD), F.lit(0.0), cell)
+    groves = _plan_groves(training, settings, [settings.mtry], [settings.ntrees], [_HELD_OUT_FOLD])
+    votes = _grow_and_vote(replace(training, rows=training.rows.union(others)), groves, out_of_bag=True)
+    predictions = votes.groupBy(F.col("key").alias("row_id")).agg(
+        F.sum("voters").cast("int").alias("n_trees"), _mean_vote(F.sum("voters"), training.label_range).alias("predicted")
+    )
+    return rows.join(predictions.hint("merge"), "row_id", "left").fillna(0, ["n_trees"])
 
-    def vote(task: tuple[int, range, int]) -> DataFrame:
-        mtry, trees, fold = task
-        grove = _grow_grove(training.without(fold), replace(settings, mtry=mtry), trees)
-        forests = ", ".join(str(size) for size in sizes if size >= trees.stop)
-        return grove.transform(training.held_out(fold)).selectExpr(
-            "cell", f"{mtry} AS mtry", f"explode(array({forests})) AS ntrees", f"prediction * {len(trees)} AS votes"
-        )
 
-    # The longest fits start first, so that the last ones to finish are short.
-    groves = reversed(_groves_for(sizes, settings.max_depth))
-    tasks = product(sorted(mtrys, reverse=True), groves, training.testable_folds())
-    votes = training.gather(vote, tasks, "cell string, mtry int, ntrees int, votes double")
-    predicted = F.sum("votes") / F.col("ntrees") + F.lit(training.lowest)
-    return votes.groupBy("cell", "mtry", "ntrees").agg(predicted.alias("predicted"))
+def _search(folded: DataFrame, settings: ForestSettings, parameter: str, values: Sequence[int]) -> DataFrame:
+    tried = {"mtry": [settings.mtry], "ntrees": [settings.ntrees], parameter: values}
+    training = TrainingSet.prepare(folded, settings.n_bins)
+    groves = _plan_groves(training, settings, tried["mtry"], tried["ntrees"], training.testable_folds())
+    belongs_to = [[g.mtry] if parameter == "mtry" else [size for size in values if size >= g.trees.stop] for g in groves]
+    forests = F.explode(F.get(constant(belongs_to, "array<array<int>>"), F.col("grove").cast("int")))
+    votes = _grow_and_vote(training, groves).withColumn(parameter, forests).groupBy(parameter, "fold", "key", "actual")
+    scored = votes.agg(_mean_vote(F.sum("voters"), training.label_range).alias("predicted"))
+    return tuning_curve(training.fold_errors(scored, parameter, values), parameter)
 
 
 def search_mtry(
     folded: DataFrame, values: Sequence[int] = MTRY_GRID, settings: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
     """The tuning curve over the number of candidate columns per split, cross-validated on the rows' folds."""
-    training, settings = _prepare(folded, settings)
-    predictions = _held_out_predictions(training, settings, values, [settings.ntrees])
-    return tuning_curve(training.fold_errors(predictions, "mtry", values), "mtry")
+    return _search(folded, settings, "mtry", values)
 
 
 def search_ntrees(
     folded: DataFrame, values: Sequence[int] = NTREES_GRID, settings: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
     """The tuning curve over the number of trees. A smaller forest is the start of a larger, so none is grown twice."""
-    training, settings = _prepare(folded, settings)
-    predictions = _held_out_predictions(training, settings, [settings.mtry], values)
-    return tuning_curve(training.fold_errors(predictions, "ntrees", values), "ntrees")
+    return _search(folded, settings, "ntrees", values)
 
 
 def top_features(importances: DataFrame, count: int = 10) -> DataFrame:

@@ -1,110 +1,234 @@
-"""Training rows condensed once for the many MLlib fits of a search."""
+"""Grow trees of any size on Spark (after Panda, Herbach, Basu and Bayardo, 2009).
+
+Nodes with more rows than a task should hold form a tree's *trunk*. They are split level by level, from sums per node,
+predictor and bin that Spark aggregates. The rows of each smaller node are then shuffled to one task, which grows that
+*branch* to its leaves. Both steps choose splits by the same rule, so the limit changes the plan and not the trees.
+"""
 
 import math
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
+from itertools import batched
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joulebook.concurrency import run_together
-from joulebook.models.binning import BINS, Binning
+from joulebook.models import nodes as tree_nodes
+from joulebook.models.binning import CELL, N_BINS, Binning, codes_of
+from joulebook.models.nodes import LEAF, MAX_DEPTH, NODE, ROOT, Grove
 from joulebook.operators.evaluation import error_metrics
-from joulebook.operators.joins import for_each_listed, look_up
+from joulebook.operators.joins import for_each_listed
+from joulebook.operators.moments import Moments, measure
 from joulebook.operators.sampling import is_complete
-from joulebook.schema import EUI, MODEL_COLUMNS, TYPE
+from joulebook.schema import EUI, MODEL_COLUMNS
 from joulebook.sources.tables import small_table
-from joulebook.sources.workspace import materialize, new_folder
-
-_LARGEST_TASK = 200_000
+from joulebook.sources.workspace import materialize, store
+from joulebook.workers import Batches, flat_bytes, in_tables, per_partition
 
+TASK_ROWS_SETTING = "spark.joulebook.treeRowsPerTask"
+DEFAULT_TASK_ROWS = 1 << 18
+# ``label`` is the EUI less the lowest EUI, so that a constant EUI has a squared error of exactly zero.
+ROW = np.dtype([("key", "<i8"), ("fold", "<i4"), ("label", "<f8"), ("cell", CELL)])
+# Trees are taken in batches whose trunks have at most this many nodes together. That bounds what is broadcast.
+_TRUNK_NODES = 1 << 20
+_ROWS_AT_ONCE = 1 << 19
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """Training rows merged into weighted *cells*: the rows of a fold that share their type and every bin.
 
-    No candidate threshold separates the rows of a cell, so splitting cells by their mean EUI and weight removes the
-    same error as splitting the rows. The bins bound the number of cells, so a fit stops growing with the data.
+class Branch(NamedTuple):
+    """The nodes below one end of a grove's trunk, with the rows that reach them and each tree's draws of those.
 
-    MLlib seeds its bootstrap by partition and draws in row order. Both are fixed here by the cells alone, so the
-    same seed grows the same trees whatever the file layout or the size of the cluster.
+    A large node that cannot be split is a leaf of the trunk itself. Its rows come in several parts, marked ``final``.
     """
 
+    grove: Grove
+    nodes: np.ndarray
+    rows: np.ndarray
+    weights: np.ndarray
+    final: bool
+
+
+def task_rows(spark: SparkSession) -> int:
+    """The rows times trees that one task grows or scores at a time."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def _row_arrays(batches: Batches) -> Iterator[np.ndarray]:
+    """Batches with a ``cell`` and any other fields of ``ROW``, as a few large arrays."""
+    for table in in_tables(batches, _ROWS_AT_ONCE):
+        rows = np.zeros(len(table), ROW)
+        for name in table.schema.names:
+            values = table[name].combine_chunks()
+            rows[name] = flat_bytes(values)[0].view(CELL) if name == "cell" else values.to_numpy()
+        yield rows
+
+
+def deal_rows(rows: DataFrame, trunks: Broadcast) -> DataFrame:
+    """Send rows down the trunk of each ``grove``. Those that reach one ``root`` are packed in blocks of a ``size``."""
+
+    def deal(batches: Batches) -> Batches:
+        for held in _row_arrays(batches):
+            codes = codes_of(held["cell"])
+            for number, trunk in trunks.value.items():
+                [reached] = tree_nodes.reach_leaves(trunk, codes)
+                ends, sizes = np.unique(reached, return_counts=True)
+                blocks = np.split(held.take(np.argsort(reached, kind="stable")), np.cumsum(sizes)[:-1])
+                place = {"grove": np.full(len(ends), number), "root": trunk["name"][ends], "size": sizes}
+                yield pa.record_batch(place | {"weight": trunk["weight"][ends], "block": [b.tobytes() for b in blocks]})
+
+    return per_partition(rows, deal, "grove long, root long, size long, weight double, block binary")
+
+
+def rows_in(blocks: pa.Table) -> np.ndarray:
+    """The rows of blocks from ``deal_rows``, in an order that does not depend on how they were read."""
+    rows = flat_bytes(blocks["block"].combine_chunks())[0].view(ROW)
+    return rows.take(np.argsort(rows["key"], kind="stable"))
+
+
+def _tally_open_nodes(batches: Batches, groves: Mapping[int, Grove], state: Broadcast) -> Batches:
+    for rows in _row_arrays(batches):
+        codes = codes_of(rows["cell"])
+        for number, (trunk, open_names) in state.value.items():
+            [node], [weight] = tree_nodes.reach_leaves(trunk, codes), groves[number].weights(rows).astype(float)
+            used = np.flatnonzero(np.isin(trunk["name"], open_names)[node] & (weight > 0))
+            amounts = [weight[used] * rows["label"][used] ** power for power in range(3)]
+            for predictor in range(len(codes) if len(used) else 0):
+                owners, *sums = tree_nodes.tally(node[used], codes[predictor][used], *amounts)
+                place = [np.full(len(owners), number), trunk["name"][owners], np.full(len(owners), predictor)]
+                yield pa.record_batch([*place, *sums], ["grove", "name", "predictor", "code", "n", "total", "squares"])
+
+
+def _decide_node(groves: Mapping[int, Grove], key: tuple, tallies: pa.Table) -> pa.Table:
+    number, name = (value.as_py() for value in key)
+    tallies = tallies.sort_by([("predictor", "ascending"), ("code", "ascending")])
+    predictors, code, n, total, squares = (column.to_numpy() for column in tallies.columns[2:])
+    node, first = tree_nodes.new_leaves([name]), predictors == 0
+    node["weight"], node["mean"] = n[first].sum(), total[first].sum() / n[first].sum()
+    node["sse"] = np.maximum(squares[first].sum() - node["weight"] * node["mean"] ** 2, 0)
+    offers = []
+    for predictor in np.unique(predictors) if groves[number].may_split(node)[0] else ():
+        own = [column[predictors == predictor] for column in (np.zeros_like(code), code, n, total)]
+        offers.append(tree_nodes.offers_of(groves[number], node, predictor, own))
+    tree_nodes.accept_best(groves[number], node, offers)
+    if node["predictor"][0] != LEAF:
+        children, own = tree_nodes.new_leaves(tree_nodes.children_of(node["name"])), predictors == node["predictor"]
+        children["weight"] = np.bincount(tree_nodes.is_right(node["predictor"], node["code"], code[own]), n[own])
+        node = np.concatenate([node, children])
+    return pa.table({"grove": [number], "nodes": [node.tobytes()]})
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """Training rows with the fields of ``ROW``, and the moments of their EUI per fold."""
+
     binning: Binning
-    # ``cell``, ``fold``, ``features``, ``weight`` and ``label``, and the exact ``mean`` and ``sse`` of the cell's rows.
-    # Label and mean count from ``lowest``, so that a constant EUI has a squared error of exactly zero.
-    cells: DataFrame
-    # ``key``, ``cell``, ``fold`` and ``actual`` of every row.
-    outcomes: DataFrame
-    fold_sizes: dict[int, int]
-    lowest: float | None
-    highest: float | None
+    rows: DataFrame
+    labels: Moments
 
     @classmethod
-    def prepare(cls, rows: DataFrame, n_bins: int, smallest_task: int, key: str = "row_id") -> "TrainingSet":
-        """Condense rows that have a unique ``key``, every predictor, the EUI and, for cross-validation, a ``fold``.
-
-        ``smallest_task`` is the number of cells below which a second task would cost the fit more than it saves.
-        """
-        stored = materialize(_checked(rows, key))
-        binning = Binning.learn(stored, n_bins)
-        binned = binning.with_bins(stored)
-        merged = materialize(_merge_into_cells(binned))
-
-        totals = ("sum(weight) AS n_rows", "count(1) AS n_cells", "min(low) AS low", "max(high) AS high")
-        folds = sorted(merged.groupBy("fold").agg(*map(F.expr, totals)).collect())
-        lowest = min((fold.low for fold in folds), default=None)
-        highest = max((fold.high for fold in folds), default=None)
-
-        cell = F.concat_ws(" ", "fold", *(F.expr(f"int({name})") for name in BINS.values()), TYPE).alias("cell")
-        mean = F.col("mean") - F.lit(lowest)
-        # In single precision, a label no longer shows the order in which the rows of its cell were summed.
-        label = mean.cast("float").alias("label")
-        cells = (
-            merged.select(cell, "fold", binning.features(), "weight", label, mean.alias("mean"), "sse")
-            .repartition(_partitions_for(sum(fold.n_cells for fold in folds), len(folds), smallest_task), "cell")
-            .sortWithinPartitions("cell")
-        )
-        outcomes = binned.select("key", cell, "fold", F.col(EUI).alias("actual"))
-        return cls(binning, materialize(cells), outcomes, {fold.fold: fold.n_rows for fold in folds}, lowest, highest)
+    def prepare(cls, rows: DataFrame, n_bins: int = N_BINS, key: str = "row_id") -> "TrainingSet":
+        """Bin rows that have a unique integer ``key``, every predictor, the EUI and, for tuning, a ``fold``."""
+        spark, stored = rows.sparkSession, store(_checked(rows, key), "training-rows")
+        steps = [partial(Binning.learn, stored, n_bins), partial(measure, stored, [EUI], ["fold"])]
+        binning, labels = run_together(spark, steps)
+        label = F.col(EUI) - float(labels.low.min(initial=np.inf))
+        return cls(binning, stored.select("key", "fold", label.alias("label"), binning.cell(spark).alias("cell")), labels)
 
     @property
     def n_rows(self) -> int:
-        return sum(self.fold_sizes.values())
+        return self.labels.n_rows
 
-    def without(self, fold: int) -> "TrainingSet":
-        """All other folds."""
-        sizes = {other: size for other, size in self.fold_sizes.items() if other != fold}
-        others = f"fold != {fold}"
-        return replace(self, cells=self.cells.where(others), outcomes=self.outcomes.where(others), fold_sizes=sizes)
+    @property
+    def label_range(self) -> tuple[float, float]:
+        """The lowest and highest EUI."""
+        return (float(self.labels.low.min()), float(self.labels.high.max())) if self.n_rows else (0.0, 0.0)
 
-    def held_out(self, fold: int) -> DataFrame:
-        """The cells of one fold."""
-        return self.cells.where(f"fold = {fold}")
+    @property
+    def branches_per_tree(self) -> int:
+        """About how many tasks share the rows of a tree."""
+        return max(math.ceil(self.n_rows / task_rows(self.rows.sparkSession)), 1)
+
+    @property
+    def groves_at_once(self) -> int:
+        return max(_TRUNK_NODES // (2 * MAX_DEPTH * self.branches_per_tree), 1)
 
     def testable_folds(self) -> list[int]:
         """The folds that leave something to fit on when they are held out."""
-        return list(self.fold_sizes) if len(self.fold_sizes) > 1 else []
-
-    def gather[Task](self, predict: Callable[[Task], DataFrame], tasks: Iterable[Task], schema: str) -> DataFrame:
-        """Run fits that each predict held-out cells, and stack the predictions. No model outlives its own fit."""
-        spark = self.cells.sparkSession
-        folder = new_folder(spark, "held-out")
+        folds = sorted(self.labels.keys["fold"])
+        return folds if len(folds) > 1 else []
+
+    def _trunks(self, groves: Mapping[int, Grove]) -> dict[int, np.ndarray]:
+        """Split the large nodes of all the groves' trees, with one pass over the rows per level."""
+        spark, root = self.rows.sparkSession, tree_nodes.new_leaves([ROOT])
+        root["weight"] = self.n_rows
+        trunks, limit = dict.fromkeys(groves, root), task_rows(spark)
+        large = {number: [ROOT] for number in groves if self.n_rows > limit}
+        while large:
+            state = spark.sparkContext.broadcast({number: (trunks[number], names) for number, names in large.items()})
+            schema = "grove long, name long, predictor long, code long, n double, total double, squares double"
+            tallies = per_partition(self.rows, partial(_tally_open_nodes, groves=groves, state=state), schema)
+            tallies = tallies.groupBy("grove", "name", "predictor", "code").sum("n", "total", "squares")
+            decided = tallies.groupBy("grove", "name").applyInArrow(
+                lambda key, table: _decide_node(groves, key, table), "grove long, nodes binary"
+            )
+            found, large = {}, {}
+            for number, nodes in decided.collect():
+                found.setdefault(number, []).append(np.frombuffer(nodes, NODE))
+                for child in found[number][-1][1:]:
+                    if child["weight"] > limit:
+                        large.setdefault(number, []).append(child["name"])
+            for number, parts in found.items():
+                new = np.concatenate(parts)
+                trunks[number] = tree_nodes.joined([trunks[number][~np.isin(trunks[number]["name"], new["name"])], new])
+            state.destroy()
+        return trunks
+
+    def grow(self, groves: Sequence[Grove], harvest: Callable[[Branch], dict], schema: str) -> Iterator[tuple]:
+        """Grow the groves in batches. Yields a batch's trunks, and the columns that ``harvest`` makes of its branches.
+
+        The table also has the ``grove``'s place in the list. Several trees may share a grove only if the rows fit
+        in a task.
+        """
+        spark = self.rows.sparkSession
+        for batch in map(dict, batched(enumerate(groves), self.groves_at_once)):
+            trunks = spark.sparkContext.broadcast(self._trunks(batch))
+            is_final = F.col("weight") > task_rows(spark)
+            part = F.when(is_final, F.pmod(F.hash("block"), F.lit(self.branches_per_tree)) + 1).otherwise(0)
+            # Groves of whole trees take equal time, so they are dealt out in turn rather than by a hash.
+            n_tasks = min(len(batch), 4 * spark.sparkContext.defaultParallelism)
+            n_tasks += len(batch) * (self.branches_per_tree - 1)
+            task = F.pmod(F.col("grove") + F.hash("root", "part"), F.lit(n_tasks)).cast("int")
+            blocks = deal_rows(self.rows, trunks).withColumn("part", part).withColumn("task", task)
+            plots = blocks.repartitionById(n_tasks, "task").groupBy("task", "grove", "root", "part")
+            yield trunks.value, plots.applyInArrow(_branch_grower(batch, trunks, harvest), f"grove long, {schema}")
+
+    def fold_errors(self, scored: DataFrame, parameter: str, values: Sequence) -> DataFrame:
+        """The errors per ``parameter`` value and ``fold``, given each held-out ``actual`` and what was ``predicted``."""
+        errors = materialize(error_metrics(scored, [parameter, "fold"]))
+        tried = small_table(scored.sparkSession, zip(values), f"{parameter} {dict(scored.dtypes)[parameter]}")
+        return for_each_listed(tried, errors, [parameter]).withColumn("n_rows", F.lit(self.n_rows).cast("bigint"))
 
-        def store(number: int, task: Task) -> None:
-            predict(task).write.parquet(f"{folder}/{number}")
 
-        if not run_together(spark, (partial(store, *numbered) for numbered in enumerate(tasks))):
-            return small_table(spark, [], schema)
-        return spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
+def _branch_grower(groves: Mapping[int, Grove], trunks: Broadcast, harvest: Callable[[Branch], dict]) -> Callable:
+    def grow_branch(key: tuple, blocks: pa.Table) -> pa.Table:
+        _, number, root, part = (value.as_py() for value in key)
+        grove, trunk, rows = groves[number], trunks.value[number], rows_in(blocks)
+        weights = grove.weights(rows)
+        if part:
+            nodes = trunk[trunk["name"] == root]
+        else:
+            # Out of very few rows a tree may draw none. It then takes each once.
+            weights[~weights.any(axis=1)] = rows["fold"] != grove.fold
+            nodes = tree_nodes.grow_branches(grove, root, codes_of(rows["cell"]), rows["label"].copy(), weights)
+        crop = pa.table(harvest(Branch(grove, nodes, rows, weights, final=part > 0)))
+        return crop.add_column(0, "grove", pa.array(np.full(len(crop), number)))
 
-    def fold_errors(self, predictions: DataFrame, parameter: str, values: Sequence) -> DataFrame:
-        """The rows' errors per ``parameter`` value and fold, given what was ``predicted`` for each ``cell``."""
-        rows = look_up(self.outcomes, predictions, ["cell"], spread_by=["key"])
-        errors = error_metrics(rows, [parameter, "fold"])
-        tried = small_table(rows.sparkSession, zip(values), f"{parameter} {dict(predictions.dtypes)[parameter]}")
-        return for_each_listed(tried, errors, [parameter]).withColumn("n_rows", F.lit(self.n_rows).cast("bigint"))
+    return grow_branch
 
 
 def _checked(rows: DataFrame, key: str) -> DataFrame:
@@ -112,24 +236,4 @@ def _checked(rows: DataFrame, key: str) -> DataFrame:
     refusal = F.raise_error(F.lit("Rows with a null predictor or a null EUI must be set aside before fitting"))
     fold = F.col("fold") if "fold" in rows.columns else F.lit(1)
     checked_fold = F.when(is_complete() & F.isnotnull(EUI), fold).otherwise(refusal)
-    return rows.select(F.col(key).alias("key"), checked_fold.alias("fold"), *MODEL_COLUMNS)
-
-
-def _merge_into_cells(binned: DataFrame) -> DataFrame:
-    return binned.groupBy("fold", TYPE, *BINS.values()).agg(
-        F.expr("count(1) AS weight"),
-        F.expr(f"min({EUI}) AS low"),
-        F.expr(f"max({EUI}) AS high"),
-        F.expr(f"if(min({EUI}) < max({EUI}), avg({EUI}), min({EUI})) AS mean"),
-        F.expr(f"if(min({EUI}) < max({EUI}), count(1) * var_pop({EUI}), 0) AS sse"),
-    )
-
-
-def _partitions_for(n_cells: int, n_folds: int, smallest_task: int) -> int:
-    """Every partition sends a histogram per tree node, so partitions grow in size as well as in number.
-
-    With folds they are larger still, because many fits then share the cluster.
-    """
-    if not n_cells:
-        return 1
-    return max(round(math.sqrt(n_cells / smallest_task) / n_folds), math.ceil(n_cells / _LARGEST_TASK))
+    return rows.select(F.col(key).cast("long").alias("key"), checked_fold.cast("int").alias("fold"), *MODEL_COLUMNS)

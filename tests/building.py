@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from joulebook.models.training import TASK_ROWS_SETTING
 from joulebook.schema import (
     ARRIVAL_TIMES,
     FEED_FIELDS,
@@ -128,6 +129,7 @@ def panel_rows(count: int, seed: int = 1) -> list[dict]:
                 "site_eui": eui,
                 "natural_gas_use": eui * area * chance.uniform(0.3, 0.6),
                 "electricity_use": eui * area * chance.uniform(0.3, 0.4),
+                "total_ghg_emissions": eui * area * (4 + row_id % 7 / 10) * 1e-5,
                 "property_gfa": area,
                 "parking_gfa": chance.choice([0.0, 0.0, 0.0, 2500.0, 8000.0]),
                 "leed_project": int(chance.random() < 0.1),
@@ -137,6 +139,20 @@ def panel_rows(count: int, seed: int = 1) -> list[dict]:
     return rows
 
 
+def many_rows(spark: SparkSession, count: int, **expressions: str) -> DataFrame:
+    """Panel rows that are all alike, except in the columns given as SQL expressions of the row's ``id``."""
+    alike = {name: repr(panel_rows(1)[0][name]) + "D" * (name != TYPE) for name in MODEL_COLUMNS}
+    columns = (f"{sql} AS {name}" for name, sql in (alike | expressions).items())
+    return spark.range(count).selectExpr("id AS row_id", *columns)
+
+
+def with_small_tasks(spark: SparkSession, rows: int) -> SparkSession:
+    """A session in which a tree node of more than so many rows is too large for one task."""
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, str(rows))
+    return session
+
+
 def filings_of(rows: list[dict]) -> list[dict]:
     """One good filing for each panel row, with its row id as place in the feed and as property id."""
     carried = {field: name for field, name in FEED_FIELDS.items() if name in MODEL_COLUMNS and name != "leed_project"}
@@ -249,6 +265,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         "station_weather": [*station_rows()[2:], station_rows()[2], {"year": 2018, "station": "Hill", "cdd": 900.0}],
         "daily_weather": awkward_readings(),
         "energy_panel": panel,
+        "local_panel": panel,
         "holdout_index": [{"row_id": row_id} for row_id in [*range(0, 400, 5), *[5] * 40]],
         "panel_files": [{"file_id": file_id, "csv_text": text} for file_id, text in enumerate([*texts, texts[0]])],
     }

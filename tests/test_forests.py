@@ -4,16 +4,37 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from joulebook.models import uses
-from joulebook.models.forest import Forest, ForestSettings, fit_forest, search_mtry, search_ntrees, top_features
+from joulebook.models.forest import (
+    Forest,
+    ForestSettings,
+    fit_forest,
+    predict_out_of_bag,
+    search_mtry,
+    search_ntrees,
+    top_features,
+)
+from joulebook.models.nodes import LEAF, ROOT, Grove, grow_branches
+from joulebook.models.training import ROW
 from joulebook.operators.evaluation import score
 from joulebook.operators.sampling import random_folds
 from joulebook.plans import trees
 from joulebook.plans.inputs import read_holdout
 from joulebook.schema import EUI, SCORE, TYPE
 from joulebook.sources.tables import small_table
-from tests.building import YEARLY_WEATHER, column, filings_of, frame, panel_rows, station_rows, write_data_set
+from tests.building import (
+    YEARLY_WEATHER,
+    column,
+    filings_of,
+    frame,
+    many_rows,
+    panel_rows,
+    station_rows,
+    with_small_tasks,
+    write_data_set,
+)
 
 SMALL = ForestSettings(ntrees=10, max_depth=5)
 
@@ -50,10 +71,65 @@ def test_top_features_keep_ties_and_relabel_indicators(spark):
     assert {row.label: row.feature_rank for row in top.collect()} == {"Type = Office": 1, "year": 2, "cdd": 2}
 
 
-def test_depth_grows_with_rows_and_columns_unless_it_is_fixed():
-    shapes = [(0, 11), (3_000, 40), (40_000, 40), (10**12, 40), (40_000, 192), (10**12, 4000)]
-    assert [ForestSettings().depth(*shape) for shape in shapes] == [8, 8, 11, 12, 19, 30]
-    assert SMALL.depth(10**12, 4000) == 5
+def test_trees_draw_single_rows_and_exactly_mtry_columns_and_grow_to_small_nodes():
+    chance, rows = np.random.default_rng(0), np.zeros(2000, ROW)
+    rows["key"] = np.arange(2000)
+    grove = Grove(range(20), n_types=300, min_split=6, mtry=5, seed=1)
+    weights = grove.weights(rows)
+    assert (weights.mean(), np.mean(weights == 0)) == pytest.approx((1, 1 / np.e), abs=0.02)
+    drawn = grove.turns(np.arange(1, 3000), np.arange(grove.n_columns)[:, None]) < grove.mtry
+    assert set(drawn.sum(axis=0)) == {5}
+    assert drawn.any(axis=1).all()
+    codes = chance.integers(100, size=(12, 2000))
+    nodes = grow_branches(grove, ROOT, codes, codes.sum(axis=0) + chance.normal(size=2000), weights)
+    mixed_leaves = nodes[(nodes["predictor"] == LEAF) & (nodes["sse"] > 1e-9)]
+    assert mixed_leaves["weight"][mixed_leaves["name"] % 2**32 < 2**30].max() == 5
+
+
+def test_rows_with_equal_predictors_are_drawn_one_by_one(spark):
+    eui = "if(id % 10 = 0, 405, 85) + id % 11 - 5D"
+    rows = many_rows(spark, 20_000, **{TYPE: "if(id % 10 = 0, 'Plant', 'Office')", EUI: eui})
+    scored = score(rows, fit_forest(rows)).toPandas()
+    assert dict(scored.groupby(TYPE).predicted.mean()) == pytest.approx({"Office": 85, "Plant": 405}, abs=0.1)
+    assert np.sqrt(np.mean(scored.residual**2)) == pytest.approx(np.sqrt(10), abs=0.02)
+
+
+def test_out_of_bag_rows_are_predicted_as_well_as_test_rows_and_better_than_by_one_tree(spark, data_dir, holdout, forest):
+    rows = trees.forest_out_of_bag(spark, data_dir).toPandas().sort_values("row_id")
+    train, test = (rows[rows.set_name == name] for name in ("train", "test"))
+    assert 36 <= train.n_trees.mean() <= 37.6
+    assert set(test.n_trees) == {100}
+    assert list(test.predicted) == pytest.approx(column(forest.predict(holdout.test), "predicted", "row_id"))
+    tree = trees.score_with_tree(spark, data_dir).where("set_name = 'test'").toPandas()
+    out_of_bag, tested, single = (np.sqrt(np.mean((part.predicted - part.actual) ** 2)) for part in (train, test, tree))
+    assert tested < single
+    assert out_of_bag == pytest.approx(tested, rel=0.3)
+
+
+def test_the_size_of_tasks_does_not_change_the_forest(spark, monkeypatch):
+    originals, settings = panel_rows(240), ForestSettings(ntrees=4, mtry=12)
+    rows = originals + [originals[0] | {"row_id": -place, TYPE: "Plant", EUI: 600.0 + place % 7} for place in range(200)]
+
+    def outcomes(session) -> list[float]:
+        table = frame(session, "energy_panel", rows)
+        forest = fit_forest(table, settings)
+        out_of_bag = predict_out_of_bag(table, F.col("row_id") % 9 == 0, settings).fillna(-1, ["predicted"])
+        predictions = (column(scored, "predicted", "row_id") for scored in (forest.predict(table), out_of_bag))
+        return sum(predictions, column(forest.importances(session), "error_share", "column_no"))
+
+    whole = outcomes(spark)
+    monkeypatch.setattr("joulebook.models.training._TRUNK_NODES", 400)
+    assert outcomes(with_small_tasks(spark, 150)) == pytest.approx(whole)
+
+
+def test_local_weather_helps_where_it_drives_use(spark):
+    chance = np.random.default_rng(0)
+    rows = [row | {"cdd": row["cdd"] + 10 * x, EUI: row[EUI] + x} for row in panel_rows(900) for x in chance.normal(0, 40, 1)]
+    report = uses.weather_comparison(frame(spark, "local_panel", rows), ForestSettings(ntrees=16)).toPandas()
+    local, regional = (report[report.weather == name].set_index("model") for name in ("local", "regional"))
+    assert (local.rmse < 0.8 * regional.rmse).all()
+    assert local.weather_share["Random Forest"] > 3 * regional.weather_share["Random Forest"]
+    assert set(report.n_train + report.n_validation) == {900}
 
 
 def test_a_forest_depends_on_the_seed_but_not_on_the_layout(spark, spread_spark):
@@ -68,13 +144,12 @@ def test_a_forest_depends_on_the_seed_but_not_on_the_layout(spark, spread_spark)
     assert predictions(spark, rows, replace(SMALL, seed=93)) != first
 
 
-def test_a_forest_of_several_groves_predicts_the_same_after_saving(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("joulebook.models.forest.TREES_PER_GROVE", 6)
-    rows = frame(spark, "energy_panel", panel_rows(200))
+def test_a_forest_of_several_groves_predicts_the_same_after_saving(spark, tmp_path):
+    rows = frame(with_small_tasks(spark, 1000), "energy_panel", panel_rows(200))
     forest = fit_forest(rows, SMALL)
     forest.save(spark, str(tmp_path))
     predicted = column(forest.predict(rows), "predicted", "row_id")
-    assert forest.grove_sizes == [6, 4]
+    assert forest.n_groves > 1
     assert np.mean(predicted) == pytest.approx(np.mean(column(rows, EUI)), rel=0.02)
     assert column(Forest.load(spark, str(tmp_path)).predict(rows), "predicted", "row_id") == predicted
 

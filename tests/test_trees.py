@@ -5,14 +5,15 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from joulebook.models.binning import BINS, Binning
-from joulebook.models.training import TrainingSet
-from joulebook.models.tree import CP_GRID, DEFAULT_CP, Node, RegressionTree, fit_tree, prune, tune_tree
+from joulebook.models.binning import CELL, Binning
+from joulebook.models.nodes import LEAF, new_leaves
+from joulebook.models.tree import CP_GRID, DEFAULT_CP, RegressionTree, fit_tree, prune, tune_tree
 from joulebook.plans.inputs import read_holdout
-from joulebook.schema import AREA, EUI, SCORE, TYPE
-from tests.building import column, design_values, frame, panel_rows
+from joulebook.schema import AREA, EUI, NUMERIC_PREDICTORS, SCORE, TYPE
+from tests.building import column, design_values, frame, many_rows, panel_rows, with_small_tasks
 
 
 def squared_error(labels: np.ndarray) -> float:
@@ -41,10 +42,11 @@ def holdout(spark, data_dir):
 
 @pytest.fixture(scope="module")
 def tree(holdout):
-    return fit_tree(holdout.train)
+    return replace(fit_tree(holdout.train, CP_GRID[0]), cp=DEFAULT_CP)
 
 
-def assert_nodes_describe_their_rows(nodes: dict[int, Node], rows: list[dict]):
+def assert_nodes_describe_their_rows(listed: DataFrame, rows: list[dict]):
+    nodes = {node.node_id: node for node in listed.collect()}
     labels, reaching = np.array([row[EUI] for row in rows]), {1: np.ones(len(rows), bool)}
     for number, node in sorted(nodes.items()):
         here = labels[reaching[number]]
@@ -59,8 +61,7 @@ def assert_nodes_describe_their_rows(nodes: dict[int, Node], rows: list[dict]):
 
 
 def test_nodes_describe_exactly_the_rows_that_reach_them(spark, holdout, tree):
-    nodes = {row.node_id: Node(*row[1:]) for row in tree.nodes(spark).collect()}
-    assert_nodes_describe_their_rows(nodes, holdout.train.toArrow().to_pylist())
+    assert_nodes_describe_their_rows(tree.nodes(spark), holdout.train.toArrow().to_pylist())
 
 
 @pytest.mark.parametrize("cp", [CP_GRID[0], DEFAULT_CP])
@@ -68,7 +69,7 @@ def test_cost_is_close_to_that_of_trying_every_threshold(holdout, tree, cp):
     rows = holdout.train.toArrow().to_pylist()
     labels = np.array([row[EUI] for row in rows])
     price = cp * squared_error(labels)
-    cost = sum(node.sse + price for node in prune(tree.grown_nodes, cp).values() if node.feature is None)
+    cost = sum(node["sse"] + price for node in prune(tree.grown, cp) if node["predictor"] == LEAF)
     assert cost <= 1.05 * least_cost(design_values(rows, tree.binning.design.columns), labels, price)
 
 
@@ -90,19 +91,32 @@ def test_a_saved_tree_predicts_the_same(spark, holdout, tree, tmp_path):
 
 @pytest.mark.parametrize(("cp", "kept"), [(0, [1, 2, 3, 4, 5]), (0.24, [1, 2, 3, 4, 5]), (0.25, [1])])
 def test_pruning_keeps_a_weak_split_for_a_strong_one_below_and_prefers_the_smaller_tree(cp, kept):
-    sizes_and_errors = {1: (59, 128), 2: (40, 100), 3: (19, 27), 4: (20, 17), 5: (20, 20), 6: (9, 0), 7: (10, 0)}
-    nodes = {k: Node("x" if k < 4 else None, 0.0, n_rows, 0.0, sse) for k, (n_rows, sse) in sizes_and_errors.items()}
-    assert list(prune(nodes, cp)) == kept
+    nodes = new_leaves([1, 2, 3, 4, 5])
+    nodes["sse"], nodes["predictor"][:2] = [128, 100, 27, 17, 20], 0
+    assert prune(nodes, cp)["name"].tolist() == kept
 
 
-def test_merged_copies_count_as_rows_and_the_leaf_limit_holds(spread_spark):
-    originals = panel_rows(150)
-    copies = [originals[place % 3] | {"row_id": 1000 + place, EUI: 50.0 + place % 9} for place in range(150)]
-    rows = frame(spread_spark, "energy_panel", originals + copies)
-    assert TrainingSet.prepare(rows, n_bins=128, smallest_task=20).cells.count() == 150
-    tree = fit_tree(rows, cp=0, max_leaves=10)
-    assert 2 < len(tree.grown_leaves) <= 10
-    assert_nodes_describe_their_rows(prune(tree.grown_nodes, 0), originals + copies)
+def test_splitting_large_nodes_on_spark_gives_the_tree_that_one_task_grows(spark):
+    originals = panel_rows(200)
+    rows = originals + [originals[0] | {"row_id": 1000 + place, EUI: 500.0 + place % 9} for place in range(150)]
+    whole = fit_tree(frame(spark, "energy_panel", rows), cp=0)
+    shared = fit_tree(frame(with_small_tasks(spark, 100), "energy_panel", rows[::-1]), cp=0)
+    assert_nodes_describe_their_rows(shared.nodes(spark), rows)
+    splits = ["name", "predictor", "code"]
+    assert shared.grown[splits].tolist() == whole.grown[splits].tolist()
+
+
+def test_a_dozen_unusual_rows_are_split_off_however_many_others_there_are(spark):
+    kind, eui = "if(id < 12, 'Plant', 'Office')", "if(id < 12, 780, 60 + 20 * (id % 2) + id % 101 / 10)"
+    tree = fit_tree(many_rows(spark, 300_000, **{TYPE: kind, SCORE: "if(id < 12, 1, 1 + id % 2)", EUI: eui}))
+    leaves = tree.nodes(spark).where("feature IS NULL").orderBy("mean_eui").collect()
+    assert [(leaf.n_rows, round(leaf.mean_eui)) for leaf in leaves] == [(149_994, 65), (149_994, 85), (12, 780)]
+
+
+def test_stopping_at_the_price_of_a_leaf_loses_nothing(spark, holdout, tree):
+    stopped = fit_tree(holdout.train)
+    assert len(stopped.grown) < len(tree.grown)
+    assert stopped.nodes(spark).collect() == tree.nodes(spark).collect()
 
 
 @pytest.mark.parametrize(
@@ -150,7 +164,8 @@ def test_thresholds_lie_between_values_and_belong_to_the_lower_bin(spread_spark)
     assert binning.thresholds["parking_gfa"] == [0.5]
     assert len(binning.thresholds[AREA]) == 4
     new = frame(spread_spark, "energy_panel", [rows[0] | {SCORE: score} for score in (-5, 2, 3)])
-    assert column(binning.with_bins(new), BINS[SCORE]) == [0, 0, 1]
+    cells = np.frombuffer(b"".join(column(new.withColumn("cell", binning.cell(spread_spark)), "cell", SCORE)), CELL)
+    assert cells["bins"][:, NUMERIC_PREDICTORS.index(SCORE)].tolist() == [0, 0, 1]
 
 
 def test_a_null_predictor_is_refused(spark):
