@@ -1,7 +1,8 @@
 """Stored tables that take new and late filings, writing only the rows that change.
 
 Feed order decides, not arrival: a filing displaces the stored one of its feed and property if its ``src_row`` is
-lower. Merging the same filings twice therefore changes nothing.
+lower. Merging the same filings twice therefore changes nothing. A store is partitioned by feed and by
+``buckets`` of properties, and a merge reads only the partitions of its filings.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from joulebook.operators.joins import broadcast_if_small, join_on, look_up
 from joulebook.operators.reshaping import stack
 from joulebook.operators.weather import with_yearly_weather
 from joulebook.schema import PANEL_COLUMNS, TABLES, TYPE, ddl
-from joulebook.sources.changelog import DELETED, VERSION, ChangeLog
+from joulebook.sources.changelog import DELETED, KEY_BUCKETS, VERSION, ChangeLog, by_year_and_key
 from joulebook.sources.tables import read_checked, write_table
 from joulebook.sources.workspace import materialize, new_folder
 
@@ -47,14 +48,15 @@ def _last_merge(table: ChangeLog) -> DataFrame:
 class FirstFilingStore:
     """Each property's first whole filing per feed."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.table = ChangeLog(spark, folder, ddl(TABLES["filings"] | {ACTION: "string"}), FILING_KEY)
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = KEY_BUCKETS):
+        partition = by_year_and_key(F.col("src_year"), "property_id", buckets)
+        self.table = ChangeLog(spark, folder, ddl(TABLES["filings"] | {ACTION: "string"}), FILING_KEY, partition)
 
     def merge(self, filings: DataFrame) -> None:
         """Upsert filings as the next version."""
         version = self.table.next_version()
         if version:
-            winners = _winners(filings, self.table.read())
+            winners = _winners(filings, self.table.read(near=filings))
         else:
             winners = cleaning.first_filings(filings).withColumn(ACTION, F.lit("inserted"))
         self.table.commit(version, winners.select(*TABLES["filings"], ACTION))
@@ -71,12 +73,13 @@ class PanelStore:
     first filing's type and the count per type, and relabels stored rows when a count crosses the limit.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = KEY_BUCKETS):
+        by_id, by_filed_id = (by_year_and_key(F.col("src_year"), key, buckets) for key in ("property_id", "filed_id"))
         firsts = f"src_year int, property_id string, src_row bigint, {TYPE} string"
         panel = ddl(_AS_FILED | {ACTION: "string", "src_row": "bigint"} | PANEL_COLUMNS)
-        self.firsts = ChangeLog(spark, f"{folder}/first_filings", firsts, FILING_KEY)
+        self.firsts = ChangeLog(spark, f"{folder}/first_filings", firsts, FILING_KEY, by_id)
         self.counts = ChangeLog(spark, f"{folder}/type_counts", "filed_type string, type_count bigint", ["filed_type"])
-        self.panel = ChangeLog(spark, f"{folder}/panel", panel, _PANEL_KEY)
+        self.panel = ChangeLog(spark, f"{folder}/panel", panel, _PANEL_KEY, by_filed_id)
 
     def merge(self, filings: DataFrame, stations: DataFrame, version: int | None = None) -> None:
         """Merge filings as the next version, or as the given one unless that is already stored.
@@ -87,7 +90,7 @@ class PanelStore:
         version = self.panel.next_version() if version is None else version
         if self.panel.has(version):
             return
-        winners = _winners(filings, self.firsts.read(before=version))
+        winners = _winners(filings, self.firsts.read(before=version, near=filings))
         winners = winners.withColumns({"filed_id": F.col("property_id"), "filed_type": F.col(TYPE)})
         counts = materialize(self._recount(winners, version))
 
@@ -108,6 +111,7 @@ class PanelStore:
         return join_on(changes, self.counts.read(before=version), ["filed_type"], "left").select(
             "filed_type",
             after.alias("type_count"),
+            (before > 0).alias("was_filed"),
             cleaning.panel_type(F.col("filed_type"), before).alias("old_label"),
             cleaning.panel_type(F.col("filed_type"), after).alias("label"),
         )
@@ -119,11 +123,11 @@ class PanelStore:
         return with_yearly_weather(typed, stations).drop("n_station_rows")
 
     def _relabelled(self, winners: DataFrame, counts: DataFrame, version: int) -> DataFrame:
-        stored = self.panel.read(before=version)
-        crossed = counts.where(~F.equal_null("label", "old_label")).select("filed_type", "label")
+        """The stored rows of types that crossed the limit. Only such a merge searches the whole panel."""
+        crossed = counts.where("was_filed AND NOT label <=> old_label").select("filed_type", "label")
         if version == 0 or crossed.isEmpty():
-            return stored.limit(0)
-        affected = join_on(stored, broadcast_if_small(crossed), ["filed_type"])
+            return self.panel.read(before=0)
+        affected = join_on(self.panel.read(before=version), broadcast_if_small(crossed), ["filed_type"])
         staying = join_on(affected, winners.where("old_row IS NOT NULL").select(*_PANEL_KEY), _PANEL_KEY, "left_anti")
         return staying.withColumns({TYPE: F.col("label"), ACTION: F.lit("updated")}).drop("label")
 

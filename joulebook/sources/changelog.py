@@ -1,8 +1,9 @@
 """A keyed table on plain Parquet that takes inserts, updates and deletes without being rewritten."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joulebook.operators.joins import join_on
@@ -13,14 +14,26 @@ from joulebook.sources.tables import small_table
 DELETED = "_deleted"
 VERSION = "_version"
 VERSIONS_PER_SNAPSHOT = 20
+KEY_BUCKETS = 8
+_PART = "part"
+# Years this far apart share their partitions, which bounds the number of partitions whatever years are filed.
+_YEAR_CYCLE = 32
+
+
+def by_year_and_key(year: Column, key: str, buckets: int = KEY_BUCKETS) -> Column:
+    """A partition number for each year and hash bucket of a key."""
+    return F.pmod(F.coalesce(year, F.lit(0)), F.lit(_YEAR_CYCLE)) * buckets + F.pmod(F.hash(key), F.lit(buckets))
 
 
 class ChangeLog:
     """Each version is a folder of the rows that changed. The table is the latest row of each key.
 
+    Folders are divided by ``partition``, a small number computed from the keys, so a batch need read only the
+    partitions that it touches. A partition that has changed often is rewritten as a snapshot, which keeps reads
+    from growing with history. Folders that it replaces are left for the storage's retention rules.
+
     A version counts only once its marker exists, so readers never see half of one and a rerun simply writes it
-    again. Every so often the whole table is written as a snapshot, which keeps reads from growing with history.
-    Folders older than the latest snapshot are left for the storage's retention rules. There is one writer at a time.
+    again. There is one writer at a time, and ``partition`` must stay the same for the life of the table.
     """
 
     def __init__(
@@ -29,54 +42,78 @@ class ChangeLog:
         folder: str,
         schema: str,
         keys: Sequence[str],
+        partition: Column | None = None,
         snapshot_every: int = VERSIONS_PER_SNAPSHOT,
     ):
         self.spark, self.folder, self.keys, self.snapshot_every = spark, folder, list(keys), snapshot_every
+        self.partition = F.lit(0) if partition is None else partition
         self.stored_schema = f"{schema}, {DELETED} boolean, {VERSION} bigint"
 
-    def _marked(self, kind: str, before: int | None = None) -> list[int]:
-        names = files.list_names(self.spark, f"{self.folder}/_done/{kind}")
-        return sorted(int(name) for name in names if name.isdigit() and (before is None or int(name) < before))
+    def _latest(self, before: int | None = None) -> int:
+        versions = (int(name) for name in files.list_names(self.spark, f"{self.folder}/_done") if name.isdigit())
+        return max((version for version in versions if before is None or version < before), default=-1)
 
-    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self.folder}/{kind}/{version}", mode="overwrite")
-        files.write_text(self.spark, f"{self.folder}/_done/{kind}/{version}", "")
+    def _contents(self, before: int | None) -> dict[str, list[str]]:
+        """The folders that make up each partition, oldest first."""
+        version = self._latest(before)
+        return json.loads(files.read_text(self.spark, f"{self.folder}/_contents/{version}")) if version >= 0 else {}
+
+    def _write(self, name: str, rows: DataFrame) -> dict[str, str]:
+        """Write a folder, and return the subfolder of each partition that got rows."""
+        rows.withColumn(_PART, self.partition).write.parquet(f"{self.folder}/{name}", "overwrite", partitionBy=_PART)
+        written = (entry.partition("=") for entry in files.list_names(self.spark, f"{self.folder}/{name}"))
+        return {part: f"{name}/{_PART}={part}" for column, _, part in written if column == _PART}
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return small_table(self.spark, [], self.stored_schema)
-        return self.spark.read.schema(self.stored_schema).parquet(*(f"{self.folder}/{name}" for name in folders))
+        paths = (f"{self.folder}/{name}" for name in folders)
+        return self.spark.read.schema(self.stored_schema).parquet(*paths, recursiveFileLookup=True)
 
     def has(self, version: int) -> bool:
-        return files.exists(self.spark, f"{self.folder}/_done/changes/{version}")
+        return files.exists(self.spark, f"{self.folder}/_done/{version}")
 
     def next_version(self) -> int:
-        return max(self._marked("changes"), default=-1) + 1
+        return self._latest() + 1
 
     def commit(self, version: int, changes: DataFrame) -> None:
         """Store one version: at most one row per key, with ``_deleted`` set on those that leave the table."""
-        if version and version % self.snapshot_every == 0 and version - 1 not in self._marked("snapshots"):
-            self._write("snapshots", version - 1, self.versioned(before=version).withColumn(DELETED, F.lit(False)))
+        contents = self._contents(version)
+        if worn := [part for part, folders in contents.items() if len(folders) >= self.snapshot_every]:
+            current = self._merged(contents, worn).withColumn(DELETED, F.lit(False))
+            rewritten = self._write(f"snapshots/{version}", current)
+            contents |= {part: [rewritten[part]] if part in rewritten else [] for part in worn}
         flagged = changes if DELETED in changes.columns else changes.withColumn(DELETED, F.lit(False))
-        self._write("changes", version, flagged.withColumn(VERSION, F.lit(version).cast("bigint")))
+        added = self._write(f"changes/{version}", flagged.withColumn(VERSION, F.lit(version).cast("bigint")))
+        for part, folder in added.items():
+            contents.setdefault(part, []).append(folder)
+        files.write_text(self.spark, f"{self.folder}/_contents/{version}", json.dumps(contents))
+        files.write_text(self.spark, f"{self.folder}/_done/{version}", "")
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one version wrote."""
         return self._load([f"changes/{version}"]).drop(VERSION)
 
-    def versioned(self, before: int | None = None) -> DataFrame:
-        """The table with the ``_version`` that last changed each row, optionally as it was before a version."""
-        snapshots = self._marked("snapshots", before)[-1:]
-        later = [version for version in self._marked("changes", before) if version > max(snapshots, default=-1)]
-        folders = [f"snapshots/{version}" for version in snapshots] + [f"changes/{version}" for version in later]
-        rows = self._load(folders[:1])
-        if folders[1:]:
-            # Only the changes are sorted by key. While they are small, the large first folder is not shuffled at all.
-            changes = self._load(folders[1:])
+    def _merged(self, contents: dict[str, list[str]], parts: Collection[str]) -> DataFrame:
+        histories = [folders for part, folders in contents.items() if part in parts and folders]
+        rows = self._load([folders[0] for folders in histories])
+        if later := [folder for folders in histories for folder in folders[1:]]:
+            # Only the changes are sorted by key. While they are small, the large first folders are not shuffled at all.
+            changes = self._load(later)
             unchanged = join_on(rows, changes.select(*self.keys), self.keys, "left_anti")
             rows = unchanged.unionByName(first_per_key(changes, self.keys, [F.desc(VERSION)]))
         return rows.where(~F.col(DELETED)).drop(DELETED)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table, optionally as it was before a version."""
-        return self.versioned(before).drop(VERSION)
+    def versioned(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table with the ``_version`` that last changed each row, optionally as it was before a version.
+
+        With ``near``, only the partitions into which those rows would fall are read.
+        """
+        parts = contents = self._contents(before)
+        if contents and near is not None:
+            parts = {str(row[0]) for row in near.select(self.partition).distinct().collect()}
+        return self._merged(contents, parts)
+
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """``versioned`` without the versions."""
+        return self.versioned(before, near).drop(VERSION)

@@ -1,5 +1,7 @@
 """Stored tables that take changes: the change log, and the merges built on it."""
 
+from pathlib import Path
+
 import pytest
 
 from joulebook.jobs.merging import ACTION, FirstFilingStore, PanelStore
@@ -47,6 +49,26 @@ def test_feed_order_decides_among_late_filings_and_a_second_merge_changes_nothin
     assert {row.src_row: row[ACTION] for row in store.read().collect()} == {1: "kept", 6: "kept", 7: "kept"}
 
 
+def test_a_small_batch_reads_and_compacts_only_its_own_partition(spark, tmp_path):
+    store = FirstFilingStore(spark, str(tmp_path))
+    store.table.snapshot_every = 2
+    store.merge(frame(spark, "filings", [filing(100 + place, 2016 + place % 4) for place in range(200)]))
+    late = [frame(spark, "filings", [filing(src_row, 2016, property_id="100")]) for src_row in (2, 1)]
+    (own,) = {Path(path).parent.name for path in store.table.read(near=late[0]).inputFiles()}
+    others = {path: path.read_bytes() for path in tmp_path.glob("changes/0/*/*.parquet") if path.parent.name != own}
+    # The files of all other partitions are deliberately corrupted, so that reading one would fail.
+    for path in others:
+        path.write_bytes(b"corrupted")
+    for batch in late:
+        store.merge(batch)
+    for path, content in others.items():
+        path.write_bytes(content)
+
+    assert len({path.parent for path in others}) > 20
+    assert [path.name for path in tmp_path.glob("snapshots/*/part=*")] == [own]
+    assert sorted(row.src_row for row in store.read().collect()) == [1, *range(101, 300)]
+
+
 def test_stored_rows_are_relabelled_when_a_type_crosses_the_limit_either_way(spark, tmp_path):
     stations, store, seen = frame(spark, "station_weather", station_rows()), PanelStore(spark, str(tmp_path)), []
 
