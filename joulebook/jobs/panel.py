@@ -19,7 +19,7 @@ def build_panel(spark: SparkSession, pages: str, weather_csv: str, output: str)
     - ``fetches``: the parsed pages, with the unreadable ones set aside
     - ``first_filings``: each property's first record per feed, typed and marked usable or not
     - ``eui_summary`` and ``extreme_properties``: the audits of the usable ones before outliers are cut
-    - ``panel_csv``: the panel
+    - ``panel`` and ``panel_csv``: the panel, as Parquet and as CSV
 
     Returns the panel with each record's place in its feed.
     """
@@ -33,6 +33,7 @@ def build_panel(spark: SparkSession, pages: str, weather_csv: str, output: str)
     write_reports(cleaning.screen(stored), reports, output)
 
     panel = cleaning.finish_panel(cleaning.screen(cleaning.lump_types(stored, FEED_ORDER)), stations)
+    panel = write_table(panel, f"{output}/panel")
     write_csv(panel.select(*PANEL_COLUMNS), f"{output}/panel_csv")
     return panel
 

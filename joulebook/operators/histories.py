@@ -13,7 +13,7 @@ from joulebook.operators.joins import look_up
 from joulebook.operators.ordering import first_per_key
 from joulebook.operators.reshaping import per_year
 from joulebook.schema import AREA, EUI, REPORTING_YEARS, TYPE
-from joulebook.sources.workspace import materialize
+from joulebook.sources.workspace import materialize, store
 
 
 def eui_by_year(panel: DataFrame, years: Sequence[int] = REPORTING_YEARS) -> DataFrame:
@@ -33,7 +33,8 @@ def change_from_baseline(panel: DataFrame) -> DataFrame:
 
 def estimate_by_type(firsts: DataFrame) -> DataFrame:
     """For typed first filings without a usable EUI, the mean of their type, or else the mean of all types."""
-    rows = materialize(firsts.select("src_row", TYPE, AREA, F.when(F.col(EUI) < EUI_CUTOFF, F.col(EUI)).alias(EUI)))
+    reading = F.when(F.col(EUI) < EUI_CUTOFF, F.col(EUI)).alias(EUI)
+    rows = store(firsts.select("src_row", TYPE, AREA, reading), "readings")
     types = materialize(rows.groupBy(TYPE).agg(F.sum(EUI).alias("total"), F.count(EUI).alias("n")).where("n > 0"))
     overall = types.select(F.sum("total") / F.sum("n")).scalar()
     means = types.select(TYPE, F.expr("total / n AS type_mean"))

@@ -31,8 +31,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 
 def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the yearly weather file: year, station, both degree days and both mean temperatures, in that order."""
-    return read_csv(spark, path, ddl(TABLES["station_weather"]))
+    """Read a yearly weather file.
+
+    The hand-kept one has year, station, both degree days and both mean temperatures, in that order and under any
+    header. One derived from daily readings has a ``station_id`` and is read by its header.
+    """
+    columns, texts = TABLES["station_weather"], spark.read.options(**_DIALECT).csv(path)
+    if "station_id" not in texts.columns:
+        return read_csv(spark, path, ddl(columns))
+    named = texts.withColumnRenamed("station_id", "station")
+    return named.select(*(F.col(name).cast(kind) for name, kind in columns.items()))
 
 
 def panel_records_in_folder(spark: SparkSession, folder: str) -> DataFrame:

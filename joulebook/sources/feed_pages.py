@@ -13,7 +13,7 @@ from joulebook.functions.numbers import constant
 from joulebook.operators.joins import look_up
 from joulebook.operators.ordering import first_per_key
 from joulebook.schema import FEED_FIELDS, NOT_AVAILABLE
-from joulebook.sources.tables import write_table
+from joulebook.sources.tables import small_table, write_table
 from joulebook.sources.workspace import materialize
 
 PAGE = ("src_year", "page_no")
@@ -30,17 +30,24 @@ _PAGE_FILE = r"/(-?\d+)/page-(-?\d+)-fetch-(-?\d+)\.json$"
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of files named ``<year>/page-<page_no>-fetch-<fetch_id>.json`` as fetches.
 
-    Spark skips files of zero bytes, so an empty download is not listed among the unreadable ones.
+    An empty download is a fetch with an empty body. A scan skips such files, so they are taken from Spark's listing.
     """
-    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
-    path = F.col("_metadata.file_path")
+    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.json"}
+    texts = spark.read.text(folder, wholetext=True, **options)
+    listed = small_table(spark, zip(texts.inputFiles()), "path string").select(*_named_by(F.col("path")))
+    filled = spark.read.format("binaryFile").load(folder, **options).where("length > 0")
+    empty = listed.join(filled.select(*_named_by(F.col("path"))), listed.columns, "left_anti")
+    fetches = texts.select(*_named_by(F.col("_metadata.file_path")), F.col("value").alias("body"))
+    return fetches.unionByName(empty.withColumn("body", F.lit("")))
+
+
+def _named_by(path: Column) -> list[Column]:
     checked = F.when(path.rlike(_PAGE_FILE), path).otherwise(F.raise_error(F.concat(F.lit("Misnamed page: "), path)))
-    return texts.select(
+    return [
         F.regexp_extract(checked, _PAGE_FILE, 3).cast("bigint").alias("fetch_id"),
         F.regexp_extract(checked, _PAGE_FILE, 1).cast("int").alias("src_year"),
         F.regexp_extract(checked, _PAGE_FILE, 2).cast("bigint").alias("page_no"),
-        F.col("value").alias("body"),
-    )
+    ]
 
 
 def parse_fetches(fetches: DataFrame, record_type: str = FEED_RECORD) -> DataFrame:
@@ -90,7 +97,12 @@ def load_feed_records(fetches: DataFrame, folder: str) -> DataFrame:
         F.when(~is_readable(), F.col("body")).alias("body"),
         F.when(is_readable(), "readable").otherwise("unreadable").alias("state"),
     )
-    return page_records(used_fetches(write_table(staged, folder, "state").where("state = 'readable'")))
+    readable = write_table(staged, folder, "state").where("state = 'readable'")
+    # Only the keys are shuffled to find the pages fetched again, which are normally few enough to broadcast.
+    ids = readable.select(*PAGE, "fetch_id")
+    refetched = ids.groupBy(*PAGE).agg(F.max("fetch_id").alias("used_id"), row_count()).where("n_rows > 1")
+    judged = look_up(readable, refetched.drop("n_rows"), PAGE, spread_by=["fetch_id"])
+    return page_records(judged.where("used_id IS NULL OR used_id = fetch_id"))
 
 
 def fetch_status(fetches: DataFrame) -> DataFrame:

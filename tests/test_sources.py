@@ -67,7 +67,7 @@ def test_page_files_give_the_latest_readable_fetch_in_feed_order(spark, tmp_path
         (2018, 10, 2, None, None),
     ]
     set_aside = spark.read.parquet(str(tmp_path / "out" / "state=unreadable"))
-    assert texts["page-10-fetch-3"] in column(set_aside, "body")
+    assert column(set_aside, "body", "fetch_id") == [texts["page-10-fetch-3"], texts["page-8-fetch-5"]]
 
 
 def test_a_misnamed_page_file_is_an_error(spark, tmp_path):
