@@ -37,9 +37,8 @@ def wrap(rows: DataFrame, **working: Column) -> DataFrame:
 def unwrap(rows: DataFrame, **outputs: Column) -> DataFrame:
     """The caller's columns followed by ``outputs``, which replace columns of the same name."""
     kept = [name for name in rows.schema[_ROW].dataType.names if name.lower() not in outputs]
-    return rows.select(
-        *(F.col(_ROW)[name].alias(name) for name in kept), *(column.alias(name) for name, column in outputs.items())
-    )
+    # Named only afterwards, or an output could mistake one of the caller's columns for a working column.
+    return rows.select(*(F.col(_ROW)[name] for name in kept), *outputs.values()).toDF(*kept, *outputs)
 
 
 def attach(rows: DataFrame, findings: DataFrame, key: str = "key") -> DataFrame:

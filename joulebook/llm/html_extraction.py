@@ -57,7 +57,7 @@ def _filling(block: Column) -> Column:
 def induce_wrappers(parsed: DataFrame, constant_share: float = 0.8) -> DataFrame:
     """Learn from all pages of each host, and return a row for each of its layouts.
 
-    A row has the ``slots`` of the layout's nodes and the host's ``constants``, ``main_slot`` and ``n_pages``. A text
+    A row has the ``slots`` of the layout's nodes and the host's ``constants``, ``n_pages`` and ``main`` slot. A text
     is constant if it fills the same slot on ``constant_share`` of the host's pages, and on two at least. Pages with
     equal texts count as one. So a host has hardly more constants than its average page has blocks.
     """
@@ -77,10 +77,11 @@ def induce_wrappers(parsed: DataFrame, constant_share: float = 0.8) -> DataFrame
     slots = look_up(fillings, sizes, ["host"], ["filling"]).groupBy("host", "n_pages", "slot")
     slots = slots.agg(
         F.sum(F.when(~constant, F.col("weight"))).alias("varying"),
+        (F.sum(F.when(constant, -1).otherwise(1) * F.col("weight") * F.col("count")) > 0).alias("mostly_varies"),
         F.collect_list(F.when(constant, F.col("filling"))).alias("constants"),
     )
     hosts = slots.groupBy("host", "n_pages").agg(
-        F.max(F.when(F.col("varying") > 0, F.struct("varying", "slot")))["slot"].alias("main_slot"),
+        F.max(F.when(F.col("varying") > 0, F.struct("varying", "slot", "mostly_varies"))).alias("main"),
         F.flatten(F.collect_list(F.when(F.size("constants") > 0, F.col("constants")))).alias("constants"),
     )
     return look_up(layouts, hosts, ["host"], ["layout_hash"])
@@ -103,7 +104,7 @@ def _article_node(layout: Layout, main: int) -> int:
     return 0
 
 
-def article_text(layout_json: str, main: int, n_pages: int, blocks: list[dict]) -> str:
+def article_text(layout_json: str, main: int, main_varies: bool, n_pages: int, blocks: list[dict]) -> str:
     """Apply a wrapper to one page. ``main`` is its node in the host's main slot, or -1 if it has none."""
     layout, blocks = read_layout(layout_json), [Block(**block) for block in blocks]
     if not blocks:
@@ -117,9 +118,13 @@ def article_text(layout_json: str, main: int, n_pages: int, blocks: list[dict])
         return block.node == main or (top > 0 and layout.labels[block.node] in FLOW_TAGS)
 
     # Where most prose is constant, the host's pages are versions of one article rather than fillings of a template.
-    balance = sum(len(block.text) * (-1 if block.constant else 1) for block in inside if is_prose(block))
-    keep_prose = n_pages < MIN_PAGES_FOR_PROSE or balance <= 0
-    kept = [block for block in inside if not block.constant or (keep_prose and is_prose(block))]
+    page_varies = sum(len(block.text) * (-1 if block.constant else 1) for block in inside if is_prose(block)) > 0
+
+    def is_template(block: Block) -> bool:
+        amid_content = page_varies or (main_varies and block.node == main)
+        return block.constant and (not is_prose(block) or (amid_content and n_pages >= MIN_PAGES_FOR_PROSE))
+
+    kept = [block for block in inside if not is_template(block)]
     if not any(layout.tags[block.node] == "h1" for block in inside):
         kept[:0] = [b for b in blocks if b.node < top and layout.tags[b.node] == "h1" and not b.constant][-1:]
     return "\n\n".join(block.text for block in kept)
@@ -136,8 +141,8 @@ def extract_articles(
     """
     parsed = parse_pages(pages, id_col, url_col, html_col)
     rows = look_up(parsed, induce_wrappers(parsed, constant_share), _LAYOUT, ["id"])
-    blocks = F.transform("blocks", lambda block: block.withField("constant", F.array_contains("constants", _filling(block))))
-    main = F.coalesce(F.array_position("slots", F.col("main_slot")), F.lit(0)) - 1
-    text = per_row(pages.sparkSession, article_text, "string")("layout", main, "n_pages", blocks)
+    blocks = F.transform("blocks", lambda own: own.withField("constant", F.array_contains("constants", _filling(own))))
+    main = F.coalesce(F.array_position("slots", F.col("main.slot")), F.lit(0)) - 1
+    text = per_row(pages.sparkSession, article_text, "string")("layout", main, "main.mostly_varies", "n_pages", blocks)
     rows = rows.select(F.col("id").alias(id_col), F.col("url").alias(url_col), text.alias("text"))
     return rows.withColumn("n_chars", F.length("text").cast("long"))
