@@ -18,6 +18,7 @@ JOBS = {
     "explore-panel": exploration.explore_panel,
     "tune-forest": modelling.tune_forest,
     "compare-models": modelling.compare_models,
+    "compare-from-filings": modelling.compare_from_filings,
     "validate-forest": validation.validate_forest,
     "model-from-filings": validation.model_from_filings,
 }

@@ -34,7 +34,7 @@ def validate_forest(
     model = F.lit(evaluation.MODEL_NAMES["random_forest"]).alias("model")
     columns = ("row_id", TYPE, model, "actual", "predicted", "residual")
     scored = run.table("residuals", lambda: evaluation.score(holdout.validation, forest).select(*columns))
-    run.table("trend", lambda: smoothing.local_trend(scored))
+    run.table("trend", lambda: smoothing.local_trend_with_band(scored))
     run.table("densities", lambda: smoothing.densities(scored))
     return run.table("errors_by_type", lambda: evaluation.errors_by_type(scored))
 

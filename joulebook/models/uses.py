@@ -1,21 +1,29 @@
-"""What fitted models are put to: screening new readings, modelling each fuel, and asking what warming would do."""
+"""What fitted models are put to: screening readings, modelling fuels and emissions, and asking about the weather."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from joulebook.concurrency import run_together
 from joulebook.functions.numbers import constant
-from joulebook.models.linear import LinearModel, regression_moments, solve
+from joulebook.models.forest import DEFAULT_FOREST, ForestSettings, fit_forest
+from joulebook.models.linear import LinearModel, eliminate_in_order, fit_linear, regression_moments, solve
 from joulebook.operators.distributions import Distribution
-from joulebook.operators.evaluation import METRICS, Model, error_metrics, score
-from joulebook.operators.joins import for_each_listed
+from joulebook.operators.evaluation import METRICS, MODEL_NAMES, Model, error_metrics, score
+from joulebook.operators.joins import for_each_listed, look_up
+from joulebook.operators.moments import Moments, measure
 from joulebook.operators.ordering import first_per_key
-from joulebook.operators.sampling import Holdout, is_complete
-from joulebook.schema import AREA, PREDICTORS, TYPE, WEATHER
+from joulebook.operators.sampling import Holdout, in_modelling_years, in_validation_year, is_complete, label_periods
+from joulebook.schema import AREA, MODEL_COLUMNS, PREDICTORS, TYPE, WEATHER
 from joulebook.sources.tables import small_table
 
+EMISSIONS = "total_ghg_emissions"
 FUEL_USES = {"gas": "natural_gas_use", "electricity": "electricity_use"}
+# Two fuels count as proportional if one leaves less than this share of the other's squares unexplained.
+_PROPORTIONAL = 1e-12
 
 FORECAST_YEAR = 2030
 WARMING_STEPS = (0.0, 1.0, 2.0, 4.0)
@@ -37,13 +45,18 @@ def suspect_readings(rows: DataFrame, model: Model) -> DataFrame:
     return outliers.withColumn("verdict", verdict).drop("side", "fence")
 
 
+def _fuel_moments(train: DataFrame) -> tuple[dict[str, Column], Moments]:
+    """Each fuel's use per square foot, and the moments from which to regress both on the predictors."""
+    intensities = {fuel: F.expr(f"if({AREA} > 0, {use} / {AREA}, NULL)") for fuel, use in FUEL_USES.items()}
+    return intensities, regression_moments(train.withColumns(intensities), labels=list(FUEL_USES))
+
+
 def fuel_model_errors(holdout: Holdout) -> DataFrame:
     """Regress each fuel's use per square foot on the predictors, and measure it on test and validation rows.
 
     A row without that fuel's use, or without a positive area, is left out for that fuel. Both fits share one pass.
     """
-    intensities = {fuel: F.expr(f"if({AREA} > 0, {use} / {AREA}, NULL)") for fuel, use in FUEL_USES.items()}
-    moments = regression_moments(holdout.train.withColumns(intensities), labels=list(FUEL_USES))
+    intensities, moments = _fuel_moments(holdout.train)
     pairs, sizes = [], []
     for fuel, actual in intensities.items():
         predicted = solve(moments, label=fuel).equation()
@@ -56,6 +69,66 @@ def fuel_model_errors(holdout: Holdout) -> DataFrame:
     return joined.select(*listed.columns, "n_scored", *METRICS)
 
 
+def emission_factors(rows: DataFrame) -> dict[str, float | None]:
+    """Tonnes emitted per kBtu of each fuel, by least squares through the origin; None unless they are unique."""
+    columns = [*FUEL_USES.values(), EMISSIONS]
+    moments = measure(rows.dropna(subset=columns), columns)
+    products = moments.scatter.sum(axis=0) + np.einsum("c,ci,cj->ij", moments.count, moments.mean, moments.mean)
+    kept, factors = eliminate_in_order(products, _PROPORTIONAL * np.diag(products))
+    return dict(zip(FUEL_USES, factors.tolist())) if len(kept) == len(FUEL_USES) else dict.fromkeys(FUEL_USES)
+
+
+def emissions_forecast(holdout: Holdout) -> DataFrame:
+    """Emissions of the validation rows that have an area, from their modelled use of each fuel and its factor.
+
+    Models and factors come from the training rows. A negative modelled use counts as none.
+    """
+    steps = [partial(_fuel_moments, holdout.train), partial(emission_factors, holdout.train)]
+    (_, moments), factors = run_together(holdout.panel.sparkSession, steps)
+    uses = {}
+    for fuel in FUEL_USES:
+        intensity = solve(moments, label=fuel).equation()
+        uses[fuel] = F.when(intensity < 0, 0.0).otherwise(intensity) * F.col(AREA)
+    rates = {fuel: F.lit(factor).cast("double") for fuel, factor in factors.items()}
+    return holdout.validation.where(F.col(AREA) > 0).select(
+        "row_id",
+        "property_id",
+        *(use.alias(f"predicted_{fuel}") for fuel, use in uses.items()),
+        *(rate.alias(f"{fuel}_factor") for fuel, rate in rates.items()),
+        sum(uses[fuel] * rates[fuel] for fuel in FUEL_USES).alias("predicted_emissions"),
+        F.col(EMISSIONS).alias("reported_emissions"),
+    )
+
+
+def weather_comparison(panel: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
+    """Fit regression and forest with each row's own weather, and with its year's mean, and validate all four.
+
+    ``weather_share`` is the part of the error removed by a forest that its splits on the weather remove.
+    """
+    spark, local = panel.sparkSession, label_periods(panel).where(is_complete()).select("row_id", *MODEL_COLUMNS)
+    means = local.groupBy("year").agg(*(F.avg(name).alias(name) for name in WEATHER))
+    versions = {"local": local, "regional": look_up(local.drop(*WEATHER), means, ["year"], spread_by=["row_id"])}
+    n_train = local.where(in_modelling_years()).count()
+
+    def trial(weather: str, model: str) -> tuple:
+        train, share = versions[weather].where(in_modelling_years()), None
+        if model == "random_forest":
+            fitted = fit_forest(train, settings)
+            share = sum(row.error_share for row in fitted.importances(spark).collect() if row.feature in WEATHER)
+        else:
+            fitted = fit_linear(train)
+        errors = error_metrics(score(versions[weather].where(in_validation_year()), fitted)).first()
+        return weather, MODEL_NAMES[model], n_train, errors.n_rows, errors.rmse, errors.mae, share
+
+    trials = (partial(trial, name, model) for name in versions for model in ("multiple_regression", "random_forest"))
+    return small_table(
+        spark,
+        run_together(spark, trials),
+        "weather string, model string, n_train bigint, n_validation bigint, rmse double, mae double,"
+        " weather_share double",
+    )
+
+
 def warming_forecast(
     panel: DataFrame,
     model: Model,

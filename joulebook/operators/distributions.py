@@ -74,13 +74,17 @@ class Distribution:
         keyed = self.rows.withColumn("_value", F.col(self.value).cast("double"))
         return look_up(keyed, table, [*self.keys, "_value"], spread_by=[row_key]).drop("_value")
 
-    def outliers(self, row_key: str) -> DataFrame:
-        """The input rows beyond their group's fences, with the ``side`` and the ``fence`` that they pass."""
+    def sides(self, row_key: str) -> DataFrame:
+        """The input rows with the ``side`` and the ``fence`` of their group that they pass; null for those inside."""
         quartiles = self.summary().select(*self.keys, "q1", "q3")
         judged = self._attach(self.rows, quartiles, [row_key]).withColumn("side", _side(F.col(self.value)))
         low, high = _fences()
-        beyond = judged.where("side IS NOT NULL")
-        return beyond.withColumn("fence", F.when(F.col("side") == "low", low).otherwise(high)).drop("q1", "q3")
+        fence = F.when(F.col("side") == "low", low).when(F.col("side") == "high", high)
+        return judged.withColumn("fence", fence).drop("q1", "q3")
+
+    def outliers(self, row_key: str) -> DataFrame:
+        """Those of ``sides`` that lie beyond a fence."""
+        return self.sides(row_key).where("side IS NOT NULL")
 
     def _attach(self, rows: DataFrame, statistics: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         if self.keys:

@@ -42,7 +42,7 @@ class Model(Protocol):
 
 
 def side_by_side(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
-    """Add ``actual`` and one column of predictions per model. No join is needed to line them up."""
+    """Add ``actual`` and one column of predictions per model."""
     for name, model in models.items():
         rows = model.predict(rows, name)
     return rows.withColumn("actual", F.col(EUI))
@@ -62,13 +62,17 @@ def _models_in(predictions: DataFrame) -> dict[str, str]:
     return {column: name for column, name in MODEL_NAMES.items() if column in predictions.columns}
 
 
+def model_number() -> Column:
+    """The place of a row's ``model`` from simplest to most complex, from 1."""
+    return level_number(F.col("model"), list(MODEL_NAMES.values()))
+
+
 def residuals(predictions: DataFrame, keep: Sequence[str] = ("row_id",)) -> DataFrame:
     """Turn side-by-side predictions into one row per input row and model. Null predictions stay."""
     models = _models_in(predictions)
     named = predictions.withColumnsRenamed(models)
     long = to_long(named, list(models.values()), "model", "predicted", keep=[*keep, "actual"])
-    number = level_number(F.col("model"), list(MODEL_NAMES.values()))
-    return with_residual(long.select(*keep, "model", number.alias("model_no"), "actual", "predicted"))
+    return with_residual(long.select(*keep, "model", model_number().alias("model_no"), "actual", "predicted"))
 
 
 def error_metrics(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

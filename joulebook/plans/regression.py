@@ -91,3 +91,8 @@ def flag_suspect_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuel_intensity_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the predictors explain gas and electricity use per square foot, each on its own."""
     return uses.fuel_model_errors(read_holdout(spark, data_dir))
+
+
+def forecast_emissions_by_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each property's emissions in the held-out year, from its modelled fuel use and factors of earlier years."""
+    return uses.emissions_forecast(read_holdout(spark, data_dir))

@@ -101,3 +101,26 @@ wanted(fuel, set_name) AS
 SELECT fuel, set_name, (SELECT count(*) FROM fitted WHERE fit = fuel) AS n_train, count(predicted) AS n_scored,
        {ERROR_METRICS}
 FROM wanted LEFT JOIN scored USING (fuel, set_name) GROUP BY fuel, set_name"""
+
+FORECAST_EMISSIONS_BY_FUEL = f"""
+WITH RECURSIVE {PANEL_SETS},
+fuels AS (
+    SELECT unnest(['gas', 'electricity']) AS fit, unnest([natural_gas_use, electricity_use]) / property_gfa AS y, *
+    FROM (FROM train UNION ALL FROM validation) WHERE property_gfa > 0),
+fitted AS (SELECT * FROM fuels WHERE set_name = 'train' AND y IS NOT NULL),
+{LEAST_SQUARES},
+modelled AS (
+    SELECT row_id, {each("max(if(predicted < 0, 0, predicted)) FILTER (fit = '{0}') AS {0}", ["gas", "electricity"])}
+    FROM ({regressed("fuels")}) GROUP BY row_id),
+products AS (
+    SELECT sum(g * g) AS gg, sum(g * e) AS ge, sum(e * e) AS ee, sum(g * t) AS gt, sum(e * t) AS et,
+           if(gg * ee - ge * ge > 1e-12 * gg * ee, gg * ee - ge * ge, NULL) AS determinant
+    FROM (SELECT natural_gas_use AS g, electricity_use AS e, total_ghg_emissions AS t FROM train)
+    WHERE g + e + t IS NOT NULL)
+SELECT row_id, property_id, gas * property_gfa AS predicted_gas, electricity * property_gfa AS predicted_electricity,
+       (SELECT (ee * gt - ge * et) / determinant FROM products) AS gas_factor,
+       (SELECT (gg * et - ge * gt) / determinant FROM products) AS electricity_factor,
+       predicted_gas * (SELECT (ee * gt - ge * et) / determinant FROM products)
+           + predicted_electricity * (SELECT (gg * et - ge * gt) / determinant FROM products) AS predicted_emissions,
+       total_ghg_emissions AS reported_emissions
+FROM validation LEFT JOIN modelled USING (row_id) WHERE property_gfa > 0"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joulebook.concurrency import run_together
-from joulebook.jobs import modelling, validation
+from joulebook.jobs import charts, modelling, validation
 from joulebook.models import forest as forests
 from joulebook.models import uses
 from joulebook.models.baselines import fit_closed_form
@@ -19,14 +19,11 @@ from joulebook.operators.weather import with_yearly_weather
 from joulebook.plans.inputs import read_holdout
 from joulebook.schema import EUI, MODEL_COLUMNS, TYPE
 from joulebook.sources.tables import read_table, table_path, write_table
-from joulebook.sources.workspace import materialize, new_folder
-
-# A search on all rows grows thousands of trees only to compare them, so it keeps them shallow.
-_SEARCHED_FOREST = replace(DEFAULT_FOREST, max_depth=forests.SHALLOW_DEPTH)
+from joulebook.sources.workspace import new_folder, store
 
 
 def _folded(spark: SparkSession, data_dir: str, n_folds: int, seed: int) -> DataFrame:
-    train = materialize(read_holdout(spark, data_dir).train.select("row_id", *MODEL_COLUMNS))
+    train = store(read_holdout(spark, data_dir).train.select("row_id", *MODEL_COLUMNS), "train")
     return random_folds(train, n_folds, seed=seed)
 
 
@@ -60,14 +57,14 @@ def score_with_tree(spark: SparkSession, data_dir: str, cp: float = DEFAULT_CP)
 
 def tune_forest_mtry(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The five-fold tuning curve of the candidate columns per split, on all training rows."""
-    return forests.search_mtry(_folded(spark, data_dir, 5, seed), settings=replace(_SEARCHED_FOREST, seed=seed))
+    return forests.search_mtry(_folded(spark, data_dir, 5, seed), settings=replace(DEFAULT_FOREST, seed=seed))
 
 
 def tune_forest_ntrees(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, mtry: int = DEFAULT_FOREST.mtry
 ) -> DataFrame:
     """The five-fold tuning curve of the number of trees, on all training rows."""
-    settings = replace(_SEARCHED_FOREST, seed=seed, mtry=mtry)
+    settings = replace(DEFAULT_FOREST, seed=seed, mtry=mtry)
     curve = forests.search_ntrees(_folded(spark, data_dir, 5, seed), settings=settings)
     return curve.select("ntrees", F.lit(mtry).alias("mtry"), "n_rows", "rmse", "is_best")
 
@@ -78,10 +75,34 @@ def score_with_forest(
     """Fit and save a forest, load it again, and store its predictions for test rows and the held-out year."""
     holdout, folder = read_holdout(spark, data_dir), output or new_folder(spark, "forest")
     _forest(holdout.train, seed).save(spark, f"{folder}/model")
-    scored = evaluation.score(holdout.test_and_validation(), Forest.load(spark, f"{folder}/model"))
+    unseen = holdout.test_and_validation().select("row_id", "set_name", *MODEL_COLUMNS)
+    scored = evaluation.score(unseen, Forest.load(spark, f"{folder}/model"))
     return write_table(scored.select("row_id", "set_name", "actual", "predicted"), f"{folder}/predictions")
 
 
+def forest_out_of_bag(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Every training and test row predicted by those trees of a full forest that never drew it."""
+    rows = read_holdout(spark, data_dir).train_and_test().select("row_id", "set_name", *MODEL_COLUMNS)
+    is_test, settings = F.col("set_name") == "test", replace(DEFAULT_FOREST, seed=seed)
+    predicted = forests.predict_out_of_bag(store(rows, "modelling-rows"), is_test, settings)
+    return predicted.selectExpr("row_id", "set_name", f"{EUI} AS actual", "n_trees", "predicted")
+
+
+def forest_validation_chart(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output: str | None = None
+) -> DataFrame:
+    """The forest's chart for the held-out year: points, trend with its 95% band, and both marginal densities."""
+    holdout = read_holdout(spark, data_dir)
+    scored = evaluation.score(holdout.validation.select("row_id", *MODEL_COLUMNS), _forest(holdout.train, seed))
+    name = evaluation.MODEL_NAMES["random_forest"]
+    return charts.validation_chart(scored, name, output or new_folder(spark, "validation-chart"))
+
+
+def local_weather_gain(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Whether each postcode's own weather predicts EUI better than the region's, for regression and forest."""
+    return uses.weather_comparison(read_table(spark, data_dir, "local_panel"), replace(DEFAULT_FOREST, seed=seed))
+
+
 def forest_feature_importance(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """How much each design column contributes to the forest, as a share and scaled from 0 to 100."""
     return _forest(read_holdout(spark, data_dir).train, seed).importances(spark)
@@ -95,11 +116,12 @@ def forest_top_features(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
 def six_model_predictions(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each test row's actual EUI beside the predictions of all six models, the tree and forest untuned."""
     holdout = read_holdout(spark, data_dir)
-    train = materialize(holdout.train.select("row_id", *MODEL_COLUMNS))
+    train = store(holdout.train.select("row_id", *MODEL_COLUMNS), "train")
     fits = [lambda: fit_closed_form(train), lambda: fit_tree(train), lambda: _forest(train, seed)]
     closed_form, tree, forest = run_together(spark, fits)
     models = closed_form | {"cart": tree, "random_forest": forest}
-    return evaluation.side_by_side(holdout.test, models).select("row_id", TYPE, "actual", *models)
+    predictions = evaluation.side_by_side(holdout.test.select("row_id", *MODEL_COLUMNS), models)
+    return predictions.select("row_id", TYPE, "actual", *models)
 
 
 def six_model_residual_boxplots(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -107,13 +129,21 @@ def six_model_residual_boxplots(spark: SparkSession, data_dir: str, seed: int =
     return evaluation.residual_box_plots(evaluation.residuals(six_model_predictions(spark, data_dir, seed)))
 
 
+def six_model_chart_figures(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output: str | None = None
+) -> DataFrame:
+    """The test charts of all six models: points, residual outliers, and each trend with its 95% band."""
+    predictions = six_model_predictions(spark, data_dir, seed)
+    return charts.comparison_chart(predictions, output or new_folder(spark, "comparison-chart"))
+
+
 def predict_missing_eui(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output: str | None = None
 ) -> DataFrame:
     """Estimates for first filings that give no EUI, from a forest of the clean ones, stored apart from readings."""
     firsts = cleaning.lump_types(cleaning.typed_firsts(read_table(spark, data_dir, "filings")))
     prepared = with_yearly_weather(firsts, read_table(spark, data_dir, "station_weather"))
-    rows = materialize(prepared.select("src_row", "usable", "property_id", *MODEL_COLUMNS)).where(is_complete())
+    rows = store(prepared.select("src_row", "usable", "property_id", *MODEL_COLUMNS), "firsts").where(is_complete())
     forest = _forest(cleaning.cut_outliers(cleaning.screen(rows)), seed, key="src_row")
     estimates = forest.predict(rows.where(F.isnull(EUI))).select("src_row", "property_id", "year", TYPE, "predicted")
     return write_table(estimates, output or new_folder(spark, "estimates"))
@@ -160,3 +190,12 @@ def filings_to_validated_model(
     return validation.model_from_filings(
         spark, filings, stations, output or new_folder(spark, "filings-to-model"), seed
     )
+
+
+def model_saved_clean_panel(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output: str | None = None
+) -> DataFrame:
+    """Both whole jobs in a chain: save the clean panel, then tune, fit and compare all six models on it."""
+    filings, stations = table_path(data_dir, "filings"), table_path(data_dir, "station_weather")
+    folder = output or new_folder(spark, "filings-to-comparison")
+    return modelling.compare_from_filings(spark, filings, stations, folder, seed)

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from joulebook import cli
-from joulebook.jobs import modelling, validation
+from joulebook.jobs import modelling, panel, validation
 from joulebook.jobs.stages import Run
 from joulebook.models import forest
 from joulebook.models.forest import ForestSettings
@@ -90,8 +90,8 @@ def test_the_command_line_describes_every_query(capsys):
 
 def test_the_comparison_resumes_with_its_finished_models(spark, small_dir, tmp_path, monkeypatch):
     def compare():
-        panel, index = table_path(small_dir, "energy_panel"), table_path(small_dir, "holdout_index")
-        return modelling.compare_models(spark, panel, str(tmp_path), index, search=SMALL_SEARCH)
+        saved, index = table_path(small_dir, "energy_panel"), table_path(small_dir, "holdout_index")
+        return modelling.compare_models(spark, saved, str(tmp_path), index, search=SMALL_SEARCH)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(forest, "fit_forest", stop)
@@ -156,3 +156,29 @@ def test_a_stopped_run_from_filings_ends_like_an_unbroken_one(spark, tmp_path, m
     assert_same_rows(run("stopped"), unbroken)
     assert column(unbroken, "actual", "src_row") == [row[EUI] for row in rows if row["year"] == 2019]
     assert min(column(spark.read.parquet(str(tmp_path / "stopped" / "metrics")), "rsquared")) > 0.7
+
+
+def test_all_six_models_are_compared_straight_from_the_cleaned_filings(spark, tmp_path, monkeypatch):
+    data_dir = write_data_set(tmp_path / "data", filings=filings_of(panel_rows(300)), station_weather=station_rows())
+    places = table_path(data_dir, "filings"), table_path(data_dir, "station_weather"), str(tmp_path / "out")
+    result = modelling.compare_from_filings(spark, *places, search=SMALL_SEARCH)
+    sets = dict(list(result.toPandas().groupby("set_name")))
+    assert sum(map(len, sets.values())) == 300
+    filled = {name: set(rows.iloc[:, 3:].notna().sum(axis=1)) for name, rows in sets.items()}
+    assert filled == {"train": {0}, "test": {6}, "validation": {1}}
+    assert list(sets["test"].naive.unique()) == pytest.approx([sets["train"].actual.mean()])
+    assert spark.read.parquet(f"{tmp_path}/out/models/leaderboard").count() == 7
+
+    panel.clean_filings(spark, *places[:2], f"{tmp_path}/clean")
+    _, holdout = modelling.start_run(spark, f"{tmp_path}/clean", f"{tmp_path}/out/test_rows", f"{tmp_path}/other", 0)
+    assert column(holdout.train, "row_id") == sorted(sets["train"].src_row)
+    monkeypatch.setattr(forest, "fit_forest", stop)
+    assert_same_rows(modelling.compare_from_filings(spark, *places, search=SMALL_SEARCH), result)
+
+
+def test_weather_derived_from_daily_readings_feeds_the_data_job(spark, small_dir, tmp_path):
+    derived = QUERIES["annual_degree_days"](spark, small_dir, f"{tmp_path}/weather").toPandas()
+    built = panel.build_panel(spark, table_path(small_dir, "feed_pages"), f"{tmp_path}/weather", f"{tmp_path}/built")
+    found = dict(built.select("year", "cdd").dropna().distinct().collect())
+    assert found
+    assert found == pytest.approx({year: derived[derived.year == year].cdd.mean() for year in found})

@@ -18,6 +18,8 @@ NAMES = (
     "validate_forest_by_type",
     "filings_to_validated_model",
     "prediction_trend_band",
+    "six_model_chart_figures",
+    "forest_validation_chart",
 )
 
 
@@ -77,3 +79,37 @@ def test_the_band_surrounds_each_trend_and_the_naive_trend_is_flat(results, sets
     assert len(points) == 4 * 80
     assert points.smoothed.between(points.band_low, points.band_high).all()
     assert list(points[points.model == "Naive Model"].smoothed) == pytest.approx([sets["train"][EUI].mean()] * 80)
+
+
+def assert_trend_and_band_follow_from_the_points(figures):
+    points = figures[(figures.layer == "point") & figures.x.between(0, 700) & figures.y.between(0, 700)]
+    trend, x, y = figures[figures.layer == "trend"].sort_values("item_id"), points.x.to_numpy(), points.y.to_numpy()
+    assert list(trend.x) == pytest.approx(np.linspace(x.min(), x.max(), 80))
+    combinations = []
+    for offsets in x - trend.x.to_numpy()[:, None]:
+        weights = np.maximum(1 - np.abs(offsets / np.sort(np.abs(offsets))[int(0.75 * len(x)) - 1]) ** 3, 0) ** 3
+        line = np.vander(offsets, 2, increasing=True).T
+        combinations.append(np.linalg.solve(line * weights @ line.T, line * weights)[0])
+    margin = 1.96 * np.sqrt(np.mean((y - np.interp(x, trend.x, trend.y)) ** 2)) * np.linalg.norm(combinations, axis=1)
+    assert list(trend.y) == pytest.approx(np.dot(combinations, y))
+    assert list(trend.band_high - trend.y) == pytest.approx(margin, rel=1e-3, abs=1e-6)
+    assert list(trend.y - trend.band_low) == pytest.approx(margin, rel=1e-3, abs=1e-6)
+
+
+def test_the_comparison_chart_marks_outliers_and_smooths_all_six_models(results):
+    figures = results["six_model_chart_figures"]
+    assert sorted(figures.model_no.unique()) == [1, 2, 3, 4, 5, 6]
+    for _, own in figures.groupby("model"):
+        points = own[own.layer == "point"]
+        q1, q3 = points.residual.quantile([0.25, 0.75])
+        beyond = [points.residual < q1 - 1.5 * (q3 - q1), points.residual > q3 + 1.5 * (q3 - q1)]
+        assert list(points.side) == list(np.select(beyond, ["low", "high"], "inside"))
+        assert list(points.in_chart) == list(points.x.between(0, 700) & points.y.between(0, 700))
+        assert_trend_and_band_follow_from_the_points(own)
+
+
+def test_the_validation_chart_has_every_point_a_trend_and_two_densities(results, sets):
+    figures = results["forest_validation_chart"]
+    sizes = {"point": len(sets["validation"]), "trend": 80, "actual_density": 512, "predicted_density": 512}
+    assert dict(figures.groupby("layer").size()) == sizes
+    assert_trend_and_band_follow_from_the_points(figures)
