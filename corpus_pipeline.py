@@ -27,9 +27,10 @@ def _restored(rows: DataFrame, like: DataFrame, **changed) -> DataFrame:
 
 
 def _rewritten(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], output: str) -> DataFrame:
-    """The documents with an operator's output as their text, and ``n_chars`` to match. A null text stays null."""
-    rows = operator(_set_aside(docs)).withColumn("text", F.when(F.col("text").isNotNull(), F.col(output)))
-    return _restored(rows, docs, n_chars=F.coalesce(F.length("text"), "others.n_chars"))
+    """Take an operator's output as the text, with ``n_chars`` to match. Null and unchanged texts keep their row."""
+    changed = F.when(F.col(output) != F.col("text"), F.col(output))
+    text, n_chars = F.coalesce(changed, "text"), F.coalesce(F.length(changed), "others.n_chars")
+    return _restored(operator(_set_aside(docs)), docs, text=text, n_chars=n_chars)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
