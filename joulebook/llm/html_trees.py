@@ -101,7 +101,8 @@ class _TreeBuilder(HTMLParser):
         names = " ".join(given.get(name) or "" for name in ("class", "id", "role")) if given else ""
         words = [word.lower() for word in _WORD.findall(names)]
         furniture = tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
-        hides = tag in UNSHOWN_TAGS or "hidden" in given or "display:none" in (given.get("style") or "").replace(" ", "")
+        style = (given.get("style") or "").replace(" ", "")
+        hides = tag in UNSHOWN_TAGS or "hidden" in given or "display:none" in style
         on_path = False
         if tag not in BLOCK_TAGS:
             hides |= furniture and not (self._n_open["pre"] or self._n_open["code"])

@@ -5,7 +5,7 @@ the code gives an unbiased estimate of any inner product and a bound on its erro
 if that bound leaves it a chance to be among the nearest.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import lru_cache, partial
 
 import numpy as np
@@ -18,7 +18,6 @@ from joulebook.sources.workspace import store
 from joulebook.workers import Batches, per_partition, ship_package
 
 QUERY_BITS = 5
-_INDEX = "size int, shard long, ids binary, centre binary, codes binary, norms binary, alignments binary, vectors binary"
 
 
 @dataclass(frozen=True)
@@ -118,7 +117,7 @@ def _unpack(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def _in_blocks(rows: DataFrame, settings: CodeSettings, id_col: str, vector_col: str):
     """Group the usable vectors by their length and a hash of the id, which also splits up groups of copies."""
-    vectors = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    vectors = rows.select(F.col(id_col).cast("long"), F.col(vector_col).cast("array<double>")).toDF("id", "vector")
     vectors = vectors.where("id IS NOT NULL").withColumn("size", F.size("vector"))
     # NaN sorts above infinity, so the two extremes tell whether all components are finite.
     lowest, highest = F.array_min("vector"), F.array_max("vector")
@@ -139,11 +138,12 @@ def build_index(
     """
 
     def encode(key: tuple, block: pa.Table) -> pa.Table:
-        fields = vars(Shard.encode(*_unpack(block), settings))
+        shard = vars(Shard.encode(*_unpack(block), settings))
         names = {"size": pa.array([key[0].as_py()], pa.int32()), "shard": [key[1].as_py()]}
-        return pa.table(names | {name: [values.tobytes()] for name, values in fields.items()})
+        return pa.table(names | {name: [values.tobytes()] for name, values in shard.items()})
 
-    return _in_blocks(rows, settings, id_col, vector_col).applyInArrow(encode, _INDEX)
+    arrays = ", ".join(f"{field.name} binary" for field in fields(Shard))
+    return _in_blocks(rows, settings, id_col, vector_col).applyInArrow(encode, f"size int, shard long, {arrays}")
 
 
 def _search_blocks(batches: Batches, k: int, settings: CodeSettings) -> Batches:
@@ -186,7 +186,8 @@ def search(
     visits = look_up(blocks, shards, ["size"], ["block"])
     visits = visits.withColumn("shard", F.explode(F.sequence(F.lit(0), "last_shard")))
     pairs = visits.repartition(max(index.count(), 1), "size", "shard").join(index.hint("merge"), ["size", "shard"])
-    found = per_partition(pairs, partial(_search_blocks, k=k, settings=settings), "query_id long, id long, score double")
+    search_blocks = partial(_search_blocks, k=k, settings=settings)
+    found = per_partition(pairs, search_blocks, "query_id long, id long, score double")
 
     order = Window.partitionBy("query_id").orderBy("score", "id")
     nearest = found.withColumn("place", F.dense_rank().over(order)).where(F.col("place") <= k)

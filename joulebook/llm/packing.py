@@ -182,3 +182,16 @@ def pack_sequences(
             yield pa.record_batch(list(zip(*rows, strict=True)), schema=arrow_schema)
 
     return per_partition(texts, pack_partition, schema)
+
+
+def assemble_sequences(pieces: DataFrame, capacity: int = PackingSettings.capacity, pad_id: int = 0) -> DataFrame:
+    """Join the pieces of each ``sequence_id`` into ``token_ids``, of which the first ``n_tokens`` are not padding.
+
+    A sequence is padded to ``capacity``, unless its length is a power of two, which a loader can batch as it is.
+    """
+    parts = F.sort_array(F.collect_list(F.struct("offset", "token_ids")))["token_ids"]
+    sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), parts.alias("parts"))
+    ids = F.aggregate("parts", F.lit(b""), lambda joined, part: F.concat(joined, part))
+    length = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(capacity)
+    padded = F.rpad(ids, (length * ID_BYTES).cast("int"), F.lit(pack("<I", pad_id)))
+    return sequences.select("sequence_id", "n_tokens", padded.alias("token_ids"))

@@ -130,8 +130,8 @@ def _mentions(texts: DataFrame, settings: BootstrapSettings) -> DataFrame:
         place = (match[name].alias(name) for name in ("value", "start", "end"))
         return F.struct(*place, _patterns(match).alias("phrases"))
 
-    found = F.filter(matches(F.col("text"), _CANDIDATE), lambda match: F.length(match["value"]) >= settings.min_length)
-    return store(texts.select("key", F.inline(_where_possible(F.col("text"), F.transform(found, describe)))), "mentions")
+    found = F.filter(matches(texts.text, _CANDIDATE), lambda match: F.length(match["value"]) >= settings.min_length)
+    return store(texts.select("key", F.inline(_where_possible(texts.text, F.transform(found, describe)))), "mentions")
 
 
 def _phrase_counts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -168,7 +168,8 @@ def bootstrap(graph: DataFrame, seeds: DataFrame, settings: BootstrapSettings =
         trust = F.try_divide(F.sum("confidence"), support + unknown * settings.unknown_weight)
         patterns = look_up(graph, known, ["value"], ["phrase"]).groupBy("side", "phrase")
         patterns = patterns.agg(support.alias("support"), F.round(trust, 9).alias("trust"))
-        trusted = patterns.where((F.col("support") >= settings.min_support) & (F.col("trust") >= settings.min_confidence))
+        supported = patterns.where(F.col("support") >= settings.min_support)
+        trusted = supported.where(F.col("trust") >= settings.min_confidence)
         reached = look_up(graph, trusted, ["side", "phrase"], ["value"]).where("trust IS NOT NULL").groupBy("value")
         reached = reached.agg((1 - F.product(1 - _DAMPING * F.col("trust"))).alias("confidence"))
         known = store(reached.join(seeds, "value", "left_anti").unionByName(seeds), "identifiers")
@@ -178,7 +179,7 @@ def bootstrap(graph: DataFrame, seeds: DataFrame, settings: BootstrapSettings =
 def find_personal_data(
     docs: DataFrame, settings: BootstrapSettings = BootstrapSettings(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Add ``spans``, an array of (``kind``, ``start``, ``end``), and ``redacted_text``, with markers like [EMAIL].
+    """Add ``spans``, an array of (``start``, ``end``, ``kind``), and ``redacted_text``, with markers like [EMAIL].
 
     Spans are sorted by start, ties by the order of ``FORMATS``, and may overlap. A discovered value is marked as an
     ``identifier`` wherever it occurs, whatever the context. A null or empty text has no spans and is redacted to
@@ -198,6 +199,6 @@ def find_personal_data(
     rows = rows.withColumn("spans", F.sort_array(F.concat(format_spans(text), added)))
     return unwrap(
         rows,
-        spans=F.transform("spans", lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")))),
+        spans=F.transform("spans", lambda span: span.dropFields("order")),
         redacted_text=replace_spans(text, F.col("spans"), lambda span: F.format_string("[%s]", F.upper(span["kind"]))),
     )

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joulebook.llm.frames import known_labels, text_of, unwrap, wrap
+from joulebook.operators.sampling import sample_exactly
 from joulebook.sources.workspace import store
 from joulebook.workers import per_row, ship_package
 
@@ -150,8 +151,8 @@ def train_classifier(
     """
     spark, texts = docs.sparkSession, docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
     present = known_labels(labels, id_col, label_col).join(texts.select("id").distinct(), "id", "left_semi")
-    drawn = present.withColumn("draw", F.xxhash64("id", F.lit(settings.seed))).orderBy("draw", "id")
-    examples = texts.join(F.broadcast(drawn.limit(settings.max_examples)), "id")
+    drawn = sample_exactly(present, settings.max_examples, "id", settings.seed)
+    examples = texts.join(F.broadcast(drawn), "id").withColumn("draw", F.xxhash64("id"))
     examples = examples.groupBy("draw").agg(F.min("label").alias("label"), F.max("text").alias("text"))
     examples = store(examples.withColumn("shard", F.pmod("draw", F.lit(settings.shards))), "examples")
 

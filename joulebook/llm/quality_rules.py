@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from joulebook.llm.frames import known_labels, text_of
 from joulebook.llm.isolation_forest import IsolationForest, grow_tree
+from joulebook.operators.sampling import sample_exactly
 from joulebook.sources.workspace import store
 from joulebook.workers import per_row
 
@@ -110,12 +111,12 @@ def _as_points(shares: pa.Array) -> np.ndarray:
 
 def fit_forest(good: DataFrame, settings: RuleSettings) -> IsolationForest:
     """Grow the trees on a hashed sample of good documents, so that a common kind of junk cannot pass for usual."""
-    drawn = good.select(F.xxhash64("id", F.lit(settings.seed)).alias("draw"), _shares().alias("shares"))
-    sample = drawn.orderBy("draw", "shares").limit(settings.n_trees * settings.rows_per_tree).toArrow()
+    shares = good.select("id", _shares().alias("shares"))
+    sample = sample_exactly(shares, settings.n_trees * settings.rows_per_tree, "id", settings.seed).toArrow()
     size = min(settings.rows_per_tree, len(sample))
     if size < 2:
         return IsolationForest([], size)
-    points, depth = _as_points(sample["shares"].combine_chunks()), math.ceil(math.log2(size))
+    points, depth = _as_points(sample.sort_by("id")["shares"].combine_chunks()), math.ceil(math.log2(size))
     random = np.random.default_rng(settings.seed)
     samples = (random.choice(points, size, replace=False) for _ in range(settings.n_trees))
     return IsolationForest([grow_tree(rows, depth, (settings.seed, n)) for n, rows in enumerate(samples)], size)

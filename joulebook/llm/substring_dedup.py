@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
@@ -30,7 +30,7 @@ from joulebook.sources import files
 from joulebook.sources.workspace import shared_folder, store
 from joulebook.workers import Batches, flat_bytes, per_partition, per_row
 
-_SPANS = "array<struct<start: int, end: int>>"
+_RESULT = "n_bytes long, n_removed long, spans array<struct<start: int, end: int>>, kept_bytes binary"
 _ANCHORS_AT_ONCE = 1 << 18
 
 
@@ -210,7 +210,7 @@ def remove_repeats(
     """
     texts = docs.select(row_key(id_col, text_col).alias("owner"), bytes_of(text_col).alias("data"))
     spans = _gathered(_repeated_spans(texts, max(settings.width // 3, WORD_BYTES), settings))
-    remove = per_row(docs.sparkSession, remove_spans, f"n_bytes long, n_removed long, spans {_SPANS}, kept_bytes binary")
+    remove = per_row(docs.sparkSession, remove_spans, _RESULT)
     rows = _packed(texts).join(spans.hint("merge"), "owner", "left")
     rows = rows.withColumn("result", remove("packed", "spans.start", "spans.end"))
     return rows.select(F.col("owner.id").alias(id_col), "result.*")

@@ -76,7 +76,8 @@ def test_the_query_digests_the_ids_and_the_decoded_text_of_odd_rows(spark, libra
     for doc_id, text in odd_rows():
         ids = library_ids(library, text or "")
         wanted[doc_id, len(ids) // 4, sha256(ids).hexdigest(), sha256((text or "").encode()).hexdigest()] += 1
-    assert Counter(map(tuple, queries.token_round_trip(spark, write_documents(tmp_path, odd_rows())).collect())) == wanted
+    found = queries.token_round_trip(spark, write_documents(tmp_path, odd_rows()))
+    assert Counter(map(tuple, found.collect())) == wanted
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -23,7 +23,7 @@ def pages(spark, rows):
 @pytest.mark.parametrize(
     ("page", "texts"),
     [
-        ("<p>a&amp;b &lt;i&gt;\n &#233;&nbsp; <b>bo</b>ld<br>next<p><b>open<p>end", ["a&b <i> é bold next", "open", "end"]),
+        ("<p>a&amp;b &lt;i&gt;\n &#233;&nbsp; <b>bo</b>ld<br>x<p><b>open<p>end", ["a&b <i> é bold x", "open", "end"]),
         ("<title>t</title><script>x='</p><p>'</script><!-- <p>no --><style>p{}</style>text", ["text"]),
         ("<div>one<ul><li>two<li>three</ul>four</div></p></div>five", ["one", "two", "three", "four", "five"]),
         ("<header>h</header><div class='cookieBar'>c</div><p hidden>x</p><p>a<span class=ad>b</span>", ["a"]),

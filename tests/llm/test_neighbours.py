@@ -37,7 +37,8 @@ def test_estimates_are_unbiased_and_their_bounds_rule_out_most_vectors():
 
 def test_the_query_finds_the_true_neighbours(spark, data_dir):
     table = pq.read_table(f"{data_dir}/embeddings.parquet").sort_by("vec_id")
-    assert recall(queries.nearest_embeddings(spark, data_dir).collect(), np.array(table["embedding"].to_pylist())) >= 0.98
+    found = queries.nearest_embeddings(spark, data_dir).collect()
+    assert recall(found, np.array(table["embedding"].to_pylist())) >= 0.98
 
 
 def test_many_shards_with_clusters_and_a_third_of_copies(spread_spark):
@@ -52,8 +53,8 @@ def test_many_shards_with_clusters_and_a_third_of_copies(spread_spark):
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [-np.inf, 1.0], [np.inf, 1.0]]
-    rows = [(1, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (2, [1.0, -2.0]), (4, [1.0, 0.0, 0.0]), (None, [1.0, 0.0])]
-    table = embeddings(spark, [*rows, *enumerate(unusable, 10)])
+    rows = [(1, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (2, [1.0, -2.0]), (4, [1.0, 0.0, 0.0])]
+    table = embeddings(spark, [*rows, (None, [1.0, 0.0]), *enumerate(unusable, 10)])
     assert sorted(search(build_index(table), table).collect()) == [
         (1, 1, 2, 2.0),
         (1, 2, 3, 2.0),

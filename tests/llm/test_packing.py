@@ -11,9 +11,10 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from joulebook.llm import queries
-from joulebook.llm.packing import PackingSettings, closest_fill, pack_documents, pack_sequences
+from joulebook.llm.packing import PackingSettings, assemble_sequences, closest_fill, pack_documents, pack_sequences
 from joulebook.llm.vocabularies import ID_TYPE, tokenizer_path
 from joulebook.llm.word_encoder import TextEncoder
+from joulebook.sources.tables import small_table
 from tests.llm.corpora import documents, odd_rows, prose, write_documents
 
 
@@ -52,7 +53,8 @@ def packed_lengths(lengths: list[int], **options) -> list[list[int]]:
 
 
 def test_subset_sum_fills_what_taking_the_longest_that_fits_does_not():
-    assert sorted(map(sorted, packed_lengths([5, 4, 3, 3, 3, 2], capacity=10, max_slack=None))) == [[2, 3, 5], [3, 3, 4]]
+    sequences = packed_lengths([5, 4, 3, 3, 3, 2], capacity=10, max_slack=None)
+    assert sorted(map(sorted, sequences)) == [[2, 3, 5], [3, 3, 4]]
 
 
 def test_pieces_that_cannot_be_combined_are_cut_only_if_allowed():
@@ -90,3 +92,11 @@ def test_every_row_is_packed_whatever_its_id(spark):
     pieces = pack_sequences(documents(spark, [(None, None), (1, "a b"), (1, "a b")]), path).collect()
     assert Counter((piece.doc_id, piece.length) for piece in pieces) == {(None, 1): 1, (1, 3): 2}
     assert pack_sequences(documents(spark, []), path).collect() == []
+
+
+def test_assembled_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
+    placed = [(0, 1, [7, 8]), (0, 0, [6]), (1, 0, [1, 2, 3, 4])]
+    rows = [(sequence, offset, len(ids), np.array(ids, ID_TYPE).tobytes()) for sequence, offset, ids in placed]
+    pieces = small_table(spark, rows, "sequence_id long, offset long, length long, token_ids binary")
+    sequences = sorted(assemble_sequences(pieces, capacity=6, pad_id=9).collect())
+    assert [np.frombuffer(row.token_ids, ID_TYPE).tolist() for row in sequences] == [[6, 7, 8, 9, 9, 9], [1, 2, 3, 4]]

@@ -37,7 +37,8 @@ def plain_spans(text: str) -> list[str]:
 
 
 def test_format_spans_equal_plain_regular_expressions(spark, tmp_path):
-    parts = ["a@b.cd", "_x@y.z", "@", ".", "-", " ", " ", "+", "😀", "é", "\n", "1", "٣", "10.0.0.1", "1.2.3.256", "007"]
+    parts = ["a@b.cd", "_x@y.z", "@", ".", "-", " ", " ", "+", "😀", "é", "\n", "1", "٣"]
+    parts += ["10.0.0.1", "1.2.3.256", "007"]
     parts += ["4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (555) 010-9999", "+30569309025904", "0" * 12, "9" * 12]
     chance = random.Random(0)
     rows = [(n, "".join(chance.choices(parts, k=chance.randint(1, 14)))) for n in range(600)] + odd_rows()

@@ -78,8 +78,8 @@ def test_components_join_long_chains_and_stars_across_partitions(spread_spark):
 
 
 def test_one_whole_row_of_each_group_stays(spark):
-    rows = [(3, "same text"), (2, "Same  text"), (2, "Same  text"), (None, "same text"), (None, "alone"), (8, None), (9, "")]
-    docs = documents(spark, rows)
+    rows = [(3, "same text"), (2, "Same  text"), (2, "Same  text"), (None, "same text"), (None, "alone")]
+    docs = documents(spark, [*rows, (8, None), (9, "")])
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert Counter(row[:2] for row in kept.collect()) == Counter([(2, "Same  text"), (None, "alone"), (8, None)])
