@@ -113,7 +113,8 @@ class Forest:
         trunks = {row.grove: np.frombuffer(row.nodes, NODE) for row in parts.where(F.col("root") == _TRUNK).collect()}
         blocks, branch = deal_rows(cells, spark.sparkContext.broadcast(trunks)), ["grove", "root"]
         if may_crowd:
-            copies = store(blocks.groupBy(branch).agg(F.ceil(F.sum("size") / task_rows(spark)).alias("copies")), "loads")
+            needed = F.ceil(F.sum("size") / task_rows(spark)).alias("copies")
+            copies = store(blocks.groupBy(branch).agg(needed), "branch-copies")
             blocks = look_up(blocks, copies, branch, ["block"]).withColumn("copy", F.pmod(F.hash("block"), "copies"))
             parts = parts.join(copies, branch).withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
             branch = [*branch, "copy"]
@@ -231,9 +232,9 @@ def predict_out_of_bag(rows: DataFrame, held_out: Column, settings: ForestSettin
     others = rows.where(held_out).select("row_id", F.lit(_HELD_OUT_FOLD), F.lit(0.0), cell)
     groves = _plan_groves(training, settings, [settings.mtry], [settings.ntrees], [_HELD_OUT_FOLD])
     votes = _grow_and_vote(replace(training, rows=training.rows.union(others)), groves, out_of_bag=True)
-    predictions = votes.groupBy(F.col("key").alias("row_id")).agg(
-        F.sum("voters").cast("int").alias("n_trees"), _mean_vote(F.sum("voters"), training.label_range).alias("predicted")
-    )
+    n_trees = F.sum("voters").cast("int")
+    predictions = votes.groupBy("key").agg(n_trees, _mean_vote(n_trees, training.label_range))
+    predictions = predictions.toDF("row_id", "n_trees", "predicted")
     return rows.join(predictions.hint("merge"), "row_id", "left").fillna(0, ["n_trees"])
 
 
@@ -241,7 +242,7 @@ def _search(folded: DataFrame, settings: ForestSettings, parameter: str, values:
     tried = {"mtry": [settings.mtry], "ntrees": [settings.ntrees], parameter: values}
     training = TrainingSet.prepare(folded, settings.n_bins)
     groves = _plan_groves(training, settings, tried["mtry"], tried["ntrees"], training.testable_folds())
-    belongs_to = [[g.mtry] if parameter == "mtry" else [size for size in values if size >= g.trees.stop] for g in groves]
+    belongs_to = [[g.mtry] if parameter == "mtry" else [n for n in values if n >= g.trees.stop] for g in groves]
     forests = F.explode(F.get(constant(belongs_to, "array<array<int>>"), F.col("grove").cast("int")))
     votes = _grow_and_vote(training, groves).withColumn(parameter, forests).groupBy(parameter, "fold", "key", "actual")
     scored = votes.agg(_mean_vote(F.sum("voters"), training.label_range).alias("predicted"))

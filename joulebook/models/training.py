@@ -136,8 +136,8 @@ class TrainingSet:
         spark, stored = rows.sparkSession, store(_checked(rows, key), "training-rows")
         steps = [partial(Binning.learn, stored, n_bins), partial(measure, stored, [EUI], ["fold"])]
         binning, labels = run_together(spark, steps)
-        label = F.col(EUI) - float(labels.low.min(initial=np.inf))
-        return cls(binning, stored.select("key", "fold", label.alias("label"), binning.cell(spark).alias("cell")), labels)
+        label = (F.col(EUI) - float(labels.low.min(initial=np.inf))).alias("label")
+        return cls(binning, stored.select("key", "fold", label, binning.cell(spark).alias("cell")), labels)
 
     @property
     def n_rows(self) -> int:
@@ -208,7 +208,7 @@ class TrainingSet:
             yield trunks.value, plots.applyInArrow(_branch_grower(batch, trunks, harvest), f"grove long, {schema}")
 
     def fold_errors(self, scored: DataFrame, parameter: str, values: Sequence) -> DataFrame:
-        """The errors per ``parameter`` value and ``fold``, given each held-out ``actual`` and what was ``predicted``."""
+        """The errors per ``parameter`` value and ``fold``, from held-out rows with ``actual`` and ``predicted``."""
         errors = materialize(error_metrics(scored, [parameter, "fold"]))
         tried = small_table(scored.sparkSession, zip(values), f"{parameter} {dict(scored.dtypes)[parameter]}")
         return for_each_listed(tried, errors, [parameter]).withColumn("n_rows", F.lit(self.n_rows).cast("bigint"))

@@ -94,7 +94,7 @@ def test_rows_with_equal_predictors_are_drawn_one_by_one(spark):
     assert np.sqrt(np.mean(scored.residual**2)) == pytest.approx(np.sqrt(10), abs=0.02)
 
 
-def test_out_of_bag_rows_are_predicted_as_well_as_test_rows_and_better_than_by_one_tree(spark, data_dir, holdout, forest):
+def test_out_of_bag_error_is_like_test_error_which_is_below_that_of_one_tree(spark, data_dir, holdout, forest):
     rows = trees.forest_out_of_bag(spark, data_dir).toPandas().sort_values("row_id")
     train, test = (rows[rows.set_name == name] for name in ("train", "test"))
     assert 36 <= train.n_trees.mean() <= 37.6
@@ -108,7 +108,7 @@ def test_out_of_bag_rows_are_predicted_as_well_as_test_rows_and_better_than_by_o
 
 def test_the_size_of_tasks_does_not_change_the_forest(spark, monkeypatch):
     originals, settings = panel_rows(240), ForestSettings(ntrees=4, mtry=12)
-    rows = originals + [originals[0] | {"row_id": -place, TYPE: "Plant", EUI: 600.0 + place % 7} for place in range(200)]
+    rows = originals + [originals[0] | {"row_id": -n, TYPE: "Plant", EUI: 600.0 + n % 7} for n in range(200)]
 
     def outcomes(session) -> list[float]:
         table = frame(session, "energy_panel", rows)
@@ -123,8 +123,8 @@ def test_the_size_of_tasks_does_not_change_the_forest(spark, monkeypatch):
 
 
 def test_local_weather_helps_where_it_drives_use(spark):
-    chance = np.random.default_rng(0)
-    rows = [row | {"cdd": row["cdd"] + 10 * x, EUI: row[EUI] + x} for row in panel_rows(900) for x in chance.normal(0, 40, 1)]
+    warmth = np.random.default_rng(0).normal(0, 40, 900)
+    rows = [row | {"cdd": row["cdd"] + 10 * x, EUI: row[EUI] + x} for row, x in zip(panel_rows(900), warmth)]
     report = uses.weather_comparison(frame(spark, "local_panel", rows), ForestSettings(ntrees=16)).toPandas()
     local, regional = (report[report.weather == name].set_index("model") for name in ("local", "regional"))
     assert (local.rmse < 0.8 * regional.rmse).all()

@@ -121,7 +121,7 @@ def test_glimpse(on_panel):
 
 def test_percentiles_and_continuity(on_tables):
     readings = [(1, 2016, 10.0), (2, 2016, 30.0), (3, 2016, 30.0), (4, 2016, 50.0), (1, 2017, 16.0), (5, 2017, 64.0)]
-    rows = [{"row_id": n, "property_id": owner, "year": year, EUI: eui} for n, (owner, year, eui) in enumerate(readings)]
+    rows = [{"row_id": n, "property_id": key, "year": year, EUI: eui} for n, (key, year, eui) in enumerate(readings)]
     percentiles = {row.row_id: row.percentile for row in on_tables("peer_percentiles", energy_panel=rows)}
     assert percentiles == {0: 12.5, 1: 50, 2: 50, 3: 87.5, 4: 25, 5: 75}
     steps = sorted(on_tables("reporting_continuity", energy_panel=rows))
