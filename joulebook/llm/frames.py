@@ -5,9 +5,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from joulebook.operators.joins import broadcast_if_small
 from joulebook.sources import files
-from joulebook.sources.workspace import store
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 _ROW = "row"
@@ -41,11 +39,6 @@ def unwrap(rows: DataFrame, **outputs: Column) -> DataFrame:
     return rows.select(*(F.col(_ROW)[name] for name in kept), *outputs.values()).toDF(*kept, *outputs)
 
 
-def attach(rows: DataFrame, findings: DataFrame, key: str = "key") -> DataFrame:
-    """Left-join per-document findings. The texts stay where they are if the findings measure small enough."""
-    return rows.join(broadcast_if_small(store(findings, "findings")), key, "left")
-
-
 def spread(rows: DataFrame, id_col: str) -> DataFrame:
     """Deal out a table of a few small files, which a scan would give to as few cores. Others are not moved."""
     spark, paths = rows.sparkSession, rows.inputFiles()

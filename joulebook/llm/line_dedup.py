@@ -5,7 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from joulebook.llm.frames import WHITE_SPACE, attach, row_key, text_of, unwrap, wrap
+from joulebook.llm.frames import WHITE_SPACE, row_key, text_of, unwrap, wrap
 from joulebook.operators.joins import look_up
 from joulebook.sources.workspace import store
 
@@ -27,7 +27,8 @@ def drop_common_lines(
 
     Adds ``kept_text`` (the other lines, unchanged and in order), ``n_lines`` and ``n_dropped``. A null or empty
     text is one empty line. Rows with the same id count as one document, as do all rows with a null id; each is
-    still cleaned by its own lines. Only hashes and positions of lines are shuffled to count them.
+    still cleaned by its own lines. Only hashes and positions of lines are shuffled to count them, and
+    each text once to be cleaned.
     """
     key, lines = row_key(id_col, text_col), F.split(text_of(text_col), "\n")
     normalised = docs.select(key.alias("key"), lines.alias("lines")).select(
@@ -47,7 +48,8 @@ def drop_common_lines(
     common = look_up(hashed, documents.where(F.col("count") >= min_documents), _HASH, ["key", "position"])
     drops = common.where("count IS NOT NULL").groupBy("key").agg(F.collect_set("position").alias("dropped"))
 
-    rows = attach(wrap(docs, key=key), drops)
+    # Most documents lose a line, so this table is never broadcast. A hash join spares the texts a sort.
+    rows = wrap(docs, key=key).join(drops.hint("shuffle_hash"), "key", "left")
     rows = rows.withColumns(
         {"lines": F.split(text_of(f"row.{text_col}"), "\n"), "dropped": F.coalesce("dropped", F.array())}
     )

@@ -12,9 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from joulebook.llm.frames import attach, row_key, text_of, unwrap, wrap
+from joulebook.llm.frames import row_key, text_of, unwrap, wrap
 from joulebook.llm.spans import let, matches, replace_spans
-from joulebook.operators.joins import fits_broadcast, look_up
+from joulebook.operators.joins import broadcast_if_small, fits_broadcast, look_up
 from joulebook.sources.workspace import store
 
 DISCOVERED_KIND = "identifier"
@@ -194,7 +194,9 @@ def find_personal_data(
     places = look_up(mentions.drop("phrases"), discovered, ["value"], ["key"]).where("confidence IS NOT NULL")
     places = places.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("places"))
 
-    rows, text = attach(wrap(docs, key=key), places), text_of(f"row.{text_col}")
+    # Discoveries are rare. While they measure small enough, no text is shuffled.
+    rows = wrap(docs, key=key).join(broadcast_if_small(store(places, "discoveries")), "key", "left")
+    text = text_of(f"row.{text_col}")
     added = F.transform(F.coalesce("places", F.array()), lambda place: _span(place, DISCOVERED_KIND))
     rows = rows.withColumn("spans", F.sort_array(F.concat(format_spans(text), added)))
     return unwrap(
