@@ -9,6 +9,7 @@ import json
 import math
 import re
 import sys
+from collections.abc import Iterator
 from functools import cache, cached_property, lru_cache
 from struct import pack
 
@@ -20,13 +21,11 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
 from joulebook.llm.frames import text_of, unwrap, wrap
-from joulebook.llm.vocabularies import ID_BYTES, ID_TYPE, byte_alphabet, read_tokenizer
-from joulebook.workers import flat_bytes, per_row
+from joulebook.llm.vocabularies import ID_BYTES, ID_TYPE, TEXTS_AT_ONCE, WordCache, byte_alphabet, read_tokenizer
+from joulebook.workers import flat_bytes, per_row, ship_package
 
 # Pieces, which are encoded apart: contractions, then runs of letters, numbers, other marks or white space.
 PIECES = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
-_CACHED_WORDS = 1 << 20
-_CACHED_WORD_LENGTH = 64
 _CACHED_PAIRS = 1 << 18
 
 
@@ -43,11 +42,27 @@ def _character_classes() -> dict[str, str]:
     return classes
 
 
+def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts before each space or line feed that follows something else than white space. No piece spans that.
+
+    Returns the parts of all texts, and at which part each text starts and ends.
+    """
+    data, offsets = flat_bytes(texts)
+    gaps = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
+    last, before_last = data[gaps - 1], data[gaps - 2]
+    # In UTF-8, all white space beyond ASCII has one of these as its last byte but one.
+    doubtful = (last <= ord(" ")) | ((last >= 0x80) & np.isin(before_last, [0x80, 0x81, 0x9A, 0xC2]))
+    cuts = np.sort(np.concatenate([offsets, gaps[~doubtful]]), kind="stable")
+    words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    return words, np.searchsorted(cuts, offsets)
+
+
 def _require_plain_byte_level(definition: dict) -> None:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     options = [definition["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
     options += map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
     options += (token[name] for token in definition["added_tokens"] for name in ("single_word", "lstrip", "rstrip"))
+    options += (re.search(r"\s", token["content"]) for token in definition["added_tokens"])
     if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or any(options):
         raise ValueError("Only plain byte-level BPE tokenizers are supported")
 
@@ -76,7 +91,7 @@ class BytePairCodec:
             if left in self._origins and right in self._origins and self.compatible(left, right):
                 self._origins[ids["".join(parts)]] = (rank, left, right)
                 self._ranks[left, right] = rank
-        self._words: dict[str, bytes] = {}
+        self._words = WordCache(self._encode_word)
 
     def compatible(self, left: int, right: int) -> bool:
         """Undo the two tokens' merges, last first, and see whether one across their border would have come sooner."""
@@ -106,11 +121,12 @@ class BytePairCodec:
         return automaton
 
     @cached_property
-    def _patterns(self) -> list[re.Pattern]:
-        """Special tokens; words with the white space before them, which no piece reaches out of; and pieces."""
-        special = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) or "(?!)"
-        others = (pattern.format(**self._classes) for pattern in ("[{S}]*[^{S}]*", PIECES))
-        return [re.compile(pattern) for pattern in (f"({special})", *others)]
+    def _split_special(self):
+        return re.compile(f"({'|'.join(map(re.escape, sorted(self._special, key=len, reverse=True))) or '(?!)'})").split
+
+    @cached_property
+    def _find_pieces(self):
+        return re.compile(PIECES.format(**self._classes)).findall
 
     @cached_property
     def _spelling_table(self) -> pa.Array:
@@ -132,23 +148,18 @@ class BytePairCodec:
         return tokens[::-1]
 
     def _encode_word(self, word: str) -> bytes:
-        tokens = [token for piece in self._patterns[2].findall(word) for token in self.encode_piece(piece.encode())]
-        ids = pack(f"<{len(tokens)}I", *tokens)
-        if len(self._words) >= _CACHED_WORDS:
-            self._words.clear()
-        if len(word) <= _CACHED_WORD_LENGTH:
-            self._words[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text. The spelling of a special token becomes that token; none is added."""
-        (special, words, _), known, parts = self._patterns, self._words.get, []
-        for place, stretch in enumerate(special.split(text)):
-            if place % 2:
-                parts.append(pack("<I", self._special[stretch]))
-            else:
-                parts += [known(word) or self._encode_word(word) for word in words.findall(stretch)]
-        return b"".join(parts)
+        if word in self._special:
+            return pack("<I", self._special[word])
+        parts = self._split_special(word)
+        if len(parts) > 1 or len(parts := self._find_pieces(word)) != 1:
+            return b"".join(map(self._words.ids_of, parts))
+        tokens = self.encode_piece(word.encode())
+        return pack(f"<{len(tokens)}I", *tokens)
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text. The spelling of a special token becomes that token; none is added."""
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            yield from self._words.ids_of_texts(*_split_words(texts.slice(start, TEXTS_AT_ONCE)))
 
     def decode(self, ids: bytes) -> str:
         """The text of ids, special tokens included. Unknown ids are skipped and broken characters replaced."""
@@ -158,6 +169,7 @@ class BytePairCodec:
 
 def _shared_codec(rows: DataFrame, tokenizer_path: str):
     """One codec per Python worker, whose size the vocabulary fixes."""
+    ship_package(rows.sparkSession)
     return rows.sparkSession.sparkContext.broadcast(BytePairCodec(read_tokenizer(rows.sparkSession, tokenizer_path)))
 
 
@@ -167,7 +179,11 @@ def encode(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> Data
     A null or empty text has no tokens. Rows are encoded on their own, in time linear in their length.
     """
     codec = _shared_codec(docs, tokenizer_path)
-    to_ids = per_row(docs.sparkSession, lambda text: codec.value.encode(text), "binary")
+
+    @F.arrow_udf("binary")
+    def to_ids(texts: pa.Array) -> pa.Array:
+        return pa.array(codec.value.encode(texts), pa.binary())
+
     rows = wrap(docs, ids=to_ids(text_of(text_col)))
     return unwrap(rows, token_ids=F.col("ids"), n_tokens=F.expr(f"octet_length(ids) DIV {ID_BYTES}"))
 

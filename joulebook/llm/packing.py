@@ -20,13 +20,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from joulebook.llm.frames import text_of
-from joulebook.llm.vocabularies import ID_BYTES, read_tokenizer
+from joulebook.llm.vocabularies import ID_BYTES, TEXTS_AT_ONCE, read_tokenizer
 from joulebook.llm.word_encoder import TextEncoder
 from joulebook.workers import Batches, per_partition
 
 _PIECE_COLUMNS = "start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
 _SEQUENCES_PER_PARTITION = 1 << 32
-_TEXTS_AT_ONCE = 2048
 _PIECES_PER_BATCH = 1024
 
 
@@ -171,8 +170,8 @@ def pack_sequences(
 
     def tokenised(batches: Batches) -> Iterator[tuple[object, bytes]]:
         for batch in batches:
-            for start in range(0, len(batch), _TEXTS_AT_ONCE):
-                rows = batch.slice(start, _TEXTS_AT_ONCE)
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                rows = batch.slice(start, TEXTS_AT_ONCE)
                 for doc, ids in zip(rows["id"].to_pylist(), encoder.value.encode(rows["text"]), strict=True):
                     yield doc, ids + end
 

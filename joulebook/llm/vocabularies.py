@@ -1,17 +1,25 @@
-"""Tokenizer files, and the form in which token ids are stored."""
+"""Tokenizer files, the form in which token ids are stored, and a cache of the ids of words."""
 
 import os
+from collections.abc import Callable, Iterator
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from joulebook.sources import files
+from joulebook.workers import flat_bytes
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 # A binary column of ids is what a training loader maps into memory: np.frombuffer(value, ID_TYPE).
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
+# Texts whose words are looked up together. The more there are, the more of their words repeat.
+TEXTS_AT_ONCE = 2048
+_CACHED_WORDS = 1_300_000
+_CACHED_BYTES = 64 << 20
 
 
 def byte_alphabet() -> dict[int, int]:
@@ -29,3 +37,27 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 def read_tokenizer(spark: SparkSession, path: str) -> str:
     """Read a tokenizer file from a URI, or from a path on the submitting machine. Executors need no copy."""
     return files.read_text(spark, path) if "://" in path else Path(path).read_text(encoding="utf-8")
+
+
+class WordCache:
+    """Remembers the ids that ``encode_word`` gives, within a bounded memory. Forgetting changes no result."""
+
+    def __init__(self, encode_word: Callable[[str], bytes]):
+        self._encode_word, self._known, self._n_bytes = encode_word, {}, 0
+
+    def ids_of(self, word: str) -> bytes:
+        if (ids := self._known.get(word)) is None:
+            ids = self._known[word] = self._encode_word(word)
+            self._n_bytes += len(ids)
+        return ids
+
+    def ids_of_texts(self, words: pa.Array, bounds: np.ndarray) -> Iterator[bytes]:
+        """The ids of each text ``words[bounds[i]:bounds[i + 1]]``. Only distinct words become Python objects."""
+        if len(self._known) >= _CACHED_WORDS or self._n_bytes >= _CACHED_BYTES:
+            # The words met first are mostly the frequent ones.
+            self._known = dict(islice(self._known.items(), len(self._known) // 2))
+            self._n_bytes = sum(map(len, self._known.values()))
+        numbered = words.dictionary_encode()
+        ids = pa.array(list(map(self.ids_of, numbered.dictionary.to_numpy(zero_copy_only=False))), pa.large_binary())
+        data, offsets = flat_bytes(ids.take(numbered.indices))
+        return (data[start:end].tobytes() for start, end in pairwise(offsets[bounds]))

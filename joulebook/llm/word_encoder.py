@@ -3,21 +3,17 @@
 import re
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import islice, pairwise
 from struct import pack
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from joulebook.llm.vocabularies import byte_alphabet
-from joulebook.workers import flat_bytes
+from joulebook.llm.vocabularies import WordCache, byte_alphabet
 
 # Latin-1 letters, then any punctuation but the apostrophe.
 _PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@]*)")
 _SPELLING = {byte: letter for letter, byte in byte_alphabet().items()}
-_CACHED_WORDS = 1_300_000
-_CACHED_BYTES = 64 << 20
 
 
 class TextEncoder:
@@ -29,8 +25,7 @@ class TextEncoder:
 
     def __init__(self, tokenizer_json: str):
         self._json = tokenizer_json
-        self._words: dict[str, bytes] = {}
-        self._cached_bytes = 0
+        self._words = WordCache(self._word)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -63,28 +58,15 @@ class TextEncoder:
         return self._in_full(letters + marks) == self._merged(letters.lower()) + self._in_full(marks)
 
     def _word(self, word: str) -> bytes:
-        if (ids := self._words.get(word)) is not None:
-            return ids
         if not (plain := self._only_lowers_plain_words and _PLAIN_WORD.fullmatch(word)):
-            ids = self._in_full(word)
-        elif (letters := plain[1].lower()) == word:
-            ids = self._merged(word)
-        else:
-            ids = self._word(letters) + self._word(plain[2])
-        self._words[word] = ids
-        self._cached_bytes += len(ids)
-        return ids
+            return self._in_full(word)
+        if (letters := plain[1].lower()) == word:
+            return self._merged(word)
+        return self._words.ids_of(letters) + self._words.ids_of(plain[2])
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text."""
         if not getattr(self._tokenizer.model, "end_of_word_suffix", None):
             return map(self._in_full, texts.to_pylist())
-        if len(self._words) >= _CACHED_WORDS or self._cached_bytes >= _CACHED_BYTES:
-            # The words met first are mostly the frequent ones.
-            self._words = dict(islice(self._words.items(), len(self._words) // 2))
-            self._cached_bytes = sum(map(len, self._words.values()))
         split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        ids = pa.array(list(map(self._word, words.dictionary.to_numpy(zero_copy_only=False))), pa.large_binary())
-        data, offsets = flat_bytes(ids.take(words.indices))
-        return (data[start:end].tobytes() for start, end in pairwise(offsets[split.offsets.to_numpy()]))
+        return self._words.ids_of_texts(split.flatten(), split.offsets.to_numpy())

@@ -5,6 +5,7 @@ from hashlib import sha256
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -25,6 +26,10 @@ def codec(library):
     return bpe.BytePairCodec(library.to_str())
 
 
+def our_ids(codec: bpe.BytePairCodec, text: str) -> bytes:
+    return list(codec.encode(pa.array(["before ", "", text, " after"])))[2]
+
+
 def library_ids(library: Tokenizer, text: str) -> bytes:
     return np.array(library.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
 
@@ -36,14 +41,20 @@ AWKWARD = [" ", "  ", "\n", "\t", "\x1c", "\x85", " ", "'s", "'LL", "'", "12",
 @given(parts=st.lists(st.sampled_from(AWKWARD) | st.text(max_size=8) | st.text("etaoin", max_size=20)))
 def test_any_text_is_encoded_as_by_the_library_and_comes_back(library, codec, parts):
     text = "".join(parts)
-    assert codec.encode(text) == library_ids(library, text)
-    assert codec.decode(codec.encode(text)) == text
+    assert our_ids(codec, text) == library_ids(library, text)
+    assert codec.decode(our_ids(codec, text)) == text
 
 
 def test_long_runs_and_code_points_of_every_plane(library, codec):
     points = [chr(point) for point in range(0, 0x32000, 13) if not 0xD800 <= point < 0xE000]
     for text in ("a" * 50_001, " " * 20_000 + "x" + "\n" * 9999, "=-" * 9000, "'s ".join(points)):
-        assert codec.encode(text) == library_ids(library, text)
+        assert our_ids(codec, text) == library_ids(library, text)
+
+
+def test_every_kind_of_white_space_beside_spaces_and_line_feeds(library, codec):
+    blanks = [chr(point) for point in range(0x3001) if chr(point).isspace()]
+    text = "".join(f"a{blank}{gap}{blank}{gap}{gap}b" for blank in blanks for gap in " \n")
+    assert our_ids(codec, text) == library_ids(library, text)
 
 
 def test_ids_that_split_characters_or_are_unknown_decode_as_by_the_library(library, codec):
@@ -63,7 +74,7 @@ def test_random_merge_lists_with_ties_and_unreachable_tokens(library, seed):
     definition["model"].update(vocab=vocabulary, merges=merges)
     small = json.dumps(definition | {"added_tokens": []})
     ours, theirs = bpe.BytePairCodec(small), Tokenizer.from_str(small)
-    assert all(ours.encode(text) == library_ids(theirs, text) for text in map("".join, product("ab", repeat=9)))
+    assert all(our_ids(ours, text) == library_ids(theirs, text) for text in map("".join, product("ab", repeat=9)))
 
 
 def test_other_kinds_of_tokenizer_are_refused():
