@@ -5,14 +5,13 @@ softmax layer turns that into the probabilities of bad and good.
 """
 
 import io
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -113,15 +112,19 @@ class QualityModel:
         self.bias[:] -= output_rate * error
 
 
-def _averaged(models: Sequence[bytes], weights: Sequence[int]) -> QualityModel:
-    sums = {}
-    for model, weight in zip(map(QualityModel.from_bytes, models), weights, strict=True):
-        for name, values in vars(model).items():
+def _averaged(trained: pa.Table) -> pa.Table:
+    """The mean of the shards' models, weighted by their examples."""
+    trained, sums = trained.sort_by("shard"), {}
+    weights = trained["weight"].to_pylist()
+    for model, weight in zip(trained["model"], weights, strict=True):
+        for name, values in vars(QualityModel.from_bytes(model.as_py())).items():
             sums[name] = sums.get(name, 0) + values * (weight / sum(weights))
-    return QualityModel(**sums)
+    return pa.table({"model": [QualityModel(**sums).to_bytes()]})
 
 
-def _train_round(examples: DataFrame, start: Broadcast, number: int, settings: ClassifierSettings) -> list:
+def _train_round(examples: DataFrame, model: bytes, number: int, settings: ClassifierSettings) -> bytes:
+    start = examples.sparkSession.sparkContext.broadcast(model)
+
     def train_shard(key: tuple, shard: pa.Table) -> pa.Table:
         model, shard = QualityModel.from_bytes(start.value), shard.sort_by("draw")
         random = np.random.default_rng((settings.seed, number, key[0].as_py()))
@@ -133,7 +136,10 @@ def _train_round(examples: DataFrame, start: Broadcast, number: int, settings: C
         return pa.table({"shard": [key[0].as_py()], "model": [model.to_bytes()], "weight": [len(shard)]})
 
     shards = examples.repartitionById(settings.shards, F.col("shard").cast("int")).groupBy("shard")
-    return sorted(shards.applyInArrow(train_shard, "shard long, model binary, weight long").collect())
+    trained = shards.applyInArrow(train_shard, "shard long, model binary, weight long")
+    averaged = trained.groupBy().applyInArrow(_averaged, "model binary").toArrow()
+    start.destroy()
+    return averaged["model"][0].as_py() if len(averaged) else model
 
 
 def train_classifier(
@@ -157,14 +163,10 @@ def train_classifier(
     examples = store(examples.withColumn("shard", F.pmod("draw", F.lit(settings.shards))), "examples")
 
     ship_package(spark)
-    model = QualityModel.untrained(settings)
+    model = QualityModel.untrained(settings).to_bytes()
     for number in range(settings.rounds):
-        start = spark.sparkContext.broadcast(model.to_bytes())
-        results = _train_round(examples, start, number, settings)
-        start.destroy()
-        if results:
-            model = _averaged([row.model for row in results], [row.weight for row in results])
-    return model
+        model = _train_round(examples, model, number, settings)
+    return QualityModel.from_bytes(model)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3, text_col: str = "text") -> DataFrame:
