@@ -8,12 +8,11 @@ from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import batched, count
+from itertools import batched, chain, count
 from struct import pack
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -164,7 +163,7 @@ def pack_sequences(
     """
     spark = docs.sparkSession
     encoder = spark.sparkContext.broadcast(TextEncoder(read_tokenizer(spark, tokenizer_path)))
-    texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
+    texts = docs.select(id_col, text_of(text_col), F.spark_partition_id()).toDF("id", "text", "partition")
     schema = StructType([StructField(id_col, texts.schema["id"].dataType), *StructType.fromDDL(_PIECE_COLUMNS)])
     arrow_schema, end = to_arrow_schema(schema), pack("<I", settings.end_id)
 
@@ -176,8 +175,11 @@ def pack_sequences(
                     yield doc, ids + end
 
     def pack_partition(batches: Batches) -> Batches:
-        first_id = TaskContext.get().partitionId() * _SEQUENCES_PER_PARTITION
-        for rows in batched(_placed(pack_documents(tokenised(batches), settings), first_id), _PIECES_PER_BATCH):
+        if (first := next(filter(len, batches), None)) is None:
+            return
+        sequences = pack_documents(tokenised(chain([first], batches)), settings)
+        first_id = first["partition"][0].as_py() * _SEQUENCES_PER_PARTITION
+        for rows in batched(_placed(sequences, first_id), _PIECES_PER_BATCH):
             yield pa.record_batch(list(zip(*rows, strict=True)), schema=arrow_schema)
 
     return per_partition(texts, pack_partition, schema)

@@ -67,7 +67,7 @@ def test_every_id_lies_in_one_piece_of_a_nearly_full_sequence(spark, library, tm
     chance = random.Random(0)
     texts = [prose(chance, int(chance.lognormvariate(5, 1))) for _ in range(1200)]
     texts += ["a " * 2047, "a " * 2048, *(text for _, text in odd_rows())]
-    pieces = queries.packed_pieces(spark, write_documents(tmp_path, list(enumerate(texts)))).collect()
+    pieces = queries.packed_pieces(spark, write_documents(tmp_path, list(enumerate(texts)))).coalesce(1).collect()
     by_document, by_sequence = defaultdict(list), defaultdict(list)
     for piece in pieces:
         by_document[piece.doc_id].append(piece)
