@@ -16,8 +16,8 @@ from joulebook.operators.joins import look_up
 from joulebook.sources.workspace import store
 from joulebook.workers import per_row
 
-# Articles quote each other, so a plain paragraph is taken for template only on the evidence of this many pages.
-MIN_PAGES_FOR_PROSE = 4
+# It takes this many pages of a host to overrule the markup, or to take a plain paragraph for template.
+MIN_PAGES = 4
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 _PARSED = "layout string, blocks array<struct<node: int, text: string, link: boolean>>"
 _LAYOUT = ["host", "layout_hash"]
@@ -87,6 +87,15 @@ def induce_wrappers(parsed: DataFrame, constant_share: float = 0.8) -> DataFrame
     return look_up(layouts, hosts, ["host"], ["layout_hash"])
 
 
+def _marked_as_content(layout: Layout) -> set[int]:
+    """The nodes in ``article`` and ``main`` elements."""
+    marked = set()
+    for node, (tag, parent) in enumerate(zip(layout.tags, layout.parents, strict=True)):
+        if tag in ("article", "main") or parent in marked:
+            marked.add(node)
+    return marked
+
+
 def _article_node(layout: Layout, main: int) -> int:
     """The ``article`` element around the main node, or else the container in which it is running text."""
     ancestors = [main]
@@ -109,8 +118,10 @@ def article_text(layout_json: str, main: int, main_varies: bool, n_pages: int, b
     layout, blocks = read_layout(layout_json), [Block(**block) for block in blocks]
     if not blocks:
         return ""
-    if main < 0:
-        main = max(blocks, key=lambda block: (not block.constant, not block.link, len(block.text))).node
+    marked = _marked_as_content(layout)
+    own = [block for block in blocks if block.node in marked and not block.link]
+    if main < 0 or (own and main not in marked and n_pages < MIN_PAGES):
+        main = max(own or blocks, key=lambda block: (not block.constant, not block.link, len(block.text))).node
     top = _article_node(layout, main)
     inside = [block for block in blocks if top <= block.node < layout.ends[top] and (top or not block.link)]
 
@@ -122,7 +133,7 @@ def article_text(layout_json: str, main: int, main_varies: bool, n_pages: int, b
 
     def is_template(block: Block) -> bool:
         amid_content = page_varies or (main_varies and block.node == main)
-        return block.constant and (not is_prose(block) or (amid_content and n_pages >= MIN_PAGES_FOR_PROSE))
+        return block.constant and (not is_prose(block) or (amid_content and n_pages >= MIN_PAGES))
 
     kept = [block for block in inside if not is_template(block)]
     if not any(layout.tags[block.node] == "h1" for block in inside):

@@ -26,6 +26,7 @@ FURNITURE_WORDS = frozenset(
 BLOCK_TAGS = FLOW_TAGS | FURNITURE_TAGS | set("div article main header hgroup center details summary fieldset".split())
 UNSHOWN_TAGS = frozenset("script style title template noscript svg iframe object button select textarea".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_TOPICAL_TAGS = frozenset("article main h1 h2 h3 h4 h5 h6".split())
 # The open elements that a start tag ends, and those beyond which it does not look for them.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -61,6 +62,13 @@ class _Element:
         return sum(len(text) for element in self.walk() for _, text, _ in element.blocks)
 
 
+def _is_furniture(tag: str, words: list[str]) -> bool:
+    """Headings, articles and inline elements are often named after their topic, so one word does not condemn them."""
+    if tag in BLOCK_TAGS and tag not in _TOPICAL_TAGS:
+        return tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
+    return bool(words) and FURNITURE_WORDS.issuperset(words)
+
+
 class _TreeBuilder(HTMLParser):
     """Builds the tree of block elements. Inline markup does not show in it, and missing end tags are supplied."""
 
@@ -100,7 +108,7 @@ class _TreeBuilder(HTMLParser):
         given = dict(attrs)
         names = " ".join(given.get(name) or "" for name in ("class", "id", "role")) if given else ""
         words = [word.lower() for word in _WORD.findall(names)]
-        furniture = tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
+        furniture = _is_furniture(tag, words)
         style = (given.get("style") or "").replace(" ", "")
         hides = tag in UNSHOWN_TAGS or "hidden" in given or "display:none" in style
         on_path = False

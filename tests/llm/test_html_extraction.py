@@ -28,10 +28,11 @@ def pages(spark, rows):
         ("<div>one<ul><li>two<li>three</ul>four</div></p></div>five", ["one", "two", "three", "four", "five"]),
         ("<header>h</header><div class='cookieBar'>c</div><p hidden>x</p><p>a<span class=ad>b</span>", ["a"]),
         ("<form><main><header><h1>title</h1></header><p>body</p></main></form><form>search</form>", ["title", "body"]),
+        ("<article class='post tag-social'><h2 id=related-work>a</h2><p><i class=share-price>b", ["a", "b"]),
         ("<div>" * 5000 + "deep" + "<i>" * 5000, ["deep"]),
         ("<p>a &#" + "9" * 5000 + "; b <![bad]>", ["a � b"]),
     ],
-    ids=["inline", "unshown", "unclosed", "furniture", "wrapped", "deep", "malformed"],
+    ids=["inline", "unshown", "unclosed", "furniture", "wrapped", "topical", "deep", "malformed"],
 )
 def test_blocks_of_a_page(page, texts):
     assert [text for _, text, _ in parse_page(page)[1]] == texts
@@ -77,6 +78,7 @@ def test_templates_are_learned_where_the_markup_names_nothing(spread_spark):
         add(f"https://copies.example/{n}", plain, "Same", *story)
         add(f"https://versions.example/{n}", plain, "Same", *story, f"Update {n}")
     add("HTTP://user@Boxes.example:80/short", boxes, "Brief", "Two words")
+    add("https://alone.example", "<div>{teaser}</div>" + plain, "Short", "text")
     add(None, plain, "No address", "text")
     add("https://long.example", plain, "Long", *(f"Paragraph {n}" for n in range(20_000)))
     cases += [(None, "https://boxes.example/x", None, ""), (None, "no url", "", ""), cases[0]]
