@@ -53,22 +53,25 @@ def _local_roots(batches: Batches) -> Batches:
         yield pa.record_batch({"node": nodes[by_rank], "root": nodes[by_rank][sets.roots()]})
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = _LINKS_AT_ONCE // 4) -> DataFrame:
     """Label the ends of the links ``(a, b)``: each ``node`` with a ``root`` that its whole component shares.
 
     Nodes are ranked by a hash and the lowest becomes the root, so even a chain takes few rounds. The links are
-    first scattered, which splits any hub. After that a node with many links has a low rank, and links meet at
-    their other end.
+    first merged where they lie. After that a node with many links has a low rank, and links meet at their other
+    end, in as many tasks as their number needs.
     """
-    levels, meeting = [], F.hash("a", "b")
-    while not levels or not links.isEmpty():
+    levels, n_tasks = [], None
+    while n_tasks != 0:
         ranked = links.select("a", "b", *(F.xxhash64(end).alias(f"rank_{end}") for end in "ab"))
-        local = per_partition(ranked.repartition(meeting), _local_roots, "node long, root long")
+        if n_tasks:
+            task = F.pmod(F.greatest("rank_a", "rank_b"), F.lit(n_tasks))
+            ranked = ranked.repartitionById(n_tasks, task.cast("int"))
+        local = per_partition(ranked, _local_roots, "node long, root long")
         merged = local.groupBy("node").agg(F.min_by("root", F.xxhash64("root")), F.collect_set("root"))
         merged = store(merged.toDF("node", "root", "roots"), "components")
         levels.append(merged.select("node", "root"))
-        links = merged.selectExpr("root AS a", "explode(roots) AS b").where("a != b").distinct()
-        meeting = F.greatest("rank_a", "rank_b")
+        links = merged.selectExpr("root AS a", "explode(roots) AS b").where("a != b")
+        n_tasks = -(-links.count() // links_per_task)
 
     labels = levels.pop()
     for finer in reversed(levels):

@@ -71,7 +71,8 @@ def test_a_dense_group_gives_one_link_per_fingerprint():
 
 def test_components_join_long_chains_and_stars_across_partitions(spread_spark):
     links = [(n, n + 1) for n in range(60)] + [(1000, n) for n in range(1001, 1300)] + [(-1, -2), (-2, -1), (-7, -7)]
-    labels = connected_components(small_table(spread_spark, links, "a long, b long")).collect()
+    random.Random(0).shuffle(links)
+    labels = connected_components(small_table(spread_spark, links, "a long, b long"), links_per_task=10).collect()
     nodes = {node for link in links for node in link}
     assert (len(labels), len({root for _, root in labels})) == (len(nodes), 4)
     assert groups_of(nodes, labels) == groups_of(nodes, links)
