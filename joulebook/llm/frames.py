@@ -24,7 +24,9 @@ def bytes_of(name: str) -> Column:
 
 def row_key(id_col: str, text_col: str) -> Column:
     """A join key that is never null, and tells different texts apart where ids are null or repeated."""
-    return F.struct(F.col(id_col).alias("id"), F.hash(bytes_of(text_col)).alias("checksum"))
+    # Nullable like a key read back from Parquet. A cast between the two would cost the partitioning of their join.
+    checksum = F.when(F.isnotnull(text_col), F.hash(bytes_of(text_col)))
+    return F.struct(F.col(id_col).alias("id"), checksum.alias("checksum"))
 
 
 def wrap(rows: DataFrame, **working: Column) -> DataFrame:
