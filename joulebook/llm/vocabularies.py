@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
-from itertools import islice, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,8 +18,8 @@ ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
 # Texts whose words are looked up together. The more there are, the more of their words repeat.
 TEXTS_AT_ONCE = 2048
-_CACHED_WORDS = 1_300_000
-_CACHED_BYTES = 64 << 20
+_CACHED_WORDS = 900_000
+_CACHED_BYTES = 32 << 20
 
 
 def byte_alphabet() -> dict[int, int]:
@@ -53,10 +53,9 @@ class WordCache:
 
     def ids_of_texts(self, words: pa.Array, bounds: np.ndarray) -> Iterator[bytes]:
         """The ids of each text ``words[bounds[i]:bounds[i + 1]]``. Only distinct words become Python objects."""
-        if len(self._known) >= _CACHED_WORDS or self._n_bytes >= _CACHED_BYTES:
-            # The words met first are mostly the frequent ones.
-            self._known = dict(islice(self._known.items(), len(self._known) // 2))
-            self._n_bytes = sum(map(len, self._known.values()))
+        # The words met first are mostly the frequent ones, so the latest are forgotten.
+        while len(self._known) > _CACHED_WORDS or self._n_bytes > _CACHED_BYTES:
+            self._n_bytes -= len(self._known.popitem()[1])
         numbered = words.dictionary_encode()
         ids = pa.array(list(map(self.ids_of, numbered.dictionary.to_numpy(zero_copy_only=False))), pa.large_binary())
         data, offsets = flat_bytes(ids.take(numbered.indices))
