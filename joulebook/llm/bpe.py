@@ -11,6 +11,7 @@ import re
 import sys
 from collections.abc import Iterator
 from functools import cache, cached_property, lru_cache
+from itertools import batched
 from struct import pack
 
 import ahocorasick
@@ -173,19 +174,25 @@ def _shared_codec(rows: DataFrame, tokenizer_path: str):
     return rows.sparkSession.sparkContext.broadcast(BytePairCodec(read_tokenizer(rows.sparkSession, tokenizer_path)))
 
 
-def encode(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, tokenizer_path: str, text_col: str = "text", round_trip: bool = False) -> DataFrame:
     """Add ``token_ids`` (binary: little-endian 32-bit ids) and ``n_tokens``.
 
-    A null or empty text has no tokens. Rows are encoded on their own, in time linear in their length.
+    With ``round_trip``, the same pass also decodes the ids again into ``decoded_text``. A null or empty text has no
+    tokens. Rows are encoded on their own, in time linear in their length.
     """
     codec = _shared_codec(docs, tokenizer_path)
 
-    @F.arrow_udf("binary")
-    def to_ids(texts: pa.Array) -> pa.Array:
-        return pa.array(codec.value.encode(texts), pa.binary())
-
-    rows = wrap(docs, ids=to_ids(text_of(text_col)))
-    return unwrap(rows, token_ids=F.col("ids"), n_tokens=F.expr(f"octet_length(ids) DIV {ID_BYTES}"))
+    @F.arrow_udf("ids binary, text string")
+    def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for ids in batched(codec.value.encode(texts), TEXTS_AT_ONCE):
+                decoded = pa.array([codec.value.decode(own) if round_trip else None for own in ids], pa.string())
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], ["ids", "text"])
+
+    # Left deterministic, the call would be repeated inside any Python function that is applied to the ids.
+    rows = wrap(docs, result=encode_batches.asNondeterministic()(text_of(text_col)))
+    outputs = {"token_ids": F.col("result.ids"), "n_tokens": F.expr(f"octet_length(result.ids) DIV {ID_BYTES}")}
+    return unwrap(rows, **outputs, **({"decoded_text": F.col("result.text")} if round_trip else {}))
 
 
 def decode(rows: DataFrame, tokenizer_path: str, ids_col: str = "token_ids") -> DataFrame:

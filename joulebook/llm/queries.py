@@ -67,8 +67,7 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, its number of byte-level BPE tokens, and digests of their ids and of the text they decode to."""
-    tokenizer = tokenizer_path(BYTE_TOKENIZER)
-    rows = bpe.decode(bpe.encode(read_documents(spark, sf_dir), tokenizer), tokenizer)
+    rows = bpe.encode(read_documents(spark, sf_dir), tokenizer_path(BYTE_TOKENIZER), round_trip=True)
     digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded_text", 256).alias("decoded_sha256")
     return rows.select("doc_id", "n_tokens", *digests)
 
