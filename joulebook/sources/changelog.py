@@ -46,7 +46,8 @@ class ChangeLog:
         snapshot_every: int = VERSIONS_PER_SNAPSHOT,
     ):
         self.spark, self.folder, self.keys, self.snapshot_every = spark, folder, list(keys), snapshot_every
-        self.partition = F.lit(0) if partition is None else partition
+        self.is_partitioned = partition is not None
+        self.partition = partition if self.is_partitioned else F.lit(0)
         self.stored_schema = f"{schema}, {DELETED} boolean, {VERSION} bigint"
 
     def _latest(self, before: int | None = None) -> int:
@@ -60,7 +61,11 @@ class ChangeLog:
 
     def _write(self, name: str, rows: DataFrame) -> dict[str, str]:
         """Write a folder, and return the subfolder of each partition that got rows."""
-        rows.withColumn(_PART, self.partition).write.parquet(f"{self.folder}/{name}", "overwrite", partitionBy=_PART)
+        rows = rows.withColumn(_PART, self.partition)
+        if self.is_partitioned:
+            # Otherwise every task would write a small file into every partition.
+            rows = rows.hint("rebalance", _PART)
+        rows.write.parquet(f"{self.folder}/{name}", "overwrite", partitionBy=_PART)
         written = (entry.partition("=") for entry in files.list_names(self.spark, f"{self.folder}/{name}"))
         return {part: f"{name}/{_PART}={part}" for column, _, part in written if column == _PART}
 

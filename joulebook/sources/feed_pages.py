@@ -99,8 +99,7 @@ def load_feed_records(fetches: DataFrame, folder: str) -> DataFrame:
     )
     readable = write_table(staged, folder, "state").where("state = 'readable'")
     # Only the keys are shuffled to find the pages fetched again, which are normally few enough to broadcast.
-    ids = readable.select(*PAGE, "fetch_id")
-    refetched = ids.groupBy(*PAGE).agg(F.max("fetch_id").alias("used_id"), row_count()).where("n_rows > 1")
+    refetched = readable.groupBy(*PAGE).agg(F.max("fetch_id").alias("used_id"), row_count()).where("n_rows > 1")
     judged = look_up(readable, refetched.drop("n_rows"), PAGE, spread_by=["fetch_id"])
     return page_records(judged.where("used_id IS NULL OR used_id = fetch_id"))
 
