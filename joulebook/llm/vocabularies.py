@@ -16,8 +16,6 @@ TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 # A binary column of ids is what a training loader maps into memory: np.frombuffer(value, ID_TYPE).
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
-# Texts whose words are looked up together. The more there are, the more of their words repeat.
-TEXTS_AT_ONCE = 2048
 _CACHED_WORDS = 900_000
 _CACHED_BYTES = 32 << 20
 
@@ -42,8 +40,9 @@ def read_tokenizer(spark: SparkSession, path: str) -> str:
 class WordCache:
     """Remembers the ids that ``encode_word`` gives, within a bounded memory. Forgetting changes no result."""
 
-    def __init__(self, encode_word: Callable[[str], bytes]):
-        self._encode_word, self._known, self._n_bytes = encode_word, {}, 0
+    def __init__(self, encode_word: Callable[[str], bytes], max_words: int = _CACHED_WORDS):
+        self._encode_word, self._max_words = encode_word, max_words
+        self._known, self._n_bytes = {}, 0
 
     def ids_of(self, word: str) -> bytes:
         if (ids := self._known.get(word)) is None:
@@ -54,7 +53,7 @@ class WordCache:
     def ids_of_texts(self, words: pa.Array, bounds: np.ndarray) -> Iterator[bytes]:
         """The ids of each text ``words[bounds[i]:bounds[i + 1]]``. Only distinct words become Python objects."""
         # The words met first are mostly the frequent ones, so the latest are forgotten.
-        while len(self._known) > _CACHED_WORDS or self._n_bytes > _CACHED_BYTES:
+        while len(self._known) > self._max_words or self._n_bytes > _CACHED_BYTES:
             self._n_bytes -= len(self._known.popitem()[1])
         numbered = words.dictionary_encode()
         ids = pa.array(list(map(self.ids_of, numbered.dictionary.to_numpy(zero_copy_only=False))), pa.large_binary())

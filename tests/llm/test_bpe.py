@@ -94,3 +94,10 @@ def test_the_query_digests_the_ids_and_the_decoded_text_of_odd_rows(spark, libra
 def test_an_empty_table_gives_no_rows(spark):
     path = tokenizer_path(queries.BYTE_TOKENIZER)
     assert bpe.decode(bpe.encode(documents(spark, []), path), path).collect() == []
+
+
+def test_a_full_cache_forgets_words_without_changing_ids(library, monkeypatch):
+    monkeypatch.setattr(bpe, "_CACHED_WORDS", 3)
+    forgetful = bpe.BytePairCodec(library.to_str())
+    for text in ("one two, three four", "four five one", "one two, three four"):
+        assert our_ids(forgetful, text) == library_ids(library, text)
