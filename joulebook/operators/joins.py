@@ -60,18 +60,23 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: S
     return salted_look_up(rows, table, keys, spread_by)
 
 
-def salted_look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """``look_up`` for a table that grows with the data. The keys of ``rows`` are read twice, first to count them."""
-    hot = broadcast_if_small(_hot_keys(rows, keys))
+def salted_look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], counted_in: str | None = None
+) -> DataFrame:
+    """``look_up`` for a table that grows with the data.
+
+    The keys of ``rows`` are read twice, first to count them, unless the table's column ``counted_in`` has the counts.
+    """
+    sizes = table.select(*keys, counted_in) if counted_in else rows.groupBy(*keys).agg(row_count())
+    hot = broadcast_if_small(_hot_keys(sizes.toDF(*keys, "_rows"), keys))
     slices = F.coalesce("_slices", F.lit(1))
     salted = join_on(rows, hot, keys, "left").withColumn("_salt", F.pmod(F.hash(*spread_by), slices))
     copies = join_on(table, hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return join_on(salted.drop("_slices"), copies.drop("_slices").hint("merge"), [*keys, "_salt"], "left").drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hot keys, each with the number of slices that brings its share down to that of any other key."""
-    sizes = rows.groupBy(*keys).agg(row_count("_rows"))
     rows_per_slice = F.ceil(sizes.agg(F.sum("_rows")).scalar() / HOT_KEY_SLICES)
     slices = sizes.select(*keys, F.ceil(F.col("_rows") / rows_per_slice).cast("int").alias("_slices"))
     return materialize(slices.where("_slices > 1"))

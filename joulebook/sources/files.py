@@ -5,38 +5,39 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as that system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is one file rather than a folder."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.isFile(location)
 
 
 def uri(spark: SparkSession, path: str) -> str:
     """The full URI of a path, which names its file system."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.makeQualified(location).toUri().toASCIIString()
 
 
 def size(spark: SparkSession, path: str) -> int:
     """The length of a file in bytes."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.getFileStatus(location).getLen()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
 
 
@@ -48,7 +49,7 @@ def signature(spark: SparkSession, paths: Sequence[str]) -> int | None:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write one small file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(content)
@@ -63,7 +64,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read one small UTF-8 file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from contextvars import ContextVar
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from joulebook.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_open_scratch: ContextVar["Scratch | None"] = ContextVar("scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -27,9 +32,13 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def _unique(purpose: str) -> str:
+    return f"{purpose}-{uuid.uuid4().hex[:12]}"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_folder(spark)}/{_unique(purpose)}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -38,11 +47,42 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame, purpose: str) -> DataFrame:
+def _written(rows: DataFrame, folder: str, partition_by: str | None) -> DataFrame:
+    rows.write.parquet(folder, compression="zstd", partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def store(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, and return that table.
 
     Unlike a checkpoint it is compressed, and later reads skip the columns and rows that they do not need.
     """
-    folder = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    if scratch := _open_scratch.get():
+        return scratch.store(rows, purpose, partition_by)
+    return _written(rows, new_folder(rows.sparkSession, purpose), partition_by)
+
+
+class Scratch:
+    """A new folder for tables that are needed only for a while.
+
+    As a context manager it takes everything that ``store`` writes inside the block, and is released at the end.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folder = spark, new_folder(spark, "scratch")
+
+    def store(self, rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+        return _written(rows, f"{self._folder}/{_unique(purpose)}", partition_by)
+
+    def release(self) -> None:
+        """Remove the folder. The tables stored in it can no longer be read."""
+        system, location = files.resolve(self._spark, self._folder)
+        system.delete(location, True)
+
+    def __enter__(self) -> "Scratch":
+        self._token = _open_scratch.set(self)
+        return self
+
+    def __exit__(self, *failure) -> None:
+        _open_scratch.reset(self._token)
+        self.release()

@@ -1,6 +1,8 @@
 """Run this package's Python code on the executors, in Arrow batches."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -9,6 +11,7 @@ from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -20,7 +23,9 @@ from joulebook.sources.workspace import new_folder
 
 type Batches = Iterator[pa.RecordBatch]
 
-_SLICE_ROWS = 256
+_SLICE_BYTES = 1 << 20
+# What a row is taken to weigh besides its texts, which bounds the rows of a slice too.
+_ROW_BYTES = 256
 _supplied_contexts = WeakSet()
 _shipping = Lock()
 
@@ -42,6 +47,23 @@ def ship_package(spark: SparkSession) -> None:
         _supplied_contexts.add(context)
 
 
+def in_slices(batch: pa.RecordBatch, n_bytes: int = _SLICE_BYTES) -> Batches:
+    """Cut a batch into slices with about ``n_bytes`` of text or binary values. None is empty."""
+    sizes = np.full(len(batch), _ROW_BYTES)
+    for column in batch.columns:
+        if column.type in (pa.string(), pa.binary(), pa.large_string(), pa.large_binary()):
+            sizes += pc.binary_length(column).fill_null(0).to_numpy()
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // n_bytes, prepend=-1))
+    return (batch.slice(start, size) for start, size in zip(starts, np.diff(starts, append=len(batch)), strict=True))
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would otherwise stay at its peak size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def per_row(spark: SparkSession, function: Callable, result_type: str) -> Callable[..., Column]:
     """Make a column function of a Python function. Only a few rows of a batch are Python objects at a time."""
     ship_package(spark)
@@ -50,9 +72,10 @@ def per_row(spark: SparkSession, function: Callable, result_type: str) -> Callab
 
     def on_batch(*columns: pa.Array) -> pa.Array:
         results = [pa.array([], arrow_type)]
-        for start in range(0, len(columns[0]), _SLICE_ROWS):
-            values = (column.slice(start, _SLICE_ROWS).to_pylist() for column in columns)
+        for rows in in_slices(pa.record_batch(list(columns), [""] * len(columns))):
+            values = (column.to_pylist() for column in rows.columns)
             results.append(pa.array(list(map(function, *values)), arrow_type))
+        release_memory()
         return pa.concat_arrays(results)
 
     return F.arrow_udf(on_batch, spark_type)
@@ -61,7 +84,12 @@ def per_row(spark: SparkSession, function: Callable, result_type: str) -> Callab
 def per_partition(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` with a function of this package."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        release_memory()
+
+    return rows.mapInArrow(run, schema)
 
 
 def in_tables(batches: Batches, n_rows: int) -> Iterator[pa.Table]:
