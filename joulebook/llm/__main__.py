@@ -6,7 +6,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from joulebook.llm import bpe, neighbours, packing, simhash
+from joulebook.llm import bpe, minhash, neighbours, packing, simhash
+from joulebook.llm.conversation_repair import repair_conversations, repair_report, repaired_turns
+from joulebook.llm.filter_audit import audit_orders, judge_documents
 from joulebook.llm.html_extraction import extract_articles
 from joulebook.llm.line_dedup import drop_common_lines
 from joulebook.llm.personal_data import find_personal_data
@@ -28,6 +30,18 @@ def _pack(docs: DataFrame, tokenizer: str) -> DataFrame:
     return packing.assemble_sequences(packing.pack_sequences(docs, tokenizer))
 
 
+def _audit_filters(docs: DataFrame) -> DataFrame:
+    return audit_orders(judge_documents(docs))
+
+
+def _repair(turns: DataFrame) -> DataFrame:
+    return repaired_turns(repair_conversations(turns))
+
+
+def _report_repairs(turns: DataFrame) -> DataFrame:
+    return repair_report(repair_conversations(turns))
+
+
 class Command(NamedTuple):
     """An operator, and the name of what it takes besides the table: a second table, or a tokenizer file."""
 
@@ -42,6 +56,10 @@ COMMANDS = {
     "classify-quality": Command("the probability that each document is good", _classify, "labels"),
     "drop-common-lines": Command("each text without the lines that many share", drop_common_lines),
     "drop-near-duplicates": Command("one document of each group of near copies", simhash.drop_near_duplicates),
+    "group-by-minhash": Command("each document's group of similar texts", minhash.near_duplicate_groups),
+    "audit-filters": Command("what five filters remove from each source, in every order", _audit_filters),
+    "repair-conversations": Command("the turns of each conversation after its cheapest repair", _repair),
+    "report-repairs": Command("each conversation's faults and the edits that mend them", _report_repairs),
     "remove-repeats": Command("each text without long strings that occur twice", remove_repeats),
     "redact": Command("spans of personal data, and each text without them", find_personal_data),
     "encode": Command("the byte-level BPE ids of each text", bpe.encode, "tokenizer"),

@@ -29,9 +29,10 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.struct(F.col(id_col).alias("id"), checksum.alias("checksum"))
 
 
-def wrap(rows: DataFrame, **working: Column) -> DataFrame:
-    """Put the caller's columns out of the way of an operator's ``working`` columns, until ``unwrap``."""
-    return rows.select(F.struct("*").alias(_ROW), *(column.alias(name) for name, column in working.items()))
+def wrap(rows: DataFrame, without: str | None = None, **working: Column) -> DataFrame:
+    """Put the caller's columns, or all but one, out of the way of an operator's ``working`` ones, until ``unwrap``."""
+    own = F.struct("*").dropFields(without) if without else F.struct("*")
+    return rows.select(own.alias(_ROW), *(column.alias(name) for name, column in working.items()))
 
 
 def unwrap(rows: DataFrame, **outputs: Column) -> DataFrame:

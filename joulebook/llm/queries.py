@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from joulebook.llm import (
     bpe,
+    filter_audit,
     html_extraction,
     line_dedup,
+    minhash,
     neighbours,
     packing,
     personal_data,
@@ -17,6 +19,7 @@ from joulebook.llm import (
 )
 from joulebook.llm.frames import spread
 from joulebook.llm.vocabularies import tokenizer_path
+from joulebook.operators.joins import salted_look_up
 from joulebook.sources.tables import table_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -121,3 +124,17 @@ def removed_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     cut = substring_dedup.remove_repeats(read_documents(spark, sf_dir))
     n_spans = F.size("spans").cast("long").alias("n_spans")
     return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per source, what each of five filters removes in each of their orders, and how much of that is good or toxic."""
+    verdicts = filter_audit.judge_documents(read_documents(spark, sf_dir).select("doc_id", "source", "text"))
+    labelled = read_labels(spark, sf_dir).where("doc_id IS NOT NULL").groupBy("doc_id")
+    labels = labelled.agg(F.expr("bool_or(quality = 1) AS good"), F.expr("bool_or(toxic = 1) AS toxic"))
+    rows = salted_look_up(verdicts, labels, ["doc_id"], verdicts.columns)
+    return filter_audit.audit_orders(rows, losses={"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+
+
+def minhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its number of four-word shingles and the smallest id linked to it in steps of 80% similarity."""
+    return minhash.near_duplicate_groups(read_documents(spark, sf_dir), minhash.MinHashSettings(shingle_words=4))

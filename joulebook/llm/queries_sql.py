@@ -13,3 +13,36 @@ judged AS (SELECT *, key IN (FROM common) AS dropped FROM keyed)
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
        sha256(coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (NOT dropped), '')) AS kept_sha256
 FROM judged GROUP BY doc_id"""
+
+FILTER_INTERACTIONS = r"""
+WITH texts AS (SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS text FROM documents),
+worded AS (
+    SELECT *, regexp_extract_all(text, '[^ \x09-\x0D]+') AS words, min(doc_id) OVER (PARTITION BY text) AS original
+    FROM texts),
+judged AS (
+    SELECT part, quality, toxic, concat(
+        if(len(words) < 200, 'A', ''),
+        if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+        if(100 * length(regexp_replace(text, '[^A-Z]', '', 'g')) > 2 * length(text), 'C', ''),
+        if(regexp_matches(text, '[#$%&*|]'), 'D', ''),
+        if(doc_id > original, 'E', '')) AS failed
+    FROM worded LEFT JOIN labels USING (doc_id)),
+letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS x),
+orders AS (
+    SELECT a.x || b.x || c.x || d.x || e.x AS filter_order FROM letters a, letters b, letters c, letters d, letters e
+    WHERE len(list_distinct([a.x, b.x, c.x, d.x, e.x])) = 5),
+runs AS (
+    SELECT *, filter_order[step] AS letter,
+           coalesce(list_min([place FOR place IN range(1, 6) IF contains(failed, filter_order[place])]), 6) AS lost_at
+    FROM judged, orders, range(1, 6) AS steps(step)),
+counted AS (
+    SELECT part, filter_order, step::INT AS step, letter,
+           count(*) FILTER (lost_at > step) AS kept,
+           count(*) FILTER (lost_at = step) AS removed,
+           count(*) FILTER (lost_at < step AND contains(failed, letter)) AS redundant,
+           count(*) FILTER (failed = letter) AS unique_fails,
+           count(*) FILTER (lost_at = step AND quality = 1) AS good_lost,
+           count(*) FILTER (lost_at = step AND toxic = 1) AS toxic_lost
+    FROM runs GROUP BY ALL)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley, letter AS "filter"
+FROM counted"""
