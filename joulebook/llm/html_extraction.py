@@ -2,24 +2,29 @@
 
 The pages of a host come from one template. Their trees are aligned with the host's most common one, which puts each
 text in a slot. Texts that stay constant in their slot are template. The slot with the most varying text locates the
-article, which leaves out slots that vary but lie elsewhere, such as rotating adverts.
+article's region, and the varying slots of that region are its content. Tags and names such as ``sidebar`` are weighed
+as evidence about a slot, against the text that it holds.
 """
 
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joulebook.llm.frames import text_of
-from joulebook.llm.html_trees import FLOW_TAGS, Layout, align, parse_page, read_layout
+from joulebook.llm.html_layouts import CONTENT_TAGS, Layout, align, read_layout
+from joulebook.llm.html_trees import FLOW_TAGS, parse_page
 from joulebook.operators.joins import look_up
 from joulebook.sources.workspace import store
 from joulebook.workers import per_row
 
 # It takes this many pages of a host to overrule the markup, or to take a plain paragraph for template.
 MIN_PAGES = 4
+# Each unit of evidence from the markup multiplies the weight of a slot's text by this much.
+EVIDENCE_FACTOR = 32.0
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
-_PARSED = "layout string, blocks array<struct<node: int, text: string, link: boolean>>"
+_PARSED = "layout string, blocks array<struct<node: int, text: string, link: boolean, evidence: double>>"
 _LAYOUT = ["host", "layout_hash"]
 
 
@@ -27,6 +32,7 @@ class Block(NamedTuple):
     node: int
     text: str
     link: bool
+    evidence: float
     constant: bool
 
 
@@ -34,7 +40,9 @@ def parse_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     """Store each page's ``id``, ``url``, ``host``, ``layout`` and text ``blocks``, and a hash of its ``content``."""
     parse = per_row(pages.sparkSession, parse_page, _PARSED)
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), parse(text_of(html_col)).alias("page"))
-    content = F.xxhash64("page.blocks.text")
+    # Copies of a page may differ in their menus and adverts, so only the likeliest part of the text identifies it.
+    rows = rows.withColumn("likeliest", F.array_max("page.blocks.evidence"))
+    content = F.xxhash64(F.filter("page.blocks", lambda block: block["evidence"] > F.col("likeliest") - 1)["text"])
     # A page without a host gets one of its own.
     host = F.coalesce(F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit("")), F.concat(F.lit("/"), content))
     keys = {"host": host, "content": content, "layout_hash": F.md5("page.layout")}
@@ -69,14 +77,17 @@ def induce_wrappers(parsed: DataFrame, constant_share: float = 0.8) -> DataFrame
         F.get("slots", "block.node").alias("slot"),
         _filling(F.col("block")).alias("filling"),
         F.when(F.col("block.link"), 0).otherwise(F.octet_length("block.text")).alias("weight"),
+        "block.evidence",
     )
-    fillings = fillings.distinct().groupBy("host", "slot", "filling", "weight").count()
+    filling, evidence = ["host", "slot", "filling", "weight"], F.max("evidence").alias("evidence")
+    fillings = fillings.groupBy(*filling, "content").agg(evidence)
+    fillings = fillings.groupBy(filling).agg(evidence, F.count("content").alias("count"))
     sizes = parsed.groupBy("host").agg(F.count_distinct("content").alias("n_pages"))
 
     constant = F.col("count") >= F.greatest(F.lit(2), F.col("n_pages") * constant_share)
     slots = look_up(fillings, sizes, ["host"], ["filling"]).groupBy("host", "n_pages", "slot")
     slots = slots.agg(
-        F.sum(F.when(~constant, F.col("weight"))).alias("varying"),
+        (F.sum(F.when(~constant, F.col("weight"))) * F.pow(EVIDENCE_FACTOR, F.max("evidence"))).alias("varying"),
         (F.sum(F.when(constant, -1).otherwise(1) * F.col("weight") * F.col("count")) > 0).alias("mostly_varies"),
         F.collect_list(F.when(constant, F.col("filling"))).alias("constants"),
     )
@@ -87,22 +98,30 @@ def induce_wrappers(parsed: DataFrame, constant_share: float = 0.8) -> DataFrame
     return look_up(layouts, hosts, ["host"], ["layout_hash"])
 
 
-def _marked_as_content(layout: Layout) -> set[int]:
-    """The nodes in ``article`` and ``main`` elements."""
-    marked = set()
-    for node, (tag, parent) in enumerate(zip(layout.tags, layout.parents, strict=True)):
-        if tag in ("article", "main") or parent in marked:
-            marked.add(node)
-    return marked
+def _main_node(layout: Layout, main: int, n_pages: int, blocks: list[Block]) -> int | None:
+    """The node in the host's main slot, unless the page lacks it or its markup knows better. None without article."""
+    unsuspected = [block for block in blocks if block.evidence > -1]
+    marked = [block for block in unsuspected if block.node in layout.marked and not block.link]
+    is_proven = n_pages >= MIN_PAGES
+    if main >= 0 and layout.evidence(main) > -1 and (is_proven or main in layout.marked or not marked):
+        return main
+    if main >= 0 and is_proven and not layout.marked:
+        return main
+    # Seeming furniture with a headline, such as a form around the whole page, may still be the article.
+    headlines = [block for block in blocks if layout.tags[block.node] == "h1"]
+
+    def promise(block: Block) -> tuple:
+        return not block.constant, not block.link, len(block.text) * EVIDENCE_FACTOR**block.evidence
+
+    best = max(marked or unsuspected or headlines, key=promise, default=None)
+    return best and best.node
 
 
 def _article_node(layout: Layout, main: int) -> int:
-    """The ``article`` element around the main node, or else the container in which it is running text."""
-    ancestors = [main]
-    while ancestors[-1]:
-        ancestors.append(layout.parents[ancestors[-1]])
+    """The ``article`` or ``main`` element around the main node, or else the container in which it is running text."""
+    ancestors = layout.ancestors(main)
     for node in ancestors:
-        if layout.tags[node] == "article":
+        if layout.tags[node] in CONTENT_TAGS:
             return node
     for node in ancestors[:-1]:
         tag, label = layout.tags[node], layout.labels[node]
@@ -113,16 +132,31 @@ def _article_node(layout: Layout, main: int) -> int:
     return 0
 
 
+def _furniture(layout: Layout, main: int, blocks: list[Block]) -> set[int]:
+    """The nodes whose names speak against them more than their share of varying paragraphs speaks for them."""
+    chars, prose = [0] * len(layout.tags), [0] * len(layout.tags)
+    for block in blocks:
+        is_paragraph = layout.labels[block.node] in ("p", layout.labels[main])
+        chars[block.node] += len(block.text)
+        prose[block.node] += len(block.text) * (is_paragraph and not block.constant and not block.link)
+    chars, prose = (list(accumulate(counts, initial=0)) for counts in (chars, prose))
+    # The names above the main node say nothing about one part of the article against another.
+    doubts, found = dict.fromkeys(layout.ancestors(main), 0.0), set()
+    for node, (parent, end) in enumerate(zip(layout.parents, layout.ends, strict=True)):
+        if node not in doubts:
+            doubts[node] = doubts[parent] + (own := layout.suspicion(node))
+            if parent in found or (own and doubts[node] * (chars[end] - chars[node]) >= prose[end] - prose[node]):
+                found.add(node)
+    return found
+
+
 def article_text(layout_json: str, main: int, main_varies: bool, n_pages: int, blocks: list[dict]) -> str:
     """Apply a wrapper to one page. ``main`` is its node in the host's main slot, or -1 if it has none."""
     layout, blocks = read_layout(layout_json), [Block(**block) for block in blocks]
-    if not blocks:
+    if not blocks or (main := _main_node(layout, main, n_pages, blocks)) is None:
         return ""
-    marked = _marked_as_content(layout)
-    own = [block for block in blocks if block.node in marked and not block.link]
-    if main < 0 or (own and main not in marked and n_pages < MIN_PAGES):
-        main = max(own or blocks, key=lambda block: (not block.constant, not block.link, len(block.text))).node
-    top = _article_node(layout, main)
+    top, furniture = _article_node(layout, main), _furniture(layout, main, blocks)
+    blocks = [block for block in blocks if block.node not in furniture]
     inside = [block for block in blocks if top <= block.node < layout.ends[top] and (top or not block.link)]
 
     def is_prose(block: Block) -> bool:
@@ -136,8 +170,11 @@ def article_text(layout_json: str, main: int, main_varies: bool, n_pages: int, b
         return block.constant and (not is_prose(block) or (amid_content and n_pages >= MIN_PAGES))
 
     kept = [block for block in inside if not is_template(block)]
+    headlines = [block.node for block in blocks if layout.tags[block.node] == "h1" and not block.constant]
     if not any(layout.tags[block.node] == "h1" for block in inside):
-        kept[:0] = [b for b in blocks if b.node < top and layout.tags[b.node] == "h1" and not b.constant][-1:]
+        # The article then begins at the headline before it, and takes in a lead that stands between the two.
+        start = max((node for node in headlines if node < top), default=top)
+        kept[:0] = [b for b in blocks if b.node == start < top or (start < b.node < top and not (b.constant or b.link))]
     return "\n\n".join(block.text for block in kept)
 
 
@@ -148,7 +185,8 @@ def extract_articles(
 
     Null or empty HTML gives the empty text. A page that is alone on its host, or whose URL is null or names no host,
     has no constants and is judged by its markup and its own text. Copies of a page count once, so they do not turn
-    their article into template. Ties between layouts or slots go by their hashes, not by row order.
+    their article into template. Ties between layouts or slots go by their hashes, not by row order. A page
+    may have any length and depth.
     """
     parsed = parse_pages(pages, id_col, url_col, html_col)
     rows = look_up(parsed, induce_wrappers(parsed, constant_share), _LAYOUT, ["id"])

@@ -1,32 +1,22 @@
-"""The block structure of a page, and its alignment with another's by simple tree matching (Yang, 1991)."""
+"""Parse a page into its layout, which is the tree of its block elements, and the text blocks that fill it."""
 
 import json
 import re
 from collections import Counter
-from collections.abc import Iterator
 from contextlib import suppress
 from dataclasses import dataclass, field
-from functools import cache, lru_cache
 from html.parser import HTMLParser
 
-from xxhash import xxh64_intdigest
+from joulebook.llm.html_layouts import FURNITURE_TAGS, FURNITURE_WORDS, read_layout
 
 # Elements that make up running text. Neighbours of the same shape are one repeated node of the layout.
 FLOW_TAGS = frozenset(
     "p h1 h2 h3 h4 h5 h6 pre blockquote address ul ol li dl dt dd figure figcaption "
     "table caption thead tbody tfoot tr th td section".split()
 )
-# Elements that surround an article on any site, and the roles and the words in classes or ids that say the same.
-FURNITURE_TAGS = frozenset("nav aside footer form menu dialog".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter notice popup promo related "
-    "share sidebar social sponsor sponsored".split()
-)
 BLOCK_TAGS = FLOW_TAGS | FURNITURE_TAGS | set("div article main header hgroup center details summary fieldset".split())
 UNSHOWN_TAGS = frozenset("script style title template noscript svg iframe object button select textarea".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_TOPICAL_TAGS = frozenset("article main h1 h2 h3 h4 h5 h6".split())
 # The open elements that a start tag ends, and those beyond which it does not look for them.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -36,10 +26,6 @@ _IMPLIED_ENDS = {
     "th": ({"td", "th"}, {"tr", "table"}),
     "tr": ({"tr"}, {"table"}),
 }
-# Like a browser, the tree stops nesting at some depth. Text below it belongs to the deepest node.
-_MAX_DEPTH = 100
-# Lists of children too long for the quadratic table are matched by label and order.
-_MAX_TABLE_CELLS = 1 << 18
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 
@@ -48,25 +34,12 @@ _OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 class _Element:
     tag: str
     label: str
-    furniture: bool = False
     children: list["_Element"] = field(default_factory=list)
-    # Its own text blocks, as (place in the page, text, whether all of it is a link).
-    blocks: list[tuple[int, str, bool]] = field(default_factory=list)
-
-    def walk(self) -> Iterator["_Element"]:
-        yield self
-        for child in self.children:
-            yield from child.walk()
-
-    def chars(self) -> int:
-        return sum(len(text) for element in self.walk() for _, text, _ in element.blocks)
-
-
-def _is_furniture(tag: str, words: list[str]) -> bool:
-    """Headings, articles and inline elements are often named after their topic, so one word does not condemn them."""
-    if tag in BLOCK_TAGS and tag not in _TOPICAL_TAGS:
-        return tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
-    return bool(words) and FURNITURE_WORDS.issuperset(words)
+    has_text: bool = False
+    # Its place in the layout: first counted from its parent's, and in the end from the root.
+    node: int = 0
+    # A number that elements with the same layout below them share. None if it has nothing to show.
+    shape: int | None = None
 
 
 class _TreeBuilder(HTMLParser):
@@ -74,20 +47,22 @@ class _TreeBuilder(HTMLParser):
 
     def __init__(self):
         super().__init__()
-        self.root = _Element("body", "body")
-        self._path = [self.root]
+        self.elements = [_Element("body", "body", has_text=True)]
+        # The text blocks in page order, as (element, text, whether all of it is a link).
+        self.blocks: list[tuple[_Element, str, bool]] = []
+        self._path = self.elements.copy()
         # Every open element, as (tag, whether it hides its content, whether it is on the path).
         self._open: list[tuple[str, bool, bool]] = []
         self._n_open = Counter()
-        self._n_hiding = self._n_blocks = 0
+        self._n_hiding = 0
         self._text: list[str] = []
         self._only_links = True
 
     def end_block(self) -> None:
         if self._text:
             if text := " ".join("".join(self._text).split()):
-                self._path[-1].blocks.append((self._n_blocks, text, self._only_links))
-                self._n_blocks += 1
+                self.blocks.append((self._path[-1], text, self._only_links))
+                self._path[-1].has_text = True
             self._text, self._only_links = [], True
 
     def _end_implied(self, tag: str) -> None:
@@ -108,20 +83,18 @@ class _TreeBuilder(HTMLParser):
         given = dict(attrs)
         names = " ".join(given.get(name) or "" for name in ("class", "id", "role")) if given else ""
         words = [word.lower() for word in _WORD.findall(names)]
-        furniture = _is_furniture(tag, words)
         style = (given.get("style") or "").replace(" ", "")
         hides = tag in UNSHOWN_TAGS or "hidden" in given or "display:none" in style
-        on_path = False
-        if tag not in BLOCK_TAGS:
-            hides |= furniture and not (self._n_open["pre"] or self._n_open["code"])
-        elif not self._n_hiding:
+        on_path = tag in BLOCK_TAGS and not self._n_hiding
+        if on_path:
             self.end_block()
             self._end_implied(tag)
-            if on_path := len(self._path) < _MAX_DEPTH:
-                furniture |= tag == "header" and not (self._n_open["article"] or self._n_open["main"])
-                element = _Element(tag, " ".join([tag, *words]), furniture)
-                self._path[-1].children.append(element)
-                self._path.append(element)
+            self.elements.append(_Element(tag, " ".join([tag, *words])))
+            self._path[-1].children.append(self.elements[-1])
+            self._path.append(self.elements[-1])
+        elif words and not (self._n_open["pre"] or self._n_open["code"]):
+            # An inline element has no slot by which it could be judged later.
+            hides |= FURNITURE_WORDS.issuperset(words)
         self._open.append((tag, hides, on_path))
         self._n_open[tag] += 1
         self._n_hiding += hides
@@ -145,34 +118,31 @@ class _TreeBuilder(HTMLParser):
             self._only_links &= bool(self._n_open.get("a")) or data.isspace()
 
 
-def _wraps_article(element: _Element, page_chars: int) -> bool:
-    """Whether seeming furniture, such as a form around the whole page or an unclosed menu, holds the article."""
-    tags = {inner.tag for inner in element.walk()}
-    return "main" in tags or ({"h1", "p"} <= tags and 2 * element.chars() > page_chars)
-
-
-def _outline(element: _Element, page_chars: int) -> tuple[list, list[list]]:
-    """The shape of an element, as [label, *children], and the blocks of each of the shape's nodes in preorder."""
-    shape, blocks = [element.label], [list(element.blocks)]
-    for child in element.children:
-        if child.furniture and not _wraps_article(child, page_chars):
-            continue
-        child_shape, child_blocks = _outline(child, page_chars)
-        if not any(child_blocks):
-            continue
-        if child.tag in FLOW_TAGS and child_shape == shape[-1]:
-            for earlier, later in zip(blocks[-len(child_blocks) :], child_blocks, strict=True):
-                earlier += later
-        else:
-            shape.append(child_shape)
-            blocks += child_blocks
-    return shape, blocks
-
-
-def parse_page(html: str) -> tuple[str, list[tuple[int, str, bool]]]:
-    """A page's layout as JSON, and its text blocks in page order, as (node, text, whether all of it is a link).
-
-    Scripts, hidden elements and whatever the markup itself calls furniture are left out.
+def _lay_out(elements: list[_Element]) -> list[tuple[int | None, str]]:
+    """Give each element its ``node``, and list each node's parent and label. An article stays even if it is empty."""
+    shapes, sizes = {}, {}
+    for element in reversed(elements):
+        below, size = [], 1
+        for child in (child for child in element.children if child.shape is not None):
+            if not (child.tag in FLOW_TAGS and below[-1:] == [child.shape]):
+                below.append(child.shape)
+                size += sizes[child.shape]
+            child.node = size - sizes[child.shape]
+        if below or element.has_text or element.tag == "article":
+            element.shape = shapes.setdefault((element.label, *below), len(shapes))
+            sizes[element.shape] = size
+    nodes = {0: (None, elements[0].label)}
+    for element in elements:
+        for child in (child for child in element.children if child.shape is not None):
+            child.node += element.node
+            nodes[child.node] = element.node, child.label
+    return [nodes[node] for node in range(len(nodes))]
+
+
+def parse_page(html: str) -> tuple[str, list[tuple[int, str, bool, float]]]:
+    """A page's layout as JSON, and all its visible text blocks in page order.
+
+    A block is its node, its text, whether all of that is a link, and the markup's evidence that it is article.
     """
     builder = _TreeBuilder()
     # Older versions of the standard parser give up at a malformed declaration; the text before it is kept.
@@ -180,95 +150,6 @@ def parse_page(html: str) -> tuple[str, list[tuple[int, str, bool]]]:
         builder.feed(_OVERLONG_REFERENCE.sub("\ufffd", html))
         builder.close()
     builder.end_block()
-    shape, blocks = _outline(builder.root, builder.root.chars())
-    in_order = sorted((place, node, text, link) for node, own in enumerate(blocks) for place, text, link in own)
-    return json.dumps(shape, separators=(",", ":")), [block[1:] for block in in_order]
-
-
-class Layout:
-    """A layout's nodes, numbered in preorder, so that those below ``node`` run up to ``ends[node]``."""
-
-    def __init__(self, shape: list):
-        self.labels, self.tags, self.parents, self.children, self.ends = [], [], [], [], []
-        self._add(shape, None)
-
-    def _add(self, shape: list, parent: int | None) -> int:
-        node = len(self.labels)
-        self.labels.append(shape[0])
-        self.tags.append(shape[0].partition(" ")[0])
-        self.parents.append(parent)
-        self.children.append([])
-        self.ends.append(node)
-        self.children[node] += [self._add(child, node) for child in shape[1:]]
-        self.ends[node] = len(self.labels)
-        return node
-
-    def numbered(self, nodes: list[int]) -> dict[tuple[str, int], int]:
-        """Name nodes by their label and how many of the list's nodes before them have it too."""
-        seen, names = Counter(), {}
-        for node in nodes:
-            names[self.labels[node], seen[self.labels[node]]] = node
-            seen[self.labels[node]] += 1
-        return names
-
-
-@lru_cache(maxsize=64)
-def read_layout(layout: str) -> Layout:
-    """The tree of a layout from ``parse_page``."""
-    return Layout(json.loads(layout))
-
-
-def match_trees(page: Layout, seed: Layout) -> dict[int, int]:
-    """Pair as many nodes as possible, keeping parents with parents and siblings in order.
-
-    Paired nodes have the same tag. A pair counts double if classes and ids agree too, and they may differ only
-    between nodes that have children.
-    """
-
-    @cache
-    def match(a: int, b: int) -> tuple[int, list[tuple[int, int]]]:
-        rows, columns = page.children[a], seed.children[b]
-        alike = page.labels[a] == seed.labels[b]
-        if not alike and not (rows and columns and page.tags[a] == seed.tags[b]):
-            return 0, []
-        if len(rows) * len(columns) > _MAX_TABLE_CELLS:
-            partners = seed.numbered(columns)
-            pairs = [(node, partners[name]) for name, node in page.numbered(rows).items() if name in partners]
-            return 1 + alike + sum(match(*pair)[0] for pair in pairs), pairs
-        best = [[0] * (len(columns) + 1) for _ in range(len(rows) + 1)]
-        for i, row in enumerate(rows):
-            for j, column in enumerate(columns):
-                best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + match(row, column)[0])
-        pairs, i, j = [], len(rows), len(columns)
-        while best[i][j]:
-            if best[i][j] == best[i - 1][j]:
-                i -= 1
-            elif best[i][j] == best[i][j - 1]:
-                j -= 1
-            else:
-                i, j = i - 1, j - 1
-                pairs.append((rows[i], columns[j]))
-        return 1 + alike + best[-1][-1], pairs
-
-    matched = [(0, 0)]
-    for pair in matched:
-        matched += match(*pair)[1]
-    return dict(matched)
-
-
-def _slots(layout: Layout, known: dict[int, int], origin: str) -> list[int]:
-    slots = {0: 0} | known
-    for parent, children in enumerate(layout.children):
-        for name, node in layout.numbered([child for child in children if child not in known]).items():
-            slots[node] = xxh64_intdigest(f"{origin} {slots[parent]} {name}".encode()) >> 1
-    return [slots[node] for node in range(len(slots))]
-
-
-def align(layout: str, seed: str) -> list[int]:
-    """The slot of each node of a layout: a number that the corresponding nodes of a host's pages share.
-
-    A node that the ``seed`` layout lacks is named by its parent's slot and its label, so optional parts align too.
-    """
-    page, seed_tree = read_layout(layout), read_layout(seed)
-    seed_slots = _slots(seed_tree, {}, "seed")
-    return _slots(page, {node: seed_slots[other] for node, other in match_trees(page, seed_tree).items()}, "optional")
+    layout = json.dumps(_lay_out(builder.elements), separators=(",", ":"))
+    evidence = read_layout(layout).evidence
+    return layout, [(element.node, text, link, evidence(element.node)) for element, text, link in builder.blocks]

@@ -5,13 +5,15 @@ import json
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import pyarrow.parquet as pq
 import pytest
 
 from joulebook.llm import queries
-from joulebook.llm.html_extraction import extract_articles
-from joulebook.llm.html_trees import align, parse_page
+from joulebook.llm.html_extraction import Block, article_text, extract_articles
+from joulebook.llm.html_layouts import Layout, align, match_trees
+from joulebook.llm.html_trees import parse_page
 from joulebook.sources.tables import small_table
 from tests.llm.corpora import prose, with_clashes
 
@@ -25,22 +27,70 @@ def pages(spark, rows):
     [
         ("<p>a&amp;b &lt;i&gt;\n &#233;&nbsp; <b>bo</b>ld<br>x<p><b>open<p>end", ["a&b <i> é bold x", "open", "end"]),
         ("<title>t</title><script>x='</p><p>'</script><!-- <p>no --><style>p{}</style>text", ["text"]),
-        ("<div>one<ul><li>two<li>three</ul>four</div></p></div>five", ["one", "two", "three", "four", "five"]),
+        ("<main><div>one<ul><li>two<li>three</ul>four</div></p></div>five", ["one", "two", "three", "four", "five"]),
         ("<header>h</header><div class='cookieBar'>c</div><p hidden>x</p><p>a<span class=ad>b</span>", ["a"]),
         ("<form><main><header><h1>title</h1></header><p>body</p></main></form><form>search</form>", ["title", "body"]),
         ("<article class='post tag-social'><h2 id=related-work>a</h2><p><i class=share-price>b", ["a", "b"]),
         ("<div>" * 5000 + "deep" + "<i>" * 5000, ["deep"]),
+        ("<div>" * 5000 + "<nav>menu</nav><p>deep</p><form>search</form>", ["deep"]),
+        ("<form><h1>title</h1><p>body</p><footer>imprint</footer></form>", ["title", "body"]),
+        ("<nav>menu</nav><div class=ad>buy</div><article><h1></h1></article><footer>imprint</footer>", []),
         ("<p>a &#" + "9" * 5000 + "; b <![bad]>", ["a � b"]),
     ],
-    ids=["inline", "unshown", "unclosed", "furniture", "wrapped", "topical", "deep", "malformed"],
+    ids="inline unshown unclosed furniture wrapped topical deep buried form none malformed".split(),
 )
-def test_blocks_of_a_page(page, texts):
-    assert [text for _, text, _ in parse_page(page)[1]] == texts
+def test_the_article_of_a_lone_page(page, texts):
+    layout, blocks = parse_page(page)
+    found = article_text(layout, -1, True, 1, [Block(*block, constant=False)._asdict() for block in blocks])
+    assert found == "\n\n".join(texts)
+
+
+def test_parsing_keeps_every_visible_block_furniture_included():
+    _, blocks = parse_page("<div>one<ul><li>two<li>three</ul>four</div></p></div>five<nav>six")
+    assert [block[1] for block in blocks] == ["one", "two", "three", "four", "five", "six"]
+
+
+def flattened(shape: list, parent: int | None = None, nodes: list | None = None) -> list:
+    """The nodes of a tree that is written as [label, *children]."""
+    nodes = [] if nodes is None else nodes
+    own = len(nodes)
+    nodes.append((parent, shape[0]))
+    for child in shape[1:]:
+        flattened(child, own, nodes)
+    return nodes
+
+
+def test_tree_matching_is_worth_as_much_as_the_best_of_all_ordered_pairings():
+    chance = random.Random(1)
+
+    def tree(depth: int) -> list:
+        return [chance.choice(["div", "div wide", "p"]), *(tree(depth - 1) for _ in range(chance.randint(0, depth)))]
+
+    def best(a: list, b: list) -> int:
+        if a[0] != b[0] and not (a[0][:3] == b[0][:3] and a[1:] and b[1:]):
+            return 0
+        pairings = ((x, y) for n in range(len(a)) for x in combinations(a[1:], n) for y in combinations(b[1:], n))
+        return 1 + (a[0] == b[0]) + max(sum(map(best, *pairing)) for pairing in pairings)
+
+    for _ in range(150):
+        shapes = [["body", *(tree(2) for _ in range(chance.randint(0, 5)))] for _ in range(2)]
+        page, seed = (Layout(flattened(shape)) for shape in shapes)
+        pairs = match_trees(page, seed)
+        assert sum(1 + (page.labels[a] == seed.labels[b]) for a, b in pairs.items()) == best(*shapes)
+        assert all(pairs[page.parents[a]] == seed.parents[b] for a, b in pairs.items() if a)
+        assert [b for _, b in sorted(pairs.items())] == sorted(set(pairs.values()))
+
+
+def test_long_lists_of_children_are_paired_in_order():
+    page, seed = (Layout(flattened(["body", *[[a]] * 700, *[[b]] * 800])) for a, b in (("p", "div"), ("div", "p")))
+    partners = [b for _, b in sorted(match_trees(page, seed).items())]
+    assert len(partners) == 701
+    assert partners == sorted(partners)
 
 
 def test_matching_follows_shapes_past_an_inserted_sibling():
-    seed = json.dumps(["body", ["div", ["ul", ["li"]]], ["div", ["h1"], ["p"]]])
-    page = json.dumps(["body", ["div"], ["div", ["ul", ["li"]]], ["div wide", ["h1"], ["figure"], ["p"]]])
+    seed = json.dumps(flattened(["body", ["div", ["ul", ["li"]]], ["div", ["h1"], ["p"]]]))
+    page = json.dumps(flattened(["body", ["div"], ["div", ["ul", ["li"]]], ["div wide", ["h1"], ["figure"], ["p"]]]))
     slots, seed_slots = align(page, seed), align(seed, seed)
     assert [slot for slot in slots if slot in seed_slots] == seed_slots
     assert [place for place, slot in enumerate(slots) if slot not in seed_slots] == [1, 7]
@@ -70,11 +120,22 @@ def test_templates_are_learned_where_the_markup_names_nothing(spread_spark):
     )
     cells = "<table><tr><td>Home<td><h1>{title}</h1>{paragraphs}<td>{teaser}</table>"
     plain = "<nav>Home</nav><article><h1>{title}</h1>{paragraphs}</article>"
+    misnamed = {
+        "wrapper": "<div class='content has-sidebar'><article><h2>{title}</h2>{paragraphs}</article></div>",
+        "bare": "<div class='content has-sidebar'><h1>{title}</h1>{paragraphs}<div class=sidebar>{teaser}</div></div>",
+        "paper": "<article><h1>{title}</h1><p>%s</p><section id=related-work><p>%s</p></section></article>",
+        "lead": "<main><h1>{title}</h1><div class=lead>%s</div><div class=body>%s</div></main>",
+        "post": "<h1>{title}</h1><div class=lead>%s</div><div class=ad-slot>{teaser}</div><div class=body>%s</div>",
+        "talk": "<article><h1>{title}</h1>{paragraphs}<div id=comments-area>" + "<p>{teaser}</p>" * 40,
+    }
     story = [prose(chance, 50) for _ in range(3)]
     for n in range(8):
         extra = "<div>Breaking news</div>" * (n % 3 == 0)
         add(f"https://boxes.example/{n}", extra + boxes, f"Title {n}", *(prose(chance, 60) for _ in range(n % 3 + 1)))
         add(f"https://cells.example/{n}", cells, f"Title {n}", prose(chance, 80))
+        for host, template in misnamed.items():
+            parts = (prose(chance, 30), prose(chance, 60))[:: -1 if host == "paper" else 1]
+            add(f"https://{host}.example/{n}", template % parts if "%s" in template else template, f"Title {n}", *parts)
         add(f"https://copies.example/{n}", plain, "Same", *story)
         add(f"https://versions.example/{n}", plain, "Same", *story, f"Update {n}")
     add("HTTP://user@Boxes.example:80/short", boxes, "Brief", "Two words")
