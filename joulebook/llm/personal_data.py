@@ -18,8 +18,8 @@ from joulebook.operators.joins import broadcast_if_small, fits_broadcast, look_u
 from joulebook.sources.workspace import store
 
 DISCOVERED_KIND = "identifier"
-_CONTEXT_CHARS = 48
 _WORD = r"\p{L}++"
+_TWO_WORDS = r"^(?:\P{L}*+\p{L}*+){2}"
 # No single pattern makes an identifier as certain as a seed, so confidence fades with each step away from the seeds.
 _DAMPING = 0.9
 
@@ -74,9 +74,11 @@ class BootstrapSettings:
     Its words must stand by a candidate in ``min_specificity`` of their occurrences in the corpus, which rules out
     words like "the". It must hold ``min_support`` distinct known identifiers. And its confidence must reach
     ``min_confidence``: that of its known identifiers, averaged with a zero of ``unknown_weight`` for each other one.
+
+    A candidate is a match of one of the formats, or any other code of ``min_length`` characters or more, which leaves
+    out years and small amounts.
     """
 
-    rounds: int = 3
     min_length: int = 6
     min_specificity: float = 0.5
     min_support: int = 3
@@ -104,6 +106,10 @@ def format_spans(text: Column) -> Column:
     return _where_possible(text, F.concat(*map(of_kind, FORMATS)))
 
 
+def _is_seed(value: Column) -> Column:
+    return F.size(format_spans(value)) > 0
+
+
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
@@ -119,7 +125,8 @@ def _patterns(match: Column) -> Column:
         last, second_last = (F.try_element_at(words["before"], F.lit(place)) for place in (-1, -2))
         return F.array(_phrase(last), _phrase(second_last, last), _phrase(*(F.get(words["after"], n) for n in (0, 1))))
 
-    before, after = F.right(match["before"], F.lit(_CONTEXT_CHARS)), F.left(match["after"], F.lit(_CONTEXT_CHARS))
+    before = F.reverse(F.regexp_extract(F.reverse(match["before"]), _TWO_WORDS, 0))
+    after = F.regexp_extract(match["after"], _TWO_WORDS, 0)
     return let(F.struct(_words(before).alias("before"), _words(after).alias("after")), phrases)
 
 
@@ -130,7 +137,10 @@ def _mentions(texts: DataFrame, settings: BootstrapSettings) -> DataFrame:
         place = (match[name].alias(name) for name in ("value", "start", "end"))
         return F.struct(*place, _patterns(match).alias("phrases"))
 
-    found = F.filter(matches(texts.text, _CANDIDATE), lambda match: F.length(match["value"]) >= settings.min_length)
+    def is_candidate(match: Column) -> Column:
+        return (F.length(match["value"]) >= settings.min_length) | _is_seed(match["value"])
+
+    found = F.filter(matches(texts.text, _CANDIDATE), is_candidate)
     return store(texts.select("key", F.inline(_where_possible(texts.text, F.transform(found, describe)))), "mentions")
 
 
@@ -157,13 +167,14 @@ def _pattern_graph(texts: DataFrame, mentions: DataFrame, settings: BootstrapSet
 
 
 def bootstrap(graph: DataFrame, seeds: DataFrame, settings: BootstrapSettings = BootstrapSettings()) -> DataFrame:
-    """Spread confidence from the seed values over a pattern graph. Returns each known ``value`` and ``confidence``."""
+    """Spread confidence from the seed values over a pattern graph, until a round discovers nothing more.
+
+    Returns each known ``value`` and its ``confidence``.
+    """
     known = seeds = store(seeds.select("value", F.lit(1.0).alias("confidence")).distinct(), "seeds")
-    n_known = 0
-    for _ in range(settings.rounds):
-        n_before, n_known = n_known, known.count()
-        if n_known == n_before:
-            break
+    n_before = 0
+    while (n_known := known.count()) > n_before:
+        n_before = n_known
         support, unknown = F.count("confidence"), F.count_if(F.isnull("confidence"))
         trust = F.try_divide(F.sum("confidence"), support + unknown * settings.unknown_weight)
         patterns = look_up(graph, known, ["value"], ["phrase"]).groupBy("side", "phrase")
@@ -184,12 +195,13 @@ def find_personal_data(
     Spans are sorted by start, ties by the order of ``FORMATS``, and may overlap. A discovered value is marked as an
     ``identifier`` wherever it occurs, whatever the context. A null or empty text has no spans and is redacted to
     the empty text. Patterns are scored on distinct values, so repeated rows add no support; ids may be null.
+    Time and memory grow about in proportion to a text's length, however many spans it has.
     """
     key = row_key(id_col, text_col)
     texts = docs.select(key.alias("key"), text_of(text_col).alias("text"))
     mentions = _mentions(texts, settings)
     graph = _pattern_graph(texts, mentions, settings)
-    is_seed = F.size(format_spans(F.col("value"))) > 0
+    is_seed = _is_seed(F.col("value"))
     discovered = bootstrap(graph, graph.where(is_seed), settings).where(~is_seed)
     places = look_up(mentions.drop("phrases"), discovered, ["value"], ["key"]).where("confidence IS NOT NULL")
     places = places.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("places"))

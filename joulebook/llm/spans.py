@@ -9,6 +9,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark finds a position by reading a text from its start, so long texts are cut into blocks of 256 code points.
+_BLOCK_BITS = 8
+
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Compute ``value`` once. Inside the lambda of an array function, Spark would compute it for each element."""
@@ -54,16 +57,19 @@ def replace_spans(text: Column, spans: Column, marker: Callable[[Column], Column
     """Replace spans that are sorted by ``start``. Overlapping ones become the marker of the first."""
 
     def rebuild(parts: Column) -> Column:
-        characters, covered = parts["characters"], parts["covered"]
+        blocks, covered = parts["blocks"], parts["covered"]
 
         def stretch(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
+            first, last = (F.shiftright(place, _BLOCK_BITS) for place in (start, end))
+            around = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+            return F.substring(around, start - F.shiftleft(first, _BLOCK_BITS) + 1, end - start)
 
         def up_to(span: Column, place: Column) -> Column:
             start = _before(covered, place)
             return F.when(span["start"] >= start, F.concat(stretch(start, span["start"]), marker(span)))
 
-        return F.concat(F.array_join(F.transform(spans, up_to), ""), stretch(F.array_max(covered), F.size(characters)))
+        return F.concat(F.array_join(F.transform(spans, up_to), ""), stretch(F.array_max(covered), F.length(text)))
 
-    parts = F.struct(F.split(text, "").alias("characters"), _running(spans["end"], F.greatest).alias("covered"))
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{1 << _BLOCK_BITS}}}"), 0)
+    parts = F.struct(blocks.alias("blocks"), _running(spans["end"], F.greatest).alias("covered"))
     return F.when(F.size(spans) > 0, let(parts, rebuild)).otherwise(text)

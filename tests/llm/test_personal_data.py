@@ -5,8 +5,11 @@ import re
 from collections import Counter
 from hashlib import sha256
 
+import pytest
+
 from joulebook.llm import queries
-from joulebook.llm.personal_data import find_personal_data
+from joulebook.llm.personal_data import bootstrap, find_personal_data
+from joulebook.sources.tables import small_table
 from tests.llm.corpora import documents, odd_rows, prose, runs_python, write_documents
 
 
@@ -68,6 +71,11 @@ def test_patterns_lead_from_seeds_to_new_formats_and_on_to_new_patterns(spread_s
         add("Pager: {} now.", f"(555) 010-88{n:02}", "[IDENTIFIER]")
         add("Order number {} shipped.", f"77001{n}")
     add("Pager: {} now.", "PG-55017", "[IDENTIFIER]")
+    # Seeds of five characters teach a pattern too, and its word counts in full however long it is.
+    for letter in "abc":
+        add("X" + "y" * 60 + " {}.", f"{letter}@b.c", "[EMAIL]")
+    add("X" + "y" * 60 + " {}.", "handle_17", "[IDENTIFIER]")
+    add("Z" + "y" * 60 + " {}.", "handle_18")
     add("Quoting {} anywhere.", "PG-55017", "[IDENTIFIER]")
     add("The {}.", "ISO-9001")
     add("Ring me on {} today.", "Monday")
@@ -81,5 +89,26 @@ def test_patterns_lead_from_seeds_to_new_formats_and_on_to_new_patterns(spread_s
     assert {row.places for row in found} == {"mine"}
 
 
+def test_confidence_equals_a_plain_iteration_to_the_end(spark):
+    # Each pattern holds four values of the step before and four new ones, so every round reaches one step further.
+    patterns = {step: {f"v{n}" for n in range(4 * step, 4 * step + 8)} for step in range(5)}
+    patterns |= {10 * copy + step: values for copy in (1, 2) for step, values in patterns.items()}
+    patterns[99] = {"v0", "v1", "v2", *(f"noise{n}" for n in range(20))}
+    seeds = dict.fromkeys(["v0", "v1", "v2", "v3"], 1.0)
+    known, n_before = seeds, 0
+    while len(known) > n_before:
+        doubts, n_before = {}, len(known)
+        for values in patterns.values():
+            held = [known[value] for value in values & known.keys()]
+            if len(held) >= 3 and (trust := sum(held) / (len(held) + 0.2 * (len(values) - len(held)))) >= 0.7:
+                doubts |= {value: doubts.get(value, 1) * (1 - 0.9 * trust) for value in values}
+        known = {value: 1 - doubt for value, doubt in doubts.items()} | seeds
+
+    links = ((0, phrase, value) for phrase, values in patterns.items() for value in values)
+    graph = small_table(spark, links, "side int, phrase long, value string")
+    assert dict(bootstrap(graph, graph.where(graph.value.isin(*seeds))).collect()) == pytest.approx(known)
+    assert known.keys() == {f"v{n}" for n in range(24)}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert find_personal_data(documents(spark, [])).collect() == []
