@@ -5,7 +5,8 @@ softmax layer turns that into the probabilities of bad and good.
 """
 
 import io
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from zlib import crc32
@@ -20,11 +21,11 @@ from joulebook.operators.sampling import sample_exactly
 from joulebook.sources.workspace import store
 from joulebook.workers import per_row, ship_package
 
+WORD_NGRAMS = (1, 2)
 CHARACTER_NGRAMS = (3, 4, 5)
 # Stands for a word that repeats the one before it, so that stuttering is recognised in words never seen in training.
 DITTO = b"(ditto)"
 _MIX = np.uint32(0x9E3779B1)
-_WORDS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -48,20 +49,28 @@ class ClassifierSettings:
     seed: int = 0
 
 
-def hashed_features(text: str, hash_bits: int) -> Iterator[np.ndarray]:
-    """The rows of the embedding table that a text uses, once per use, in arrays of bounded size."""
-    words = text.encode().split()
-    for start in range(0, len(words), _WORDS_AT_ONCE):
-        block = words[start : start + _WORDS_AT_ONCE]
-        block[1:] = [DITTO if word == previous else word for previous, word in pairwise(block)]
-        singles = np.fromiter(map(crc32, block), np.uint32, len(block))
-        hashes = [singles, singles[:-1] * _MIX + singles[1:]]
-        grams = characters = np.frombuffer(b" ".join([b"", *block, b""]).decode().encode("utf-32-le"), "<u4")
-        for size in range(2, max(CHARACTER_NGRAMS) + 1):
-            grams = grams[:-1] * _MIX + characters[size - 1 :]
-            if size in CHARACTER_NGRAMS:
-                hashes.append(grams)
-        yield (np.concatenate(hashes) * _MIX) >> (32 - hash_bits)
+def _ngrams(earlier: np.ndarray, symbols: np.ndarray, sizes: Sequence[int]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Hashes of the n-grams that end in ``symbols``, and the symbols with which later n-grams may begin."""
+    grams = window = np.concatenate([earlier, symbols])
+    hashes = [symbols] if 1 in sizes else []
+    for size in range(2, max(sizes) + 1):
+        grams = grams[:-1] * _MIX + window[size - 1 :]
+        if size in sizes:
+            hashes.append(grams[-len(symbols) :])
+    return hashes, window[1 - max(sizes) :]
+
+
+def hashed_features(text: str, hash_bits: int, block_bytes: int = 1 << 18) -> Iterator[np.ndarray]:
+    """The rows of the embedding table that a text uses, once per use, in an array for each block of whole words."""
+    last_word, last_hashes, last_characters = None, np.empty(0, np.uint32), np.array([ord(" ")], np.uint32)
+    for stretch in re.finditer(rb"(?s)\S.{0,%d}\S*" % block_bytes, text.encode()):
+        words = stretch[0].split()
+        block = [DITTO if word == previous else word for previous, word in pairwise([last_word, *words])]
+        last_word, singles = words[-1], np.fromiter(map(crc32, block), np.uint32, len(block))
+        characters = np.frombuffer(b" ".join([*block, b""]).decode().encode("utf-32-le"), "<u4")
+        of_words, last_hashes = _ngrams(last_hashes, singles, WORD_NGRAMS)
+        of_characters, last_characters = _ngrams(last_characters, characters, CHARACTER_NGRAMS)
+        yield (np.concatenate(of_words + of_characters) * _MIX) >> (32 - hash_bits)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

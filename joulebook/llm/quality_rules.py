@@ -149,6 +149,7 @@ def judge_by_rules(
     A text fails the base rules if it is too short, as null and empty ones are, or too repetitive. Any other is kept
     unless its score exceeds a threshold calibrated on all labelled rows (1 good, 0 bad); a tie is kept. Without two
     good rows and a bad one, the base rules alone decide. Repeated rows are judged alike, and a null id has no label.
+    The statistics cover the whole of a text, however long.
     """
     too_repetitive = 100 * F.col("n_repeat_words") > settings.max_repeat_percent * F.col("n_words")
     rows = store(rule_statistics(docs, id_col, text_col).toDF("id", *STATISTICS), "rule-statistics")

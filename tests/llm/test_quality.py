@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from functools import reduce
 from zlib import crc32
 
 import numpy as np
@@ -10,8 +11,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from joulebook.llm import queries
-from joulebook.llm.isolation_forest import IsolationForest, average_path, grow_tree
-from joulebook.llm.quality_classifier import ClassifierSettings, QualityModel, score_quality, train_classifier
+from joulebook.llm.isolation_forest import IsolationForest, average_path, grow_tree, path_lengths
+from joulebook.llm.quality_classifier import (
+    ClassifierSettings,
+    QualityModel,
+    hashed_features,
+    score_quality,
+    train_classifier,
+)
 from joulebook.llm.quality_rules import best_threshold, judge_by_rules, text_statistics
 from tests.llm.corpora import documents, labelled_corpus, labels_of, odd_rows, write_documents
 
@@ -92,3 +99,59 @@ def test_empty_tables_give_no_rows_and_an_undecided_model(spark):
     model = train_classifier(nothing, no_labels)
     assert score_quality(nothing, model).collect() == []
     assert score_quality(documents(spark, [(1, "any text")]), model).first().score == 0.5
+
+
+def plain_features(text: str, hash_bits: int) -> list[int]:
+    words = text.encode().split()
+    words = [b"(ditto)" if place and word == words[place - 1] else word for place, word in enumerate(words)]
+    characters = [*map(ord, b" ".join([b"", *words, b""]).decode())] if words else []
+    grams = [
+        symbols[start : start + size]
+        for symbols, sizes in (([*map(crc32, words)], (1, 2)), (characters, (3, 4, 5)))
+        for size in sizes
+        for start in range(len(symbols) - size + 1)
+    ]
+    return [reduce(lambda so_far, n: (so_far + n) * 0x9E3779B1, gram, 0) % 2**32 >> 32 - hash_bits for gram in grams]
+
+
+@given(st.text("ab é😀\n", max_size=60), st.sampled_from([0, 3, 1000]))
+def test_features_equal_a_plain_listing_whatever_the_block_size(text, block_bytes):
+    found = [row for block in hashed_features(text, 18, block_bytes) for row in block.tolist()]
+    assert sorted(found) == sorted(plain_features(text, 18))
+
+
+def test_a_step_follows_the_numerical_gradient_of_the_plain_score(spark):
+    chance, text = np.random.default_rng(0), "one two two three"
+    start = [chance.normal(size=shape) for shape in ((32, 3), (3, 2), 2)]
+
+    def plain_score(embeddings, output, bias) -> float:
+        odds = np.exp(embeddings[plain_features(text, 5)].mean(axis=0) @ output + bias)
+        return odds[1] / odds.sum()
+
+    assert score_quality(documents(spark, [(1, text)]), QualityModel(*start)).first().score == pytest.approx(
+        plain_score(*start)
+    )
+    model = QualityModel(*(values.copy() for values in start))
+    model.descend(text, 1, output_rate=1, embedding_rate=1)
+    for which, after in enumerate(vars(model).values()):
+        slopes = np.zeros(after.shape)
+        for place in np.ndindex(after.shape):
+            nudged = [values.copy() for values in start]
+            nudged[which][place] += 1e-7
+            slopes[place] = np.log(plain_score(*nudged) / plain_score(*start)) / 1e-7
+        step = after - start[which]
+        assert step / np.linalg.norm(step) == pytest.approx(slopes / np.linalg.norm(slopes), abs=1e-4)
+
+
+def test_path_lengths_equal_a_walk_down_the_tree():
+    chance = np.random.default_rng(1)
+    tree, points = grow_tree(chance.normal(size=(64, 3)), 5, (1,)), chance.normal(0, 2, size=(200, 3))
+
+    def walk(point: np.ndarray, node: int = 0) -> float:
+        feature, low, high, cut, rest = tree[node]
+        if feature < 0:
+            return rest
+        value = point[int(feature)]
+        return 1 + (high - low) / (max(high, value) - min(low, value)) * walk(point, 2 * node + 1 + (value > cut))
+
+    assert path_lengths(tree, points) == pytest.approx([walk(point) for point in points])
