@@ -23,10 +23,10 @@ def bytes_of(name: str) -> Column:
 
 
 def row_key(id_col: str, text_col: str) -> Column:
-    """A join key that is never null, and tells different texts apart where ids are null or repeated."""
+    """A join key that is never null. Its 128-bit digest tells different texts apart where ids are null or repeated."""
     # Nullable like a key read back from Parquet. A cast between the two would cost the partitioning of their join.
-    checksum = F.when(F.isnotnull(text_col), F.hash(bytes_of(text_col)))
-    return F.struct(F.col(id_col).alias("id"), checksum.alias("checksum"))
+    low, high = (F.when(F.isnotnull(text_col), F.xxhash64(F.lit(seed), bytes_of(text_col))) for seed in (0, 1))
+    return F.struct(F.col(id_col).alias("id"), low.alias("low"), high.alias("high"))
 
 
 def wrap(rows: DataFrame, without: str | None = None, **working: Column) -> DataFrame:

@@ -28,7 +28,7 @@ def drop_common_lines(
     Adds ``kept_text`` (the other lines, unchanged and in order), ``n_lines`` and ``n_dropped``. A null or empty
     text is one empty line. Rows with the same id count as one document, as do all rows with a null id; each is
     still cleaned by its own lines. Only hashes and positions of lines are shuffled to count them, and
-    each text once to be cleaned.
+    each text once to be cleaned, whatever its length.
     """
     key, lines = row_key(id_col, text_col), F.split(text_of(text_col), "\n")
     normalised = docs.select(key.alias("key"), lines.alias("lines")).select(

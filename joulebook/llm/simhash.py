@@ -126,7 +126,8 @@ def near_duplicate_groups(
 
     Returns for each row its id, its ``fingerprint`` and ``component_id``, the smallest id in its group. Texts
     without words, null included, have fingerprint 0 and link like any other. A null id names a group only if the
-    group has no other. Copies are merged before the comparison, so their number does not add to it.
+    group has no other. Copies are merged before the comparison, so their number does not add to it. A text of any
+    length is fingerprinted whole.
     """
     prints, rooted, firsts = _classes(docs, shingle_words, radius, tile_size, id_col, text_col)
     named = salted_look_up(rooted.drop("first"), firsts, ["root"], ["fingerprint"])
@@ -142,8 +143,11 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Keep one whole row of each of the ``near_duplicate_groups``: that with the smallest id, once if it repeats."""
+    """Keep one whole row of each of the ``near_duplicate_groups``: that with the smallest id, once if it repeats.
+
+    Ties go by a digest of the text, and then by the other columns, compared as text.
+    """
     *_, firsts = _classes(docs, shingle_words, radius, tile_size, id_col, text_col)
     keys = firsts.select(F.col("first").alias("key")).hint("merge")
     kept = wrap(docs, key=row_key(id_col, text_col)).join(keys, "key", "left_semi")
-    return unwrap(first_per_key(kept, ["key"], ["key"]))
+    return unwrap(first_per_key(kept, ["key"], [F.col("row").dropFields(text_col).cast("string")]))

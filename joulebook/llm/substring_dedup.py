@@ -207,6 +207,7 @@ def remove_repeats(
     Returns each row's id, ``n_bytes``, ``n_removed``, the maximal removed ``spans`` and ``kept_bytes``, which may
     hold parts of UTF-8 characters. All occurrences go, overlapping ones too, so there are no ties; windows never
     cross documents. Null is the empty text. Every row is a document, whatever its id: a repeated row is a copy.
+    A very long text is searched whole, as many short passages.
     """
     texts = docs.select(row_key(id_col, text_col).alias("owner"), bytes_of(text_col).alias("data"))
     spans = _gathered(_repeated_spans(texts, max(settings.width // 3, WORD_BYTES), settings))

@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import duckdb
@@ -37,5 +38,27 @@ def test_lines_are_counted_by_document_and_compared_in_ascii_only(spread_spark):
     assert {row[name] for row in rows for name in CLASHING_NAMES} == {"mine"}
 
 
+def test_random_texts_equal_a_plain_count(spark):
+    chance = random.Random(2)
+    lines = ["".join(chance.choices("aAbÉé \t\r", k=chance.randint(0, 4))) for _ in range(150)]
+    rows = [(chance.choice([None, *range(80)]), "\n".join(chance.choices(lines, k=n % 7))) for n in range(120)]
+
+    def key(line: str) -> bytes:
+        return line.encode().strip().lower()
+
+    holders = Counter(line for _, line in {(doc_id, key(line)) for doc_id, text in rows for line in text.split("\n")})
+    kept = ([line for line in text.split("\n") if not key(line) or holders[key(line)] < 10] for _, text in rows)
+    found = drop_common_lines(documents(spark, rows)).collect()
+    assert Counter((*row[:2], row.kept_text) for row in found) == Counter(
+        (*row, "\n".join(own)) for row, own in zip(rows, kept, strict=True)
+    )
+
+
+def test_very_many_rows_without_ids_are_not_mixed_up(spark):
+    text = "if(id % 2 = 0, concat('menu\\n', id), concat(id, '\\nmenu')) AS text"
+    docs = spark.range(400_000).selectExpr("id AS number", "if(id < 10, id, NULL) AS doc_id", text)
+    assert drop_common_lines(docs).where("kept_text = string(number)").count() == 400_000
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_common_lines(documents(spark, [])).collect() == []

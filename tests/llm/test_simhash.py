@@ -88,3 +88,9 @@ def test_one_whole_row_of_each_group_stays(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_rows_that_tie_in_id_and_text_go_by_their_other_columns(spark):
+    rows = [(1, "the same words in both", source) for source in ("web", "books", "news")]
+    docs = small_table(spark, rows, "doc_id long, text string, source string")
+    assert [row.source for row in simhash.drop_near_duplicates(docs).collect()] == ["books"]
