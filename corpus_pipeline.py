@@ -2,6 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data set folder. All but the last return the
 columns of the documents that they were given, extra ones included, and an empty table passes through them all.
+Texts of any length are processed whole, and ids may be null or repeated.
 """
 
 from collections.abc import Callable
@@ -13,7 +14,7 @@ from joulebook.llm import line_dedup, packing, personal_data, queries, simhash
 from joulebook.llm.frames import spread
 from joulebook.llm.vocabularies import tokenizer_path
 from joulebook.sources.tables import table_path
-from joulebook.sources.workspace import store
+from joulebook.sources.workspace import Scratch
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
@@ -34,27 +35,39 @@ def _rewritten(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], outp
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the quality classifier on the labelled documents and drop those it rejects. Null scores as empty."""
+    """Train the quality classifier on the labelled documents and drop those it rejects.
+
+    Null scores as empty, a score at the threshold stays, and repeated rows stay or go together.
+    """
     return _restored(queries.classified(_set_aside(docs), sf_dir).where("predicted = 1"), docs)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that ten documents or more share. Every row stays, even one that is left empty."""
+    """Remove lines that ten documents or more share. Every row stays, even one that is left empty.
+
+    Rows with the same id count as one document, and a null text stays null.
+    """
     return _rewritten(docs, line_dedup.drop_common_lines, "kept_text")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group, once. All texts without words are one group."""
+    """Keep the document with the smallest id of each SimHash group. All texts without words are one group.
+
+    Of repeated rows one stays. Rows that tie in the id go by a digest of the text and then by their other columns.
+    """
     return simhash.drop_near_duplicates(spread(docs, "doc_id"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers such as [EMAIL]. Every row stays."""
+    """Replace personal data by markers such as [EMAIL]. Every row stays, repeated ones too; null stays null."""
     return _rewritten(docs, personal_data.find_personal_data, "redacted_text")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2,048 tokens, giving a row per piece with its ids. Null packs as empty."""
+    """Pack every row into sequences of 2,048 tokens, giving a row per piece with its ids.
+
+    Null packs as empty, and a repeated row is packed as often as it occurs.
+    """
     pieces = packing.pack_sequences(spread(docs, "doc_id"), tokenizer_path(queries.WORD_TOKENIZER))
     return pieces.select(*queries.piece_columns(), "token_ids")
 
@@ -69,8 +82,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run the stages on the table ``documents``. Each result is written as Parquet and read again by the next."""
-    docs = spark.read.parquet(table_path(sf_dir, "documents"))
+    """Run the stages on the table ``documents``. Each result is written as Parquet and read again by the next.
+
+    A result is removed once the next is stored, so a finished run leaves no copy of the texts from before redaction.
+    """
+    docs, previous = spark.read.parquet(table_path(sf_dir, "documents")), Scratch(spark)
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        output = Scratch(spark)
+        with Scratch(spark):
+            docs = output.store(stage(spark, docs, sf_dir), name)
+        previous.release()
+        previous = output
     return docs
