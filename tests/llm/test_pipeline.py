@@ -1,14 +1,18 @@
 """The corpus pipeline from end to end. The documents and the address in them are made up for the test."""
 
 import random
+from collections import Counter
+from functools import partial
+from pathlib import Path
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from joulebook.llm.queries import WORD_TOKENIZER
 from joulebook.llm.vocabularies import ID_TYPE, tokenizer_path
-from joulebook.sources.workspace import store
+from joulebook.sources.workspace import shared_folder
 from tests.llm.corpora import labelled_corpus, odd_rows, prose, write_documents
 
 
@@ -17,18 +21,21 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
     story, letter = prose(chance, 400), prose(chance, 80)
     planted = [(1000 + n, f"Subscribe to the letter\n{prose(chance, 90)}") for n in range(10)]
     planted += [(2000, story), (2001, f"{story}\nSubscribe to the letter"), (3000, f"{letter} kim@mail.example")]
-    written = {}
+    given, shared = {}, Path(shared_folder(spark))
+    tables_before = set(shared.rglob("_SUCCESS"))
 
-    def remember(rows, name):
-        written[name] = store(rows, name)
-        return written[name]
+    def watched(name, stage, session, docs, folder):
+        given[name] = docs.dtypes, docs.collect()
+        return stage(session, docs, folder)
 
-    monkeypatch.setattr(corpus_pipeline, "store", remember)
+    stages = [(name, partial(watched, name, stage)) for name, stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
     pieces = corpus_pipeline.run(spark, write_documents(tmp_path, corpus + planted + odd_rows(10_000))).collect()
+    assert [table.parent.name[:7] for table in set(shared.rglob("_SUCCESS")) - tables_before] == ["packing"]
 
     original = spark.read.parquet(f"{tmp_path}/documents.parquet")
-    assert all(written[name].dtypes == original.dtypes for name, _ in corpus_pipeline.STAGES[:-1])
-    rows = written["pii"].collect()
+    assert all(dtypes == original.dtypes for dtypes, _ in given.values())
+    _, rows = given["packing"]
     assert all(row.score == row.spans == "mine" and (row.text is None or row.n_chars == len(row.text)) for row in rows)
     texts = {row.doc_id: row.text for row in rows if row.doc_id is not None and row.doc_id >= 0}
     wanted = {doc_id: text for doc_id, text, good in corpus if good} | {2000: story, 3000: f"{letter} [EMAIL]"}
@@ -41,5 +48,44 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
         assert np.frombuffer(ids, ID_TYPE).tolist() == [*library.encode(text, add_special_tokens=False).ids, 1]
 
 
+@pytest.fixture(scope="module")
+def awkward(spark, tmp_path_factory):
+    """A function that runs one stage on a small corpus with odd rows, and those odd rows."""
+    odd = odd_rows(10_000)
+    folder = write_documents(tmp_path_factory.mktemp("awkward-corpus"), labelled_corpus(100) + odd)
+
+    def run_stage(name: str) -> list:
+        result = dict(corpus_pipeline.STAGES)[name](spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+        return result.where("doc_id IS NULL OR doc_id < 0").collect()
+
+    return run_stage, odd
+
+
+@pytest.mark.parametrize("name", ["line_dedup", "pii"])
+def test_a_rewriting_stage_passes_odd_rows_on_unchanged(awkward, name):
+    run_stage, odd = awkward
+    assert Counter(row[:2] for row in run_stage(name)) == Counter(odd)
+
+
+def test_the_classifier_stage_keeps_prose_whatever_its_id_or_length(awkward):
+    run_stage, odd = awkward
+    kept = Counter(row[:2] for row in run_stage("quality_classifier"))
+    assert Counter(row for row in odd if len(row[1] or "") > 100) <= kept <= Counter(odd)
+
+
+def test_the_near_duplicate_stage_keeps_one_of_repeated_rows_and_one_text_without_words(awkward):
+    run_stage, odd = awkward
+    wanted = {row for row in odd if row[0] == -3 or (row[1] or "").split()}
+    assert Counter(row[:2] for row in run_stage("simhash_near_dedup")) == Counter(wanted)
+
+
+def test_the_packing_stage_packs_every_odd_row_whole(awkward):
+    run_stage, odd = awkward
+    pieces = run_stage("packing")
+    openings = [piece for piece in pieces if piece.start == 0]
+    assert Counter(piece.doc_id for piece in openings) == Counter(doc_id for doc_id, _ in odd)
+    assert sum(piece.length for piece in pieces) == sum(piece.doc_tokens for piece in openings)
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_documents(tmp_path, [])).collect() == []
