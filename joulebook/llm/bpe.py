@@ -11,7 +11,6 @@ import re
 import sys
 from collections.abc import Iterator
 from functools import cache, cached_property, lru_cache
-from itertools import batched
 from struct import pack
 
 import ahocorasick
@@ -23,12 +22,12 @@ from tokenizers import Regex, normalizers
 
 from joulebook.llm.frames import text_of, unwrap, wrap
 from joulebook.llm.vocabularies import ID_BYTES, ID_TYPE, WordCache, byte_alphabet, read_tokenizer
-from joulebook.workers import flat_bytes, per_row, ship_package
+from joulebook.workers import flat_bytes, in_slices, per_row, ship_package
 
 # Pieces, which are encoded apart: contractions, then runs of letters, numbers, other marks or white space.
 PIECES = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
-_TEXTS_AT_ONCE = 768
-_CACHED_WORDS = 640_000
+_TEXT_BYTES_AT_ONCE = 3 << 20
+_CACHED_BYTES = 96 << 20
 _CACHED_PAIRS = 1 << 18
 
 
@@ -94,7 +93,7 @@ class BytePairCodec:
             if left in self._origins and right in self._origins and self.compatible(left, right):
                 self._origins[ids["".join(parts)]] = (rank, left, right)
                 self._ranks[left, right] = rank
-        self._words = WordCache(self._encode_word, _CACHED_WORDS)
+        self._words = WordCache(self._encode_word, _CACHED_BYTES)
 
     def compatible(self, left: int, right: int) -> bool:
         """Undo the two tokens' merges, last first, and see whether one across their border would have come sooner."""
@@ -161,8 +160,7 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text. The spelling of a special token becomes that token; none is added."""
-        for start in range(0, len(texts), _TEXTS_AT_ONCE):
-            yield from self._words.ids_of_texts(*_split_words(texts.slice(start, _TEXTS_AT_ONCE)))
+        return self._words.ids_of_texts(*_split_words(texts))
 
     def decode(self, ids: bytes) -> str:
         """The text of ids, special tokens included. Unknown ids are skipped and broken characters replaced."""
@@ -187,7 +185,8 @@ def encode(docs: DataFrame, tokenizer_path: str, text_col: str = "text", round_t
     @F.arrow_udf("ids binary, text string")
     def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for ids in batched(codec.value.encode(texts), _TEXTS_AT_ONCE):
+            for rows in in_slices(pa.record_batch({"text": texts}), _TEXT_BYTES_AT_ONCE):
+                ids = list(codec.value.encode(rows["text"]))
                 decoded = pa.array([codec.value.decode(own) if round_trip else None for own in ids], pa.string())
                 yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], ["ids", "text"])
 

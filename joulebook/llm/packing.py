@@ -21,11 +21,11 @@ from pyspark.sql.types import StructField, StructType
 from joulebook.llm.frames import text_of
 from joulebook.llm.vocabularies import ID_BYTES, read_tokenizer
 from joulebook.llm.word_encoder import TextEncoder
-from joulebook.workers import Batches, per_partition
+from joulebook.workers import Batches, in_slices, per_partition
 
 _PIECE_COLUMNS = "start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
 _SEQUENCES_PER_PARTITION = 1 << 32
-_TEXTS_AT_ONCE = 2048
+_TEXT_BYTES_AT_ONCE = 2 << 20
 _PIECES_PER_BATCH = 1024
 
 
@@ -168,18 +168,17 @@ def pack_sequences(
     schema = StructType([StructField(id_col, texts.schema["id"].dataType), *StructType.fromDDL(_PIECE_COLUMNS)])
     arrow_schema, end = to_arrow_schema(schema), pack("<I", settings.end_id)
 
-    def tokenised(batches: Batches) -> Iterator[tuple[object, bytes]]:
+    def tokenised(batches: Batches) -> Iterator[tuple[int, object, bytes]]:
         for batch in batches:
-            for start in range(0, len(batch), _TEXTS_AT_ONCE):
-                rows = batch.slice(start, _TEXTS_AT_ONCE)
-                for doc, ids in zip(rows["id"].to_pylist(), encoder.value.encode(rows["text"]), strict=True):
-                    yield doc, ids + end
+            for rows in in_slices(batch, _TEXT_BYTES_AT_ONCE):
+                names = (rows[name].to_pylist() for name in ("partition", "id"))
+                yield from zip(*names, encoder.value.encode(rows["text"]), strict=True)
 
     def pack_partition(batches: Batches) -> Batches:
-        if (first := next(filter(len, batches), None)) is None:
+        if (first := next(documents := tokenised(batches), None)) is None:
             return
-        sequences = pack_documents(tokenised(chain([first], batches)), settings)
-        first_id = first["partition"][0].as_py() * _SEQUENCES_PER_PARTITION
+        sequences = pack_documents(((doc, ids + end) for _, doc, ids in chain([first], documents)), settings)
+        first_id = first[0] * _SEQUENCES_PER_PARTITION
         for rows in batched(_placed(sequences, first_id), _PIECES_PER_BATCH):
             yield pa.record_batch(list(zip(*rows, strict=True)), schema=arrow_schema)
 

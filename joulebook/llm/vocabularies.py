@@ -4,6 +4,7 @@ import os
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,9 @@ TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 # A binary column of ids is what a training loader maps into memory: np.frombuffer(value, ID_TYPE).
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
-_CACHED_WORDS = 900_000
-_CACHED_BYTES = 32 << 20
+_CACHED_BYTES = 64 << 20
+# What an entry takes besides its two objects: its share of the dictionary's table, and the allocator's rounding.
+_ENTRY_BYTES = 56
 
 
 def byte_alphabet() -> dict[int, int]:
@@ -38,23 +40,22 @@ def read_tokenizer(spark: SparkSession, path: str) -> str:
 
 
 class WordCache:
-    """Remembers the ids that ``encode_word`` gives, within a bounded memory. Forgetting changes no result."""
+    """Remembers the ids that ``encode_word`` gives, in at most ``max_bytes`` of memory. Its size changes no result."""
 
-    def __init__(self, encode_word: Callable[[str], bytes], max_words: int = _CACHED_WORDS):
-        self._encode_word, self._max_words = encode_word, max_words
-        self._known, self._n_bytes = {}, 0
+    def __init__(self, encode_word: Callable[[str], bytes], max_bytes: int = _CACHED_BYTES):
+        self._encode_word, self._known, self._free_bytes = encode_word, {}, max_bytes
 
     def ids_of(self, word: str) -> bytes:
         if (ids := self._known.get(word)) is None:
-            ids = self._known[word] = self._encode_word(word)
-            self._n_bytes += len(ids)
+            ids = self._encode_word(word)
+            # The words met first are mostly the frequent ones, so a full cache keeps those.
+            if (size := getsizeof(word) + getsizeof(ids) + _ENTRY_BYTES) <= self._free_bytes:
+                self._known[word] = ids
+                self._free_bytes -= size
         return ids
 
     def ids_of_texts(self, words: pa.Array, bounds: np.ndarray) -> Iterator[bytes]:
         """The ids of each text ``words[bounds[i]:bounds[i + 1]]``. Only distinct words become Python objects."""
-        # The words met first are mostly the frequent ones, so the latest are forgotten.
-        while len(self._known) > self._max_words or self._n_bytes > _CACHED_BYTES:
-            self._n_bytes -= len(self._known.popitem()[1])
         numbered = words.dictionary_encode()
         ids = pa.array(list(map(self.ids_of, numbered.dictionary.to_numpy(zero_copy_only=False))), pa.large_binary())
         data, offsets = flat_bytes(ids.take(numbered.indices))

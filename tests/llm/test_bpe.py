@@ -97,7 +97,7 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_a_full_cache_forgets_words_without_changing_ids(library, monkeypatch):
-    monkeypatch.setattr(bpe, "_CACHED_WORDS", 3)
+    monkeypatch.setattr(bpe, "_CACHED_BYTES", 500)
     forgetful = bpe.BytePairCodec(library.to_str())
     for text in ("one two, three four", "four five one", "one two, three four"):
         assert our_ids(forgetful, text) == library_ids(library, text)

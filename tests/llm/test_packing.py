@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import accumulate, product
 from zlib import crc32
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 
 from joulebook.llm import queries
 from joulebook.llm.packing import PackingSettings, assemble_sequences, closest_fill, pack_documents, pack_sequences
-from joulebook.llm.vocabularies import ID_TYPE, tokenizer_path
+from joulebook.llm.vocabularies import ID_TYPE, WordCache, tokenizer_path
 from joulebook.llm.word_encoder import TextEncoder
 from joulebook.sources.tables import small_table
 from tests.llm.corpora import documents, odd_rows, prose, write_documents
@@ -100,3 +101,13 @@ def test_assembled_sequences_are_padded_unless_their_length_is_a_power_of_two(sp
     pieces = small_table(spark, rows, "sequence_id long, offset long, length long, token_ids binary")
     sequences = sorted(assemble_sequences(pieces, capacity=6, pad_id=9).collect())
     assert [np.frombuffer(row.token_ids, ID_TYPE).tolist() for row in sequences] == [[6, 7, 8, 9, 9, 9], [1, 2, 3, 4]]
+
+
+def test_the_word_cache_holds_no_more_memory_than_it_is_allowed():
+    limit = 2 << 20
+    tracemalloc.start()
+    cache = WordCache(str.encode, limit)
+    assert all(cache.ids_of(f"wörd{n}") == f"wörd{n}".encode() for n in range(100_000))
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert limit / 2 < held <= limit
