@@ -4,7 +4,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -36,11 +36,15 @@ def _bytes_of(value: str, kind: DataType) -> str:
     return " + ".join([f"{_FIELD_BYTES}L", *(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in fields)])
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be broadcast at once."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table against ``spark.joulebook.broadcastLimitBytes``. This reads the table."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in table.schema)
-    return (table.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= limit
+    return (table.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= broadcast_limit(table.sparkSession)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

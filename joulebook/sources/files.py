@@ -30,9 +30,9 @@ def uri(spark: SparkSession, path: str) -> str:
 
 
 def size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
+    """The length in bytes of a file, or of all files below a folder."""
     system, location = resolve(spark, path)
-    return system.getFileStatus(location).getLen()
+    return system.getContentSummary(location).getLength()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

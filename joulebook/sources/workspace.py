@@ -71,8 +71,11 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._spark, self._folder = spark, new_folder(spark, "scratch")
 
+    def new_folder(self, purpose: str) -> str:
+        return f"{self._folder}/{_unique(purpose)}"
+
     def store(self, rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
-        return _written(rows, f"{self._folder}/{_unique(purpose)}", partition_by)
+        return _written(rows, self.new_folder(purpose), partition_by)
 
     def release(self) -> None:
         """Remove the folder. The tables stored in it can no longer be read."""

@@ -17,6 +17,7 @@ from joulebook.schema import (
     MODEL_COLUMNS,
     NUMERIC_FEED_FIELDS,
     PANEL_COLUMNS,
+    PREDICTORS,
     TABLES,
     TYPE,
     WEATHER,
@@ -146,13 +147,18 @@ def many_rows(spark: SparkSession, count: int, **expressions: str) -> DataFrame:
     return spark.range(count).selectExpr("id AS row_id", *columns)
 
 
-def with_small_tasks(spark: SparkSession, rows: int) -> SparkSession:
-    """A session in which a tree node of more than so many rows is too large for one task."""
+def with_settings(spark: SparkSession, settings: dict) -> SparkSession:
     session = spark.newSession()
-    session.conf.set(TASK_ROWS_SETTING, str(rows))
+    for name, value in settings.items():
+        session.conf.set(name, str(value))
     return session
 
 
+def with_small_tasks(spark: SparkSession, rows: int) -> SparkSession:
+    """A session in which a task that grows trees holds only so many rows."""
+    return with_settings(spark, {TASK_ROWS_SETTING: rows})
+
+
 def filings_of(rows: list[dict]) -> list[dict]:
     """One good filing for each panel row, with its row id as place in the feed and as property id."""
     carried = {field: name for field, name in FEED_FIELDS.items() if name in MODEL_COLUMNS and name != "leed_project"}
@@ -161,6 +167,12 @@ def filings_of(rows: list[dict]) -> list[dict]:
     ]
 
 
+def design_names(rows: list[dict]) -> list[str]:
+    """The design columns of panel rows, in order."""
+    indicators = [TYPE + name for name in sorted({row[TYPE] for row in rows})[1:]]
+    return [name for predictor in PREDICTORS for name in (indicators if predictor == TYPE else [predictor])]
+
+
 def design_values(rows: list[dict], columns: list[str]) -> np.ndarray:
     """The given design columns of panel rows, as a matrix."""
     return np.array([[row.get(name, name == TYPE + row[TYPE]) for name in columns] for row in rows], dtype=float)

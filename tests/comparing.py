@@ -1,12 +1,16 @@
 """Compare query results with the DuckDB statements that lie beside the queries."""
 
 import math
+import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from importlib import import_module
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from joulebook.plans.catalog import named_queries
 from joulebook.schema import TABLES
@@ -57,3 +61,18 @@ def assert_same_rows(found: DataFrame | pa.Table, wanted: DataFrame | pa.Table)
     for ours, theirs in zip(_sorted_rows(found), _sorted_rows(wanted), strict=True):
         different = {name: (ours[name], theirs[name]) for name in ours if not _agrees(name, ours, theirs)}
         assert not different, f"{different} in {theirs}"
+
+
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """Counts the ``rows_read`` from files and the ``bytes_shuffled`` by the jobs that start inside the block."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setJobGroup(group, "measured")
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
+    for stage in map(context._jsc.sc().statusStore().lastStageAttempt, {own for job in jobs for own in job.stageIds}):
+        totals.update(rows_read=stage.inputRecords(), bytes_shuffled=stage.shuffleWriteBytes())
