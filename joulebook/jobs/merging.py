@@ -1,8 +1,8 @@
 """Stored tables that take new and late filings, writing only the rows that change.
 
 Feed order decides, not arrival: a filing displaces the stored one of its feed and property if its ``src_row`` is
-lower. Merging the same filings twice therefore changes nothing. A store is partitioned by feed and by
-``buckets`` of properties, and a merge reads only the partitions of its filings.
+lower. Merging the same filings twice therefore changes nothing. A merge looks up the feeds and properties
+of its own filings, so what it reads grows with the batch and not with the store.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from joulebook.operators.joins import broadcast_if_small, join_on, look_up
 from joulebook.operators.reshaping import stack
 from joulebook.operators.weather import with_yearly_weather
 from joulebook.schema import PANEL_COLUMNS, TABLES, TYPE, ddl
-from joulebook.sources.changelog import DELETED, KEY_BUCKETS, VERSION, ChangeLog, by_year_and_key
+from joulebook.sources.changelog import DELETED, VERSION, ChangeLog
 from joulebook.sources.tables import read_checked, write_table
 from joulebook.sources.workspace import materialize, new_folder
 
@@ -24,7 +24,7 @@ _PANEL_KEY = ("src_year", "filed_id")
 _AS_FILED = {"src_year": "int", "filed_id": "string", "filed_type": "string"}
 
 
-def _winners(filings: DataFrame, stored: DataFrame) -> DataFrame:
+def _winners(filings: DataFrame, table: ChangeLog, version: int) -> DataFrame:
     """The filings that are now first in their feed, with the ``old_row`` and ``old_type`` that each displaces.
 
     Whole filings are shuffled and written once. The store is searched by key alone, and only the stored filings
@@ -32,8 +32,9 @@ def _winners(filings: DataFrame, stored: DataFrame) -> DataFrame:
     """
     firsts = cleaning.first_filings(filings).select(*TABLES["filings"])
     arrivals = write_table(firsts, new_folder(filings.sparkSession, "arrivals"))
+    stored = table.read(before=version, near=arrivals)
     rivals = stored.select(*FILING_KEY, F.col("src_row").alias("old_row"), F.col(TYPE).alias("old_type"))
-    if stored.inputFiles():
+    if version:
         arriving_keys = broadcast_if_small(arrivals.select(*FILING_KEY))
         rivals = broadcast_if_small(materialize(join_on(rivals, arriving_keys, FILING_KEY, "left_semi")))
     winners = join_on(arrivals, rivals, FILING_KEY, "left").where("old_row IS NULL OR src_row < old_row")
@@ -48,15 +49,14 @@ def _last_merge(table: ChangeLog) -> DataFrame:
 class FirstFilingStore:
     """Each property's first whole filing per feed."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = KEY_BUCKETS):
-        partition = by_year_and_key(F.col("src_year"), "property_id", buckets)
-        self.table = ChangeLog(spark, folder, ddl(TABLES["filings"] | {ACTION: "string"}), FILING_KEY, partition)
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = ChangeLog(spark, folder, ddl(TABLES["filings"] | {ACTION: "string"}), FILING_KEY, FILING_KEY)
 
     def merge(self, filings: DataFrame) -> None:
         """Upsert filings as the next version."""
         version = self.table.next_version()
         if version:
-            winners = _winners(filings, self.table.read(near=filings))
+            winners = _winners(filings, self.table, version)
         else:
             winners = cleaning.first_filings(filings).withColumn(ACTION, F.lit("inserted"))
         self.table.commit(version, winners.select(*TABLES["filings"], ACTION))
@@ -73,13 +73,12 @@ class PanelStore:
     first filing's type and the count per type, and relabels stored rows when a count crosses the limit.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = KEY_BUCKETS):
-        by_id, by_filed_id = (by_year_and_key(F.col("src_year"), key, buckets) for key in ("property_id", "filed_id"))
+    def __init__(self, spark: SparkSession, folder: str):
         firsts = f"src_year int, property_id string, src_row bigint, {TYPE} string"
         panel = ddl(_AS_FILED | {ACTION: "string", "src_row": "bigint"} | PANEL_COLUMNS)
-        self.firsts = ChangeLog(spark, f"{folder}/first_filings", firsts, FILING_KEY, by_id)
+        self.firsts = ChangeLog(spark, f"{folder}/first_filings", firsts, FILING_KEY, FILING_KEY)
         self.counts = ChangeLog(spark, f"{folder}/type_counts", "filed_type string, type_count bigint", ["filed_type"])
-        self.panel = ChangeLog(spark, f"{folder}/panel", panel, _PANEL_KEY, by_filed_id)
+        self.panel = ChangeLog(spark, f"{folder}/panel", panel, _PANEL_KEY)
 
     def merge(self, filings: DataFrame, stations: DataFrame, version: int | None = None) -> None:
         """Merge filings as the next version, or as the given one unless that is already stored.
@@ -90,7 +89,7 @@ class PanelStore:
         version = self.panel.next_version() if version is None else version
         if self.panel.has(version):
             return
-        winners = _winners(filings, self.firsts.read(before=version, near=filings))
+        winners = _winners(filings, self.firsts, version)
         winners = winners.withColumns({"filed_id": F.col("property_id"), "filed_type": F.col(TYPE)})
         counts = materialize(self._recount(winners, version))
 

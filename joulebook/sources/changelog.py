@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,30 +11,58 @@ from joulebook.operators.joins import join_on
 from joulebook.operators.ordering import first_per_key
 from joulebook.sources import files
 from joulebook.sources.tables import small_table
+from joulebook.sources.workspace import materialize
 
 DELETED = "_deleted"
 VERSION = "_version"
-VERSIONS_PER_SNAPSHOT = 20
-KEY_BUCKETS = 8
-_PART = "part"
-# Years this far apart share their partitions, which bounds the number of partitions whatever years are filed.
-_YEAR_CYCLE = 32
+MAX_LAYERS = 20
+BUCKET_BYTES_SETTING = "spark.joulebook.bucketBytes"
+DEFAULT_BUCKET_BYTES = 8 << 20
 
+_ADDRESS = "_address"
+_ADDRESS_BITS = 62
+_BUCKET = "bucket"
+# Parquet keeps the range of addresses in each page. With small pages, finding a key reads a few hundred rows.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "128", "parquet.page.size.row.check.min": "128"}
+# For a batch of more addresses than this, only whole buckets are skipped.
+_MAX_ADDRESSES = 4096
 
-def by_year_and_key(year: Column, key: str, buckets: int = KEY_BUCKETS) -> Column:
-    """A partition number for each year and hash bucket of a key."""
-    return F.pmod(F.coalesce(year, F.lit(0)), F.lit(_YEAR_CYCLE)) * buckets + F.pmod(F.hash(key), F.lit(buckets))
+
+class _Layer(NamedTuple):
+    """A folder with at most one row per key. It has a bucket for each value of the first ``bits`` of an address."""
+
+    folder: str
+    n_bytes: int
+    bits: int = 0
+    empty_buckets: Sequence[int] = ()
+
+    def paths(self, addresses: Collection[int] | None) -> list[str]:
+        if addresses is None or not self.bits:
+            return [self.folder]
+        buckets = {address >> (_ADDRESS_BITS - self.bits) for address in addresses}.difference(self.empty_buckets)
+        return [f"{self.folder}/{_BUCKET}={bucket}" for bucket in sorted(buckets)]
+
+
+def _any_of(addresses: Sequence[int]) -> str:
+    """A balanced condition that Parquet tests against each page. Of a plain list it would use only the extremes."""
+    if len(addresses) <= 8:
+        return f"{_ADDRESS} IN ({', '.join(f'{address}L' for address in addresses) or 'NULL'})"
+    half = len(addresses) // 2
+    return f"({_any_of(addresses[:half])} OR {_any_of(addresses[half:])})"
 
 
 class ChangeLog:
-    """Each version is a folder of the rows that changed. The table is the latest row of each key.
+    """Each version adds a *layer* of the rows that changed. The table is the latest row of each key.
 
-    Folders are divided by ``partition``, a small number computed from the keys, so a batch need read only the
-    partitions that it touches. A partition that has changed often is rewritten as a snapshot, which keeps reads
-    from growing with history. Folders that it replaces are left for the storage's retention rules.
+    A row's *address* is a hash of ``locate_by``, which must follow from its keys. Layers are sorted by address and
+    split into as many buckets of about ``spark.joulebook.bucketBytes`` as they need. Reading ``near`` a batch opens
+    only its buckets, and reads only the pages whose range holds one of its addresses.
+
+    At ``max_layers``, the newest layers are merged with those older ones that are not much larger. A row is thus
+    rewritten only a few times as the table grows. Folders that this replaces are left to the storage's retention rules.
 
     A version counts only once its marker exists, so readers never see half of one and a rerun simply writes it
-    again. There is one writer at a time, and ``partition`` must stay the same for the life of the table.
+    again. There is one writer at a time, and ``locate_by`` must stay the same for the life of the table.
     """
 
     def __init__(
@@ -42,38 +71,68 @@ class ChangeLog:
         folder: str,
         schema: str,
         keys: Sequence[str],
-        partition: Column | None = None,
-        snapshot_every: int = VERSIONS_PER_SNAPSHOT,
+        locate_by: Sequence[str] = (),
+        max_layers: int = MAX_LAYERS,
     ):
-        self.spark, self.folder, self.keys, self.snapshot_every = spark, folder, list(keys), snapshot_every
-        self.is_partitioned = partition is not None
-        self.partition = partition if self.is_partitioned else F.lit(0)
-        self.stored_schema = f"{schema}, {DELETED} boolean, {VERSION} bigint"
+        self.spark, self.folder, self.keys, self.max_layers = spark, folder, list(keys), max_layers
+        self.locate_by, self.stored_schema = locate_by, f"{schema}, {DELETED} boolean, {VERSION} bigint"
+
+    def _address(self) -> Column:
+        texts = (F.expr(f"string({expression})") for expression in self.locate_by)
+        return F.shiftrightunsigned(F.xxhash64(*texts), 64 - _ADDRESS_BITS)
 
     def _latest(self, before: int | None = None) -> int:
         versions = (int(name) for name in files.list_names(self.spark, f"{self.folder}/_done") if name.isdigit())
         return max((version for version in versions if before is None or version < before), default=-1)
 
-    def _contents(self, before: int | None) -> dict[str, list[str]]:
-        """The folders that make up each partition, oldest first."""
-        version = self._latest(before)
-        return json.loads(files.read_text(self.spark, f"{self.folder}/_contents/{version}")) if version >= 0 else {}
-
-    def _write(self, name: str, rows: DataFrame) -> dict[str, str]:
-        """Write a folder, and return the subfolder of each partition that got rows."""
-        rows = rows.withColumn(_PART, self.partition)
-        if self.is_partitioned:
-            # Otherwise every task would write a small file into every partition.
-            rows = rows.hint("rebalance", _PART)
-        rows.write.parquet(f"{self.folder}/{name}", "overwrite", partitionBy=_PART)
-        written = (entry.partition("=") for entry in files.list_names(self.spark, f"{self.folder}/{name}"))
-        return {part: f"{name}/{_PART}={part}" for column, _, part in written if column == _PART}
-
-    def _load(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return small_table(self.spark, [], self.stored_schema)
-        paths = (f"{self.folder}/{name}" for name in folders)
-        return self.spark.read.schema(self.stored_schema).parquet(*paths, recursiveFileLookup=True)
+    def _layers(self, before: int | None) -> list[_Layer]:
+        """The layers that make up the table, oldest first."""
+        if (version := self._latest(before)) < 0:
+            return []
+        return [_Layer(*own) for own in json.loads(files.read_text(self.spark, f"{self.folder}/_layers/{version}"))]
+
+    def _bits_for(self, n_bytes: int) -> int:
+        bucket_bytes = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+        return (n_bytes // bucket_bytes).bit_length() if self.locate_by else 0
+
+    def _write(self, name: str, rows: DataFrame, bits: int = 0) -> _Layer:
+        path, options = f"{self.folder}/{name}", _SMALL_PAGES if self.locate_by else {}
+        if self.locate_by:
+            rows = rows.withColumn(_ADDRESS, self._address()).sortWithinPartitions(_ADDRESS)
+        if not bits:
+            rows.write.options(**options).parquet(path, "overwrite")
+            return _Layer(name, files.size(self.spark, path))
+        rows = rows.withColumn(_BUCKET, F.shiftright(_ADDRESS, _ADDRESS_BITS - bits).cast("int"))
+        rows = rows.repartitionById(1 << bits, _BUCKET).sortWithinPartitions(_BUCKET, _ADDRESS)
+        rows.write.options(**options).parquet(path, "overwrite", partitionBy=_BUCKET)
+        written = set(files.list_names(self.spark, path))
+        empty = [bucket for bucket in range(1 << bits) if f"{_BUCKET}={bucket}" not in written]
+        return _Layer(name, files.size(self.spark, path), bits, empty)
+
+    def _load(self, layers: Sequence[_Layer], addresses: Collection[int] | None = None) -> DataFrame:
+        schema = f"{self.stored_schema}, {_ADDRESS} bigint"
+        if not (paths := [f"{self.folder}/{path}" for layer in layers for path in layer.paths(addresses)]):
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _merged(
+        self, layers: Sequence[_Layer], addresses: Collection[int] | None = None, test: str = "true"
+    ) -> DataFrame:
+        """The latest row of each key that passes a test, in the buckets of some addresses. Deletions are included."""
+        rows, changes = (self._load(own, addresses).where(test).drop(_ADDRESS) for own in (layers[:1], layers[1:]))
+        if len(layers) < 2:
+            return rows
+        # Only the changes are sorted by key. While they are small, the large first layer is not shuffled at all.
+        unchanged = join_on(rows, changes.select(*self.keys), self.keys, "left_anti")
+        return unchanged.unionByName(first_per_key(changes, self.keys, [F.desc(VERSION)]))
+
+    def _compacted(self, layers: list[_Layer], version: int) -> list[_Layer]:
+        start = max(len(layers) - 2, 0)
+        while start and layers[start - 1].n_bytes <= 2 * sum(layer.n_bytes for layer in layers[start:]):
+            start -= 1
+        rows, bits = self._merged(layers[start:]), self._bits_for(sum(layer.n_bytes for layer in layers[start:]))
+        # A deletion is kept for as long as an older layer may still hold its key.
+        return [*layers[:start], self._write(f"merged/{version}", rows if start else rows.where(~F.col(DELETED)), bits)]
 
     def has(self, version: int) -> bool:
         return files.exists(self.spark, f"{self.folder}/_done/{version}")
@@ -83,41 +142,40 @@ class ChangeLog:
 
     def commit(self, version: int, changes: DataFrame) -> None:
         """Store one version: at most one row per key, with ``_deleted`` set on those that leave the table."""
-        contents = self._contents(version)
-        if worn := [part for part, folders in contents.items() if len(folders) >= self.snapshot_every]:
-            current = self._merged(contents, worn).withColumn(DELETED, F.lit(False))
-            rewritten = self._write(f"snapshots/{version}", current)
-            contents |= {part: [rewritten[part]] if part in rewritten else [] for part in worn}
+        layers = self._layers(version)
+        if len(layers) >= self.max_layers:
+            layers = self._compacted(layers, version)
         flagged = changes if DELETED in changes.columns else changes.withColumn(DELETED, F.lit(False))
         added = self._write(f"changes/{version}", flagged.withColumn(VERSION, F.lit(version).cast("bigint")))
-        for part, folder in added.items():
-            contents.setdefault(part, []).append(folder)
-        files.write_text(self.spark, f"{self.folder}/_contents/{version}", json.dumps(contents))
+        if bits := self._bits_for(added.n_bytes):
+            added = self._write(f"buckets/{version}", self._load([added]), bits)
+        files.write_text(self.spark, f"{self.folder}/_layers/{version}", json.dumps([*layers, added]))
         files.write_text(self.spark, f"{self.folder}/_done/{version}", "")
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one version wrote."""
-        return self._load([f"changes/{version}"]).drop(VERSION)
-
-    def _merged(self, contents: dict[str, list[str]], parts: Collection[str]) -> DataFrame:
-        histories = [folders for part, folders in contents.items() if part in parts and folders]
-        rows = self._load([folders[0] for folders in histories])
-        if later := [folder for folders in histories for folder in folders[1:]]:
-            # Only the changes are sorted by key. While they are small, the large first folders are not shuffled at all.
-            changes = self._load(later)
-            unchanged = join_on(rows, changes.select(*self.keys), self.keys, "left_anti")
-            rows = unchanged.unionByName(first_per_key(changes, self.keys, [F.desc(VERSION)]))
-        return rows.where(~F.col(DELETED)).drop(DELETED)
+        return self._load([_Layer(f"changes/{version}", 0)]).drop(VERSION, _ADDRESS)
+
+    def _near(self, layers: Sequence[_Layer], batch: DataFrame) -> DataFrame:
+        few = sorted(row[0] for row in batch.select(self._address()).distinct().take(_MAX_ADDRESSES + 1))
+        if len(few) <= _MAX_ADDRESSES:
+            found = materialize(self._load(layers, few).where(_any_of(few)).drop(_ADDRESS))
+            return first_per_key(found, self.keys, [F.desc(VERSION)])
+        # At most one address for each of the finest buckets.
+        shift = _ADDRESS_BITS - max(layer.bits for layer in layers)
+        buckets = [row[0] for row in batch.select(F.shiftright(self._address(), shift)).distinct().collect()]
+        is_inside = f"shiftright({_ADDRESS}, {shift}) IN ({', '.join(map(str, buckets))})"
+        return self._merged(layers, [bucket << shift for bucket in buckets], is_inside)
 
     def versioned(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """The table with the ``_version`` that last changed each row, optionally as it was before a version.
 
-        With ``near``, only the partitions into which those rows would fall are read.
+        With ``near``, rows may be left out unless they share an address with one of that batch.
         """
-        parts = contents = self._contents(before)
-        if contents and near is not None:
-            parts = {str(row[0]) for row in near.select(self.partition).distinct().collect()}
-        return self._merged(contents, parts)
+        layers = self._layers(before)
+        is_worth_searching = near is not None and self._bits_for(sum(layer.n_bytes for layer in layers))
+        rows = self._near(layers, near) if is_worth_searching else self._merged(layers)
+        return rows.where(~F.col(DELETED)).drop(DELETED)
 
     def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """``versioned`` without the versions."""

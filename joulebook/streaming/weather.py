@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from joulebook.operators.joins import broadcast_if_small
 from joulebook.operators.weather import degree_days, standing_readings
 from joulebook.schema import WEATHER, ddl
-from joulebook.sources.changelog import DELETED, KEY_BUCKETS, ChangeLog, by_year_and_key
+from joulebook.sources.changelog import DELETED, ChangeLog
 from joulebook.streaming import sinks
 
 _STATION_YEAR = ["station_id", "year"]
@@ -14,16 +14,15 @@ _DAYS = "station_id bigint, obs_date date, max_temp double, min_temp double"
 _YEARS = ddl({"station_id": "bigint", "year": "int", "n_days": "bigint"} | dict.fromkeys(WEATHER, "double"))
 
 
-def maintain_degree_days(readings: DataFrame, folder: str, buckets: int = KEY_BUCKETS) -> DataFrame:
+def maintain_degree_days(readings: DataFrame, folder: str) -> DataFrame:
     """Keep the reading that stands for each day in ``days``, and each station's yearly weather in ``years``.
 
-    A batch recomputes only the station-years that it touches, reading the days of their years and ``buckets`` of
-    stations. One whose last measured day is corrected away is deleted.
+    A batch looks up and recomputes only the station-years that it touches. One whose last measured day is corrected
+    away is deleted.
     """
-    partition = by_year_and_key(F.year("obs_date"), "station_id", buckets)
-    days = ChangeLog(readings.sparkSession, f"{folder}/days", _DAYS, ["station_id", "obs_date"], partition)
-    by_year = by_year_and_key(F.col("year"), "station_id", buckets=1)
-    years = ChangeLog(readings.sparkSession, f"{folder}/years", _YEARS, _STATION_YEAR, by_year)
+    spark = readings.sparkSession
+    days = ChangeLog(spark, f"{folder}/days", _DAYS, ["station_id", "obs_date"], ["station_id", "year(obs_date)"])
+    years = ChangeLog(spark, f"{folder}/years", _YEARS, _STATION_YEAR)
 
     def update(changed: DataFrame, batch_id: int) -> None:
         sinks.store_batch(days, changed, batch_id)

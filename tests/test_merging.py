@@ -1,24 +1,24 @@
 """Stored tables that take changes: the change log, and the merges built on it."""
 
-from pathlib import Path
+import random
 
 import pytest
 
 from joulebook.jobs.merging import ACTION, FirstFilingStore, PanelStore
 from joulebook.operators.cleaning import clean_panel
 from joulebook.schema import TYPE
-from joulebook.sources.changelog import ChangeLog
+from joulebook.sources.changelog import BUCKET_BYTES_SETTING, ChangeLog
 from joulebook.sources.tables import small_table
-from tests.building import filing, frame, station_rows
-from tests.comparing import assert_same_rows
+from tests.building import filing, frame, station_rows, with_settings
+from tests.comparing import assert_same_rows, work_done
 
 
 def changes(spark, rows):
     return small_table(spark, rows, "k string, v int, _deleted boolean")
 
 
-def test_the_latest_version_of_each_key_wins_across_snapshots(spark, tmp_path):
-    table, expected, history = ChangeLog(spark, str(tmp_path), "k string, v int", ["k"], snapshot_every=2), {}, []
+def test_the_latest_version_of_each_key_wins_across_compactions(spark, tmp_path):
+    table, expected, history = ChangeLog(spark, str(tmp_path), "k string, v int", ["k"], max_layers=2), {}, []
     steps = [{"a": 1, None: 1, "b": 1}, {"a": None, None: 2}, {}, {"a": 3, "b": None}, {"never": None, None: 4}]
     for step in steps:
         history.append(expected)
@@ -49,14 +49,16 @@ def test_feed_order_decides_among_late_filings_and_a_second_merge_changes_nothin
     assert {row.src_row: row[ACTION] for row in store.read().collect()} == {1: "kept", 6: "kept", 7: "kept"}
 
 
-def test_a_small_batch_reads_and_compacts_only_its_own_partition(spark, tmp_path):
-    store = FirstFilingStore(spark, str(tmp_path))
-    store.table.snapshot_every = 2
-    store.merge(frame(spark, "filings", [filing(100 + place, 2016 + place % 4) for place in range(200)]))
-    late = [frame(spark, "filings", [filing(src_row, 2016, property_id="100")]) for src_row in (2, 1)]
-    (own,) = {Path(path).parent.name for path in store.table.read(near=late[0]).inputFiles()}
-    others = {path: path.read_bytes() for path in tmp_path.glob("changes/0/*/*.parquet") if path.parent.name != own}
-    # The files of all other partitions are deliberately corrupted, so that reading one would fail.
+def test_a_small_batch_opens_only_its_own_bucket_and_compacts_only_small_layers(spark, tmp_path):
+    session = with_settings(spark, {BUCKET_BYTES_SETTING: 4000})
+    store = FirstFilingStore(session, str(tmp_path))
+    store.table.max_layers = 3
+    store.merge(frame(session, "filings", [filing(100 + place, 2016 + place % 4) for place in range(2000)]))
+    late = [frame(session, "filings", [filing(src_row, 2016, property_id="100")]) for src_row in (3, 2, 1)]
+    own = session.read.parquet(str(tmp_path / "buckets" / "0")).where("src_row = 100").first().bucket
+    stored = tmp_path.glob("buckets/0/*/*.parquet")
+    others = {path: path.read_bytes() for path in stored if path.parent.name != f"bucket={own}"}
+    # The files of all other buckets are deliberately corrupted, so that reading one would fail.
     for path in others:
         path.write_bytes(b"corrupted")
     for batch in late:
@@ -64,9 +66,36 @@ def test_a_small_batch_reads_and_compacts_only_its_own_partition(spark, tmp_path
     for path, content in others.items():
         path.write_bytes(content)
 
-    assert len({path.parent for path in others}) > 20
-    assert [path.name for path in tmp_path.glob("snapshots/*/part=*")] == [own]
-    assert sorted(row.src_row for row in store.read().collect()) == [1, *range(101, 300)]
+    assert len({path.parent for path in others}) >= 15
+    assert session.read.parquet(str(tmp_path / "merged" / "3"), recursiveFileLookup=True).count() == 1
+    assert sorted(row.src_row for row in store.read().collect()) == [1, *range(101, 2100)]
+
+
+def test_a_thousand_properties_read_a_small_share_of_a_large_year(spark, tmp_path):
+    stored, keys = 2_000_000, ["src_year", "property_id"]
+    rows = spark.range(stored).selectExpr("2018 AS src_year", "string(id) AS property_id", "id AS src_row")
+    table = ChangeLog(spark, str(tmp_path), rows.schema.toNullable().toDDL(), keys, locate_by=keys)
+    table.commit(0, rows)
+    batch = small_table(spark, [(2018, str(n * 2222)) for n in range(1000)], "src_year long, property_id string")
+    with work_done(spark) as work:
+        found = table.read(near=batch).collect()
+    assert sorted(row.src_row for row in found) == list(range(0, stored, 2222))
+    assert len(found) < work["rows_read"] < 0.1 * stored
+
+
+@pytest.mark.parametrize("max_addresses", [2, 100], ids=["by bucket", "by page"])
+def test_reading_near_a_batch_never_shows_a_stale_or_deleted_row(spark, tmp_path, monkeypatch, max_addresses):
+    monkeypatch.setattr("joulebook.sources.changelog._MAX_ADDRESSES", max_addresses)
+    session, chance, expected = with_settings(spark, {BUCKET_BYTES_SETTING: 3000}), random.Random(1), {}
+    table = ChangeLog(session, str(tmp_path), "k string, v int", ["k"], locate_by=["k"], max_layers=3)
+    asked = [None, "unknown", *map(str, range(6))]
+    for version, size in enumerate([3000, 8, 8, 8, 8]):
+        step = {key: chance.choice([None, version]) for key in chance.sample([None, *map(str, range(size))], size - 2)}
+        table.commit(version, changes(session, [(key, v, v is None) for key, v in step.items()]).coalesce(1))
+        expected = {key: value for key, value in (expected | step).items() if value is not None}
+        near = table.read(near=small_table(session, zip(asked), "k string")).collect()
+        assert {(key, expected[key]) for key in asked if key in expected} <= set(near) < set(expected.items())
+    assert dict(table.read().collect()) == expected
 
 
 def test_stored_rows_are_relabelled_when_a_type_crosses_the_limit_either_way(spark, tmp_path):
