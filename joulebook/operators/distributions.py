@@ -13,8 +13,7 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FENCE_RANGES = 1.5
 # A value this close to a fence is inside, so rounding cannot turn it into an outlier.
 FENCE_TOLERANCE = 1e-9
-# One task merges a group's sketches, one from each task before it. This bounds their number.
-_MAX_SKETCHES = 20_000
+_SKETCHES_PER_MERGE = 1024
 
 
 class Distribution:
@@ -113,17 +112,30 @@ def _side(value: Column) -> Column:
     return F.when(value < low - FENCE_TOLERANCE, "low").when(value > high + FENCE_TOLERANCE, "high")
 
 
-def sketched_summary(rows: DataFrame, value: str, keys: Sequence[str], rank_error: float = 0.001) -> DataFrame:
-    """The columns of ``Distribution.summary`` from one aggregation, the quartiles within ``rank_error`` in rank."""
-    number = F.col(value).cast("double")
-    # The sketch works to a quarter of the allowed error, which leaves room for merging many of them.
-    sketch = F.percentile_approx(number, list(QUARTILES.values()), math.ceil(4 / rank_error))
-    groups = rows.coalesce(_MAX_SKETCHES).groupBy(*keys)
-    return groups.agg(
+def sketched_summary(
+    rows: DataFrame, value: str, keys: Sequence[str], rank_error: float = 0.001, fan_in: int = _SKETCHES_PER_MERGE
+) -> DataFrame:
+    """The columns of ``Distribution.summary`` from one pass, the quartiles within ``rank_error`` in rank.
+
+    Each task sketches each group (Karnin, Lang and Liberty, 2016). The sketches of ``fan_in`` tasks are merged first,
+    and then the results, so with a million tasks no merge of even the largest group takes over a thousand sketches.
+    """
+    # A sketch of size k errs by 3/k in one case of a hundred. At a quarter of the allowed error, it never comes near.
+    number, size = F.col(value).cast("double"), math.ceil(12 / rank_error)
+    salted = rows.withColumn("_salt", F.expr(f"spark_partition_id() DIV {fan_in}")).groupBy(*keys, "_salt")
+    parts = salted.agg(
         F.count(number).alias("n_values"),
         F.count_if(number.isNull()).alias("n_null"),
-        F.min(number).alias("min"),
-        *(F.get(sketch, place).alias(name) for place, name in enumerate(QUARTILES)),
-        F.max(number).alias("max"),
-        F.avg(number).alias("mean"),
+        *(statistic(number).alias(statistic.__name__) for statistic in (F.min, F.max, F.sum)),
+        F.kll_sketch_agg_double(number, size).alias("sketch"),
+    )
+    groups = parts.groupBy(*keys).agg(
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_values", "n_null")),
+        F.min("min").alias("min"),
+        F.max("max").alias("max"),
+        F.try_divide(F.sum("sum"), F.sum("n_values")).alias("mean"),
+        F.kll_merge_agg_double("sketch", size).alias("sketch"),
     )
+    quartiles = F.when(F.col("n_values") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit([*QUARTILES.values()])))
+    estimates = (F.get(quartiles, place).alias(name) for place, name in enumerate(QUARTILES))
+    return groups.select(*keys, "n_values", "n_null", "min", *estimates, "max", "mean")

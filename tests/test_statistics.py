@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from joulebook.operators import moments, ordering, profiling, smoothing
-from joulebook.operators.distributions import QUARTILES, Distribution
+from joulebook.operators.distributions import QUARTILES, Distribution, sketched_summary
 from joulebook.plans import evaluation, exploration
 from joulebook.plans.evaluation_sql import UNBINNED_DENSITIES
 from joulebook.schema import EUI, MODELLING_YEARS, TYPE
@@ -59,6 +59,17 @@ def test_sketched_quartiles_keep_to_their_rank_error(spark, data_dir):
         assert_within_rank_error(values, [row.q1, row.median_value, row.q3])
 
 
+def test_a_hot_group_keeps_its_rank_error_through_both_levels_of_merging(spark):
+    value = "if(id % 10 = 1, NULL, exp(id / 1e5)) AS x"
+    rows = spark.range(0, 1_000_000, numPartitions=24).selectExpr("nullif(least(id % 10, 2), 2) AS k", value)
+    found = {row.k: row for row in sketched_summary(rows, "x", ["k"], fan_in=5).collect()}
+    ids = np.arange(1_000_000)
+    for key, own in ((0, ids[ids % 10 == 0]), (None, ids[ids % 10 >= 2])):
+        assert (found[key].n_values, found[key].mean) == pytest.approx((len(own), np.exp(own / 1e5).mean()))
+        assert_within_rank_error(np.exp(own / 1e5), [found[key][name] for name in QUARTILES])
+    assert tuple(found[1]) == (1, 0, 100_000, *[None] * 6)
+
+
 def test_sketched_benchmarks_cover_every_type_and_year(spark, awkward_dir):
     groups = run_sql(f"SELECT {TYPE}, year, list({EUI}) AS eui FROM energy_panel GROUP BY ALL", awkward_dir).to_pylist()
     found = {(row[TYPE], row.year): row for row in exploration.approx_type_benchmarks(spark, awkward_dir).collect()}
