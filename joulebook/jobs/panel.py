@@ -4,8 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joulebook.operators import audits, cleaning
-from joulebook.schema import PANEL_COLUMNS
-from joulebook.sources.csv_files import load_panel, panel_records_in_folder, read_weather_csv, write_csv
+from joulebook.schema import CSV_HEADERS, PANEL_COLUMNS, ddl, require_columns
+from joulebook.sources.csv_files import (
+    load_panel,
+    panel_records_in_folder,
+    read_numbered_csv,
+    read_weather_csv,
+    write_csv,
+    write_one_csv,
+)
 from joulebook.sources.feed_pages import FEED_ORDER, load_feed_records, read_page_files
 from joulebook.sources.tables import read_checked, write_reports, write_table
 
@@ -44,6 +51,19 @@ def clean_filings(spark: SparkSession, filings: str, station_weather: str, outpu
     return write_table(cleaning.clean_panel(raw, stations), output, partition_by="year")
 
 
+def hand_off_panel(spark: SparkSession, panel: str, csv_file: str) -> DataFrame:
+    """Replace ``csv_file`` by a saved panel as one CSV file, for tools that want no more than one.
+
+    Rows keep their saved order: that of ``row_id`` or, in a panel cleaned from filings, of ``src_row``. Returns what
+    the file then holds, with each row's ``record_no``.
+    """
+    rows = spark.read.parquet(panel)
+    order = "row_id" if "row_id" in rows.columns else "src_row"
+    rows = require_columns(rows, [order, *PANEL_COLUMNS], f"The panel at {panel}").select(order, *PANEL_COLUMNS)
+    write_one_csv(rows.withColumnsRenamed(CSV_HEADERS), order, csv_file)
+    return read_numbered_csv(spark, csv_file, ddl(PANEL_COLUMNS))
+
+
 def import_panel(spark: SparkSession, panel_folder: str, output: str) -> DataFrame:
     """Turn a folder of CSV panel files into the table that the modelling jobs read.
 

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from joulebook.jobs.panel import hand_off_panel
 from joulebook.operators.profiling import infer_types
 from joulebook.schema import PANEL_COLUMNS
 from joulebook.sources import csv_files, feed_pages
-from joulebook.sources.tables import read_table
+from joulebook.sources.tables import read_table, table_path
 from joulebook.sources.workspace import new_folder
 
 
@@ -40,3 +41,9 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_panel_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the panel as CSV and return what the files hold: the same rows, but for the text ``NA``, now null."""
     return csv_files.write_csv(read_table(spark, data_dir, "energy_panel"), output or new_folder(spark, "panel-csv"))
+
+
+def hand_off_one_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save the panel as the one ordered file ``panel.csv``, and load that in parallel with each record's place."""
+    folder = output or new_folder(spark, "hand-off")
+    return hand_off_panel(spark, table_path(data_dir, "energy_panel"), f"{folder}/panel.csv")

@@ -66,3 +66,6 @@ FROM range(1, 24) AS places(column_no) LEFT JOIN kinds USING (column_no) GROUP B
 
 _TEXT_COLUMNS = [name for name, kind in PANEL_COLUMNS.items() if kind == "string"]
 EXPORT_PANEL_CSV = f"""SELECT * REPLACE ({each("nullif({0}, 'NA') AS {0}", _TEXT_COLUMNS)}) FROM energy_panel"""
+
+HAND_OFF_ONE_CSV = f"""
+SELECT row_number() OVER (ORDER BY row_id) AS record_no, * EXCLUDE (row_id) FROM ({EXPORT_PANEL_CSV})"""

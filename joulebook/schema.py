@@ -71,6 +71,8 @@ FILING_COLUMNS = {
 }
 WEATHER = ("cdd", "hdd", "mean_max_temp", "mean_min_temp")
 PANEL_COLUMNS = FILING_COLUMNS | dict.fromkeys(WEATHER, "double")
+# The columns that CSV files of the panel spell differently.
+CSV_HEADERS = {"cdd": "CDD", "hdd": "HDD", "mean_max_temp": "MeanMaxTemp", "mean_min_temp": "MeanMinTemp"}
 
 # The order matters: a regression drops a predictor that earlier ones already explain.
 PREDICTORS = ("year", TYPE, "year_built", "number_of_buildings", SCORE, AREA, "parking_gfa", "leed_project", *WEATHER)

@@ -1,17 +1,23 @@
 """CSV as statistics tools exchange it: a header, ``NA`` for null, and quotes doubled inside quoted text."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from joulebook.functions.text import as_type
 from joulebook.schema import PANEL_COLUMNS, TABLES, ddl
+from joulebook.sources import files
+from joulebook.sources.csv_records import split_records
+from joulebook.sources.single_file import write_lines
 from joulebook.sources.tables import write_table
 
 NULL_TEXT = "NA"
 BROKEN = "broken_record"
 
-_DIALECT = {"header": True, "escape": '"', "nullValue": NULL_TEXT, "encoding": "UTF-8"}
+_FIELD_OPTIONS = {"escape": '"', "nullValue": NULL_TEXT}
+_DIALECT = {"header": True, "encoding": "UTF-8", **_FIELD_OPTIONS}
+# By default the parser would take a NUL character beside a quote for an escape.
+_STRICT = {"mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
 _TEXT_FIELDS = ddl(dict.fromkeys([*PANEL_COLUMNS, BROKEN], "string"))
 _TEXT_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": BROKEN}
 # Everything up to the next line end that is not inside quotes.
@@ -25,9 +31,56 @@ def write_csv(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.options(**options).csv(folder, rows.schema, multiLine=True, mode="FAILFAST")
 
 
+def write_one_csv(rows: DataFrame, order: str, path: str) -> None:
+    """Replace the file at ``path`` by the rows, sorted by a column that is itself left out. All text is quoted."""
+
+    def written(name: str, is_text: bool) -> Column:
+        value = F.col(f"`{name}`").cast("string")
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.coalesce(quoted if is_text else value, F.lit(NULL_TEXT))
+
+    fields = rows.drop(order).schema
+    line = F.concat_ws(",", *(written(field.name, isinstance(field.dataType, StringType)) for field in fields))
+    header = ",".join('"' + name.replace('"', '""') + '"' for name in fields.names)
+    write_lines(rows.select(order, line).toDF("place", "line"), ["place"], header, path)
+
+
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    """Whether any file is more than one task should read. Spark's own reader cannot divide quoted CSV."""
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if files.exists(spark, path) and files.size(spark, path) <= task_bytes:
+        return False
+    return not spark.read.format("binaryFile").load(path).where(F.col("length") > task_bytes).isEmpty()
+
+
+def _inferred_schema(records: DataFrame) -> StructType:
+    """The names in the first file's header, and the types that Spark infers from all other records."""
+    spark = records.sparkSession
+
+    def parse(texts: DataFrame, **options) -> StructType:
+        strings = getattr(texts.select("record")._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+        return DataFrame(spark.read.options(**_FIELD_OPTIONS, **options)._jreader.csv(strings), spark).schema
+
+    named = parse(records.where("record_no = 0").orderBy("path").limit(1), header=True)
+    for field, typed in zip(named, parse(records.where("record_no > 0"), inferSchema=True)):
+        field.dataType = typed.dataType
+    return named
+
+
+def read_numbered_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """``read_csv`` with each row's ``record_no`` in its file, from 1. Many tasks share the reading of one file."""
+    records = split_records(spark, path)
+    schema = _inferred_schema(records) if schema is None else schema
+    fields = F.from_csv("record", schema if isinstance(schema, str) else schema.toDDL(), _FIELD_OPTIONS | _STRICT)
+    return records.where("record_no > 0").select("record_no", F.inline(F.array(fields)))
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read CSV files with a header. Without a schema, names come from the header and types from all the values."""
-    return spark.read.options(**_DIALECT).csv(path, schema, inferSchema=schema is None, multiLine=True, mode="FAILFAST")
+    if _has_large_file(spark, path):
+        numbered = read_numbered_csv(spark, path, schema)
+        return numbered.toDF("_place", *numbered.columns[1:]).drop("_place")
+    return spark.read.options(**_DIALECT, **_STRICT).csv(path, schema, inferSchema=schema is None, multiLine=True)
 
 
 def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -48,6 +101,9 @@ def panel_records_in_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     A record with too few or too many fields has its whole text in ``broken_record``.
     """
+    if _has_large_file(spark, folder):
+        records = split_records(spark, folder).where("record_no > 0")
+        return _text_fields(records.withColumn("file_name", F.substring_index("path", "/", -1)), "file_name")
     records = spark.read.options(**_TEXT_OPTIONS).csv(folder, _TEXT_FIELDS, header=True, multiLine=True)
     return _decode_nulls(records.select(F.col("_metadata.file_name"), *records.columns))
 
@@ -56,8 +112,12 @@ def panel_records_in_texts(texts: DataFrame) -> DataFrame:
     """Like ``panel_records_in_folder``, for files kept in a table as ``file_id`` and ``csv_text``."""
     lines = F.regexp_extract_all("csv_text", F.lit(_RECORD), 0)
     records = texts.select("file_id", F.posexplode(lines).alias("position", "record")).where("position > 0")
+    return _text_fields(records, "file_id")
+
+
+def _text_fields(records: DataFrame, origin: str) -> DataFrame:
     fields = F.from_csv("record", _TEXT_FIELDS, _TEXT_OPTIONS)
-    return _decode_nulls(records.select("file_id", F.inline(F.array(fields))))
+    return _decode_nulls(records.select(origin, F.inline(F.array(fields))))
 
 
 def _decode_nulls(records: DataFrame) -> DataFrame:

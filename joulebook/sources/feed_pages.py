@@ -13,7 +13,8 @@ from joulebook.functions.numbers import constant
 from joulebook.operators.joins import look_up
 from joulebook.operators.ordering import first_per_key
 from joulebook.schema import FEED_FIELDS, NOT_AVAILABLE
-from joulebook.sources.tables import small_table, write_table
+from joulebook.sources.file_trees import read_files
+from joulebook.sources.tables import write_table
 from joulebook.sources.workspace import materialize
 
 PAGE = ("src_year", "page_no")
@@ -30,15 +31,10 @@ _PAGE_FILE = r"/(-?\d+)/page-(-?\d+)-fetch-(-?\d+)\.json$"
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of files named ``<year>/page-<page_no>-fetch-<fetch_id>.json`` as fetches.
 
-    An empty download is a fetch with an empty body. A scan skips such files, so they are taken from Spark's listing.
+    An empty download is a fetch with an empty body.
     """
-    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.json"}
-    texts = spark.read.text(folder, wholetext=True, **options)
-    listed = small_table(spark, zip(texts.inputFiles()), "path string").select(*_named_by(F.col("path")))
-    filled = spark.read.format("binaryFile").load(folder, **options).where("length > 0")
-    empty = listed.join(filled.select(*_named_by(F.col("path"))), listed.columns, "left_anti")
-    fetches = texts.select(*_named_by(F.col("_metadata.file_path")), F.col("value").alias("body"))
-    return fetches.unionByName(empty.withColumn("body", F.lit("")))
+    pages = read_files(spark, folder, "*.json")
+    return pages.select(*_named_by(F.col("path")), F.col("content").cast("string").alias("body"))
 
 
 def _named_by(path: Column) -> list[Column]:
