@@ -4,7 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
-from joulebook.jobs import exploration, merging, modelling, panel, validation
+from joulebook.jobs import exploration, merging, modelling, panel, planning, validation
 from joulebook.operators.sampling import DEFAULT_SEED
 from joulebook.plans.catalog import named_queries
 from joulebook.session import build_session
@@ -14,6 +14,7 @@ JOBS = {
     "build-panel": panel.build_panel,
     "clean-filings": panel.clean_filings,
     "merge-filings": merging.merge_filings,
+    "hand-off-panel": panel.hand_off_panel,
     "import-panel": panel.import_panel,
     "explore-panel": exploration.explore_panel,
     "tune-forest": modelling.tune_forest,
@@ -21,6 +22,8 @@ JOBS = {
     "compare-from-filings": modelling.compare_from_filings,
     "validate-forest": validation.validate_forest,
     "model-from-filings": validation.model_from_filings,
+    "segment-buildings": planning.segment_buildings,
+    "set-targets": planning.set_targets,
 }
 
 

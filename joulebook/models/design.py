@@ -1,48 +1,103 @@
-"""Encode predictors as numbers: the *design columns* that every model is fitted on."""
+"""Encode predictors as numbers: the *design columns* that every model is fitted on.
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+They are the predictors in order and unscaled, with the property type replaced in place by 0/1 indicators. The first
+type in sorted order has no indicator, and a type not seen in fitting is encoded like it.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from joulebook.functions.aggregates import row_count
 from joulebook.functions.numbers import number_for
-from joulebook.operators.joins import look_up
+from joulebook.operators.joins import fits_broadcast, join_on, look_up, salted_look_up
 from joulebook.operators.ordering import number_rows
 from joulebook.schema import PREDICTORS, TYPE
+from joulebook.sources.tables import small_table
+from joulebook.sources.workspace import store
+
+LISTED_TYPES_SETTING = "spark.joulebook.maxListedTypes"
+DEFAULT_LISTED_TYPES = 2000
+
+
+def max_listed_types(spark: SparkSession) -> int:
+    """The most types for which a model holds values in memory. With more, they stay in a table."""
+    return int(spark.conf.get(LISTED_TYPES_SETTING, str(DEFAULT_LISTED_TYPES)))
 
 
 @dataclass(frozen=True)
-class Design:
-    """The predictors in order and unscaled, with the property type replaced in place by 0/1 indicators.
+class TypeValues:
+    """A number for each type seen in fitting, such as its effect or its place among the types.
 
-    ``types`` are those seen in fitting, sorted. The first has no indicator, and an unseen type is encoded like it.
+    Few are ``listed`` and become part of an expression. Many are a ``table`` of the type, its ``value`` and the
+    ``n_rows`` that it had in fitting, by which a join knows the hot types without reading the rows twice.
     """
 
-    types: Sequence[str]
-    predictors: Sequence[str] = PREDICTORS
+    listed: dict[str, float] = field(default_factory=dict)
+    table: DataFrame | None = None
+
+    def of_listed(self) -> Column:
+        """The value of a row's type if that is listed, else null."""
+        return number_for(F.col(TYPE), self.listed) if self.listed else F.lit(None).cast("double")
+
+    def attach(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the value of each row's type, which is null for an unseen type. Works on streams too."""
+        if self.table is None:
+            return rows.withColumn(name, self.of_listed())
+        rows, table = rows.drop(name), self.table.select(TYPE, "value", "n_rows").toDF(TYPE, name, "_type_rows")
+        if fits_broadcast(table):
+            return join_on(rows, F.broadcast(table), [TYPE], "left").drop("_type_rows")
+        return salted_look_up(rows, table, [TYPE], rows.columns, counted_in="_type_rows").drop("_type_rows")
+
+    def in_order(self, spark: SparkSession) -> DataFrame:
+        """Each type with its ``value`` and its ``type_no``, from 1."""
+        if self.table is not None:
+            return number_rows(self.table, [TYPE], "type_no")
+        rows = ((*entry, number) for number, entry in enumerate(sorted(self.listed.items()), 1))
+        return small_table(spark, rows, f"{TYPE} string, value double, type_no bigint")
+
+    def types_with(self, values: Sequence[float]) -> dict[float, str]:
+        """The type that has each of a few distinct values."""
+        if self.table is None:
+            return {value: name for name, value in self.listed.items()}
+        wanted = small_table(self.table.sparkSession, zip(set(values)), "value double")
+        return dict(self.table.join(wanted, "value", "left_semi").select("value", TYPE).collect())
+
+    def count(self) -> int:
+        return len(self.listed) if self.table is None else self.table.count()
+
+    def save(self, folder: str) -> dict[str, float] | None:
+        """Write the table, if there is one, into a model's folder. Returns what ``load`` needs besides the folder."""
+        if self.table is None:
+            return self.listed
+        self.table.write.parquet(f"{folder}/types", mode="overwrite")
+        return None
 
     @classmethod
-    def of_types(cls, types: Iterable[str], predictors: Sequence[str] = PREDICTORS) -> "Design":
-        return cls(tuple(sorted(set(types))) if TYPE in predictors else (), tuple(predictors))
-
-    @classmethod
-    def learn(cls, rows: DataFrame) -> "Design":
-        """The design of rows that have no null predictor."""
-        return cls.of_types(row[0] for row in rows.select(TYPE).distinct().collect())
-
-    @property
-    def indicators(self) -> list[str]:
-        return [TYPE + level for level in self.types[1:]]
-
-    @property
-    def columns(self) -> list[str]:
-        groups = (self.indicators if predictor == TYPE else [predictor] for predictor in self.predictors)
-        return [name for group in groups for name in group]
-
-    def knows_type(self) -> Column:
-        """Whether a row's type was seen in fitting."""
-        return number_for(F.col(TYPE), dict.fromkeys(self.types, 1.0)).isNotNull()
+    def load(cls, spark: SparkSession, folder: str, listed: dict[str, float] | None) -> "TypeValues":
+        return cls(table=spark.read.parquet(f"{folder}/types")) if listed is None else cls(listed)
+
+
+def type_codes(rows: DataFrame) -> TypeValues:
+    """The place of each of the rows' types in sorted order, from 0."""
+    counts, limit = rows.groupBy(TYPE).agg(row_count()), max_listed_types(rows.sparkSession)
+    if len(few := counts.take(limit + 1)) <= limit:
+        return TypeValues({name: float(code) for code, (name, _) in enumerate(sorted(few))})
+    numbered = number_rows(counts, [TYPE], "type_no").selectExpr(TYPE, "type_no - 1D AS value", "n_rows")
+    return TypeValues(table=store(numbered, "type-codes"))
+
+
+def design_columns(spark: SparkSession, types: TypeValues, predictors: Sequence[str] = PREDICTORS) -> DataFrame:
+    """The ``column_no``, from 1, and ``column_name`` of each design column, and an indicator's ``value``."""
+    n_leading = predictors.index(TYPE) if TYPE in predictors else len(predictors)
+    shifts = [1] * n_leading + [max(types.count() - 1, 0)] * (len(predictors) - n_leading)
+    numeric = [(place + shifts[place], name, None) for place, name in enumerate(predictors) if name != TYPE]
+    indicators = types.in_order(spark).where("type_no > 1")
+    return small_table(spark, numeric, "column_no int, column_name string, value double").union(
+        indicators.selectExpr(f"int(type_no + {n_leading - 1})", f"'{TYPE}' || {TYPE}", "value")
+    )
 
 
 def design_entries(train: DataFrame, rows: DataFrame, keep: Sequence[str]) -> DataFrame:

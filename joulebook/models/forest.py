@@ -1,266 +1,246 @@
-"""Random forests for EUI (Breiman, 2001), and the searches over their two main settings.
+"""Random forests for EUI (Breiman, 2001).
 
 Every tree draws single rows with replacement and grows down to small nodes, so a forest is larger than its training
-rows. It is therefore a table of branches, and rows are sent to the branches to be scored.
+rows. It is therefore a table of *parts*, each a few megabytes of branches.
 """
 
 import json
-import math
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
-from itertools import batched, pairwise, product
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from joulebook.functions.numbers import constant
 from joulebook.functions.text import replace_text
-from joulebook.models.binning import N_BINS, Binning, cells_to_arrow, codes_of
-from joulebook.models.nodes import LEAF, MAX_DEPTH, NODE, ROUTE, Grove, column_of, reach_leaves
-from joulebook.models.training import Branch, TrainingSet, deal_rows, rows_in, task_rows
-from joulebook.operators.evaluation import tuning_curve
-from joulebook.operators.joins import look_up
+from joulebook.models.design import TypeValues, design_columns
+from joulebook.models.nodes import LEAF, MAX_DEPTH, NO_FOLD, ROUTE, Grove, routes_of
+from joulebook.models.plots import NO_PLOT, Plots, deal_rows, rows_in
+from joulebook.models.rows import VALUES, rows_of, with_values
+from joulebook.models.training import Crop, TrainingSet, task_rows
+from joulebook.models.votes import MAX_VOTES, Branches, mean_vote, summed_votes
+from joulebook.operators.joins import broadcast_limit, look_up
 from joulebook.operators.ordering import small_window
-from joulebook.operators.reshaping import stack
 from joulebook.operators.sampling import DEFAULT_SEED
-from joulebook.schema import NUMERIC_PREDICTORS, TYPE
+from joulebook.schema import PREDICTORS, TYPE
 from joulebook.sources import files
-from joulebook.sources.tables import small_table
-from joulebook.sources.workspace import new_folder, store
-
-# The values tried in tuning: candidate columns per split, and trees per forest.
-MTRY_GRID = tuple(range(5, 21))
-NTREES_GRID = (100, 250, 500, 750, 1000)
-
-# A row of the forest's table is a branch, or the trunk of its grove. ``gains`` are the errors removed per column.
-_PARTS = "root long, nodes binary, gains array<double>"
-_TRUNK = 0
-# A vote is a whole number of these steps across the training range, so that votes add up alike in any order.
-_VOTE_STEPS = 2.0**46
-_HELD_OUT_FOLD = 0
+from joulebook.sources.progress import Progress
+from joulebook.sources.workspace import materialize, new_folder, store
+from joulebook.workers import Batches, per_partition, ship_package
+
+# A part has the ``nodes`` of the branches that start at ``tops``, and the errors that they remove per design column.
+# The part without a plot holds the trunks of its batch of trees, and the ``plots`` of their nodes.
+_PART = pa.schema(
+    {
+        "batch": pa.int64(),
+        "plot": pa.int32(),
+        "part": pa.int64(),
+        "n_bytes": pa.int64(),
+        "tops": pa.binary(),
+        "nodes": pa.binary(),
+        "plots": pa.binary(),
+        "gains": pa.map_(pa.int32(), pa.float64()),
+    }
+)
+_PART_KEY = ("batch", "plot", "part")
+# A forest of more pieces than this, each as large as may be broadcast, stays where it is and has the rows sent to it.
+_MAX_PIECES = 8
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """How a forest is grown, the same at every size of input.
 
-    ``mtry`` columns are drawn for each split, or all if there are fewer. Nodes of ``node_size`` rows or fewer are
-    leaves, as are those at ``max_depth``, which cannot exceed 30.
+    ``mtry`` columns are drawn for each split, or all if there are fewer, and each is tried at every threshold. Nodes
+    of ``node_size`` rows or fewer are leaves, as are those at ``max_depth``, which cannot exceed 30.
     """
 
     ntrees: int = 100
     mtry: int = 20
     node_size: int = 5
     max_depth: int = MAX_DEPTH
-    n_bins: int = N_BINS
     seed: int = DEFAULT_SEED
 
     def __post_init__(self):
-        if self.max_depth > MAX_DEPTH:
-            raise ValueError(f"A tree has at most {MAX_DEPTH} levels")
-
-
-DEFAULT_FOREST = ForestSettings()
+        if self.max_depth > MAX_DEPTH or self.ntrees > MAX_VOTES:
+            raise ValueError(f"A forest has at most {MAX_VOTES} trees of {MAX_DEPTH} levels")
 
+    def grove(self, trees: np.ndarray, n_types: int) -> Grove:
+        return Grove(trees, n_types, self.node_size + 1, max_depth=self.max_depth, seed=self.seed)
 
-def _votes(nodes: np.ndarray, cells: np.ndarray, label_range: Sequence[float]) -> np.ndarray:
-    """Each tree's vote on each cell."""
-    shares = nodes["mean"] / (label_range[1] - label_range[0] or 1)
-    return np.rint(shares * _VOTE_STEPS).astype(np.int64)[reach_leaves(nodes, codes_of(cells))]
 
-
-def _mean_vote(n_trees: Column, label_range: Sequence[float]) -> Column:
-    lowest, highest = label_range
-    mean = lowest + F.sum("votes") / n_trees / _VOTE_STEPS * (highest - lowest)
-    return F.when(n_trees > 0, F.least(mean, F.lit(highest)))
+DEFAULT_FOREST = ForestSettings()
 
 
-def _gains(nodes: np.ndarray) -> list[float]:
-    splits = nodes[nodes["predictor"] != LEAF]
-    return np.bincount(column_of(splits["predictor"], splits["code"]), splits["gain"]).tolist()
+def _branches(trunks: np.ndarray, part: Row | dict) -> Branches:
+    return Branches(trunks, np.frombuffer(part["tops"], np.int64), np.frombuffer(part["nodes"], ROUTE))
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Trees whose mean is the prediction. Grown on no rows, it has no groves and predicts null."""
+    """Trees whose mean is the prediction. Grown on no rows, it has no trees and predicts null."""
 
-    binning: Binning
+    codes: TypeValues
     parts: DataFrame
     ntrees: int
-    n_groves: int
-    groves_at_once: int
     label_range: Sequence[float]
 
     def predict(self, rows: DataFrame, name: str = "predicted") -> DataFrame:
-        """Score each distinct cell once, and look the rows up among those."""
-        if not self.n_groves:
+        """Add the mean of the trees' predictions.
+
+        A forest that measures a few pieces is broadcast one piece at a time, and no row is shuffled. The rows are
+        sent to a larger one, once per plot rather than once per tree.
+        """
+        if not self.ntrees:
             return rows.withColumn(name, F.lit(None).cast("double"))
-        placed = store(rows.withColumn("_cell", self.binning.cell(rows.sparkSession)), "rows-to-score")
-        cells = placed.select(F.col("_cell").alias("cell")).distinct()
-        may_crowd = placed.count() > task_rows(rows.sparkSession)
-        batches = batched(range(self.n_groves), self.groves_at_once)
-        votes = stack(self._ask(cells, groves, may_crowd) for groves in batches)
-        predicted = votes.groupBy("_cell").agg(_mean_vote(F.lit(self.ntrees), self.label_range).alias(name))
-        return look_up(placed.drop(name), predicted, ["_cell"], placed.drop(name).columns).drop("_cell")
-
-    def _ask(self, cells: DataFrame, groves: Sequence[int], may_crowd: bool) -> DataFrame:
-        """The summed votes of each grove. A branch that very many cells reach is copied to several tasks."""
-        spark, label_range = cells.sparkSession, self.label_range
-        parts = self.parts.where(F.col("grove").between(groves[0], groves[-1])).select("grove", "root", "nodes")
-        trunks = {row.grove: np.frombuffer(row.nodes, NODE) for row in parts.where(F.col("root") == _TRUNK).collect()}
-        blocks, branch = deal_rows(cells, spark.sparkContext.broadcast(trunks)), ["grove", "root"]
-        if may_crowd:
-            needed = F.ceil(F.sum("size") / task_rows(spark)).alias("copies")
-            copies = store(blocks.groupBy(branch).agg(needed), "branch-copies")
-            blocks = look_up(blocks, copies, branch, ["block"]).withColumn("copy", F.pmod(F.hash("block"), "copies"))
-            parts = parts.join(copies, branch).withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-            branch = [*branch, "copy"]
-
-        def vote(arrived: pa.Table, part: pa.Table) -> pa.Table:
-            if not len(arrived):
-                return pa.table({"_cell": pa.array([], pa.binary()), "votes": pa.array([], pa.int64())})
-            asked, nodes = rows_in(arrived)["cell"], np.frombuffer(part["nodes"][0].as_py(), ROUTE)
-            return pa.table({"_cell": cells_to_arrow(asked), "votes": _votes(nodes, asked, label_range).sum(axis=0)})
-
-        branches = parts.where(F.col("root") != _TRUNK).groupBy(branch)
-        return blocks.groupBy(branch).cogroup(branches).applyInArrow(vote, "_cell binary, votes long")
+        ship_package(rows.sparkSession)
+        coded, pieces = with_values(rows, self.codes), self._pieces(broadcast_limit(rows.sparkSession))
+        voted = self._visit_rows(coded, pieces) if pieces else self._receive_rows(coded)
+        predicted = mean_vote(F.col("_votes"), F.lit(self.ntrees), self.label_range)
+        return voted.withColumn(name, predicted).drop("_votes", *VALUES)
+
+    def _pieces(self, limit: int) -> list[DataFrame] | None:
+        """The parts in consecutive pieces of at most ``limit`` bytes, or None if that takes too many."""
+        if self.parts.agg(F.sum("n_bytes")).first()[0] > _MAX_PIECES * limit:
+            return None
+        firsts, room = [], 0
+        for *key, n_bytes in sorted(self.parts.select(*_PART_KEY, "n_bytes").collect()):
+            if n_bytes > limit:
+                return None
+            if n_bytes > room:
+                firsts, room = [*firsts, F.array(*(F.lit(number).cast("long") for number in key))], limit
+            room -= n_bytes
+        piece = sum((F.array(*_PART_KEY) >= first).cast("int") for first in firsts)
+        return [self.parts.where(piece == number + 1) for number in range(len(firsts))]
+
+    def _with_votes(self, rows: DataFrame, branches: Broadcast) -> DataFrame:
+        label_range = self.label_range
+
+        @F.arrow_udf("long")
+        def vote(*values: pa.Array) -> pa.Array:
+            return pa.array(summed_votes(branches.value, rows_of(values), label_range))
+
+        return rows.withColumn("_votes", F.col("_votes") + vote(*VALUES))
+
+    def _visit_rows(self, rows: DataFrame, pieces: Sequence[DataFrame]) -> DataFrame:
+        """Add ``_votes`` on the map side. The sums are stored between pieces, so a worker holds one at a time."""
+        rows, trunks, shared = rows.withColumn("_votes", F.lit(0)), {}, None
+        for piece in pieces:
+            if shared:
+                rows = store(rows, "running-votes")
+                shared.destroy()
+            parts = piece.select("batch", "plot", "tops", "nodes").toArrow().to_pylist()
+            trunks |= {part["batch"]: np.frombuffer(part["nodes"], ROUTE) for part in parts if part["plot"] == NO_PLOT}
+            shared = rows.sparkSession.sparkContext.broadcast([_branches(trunks[own["batch"]], own) for own in parts])
+            rows = self._with_votes(rows, shared)
+        return rows
+
+    def _receive_rows(self, rows: DataFrame) -> DataFrame:
+        """Add ``_votes`` by dealing the rows to the plots of one batch of trees after another."""
+        keyed = store(rows.withColumn("_key", F.monotonically_increasing_id()), "rows-to-score")
+        spark, asked = rows.sparkSession, keyed.select(F.col("_key").alias("key"), *VALUES)
+
+        def add_batch(so_far: DataFrame | None, batch: slice) -> DataFrame:
+            votes = self._ask_batch(asked, self.parts.where(F.col("batch") == batch.start))
+            votes = votes if so_far is None else votes.union(so_far)
+            return votes.groupBy("key").agg(F.sum("_votes").alias("_votes"))
+
+        n_batches = self.parts.where(F.col("plot") == NO_PLOT).count()
+        votes = Progress(new_folder(spark, "running-votes")).accumulate(spark, n_batches, 1, add_batch)
+        return keyed.join(votes.withColumnRenamed("key", "_key").hint("merge"), "_key").drop("_key")
+
+    def _ask_batch(self, asked: DataFrame, parts: DataFrame) -> DataFrame:
+        """Sums of ``_votes`` by ``key``, one from each plot. A plot that very many rows reach is copied."""
+        spark, above = asked.sparkSession, parts.where(F.col("plot") == NO_PLOT).first()
+        trunks = np.frombuffer(above.nodes, ROUTE)
+        plots = spark.sparkContext.broadcast(Plots(trunks, np.frombuffer(above.plots, np.int64)))
+        blocks = deal_rows(asked, plots)
+        copies = materialize(blocks.groupBy("plot").agg(F.ceil(F.sum("size") / task_rows(spark)).alias("copies")))
+        blocks = look_up(blocks, copies, ["plot"], ["block"]).withColumn("copy", F.pmod(F.hash("block"), "copies"))
+        parts = look_up(parts.select("plot", "tops", "nodes", "part"), copies, ["plot"], ["part"])
+        parts = parts.withColumn("copy", F.expr("explode(sequence(0, copies - 1))"))
+        met = blocks.unionByName(parts, allowMissingColumns=True).repartition("plot", "copy")
+        vote = partial(_vote_in_plots, plots=plots, label_range=self.label_range)
+        votes = per_partition(met.sortWithinPartitions("plot", "copy", "part"), vote, "key long, _votes long")
+        if not above.tops:
+            return votes
+        finished = spark.sparkContext.broadcast([_branches(trunks, above)])
+        return votes.union(self._with_votes(asked.withColumn("_votes", F.lit(0)), finished).select("key", "_votes"))
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each design column's share of the squared error that splits remove, also scaled from 0 to 100."""
-        columns, numbered = self.binning.design.columns, [*NUMERIC_PREDICTORS, *self.binning.design.indicators]
-        totals = self.parts.select(F.posexplode("gains")).groupBy("pos").sum("col").collect()
-        removed = {numbered[place]: gain for place, gain in totals}
-        shares = np.array([removed.get(name, 0.0) for name in columns])
-        shares /= shares.sum() or 1
-        scaled = (shares - shares.min()) / np.ptp(shares) * 100 if np.ptp(shares) else [None] * len(shares)
-        rows = zip(columns, range(1, len(columns) + 1), shares, scaled, strict=True)
-        return small_table(spark, rows, "feature string, column_no int, error_share double, overall double")
+        gains = self.parts.select(F.explode("gains").alias("column_no", "gain")).groupBy("column_no").sum("gain")
+        columns = design_columns(spark, self.codes).join(gains.toDF("column_no", "gain"), "column_no", "left")
+        columns, gain = materialize(columns.fillna(0.0, ["gain"])), F.col("gain")
+        total, lowest, highest = columns.agg(F.sum(gain), F.min(gain), F.max(gain)).first()
+        return columns.select(
+            F.col("column_name").alias("feature"),
+            "column_no",
+            (gain / (total or 1)).alias("error_share"),
+            (F.try_divide(gain - lowest, F.lit(highest - lowest)) * 100).alias("overall"),
+        )
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.parts.write.parquet(f"{folder}/parts", mode="overwrite")
-        sizes = {name: getattr(self, name) for name in ("ntrees", "n_groves", "groves_at_once", "label_range")}
-        saved = {"binning": asdict(self.binning), "columns": self.binning.design.columns, "sizes": sizes}
+        design = {"predictors": PREDICTORS, "type_codes": self.codes.save(folder)}
+        saved = design | {"ntrees": self.ntrees, "label_range": self.label_range}
         files.write_text(spark, f"{folder}/model.json", json.dumps(saved))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Forest":
         saved = json.loads(files.read_text(spark, f"{folder}/model.json"))
-        return cls(Binning.from_dict(saved["binning"]), _read_parts(spark, f"{folder}/parts"), **saved["sizes"])
-
-
-def _read_parts(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(f"grove long, {_PARTS}").parquet(folder)
-
-
-def _plan_groves(
-    training: TrainingSet, settings: ForestSettings, mtrys: Sequence[int], sizes: Sequence[int], folds: Sequence
-) -> list[Grove]:
-    """Bundle the trees into tasks, such that each of the forest ``sizes`` is made up of the first few groves."""
-    if not training.n_rows or not folds:
-        return []
-    spark = training.rows.sparkSession
-    per_core = math.ceil(len(mtrys) * len(folds) * max(sizes) / spark.sparkContext.defaultParallelism)
-    together = max(min(task_rows(spark) // training.n_rows, per_core), 1)
-    bundles = [range(*ends) for ends in pairwise(sorted({*sizes, *range(0, max(sizes), together)}))]
-    rules = Grove(range(0), len(training.binning.design.types), settings.node_size + 1, max_depth=settings.max_depth)
-    return [
-        replace(rules, trees=trees, mtry=mtry, fold=fold, seed=settings.seed)
-        for trees, mtry, fold in product(bundles, mtrys, folds)
-    ]
-
-
-def _routes(nodes: np.ndarray) -> bytes:
-    return nodes[list(ROUTE.names)].astype(ROUTE).tobytes()
-
-
-def _as_part(branch: Branch) -> dict:
-    kept = [] if branch.final else [branch.nodes]
-    return {
-        "root": pa.array([nodes["name"][0] for nodes in kept], pa.int64()),
-        "nodes": pa.array(map(_routes, kept), pa.binary()),
-        "gains": pa.array(map(_gains, kept), pa.list_(pa.float64())),
-    }
-
+        codes = TypeValues.load(spark, folder, saved["type_codes"])
+        return cls(codes, _read_parts(spark, f"{folder}/parts"), saved["ntrees"], saved["label_range"])
 
-def _trunk_parts(trunks: dict[int, np.ndarray], limit: int) -> Iterable[tuple]:
-    """Each trunk, and as branches of one node those of its leaves that were too large to be sent to a task."""
-    for number, trunk in trunks.items():
-        yield number, _TRUNK, trunk.tobytes(), _gains(trunk)
-        for place in np.flatnonzero((trunk["predictor"] == LEAF) & (trunk["weight"] > limit)):
-            yield number, int(trunk["name"][place]), _routes(trunk[place : place + 1]), []
 
+def _vote_in_plots(batches: Batches, plots: Broadcast, label_range: Sequence[float]) -> Batches:
+    """Hold the blocks of rows that come first in each copy of a plot, and let its parts stream past them."""
+    arrivals = (batch.slice(place, 1).to_pylist()[0] for batch in batches for place in range(len(batch)))
+    for _, own in groupby(arrivals, itemgetter("plot", "copy")):
+        blocks = []
+        while (first_part := next(own))["block"]:
+            blocks.append(first_part["block"])
+        rows = rows_in(pa.chunked_array([blocks], pa.binary()))
+        branches = (_branches(plots.value.trunks, part) for part in chain([first_part], own))
+        yield pa.record_batch({"key": rows["key"].copy(), "_votes": summed_votes(branches, rows, label_range)})
 
-def fit_forest(rows: DataFrame, settings: ForestSettings = DEFAULT_FOREST, key: str = "row_id") -> Forest:
-    """Grow a forest on rows that have no null predictor."""
-    spark, training = rows.sparkSession, TrainingSet.prepare(rows.drop("fold"), settings.n_bins, key)
-    groves = _plan_groves(training, settings, [settings.mtry], [settings.ntrees], [None])
-    parts, folder = small_table(spark, [], f"grove long, {_PARTS}"), new_folder(spark, "forest")
-    for trunks, branches in training.grow(groves, _as_part, _PARTS):
-        above = small_table(spark, _trunk_parts(trunks, task_rows(spark)), f"grove long, {_PARTS}").coalesce(1)
-        stack([branches, above]).write.parquet(folder, mode="append")
-        parts = _read_parts(spark, folder)
-    return Forest(training.binning, parts, settings.ntrees, len(groves), training.groves_at_once, training.label_range)
 
+def _read_parts(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(from_arrow_schema(_PART)).parquet(folder)
 
-def _unseen_votes(branch: Branch, label_range: Sequence[float], out_of_bag: bool) -> dict:
-    """The votes on the held-out fold, or on all rows, of the trees that did not draw them."""
-    asked = out_of_bag | (branch.rows["fold"] == branch.grove.fold)
-    rows, unseen = branch.rows[asked], branch.weights[:, asked] == 0
-    votes = _votes(branch.nodes, rows["cell"], label_range) * unseen
-    known = {"key": rows["key"].copy(), "fold": rows["fold"].copy(), "actual": rows["label"] + label_range[0]}
-    return known | {"votes": votes.sum(axis=0), "voters": unseen.sum(axis=0)}
 
+def _part(grove: Grove, key: Sequence[int], tops: np.ndarray, nodes: np.ndarray) -> dict:
+    splits = nodes[nodes["predictor"] != LEAF]
+    gains = np.bincount(grove.column_of(splits["predictor"].astype(int), splits["value"]) + 1, splits["gain"])
+    used = [(column, gains[column]) for column in np.flatnonzero(gains)]
+    content = {"tops": tops.tobytes(), "nodes": routes_of(nodes).tobytes(), "gains": used}
+    return dict(zip(_PART_KEY, key, strict=True)) | content | {"n_bytes": tops.nbytes + len(content["nodes"])}
 
-def _grow_and_vote(training: TrainingSet, groves: Sequence[Grove], out_of_bag: bool = False) -> DataFrame:
-    """Unseen rows travel with the training rows, so each branch votes where it is grown and is never stored."""
-    schema = "key long, fold int, actual double, votes long, voters long"
-    harvest = partial(_unseen_votes, label_range=training.label_range, out_of_bag=out_of_bag)
-    votes = [table for _, table in training.grow(groves, harvest, schema)]
-    return stack(votes or [small_table(training.rows.sparkSession, [], f"grove long, {schema}")])
 
+def _as_parts(plot: int, _: np.ndarray, crops: Iterator[Crop], grove: Grove, batch: int) -> Batches:
+    for number, crop in enumerate(crops if plot != NO_PLOT else ()):
+        yield pa.RecordBatch.from_pylist([_part(grove, (batch, plot, number), crop.bundle.names, crop.nodes)], _PART)
 
-def predict_out_of_bag(rows: DataFrame, held_out: Column, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
-    """Grow a forest on the rows that are not ``held_out``, and predict every row by the trees that never drew it.
 
-    Adds their number as ``n_trees``, and ``predicted``, which is null if there are none.
-    """
-    training = TrainingSet.prepare(rows.where(~held_out).drop("fold"), settings.n_bins)
-    cell = training.binning.cell(rows.sparkSession)
-    others = rows.where(held_out).select("row_id", F.lit(_HELD_OUT_FOLD), F.lit(0.0), cell)
-    groves = _plan_groves(training, settings, [settings.mtry], [settings.ntrees], [_HELD_OUT_FOLD])
-    votes = _grow_and_vote(replace(training, rows=training.rows.union(others)), groves, out_of_bag=True)
-    n_trees = F.sum("voters").cast("int")
-    predictions = votes.groupBy("key").agg(n_trees, _mean_vote(n_trees, training.label_range))
-    predictions = predictions.toDF("row_id", "n_trees", "predicted")
-    return rows.join(predictions.hint("merge"), "row_id", "left").fillna(0, ["n_trees"])
-
-
-def _search(folded: DataFrame, settings: ForestSettings, parameter: str, values: Sequence[int]) -> DataFrame:
-    tried = {"mtry": [settings.mtry], "ntrees": [settings.ntrees], parameter: values}
-    training = TrainingSet.prepare(folded, settings.n_bins)
-    groves = _plan_groves(training, settings, tried["mtry"], tried["ntrees"], training.testable_folds())
-    belongs_to = [[g.mtry] if parameter == "mtry" else [n for n in values if n >= g.trees.stop] for g in groves]
-    forests = F.explode(F.get(constant(belongs_to, "array<array<int>>"), F.col("grove").cast("int")))
-    votes = _grow_and_vote(training, groves).withColumn(parameter, forests).groupBy(parameter, "fold", "key", "actual")
-    scored = votes.agg(_mean_vote(F.sum("voters"), training.label_range).alias("predicted"))
-    return tuning_curve(training.fold_errors(scored, parameter, values), parameter)
-
-
-def search_mtry(
-    folded: DataFrame, values: Sequence[int] = MTRY_GRID, settings: ForestSettings = DEFAULT_FOREST
-) -> DataFrame:
-    """The tuning curve over the number of candidate columns per split, cross-validated on the rows' folds."""
-    return _search(folded, settings, "mtry", values)
-
-
-def search_ntrees(
-    folded: DataFrame, values: Sequence[int] = NTREES_GRID, settings: ForestSettings = DEFAULT_FOREST
-) -> DataFrame:
-    """The tuning curve over the number of trees. A smaller forest is the start of a larger, so none is grown twice."""
-    return _search(folded, settings, "ntrees", values)
+def fit_forest(rows: DataFrame, settings: ForestSettings = DEFAULT_FOREST, key: str = "row_id") -> Forest:
+    """Grow a forest on rows that have no null predictor."""
+    spark, training = rows.sparkSession, TrainingSet.prepare(rows.drop("fold"), key)
+    trees, folder = training.trees([NO_FOLD], settings.ntrees, [settings.mtry]), new_folder(spark, "forest")
+    parts = spark.createDataFrame(_PART.empty_table())
+    for batch, start in enumerate(range(0, len(trees), training.trees_at_once)):
+        grove = settings.grove(trees[start : start + training.trees_at_once], training.n_types)
+        plots, branches = training.grow(grove, partial(_as_parts, grove=grove, batch=batch), parts.schema)
+        above = _part(grove, (batch, NO_PLOT, 0), plots.tops(NO_PLOT)["name"], plots.trunks)
+        above = spark.createDataFrame(pa.Table.from_pylist([above | {"plots": plots.plot.tobytes()}], _PART))
+        branches.union(above).write.parquet(folder, mode="append")
+        parts = _read_parts(spark, folder)
+    return Forest(training.codes, parts, len(trees), training.label_range)
 
 
 def top_features(importances: DataFrame, count: int = 10) -> DataFrame:

@@ -6,119 +6,157 @@ columns are *aliased*: they get no coefficient.
 """
 
 import json
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joulebook.functions.numbers import number_for
-from joulebook.models.design import Design
+from joulebook.concurrency import run_together
+from joulebook.models.design import TypeValues, design_columns, max_listed_types
+from joulebook.models.type_blocks import ALIAS_TOLERANCE, ListedTypes, TabledTypes
 from joulebook.operators.evaluation import error_metrics, with_fold_summary
-from joulebook.operators.moments import Moments, measure
+from joulebook.operators.joins import look_up
+from joulebook.operators.moments import NULLS, CellTable, Moments
+from joulebook.operators.reshaping import stack
 from joulebook.schema import EUI, PREDICTORS, TYPE
 from joulebook.sources import files
 from joulebook.sources.tables import small_table
 
 INTERCEPT = "(Intercept)"
-# A column is aliased if the earlier ones leave less than this share of its variance unexplained.
-ALIAS_TOLERANCE = 1e-9
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept and the coefficients of the unaliased design columns. Fitted on no rows, it predicts null."""
-
-    design: Design
-    intercept: float | None
-    coefficients: dict[str, float]
-
-    def equation(self) -> Column:
-        """The prediction as a plain expression, for tables and streams alike."""
-        numeric = [name for name in self.design.predictors if name in self.coefficients]
-        terms = [f"{self.coefficients[name]!r}D * {name}" for name in numeric]
-        value = F.lit(self.intercept).cast("double") + F.expr(" + ".join(["0D", *terms]))
-        effects = {level: self.coefficients.get(TYPE + level, 0.0) for level in self.design.types[1:]}
-        if not effects:
-            return value
-        return value + F.coalesce(number_for(F.col(TYPE), effects), F.lit(0.0))
+    """An intercept, the slopes of the unaliased numeric predictors, and the effect of each type.
+
+    The first type and the ``aliased_types`` have an effect of zero. Fitted on no rows, the model predicts null.
+    """
+
+    predictors: tuple[str, ...]
+    intercept: float | None = None
+    slopes: dict[str, float] = field(default_factory=dict)
+    effects: TypeValues = field(default_factory=TypeValues)
+    aliased_types: tuple[str, ...] = ()
+
+    def equation(self, effect: Column) -> Column:
+        """The prediction as a plain expression, given the effect of the row's type or null for an unseen one."""
+        terms = F.expr(" + ".join(["0D", *(f"{slope!r}D * {name}" for name, slope in self.slopes.items())]))
+        return F.lit(self.intercept).cast("double") + terms + F.coalesce(effect, F.lit(0.0))
 
     def predict(self, rows: DataFrame, name: str = "predicted") -> DataFrame:
-        return rows.withColumn(name, self.equation())
+        """Add the prediction, to a table or a stream."""
+        return self.effects.attach(rows, "_effect").withColumn(name, self.equation(F.col("_effect"))).drop("_effect")
 
     def terms(self, spark: SparkSession) -> DataFrame:
         """One row per term, the intercept first; the coefficient of an aliased term is null."""
-        known = {INTERCEPT: self.intercept, **self.coefficients}
-        names = [] if self.intercept is None else [INTERCEPT, *self.design.columns]
-        rows = [(name, place, known.get(name), name not in known) for place, name in enumerate(names)]
-        return small_table(spark, rows, "term string, term_no int, coefficient double, aliased boolean")
+        schema = "term string, term_no int, coefficient double, aliased boolean"
+        if self.intercept is None:
+            return small_table(spark, [], schema)
+        name = F.col("column_name")
+        effect = F.when(~name.isin([TYPE + own for own in self.aliased_types]), F.col("value"))
+        coefficient = F.coalesce(*(F.when(name == own, slope) for own, slope in self.slopes.items()), effect)
+        columns = design_columns(spark, self.effects, self.predictors)
+        first = small_table(spark, [(INTERCEPT, 0, self.intercept, False)], schema)
+        return first.union(columns.select(name, "column_no", coefficient, coefficient.isNull()))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        aliased = [name for name in self.design.columns if name not in self.coefficients]
-        files.write_text(spark, f"{folder}/model.json", json.dumps(asdict(self) | {"aliased": aliased}, indent=1))
+        aliased = [name for name in self.predictors if name != TYPE and name not in self.slopes]
+        saved = vars(self) | {"effects": self.effects.save(folder), "aliased_predictors": aliased}
+        files.write_text(spark, f"{folder}/model.json", json.dumps(saved, indent=1))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LinearModel":
         saved = json.loads(files.read_text(spark, f"{folder}/model.json"))
-        return cls(Design.of_types(**saved["design"]), saved["intercept"], saved["coefficients"])
+        effects, aliased = TypeValues.load(spark, folder, saved["effects"]), tuple(saved["aliased_types"])
+        return cls(tuple(saved["predictors"]), saved["intercept"], saved["slopes"], effects, aliased)
 
 
-def regression_moments(
-    rows: DataFrame, predictors: Sequence[str] = PREDICTORS, labels: Sequence[str] = (EUI,), keys: Sequence[str] = ()
-) -> Moments:
-    """The moments that ``solve`` needs. Keeping the types apart stands in for multiplying out their indicators."""
-    numeric = [name for name in predictors if name != TYPE]
-    return measure(rows, [*numeric, *labels], [*keys, TYPE] if TYPE in predictors else keys)
+@dataclass(frozen=True)
+class LeastSquares:
+    """What one pass learns of the rows, from which the regressions on any of their parts and labels are solved.
+
+    Keeping the types apart stands in for multiplying out their indicators. Few are kept apart in ``moments``. Many
+    stay on Spark in ``by_type``, and ``moments`` are then pooled over the types.
+    """
+
+    moments: Moments
+    by_type: CellTable | None = None
+
+    @classmethod
+    def measure(
+        cls,
+        rows: DataFrame,
+        predictors: Sequence[str] = PREDICTORS,
+        labels: Sequence[str] = (EUI,),
+        keys: Sequence[str] = (),
+    ) -> "LeastSquares":
+        """Measure the rows, keeping apart the few values of each of ``keys``."""
+        columns = [*(name for name in predictors if name != TYPE), *labels]
+        if TYPE not in predictors:
+            return cls(CellTable.of(rows, columns, keys).collect())
+        cells = CellTable.of(rows.withColumn("untyped", F.isnull(TYPE)), columns, [*keys, "untyped", TYPE])
+        if few := cells.collect(max_listed_types(rows.sparkSession)):
+            return cls(few)
+        cells = cells.stored()
+        return cls(cells.pooled([*keys, "untyped", NULLS]).collect(), cells)
+
+    def parts(self, key: str) -> list:
+        """The values of a key that have rows."""
+        return sorted(set(self.moments.keys[key]))
+
+    def among(self, key: str, parts: Collection) -> "LeastSquares":
+        """Only the rows with the given values of a key."""
+        chosen = np.array([value in parts for value in self.moments.keys[key]], bool)
+        return LeastSquares(self.moments.where(chosen), self.by_type and self.by_type.where(F.col(key).isin([*parts])))
+
+    def n_rows(self, label: str = EUI) -> int:
+        return self.moments.where(self.moments.filled(label)).n_rows
+
+    def _types(self, moments: Moments, label: str) -> ListedTypes | TabledTypes:
+        if self.by_type is None:
+            return ListedTypes(moments.merged(TYPE, moments.keys[TYPE]))
+        return TabledTypes(self.by_type.where(~F.isnan(self.by_type.mean(label))).pooled([TYPE]).stored(), moments)
+
+    def type_means(self) -> TypeValues:
+        """The mean EUI of each type."""
+        return self._types(self.moments, EUI).combine_means({EUI: 1.0})
+
+    def solve(self, predictors: Sequence[str] = PREDICTORS, label: str = EUI) -> LinearModel:
+        """The least-squares fit to those of the rows that have the label."""
+        moments, numeric = self.moments.where(self.moments.filled(label)), [name for name in predictors if name != TYPE]
+        if any(moments.keys.get("untyped", ())) or not all(moments.filled(name).all() for name in numeric):
+            raise ValueError("Rows with a null predictor must be set aside before fitting")
+        if not moments.n_rows:
+            return LinearModel(tuple(predictors))
+        used = [moments.columns.index(name) for name in (*numeric, label)]
+        total = moments.pooled_scatter()[np.ix_(used, used)]
+        floors = ALIAS_TOLERANCE * np.diag(total)
+
+        def line(scatter: np.ndarray, mean: np.ndarray) -> tuple[float, dict[str, float]]:
+            kept, slopes = eliminate_in_order(scatter, floors)
+            named = {numeric[place]: slope for place, slope in zip(kept, slopes.tolist(), strict=True)}
+            return float(mean[used[-1]] - mean[used][kept] @ slopes), named
+
+        intercept, slopes = line(total, moments.pooled_mean())
+        if TYPE not in predictors:
+            return LinearModel(tuple(predictors), intercept, slopes)
+
+        # An indicator gives its type an intercept of its own, so the slopes are those within the types.
+        leading, types = predictors[: predictors.index(TYPE)], self._types(moments, label)
+        floors[: len(leading)] = [0 if name in slopes else np.inf for name in leading]
+        sharing = types.without_indicator([name for name in leading if name in slopes])
+        within = types.within - sharing.scatter.sum(axis=0) + sharing.pooled_scatter()
+        (intercept, slopes), base = line(within[np.ix_(used, used)], sharing.pooled_mean()), list(sharing.keys[TYPE])
+        effects = types.combine_means({label: 1.0} | {name: -slope for name, slope in slopes.items()}, -intercept, base)
+        return LinearModel(tuple(predictors), intercept, slopes, effects, tuple(base[1:]))
 
 
 def fit_linear(rows: DataFrame, predictors: Sequence[str] = PREDICTORS) -> LinearModel:
     """Regress EUI on the predictors, none of which may be null."""
-    return solve(regression_moments(rows, predictors), predictors)
-
-
-def solve(moments: Moments, predictors: Sequence[str] = PREDICTORS, label: str = EUI) -> LinearModel:
-    """The least-squares fit to those of the measured rows that have the label."""
-    moments = moments.where(moments.filled(label))
-    if None in moments.keys.get(TYPE, ()) or not all(moments.filled(name).all() for name in predictors if name != TYPE):
-        raise ValueError("Rows with a null predictor must be set aside before fitting")
-    design = Design.of_types(moments.keys.get(TYPE, ()), predictors)
-    if not moments.n_rows:
-        return LinearModel(design, None, {})
-
-    numeric = [name for name in predictors if name != TYPE]
-    used = [moments.columns.index(name) for name in (*numeric, label)]
-    total = moments.pooled_scatter()[np.ix_(used, used)]
-    floors = ALIAS_TOLERANCE * np.diag(total)
-    types = moments.merged(TYPE, moments.keys[TYPE] if TYPE in predictors else np.zeros(len(moments.count)))
-    n_leading = predictors.index(TYPE) if TYPE in predictors else 0
-    leading = [place for place in eliminate_in_order(total, floors)[0] if place < n_leading]
-    floors[:n_leading] = [0 if place in leading else np.inf for place in range(n_leading)]
-
-    # An indicator gives its type an intercept of its own, so the slopes are those within the types.
-    groups = types.merged("indicator", _own_intercepts(types, [used[place] for place in leading]))
-    kept, slopes = eliminate_in_order(groups.scatter.sum(axis=0)[np.ix_(used, used)], floors)
-    intercepts = groups.mean[:, used[-1]] - groups.mean[:, used][:, kept] @ slopes
-    names = [numeric[place] for place in kept] + [TYPE + design.types[place] for place in groups.keys["indicator"][1:]]
-    found = dict(zip(names, [*slopes, *(intercepts[1:] - intercepts[0])], strict=True))
-    coefficients = {name: float(found[name]) for name in design.columns if name in found}
-    return LinearModel(design, float(intercepts[0]), coefficients)
-
-
-def _own_intercepts(types: Moments, earlier: Sequence[int]) -> np.ndarray:
-    """For each type its place, or 0 if it shares the first type's intercept because its indicator is aliased.
-
-    Each indicator parts one type from the rest. What the ``earlier`` columns explain of it follows from the two
-    groups' means, so no matrix over the types is needed.
-    """
-    scatter, offsets = types.pooled_scatter()[np.ix_(earlier, earlier)], (types.mean - types.pooled_mean())[:, earlier]
-    places, n_rest, rest_sum = np.zeros(len(types.count), int), types.n_rows, np.zeros(len(earlier))
-    for place, n in enumerate(types.count[1:].tolist(), 1):
-        variance, shared = n * (n_rest - n) / n_rest, n * (offsets[place] - rest_sum / n_rest)
-        if variance - shared @ np.linalg.solve(scatter, shared) >= ALIAS_TOLERANCE * n * (1 - n / types.n_rows):
-            places[place], n_rest, rest_sum = place, n_rest - n, rest_sum - n * offsets[place]
-            scatter = scatter - np.outer(shared, shared) / variance
-    return places
+    return LeastSquares.measure(rows, predictors).solve(predictors)
 
 
 def eliminate_in_order(scatter: np.ndarray, floors: np.ndarray) -> tuple[list[int], np.ndarray]:
@@ -140,25 +178,33 @@ def cross_validate_linear(folded: DataFrame, predictors: Sequence[str] = PREDICT
 
     All the fits share one pass over the rows, and all the scoring a second.
     """
-    moments = regression_moments(folded, predictors, keys=["fold"])
-    folds = moments.keys["fold"]
-    models = {fold: solve(moments.where(folds != fold), predictors) for fold in sorted(set(folds))}
-    return with_fold_summary(_errors_by(folded, "fold", models)), solve(moments, predictors)
+    sums = LeastSquares.measure(folded, predictors, keys=["fold"])
+    others = {fold: sums.among("fold", set(sums.parts("fold")) - {fold}) for fold in sums.parts("fold")}
+    return with_fold_summary(_errors_by(folded, "fold", others, predictors)), sums.solve(predictors)
 
 
 def backtest_linear(rows: DataFrame) -> DataFrame:
     """The error of predicting each year after the first from a regression on the ``n_train`` rows of earlier years."""
-    moments = regression_moments(rows.withColumn("period", F.col("year")), keys=["period"])
-    periods = moments.keys["period"]
-    earlier = {year: moments.where(periods < year) for year in sorted(set(periods))[1:]}
-    errors = _errors_by(rows, "year", {year: solve(history) for year, history in earlier.items()})
-    sizes = [(year, history.n_rows) for year, history in earlier.items()]
-    return small_table(rows.sparkSession, sizes, "year int, n_train bigint").join(errors.drop("n_rows"), "year")
+    sums = LeastSquares.measure(rows.withColumn("period", F.col("year")), keys=["period"])
+    years = sums.parts("period")
+    earlier = {year: sums.among("period", years[:place]) for place, year in enumerate(years[1:], 1)}
+    errors = _errors_by(rows, "year", earlier, PREDICTORS).drop("n_rows")
+    sizes = [(year, history.n_rows()) for year, history in earlier.items()]
+    return small_table(rows.sparkSession, sizes, "year int, n_train bigint").join(errors, "year")
 
 
-def _errors_by(rows: DataFrame, part: str, models: dict[int, LinearModel]) -> DataFrame:
+def _errors_by(
+    rows: DataFrame, part: str, fitted_on: Mapping[int, LeastSquares], predictors: Sequence[str]
+) -> DataFrame:
     """Score each part of the rows with its own model, in one pass."""
-    predicted = F.when(F.isnull(part), F.lit(None).cast("double"))
-    for number, model in models.items():
-        predicted = predicted.when(F.expr(f"{part} = {number}"), model.equation())
+    models = run_together(rows.sparkSession, (partial(sums.solve, predictors) for sums in fitted_on.values()))
+    predicted, tables = F.when(F.isnull(part), F.lit(None).cast("double")), []
+    for number, model in zip(fitted_on, models, strict=True):
+        effect = model.effects.of_listed()
+        if model.effects.table is not None:
+            effect = F.col("_effect")
+            tables.append(model.effects.table.selectExpr(f"{number} AS {part}", TYPE, "value AS _effect"))
+        predicted = predicted.when(F.expr(f"{part} = {number}"), model.equation(effect))
+    if tables:
+        rows = look_up(rows, stack(tables), [part, TYPE], rows.columns)
     return error_metrics(rows.select(part, F.col(EUI).alias("actual"), predicted.alias("predicted")), [part])

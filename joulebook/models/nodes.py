@@ -1,235 +1,221 @@
-"""What a task does with tree nodes: tally their rows by bin, choose their splits, and send rows down them.
+"""Tree nodes, the rules by which they split, and how rows are sent down them.
 
 A node is named by its tree's place in the grove times 2**32, plus its number in the tree. The root is number 1, and
 the children of node k are 2k and 2k + 1. Arrays of nodes are sorted by name.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
-from joulebook.models.binning import TYPE_PREDICTOR
+from joulebook.schema import PREDICTORS, TYPE
 
 ROOT = 1
 LEAF = -1
 MAX_DEPTH = 30
-# What scoring needs of a node, and all that growing knows of it. ``gain`` is the squared error that its split removes.
-ROUTE = np.dtype([("name", "<i8"), ("predictor", "i1"), ("code", "<i4"), ("mean", "<f8")])
-NODE = np.dtype([*ROUTE.descr, ("weight", "<f8"), ("sse", "<f8"), ("gain", "<f8")])
+NO_FOLD = -(2**63)
+TYPE_PREDICTOR = PREDICTORS.index(TYPE)
+# Gains closer than this are tied, so that the order of summation never picks a split.
+TOLERANCE = 1e-9
+
+# ``values`` are the predictors, with the type's code for the type.
+ROW = np.dtype([("values", "<f8", len(PREDICTORS)), ("label", "<f8"), ("key", "<i8"), ("fold", "<i8")])
+# A tree holds out the rows of ``fold``, has no indicator for ``first_type``, and splits only a squared error above
+# ``min_error``.
+TREE = np.dtype([("number", "<i8"), ("mtry", "<f8"), ("fold", "<i8"), ("first_type", "<f8"), ("min_error", "<f8")])
+# What scoring needs of a node, and all that growing knows of it. ``value`` is a threshold, the code of the type that
+# is set apart, or a leaf's mean. ``gain`` is the squared error that the split removes.
+ROUTE = np.dtype([("name", "<i8"), ("value", "<f8"), ("predictor", "i1")])
+NODE = np.dtype([*ROUTE.descr, ("mean", "<f8"), ("weight", "<f8"), ("sse", "<f8"), ("gain", "<f8")])
 
 _NUMBER = (1 << 32) - 1
-# Gains closer than this are tied, so that the order of summation never picks a split.
-_TOLERANCE = 1e-9
 _POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(12)]) * 2.0**64
 
 
-def _scrambled(values: np.ndarray, salt: int) -> np.ndarray:
+def _scrambled(values: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
     """The SplitMix64 hash (Steele, Lea and Flood, 2014)."""
-    mixed = values.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(salt % 2**64)
+    mixed = values.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + salt
     mixed = (mixed ^ mixed >> 30) * np.uint64(0xBF58476D1CE4E5B9)
     mixed = (mixed ^ mixed >> 27) * np.uint64(0x94D049BB133111EB)
     return mixed ^ mixed >> 31
 
 
+class Offers(NamedTuple):
+    """Possible splits: the node's place, the predictor and its ``value``, and the gain."""
+
+    node: np.ndarray
+    predictor: np.ndarray
+    value: np.ndarray
+    gain: np.ndarray
+
+
 @dataclass(frozen=True)
 class Grove:
-    """Trees that are grown together, and the rules they follow.
+    """Trees that are grown together, and the rules they share.
 
     With a ``seed``, each tree draws its rows with replacement and each node tries ``mtry`` random columns. Draws
-    depend only on the seed, the tree's number and the row's key or the node's number. Rows of ``fold`` are held out.
-    A node is split only if its squared error exceeds ``min_error``.
+    depend only on the seed, the tree's number and the row's key or the node's number.
     """
 
-    trees: range
+    trees: np.ndarray
     n_types: int
     min_split: int
     min_side: int = 1
     max_depth: int = MAX_DEPTH
-    min_error: float = 0.0
-    mtry: float = math.inf
     seed: int | None = None
-    fold: int | None = None
 
     @property
     def n_columns(self) -> int:
-        return TYPE_PREDICTOR + max(self.n_types - 1, 0)
+        return len(PREDICTORS) - 1 + max(self.n_types - 1, 0)
 
-    def _random(self, tree: int) -> np.random.Generator:
-        return np.random.default_rng([self.seed % 2**64, tree])
+    def column_of(self, predictor: np.ndarray, value: np.ndarray | float) -> np.ndarray:
+        """The design column, from 0, that a split uses."""
+        numeric = predictor + (predictor > TYPE_PREDICTOR) * (self.n_columns - len(PREDICTORS))
+        return np.where(predictor == TYPE_PREDICTOR, TYPE_PREDICTOR + value - 1, numeric).astype(int)
 
-    def weights(self, rows: np.ndarray) -> np.ndarray:
-        """How often each tree draws each row: a Poisson number, so that no task needs to know the other rows."""
-        draws = np.ones((len(self.trees), len(rows)), np.uint8)
-        for place, tree in enumerate(self.trees if self.seed is not None else ()):
-            salt = int(self._random(tree).integers(2**63))
-            draws[place] = np.searchsorted(_POISSON_STEPS, _scrambled(rows["key"], salt))
-        return draws if self.fold is None else draws * (rows["fold"] != self.fold)
+    @cached_property
+    def _salts(self) -> np.ndarray:
+        return _scrambled(self.trees["number"], self.seed % 2**64)
+
+    def weights(self, tree: int, rows: np.ndarray, members: np.ndarray) -> np.ndarray:
+        """How often a tree draws some of the rows: a Poisson number, so that no task needs to know the other rows."""
+        fitted = rows["fold"][members] != self.trees["fold"][tree]
+        if self.seed is None:
+            return fitted.astype(float)
+        return np.searchsorted(_POISSON_STEPS, _scrambled(rows["key"][members], self._salts[tree])) * (fitted * 1.0)
 
     @cached_property
     def _orders(self) -> tuple[np.ndarray, np.ndarray]:
-        shuffles = np.array([self._random(tree).permutation(self.n_columns) for tree in self.trees])
-        return shuffles, np.flatnonzero(np.gcd(np.arange(self.n_columns), self.n_columns) == 1)
+        shuffle = np.random.default_rng(self.seed % 2**64).permutation(self.n_columns)
+        return shuffle, np.flatnonzero(np.gcd(np.arange(self.n_columns), self.n_columns) == 1)
 
     def turns(self, names: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        """The place of each column in its node's random order: a stride through its tree's shuffled columns."""
+        """The place of each column in its node's order: a random stride through the shuffled columns, if any."""
         if self.seed is None:
             return np.broadcast_arrays(names, columns)[1]
-        shuffles, strides = self._orders
-        luck = (_scrambled(names + (self.trees.start << 32), self.seed) >> 1).astype(np.int64)
-        return (shuffles[names >> 32, columns] * strides[luck % len(strides)] + (luck >> 32)) % self.n_columns
+        shuffle, strides = self._orders
+        luck = (_scrambled(names & _NUMBER, ~self._salts[names >> 32]) >> 1).astype(np.int64)
+        steps = columns * strides[luck % len(strides)] + (luck >> 21)
+        return (shuffle[steps % self.n_columns] + (luck >> 42)) % self.n_columns
+
+    def draws(self, names: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """Whether each column is among the ``mtry`` that its node tries."""
+        return self.turns(names, columns) < self.trees["mtry"][names >> 32]
 
     def may_split(self, nodes: np.ndarray) -> np.ndarray:
-        shallow = (nodes["name"] & _NUMBER) < 2**self.max_depth
-        return shallow & (nodes["weight"] >= self.min_split) & (nodes["sse"] > self.min_error)
+        shallow, least = (nodes["name"] & _NUMBER) < 2**self.max_depth, self.trees["min_error"][nodes["name"] >> 32]
+        return shallow & (nodes["weight"] >= self.min_split) & (nodes["sse"] > least)
 
+    def accept_best(self, nodes: np.ndarray, offers: Sequence[Offers]) -> None:
+        """Split each node by the best of its first ``mtry`` columns, or if none of them can, by the next that can.
 
-def new_leaves(names: np.ndarray) -> np.ndarray:
-    """Nodes without a split, whose statistics are still to be filled in."""
-    nodes = np.zeros(len(names), NODE)
-    nodes["name"], nodes["predictor"] = names, LEAF
-    return nodes
+        Ties go to the earlier column and then to the lower threshold.
+        """
+        if not offers:
+            return
+        node, predictor, value, gain = map(np.concatenate, zip(*offers, strict=True))
 
+        def lowest(values: np.ndarray) -> np.ndarray:
+            per_node = np.full(len(nodes), np.inf)
+            np.minimum.at(per_node, node, values.astype(float))
+            return per_node[node]
 
-def children_of(names: np.ndarray) -> np.ndarray:
-    """The names of both children of each node, in order."""
-    return ((names + (names & _NUMBER))[:, None] + [0, 1]).ravel()
+        names = nodes["name"][node]
+        turn = self.turns(names, self.column_of(predictor, value))
+        gain = np.where((turn < self.trees["mtry"][names >> 32]) | (turn == lowest(turn)), gain, -1)
+        noise = (nodes["weight"] * (TOLERANCE * nodes["mean"]) ** 2)[node]
+        won = (gain >= -lowest(-gain) * (1 - TOLERANCE)) & (gain > noise)
+        for preference in (turn, value):
+            won &= preference == lowest(np.where(won, preference, np.inf))
+        for name, values in (("predictor", predictor), ("value", value), ("gain", gain)):
+            nodes[name][node[won]] = values[won]
 
 
-def joined(parts: Sequence[np.ndarray]) -> np.ndarray:
-    """Several arrays of nodes as one."""
-    nodes = np.concatenate(parts)
-    return nodes.take(np.argsort(nodes["name"], kind="stable"))
+def gain_of(side: np.ndarray, rest: np.ndarray, excess: np.ndarray) -> np.ndarray:
+    """The squared error removed by setting apart a weight of ``side``, whose labels exceed the mean by ``excess``."""
+    return excess * excess * (side + rest) / np.maximum(side * rest, 1)
 
 
-def tally(node: np.ndarray, codes: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each combination of node and code that occurs, in order, with the sums of its rows' amounts."""
-    width = int(codes.max()) + 1
-    pairs, size = node * width + codes, (int(node.max()) + 1) * width
-    if size > 512 * len(pairs):
-        found, place = np.unique(pairs, return_inverse=True)
-    else:
-        occurs, places = np.zeros(size, bool), np.empty(size, np.int32)
-        occurs[pairs] = True
-        found = np.flatnonzero(occurs)
-        places[found] = np.arange(len(found))
-        place = places[pairs].astype(np.intp)
-    owners = found // width
-    return owners, found - owners * width, *(np.bincount(place, amount) for amount in amounts)
+def midway(below: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """The threshold between neighbouring values. Where no double lies between them, it is the lower."""
+    middle = below / 2 + above / 2
+    return np.where(middle < above, middle, below)
 
 
-class Offers(NamedTuple):
-    """The best split that each design column allows in each node."""
+def new_leaves(names: Sequence[int]) -> np.ndarray:
+    """Nodes without a split, whose statistics are still to be filled in."""
+    nodes = np.zeros(len(names), NODE)
+    nodes["name"], nodes["predictor"] = names, LEAF
+    return nodes
+
+
+def left_child(names: np.ndarray | int) -> np.ndarray | int:
+    """The name of the first child. That of the second is one higher."""
+    return names + (names & _NUMBER)
 
-    node: np.ndarray
-    predictor: np.ndarray
-    code: np.ndarray
-    gain: np.ndarray
 
+def ancestors_of(names: np.ndarray) -> np.ndarray:
+    """The names of all nodes above the given ones."""
+    numbers = (names & _NUMBER)[:, None] >> np.arange(1, MAX_DEPTH + 1)
+    return np.unique(((names & ~_NUMBER)[:, None] | numbers)[numbers > 0])
 
-def column_of(predictor: np.ndarray, code: np.ndarray) -> np.ndarray:
-    """The column that a split uses: a numeric predictor, or after those the indicator of a type but the first."""
-    return np.where(predictor == TYPE_PREDICTOR, TYPE_PREDICTOR + code - 1, predictor)
-
-
-def offers_of(grove: Grove, nodes: np.ndarray, predictor: int, tallies: Sequence[np.ndarray]) -> Offers:
-    """Weigh every split by one predictor, given its ``tally`` of weights and weighted labels."""
-    node, code, side, total = tallies
-    excess = total - side * nodes["mean"][node]
-    if predictor != TYPE_PREDICTOR:
-        starts = np.flatnonzero(np.diff(node, prepend=-1))
-        sizes = np.diff(starts, append=len(node))
-        running = (np.append(0, np.cumsum(amount)) for amount in (side, excess))
-        side, excess = (sums[1:] - np.repeat(sums[starts], sizes) for sums in running)
-    rest = nodes["weight"][node] - side
-    gain = np.where(np.minimum(side, rest) >= grove.min_side, excess**2 * (1 / side + 1 / np.maximum(rest, 1)), -1)
-    if predictor == TYPE_PREDICTOR:
-        best = np.flatnonzero((gain >= 0) & (code > 0))
-        return Offers(node[best], np.full(len(best), predictor), code[best], gain[best])
-    best = np.flatnonzero(gain >= np.repeat(np.maximum.reduceat(gain, starts) * (1 - _TOLERANCE), sizes))
-    best = best[np.diff(node[best], prepend=-1) > 0]
-    # The cut goes midway through any empty bins between the two sides.
-    return Offers(node[best], np.full(len(best), predictor), (code[best] + code[best + 1] - 1) // 2, gain[best])
-
-
-def accept_best(grove: Grove, nodes: np.ndarray, offers: Sequence[Offers]) -> None:
-    """Split each node by the best of its first ``mtry`` columns, or if none of them can, by the next that can."""
-    if not offers:
-        return
-    node, predictor, code, gain = map(np.concatenate, zip(*offers, strict=True))
-
-    def highest(values: np.ndarray) -> np.ndarray:
-        per_node = np.full(len(nodes), -np.inf)
-        np.maximum.at(per_node, node, values.astype(float))
-        return per_node[node]
-
-    turn = grove.turns(nodes["name"][node], column_of(predictor, code))
-    gain = np.where((turn < grove.mtry) | (-turn == highest(-turn)), gain, -1)
-    noise = (nodes["weight"] * (_TOLERANCE * nodes["mean"]) ** 2)[node]
-    tied = (gain >= highest(gain) * (1 - _TOLERANCE)) & (gain > noise)
-    won = tied & (-turn == highest(np.where(tied, -turn, -np.inf)))
-    for field, values in (("predictor", predictor), ("code", code), ("gain", gain)):
-        nodes[field][node[won]] = values[won]
-
-
-def is_right(predictor: np.ndarray, code: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Whether a split sends a value to its second child: a higher bin, or the type that it sets apart."""
-    return np.where(predictor == TYPE_PREDICTOR, values == code, values > code)
-
-
-def _goes_right(nodes: np.ndarray, node: np.ndarray, codes: np.ndarray, row: np.ndarray) -> np.ndarray:
-    predictor, code = nodes["predictor"].astype(np.intp)[node], np.ascontiguousarray(nodes["code"])[node]
-    return is_right(predictor, code, codes.take(predictor * codes.shape[1] + row))
-
-
-def grow_branches(grove: Grove, root: int, codes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Grow everything below node ``root`` in each tree of a grove, level by level, from the rows that reach it."""
-    node, row = np.nonzero(weights)
-    weight, levels = weights[node, row].astype(float), []
-    nodes = new_leaves(np.arange(len(grove.trees)) << 32 | root)
-    # A predictor that allows no split of a node allows none below it either.
-    hopeful = np.ones((len(codes), len(nodes)), bool)
-    while len(nodes):
-        levels.append(nodes)
-        amount = weight * labels[row]
-        nodes["weight"] = np.bincount(node, weight)
-        nodes["mean"] = means = np.bincount(node, amount) / nodes["weight"]
-        nodes["sse"] = np.bincount(node, weight * (labels[row] - means[node]) ** 2)
-        hopeful &= grove.may_split(nodes)
-
-        drawn = grove.turns(nodes["name"], np.arange(TYPE_PREDICTOR)[:, None]) < grove.mtry
-        drawn, offers, stuck = np.vstack([drawn, np.ones(len(nodes), bool)]), [], np.ones(len(nodes), bool)
-        for tried in (drawn, ~drawn):
-            for predictor, wanted in enumerate(tried & hopeful & stuck):
-                if not wanted.any():
-                    continue
-                inside = np.flatnonzero(wanted[node])
-                among_wanted = (np.cumsum(wanted) - 1)[node[inside]]
-                owners, *sums = tally(among_wanted, codes[predictor][row[inside]], weight[inside], amount[inside])
-                offers.append(offers_of(grove, nodes, predictor, [np.flatnonzero(wanted)[owners], *sums]))
-                hopeful[predictor, wanted] = False
-                hopeful[predictor, offers[-1].node], stuck[offers[-1].node] = True, False
-        accept_best(grove, nodes, offers)
-
-        is_split = nodes["predictor"] != LEAF
-        going_on = np.flatnonzero(is_split[node])
-        node, row, weight = node[going_on], row[going_on], weight[going_on]
-        node = (2 * np.cumsum(is_split) - 2)[node] + _goes_right(nodes, node, codes, row)
-        nodes, hopeful = new_leaves(children_of(nodes["name"][is_split])), hopeful[:, is_split].repeat(2, axis=1)
-    return joined(levels)
-
-
-def reach_leaves(nodes: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """For each tree among the nodes and each row, the place of the leaf that the row falls into."""
-    names, is_split = np.ascontiguousarray(nodes["name"]), nodes["predictor"] != LEAF
-    tops, left = np.flatnonzero(np.diff(names >> 32, prepend=-1)), np.searchsorted(names, names + (names & _NUMBER))
-    reached, rows = np.repeat(tops, codes.shape[1]), np.tile(np.arange(codes.shape[1]), len(tops))
-    moving = np.flatnonzero(is_split[reached])
-    while len(moving):
-        node = reached[moving]
-        reached[moving] = node = left[node] + _goes_right(nodes, node, codes, rows[moving])
-        moving = moving[is_split[node]]
-    return reached.reshape(len(tops), -1)
+
+def joined(parts: Sequence[np.ndarray]) -> np.ndarray:
+    """Several arrays of nodes as one."""
+    nodes = np.concatenate(parts)
+    return nodes.take(np.argsort(nodes["name"]))
+
+
+def routes_of(nodes: np.ndarray) -> np.ndarray:
+    return nodes[list(ROUTE.names)].astype(ROUTE)
+
+
+def goes_right(predictor: np.ndarray, value: np.ndarray, rows: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """Whether splits send rows to their second child: for a value above the threshold, or the type set apart."""
+    own = rows.view(float).take(members * (ROW.itemsize // 8) + predictor)
+    return np.where(predictor == TYPE_PREDICTOR, own == value, own > value)
+
+
+def rows_reaching(trunks: np.ndarray, names: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The places of the rows in each of the named nodes that has any. Only the paths to those nodes are followed."""
+    above = trunks[np.searchsorted(trunks["name"], ancestors_of(names))]
+    splits = {name: (predictor, value) for name, value, predictor, *_ in above.tolist()}
+    wanted, everyone = {*names.tolist(), *splits}, np.arange(len(rows))
+    waiting = [(tree << 32 | ROOT, everyone) for tree in np.unique(names >> 32)[::-1].tolist()]
+    while waiting:
+        name, members = waiting.pop()
+        if len(members) and name in splits:
+            right = goes_right(*splits[name], rows, members)
+            sides = ((left_child(name) + 1, right), (left_child(name), ~right))
+            waiting += [(child, members.compress(side)) for child, side in sides if child in wanted]
+        elif len(members):
+            yield name, members
+
+
+class Descent:
+    """Sends rows down nodes a level at a time, which suits many small nodes."""
+
+    def __init__(self, nodes: np.ndarray):
+        self._names, self._value = np.ascontiguousarray(nodes["name"]), np.ascontiguousarray(nodes["value"])
+        self._predictor, self._left = nodes["predictor"].copy(), np.searchsorted(self._names, left_child(self._names))
+
+    def leaves(self, names: np.ndarray, sizes: np.ndarray, rows: np.ndarray, members: np.ndarray) -> np.ndarray:
+        """The place of the leaf that each member falls into. ``sizes`` say how many start at each of ``names``."""
+        reached = node = np.searchsorted(self._names, names).repeat(sizes)
+        moving = np.arange(len(members))
+        while len(going_on := np.flatnonzero(self._predictor[node] != LEAF)):
+            if len(going_on) < len(node):
+                node, moving, members = node[going_on], moving[going_on], members[going_on]
+            node = self._left[node] + goes_right(self._predictor[node], self._value[node], rows, members)
+            reached[moving] = node
+        return reached
+
+    def leaves_from_roots(self, rows: np.ndarray) -> np.ndarray:
+        """The place of the leaf that each row falls into, with a line for each tree."""
+        roots = self._names[self._names & _NUMBER == ROOT]
+        reached = self.leaves(roots, len(rows), rows, np.tile(np.arange(len(rows)), len(roots)))
+        return reached.reshape(len(roots), len(rows))

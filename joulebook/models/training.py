@@ -1,211 +1,190 @@
-"""Grow trees of any size on Spark (after Panda, Herbach, Basu and Bayardo, 2009).
+"""Grow any number of trees, of any size, from one stored copy of the rows (after Panda and others, 2009).
 
-Nodes with more rows than a task should hold form a tree's *trunk*. They are split level by level, from sums per node,
-predictor and bin that Spark aggregates. The rows of each smaller node are then shuffled to one task, which grows that
-*branch* to its leaves. Both steps choose splits by the same rule, so the limit changes the plan and not the trees.
+Nodes too large for a task form the ``trunks``, which are split from tallies where the rows lie. Their leaves are
+grouped into ``plots``, and one task grows all the ``branches`` of a plot from one read of its rows. Both steps try
+every threshold and choose by the same rule, so the size of a task changes the plan and not the trees.
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import batched
+from functools import cached_property
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from joulebook.concurrency import run_together
+from joulebook.functions.aggregates import row_count
 from joulebook.models import nodes as tree_nodes
-from joulebook.models.binning import CELL, N_BINS, Binning, codes_of
-from joulebook.models.nodes import LEAF, MAX_DEPTH, NODE, ROOT, Grove
+from joulebook.models.branches import BranchGrower, Bundle, in_bundles
+from joulebook.models.design import TypeValues, type_codes
+from joulebook.models.nodes import NO_FOLD, ROOT, TREE, Grove
+from joulebook.models.plots import NO_PLOT, Plots, deal_rows, plan_plots, rows_in
+from joulebook.models.rows import VALUES, row_arrays, with_values
+from joulebook.models.trunks import first_edges, grow_trunks
 from joulebook.operators.evaluation import error_metrics
 from joulebook.operators.joins import for_each_listed
-from joulebook.operators.moments import Moments, measure
 from joulebook.operators.sampling import is_complete
-from joulebook.schema import EUI, MODEL_COLUMNS
+from joulebook.schema import AREA, EUI, MODEL_COLUMNS, SCORE, TYPE
 from joulebook.sources.tables import small_table
 from joulebook.sources.workspace import materialize, store
-from joulebook.workers import Batches, flat_bytes, in_tables, per_partition
+from joulebook.workers import Batches, per_partition
 
 TASK_ROWS_SETTING = "spark.joulebook.treeRowsPerTask"
-DEFAULT_TASK_ROWS = 1 << 18
-# ``label`` is the EUI less the lowest EUI, so that a constant EUI has a squared error of exactly zero.
-ROW = np.dtype([("key", "<i8"), ("fold", "<i4"), ("label", "<f8"), ("cell", CELL)])
+DEFAULT_TASK_ROWS = 1 << 19
+BATCH_TREES_SETTING = "spark.joulebook.treesPerBatch"
+DEFAULT_BATCH_TREES = 2000
+# A branch takes this share of a task's rows at most, which leaves room for the branches that overlap it.
+_BRANCH_SHARE = 1 / 4
+# Rows times trees that keep one task busy for some minutes.
+_PLOT_WEIGHT = 1 << 26
 # Trees are taken in batches whose trunks have at most this many nodes together. That bounds what is broadcast.
-_TRUNK_NODES = 1 << 20
-_ROWS_AT_ONCE = 1 << 19
+_TRUNK_NODES = 1 << 23
 
 
-class Branch(NamedTuple):
-    """The nodes below one end of a grove's trunk, with the rows that reach them and each tree's draws of those.
+class Crop(NamedTuple):
+    """The ``nodes`` of a ``bundle`` of branches, and how often each of its members was drawn."""
 
-    A large node that cannot be split is a leaf of the trunk itself. Its rows come in several parts, marked ``final``.
-    """
-
-    grove: Grove
+    bundle: Bundle
     nodes: np.ndarray
-    rows: np.ndarray
     weights: np.ndarray
-    final: bool
 
 
-def task_rows(spark: SparkSession) -> int:
-    """The rows times trees that one task grows or scores at a time."""
-    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+# Makes batches of results from a plot's number, its rows, and its crops as they are grown.
+type Harvest = Callable[[int, np.ndarray, Iterator[Crop]], Batches]
 
 
-def _row_arrays(batches: Batches) -> Iterator[np.ndarray]:
-    """Batches with a ``cell`` and any other fields of ``ROW``, as a few large arrays."""
-    for table in in_tables(batches, _ROWS_AT_ONCE):
-        rows = np.zeros(len(table), ROW)
-        for name in table.schema.names:
-            values = table[name].combine_chunks()
-            rows[name] = flat_bytes(values)[0].view(CELL) if name == "cell" else values.to_numpy()
-        yield rows
-
-
-def deal_rows(rows: DataFrame, trunks: Broadcast) -> DataFrame:
-    """Send rows down the trunk of each ``grove``. Those that reach one ``root`` are packed in blocks of a ``size``."""
-
-    def deal(batches: Batches) -> Batches:
-        for held in _row_arrays(batches):
-            codes = codes_of(held["cell"])
-            for number, trunk in trunks.value.items():
-                [reached] = tree_nodes.reach_leaves(trunk, codes)
-                ends, sizes = np.unique(reached, return_counts=True)
-                blocks = np.split(held.take(np.argsort(reached, kind="stable")), np.cumsum(sizes)[:-1])
-                place = {"grove": np.full(len(ends), number), "root": trunk["name"][ends], "size": sizes}
-                yield pa.record_batch(place | {"weight": trunk["weight"][ends], "block": [b.tobytes() for b in blocks]})
-
-    return per_partition(rows, deal, "grove long, root long, size long, weight double, block binary")
-
-
-def rows_in(blocks: pa.Table) -> np.ndarray:
-    """The rows of blocks from ``deal_rows``, in an order that does not depend on how they were read."""
-    rows = flat_bytes(blocks["block"].combine_chunks())[0].view(ROW)
-    return rows.take(np.argsort(rows["key"], kind="stable"))
-
-
-def _tally_open_nodes(batches: Batches, groves: Mapping[int, Grove], state: Broadcast) -> Batches:
-    for rows in _row_arrays(batches):
-        codes = codes_of(rows["cell"])
-        for number, (trunk, open_names) in state.value.items():
-            [node], [weight] = tree_nodes.reach_leaves(trunk, codes), groves[number].weights(rows).astype(float)
-            used = np.flatnonzero(np.isin(trunk["name"], open_names)[node] & (weight > 0))
-            amounts = [weight[used] * rows["label"][used] ** power for power in range(3)]
-            for predictor in range(len(codes) if len(used) else 0):
-                owners, *sums = tree_nodes.tally(node[used], codes[predictor][used], *amounts)
-                place = [np.full(len(owners), number), trunk["name"][owners], np.full(len(owners), predictor)]
-                yield pa.record_batch([*place, *sums], ["grove", "name", "predictor", "code", "n", "total", "squares"])
-
-
-def _decide_node(groves: Mapping[int, Grove], key: tuple, tallies: pa.Table) -> pa.Table:
-    number, name = (value.as_py() for value in key)
-    tallies = tallies.sort_by([("predictor", "ascending"), ("code", "ascending")])
-    predictors, code, n, total, squares = (column.to_numpy() for column in tallies.columns[2:])
-    node, first = tree_nodes.new_leaves([name]), predictors == 0
-    node["weight"], node["mean"] = n[first].sum(), total[first].sum() / n[first].sum()
-    node["sse"] = np.maximum(squares[first].sum() - node["weight"] * node["mean"] ** 2, 0)
-    offers = []
-    for predictor in np.unique(predictors) if groves[number].may_split(node)[0] else ():
-        own = [column[predictors == predictor] for column in (np.zeros_like(code), code, n, total)]
-        offers.append(tree_nodes.offers_of(groves[number], node, predictor, own))
-    tree_nodes.accept_best(groves[number], node, offers)
-    if node["predictor"][0] != LEAF:
-        children, own = tree_nodes.new_leaves(tree_nodes.children_of(node["name"])), predictors == node["predictor"]
-        children["weight"] = np.bincount(tree_nodes.is_right(node["predictor"], node["code"], code[own]), n[own])
-        node = np.concatenate([node, children])
-    return pa.table({"grove": [number], "nodes": [node.tobytes()]})
+def task_rows(spark: SparkSession) -> int:
+    """The rows that one task holds while it grows or scores trees."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Training rows with the fields of ``ROW``, and the moments of their EUI per fold."""
+    """Stored rows with the fields of ``ROW``, and statistics of their folds.
+
+    The ``label`` is the EUI less the lowest EUI, so that a constant EUI has a squared error of exactly zero.
+    """
 
-    binning: Binning
+    codes: TypeValues
     rows: DataFrame
-    labels: Moments
+    folds: Sequence[Row]
+    n_stored: int
 
     @classmethod
-    def prepare(cls, rows: DataFrame, n_bins: int = N_BINS, key: str = "row_id") -> "TrainingSet":
-        """Bin rows that have a unique integer ``key``, every predictor, the EUI and, for tuning, a ``fold``."""
+    def prepare(cls, rows: DataFrame, key: str = "row_id", passive_fold: int = NO_FOLD) -> "TrainingSet":
+        """Store rows that have a unique integer ``key``, every predictor, the EUI and, for tuning, a ``fold``.
+
+        Rows of ``passive_fold`` come along only to be predicted.
+        """
         spark, stored = rows.sparkSession, store(_checked(rows, key), "training-rows")
-        steps = [partial(Binning.learn, stored, n_bins), partial(measure, stored, [EUI], ["fold"])]
-        binning, labels = run_together(spark, steps)
-        label = (F.col(EUI) - float(labels.low.min(initial=np.inf))).alias("label")
-        return cls(binning, stored.select("key", "fold", label, binning.cell(spark).alias("cell")), labels)
+        codes = type_codes(stored.where(F.col("fold") != passive_fold))
+        coded = with_values(stored, codes)
+        statistics = {"low": F.min, "high": F.max, "mean": F.avg, "variance": F.var_pop}
+        of_labels = (statistic(EUI).alias(name) for name, statistic in statistics.items())
+        of_types = F.min(f"_{TYPE}").alias("first_type"), F.max(f"_{TYPE}").alias("last_type")
+        folds = sorted(coded.groupBy("fold").agg(row_count(), *of_labels, *of_types).collect())
+        n_stored, folds = sum(own.n_rows for own in folds), [own for own in folds if own.fold != passive_fold]
+
+        label = F.col(EUI) - min((own.low for own in folds), default=0.0)
+        coded = coded.select("key", "fold", label.alias("label"), *VALUES)
+        if n_stored > task_rows(spark):
+            # With similar rows stored together, a task sends tallies for few of the trunks' nodes.
+            n_tasks = max(n_stored // task_rows(spark), spark.sparkContext.defaultParallelism)
+            coded = store(coded.repartitionByRange(n_tasks, f"_{TYPE}", f"_{SCORE}", f"_{AREA}", "key"), "sorted-rows")
+        return cls(codes, coded, folds, n_stored)
 
     @property
     def n_rows(self) -> int:
-        return self.labels.n_rows
+        return sum(own.n_rows for own in self.folds)
+
+    @property
+    def n_types(self) -> int:
+        return int(max((own.last_type + 1 for own in self.folds), default=0))
 
     @property
     def label_range(self) -> tuple[float, float]:
         """The lowest and highest EUI."""
-        return (float(self.labels.low.min()), float(self.labels.high.max())) if self.n_rows else (0.0, 0.0)
+        return min((own.low for own in self.folds), default=0.0), max((own.high for own in self.folds), default=0.0)
 
     @property
-    def branches_per_tree(self) -> int:
-        """About how many tasks share the rows of a tree."""
-        return max(math.ceil(self.n_rows / task_rows(self.rows.sparkSession)), 1)
+    def trees_at_once(self) -> int:
+        wanted = int(self.rows.sparkSession.conf.get(BATCH_TREES_SETTING, str(DEFAULT_BATCH_TREES)))
+        most_nodes = 2 * tree_nodes.MAX_DEPTH * (self.n_rows // self._branch_weight + 1)
+        return max(min(_TRUNK_NODES // most_nodes, wanted), 1)
 
     @property
-    def groves_at_once(self) -> int:
-        return max(_TRUNK_NODES // (2 * MAX_DEPTH * self.branches_per_tree), 1)
+    def _branch_weight(self) -> int:
+        return math.ceil(task_rows(self.rows.sparkSession) * _BRANCH_SHARE)
+
+    @cached_property
+    def _edges(self) -> list[np.ndarray]:
+        return first_edges(self.rows)
 
     def testable_folds(self) -> list[int]:
         """The folds that leave something to fit on when they are held out."""
-        folds = sorted(self.labels.keys["fold"])
-        return folds if len(folds) > 1 else []
-
-    def _trunks(self, groves: Mapping[int, Grove]) -> dict[int, np.ndarray]:
-        """Split the large nodes of all the groves' trees, with one pass over the rows per level."""
-        spark, root = self.rows.sparkSession, tree_nodes.new_leaves([ROOT])
-        root["weight"] = self.n_rows
-        trunks, limit = dict.fromkeys(groves, root), task_rows(spark)
-        large = {number: [ROOT] for number in groves if self.n_rows > limit}
-        while large:
-            state = spark.sparkContext.broadcast({number: (trunks[number], names) for number, names in large.items()})
-            schema = "grove long, name long, predictor long, code long, n double, total double, squares double"
-            tallies = per_partition(self.rows, partial(_tally_open_nodes, groves=groves, state=state), schema)
-            tallies = tallies.groupBy("grove", "name", "predictor", "code").sum("n", "total", "squares")
-            decided = tallies.groupBy("grove", "name").applyInArrow(
-                lambda key, table: _decide_node(groves, key, table), "grove long, nodes binary"
-            )
-            found, large = {}, {}
-            for number, nodes in decided.collect():
-                found.setdefault(number, []).append(np.frombuffer(nodes, NODE))
-                for child in found[number][-1][1:]:
-                    if child["weight"] > limit:
-                        large.setdefault(number, []).append(child["name"])
-            for number, parts in found.items():
-                new = np.concatenate(parts)
-                trunks[number] = tree_nodes.joined([trunks[number][~np.isin(trunks[number]["name"], new["name"])], new])
-            state.destroy()
-        return trunks
-
-    def grow(self, groves: Sequence[Grove], harvest: Callable[[Branch], dict], schema: str) -> Iterator[tuple]:
-        """Grow the groves in batches. Yields a batch's trunks, and the columns that ``harvest`` makes of its branches.
-
-        The table also has the ``grove``'s place in the list. Several trees may share a grove only if the rows fit
-        in a task.
+        return [own.fold for own in self.folds] if len(self.folds) > 1 else []
+
+    def _without(self, fold: int) -> tuple[float, float, float]:
+        """The first type, mean EUI and squared error of the rows outside a fold."""
+        others = [own for own in self.folds if own.fold != fold]
+        mean = np.average([own.mean for own in others], weights=[own.n_rows for own in others])
+        error = sum(own.n_rows * (own.variance + (own.mean - mean) ** 2) for own in others)
+        return min(own.first_type for own in others), mean, error
+
+    def trees(self, folds: Sequence[int], count: int = 1, mtrys: Sequence = (math.inf,), cp: float = 0) -> np.ndarray:
+        """``count`` trees for each held-out fold and ``mtry``, which stop at ``cp`` times the root's squared error."""
+        roots = {fold: self._without(fold) for fold in folds if self.n_rows}
+        trials = product(roots.items(), range(count), mtrys)
+        return np.array([(n, mtry, fold, first, cp * error) for (fold, (first, _, error)), n, mtry in trials], TREE)
+
+    def _plan(self, grove: Grove) -> Plots:
+        spark, n_trees = self.rows.sparkSession, len(grove.trees)
+        cores, total = spark.sparkContext.defaultParallelism, n_trees * self.n_rows
+        if self.n_stored <= task_rows(spark):
+            n_plots, places = min(max(cores, math.ceil(total / _PLOT_WEIGHT)), n_trees), np.arange(n_trees)
+            return Plots(tree_nodes.new_leaves(places << 32 | ROOT), places * n_plots // n_trees)
+        mean = self._without(NO_FOLD)[1] - self.label_range[0]
+        trunks = grow_trunks(self.rows, grove, self._edges, mean, self._branch_weight)
+        return plan_plots(self.rows, trunks, self._branch_weight, task_rows(spark), min(total // cores, _PLOT_WEIGHT))
+
+    def grow(self, grove: Grove, harvest: Harvest, schema: StructType | str) -> tuple[Plots, DataFrame]:
+        """Grow up to ``trees_at_once`` trees. Returns their trunks, and what ``harvest`` makes of their plots.
+
+        Large leaves that cannot be split belong to no plot. They are harvested where their rows lie.
         """
-        spark = self.rows.sparkSession
-        for batch in map(dict, batched(enumerate(groves), self.groves_at_once)):
-            trunks = spark.sparkContext.broadcast(self._trunks(batch))
-            is_final = F.col("weight") > task_rows(spark)
-            part = F.when(is_final, F.pmod(F.hash("block"), F.lit(self.branches_per_tree)) + 1).otherwise(0)
-            # Groves of whole trees take equal time, so they are dealt out in turn rather than by a hash.
-            n_tasks = min(len(batch), 4 * spark.sparkContext.defaultParallelism)
-            n_tasks += len(batch) * (self.branches_per_tree - 1)
-            task = F.pmod(F.col("grove") + F.hash("root", "part"), F.lit(n_tasks)).cast("int")
-            blocks = deal_rows(self.rows, trunks).withColumn("part", part).withColumn("task", task)
-            plots = blocks.repartitionById(n_tasks, "task").groupBy("task", "grove", "root", "part")
-            yield trunks.value, plots.applyInArrow(_branch_grower(batch, trunks, harvest), f"grove long, {schema}")
+        plan = self._plan(grove)
+        plots = self.rows.sparkSession.sparkContext.broadcast(plan)
+
+        def bundles(plot: int, rows: np.ndarray) -> Iterator[Bundle]:
+            return in_bundles(tree_nodes.rows_reaching(plots.value.trunks, plots.value.tops(plot)["name"], rows))
+
+        def grow_plot(batches: Batches) -> Batches:
+            if not (blocks := list(batches)):
+                return
+            plot, rows = blocks[0]["plot"][0].as_py(), rows_in(pa.Table.from_batches(blocks)["block"])
+            blocks.clear()
+            grower = BranchGrower(grove, rows)
+            drawn = ((bundle, grower.weights(bundle)) for bundle in bundles(plot, rows))
+            yield from harvest(plot, rows, (Crop(own, grower.grow(own, weights), weights) for own, weights in drawn))
+
+        def visit_finished_leaves(batches: Batches) -> Batches:
+            def crop(bundle: Bundle, rows: np.ndarray) -> Crop:
+                weights = [grove.weights(name >> 32, rows, members) for name, members in bundle.per_branch()]
+                return Crop(bundle, plots.value.tops(NO_PLOT), np.concatenate(weights))
+
+            for rows in row_arrays(batches):
+                yield from harvest(NO_PLOT, rows, (crop(bundle, rows) for bundle in bundles(NO_PLOT, rows)))
+
+        dealt = deal_rows(self.rows, plots).repartitionById(max(plan.size, 1), "plot")
+        results = per_partition(dealt, grow_plot, schema)
+        if len(plan.tops(NO_PLOT)):
+            results = results.union(per_partition(self.rows, visit_finished_leaves, schema))
+        return plan, results
 
     def fold_errors(self, scored: DataFrame, parameter: str, values: Sequence) -> DataFrame:
         """The errors per ``parameter`` value and ``fold``, from held-out rows with ``actual`` and ``predicted``."""
@@ -214,26 +193,10 @@ class TrainingSet:
         return for_each_listed(tried, errors, [parameter]).withColumn("n_rows", F.lit(self.n_rows).cast("bigint"))
 
 
-def _branch_grower(groves: Mapping[int, Grove], trunks: Broadcast, harvest: Callable[[Branch], dict]) -> Callable:
-    def grow_branch(key: tuple, blocks: pa.Table) -> pa.Table:
-        _, number, root, part = (value.as_py() for value in key)
-        grove, trunk, rows = groves[number], trunks.value[number], rows_in(blocks)
-        weights = grove.weights(rows)
-        if part:
-            nodes = trunk[trunk["name"] == root]
-        else:
-            # Out of very few rows a tree may draw none. It then takes each once.
-            weights[~weights.any(axis=1)] = rows["fold"] != grove.fold
-            nodes = tree_nodes.grow_branches(grove, root, codes_of(rows["cell"]), rows["label"].copy(), weights)
-        crop = pa.table(harvest(Branch(grove, nodes, rows, weights, final=part > 0)))
-        return crop.add_column(0, "grove", pa.array(np.full(len(crop), number)))
-
-    return grow_branch
-
-
 def _checked(rows: DataFrame, key: str) -> DataFrame:
     """The columns that fitting needs. Reading a row that lacks one of them is an error."""
     refusal = F.raise_error(F.lit("Rows with a null predictor or a null EUI must be set aside before fitting"))
     fold = F.col("fold") if "fold" in rows.columns else F.lit(1)
     checked_fold = F.when(is_complete() & F.isnotnull(EUI), fold).otherwise(refusal)
-    return rows.select(F.col(key).cast("long").alias("key"), checked_fold.cast("int").alias("fold"), *MODEL_COLUMNS)
+    keyed = rows.select(F.col(key).cast("long").alias("key"), checked_fold.cast("int").alias("fold"), *MODEL_COLUMNS)
+    return keyed.withColumn(EUI, F.col(EUI).cast("double"))

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from joulebook.concurrency import run_together
 from joulebook.functions.numbers import constant
-from joulebook.models.forest import DEFAULT_FOREST, ForestSettings, fit_forest
-from joulebook.models.linear import LinearModel, eliminate_in_order, fit_linear, regression_moments, solve
+from joulebook.models.forest import DEFAULT_FOREST, Forest, ForestSettings, fit_forest
+from joulebook.models.linear import LeastSquares, LinearModel, eliminate_in_order, fit_linear
 from joulebook.operators.distributions import Distribution
 from joulebook.operators.evaluation import METRICS, MODEL_NAMES, Model, error_metrics, score
 from joulebook.operators.joins import for_each_listed, look_up
-from joulebook.operators.moments import Moments, measure
+from joulebook.operators.moments import measure
 from joulebook.operators.ordering import first_per_key
+from joulebook.operators.reshaping import stack
 from joulebook.operators.sampling import Holdout, in_modelling_years, in_validation_year, is_complete, label_periods
-from joulebook.schema import AREA, MODEL_COLUMNS, PREDICTORS, TYPE, WEATHER
+from joulebook.schema import AREA, EUI, MODEL_COLUMNS, PREDICTORS, SCORE, TYPE, WEATHER
 from joulebook.sources.tables import small_table
 
 EMISSIONS = "total_ghg_emissions"
@@ -25,6 +26,9 @@ FUEL_USES = {"gas": "natural_gas_use", "electricity": "electricity_use"}
 # Two fuels count as proportional if one leaves less than this share of the other's squares unexplained.
 _PROPORTIONAL = 1e-12
 
+# Scores are percentiles, so this is that of the typical building.
+MEDIAN_SCORE = 50
+
 FORECAST_YEAR = 2030
 WARMING_STEPS = (0.0, 1.0, 2.0, 4.0)
 # Days a year above the degree-day base in a temperate climate. Warming adds cooling on these and saves heating on
@@ -34,8 +38,10 @@ COOLING_DAYS = 120
 
 def predict_with_status(rows: DataFrame, model: LinearModel) -> DataFrame:
     """Add ``predicted`` and a ``status``: ``incomplete`` (not predicted), ``unseen_type`` or ``scored``."""
-    status = F.when(~is_complete(), "incomplete").when(model.design.knows_type(), "scored").otherwise("unseen_type")
-    return rows.withColumns({"status": status, "predicted": F.when(is_complete(), model.equation())})
+    effect = F.col("_effect")
+    status = F.when(~is_complete(), "incomplete").when(effect.isNotNull(), "scored").otherwise("unseen_type")
+    outputs = {"status": status, "predicted": F.when(is_complete(), model.equation(effect))}
+    return model.effects.attach(rows, "_effect").withColumns(outputs).drop("_effect")
 
 
 def suspect_readings(rows: DataFrame, model: Model) -> DataFrame:
@@ -45,10 +51,21 @@ def suspect_readings(rows: DataFrame, model: Model) -> DataFrame:
     return outliers.withColumn("verdict", verdict).drop("side", "fence")
 
 
-def _fuel_moments(train: DataFrame) -> tuple[dict[str, Column], Moments]:
-    """Each fuel's use per square foot, and the moments from which to regress both on the predictors."""
-    intensities = {fuel: F.expr(f"if({AREA} > 0, {use} / {AREA}, NULL)") for fuel, use in FUEL_USES.items()}
-    return intensities, regression_moments(train.withColumns(intensities), labels=list(FUEL_USES))
+def _intensity(fuel: str) -> Column:
+    """A fuel's use per square foot; null without that use or a positive area."""
+    return F.expr(f"if({AREA} > 0, {FUEL_USES[fuel]} / {AREA}, NULL)")
+
+
+def _fuel_sums(train: DataFrame) -> LeastSquares:
+    """The sums from which both fuels' intensities are regressed on the predictors."""
+    return LeastSquares.measure(train.withColumns({fuel: _intensity(fuel) for fuel in FUEL_USES}), labels=[*FUEL_USES])
+
+
+def _with_intensities(rows: DataFrame, sums: LeastSquares) -> DataFrame:
+    """Add a column named after each fuel, with its regressed intensity."""
+    for fuel in FUEL_USES:
+        rows = sums.solve(label=fuel).predict(rows, fuel)
+    return rows
 
 
 def fuel_model_errors(holdout: Holdout) -> DataFrame:
@@ -56,13 +73,11 @@ def fuel_model_errors(holdout: Holdout) -> DataFrame:
 
     A row without that fuel's use, or without a positive area, is left out for that fuel. Both fits share one pass.
     """
-    intensities, moments = _fuel_moments(holdout.train)
-    pairs, sizes = [], []
-    for fuel, actual in intensities.items():
-        predicted = solve(moments, label=fuel).equation()
-        pairs.append(F.struct(F.lit(fuel).alias("fuel"), actual.alias("actual"), predicted.alias("predicted")))
-        sizes += [(fuel, name, moments.where(moments.filled(fuel)).n_rows) for name in ("test", "validation")]
-    scored = holdout.test_and_validation().select("set_name", F.inline(F.array(*pairs)))
+    sums = _fuel_sums(holdout.train)
+    sizes = [(fuel, name, sums.n_rows(fuel)) for fuel in FUEL_USES for name in ("test", "validation")]
+    pairs = F.array(*(F.struct(F.lit(fuel), _intensity(fuel), F.col(fuel).alias("predicted")) for fuel in FUEL_USES))
+    scored = _with_intensities(holdout.test_and_validation(), sums).select("set_name", F.inline(pairs))
+    scored = scored.toDF("set_name", "fuel", "actual", "predicted")
     errors = error_metrics(scored, ["fuel", "set_name"])
     listed = small_table(errors.sparkSession, sizes, "fuel string, set_name string, n_train bigint")
     joined = for_each_listed(listed, errors, ["fuel", "set_name"], ["n_scored"])
@@ -83,14 +98,11 @@ def emissions_forecast(holdout: Holdout) -> DataFrame:
 
     Models and factors come from the training rows. A negative modelled use counts as none.
     """
-    steps = [partial(_fuel_moments, holdout.train), partial(emission_factors, holdout.train)]
-    (_, moments), factors = run_together(holdout.panel.sparkSession, steps)
-    uses = {}
-    for fuel in FUEL_USES:
-        intensity = solve(moments, label=fuel).equation()
-        uses[fuel] = F.when(intensity < 0, 0.0).otherwise(intensity) * F.col(AREA)
+    steps = [partial(_fuel_sums, holdout.train), partial(emission_factors, holdout.train)]
+    sums, factors = run_together(holdout.panel.sparkSession, steps)
+    uses = {fuel: F.when(F.col(fuel) < 0, 0.0).otherwise(F.col(fuel)) * F.col(AREA) for fuel in FUEL_USES}
     rates = {fuel: F.lit(factor).cast("double") for fuel, factor in factors.items()}
-    return holdout.validation.where(F.col(AREA) > 0).select(
+    return _with_intensities(holdout.validation.where(F.col(AREA) > 0), sums).select(
         "row_id",
         "property_id",
         *(use.alias(f"predicted_{fuel}") for fuel, use in uses.items()),
@@ -100,6 +112,38 @@ def emissions_forecast(holdout: Holdout) -> DataFrame:
     )
 
 
+def retrofit_savings(
+    holdout: Holdout, settings: ForestSettings = DEFAULT_FOREST, target_score: int = MEDIAN_SCORE
+) -> DataFrame:
+    """The fuel and emissions that each validation row with an area would save by reaching ``target_score``.
+
+    One forest per fuel learns its use per square foot, and predicts it at the row's own score and at the raised one.
+    A row that is already there saves nothing. Savings are not clipped, so one may be negative.
+    """
+    buildings = holdout.validation.where(F.col(AREA) > 0).select("row_id", "property_id", *PREDICTORS)
+
+    def learn(fuel: str) -> Forest:
+        return fit_forest(holdout.train.withColumn(EUI, _intensity(fuel)).where(F.isnotnull(EUI)), settings)
+
+    def savings(fuel: str, forest: Forest) -> DataFrame:
+        raised = forest.predict(buildings, "intensity_now").withColumn(SCORE, F.greatest(SCORE, F.lit(target_score)))
+        saving = F.expr(f"(intensity_now - intensity_after) * {AREA}")
+        return forest.predict(raised, "intensity_after").select(
+            "row_id",
+            F.lit(fuel).alias("fuel"),
+            "property_id",
+            F.col(SCORE).alias("target_score"),
+            "intensity_now",
+            "intensity_after",
+            saving.alias("energy_saving"),
+            (saving * F.lit(factors[fuel]).cast("double")).alias("emission_saving"),
+        )
+
+    steps = [partial(emission_factors, holdout.train), *(partial(learn, fuel) for fuel in FUEL_USES)]
+    factors, *forests = run_together(buildings.sparkSession, steps)
+    return stack(map(savings, FUEL_USES, forests))
+
+
 def weather_comparison(panel: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """Fit regression and forest with each row's own weather, and with its year's mean, and validate all four.
 

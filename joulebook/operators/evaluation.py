@@ -103,10 +103,10 @@ def with_fold_summary(errors: DataFrame) -> DataFrame:
     return stack([folds, both.select(F.inline("rows"))])
 
 
-def tuning_curve(errors: DataFrame, parameter: str, larger_is_simpler: bool = False) -> DataFrame:
+def tuning_curve(errors: DataFrame, parameter: str, larger_is_simpler: bool = False, tolerance: float = 0) -> DataFrame:
     """Average the metrics of the folds of ``n_rows`` rows per parameter value.
 
-    ``is_best`` marks the lowest RMSE, ties going to the simpler model.
+    ``is_best`` marks the lowest RMSE, ties going to the simpler model. Errors within a relative ``tolerance`` tie.
     """
     curve = errors.groupBy(parameter, "n_rows").agg(
         F.expr("avg(rmse) AS rmse"),
@@ -114,7 +114,9 @@ def tuning_curve(errors: DataFrame, parameter: str, larger_is_simpler: bool = Fa
         F.expr("avg(mae) AS mae"),
         F.expr("avg(rsquared) AS rsquared"),
     )
-    best_first = small_window(F.asc_nulls_last("rmse"), F.desc(parameter) if larger_is_simpler else F.asc(parameter))
+    lowest = F.min("rmse").over(small_window(F.asc_nulls_last("rmse")))
+    curve = curve.withColumn("is_best", F.col("rmse") <= lowest * (1 + tolerance))
+    best_first = small_window(F.desc("is_best"), F.desc(parameter) if larger_is_simpler else F.asc(parameter))
     return curve.withColumn("is_best", F.row_number().over(best_first) == 1)
 
 

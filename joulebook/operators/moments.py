@@ -5,17 +5,21 @@ pooled, so every pair of columns or every cross-validation fold is served by tha
 deviations from the mean, never of raw values, so a column may vary ever so little beside its size.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from joulebook.workers import Batches, flat_bytes, in_tables, per_partition
+from joulebook.sources.workspace import store
+from joulebook.workers import Batches, in_tables, per_partition
 
+# The key that says which columns are null in a cell.
+NULLS = "_nulls"
 _STATISTICS = "_statistics"
 _ROWS_AT_ONCE = 1 << 18
 _CELLS_AT_ONCE = 1 << 14
@@ -73,23 +77,70 @@ class Moments:
         return Moments(self.columns, {name: values}, count, mean, low, high, scatter)
 
 
-def measure(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> Moments:
-    """The moments of numeric columns, in cells that never mix different ``keys`` or different patterns of nulls.
+@dataclass(frozen=True)
+class CellTable:
+    """``Moments`` as a table, for cells that may be too many for one machine."""
+
+    table: DataFrame
+    columns: tuple[str, ...]
+
+    @classmethod
+    def of(cls, rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> "CellTable":
+        """The moments of numeric columns, in cells that never mix different ``keys`` or patterns of ``NULLS``.
+
+        Each task reduces its rows with one matrix product per cell, and the cells of all tasks are then pooled.
+        Spark's own covariance aggregate is many times slower once there are dozens of them.
+        """
+        nulls = " + ".join(["0L", *(f"if(`{name}` IS NULL, {1 << bit}L, 0L)" for bit, name in enumerate(columns))])
+        numbers = (f"double(`{name}`) AS _{place}" for place, name in enumerate(columns))
+        values, names = rows.selectExpr(*keys, f"{nulls} AS {NULLS}", *numbers), [*keys, NULLS]
+
+        def as_cells(batches: Batches) -> Batches:
+            return (_cells_of(table, names) for table in in_tables(batches, _ROWS_AT_ONCE))
+
+        return cls(_pooled(values, as_cells, names, columns), tuple(columns))
+
+    def where(self, condition: Column) -> "CellTable":
+        return replace(self, table=self.table.where(condition))
 
-    Each task reduces its rows with one matrix product per cell, and the cells of all tasks are then pooled. Spark's
-    own covariance aggregate is many times slower once there are dozens of them.
-    """
-    nulls = " + ".join(["0L", *(f"if(`{name}` IS NULL, {1 << bit}L, 0L)" for bit, name in enumerate(columns))])
-    numbers = (f"double(`{name}`) AS _{place}" for place, name in enumerate(columns))
-    values, names = rows.selectExpr(*keys, f"{nulls} AS _nulls", *numbers), [*keys, "_nulls"]
-    schema = values.select(*names, F.lit(b"").alias(_STATISTICS)).schema.toNullable()
-    pool = partial(_pool_cells, names=names, columns=columns)
+    def stored(self) -> "CellTable":
+        return replace(self, table=store(self.table, "moments"))
+
+    def pooled(self, keys: Sequence[str]) -> "CellTable":
+        """One cell for each combination of some of the keys."""
+        return replace(self, table=_pooled(self.table.select(*keys, _STATISTICS), iter, keys, self.columns))
+
+    def count(self) -> Column:
+        return F.col(_STATISTICS)[0]
+
+    def mean(self, column: str) -> Column:
+        return F.col(_STATISTICS)[1 + self.columns.index(column)]
+
+    def summed_scatter(self) -> np.ndarray:
+        """The scatter of all rows around the means of their own cells."""
+        width = len(self.columns)
+        entries = self.table.select(F.posexplode(F.slice(_STATISTICS, 2 + 3 * width, width * width)))
+        return np.reshape([total for _, total in sorted(entries.groupBy("pos").sum("col").collect())], (width, width))
+
+    def collect(self, limit: int | None = None) -> Moments | None:
+        """The cells in memory, sorted by their keys. None if there are more than ``limit``."""
+        cells, keys = (self.table if limit is None else self.table.limit(limit + 1)).toArrow(), self.table.columns[:-1]
+        if limit is not None and len(cells) > limit:
+            return None
+        return _unpacked(cells.sort_by([(name, "ascending") for name in keys]), self.columns, keys)
+
+
+def measure(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> Moments:
+    """The moments of numeric columns for ``keys`` that take few values."""
+    return CellTable.of(rows, columns, keys).collect()
 
-    def reduce_rows(batches: Batches) -> Batches:
-        return pool(_cells_of(table, names) for table in in_tables(batches, _ROWS_AT_ONCE))
 
-    cells = per_partition(per_partition(values, reduce_rows, schema).repartition(*names), pool, schema).toArrow()
-    return _unpacked(cells.sort_by([(name, "ascending") for name in names]), columns, keys)
+def _pooled(rows: DataFrame, as_cells: Callable, names: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Pool the cells that have equal ``names``, first within each task and then across them."""
+    schema = rows.select(*names, F.array(F.lit(0.0)).alias(_STATISTICS)).schema.toNullable()
+    pool = partial(_pool_cells, names=names, columns=columns, schema=to_arrow_schema(schema))
+    in_tasks = per_partition(rows, lambda batches: pool(as_cells(batches)), schema)
+    return per_partition(in_tasks.repartition(*names), pool, schema)
 
 
 def _grouped(table: pa.Table, names: Sequence[str]) -> tuple[pa.Table, pa.ListArray]:
@@ -100,13 +151,13 @@ def _grouped(table: pa.Table, names: Sequence[str]) -> tuple[pa.Table, pa.ListAr
 
 
 def _packed(keys: pa.Table, statistics: Sequence[np.ndarray]) -> pa.RecordBatch:
-    cells = keys.append_column(_STATISTICS, pa.array([row.tobytes() for row in statistics]))
+    cells = keys.append_column(_STATISTICS, pa.array(list(statistics), pa.list_(pa.float64())))
     return cells.combine_chunks().to_batches()[0]
 
 
 def _unpacked(cells: pa.Table, columns: Sequence[str], keys: Sequence[str] = ()) -> Moments:
     width = len(columns)
-    statistics = flat_bytes(cells[_STATISTICS].combine_chunks())[0].view(float).reshape(-1, 1 + (3 + width) * width)
+    statistics = cells[_STATISTICS].combine_chunks().flatten().to_numpy().reshape(-1, 1 + (3 + width) * width)
     count, rest = statistics[:, 0].astype(np.int64), statistics[:, 1:].reshape(len(cells), 3 + width, width)
     key_values = {key: np.array(cells[key].to_pylist(), dtype=object) for key in keys}
     return Moments(tuple(columns), key_values, count, *rest[:, :3].swapaxes(0, 1), rest[:, 3:])
@@ -124,10 +175,10 @@ def _cells_of(table: pa.Table, names: Sequence[str]) -> pa.RecordBatch:
     return _packed(keys, statistics)
 
 
-def _pool_cells(batches: Batches, names: Sequence[str], columns: Sequence[str]) -> Batches:
+def _pool_cells(batches: Batches, names: Sequence[str], columns: Sequence[str], schema: pa.Schema) -> Batches:
     pooled = []
     for table in in_tables(batches, _CELLS_AT_ONCE):
-        table = pa.Table.from_batches([*pooled, *table.to_batches()])
+        table = pa.Table.from_batches(cells.cast(schema) for cells in (*pooled, *table.to_batches()))
         keys, members = _grouped(table, names)
         in_order = _unpacked(table, columns).where(members.flatten().to_numpy())
         cells = in_order.merged("cell", members.value_parent_indices().to_numpy())

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from joulebook.jobs.merging import ACTION, FirstFilingStore, PanelStore
 from joulebook.jobs.panel import clean_filings
+from joulebook.jobs.planning import set_targets
 from joulebook.operators import audits, cleaning, histories, profiling
 from joulebook.operators.joins import look_up
 from joulebook.operators.sampling import in_modelling_years
@@ -114,6 +115,12 @@ def fill_missing_eui_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.estimate_by_type(_typed(spark, data_dir))
 
 
+def set_reduction_targets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each property's EUI target at the median of its type, what that saves, and which properties matter most."""
+    filings, stations = table_path(data_dir, "filings"), table_path(data_dir, "station_weather")
+    return set_targets(spark, filings, stations, output or new_folder(spark, "targets"))
+
+
 def add_feed_year(spark: SparkSession, data_dir: str, new_feed: int = VALIDATION_YEAR) -> DataFrame:
     """Store the panel of the earlier feeds, merge the new feed into it, and show what that did to each row."""
     filings, stations = read_table(spark, data_dir, "filings"), read_table(spark, data_dir, "station_weather")

@@ -167,3 +167,18 @@ SELECT src_year, src_row,
        {_FIELDS}
 FROM (SELECT *, year(make_timestamp(epoch_us(received_at))) > src_year + 1 AS late FROM filings)
 WINDOW same AS (PARTITION BY src_year, property_id) QUALIFY src_row = min(src_row) OVER same"""
+
+SET_REDUCTION_TARGETS = f"""
+WITH latest AS (
+    SELECT * FROM ({BUILD_CLEAN_PANEL})
+    WHERE property_id IS NOT NULL AND year IS NOT NULL AND site_eui > 0 AND property_gfa > 0
+    QUALIFY row_number() OVER (PARTITION BY property_id ORDER BY year DESC, src_row) = 1),
+savings AS (
+    SELECT property_id, year, primary_property_type, site_eui, target_eui,
+           (site_eui - target_eui) * property_gfa AS energy_saving,
+           total_ghg_emissions * (site_eui - target_eui) / site_eui AS emission_saving
+    FROM (SELECT *, least(site_eui, median(site_eui) OVER (PARTITION BY primary_property_type)) AS target_eui
+          FROM latest))
+SELECT *, row_number() OVER ranking AS priority,
+       sum(energy_saving) OVER ranking / nullif(sum(energy_saving) OVER (), 0) AS cumulative_share
+FROM savings WINDOW ranking AS (ORDER BY round(energy_saving, 3) DESC, property_id)"""

@@ -33,14 +33,14 @@ def fit_score_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares line of EUI on the efficiency score, and its error on training and test rows."""
     holdout = read_holdout(spark, data_dir)
     line = fit_linear(holdout.train, [SCORE])
-    if SCORE not in line.coefficients:
+    if SCORE not in line.slopes:
         # Without two different scores there is no line to report.
-        line = LinearModel(line.design, None, {})
+        line = LinearModel(line.predictors)
     sets = ("train", "test")
     return score(holdout.train_and_test(), line).select(
         *(F.expr(f"count_if(set_name = '{name}') AS n_{name}") for name in sets),
         F.lit(line.intercept).cast("double").alias("intercept"),
-        F.lit(line.coefficients.get(SCORE)).cast("double").alias("slope"),
+        F.lit(line.slopes.get(SCORE)).cast("double").alias("slope"),
         *(F.expr(f"sqrt(avg(residual * residual) FILTER (WHERE set_name = '{name}')) AS {name}_rmse") for name in sets),
     )
 

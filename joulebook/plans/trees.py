@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joulebook.concurrency import run_together
-from joulebook.jobs import charts, modelling, validation
+from joulebook.jobs import charts, modelling, planning, validation
+from joulebook.jobs.stages import Run
 from joulebook.models import forest as forests
-from joulebook.models import uses
+from joulebook.models import forest_trials, uses
 from joulebook.models.baselines import fit_closed_form
 from joulebook.models.forest import DEFAULT_FOREST, Forest
 from joulebook.models.splits import best_splits
@@ -18,6 +19,7 @@ from joulebook.operators.sampling import DEFAULT_SEED, is_complete, random_folds
 from joulebook.operators.weather import with_yearly_weather
 from joulebook.plans.inputs import read_holdout
 from joulebook.schema import EUI, MODEL_COLUMNS, TYPE
+from joulebook.sources.progress import Progress
 from joulebook.sources.tables import read_table, table_path, write_table
 from joulebook.sources.workspace import new_folder, store
 
@@ -55,17 +57,42 @@ def score_with_tree(spark: SparkSession, data_dir: str, cp: float = DEFAULT_CP)
     return placed.selectExpr("row_id", "set_name", f"{EUI} AS actual", "leaf_id", "leaf_mean AS predicted")
 
 
-def tune_forest_mtry(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The five-fold tuning curve of the candidate columns per split, on all training rows."""
-    return forests.search_mtry(_folded(spark, data_dir, 5, seed), settings=replace(DEFAULT_FOREST, seed=seed))
+def tree_segment_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The groups of buildings that the tuned tree sets apart: their feature ranges, mean EUI and test error."""
+    return planning.segment_buildings(spark, *_job_locations(data_dir, output or new_folder(spark, "segments")))
+
+
+def _progress(spark: SparkSession, data_dir: str, output: str | None, name: str, **settings) -> Progress | None:
+    inputs = [table_path(data_dir, table) for table in ("energy_panel", "holdout_index")]
+    return Run(spark, output, inputs, **settings).progress(name) if output else None
+
+
+def tune_forest_mtry(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output: str | None = None
+) -> DataFrame:
+    """The five-fold tuning curve of the candidate columns per split, on all training rows.
+
+    Given the same ``output`` again, a search that was stopped resumes after its last batch of trees.
+    """
+    settings = replace(DEFAULT_FOREST, seed=seed)
+    progress = _progress(spark, data_dir, output, "mtry", forest=settings)
+    return forest_trials.search_mtry(_folded(spark, data_dir, 5, seed), settings=settings, progress=progress)
 
 
 def tune_forest_ntrees(
-    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, mtry: int = DEFAULT_FOREST.mtry
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = DEFAULT_SEED,
+    mtry: int = DEFAULT_FOREST.mtry,
+    output: str | None = None,
 ) -> DataFrame:
-    """The five-fold tuning curve of the number of trees, on all training rows."""
+    """The five-fold tuning curve of the number of trees, on all training rows.
+
+    Given the same ``output`` again, a search that was stopped resumes after its last batch of trees.
+    """
     settings = replace(DEFAULT_FOREST, seed=seed, mtry=mtry)
-    curve = forests.search_ntrees(_folded(spark, data_dir, 5, seed), settings=settings)
+    progress = _progress(spark, data_dir, output, "ntrees", forest=settings)
+    curve = forest_trials.search_ntrees(_folded(spark, data_dir, 5, seed), settings=settings, progress=progress)
     return curve.select("ntrees", F.lit(mtry).alias("mtry"), "n_rows", "rmse", "is_best")
 
 
@@ -84,7 +111,7 @@ def forest_out_of_bag(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
     """Every training and test row predicted by those trees of a full forest that never drew it."""
     rows = read_holdout(spark, data_dir).train_and_test().select("row_id", "set_name", *MODEL_COLUMNS)
     is_test, settings = F.col("set_name") == "test", replace(DEFAULT_FOREST, seed=seed)
-    predicted = forests.predict_out_of_bag(store(rows, "modelling-rows"), is_test, settings)
+    predicted = forest_trials.predict_out_of_bag(rows, is_test, settings)
     return predicted.selectExpr("row_id", "set_name", f"{EUI} AS actual", "n_trees", "predicted")
 
 
@@ -103,6 +130,11 @@ def local_weather_gain(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
     return uses.weather_comparison(read_table(spark, data_dir, "local_panel"), replace(DEFAULT_FOREST, seed=seed))
 
 
+def estimate_retrofit_savings(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The gas, electricity and emissions that each property would save by reaching the median score, by forests."""
+    return uses.retrofit_savings(read_holdout(spark, data_dir), replace(DEFAULT_FOREST, seed=seed))
+
+
 def forest_feature_importance(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """How much each design column contributes to the forest, as a share and scaled from 0 to 100."""
     return _forest(read_holdout(spark, data_dir).train, seed).importances(spark)

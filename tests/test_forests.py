@@ -7,34 +7,35 @@ import pytest
 from pyspark.sql import functions as F
 
 from joulebook.models import uses
-from joulebook.models.forest import (
-    Forest,
-    ForestSettings,
-    fit_forest,
-    predict_out_of_bag,
-    search_mtry,
-    search_ntrees,
-    top_features,
-)
-from joulebook.models.nodes import LEAF, ROOT, Grove, grow_branches
-from joulebook.models.training import ROW
+from joulebook.models.branches import BranchGrower, in_bundles
+from joulebook.models.design import LISTED_TYPES_SETTING
+from joulebook.models.forest import Forest, ForestSettings, fit_forest, top_features
+from joulebook.models.forest_trials import predict_out_of_bag, search_mtry, search_ntrees
+from joulebook.models.nodes import LEAF, NO_FOLD, ROOT, ROW, TREE, Grove
+from joulebook.models.plots import deal_rows
+from joulebook.models.training import BATCH_TREES_SETTING, TASK_ROWS_SETTING, TrainingSet
 from joulebook.operators.evaluation import score
-from joulebook.operators.sampling import random_folds
+from joulebook.operators.joins import BROADCAST_LIMIT_SETTING
+from joulebook.operators.sampling import Holdout, random_folds
 from joulebook.plans import trees
 from joulebook.plans.inputs import read_holdout
-from joulebook.schema import EUI, SCORE, TYPE
+from joulebook.schema import AREA, EUI, SCORE, TYPE
+from joulebook.sources.progress import Progress
 from joulebook.sources.tables import small_table
 from tests.building import (
     YEARLY_WEATHER,
     column,
+    design_names,
     filings_of,
     frame,
     many_rows,
     panel_rows,
     station_rows,
+    with_settings,
     with_small_tasks,
     write_data_set,
 )
+from tests.comparing import work_done
 
 SMALL = ForestSettings(ntrees=10, max_depth=5)
 
@@ -56,10 +57,10 @@ def test_the_forest_halves_the_error_of_the_mean_on_unseen_rows(holdout, forest)
         assert (rows.residual**2).mean() < 0.5**2 * ((rows.actual - train.mean()) ** 2).mean()
 
 
-def test_importances_are_shares_and_the_score_leads(spark, forest):
+def test_importances_are_shares_and_the_score_leads(spark, holdout, forest):
     importances = forest.importances(spark)
     rows = importances.toPandas()
-    assert list(rows.feature) == forest.binning.design.columns
+    assert list(rows.sort_values("column_no").feature) == design_names(holdout.train.collect())
     assert rows.error_share.sum() == pytest.approx(1)
     assert (rows.error_share.min() >= 0, rows.overall.min(), rows.overall.max()) == (True, 0, 100)
     assert top_features(importances).where("feature_rank = 1").first().feature == SCORE
@@ -74,14 +75,16 @@ def test_top_features_keep_ties_and_relabel_indicators(spark):
 def test_trees_draw_single_rows_and_exactly_mtry_columns_and_grow_to_small_nodes():
     chance, rows = np.random.default_rng(0), np.zeros(2000, ROW)
     rows["key"] = np.arange(2000)
-    grove = Grove(range(20), n_types=300, min_split=6, mtry=5, seed=1)
-    weights = grove.weights(rows)
+    rows["values"] = chance.integers(100, size=(2000, 12))
+    rows["label"] = rows["values"].sum(axis=1) + chance.normal(size=2000)
+    grove = Grove(np.array([(n, 5, NO_FOLD, 0, 0) for n in range(20)], TREE), n_types=300, min_split=6, seed=1)
+    [bundle] = in_bundles((tree << 32 | ROOT, np.arange(2000)) for tree in range(20))
+    weights = BranchGrower(grove, rows).weights(bundle)
     assert (weights.mean(), np.mean(weights == 0)) == pytest.approx((1, 1 / np.e), abs=0.02)
-    drawn = grove.turns(np.arange(1, 3000), np.arange(grove.n_columns)[:, None]) < grove.mtry
+    drawn = grove.draws(np.arange(1, 30_000), np.arange(grove.n_columns)[:, None])
     assert set(drawn.sum(axis=0)) == {5}
-    assert drawn.any(axis=1).all()
-    codes = chance.integers(100, size=(12, 2000))
-    nodes = grow_branches(grove, ROOT, codes, codes.sum(axis=0) + chance.normal(size=2000), weights)
+    assert drawn.mean(axis=1) == pytest.approx(5 / grove.n_columns, rel=0.25)
+    nodes = BranchGrower(grove, rows).grow(bundle, weights)
     mixed_leaves = nodes[(nodes["predictor"] == LEAF) & (nodes["sse"] > 1e-9)]
     assert mixed_leaves["weight"][mixed_leaves["name"] % 2**32 < 2**30].max() == 5
 
@@ -106,20 +109,100 @@ def test_out_of_bag_error_is_like_test_error_which_is_below_that_of_one_tree(spa
     assert out_of_bag == pytest.approx(tested, rel=0.3)
 
 
-def test_the_size_of_tasks_does_not_change_the_forest(spark, monkeypatch):
-    originals, settings = panel_rows(240), ForestSettings(ntrees=4, mtry=12)
+def test_the_size_of_tasks_does_not_change_the_forest(spark):
+    originals, settings = panel_rows(240), ForestSettings(ntrees=6, mtry=4)
     rows = originals + [originals[0] | {"row_id": -n, TYPE: "Plant", EUI: 600.0 + n % 7} for n in range(200)]
 
     def outcomes(session) -> list[float]:
         table = frame(session, "energy_panel", rows)
         forest = fit_forest(table, settings)
         out_of_bag = predict_out_of_bag(table, F.col("row_id") % 9 == 0, settings).fillna(-1, ["predicted"])
-        predictions = (column(scored, "predicted", "row_id") for scored in (forest.predict(table), out_of_bag))
+        scored = [out_of_bag, forest.predict(table)]
+        session.conf.set(BROADCAST_LIMIT_SETTING, "0")
+        predictions = (column(own, "predicted", "row_id") for own in (*scored, forest.predict(table)))
         return sum(predictions, column(forest.importances(session), "error_share", "column_no"))
 
-    whole = outcomes(spark)
-    monkeypatch.setattr("joulebook.models.training._TRUNK_NODES", 400)
-    assert outcomes(with_small_tasks(spark, 150)) == pytest.approx(whole)
+    assert outcomes(with_small_tasks(spark, 400)) == pytest.approx(outcomes(spark.newSession()))
+
+
+def test_a_hundred_trees_share_a_few_copies_of_the_rows_in_plots_that_fit_a_task(spark):
+    spread = {name: f"pmod(hash(id, '{name}'), 100)" for name in (SCORE, AREA, "year_built")}
+    spread[EUI] = f"3 * {spread[SCORE]} + {spread[AREA]}"
+    rows = many_rows(with_small_tasks(spark, 10_000), 40_000, **spread)
+    training, settings = TrainingSet.prepare(rows), ForestSettings(max_depth=6)
+    grove = settings.grove(training.trees([NO_FOLD], 100, [9]), training.n_types)
+    plots, _ = training.grow(grove, lambda *_: iter(()), "unused int")
+    sizes = column(deal_rows(training.rows, spark.sparkContext.broadcast(plots)).groupBy("plot").sum(), "sum(size)")
+    assert len(sizes) == plots.size > 4
+    assert max(sizes) <= 10_000
+    assert sum(sizes) < 8 * 40_000
+
+
+def test_scoring_in_pieces_shuffles_no_rows_and_equals_sending_the_rows_to_the_forest(spark):
+    session = with_settings(spark, {BATCH_TREES_SETTING: 12})
+    rows = frame(session, "energy_panel", panel_rows(3000))
+    forest = fit_forest(rows.where("row_id <= 500"), ForestSettings(ntrees=24))
+    whole, size = sorted(forest.predict(rows).collect()), forest.parts.agg(F.sum("n_bytes")).first()[0]
+
+    session.conf.set(BROADCAST_LIMIT_SETTING, str(size // 3))
+    with work_done(session) as work:
+        assert sorted(forest.predict(rows).collect()) == whole
+    assert work["bytes_shuffled"] < len(whole)
+    session.conf.set(BROADCAST_LIMIT_SETTING, str(size // 20))
+    session.conf.set(TASK_ROWS_SETTING, "1000")
+    assert sorted(forest.predict(rows).collect()) == whole
+
+
+def test_a_stopped_search_resumes_after_its_last_batch_and_keeps_two_tables(spark, tmp_path, monkeypatch):
+    rows, batches, grow = panel_rows(200), [], TrainingSet.grow
+
+    def curve(session, progress: Progress | None = None) -> list[float]:
+        folded = frame(session, "energy_panel", rows).withColumn("fold", F.expr("row_id % 2"))
+        return column(search_ntrees(folded, [3, 10], SMALL, progress), "rmse", "ntrees")
+
+    def stop_once(training, grove, *rest):
+        batches.append(grove.trees[["fold", "number"]][0].tolist())
+        if len(batches) == 3:
+            raise InterruptedError
+        return grow(training, grove, *rest)
+
+    at_once, session = curve(spark), with_settings(spark, {BATCH_TREES_SETTING: 6})
+    monkeypatch.setattr(TrainingSet, "grow", stop_once)
+    with pytest.raises(InterruptedError):
+        curve(session, Progress(str(tmp_path)))
+    assert curve(session, Progress(str(tmp_path))) == pytest.approx(at_once)
+    assert batches == [(0, 0), (0, 6), (1, 2), (1, 2), (1, 8)]
+    assert len(list(tmp_path.rglob("_SUCCESS"))) == 2
+    curve(spark, Progress(str(tmp_path), "other inputs"))
+    assert batches[5:] == [(0, 0)]
+
+
+def test_types_kept_in_a_table_give_the_same_forest(spark, tmp_path):
+    def outcomes(session) -> list:
+        rows = frame(session, "energy_panel", panel_rows(200))
+        fit_forest(rows.where(F.col(TYPE) != "Office"), SMALL).save(session, str(tmp_path))
+        forest = Forest.load(session, str(tmp_path))
+        return [*sorted(forest.predict(rows).collect()), *column(forest.importances(session), "feature", "column_no")]
+
+    assert outcomes(with_settings(spark, {LISTED_TYPES_SETTING: 2})) == outcomes(spark)
+
+
+def test_retrofit_savings_recover_what_a_point_of_score_is_worth(spark):
+    rows = panel_rows(1500)
+    for row in rows:
+        gas, electricity = (100 - 0.5 * row[SCORE]) * row[AREA], 30 * row[AREA]
+        row.update(natural_gas_use=gas, electricity_use=electricity, total_ghg_emissions=2 * gas + 3 * electricity)
+    new = [row for row in rows if row["year"] == 2019]
+    new[0][AREA], new[1]["natural_gas_use"], rows[0]["electricity_use"] = 0.0, None, None
+    holdout = Holdout(frame(spark, "energy_panel", rows), frame(spark, "holdout_index", []))
+    savings = uses.retrofit_savings(holdout, ForestSettings(ntrees=16)).toPandas().sort_values("row_id")
+
+    gas, electricity = (savings[savings.fuel == fuel] for fuel in uses.FUEL_USES)
+    assert list(gas.target_score) == list(electricity.target_score) == [max(row[SCORE], 50) for row in new[1:]]
+    per_area = gas.energy_saving / [row[AREA] for row in new[1:]]
+    assert list(per_area) == pytest.approx([0.5 * max(50 - row[SCORE], 0) for row in new[1:]], abs=0.6)
+    assert list(gas.emission_saving) == pytest.approx(list(2 * gas.energy_saving))
+    assert list(electricity.energy_saving) == pytest.approx([0] * len(gas), abs=1e-3)
 
 
 def test_local_weather_helps_where_it_drives_use(spark):
@@ -145,11 +228,11 @@ def test_a_forest_depends_on_the_seed_but_not_on_the_layout(spark, spread_spark)
 
 
 def test_a_forest_of_several_groves_predicts_the_same_after_saving(spark, tmp_path):
-    rows = frame(with_small_tasks(spark, 1000), "energy_panel", panel_rows(200))
+    rows = frame(with_settings(spark, {BATCH_TREES_SETTING: 6}), "energy_panel", panel_rows(200))
     forest = fit_forest(rows, SMALL)
     forest.save(spark, str(tmp_path))
     predicted = column(forest.predict(rows), "predicted", "row_id")
-    assert forest.n_groves > 1
+    assert set(column(forest.parts, "batch")) == {0, 1}
     assert np.mean(predicted) == pytest.approx(np.mean(column(rows, EUI)), rel=0.02)
     assert column(Forest.load(spark, str(tmp_path)).predict(rows), "predicted", "row_id") == predicted
 

@@ -1,33 +1,48 @@
 import numpy as np
 import pytest
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from joulebook.models.baselines import fit_closed_form
-from joulebook.models.design import design_entries
-from joulebook.models.linear import LinearModel, fit_linear
+from joulebook.models.design import LISTED_TYPES_SETTING, design_entries
+from joulebook.models.linear import LeastSquares, LinearModel, cross_validate_linear, fit_linear
 from joulebook.operators import evaluation
+from joulebook.operators.joins import BROADCAST_LIMIT_SETTING
 from joulebook.schema import AREA, EUI, SCORE, TYPE, WEATHER
 from joulebook.sources.tables import small_table
-from tests.building import column, design_values, frame, many_rows, panel_rows
+from tests.building import column, design_values, frame, many_rows, panel_rows, with_settings
+from tests.comparing import assert_same_rows
+
+
+def coefficients(model: LinearModel) -> dict[str, float]:
+    terms = model.terms(SparkSession.active()).where("term_no > 0 AND NOT aliased").orderBy("term_no").toArrow()
+    return dict(zip(terms["term"].to_pylist(), terms["coefficient"].to_pylist(), strict=True))
 
 
 def aliased(model: LinearModel) -> list[str]:
-    return [name for name in model.design.columns if name not in model.coefficients]
+    return column(model.terms(SparkSession.active()).where("aliased"), "term", "term_no")
+
+
+@pytest.fixture(params=["listed", "tabled"])
+def either_spark(request, spark) -> SparkSession:
+    """A session that holds a few types in memory, and one that treats them as too many for that."""
+    return spark if request.param == "listed" else with_settings(spark, {LISTED_TYPES_SETTING: 1})
 
 
 def assert_least_squares(model: LinearModel, rows: list[dict]):
-    values = design_values(rows, list(model.coefficients))
+    values = design_values(rows, list(coefficients(model)))
     labels = np.array([row[EUI] for row in rows])
     scale = values.std(axis=0)
     expected = np.linalg.lstsq((values - values.mean(axis=0)) / scale, labels - labels.mean())[0] / scale
-    assert list(model.coefficients.values()) == pytest.approx(expected, rel=1e-7)
+    assert list(coefficients(model).values()) == pytest.approx(expected, rel=1e-7)
     assert model.intercept == pytest.approx(labels.mean() - values.mean(axis=0) @ expected, rel=1e-7)
 
 
-def test_three_years_leave_room_for_the_year_and_one_weather_measure(spark):
+def test_three_years_leave_room_for_the_year_and_one_weather_measure(either_spark):
     rows = [row for row in panel_rows(400) if row["year"] < 2019]
-    model = fit_linear(frame(spark, "energy_panel", rows))
+    model = fit_linear(frame(either_spark, "energy_panel", rows))
     assert aliased(model) == ["hdd", "mean_max_temp", "mean_min_temp"]
-    assert model.design.indicators == [TYPE + name for name in ("Multifamily Housing", "Office", "Éco-Lab's (R&D)")]
+    assert [*coefficients(model)][1:4] == [TYPE + name for name in ("Multifamily Housing", "Office", "Éco-Lab's (R&D)")]
     assert_least_squares(model, rows)
 
 
@@ -39,33 +54,33 @@ def test_local_weather_leaves_nothing_aliased(spark):
     assert_least_squares(model, rows)
 
 
-def test_constant_copied_and_confounded_columns_are_aliased(spark):
+def test_constant_copied_and_confounded_columns_are_aliased(either_spark):
     rows = [
         row | {"number_of_buildings": 3, "parking_gfa": row["property_gfa"] * 0.1, TYPE: f"Built for {row['year']}"}
         for row in panel_rows(200)
     ]
-    model = fit_linear(frame(spark, "energy_panel", rows))
+    model = fit_linear(frame(either_spark, "energy_panel", rows))
     assert aliased(model) == [TYPE + "Built for 2019", "number_of_buildings", "parking_gfa", *WEATHER]
     assert_least_squares(model, rows)
 
 
-def test_fewer_rows_than_columns_are_fitted_exactly(spark):
-    rows = frame(spark, "energy_panel", panel_rows(5))
+def test_fewer_rows_than_columns_are_fitted_exactly(either_spark):
+    rows = frame(either_spark, "energy_panel", panel_rows(5))
     model = fit_linear(rows)
-    assert len(model.coefficients) == 4
+    assert len(coefficients(model)) == 4
     assert column(evaluation.score(rows, model), "residual") == pytest.approx([0] * 5, abs=1e-7)
 
 
 def test_dependence_among_weather_columns_survives_millions_of_rows_in_one_task(spark):
     rows = frame(spark, "energy_panel", [row for row in panel_rows(200) if row["year"] < 2019])
     repeated = fit_linear(rows.coalesce(1).selectExpr("*", "explode(sequence(1, 14000))"))
-    assert repeated.coefficients == pytest.approx(fit_linear(rows).coefficients, rel=1e-7)
+    assert coefficients(repeated) == pytest.approx(coefficients(fit_linear(rows)), rel=1e-7)
 
 
-def test_an_unseen_type_has_no_mean_but_is_regressed_like_the_first_type(spark):
+def test_an_unseen_type_has_no_mean_but_is_regressed_like_the_first_type(either_spark):
     rows = [row | {SCORE: 50} for row in panel_rows(100)]
-    models = fit_closed_form(frame(spark, "energy_panel", rows))
-    new = frame(spark, "energy_panel", [rows[0] | {TYPE: "Hotel"}, rows[0] | {TYPE: "Zoo"}])
+    models = fit_closed_form(frame(either_spark, "energy_panel", rows))
+    new = frame(either_spark, "energy_panel", [rows[0] | {TYPE: "Hotel"}, rows[0] | {TYPE: "Zoo"}])
     first, unseen = evaluation.side_by_side(new, models).orderBy(TYPE).collect()
     assert (unseen.type_average, unseen.multiple_regression) == (None, first.multiple_regression)
     assert unseen.linear_regression == unseen.naive == pytest.approx(np.mean([row[EUI] for row in rows]))
@@ -78,11 +93,11 @@ def test_a_saved_model_loads_unchanged(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", [TYPE, "year_built", "cdd"])
-def test_a_null_predictor_is_refused(spark, name):
+def test_a_null_predictor_is_refused(either_spark, name):
     rows = panel_rows(30)
     rows[3][name] = None
     with pytest.raises(ValueError, match="null predictor"):
-        fit_linear(frame(spark, "energy_panel", rows))
+        fit_linear(frame(either_spark, "energy_panel", rows))
 
 
 def test_thousands_of_types_are_encoded_and_fitted(spark):
@@ -91,18 +106,48 @@ def test_thousands_of_types_are_encoded_and_fitted(spark):
         spark, 20_000, **{TYPE: "format_string('T%04d', id % 5000)", SCORE: score, EUI: f"id % 5000 / 10 - 2 * {score}"}
     )
     effects = {f"{TYPE}T{number:04}": number / 10 for number in range(1, 5000)}
-    assert fit_linear(rows).coefficients == pytest.approx(effects | {SCORE: -2})
+    assert coefficients(fit_linear(rows)) == pytest.approx(effects | {SCORE: -2})
     entries = design_entries(rows, rows.where("row_id = 4321"), ["row_id"]).collect()
     places = {row.column_name: row.column_no for row in entries}
     assert (places["year"], places[f"{TYPE}T4321"], places["mean_min_temp"]) == (1, 4322, 5010)
 
 
+def test_a_hundred_thousand_types_stay_on_spark_and_match_numpy(spark):
+    kind, score, area = "format_string('T%05d', id % 100000)", "pmod(hash(id), 100)", "pmod(hash(id, 1), 1000)"
+    eui = f"id % 100000 / 100 - 2 * {score} + {area} / 50 + pmod(hash(id, 2), 9)"
+    rows = many_rows(spark, 300_000, **{TYPE: kind, SCORE: score, AREA: area, EUI: eui})
+    sums = LeastSquares.measure(rows)
+    model = sums.solve()
+    assert (len(sums.moments.count), model.effects.listed) == (1, {})
+
+    values = np.array(rows.select(SCORE, AREA, EUI).toArrow()).reshape(3, 100_000, 3)
+    within = (values - values.mean(axis=0)).reshape(-1, 3)
+    slopes = np.linalg.lstsq(within[:, :2], within[:, 2])[0]
+    intercepts = values.mean(axis=0) @ [*-slopes, 1]
+    found = [model.intercept, *coefficients(model).values()]
+    np.testing.assert_allclose(found, [intercepts[0], *intercepts[1:] - intercepts[0], *slopes], atol=1e-8)
+
+
+def test_tabled_types_are_cross_validated_saved_and_applied_like_listed_ones(spark, tmp_path):
+    rows = [row | {TYPE: f"Rare {row['row_id'] % 40}"} if row["row_id"] < 60 else row for row in panel_rows(200)]
+
+    def outcomes(session: SparkSession) -> list:
+        table = frame(session, "energy_panel", rows).withColumn("fold", F.expr("int(row_id % 3)"))
+        errors, refit = cross_validate_linear(table.where("row_id != 30"))
+        refit.save(session, str(tmp_path))
+        return [errors.toArrow(), LinearModel.load(session, str(tmp_path)).predict(table).toArrow()]
+
+    tabled = with_settings(spark, {LISTED_TYPES_SETTING: 10, BROADCAST_LIMIT_SETTING: 0})
+    for found, wanted in zip(outcomes(tabled), outcomes(spark), strict=True):
+        assert_same_rows(found, wanted)
+
+
 def test_shifting_a_predictor_changes_only_the_intercept(spark):
     rows = [row | {AREA: row[AREA] / 2**16} for row in panel_rows(300)]
     model = fit_linear(frame(spark, "energy_panel", rows))
     shifted = fit_linear(frame(spark, "energy_panel", [row | {AREA: row[AREA] + 1e7} for row in rows]))
-    assert shifted.coefficients == pytest.approx(model.coefficients, rel=1e-6)
-    assert shifted.intercept == pytest.approx(model.intercept - 1e7 * model.coefficients[AREA], rel=1e-6)
+    assert coefficients(shifted) == pytest.approx(coefficients(model), rel=1e-6)
+    assert shifted.intercept == pytest.approx(model.intercept - 1e7 * coefficients(model)[AREA], rel=1e-6)
 
 
 def test_metrics_of_a_worked_example_skip_a_null_prediction(spark):

@@ -8,12 +8,21 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from joulebook.models.binning import CELL, Binning
 from joulebook.models.nodes import LEAF, new_leaves
 from joulebook.models.tree import CP_GRID, DEFAULT_CP, RegressionTree, fit_tree, prune, tune_tree
 from joulebook.plans.inputs import read_holdout
-from joulebook.schema import AREA, EUI, NUMERIC_PREDICTORS, SCORE, TYPE
-from tests.building import column, design_values, frame, many_rows, panel_rows, with_small_tasks
+from joulebook.plans.trees import tree_segment_rules
+from joulebook.schema import AREA, EUI, SCORE, TYPE
+from tests.building import (
+    column,
+    design_names,
+    design_values,
+    frame,
+    many_rows,
+    panel_rows,
+    with_small_tasks,
+    write_data_set,
+)
 
 
 def squared_error(labels: np.ndarray) -> float:
@@ -35,6 +44,31 @@ def least_cost(values: np.ndarray, labels: np.ndarray, leaf_price: float) -> flo
     return min(as_leaf, sum(least_cost(values[side], labels[side], leaf_price) for side in (goes_left, ~goes_left)))
 
 
+def plain_tree(values: np.ndarray, labels: np.ndarray, node: int = 1) -> dict[int, tuple]:
+    """The labels, design column and threshold of each node, found by measuring both sides of every threshold."""
+    splits = []
+    for place, feature in enumerate(values.T if len(labels) >= 20 else ()):
+        distinct = np.unique(feature)
+        for threshold in (distinct[1:] + distinct[:-1]) / 2:
+            sides = labels[feature <= threshold], labels[feature > threshold]
+            if min(map(len, sides)) >= 7:
+                splits.append((squared_error(labels) - sum(map(squared_error, sides)), place, threshold))
+    if (best := max(splits, default=[0])[0]) < 1e-9:
+        return {node: (labels, None, None)}
+    place, threshold = min(split[1:] for split in splits if split[0] >= best * (1 - 1e-9))
+    low = values[:, place] <= threshold
+    below = plain_tree(values[low], labels[low], 2 * node) | plain_tree(values[~low], labels[~low], 2 * node + 1)
+    return {node: (labels, place, threshold)} | below
+
+
+def plain_leaves(tree: dict[int, tuple], cp: float, node: int = 1) -> list[int]:
+    """The leaves of the pruned tree."""
+    if tree[node][1] is None:
+        return [node]
+    price, below = cp * squared_error(tree[1][0]), [own for n in (0, 1) for own in plain_leaves(tree, cp, 2 * node + n)]
+    return min([node], below, key=lambda leaves: sum(squared_error(tree[leaf][0]) + price for leaf in leaves))
+
+
 @pytest.fixture(scope="module")
 def holdout(spark, data_dir):
     return read_holdout(spark, data_dir)
@@ -65,12 +99,22 @@ def test_nodes_describe_exactly_the_rows_that_reach_them(spark, holdout, tree):
 
 
 @pytest.mark.parametrize("cp", [CP_GRID[0], DEFAULT_CP])
-def test_cost_is_close_to_that_of_trying_every_threshold(holdout, tree, cp):
+def test_cost_is_that_of_trying_every_threshold(holdout, tree, cp):
     rows = holdout.train.toArrow().to_pylist()
     labels = np.array([row[EUI] for row in rows])
     price = cp * squared_error(labels)
     cost = sum(node["sse"] + price for node in prune(tree.grown, cp) if node["predictor"] == LEAF)
-    assert cost <= 1.05 * least_cost(design_values(rows, tree.binning.design.columns), labels, price)
+    assert cost == pytest.approx(least_cost(design_values(rows, design_names(rows)), labels, price))
+
+
+@pytest.mark.parametrize(("count", "task_rows"), [(20_000, 1 << 19), (20_000, 4000), (300_000, 1 << 18)])
+def test_the_dozen_largest_buildings_are_set_apart_in_a_task_and_in_the_trunk(spark, count, task_rows):
+    eui = f"if(id >= {count - 12}, 780, 60 + 20 * (id % 2) + pmod(hash(id), 101) / 10)"
+    rows = many_rows(with_small_tasks(spark, task_rows), count, **{SCORE: "1 + id % 2", AREA: "50000 + id", EUI: eui})
+    nodes, table = fit_tree(rows).nodes(spark).collect(), rows.select(SCORE, AREA, EUI).toArrow()
+    price = DEFAULT_CP * nodes[0].sse
+    cost = sum(node.sse + price for node in nodes if not node.feature)
+    assert cost == pytest.approx(least_cost(np.array(table.drop_columns(EUI)), np.array(table[EUI]), price))
 
 
 def test_a_leaf_predicts_the_mean_of_its_training_rows_and_beats_the_overall_mean(holdout, tree):
@@ -96,14 +140,68 @@ def test_pruning_keeps_a_weak_split_for_a_strong_one_below_and_prefers_the_small
     assert prune(nodes, cp)["name"].tolist() == kept
 
 
-def test_splitting_large_nodes_on_spark_gives_the_tree_that_one_task_grows(spark):
-    originals = panel_rows(200)
+def test_splitting_large_nodes_on_spark_gives_the_tree_that_one_task_grows(spark, monkeypatch):
+    # With four bins and merges of four tallies, every step of the search is needed on few rows.
+    monkeypatch.setattr("joulebook.models.trunks._BIN_BITS", 2)
+    monkeypatch.setattr("joulebook.models.trunks._MERGED_AT_ONCE", 4)
+    extremes = [-1e300, -1.0, -0.0, 0.0, 5e-324, 1e-9, 1.0, 1e300]
+    originals = [row | {"parking_gfa": extremes[int(row[EUI]) // 20 % 8]} for row in panel_rows(200)]
     rows = originals + [originals[0] | {"row_id": 1000 + place, EUI: 500.0 + place % 9} for place in range(150)]
     whole = fit_tree(frame(spark, "energy_panel", rows), cp=0)
-    shared = fit_tree(frame(with_small_tasks(spark, 100), "energy_panel", rows[::-1]), cp=0)
+    shared = fit_tree(frame(with_small_tasks(spark, 240), "energy_panel", rows[::-1]), cp=0)
     assert_nodes_describe_their_rows(shared.nodes(spark), rows)
-    splits = ["name", "predictor", "code"]
-    assert shared.grown[splits].tolist() == whole.grown[splits].tolist()
+
+    names = design_names(rows)
+    plain = plain_tree(design_values(rows, names), np.array([row[EUI] for row in rows]))
+    wanted = [(node, place is not None and names[place] or None, cut) for node, (_, place, cut) in plain.items()]
+    for tree in (whole, shared):
+        assert [row[:3] for row in tree.nodes(spark).collect()] == sorted(wanted)
+
+
+def test_ties_go_to_the_earliest_design_column_and_then_the_lowest_threshold(spark):
+    same_split = {TYPE: "if(id < 10, 'Hotel', 'Office')", SCORE: "id DIV 10", AREA: "id DIV 10"}
+    tree = fit_tree(many_rows(spark, 30, **same_split, **{EUI: "if(id DIV 10 = 1, 0.7, 0.1)"}), cp=0)
+    splits = tree.nodes(spark).dropna().select("feature", "threshold")
+    assert splits.collect() == [(TYPE + "Office", 0.5), (SCORE, 1.5)]
+    tree = fit_tree(many_rows(spark, 30, **{SCORE: "id DIV 10", EUI: "if(id DIV 10 = 1, 0.7, 0.1)"}), cp=0)
+    assert tree.nodes(spark).first().threshold == 0.5
+
+
+def test_segments_are_those_of_a_plain_tree_tuned_on_the_same_folds(spark, tmp_path):
+    rows = [row | {"year": 2016 + row["row_id"] % 3} for row in panel_rows(230)]
+    # The first type has one row, so the tree of that row's fold has other design columns than the rest.
+    rows[1][TYPE] = "Aquarium"
+    test, train = rows[::5], sorted((row for row in rows if row["row_id"] % 5 != 1), key=lambda row: row[EUI])
+
+    def fitted(own: list[dict]) -> tuple[dict, list[str]]:
+        return plain_tree(design_values(own, design_names(own)), np.array([row[EUI] for row in own])), design_names(own)
+
+    def residuals(tree: dict, names: list[str], cp: float, unseen: list[dict]) -> dict[int, list[float]]:
+        by_leaf = {leaf: [] for leaf in plain_leaves(tree, cp)}
+        for row, values in zip(unseen, design_values(unseen, names), strict=True):
+            node = 1
+            while node not in by_leaf:
+                node = 2 * node + (values[tree[node][1]] > tree[node][2])
+            by_leaf[node].append(tree[node][0].mean() - row[EUI])
+        return by_leaf
+
+    def rmse(errors: list[float]) -> float | None:
+        return np.sqrt(np.mean(np.square(errors))) if errors else None
+
+    folds = [(fitted([row for n, row in enumerate(train) if n % 10 != fold]), train[fold::10]) for fold in range(10)]
+    curve = [np.mean([rmse(sum(residuals(*own, cp, held).values(), [])) for own, held in folds]) for cp in CP_GRID]
+    cp = max(cp for cp, error in zip(CP_GRID, curve, strict=True) if error <= min(curve) * (1 + 1e-9))
+    (tree, names), wanted = fitted(train), {}
+    for leaf, errors in residuals(tree, names, cp, test).items():
+        for depth in reversed(range(1, leaf.bit_length())):
+            _, place, threshold = tree[leaf >> depth]
+            outcome = [None, None, cp, len(tree[leaf][0]), tree[leaf][0].mean(), len(errors), rmse(errors)]
+            wanted.setdefault((leaf, names[place]), outcome)[1 - (leaf >> depth - 1) % 2] = threshold
+
+    data = write_data_set(tmp_path / "data", energy_panel=rows, holdout_index=test)
+    found = tree_segment_rules(spark, data, str(tmp_path / "out")).collect()
+    assert {row[:2]: list(row[2:]) for row in found} == {key: pytest.approx(row) for key, row in wanted.items()}
+    assert column(spark.read.parquet(str(tmp_path / "out" / "tree_tuning")), "rmse", "cp") == pytest.approx(curve)
 
 
 def test_a_dozen_unusual_rows_are_split_off_however_many_others_there_are(spark):
@@ -125,6 +223,7 @@ def test_stopping_at_the_price_of_a_leaf_loses_nothing(spark, holdout, tree):
 def test_nothing_to_split_gives_at_most_a_root(spark, rows):
     tree = fit_tree(frame(spark, "energy_panel", rows), cp=0)
     assert column(tree.nodes(spark), "node_id") == [1] * bool(rows)
+    assert [rule[:4] for rule in tree.rules(spark).collect()] == [(1, None, None, None)] * bool(rows)
     unseen = frame(spark, "energy_panel", [panel_rows(1)[0] | {TYPE: "Zoo"}])
     assert column(tree.predict(unseen), "predicted") == [
         pytest.approx(np.mean([row[EUI] for row in rows])) if rows else None
@@ -154,18 +253,11 @@ def test_tuning_measures_each_row_against_a_tree_that_never_saw_its_fold(spread_
     assert tree.cp == 0.02
 
 
-def test_thresholds_lie_between_values_and_belong_to_the_lower_bin(spread_spark):
-    rows = [
-        row | {AREA: float(place), "parking_gfa": max(place - 89.0, 0), SCORE: 1 + 2 * (place % 2)}
-        for place, row in enumerate(panel_rows(100))
-    ]
-    binning = Binning.learn(frame(spread_spark, "energy_panel", rows), n_bins=5)
-    assert binning.thresholds[SCORE] == [2]
-    assert binning.thresholds["parking_gfa"] == [0.5]
-    assert len(binning.thresholds[AREA]) == 4
-    new = frame(spread_spark, "energy_panel", [rows[0] | {SCORE: score} for score in (-5, 2, 3)])
-    cells = np.frombuffer(b"".join(column(new.withColumn("cell", binning.cell(spread_spark)), "cell", SCORE)), CELL)
-    assert cells["bins"][:, NUMERIC_PREDICTORS.index(SCORE)].tolist() == [0, 0, 1]
+def test_thresholds_lie_between_values_and_belong_to_the_lower_side(spark):
+    tree = fit_tree(many_rows(spark, 40, **{SCORE: "1 + 2 * (id % 2)", EUI: "10 + id % 2"}))
+    new = frame(spark, "energy_panel", [panel_rows(1)[0] | {SCORE: score} for score in (-5, 2, 3)])
+    assert tree.nodes(spark).first().threshold == 2
+    assert column(tree.predict(new), "predicted", SCORE) == [10, 10, 11]
 
 
 def test_a_null_predictor_is_refused(spark):

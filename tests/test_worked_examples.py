@@ -7,16 +7,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from joulebook.models.design import Design
 from joulebook.schema import AREA, EUI, NUMERIC_PREDICTORS, SCORE, TYPE
-from tests.building import csv_text, design_values, filing, panel_rows, write_data_set
+from tests.building import csv_text, design_names, design_values, filing, panel_rows, write_data_set
 from tests.comparing import QUERIES
 
 ROWS = panel_rows(400)
 MODELLED = [row for row in ROWS if row["year"] < 2019]
 TRAIN, TEST = ([row for row in MODELLED if (row["row_id"] % 5 == 0) == listed] for listed in (False, True))
 VALIDATION = [row for row in ROWS if row["year"] == 2019]
-COLUMNS = Design.of_types(row[TYPE] for row in ROWS).columns
+COLUMNS = design_names(ROWS)
 
 
 def least_squares(train: list[dict], new: list[dict], columns: list[str] = COLUMNS[:-3], label=lambda row: row[EUI]):
