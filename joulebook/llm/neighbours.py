@@ -3,21 +3,32 @@
 A vector is centred and rotated at random, and the signs of its coordinates are its code. With two scalars per vector,
 the code gives an unbiased estimate of any inner product and a bound on its error. A vector is measured exactly only
 if that bound leaves it a chance to be among the nearest.
+
+Shards are formed around coarse centres. A query first searches the shard nearest to it, which sets a *bar*: its k-th
+distance. The other shards follow in waves of growing size, and report only what beats the bar so far.
 """
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields
 from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from joulebook.operators.joins import look_up
+from joulebook.operators.sampling import sample_exactly
 from joulebook.sources.workspace import store
 from joulebook.workers import Batches, per_partition, ship_package
 
 QUERY_BITS = 5
+# A bar is a distance, and the id below which a tie with it counts.
+BAR = np.dtype([("score", "<f8"), ("id", "<i8")])
+_SAMPLES_PER_CENTRE = 16
+_CENTRE_ROUNDS = 4
+_SHARDS_PER_TASK = 16
+_WAVE_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -25,12 +36,14 @@ class CodeSettings:
     """How vectors are coded and searched.
 
     A code has a bit per dimension, and at least ``min_bits``. ``confidence`` is the width of the error bound in
-    standard deviations. A shard of the index, like a block of queries, holds about ``block_values`` numbers.
+    standard deviations. A shard of the index, like a block of queries, holds about ``block_values`` numbers. The
+    coarse centres are fitted on a sample of at most ``sample_values`` numbers. They only steer the search.
     """
 
     min_bits: int = 256
     confidence: float = 3.0
     block_values: int = 1 << 19
+    sample_values: int = 1 << 21
     seed: int = 0
 
 
@@ -97,17 +110,22 @@ class Shard:
     def _distances(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
         return np.sqrt(np.square(self.vectors[rows] - query).sum(axis=1))
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, settings: CodeSettings):
-        """For each query, the ids of its ``k`` nearest vectors with another id, and their exact distances."""
-        for query_id, query, (estimate, error) in zip(query_ids, queries, self.estimates(queries, settings)):
-            rows = np.flatnonzero(self.ids != query_id)
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, bars: np.ndarray, k: int, settings: CodeSettings):
+        """Each query's id, and the ids and exact distances of its ``k`` nearest other vectors that beat its bar."""
+        reaches = bars["score"] * (1 + 1e-9)
+        near = np.flatnonzero(np.linalg.norm(queries - self.centre, axis=1) <= reaches + self.norms.max() * (1 + 1e-9))
+        for asking, (estimate, error) in zip(near, self.estimates(queries[near], settings), strict=True):
+            query, bar = queries[asking], bars[asking]
+            rows = np.flatnonzero((self.ids != query_ids[asking]) & (estimate - error <= reaches[asking] ** 2))
             if len(rows) > k:
                 likeliest = rows[np.argpartition(estimate[rows], k)[:k]]
                 to_beat = self._distances(query, likeliest).max() ** 2 * (1 + 1e-9)
                 rows = np.union1d(likeliest, rows[(estimate - error)[rows] <= to_beat])
             distances = self._distances(query, rows)
             nearest = np.argsort(distances, kind="stable")[:k]
-            yield self.ids[rows[nearest]], distances[nearest]
+            ids, distances = self.ids[rows[nearest]], distances[nearest]
+            beats = (distances < bar["score"]) | ((distances == bar["score"]) & (ids < bar["id"]))
+            yield np.full(beats.sum(), query_ids[asking]), ids[beats], distances[beats]
 
 
 def _unpack(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -115,46 +133,117 @@ def _unpack(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return block["id"].to_numpy(), block["vector"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
 
 
-def _in_blocks(rows: DataFrame, settings: CodeSettings, id_col: str, vector_col: str):
-    """Group the usable vectors by their length and a hash of the id, which also splits up groups of copies."""
+def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+    ship_package(rows.sparkSession)
     vectors = rows.select(F.col(id_col).cast("long"), F.col(vector_col).cast("array<double>")).toDF("id", "vector")
-    vectors = vectors.where("id IS NOT NULL").withColumn("size", F.size("vector"))
+    vectors = vectors.where("id IS NOT NULL").withColumn("size", F.size("vector").cast("long"))
     # NaN sorts above infinity, so the two extremes tell whether all components are finite.
     lowest, highest = F.array_min("vector"), F.array_max("vector")
     complete = F.size(F.array_compact("vector")) == F.col("size")
-    usable = vectors.where(complete & (lowest > -np.inf) & (highest < np.inf) & ((lowest != 0) | (highest != 0)))
-    blocks = usable.groupBy("size").agg(F.ceil(F.sum("size") / settings.block_values).alias("n_blocks"))
-    ship_package(rows.sparkSession)
-    dealt = look_up(usable, blocks, ["size"], ["id"]).withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks"))
-    return dealt.drop("n_blocks").groupBy("size", "block")
+    return vectors.where(complete & (lowest > -np.inf) & (highest < np.inf) & ((lowest != 0) | (highest != 0)))
+
+
+def _in_blocks(vectors: DataFrame, keys: Sequence[str], settings: CodeSettings) -> GroupedData:
+    """Group vectors by ``keys`` and a hash of the id, which also splits up groups of copies."""
+    blocks = vectors.groupBy(*keys).agg(F.ceil(F.sum("size") / settings.block_values).alias("n_blocks"))
+    dealt = look_up(vectors, blocks, keys, ["id"]).withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks"))
+    return dealt.drop("n_blocks").groupBy(*keys, "block")
+
+
+def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    halves, parts = np.square(centres).sum(axis=1) / 2, np.array_split(vectors, len(vectors) // 1024 + 1)
+    return np.concatenate([(part @ centres.T - halves).argmax(axis=1) for part in parts])
+
+
+def _fit_centres(vectors: DataFrame, settings: CodeSettings) -> dict[int, dict[int, np.ndarray]]:
+    """For each length of vector, about one centre per shard by k-means, under the numbers of their cells from 1."""
+    n_vectors, n_values, longest = vectors.agg(F.count("id"), F.sum("size"), F.max("size")).first()
+    if not n_vectors or n_values <= settings.block_values:
+        return {}
+    wanted = min(_SAMPLES_PER_CENTRE * -(-n_values // settings.block_values), settings.sample_values // longest + 1)
+    sample, fitted = sample_exactly(vectors, wanted, "id", settings.seed).toArrow(), {}
+    for size in set(sample["size"].to_pylist()):
+        _, own = _unpack(sample.filter(sample["size"].to_numpy() == size))
+        centres = own[::_SAMPLES_PER_CENTRE]
+        for _ in range(_CENTRE_ROUNDS):
+            cells = _nearest(own, centres)
+            centres = np.array([own[cells == cell].mean(axis=0) for cell in np.unique(cells)])
+        fitted[size] = dict(enumerate(centres, 1))
+    return fitted
+
+
+def _cell(spark: SparkSession, centres: Mapping[int, Mapping[int, np.ndarray]]) -> Column:
+    """The cell whose centre is nearest to a vector, or 0 if its length has none."""
+    if not centres:
+        return F.lit(0).cast("long")
+    tables = {size: (np.array([*own]), np.array([*own.values()])) for size, own in centres.items()}
+
+    @F.arrow_udf("long")
+    def nearest_cell(vectors: pa.Array) -> pa.Array:
+        sizes, cells = vectors.value_lengths().to_numpy(), np.zeros(len(vectors), np.int64)
+        for size, (numbers, points) in tables.items():
+            own = vectors.filter(sizes == size).flatten().to_numpy().reshape(-1, size)
+            cells[sizes == size] = numbers[_nearest(own, points)]
+        return pa.array(cells)
+
+    return nearest_cell("vector")
 
 
 def build_index(
     rows: DataFrame, settings: CodeSettings = CodeSettings(), id_col: str = "vec_id", vector_col: str = "embedding"
 ) -> DataFrame:
-    """Code every usable vector, giving a table with a row per ``Shard``. Nothing is fitted on a sample.
+    """Code every usable vector, giving a table with a row per ``Shard``, named by ``size``, ``cell`` and ``block``.
 
     Rows take no part if their id is null, or their vector is null, empty, zero, or holds a null or non-finite value.
     """
 
-    def encode(key: tuple, block: pa.Table) -> pa.Table:
-        shard = vars(Shard.encode(*_unpack(block), settings))
-        names = {"size": pa.array([key[0].as_py()], pa.int32()), "shard": [key[1].as_py()]}
-        return pa.table(names | {name: [values.tobytes()] for name, values in shard.items()})
+    def encode(block: pa.Table) -> pa.Table:
+        arrays = {name: [values.tobytes()] for name, values in vars(Shard.encode(*_unpack(block), settings)).items()}
+        return pa.table({name: block[name][:1] for name in ("size", "cell", "block")} | arrays)
+
+    vectors = _usable(rows, id_col, vector_col)
+    placed = vectors.withColumn("cell", _cell(rows.sparkSession, _fit_centres(vectors, settings)))
+    schema = ", ".join(["size long, cell long, block long", *(f"{field.name} binary" for field in fields(Shard))])
+    return _in_blocks(placed, ["size", "cell"], settings).applyInArrow(encode, schema)
+
+
+def _query_blocks(queries: DataFrame, best: DataFrame | None, k: int, settings: CodeSettings) -> DataFrame:
+    """Pack the queries of each ``size`` and ``cell``, with the bars that the ``best`` neighbours so far set them."""
 
-    arrays = ", ".join(f"{field.name} binary" for field in fields(Shard))
-    return _in_blocks(rows, settings, id_col, vector_col).applyInArrow(encode, f"size int, shard long, {arrays}")
+    def pack(block: pa.Table) -> pa.Table:
+        (ids, vectors), bars = _unpack(block := block.sort_by("id")), np.zeros(len(block), BAR)
+        bars["score"], bars["id"] = block["bar"].fill_null(np.inf), block["bar_id"].fill_null(2**63 - 1)
+        arrays = {"query_ids": [ids.tobytes()], "queries": [vectors.tobytes()], "bars": [bars.tobytes()]}
+        return pa.table({name: block[name][:1] for name in ("size", "cell")} | arrays)
+
+    if best is None:
+        barred = queries.selectExpr("*", "double(NULL) AS bar", "bigint(NULL) AS bar_id")
+    else:
+        bars = best.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS bar", "id AS bar_id")
+        barred = queries.join(bars.hint("merge"), "id", "left")
+    schema = "size long, cell long, query_ids binary, queries binary, bars binary"
+    return _in_blocks(barred, ["size", "cell"], settings).applyInArrow(pack, schema)
 
 
 def _search_blocks(batches: Batches, k: int, settings: CodeSettings) -> Batches:
     for batch in batches:
         for number in range(len(batch)):
             [row] = batch.slice(number, 1).to_pylist()
-            query_ids = np.frombuffer(row["query_ids"], np.int64)
+            query_ids, bars = np.frombuffer(row["query_ids"], np.int64), np.frombuffer(row["bars"], BAR)
             queries = np.frombuffer(row["queries"]).reshape(len(query_ids), -1)
-            ids, distances = zip(*Shard.from_row(row).search(query_ids, queries, k, settings), strict=True)
-            asked = np.repeat(query_ids, [len(found) for found in ids])
-            yield pa.record_batch({"query_id": asked, "id": np.concatenate(ids), "score": np.concatenate(distances)})
+            if found := list(Shard.from_row(row).search(query_ids, queries, bars, k, settings)):
+                yield pa.record_batch(list(map(np.concatenate, zip(*found, strict=True))), ["query_id", "id", "score"])
+
+
+def _improved(best: DataFrame | None, visits: DataFrame, k: int, settings: CodeSettings) -> DataFrame:
+    """Each query's ``k`` best neighbours with their ``rank``, after some visits of query blocks to shards."""
+    search_blocks = partial(_search_blocks, k=k, settings=settings)
+    found = per_partition(visits, search_blocks, "query_id long, id long, score double")
+    found = found if best is None else found.union(best.drop("rank"))
+    order = Window.partitionBy("query_id").orderBy("score", "id")
+    nearest = found.withColumn("place", F.dense_rank().over(order)).where(F.col("place") <= k)
+    nearest = nearest.groupBy("query_id", "id").agg(F.min("score").alias("score"))
+    return store(nearest.withColumn("rank", F.row_number().over(order)), "neighbours")
 
 
 def search(
@@ -171,25 +260,26 @@ def search(
     precision. Ties go to the smaller id. A query meets only vectors of its own length, and none with its own id.
     Unusable queries get no rows. Where ids repeat, a pair of ids is listed once, at its smallest distance found.
     """
-
-    def pack(key: tuple, block: pa.Table) -> pa.Table:
-        ids, vectors = _unpack(block)
-        names = {"size": pa.array([key[0].as_py()], pa.int32()), "block": [key[1].as_py()]}
-        return pa.table(names | {"query_ids": [ids.tobytes()], "queries": [vectors.tobytes()]})
-
-    index = store(index, "vector-index")
-    blocks = _in_blocks(queries, settings, id_col, vector_col)
-    blocks = store(blocks.applyInArrow(pack, "size int, block long, query_ids binary, queries binary"), "queries")
-
-    # Every block of queries visits every shard. The shards, which are most of the data, are shuffled only once.
-    shards = index.groupBy("size").agg(F.max("shard").alias("last_shard"))
-    visits = look_up(blocks, shards, ["size"], ["block"])
-    visits = visits.withColumn("shard", F.explode(F.sequence(F.lit(0), "last_shard")))
-    pairs = visits.repartition(max(index.count(), 1), "size", "shard").join(index.hint("merge"), ["size", "shard"])
-    search_blocks = partial(_search_blocks, k=k, settings=settings)
-    found = per_partition(pairs, search_blocks, "query_id long, id long, score double")
-
-    order = Window.partitionBy("query_id").orderBy("score", "id")
-    nearest = found.withColumn("place", F.dense_rank().over(order)).where(F.col("place") <= k)
-    nearest = nearest.groupBy("query_id", "id").agg(F.min("score").alias("score"))
-    return nearest.select("query_id", F.row_number().over(order).alias("rank"), F.col("id").alias(id_col), "score")
+    spark, asked = queries.sparkSession, _usable(queries, id_col, vector_col)
+    index, best = store(index, "vector-index"), None
+    # One shard of each fitted cell, of which the sample's size bounds the number.
+    homes, centres = index.where("cell > 0 AND block = 0"), {}
+    for size, cell, centre in sorted(homes.select("size", "cell", "centre").collect()):
+        centres.setdefault(size, {})[cell] = np.frombuffer(centre)
+    if centres:
+        blocks = _query_blocks(asked.withColumn("cell", _cell(spark, centres)), None, k, settings)
+        blocks = blocks.repartition(spark.sparkContext.defaultParallelism, "size", "cell")
+        best = _improved(None, blocks.join(homes.hint("merge"), ["size", "cell"]), k, settings)
+
+    n_shards, start = max(index.count(), 1), 0
+    index = index.withColumn("turn", F.pmod(F.xxhash64("size", "cell", "block"), F.lit(n_shards))).drop("cell")
+    while start < n_shards:
+        end = min(max(start, 1) * _WAVE_GROWTH, n_shards)
+        n_tasks = min(max((end - start) // _SHARDS_PER_TASK, spark.sparkContext.defaultParallelism), end - start)
+        # The shards, which are most of the data, are shuffled once. A block of queries goes once to each task.
+        wave = index.where(F.col("turn").between(start, end - 1)).withColumn("task", F.expr(f"int(turn % {n_tasks})"))
+        blocks = _query_blocks(asked.withColumn("cell", _cell(spark, {})), best, k, settings)
+        blocks = blocks.withColumn("task", F.expr(f"explode(sequence(0, {n_tasks - 1}))"))
+        visits = blocks.repartition(4 * n_tasks, "size", "task").join(wave.hint("merge"), ["size", "task"])
+        best, start = _improved(best, visits, k, settings), end
+    return best.select("query_id", "rank", F.col("id").alias(id_col), "score")

@@ -3,7 +3,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from joulebook.llm import queries
-from joulebook.llm.neighbours import CodeSettings, Shard, build_index, search
+from joulebook.llm.neighbours import BAR, CodeSettings, Shard, build_index, search
 from joulebook.sources.tables import small_table
 from tests.llm.corpora import with_clashes
 
@@ -35,6 +35,13 @@ def test_estimates_are_unbiased_and_their_bounds_rule_out_most_vectors():
     assert np.mean(estimate - error <= np.sort(true)[9]) < 0.05
 
 
+def test_a_shard_reports_only_what_beats_the_bar_and_skips_far_queries():
+    vectors, settings = np.array([[1.0, 0], [0, 1], [0, -1], [-1, 0], [0.5, 0]]), CodeSettings()
+    shard, bars = Shard.encode(np.arange(5), vectors, settings), np.array([(1.0, 2), (50.0, 9)], BAR)
+    [(asked, ids, distances)] = shard.search(np.array([7, 8]), np.array([[0.0, 0], [100, 0]]), bars, 10, settings)
+    assert (set(asked), list(ids), list(distances)) == ({7}, [4, 0, 1], [0.5, 1, 1])
+
+
 def test_the_query_finds_the_true_neighbours(spark, data_dir):
     table = pq.read_table(f"{data_dir}/embeddings.parquet").sort_by("vec_id")
     found = queries.nearest_embeddings(spark, data_dir).collect()
