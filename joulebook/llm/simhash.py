@@ -108,7 +108,9 @@ def _classes(docs: DataFrame, shingle_words: int, radius: int, tile_size: int, i
     first = F.min(F.struct(F.col("key.id").isNull().alias("unnamed"), "key")).alias("first")
     distinct = store(prints.groupBy("fingerprint").agg(first), "distinct-fingerprints")
 
-    roots = connected_components(close_links(distinct, radius, tile_size)).toDF("fingerprint", "root")
+    # Two Python steps in one task would double an executor's workers, which then stay for every later job.
+    links = store(close_links(distinct, radius, tile_size), "close-links")
+    roots = connected_components(links).toDF("fingerprint", "root")
     rooted = distinct.join(roots.hint("merge"), "fingerprint", "left")
     rooted = store(rooted.withColumn("root", F.coalesce("root", "fingerprint")), "fingerprint-groups")
     return prints, rooted, rooted.groupBy("root").agg(F.min("first")["key"].alias("first"))
