@@ -9,6 +9,7 @@ from joulebook.operators.sampling import DEFAULT_SEED
 from joulebook.plans.catalog import named_queries
 from joulebook.session import build_session
 from joulebook.sources.tables import write_table
+from joulebook.sources.workspace import Scratch
 
 JOBS = {
     "build-panel": panel.build_panel,
@@ -69,7 +70,9 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     function, path, n_shown = options.pop("function"), options.pop("save"), options.pop("show")
-    result = function(build_session(), **options)
-    if path:
-        result = write_table(result, path)
-    result.show(n_shown, truncate=40)
+    spark = build_session()
+    with Scratch(spark):
+        result = function(spark, **options)
+        if path:
+            result = write_table(result, path)
+        result.show(n_shown, truncate=40)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -19,7 +20,7 @@ def run_together(spark: SparkSession, steps: Iterable[Callable]) -> list:
     pool = ThreadPoolExecutor(int(spark.conf.get(PARALLEL_STEPS_SETTING, str(DEFAULT_PARALLEL_STEPS))))
     try:
         # Each step gets its own copy of the job group and tags, because Spark writes to them while it runs.
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

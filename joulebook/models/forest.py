@@ -31,7 +31,7 @@ from joulebook.operators.sampling import DEFAULT_SEED
 from joulebook.schema import PREDICTORS, TYPE
 from joulebook.sources import files
 from joulebook.sources.progress import Progress
-from joulebook.sources.workspace import materialize, new_folder, store
+from joulebook.sources.workspace import BULKY_ROWS, materialize, new_folder, store
 from joulebook.workers import Batches, per_partition, ship_package
 
 # A part has the ``nodes`` of the branches that start at ``tops``, and the errors that they remove per design column.
@@ -130,16 +130,19 @@ class Forest:
 
     def _visit_rows(self, rows: DataFrame, pieces: Sequence[DataFrame]) -> DataFrame:
         """Add ``_votes`` on the map side. The sums are stored between pieces, so a worker holds one at a time."""
-        rows, trunks, shared = rows.withColumn("_votes", F.lit(0)), {}, None
-        for piece in pieces:
+        spark, trunks, shared = rows.sparkSession, {}, []
+
+        def add_piece(so_far: DataFrame | None, piece: slice) -> DataFrame:
             if shared:
-                rows = store(rows, "running-votes")
-                shared.destroy()
-            parts = piece.select("batch", "plot", "tops", "nodes").toArrow().to_pylist()
-            trunks |= {part["batch"]: np.frombuffer(part["nodes"], ROUTE) for part in parts if part["plot"] == NO_PLOT}
-            shared = rows.sparkSession.sparkContext.broadcast([_branches(trunks[own["batch"]], own) for own in parts])
-            rows = self._with_votes(rows, shared)
-        return rows
+                shared.pop().destroy()
+            parts = pieces[piece.start].select("batch", "plot", "tops", "nodes").toArrow().to_pylist()
+            trunks.update({own["batch"]: np.frombuffer(own["nodes"], ROUTE) for own in parts if own["plot"] == NO_PLOT})
+            shared.append(spark.sparkContext.broadcast([_branches(trunks[own["batch"]], own) for own in parts]))
+            return self._with_votes(rows.withColumn("_votes", F.lit(0)) if so_far is None else so_far, shared[0])
+
+        if len(pieces) == 1:
+            return add_piece(None, slice(0, 1))
+        return Progress(new_folder(spark, "running-votes")).accumulate(spark, len(pieces), 1, add_piece)
 
     def _receive_rows(self, rows: DataFrame) -> DataFrame:
         """Add ``_votes`` by dealing the rows to the plots of one batch of trees after another."""
@@ -187,7 +190,7 @@ class Forest:
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.parts.write.parquet(f"{folder}/parts", mode="overwrite")
+        self.parts.write.options(**BULKY_ROWS).parquet(f"{folder}/parts", mode="overwrite")
         design = {"predictors": PREDICTORS, "type_codes": self.codes.save(folder)}
         saved = design | {"ntrees": self.ntrees, "label_range": self.label_range}
         files.write_text(spark, f"{folder}/model.json", json.dumps(saved))
@@ -238,7 +241,7 @@ def fit_forest(rows: DataFrame, settings: ForestSettings = DEFAULT_FOREST, key:
         plots, branches = training.grow(grove, partial(_as_parts, grove=grove, batch=batch), parts.schema)
         above = _part(grove, (batch, NO_PLOT, 0), plots.tops(NO_PLOT)["name"], plots.trunks)
         above = spark.createDataFrame(pa.Table.from_pylist([above | {"plots": plots.plot.tobytes()}], _PART))
-        branches.union(above).write.parquet(folder, mode="append")
+        branches.union(above).write.options(**BULKY_ROWS).parquet(folder, mode="append")
         parts = _read_parts(spark, folder)
     return Forest(training.codes, parts, len(trees), training.label_range)
 

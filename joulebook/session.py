@@ -9,6 +9,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark removes a checkpoint once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Likewise the shuffle files of a finished batch of trees, which it notices only when garbage is collected.
+    "spark.cleaner.periodicGC.interval": "3min",
     # Streams keep a row of state per property or station-day, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -71,7 +71,7 @@ def split_records(spark: SparkSession, path: str) -> DataFrame:
         "monotonically_increasing_id() AS first_line",
         "binary(value) AS line",
     )
-    stretches = store(per_partition(lines, _stretches, _STRETCH), "csv-lines")
+    stretches = store(per_partition(lines, _stretches, _STRETCH), "csv-lines", bulky=True)
 
     # A file's window holds one short row for every few megabytes.
     in_file = Window.partitionBy("path")

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from joulebook.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Spark decodes thousands of rows of a Parquet row group at once. Rows that may run to megabytes need small groups.
+BULKY_ROWS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
 
 _open_scratch: ContextVar["Scratch | None"] = ContextVar("scratch", default=None)
 
@@ -47,19 +49,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _written(rows: DataFrame, folder: str, partition_by: str | None) -> DataFrame:
-    rows.write.parquet(folder, compression="zstd", partitionBy=partition_by)
+def _written(rows: DataFrame, folder: str, partition_by: str | None = None, bulky: bool = False) -> DataFrame:
+    rows.write.options(**BULKY_ROWS if bulky else {}).parquet(folder, compression="zstd", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def store(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+def store(rows: DataFrame, purpose: str, partition_by: str | None = None, bulky: bool = False) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, and return that table.
 
     Unlike a checkpoint it is compressed, and later reads skip the columns and rows that they do not need.
     """
-    if scratch := _open_scratch.get():
-        return scratch.store(rows, purpose, partition_by)
-    return _written(rows, new_folder(rows.sparkSession, purpose), partition_by)
+    scratch = _open_scratch.get()
+    folder = scratch.new_folder(purpose) if scratch else new_folder(rows.sparkSession, purpose)
+    return _written(rows, folder, partition_by, bulky)
 
 
 class Scratch:
@@ -74,8 +76,8 @@ class Scratch:
     def new_folder(self, purpose: str) -> str:
         return f"{self._folder}/{_unique(purpose)}"
 
-    def store(self, rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
-        return _written(rows, self.new_folder(purpose), partition_by)
+    def store(self, rows: DataFrame, purpose: str) -> DataFrame:
+        return _written(rows, self.new_folder(purpose))
 
     def release(self) -> None:
         """Remove the folder. The tables stored in it can no longer be read."""
