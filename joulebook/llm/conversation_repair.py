@@ -200,7 +200,8 @@ def repair_conversations(
     rows = rows.toDF("chain", "turn", "role", "text").withColumn("origin", F.spark_partition_id())
     ordered = rows.repartitionByRange(*order, "origin").drop("origin").sortWithinPartitions(*order)
     chunks = _per_chunk(ordered, _cut, _CHUNKS, chunk_turns=chunk_turns)
-    chunks = store(chunks.withColumn("chunk", F.monotonically_increasing_id()), "turn-chunks", partition_by="whole")
+    chunks = chunks.withColumn("chunk", F.monotonically_increasing_id())
+    chunks = store(chunks, "turn-chunks", partition_by="whole", bulky=True)
 
     alone = {"after": constant(costs.closing, "array<bigint>"), "entry": F.lit(START), "is_last": F.lit(True)}
     parts = chunks.where("NOT whole")
