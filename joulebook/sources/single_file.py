@@ -3,7 +3,7 @@
 import os
 import shutil
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import accumulate
 from urllib.parse import unquote, urlsplit
@@ -50,6 +50,20 @@ def _assemble_in_place(spark: SparkSession, head: bytes, folder: str, names: Seq
     os.replace(draft, _mounted_path(spark, path))
 
 
+def _assemble_by_blocks(spark: SparkSession, head: bytes, folder: str, names: Sequence[str], path: str) -> None:
+    """Have the file system chain the parts' blocks into a draft, which on HDFS moves no data."""
+    hadoop, new_array = spark._jvm.org.apache.hadoop.fs, spark.sparkContext._gateway.new_array
+    for name, content in (("head", head), ("draft", b"")):
+        files.write_bytes(spark, f"{folder}/{name}", content)
+    filled = [f"{folder}/{name}" for name in ("head", *names) if files.size(spark, f"{folder}/{name}")]
+    parts, options = new_array(hadoop.Path, len(filled)), new_array(hadoop.Options.Rename, 1)
+    parts[:], options[0] = [hadoop.Path(part) for part in filled], hadoop.Options.Rename.OVERWRITE
+    (system, final), draft = files.resolve(spark, path), hadoop.Path(f"{folder}/draft")
+    system.concat(draft, parts)
+    system.mkdirs(final.getParent())
+    hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(draft, final, options)
+
+
 def _assemble_by_stream(spark: SparkSession, head: bytes, folder: str, names: Sequence[str], path: str) -> None:
     system, location = files.resolve(spark, path)
     file = system.create(location, True)
@@ -63,11 +77,21 @@ def _assemble_by_stream(spark: SparkSession, head: bytes, folder: str, names: Se
         file.close()
 
 
+def _assembler(spark: SparkSession, folder: str, path: str) -> Callable:
+    if _mounted_path(spark, folder) and _mounted_path(spark, path):
+        return _assemble_in_place
+    (source, _), (system, location) = files.resolve(spark, folder), files.resolve(spark, path)
+    if source.getUri().equals(system.getUri()) and system.hasPathCapability(location, "fs.capability.paths.concat"):
+        return _assemble_by_blocks
+    return _assemble_by_stream
+
+
 def write_lines(lines: DataFrame, order: Sequence[str], header: str, path: str) -> None:
     """Replace the file at ``path`` by a header and the column ``line``, sorted by ``order``.
 
-    Tasks sort and write consecutive parts. On a mounted file system they also put those together, in parallel. HDFS and
-    object stores take one writer per file, so there the finished parts are streamed into it one after another.
+    Tasks sort and write consecutive parts into the shared folder. On a mounted file system they also put those
+    together in parallel, and within HDFS their blocks are chained. Anywhere else a file takes one writer, so the parts
+    are streamed into it one after another.
     """
     spark = lines.sparkSession
     if files.exists(spark, path) and not files.is_file(spark, path):
@@ -77,5 +101,4 @@ def write_lines(lines: DataFrame, order: Sequence[str], header: str, path: str)
         lines.repartitionByRange(*order).sortWithinPartitions(*order).select("line").write.text(folder, "none", "\n")
         names = [name for name in files.list_names(spark, folder) if name.startswith("part-")]
         names.sort(key=lambda name: (int(name.split("-")[1]), len(name), name))
-        is_mounted = _mounted_path(spark, folder) and _mounted_path(spark, path)
-        (_assemble_in_place if is_mounted else _assemble_by_stream)(spark, f"{header}\n".encode(), folder, names, path)
+        _assembler(spark, folder, path)(spark, f"{header}\n".encode(), folder, names, path)

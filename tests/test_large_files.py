@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from joulebook.schema import PANEL_COLUMNS
-from joulebook.sources import csv_files
+from joulebook.sources import csv_files, files, single_file
 from joulebook.sources.csv_records import split_records
 from joulebook.sources.file_trees import read_files
 from joulebook.sources.tables import small_table
@@ -67,6 +67,18 @@ def test_a_file_system_with_one_writer_gets_the_same_bytes(spark, one_file, reco
     assert (tmp_path / "panel.csv").read_bytes() == one_file.read_bytes()
 
 
+def test_a_file_system_that_chains_blocks_gets_the_same_bytes(spread_spark, one_file, records, tmp_path, monkeypatch):
+    hadoop = spread_spark._jvm.org.apache.hadoop.fs
+    system = hadoop.RawLocalFileSystem()
+    system.initialize(system.getUri(), spread_spark._jsc.hadoopConfiguration())
+    monkeypatch.setattr(files, "resolve", lambda _, path: (system, hadoop.Path(path)))
+    monkeypatch.setattr(single_file, "_mounted_path", lambda *_: None)
+    monkeypatch.setattr(single_file, "_assemble_by_stream", None)
+    (tmp_path / "panel.csv").write_text("an earlier file")
+    write(spread_spark, records, str(tmp_path / "panel.csv"))
+    assert (tmp_path / "panel.csv").read_bytes() == one_file.read_bytes()
+
+
 @pytest.mark.parametrize("split_bytes", [37, 200, 1 << 20])
 def test_the_rows_are_the_same_wherever_the_file_is_divided(spark, one_file, records, split_bytes):
     session = with_splits_of(spark, split_bytes)
@@ -120,6 +132,6 @@ def test_a_scratch_folder_takes_what_is_stored_inside_it_and_nothing_else(spark)
     kept = store(spark.range(2), "kept")
     with Scratch(spark):
         [path] = store(spark.range(3).coalesce(1), "passing").inputFiles()
-        assert Path.from_uri(path).exists()
-    assert not Path.from_uri(path).exists()
+        assert files.exists(spark, path)
+    assert not files.exists(spark, path)
     assert kept.count() == store(kept, "later").count() == 2
