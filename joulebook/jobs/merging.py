@@ -5,6 +5,9 @@ lower. Merging the same filings twice therefore changes nothing. A merge looks u
 of its own filings, so what it reads grows with the batch and not with the store.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,7 @@ ACTION = "merge_action"
 # The panel types the id and recodes the type, so the store also keeps both as they were filed.
 _PANEL_KEY = ("src_year", "filed_id")
 _AS_FILED = {"src_year": "int", "filed_id": "string", "filed_type": "string"}
+_LISTED_TYPES = 100
 
 
 def _winners(filings: DataFrame, table: ChangeLog, version: int) -> DataFrame:
@@ -75,9 +79,10 @@ class PanelStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         firsts = f"src_year int, property_id string, src_row bigint, {TYPE} string"
+        counts = "filed_type string, type_count bigint"
         panel = ddl(_AS_FILED | {ACTION: "string", "src_row": "bigint"} | PANEL_COLUMNS)
         self.firsts = ChangeLog(spark, f"{folder}/first_filings", firsts, FILING_KEY, FILING_KEY)
-        self.counts = ChangeLog(spark, f"{folder}/type_counts", "filed_type string, type_count bigint", ["filed_type"])
+        self.counts = ChangeLog(spark, f"{folder}/type_counts", counts, ["filed_type"], ["filed_type"])
         self.panel = ChangeLog(spark, f"{folder}/panel", panel, _PANEL_KEY)
 
     def merge(self, filings: DataFrame, stations: DataFrame, version: int | None = None) -> None:
@@ -107,7 +112,7 @@ class PanelStore:
         changes = stack([gains, losses]).groupBy("filed_type").agg(F.sum("change").alias("change"))
         before = F.coalesce("type_count", F.lit(0))
         after = before + F.col("change")
-        return join_on(changes, self.counts.read(before=version), ["filed_type"], "left").select(
+        return join_on(changes, self.counts.read(before=version, near=changes), ["filed_type"], "left").select(
             "filed_type",
             after.alias("type_count"),
             (before > 0).alias("was_filed"),
@@ -122,11 +127,14 @@ class PanelStore:
         return with_yearly_weather(typed, stations).drop("n_station_rows")
 
     def _relabelled(self, winners: DataFrame, counts: DataFrame, version: int) -> DataFrame:
-        """The stored rows of types that crossed the limit. Only such a merge searches the whole panel."""
+        """The stored rows of types that crossed the limit. Parquet's dictionaries rule out files that have none."""
         crossed = counts.where("was_filed AND NOT label <=> old_label").select("filed_type", "label")
-        if version == 0 or crossed.isEmpty():
+        if version == 0 or not (few := crossed.take(_LISTED_TYPES + 1)):
             return self.panel.read(before=0)
-        affected = join_on(self.panel.read(before=version), broadcast_if_small(crossed), ["filed_type"])
+        stored = self.panel.read(before=version)
+        if len(few) <= _LISTED_TYPES:
+            stored = stored.where(reduce(or_, (F.col("filed_type").eqNullSafe(row.filed_type) for row in few)))
+        affected = join_on(stored, broadcast_if_small(crossed), ["filed_type"])
         staying = join_on(affected, winners.where("old_row IS NOT NULL").select(*_PANEL_KEY), _PANEL_KEY, "left_anti")
         return staying.withColumns({TYPE: F.col("label"), ACTION: F.lit("updated")}).drop("label")
 
