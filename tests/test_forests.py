@@ -205,6 +205,12 @@ def test_retrofit_savings_recover_what_a_point_of_score_is_worth(spark):
     assert list(electricity.energy_saving) == pytest.approx([0] * len(gas), abs=1e-3)
 
 
+def test_without_training_rows_retrofit_savings_are_unknown(spark):
+    new = frame(spark, "energy_panel", [panel_rows(1)[0] | {"year": 2019, SCORE: 20}])
+    savings = uses.retrofit_savings(Holdout(new, frame(spark, "holdout_index", []))).collect()
+    assert [row[3:] for row in savings] == [(50, None, None, None, None)] * 2
+
+
 def test_local_weather_helps_where_it_drives_use(spark):
     warmth = np.random.default_rng(0).normal(0, 40, 900)
     rows = [row | {"cdd": row["cdd"] + 10 * x, EUI: row[EUI] + x} for row, x in zip(panel_rows(900), warmth)]
@@ -258,6 +264,17 @@ def test_searches_share_their_folds_and_their_first_trees(spark):
         assert row.mae <= row.rmse
 
 
+def test_both_searches_run_their_full_grids_on_the_same_folds(spark, small_dir):
+    by_mtry = {row.mtry: row for row in trees.tune_forest_mtry(spark, small_dir).collect()}
+    by_size = {row.ntrees: row for row in trees.tune_forest_ntrees(spark, small_dir).collect()}
+    assert (sorted(by_mtry), sorted(by_size)) == (list(range(5, 21)), [100, 250, 500, 750, 1000])
+    assert by_size[100].rmse == pytest.approx(by_mtry[20].rmse)
+    for curve in (by_mtry.values(), by_size.values()):
+        assert len({row.rmse for row in curve}) == len(curve)
+        assert [row.rmse for row in curve if row.is_best] == [min(row.rmse for row in curve)]
+        assert {row.n_rows for row in curve} == {read_holdout(spark, small_dir).train.count()}
+
+
 def test_missing_readings_are_estimated_from_the_clean_filings(spark, tmp_path):
     rows = panel_rows(800)
     blanked = {row["row_id"]: row[EUI] for row in rows[::10]}

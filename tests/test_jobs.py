@@ -7,7 +7,7 @@ import pytest
 from joulebook import cli
 from joulebook.jobs import modelling, panel, validation
 from joulebook.jobs.stages import Run
-from joulebook.models import forest
+from joulebook.models import forest, forest_trials
 from joulebook.models.forest import ForestSettings
 from joulebook.schema import EUI, FEED_FIELDS, PANEL_COLUMNS, TYPE, ddl
 from joulebook.sources.csv_files import read_csv, write_csv
@@ -99,8 +99,8 @@ def test_the_comparison_resumes_with_its_finished_models(spark, small_dir, tmp_p
     for owner, finished in (
         (modelling, "cross_validate_linear"),
         (modelling, "tune_tree"),
-        (forest, "search_mtry"),
-        (forest, "search_ntrees"),
+        (forest_trials, "search_mtry"),
+        (forest_trials, "search_ntrees"),
     ):
         monkeypatch.setattr(owner, finished, stop)
     board = compare()

@@ -4,12 +4,15 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from joulebook.models.nodes import LEAF, new_leaves
+from joulebook.models.nodes import LEAF, gain_of, new_leaves
 from joulebook.models.tree import CP_GRID, DEFAULT_CP, RegressionTree, fit_tree, prune, tune_tree
+from joulebook.models.trunks import gain_bounds
 from joulebook.plans.inputs import read_holdout
 from joulebook.plans.trees import tree_segment_rules
 from joulebook.schema import AREA, EUI, SCORE, TYPE
@@ -158,6 +161,17 @@ def test_splitting_large_nodes_on_spark_gives_the_tree_that_one_task_grows(spark
         assert [row[:3] for row in tree.nodes(spark).collect()] == sorted(wanted)
 
 
+@given(*(st.lists(st.integers(0, 800), min_size=least, max_size=12) for least in (0, 1, 0)))
+def test_no_threshold_inside_a_bin_gains_more_than_its_bound(before, inside, after):
+    labels, stop = np.array(before + inside + after, float), len(before + inside)
+    deviations, sides = labels - labels.mean(), np.arange(len(before), stop + 1)
+    own, running = deviations[len(before) : stop], np.append(0, np.cumsum(deviations))
+    sums = {"low": 0, "high": 1, "weight": len(own), "excess": own.sum(), "squares": own @ own}
+    sums |= {"weight_before": len(before), "excess_before": running[len(before)]}
+    [bound] = gain_bounds(np.rec.fromrecords([tuple(sums.values())], names=list(sums)), len(labels))
+    assert gain_of(sides, len(labels) - sides, running[sides]).max() <= bound + 1e-6
+
+
 def test_ties_go_to_the_earliest_design_column_and_then_the_lowest_threshold(spark):
     same_split = {TYPE: "if(id < 10, 'Hotel', 'Office')", SCORE: "id DIV 10", AREA: "id DIV 10"}
     tree = fit_tree(many_rows(spark, 30, **same_split, **{EUI: "if(id DIV 10 = 1, 0.7, 0.1)"}), cp=0)
