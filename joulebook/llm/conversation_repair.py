@@ -37,7 +37,7 @@ _SUMMARIES_AT_ONCE = 1024
 _SENTENCE_ENDS = (".", "!", "?")
 _LEGAL_PAIRS = ("su", "ua", "au")
 _IS_LEGAL = np.array([[first + second in _LEGAL_PAIRS for second in "sua?"] for first in "sua?"])
-# Spark samples sort keys on the driver, so equal turn numbers are ordered by this much of the text and then its hash.
+# Spark collects a sample of sort keys, so equal turn numbers are ordered by this much of the text and then its hash.
 _SORTED_CHARACTERS = 64
 
 _CHUNKS = "whole boolean, codes binary, turns array<struct<turn: bigint, role: string, text: string>>"
