@@ -2,24 +2,27 @@
 
 Feed order decides, not arrival: a filing displaces the stored one of its feed and property if its ``src_row`` is
 lower. Merging the same filings twice therefore changes nothing. A merge looks up the feeds and properties
-of its own filings, so what it reads grows with the batch and not with the store.
+of its own filings, so what it reads grows with the batch and not with the store. Its working tables are removed when
+it ends, so a stream of merges leaves no copies of its batches.
 """
 
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from joulebook.concurrency import run_together
 from joulebook.operators import cleaning
 from joulebook.operators.cleaning import FILING_KEY, ROW_ORDER
 from joulebook.operators.joins import broadcast_if_small, join_on, look_up
+from joulebook.operators.ordering import first_per_key
 from joulebook.operators.reshaping import stack
 from joulebook.operators.weather import with_yearly_weather
 from joulebook.schema import PANEL_COLUMNS, TABLES, TYPE, ddl
 from joulebook.sources.changelog import DELETED, VERSION, ChangeLog
-from joulebook.sources.tables import read_checked, write_table
-from joulebook.sources.workspace import materialize, new_folder
+from joulebook.sources.tables import read_checked
+from joulebook.sources.workspace import Scratch, materialize
 
 ACTION = "merge_action"
 # The panel types the id and recodes the type, so the store also keeps both as they were filed.
@@ -28,14 +31,13 @@ _AS_FILED = {"src_year": "int", "filed_id": "string", "filed_type": "string"}
 _LISTED_TYPES = 100
 
 
-def _winners(filings: DataFrame, table: ChangeLog, version: int) -> DataFrame:
+def _winners(filings: DataFrame, table: ChangeLog, version: int, scratch: Scratch) -> DataFrame:
     """The filings that are now first in their feed, with the ``old_row`` and ``old_type`` that each displaces.
 
     Whole filings are shuffled and written once. The store is searched by key alone, and only the stored filings
     that have a rival are joined back.
     """
-    firsts = cleaning.first_filings(filings).select(*TABLES["filings"])
-    arrivals = write_table(firsts, new_folder(filings.sparkSession, "arrivals"))
+    arrivals = scratch.store(cleaning.first_filings(filings).select(*TABLES["filings"]), "arrivals")
     stored = table.read(before=version, near=arrivals)
     rivals = stored.select(*FILING_KEY, F.col("src_row").alias("old_row"), F.col(TYPE).alias("old_type"))
     if version:
@@ -59,11 +61,12 @@ class FirstFilingStore:
     def merge(self, filings: DataFrame) -> None:
         """Upsert filings as the next version."""
         version = self.table.next_version()
-        if version:
-            winners = _winners(filings, self.table, version)
-        else:
-            winners = cleaning.first_filings(filings).withColumn(ACTION, F.lit("inserted"))
-        self.table.commit(version, winners.select(*TABLES["filings"], ACTION))
+        with Scratch(filings.sparkSession) as scratch:
+            if version:
+                winners = _winners(filings, self.table, version, scratch)
+            else:
+                winners = cleaning.first_filings(filings).withColumn(ACTION, F.lit("inserted"))
+            self.table.commit(version, winners.select(*TABLES["filings"], ACTION))
 
     def read(self) -> DataFrame:
         """The stored filings, each ``inserted``, ``replaced`` or ``kept`` by the last merge."""
@@ -83,24 +86,30 @@ class PanelStore:
         panel = ddl(_AS_FILED | {ACTION: "string", "src_row": "bigint"} | PANEL_COLUMNS)
         self.firsts = ChangeLog(spark, f"{folder}/first_filings", firsts, FILING_KEY, FILING_KEY)
         self.counts = ChangeLog(spark, f"{folder}/type_counts", counts, ["filed_type"], ["filed_type"])
-        self.panel = ChangeLog(spark, f"{folder}/panel", panel, _PANEL_KEY)
+        self.panel = ChangeLog(spark, f"{folder}/panel", panel, _PANEL_KEY, search_by=["filed_type"])
 
     def merge(self, filings: DataFrame, stations: DataFrame, version: int | None = None) -> None:
         """Merge filings as the next version, or as the given one unless that is already stored.
 
-        The panel is committed last, and all three tables are read as they were before this version. A merge that
-        stopped halfway is thus redone from the same starting point.
+        The panel is committed last, and what changes is found from the three tables as they were before this version.
+        A merge that stopped halfway is thus redone from the same starting point.
         """
         version = self.panel.next_version() if version is None else version
-        if self.panel.has(version):
-            return
-        winners = _winners(filings, self.firsts, version)
+        if not self.panel.has(version):
+            with Scratch(filings.sparkSession) as scratch:
+                self._commit(_winners(filings, self.firsts, version, scratch), stations, version)
+
+    def _commit(self, winners: DataFrame, stations: DataFrame, version: int) -> None:
         winners = winners.withColumns({"filed_id": F.col("property_id"), "filed_type": F.col(TYPE)})
         counts = materialize(self._recount(winners, version))
 
-        self.firsts.commit(version, winners.select(*FILING_KEY, "src_row", TYPE))
-        self.counts.commit(version, counts.select("filed_type", "type_count"))
-        upserts = stack([self._cleaned(winners, counts, stations), self._relabelled(winners, counts, version)])
+        steps = [
+            partial(self._cleaned, winners, counts, stations),
+            partial(self.firsts.commit, version, winners.select(*FILING_KEY, "src_row", TYPE)),
+            partial(self.counts.commit, version, counts.select("filed_type", "type_count")),
+        ]
+        cleaned, *_ = run_together(winners.sparkSession, steps)
+        upserts = stack([cleaned, self._relabelled(counts, version)])
         removed = winners.where(F.isnotnull("old_row") & ~cleaning.passes(cleaning.all_rules()))
         deletes = removed.select(*_PANEL_KEY, F.lit(True).alias(DELETED))
         self.panel.commit(version, upserts.unionByName(deletes, allowMissingColumns=True).fillna(False, [DELETED]))
@@ -126,16 +135,23 @@ class PanelStore:
         typed = cleaning.normalize(labelled.withColumn(TYPE, F.col("label")), keep=[*_AS_FILED, ACTION, *ROW_ORDER])
         return with_yearly_weather(typed, stations).drop("n_station_rows")
 
-    def _relabelled(self, winners: DataFrame, counts: DataFrame, version: int) -> DataFrame:
-        """The stored rows of types that crossed the limit. Parquet's dictionaries rule out files that have none."""
+    def _relabelled(self, counts: DataFrame, version: int) -> DataFrame:
+        """The stored rows of types that crossed the limit, under their new labels.
+
+        Dictionaries and Bloom filters rule out the files without such a type. A row found in the others still counts
+        if its filing is the first, as of this version.
+        """
         crossed = counts.where("was_filed AND NOT label <=> old_label").select("filed_type", "label")
         if version == 0 or not (few := crossed.take(_LISTED_TYPES + 1)):
             return self.panel.read(before=0)
-        stored = self.panel.read(before=version)
+        stored = self.panel.revisions(before=version)
         if len(few) <= _LISTED_TYPES:
             stored = stored.where(reduce(or_, (F.col("filed_type").eqNullSafe(row.filed_type) for row in few)))
-        affected = join_on(stored, broadcast_if_small(crossed), ["filed_type"])
-        staying = join_on(affected, winners.where("old_row IS NOT NULL").select(*_PANEL_KEY), _PANEL_KEY, "left_anti")
+        found = join_on(stored, broadcast_if_small(crossed), ["filed_type"])
+        found = materialize(first_per_key(found, _PANEL_KEY, [F.desc(VERSION)]).drop(VERSION))
+        firsts = self.firsts.read(before=version + 1, near=found.select(*_PANEL_KEY).toDF(*FILING_KEY))
+        firsts = firsts.select(*FILING_KEY, "src_row").toDF(*_PANEL_KEY, "src_row")
+        staying = join_on(found, firsts, firsts.columns, "left_semi")
         return staying.withColumns({TYPE: F.col("label"), ACTION: F.lit("updated")}).drop("label")
 
     def read(self) -> DataFrame:

@@ -2,13 +2,17 @@
 
 import json
 from collections.abc import Collection, Sequence
+from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from joulebook.concurrency import run_together
 from joulebook.operators.joins import join_on
 from joulebook.operators.ordering import first_per_key
+from joulebook.operators.reshaping import stack
 from joulebook.sources import files
 from joulebook.sources.tables import small_table
 from joulebook.sources.workspace import materialize
@@ -24,8 +28,11 @@ _ADDRESS_BITS = 62
 _BUCKET = "bucket"
 # Parquet keeps the range of addresses in each page. With small pages, finding a key reads a few hundred rows.
 _SMALL_PAGES = {"parquet.page.row.count.limit": "128", "parquet.page.size.row.check.min": "128"}
-# For a batch of more addresses than this, only whole buckets are skipped.
-_MAX_ADDRESSES = 4096
+# A scan looks for so many neighbouring addresses, and so reads about as many rows as a bucket holds. For a batch that
+# would need more scans than either limit allows, only whole buckets are skipped.
+_ADDRESSES_PER_SCAN = 4096
+_BUCKETS_PER_SCAN = 4
+_MAX_SCANS = 256
 
 
 class _Layer(NamedTuple):
@@ -56,7 +63,8 @@ class ChangeLog:
 
     A row's *address* is a hash of ``locate_by``, which must follow from its keys. Layers are sorted by address and
     split into as many buckets of about ``spark.joulebook.bucketBytes`` as they need. Reading ``near`` a batch opens
-    only its buckets, and reads only the pages whose range holds one of its addresses.
+    only its buckets, and reads only the pages whose range holds one of its addresses. The ``search_by`` columns get
+    Bloom filters, by which a search of the ``revisions`` for a few values skips the row groups that have none.
 
     At ``max_layers``, the newest layers are merged with those older ones that are not much larger. A row is thus
     rewritten only a few times as the table grows. Folders that this replaces are left to the storage's retention rules.
@@ -72,10 +80,13 @@ class ChangeLog:
         schema: str,
         keys: Sequence[str],
         locate_by: Sequence[str] = (),
+        search_by: Sequence[str] = (),
         max_layers: int = MAX_LAYERS,
     ):
         self.spark, self.folder, self.keys, self.max_layers = spark, folder, list(keys), max_layers
         self.locate_by, self.stored_schema = locate_by, f"{schema}, {DELETED} boolean, {VERSION} bigint"
+        self._options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in search_by}
+        self._options |= {"parquet.bloom.filter.adaptive.enabled": "true"} | (_SMALL_PAGES if locate_by else {})
 
     def _address(self) -> Column:
         texts = (F.expr(f"string({expression})") for expression in self.locate_by)
@@ -96,7 +107,7 @@ class ChangeLog:
         return (n_bytes // bucket_bytes).bit_length() if self.locate_by else 0
 
     def _write(self, name: str, rows: DataFrame, bits: int = 0) -> _Layer:
-        path, options = f"{self.folder}/{name}", _SMALL_PAGES if self.locate_by else {}
+        path, options = f"{self.folder}/{name}", self._options
         if self.locate_by:
             rows = rows.withColumn(_ADDRESS, self._address()).sortWithinPartitions(_ADDRESS)
         if not bits:
@@ -156,13 +167,26 @@ class ChangeLog:
         """The rows that one version wrote."""
         return self._load([_Layer(f"changes/{version}", 0)]).drop(VERSION, _ADDRESS)
 
+    def revisions(self, before: int | None = None) -> DataFrame:
+        """The table's rows with their ``_version``, and any outdated ones that its layers still hold.
+
+        No layer is compared with another, so a condition on any column reaches the files of them all.
+        """
+        return self._load(self._layers(before)).where(~F.col(DELETED)).drop(DELETED, _ADDRESS)
+
+    def _scan(self, layers: Sequence[_Layer], addresses: Sequence[int]) -> DataFrame:
+        return materialize(self._load(layers, addresses).where(_any_of(addresses)).drop(_ADDRESS))
+
     def _near(self, layers: Sequence[_Layer], batch: DataFrame) -> DataFrame:
-        few = sorted(row[0] for row in batch.select(self._address()).distinct().take(_MAX_ADDRESSES + 1))
-        if len(few) <= _MAX_ADDRESSES:
-            found = materialize(self._load(layers, few).where(_any_of(few)).drop(_ADDRESS))
-            return first_per_key(found, self.keys, [F.desc(VERSION)])
+        bits = max(layer.bits for layer in layers)
+        limit = _ADDRESSES_PER_SCAN * min(max((1 << bits) // _BUCKETS_PER_SCAN, 1), _MAX_SCANS)
+        few = sorted(batch.select(self._address()).distinct().limit(limit + 1).toArrow().column(0).to_pylist())
+        if len(few) <= limit:
+            shares = list(batched(few, _ADDRESSES_PER_SCAN)) or [()]
+            found = run_together(self.spark, (partial(self._scan, layers, share) for share in shares))
+            return first_per_key(stack(found), self.keys, [F.desc(VERSION)])
         # At most one address for each of the finest buckets.
-        shift = _ADDRESS_BITS - max(layer.bits for layer in layers)
+        shift = _ADDRESS_BITS - bits
         buckets = [row[0] for row in batch.select(F.shiftright(self._address(), shift)).distinct().collect()]
         is_inside = f"shiftright({_ADDRESS}, {shift}) IN ({', '.join(map(str, buckets))})"
         return self._merged(layers, [bucket << shift for bucket in buckets], is_inside)

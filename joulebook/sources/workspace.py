@@ -43,6 +43,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{_unique(purpose)}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A ``new_folder`` that goes with the open ``Scratch``, if there is one."""
+    scratch = _open_scratch.get()
+    return scratch.new_folder(purpose) if scratch else new_folder(spark, purpose)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, cutting their lineage and fixing their partitions."""
     shared_folder(rows.sparkSession)
@@ -59,9 +65,7 @@ def store(rows: DataFrame, purpose: str, partition_by: str | None = None, bulky:
 
     Unlike a checkpoint it is compressed, and later reads skip the columns and rows that they do not need.
     """
-    scratch = _open_scratch.get()
-    folder = scratch.new_folder(purpose) if scratch else new_folder(rows.sparkSession, purpose)
-    return _written(rows, folder, partition_by, bulky)
+    return _written(rows, scratch_folder(rows.sparkSession, purpose), partition_by, bulky)
 
 
 class Scratch:

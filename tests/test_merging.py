@@ -3,12 +3,15 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from joulebook.jobs.merging import ACTION, FirstFilingStore, PanelStore
 from joulebook.operators.cleaning import clean_panel
-from joulebook.schema import TYPE
+from joulebook.schema import TABLES, TYPE
+from joulebook.sources import files
 from joulebook.sources.changelog import BUCKET_BYTES_SETTING, ChangeLog
 from joulebook.sources.tables import small_table
+from joulebook.sources.workspace import shared_folder
 from tests.building import filing, frame, station_rows, with_settings
 from tests.comparing import assert_same_rows, work_done
 
@@ -83,9 +86,23 @@ def test_a_thousand_properties_read_a_small_share_of_a_large_year(spark, tmp_pat
     assert len(found) < work["rows_read"] < 0.1 * stored
 
 
-@pytest.mark.parametrize("max_addresses", [2, 100], ids=["by bucket", "by page"])
-def test_reading_near_a_batch_never_shows_a_stale_or_deleted_row(spark, tmp_path, monkeypatch, max_addresses):
-    monkeypatch.setattr("joulebook.sources.changelog._MAX_ADDRESSES", max_addresses)
+def test_a_batch_that_touches_every_bucket_and_needs_several_scans_still_skips_pages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("joulebook.sources.changelog._ADDRESSES_PER_SCAN", 64)
+    session, stored = with_settings(spark, {BUCKET_BYTES_SETTING: 1 << 19}), 400_000
+    table = ChangeLog(session, str(tmp_path), "id long", ["id"], locate_by=["id"])
+    table.commit(0, session.range(stored))
+    asked = list(range(0, stored, 2000))
+    with work_done(session) as work:
+        found = table.read(near=small_table(session, zip(asked), "id long")).collect()
+    assert sorted(row.id for row in found) == asked
+    assert len(found) < work["rows_read"] < 0.1 * stored
+    assert table.read(near=session.range(0)).isEmpty()
+
+
+@pytest.mark.parametrize(("per_scan", "scans"), [(2, 1), (100, 1), (3, 9)], ids=["by bucket", "one scan", "three"])
+def test_reading_near_a_batch_never_shows_a_stale_or_deleted_row(spark, tmp_path, monkeypatch, per_scan, scans):
+    monkeypatch.setattr("joulebook.sources.changelog._ADDRESSES_PER_SCAN", per_scan)
+    monkeypatch.setattr("joulebook.sources.changelog._MAX_SCANS", scans)
     session, chance, expected = with_settings(spark, {BUCKET_BYTES_SETTING: 3000}), random.Random(1), {}
     table = ChangeLog(session, str(tmp_path), "k string, v int", ["k"], locate_by=["k"], max_layers=3)
     asked = [None, "unknown", *map(str, range(6))]
@@ -114,6 +131,35 @@ def test_stored_rows_are_relabelled_when_a_type_crosses_the_limit_either_way(spa
     assert bad_filing_displaces_one == dict.fromkeys(range(10, 19), ("updated", "Other"))
 
 
+def test_relabelling_reads_little_revives_no_displaced_row_and_leaves_no_working_tables(spark, tmp_path):
+    session, n_others = with_settings(spark, {BUCKET_BYTES_SETTING: 1 << 18}), 50_000
+    stations, store = frame(session, "station_weather", station_rows()), PanelStore(session, str(tmp_path))
+    fields = {name: F.lit(filing(0)[name]).cast(kind) for name, kind in TABLES["filings"].items()}
+    # Labels that are all different and lie on both sides of the rare one: no dictionary or range rules a file out.
+    fields |= {"src_row": F.col("id"), "property_id": F.col("id").cast("string"), TYPE: F.expr("md5(string(id))")}
+    others = session.range(1000, 1000 + n_others).withColumns(fields).drop("id")
+
+    def listed(*filings: dict):
+        return frame(session, "filings", list(filings)).select(*fields)
+
+    batches = [
+        listed(*(filing(place, primary_property_type="Rink") for place in range(10, 20))),
+        others.union(listed(filing(1, property_id="10"), filing(2, property_id="11", default_values="Yes"))),
+        listed(filing(3, property_id="12"), *(filing(place, primary_property_type="Rink") for place in range(20, 24))),
+    ]
+    for batch in batches[:-1]:
+        store.merge(batch, stations)
+    held = set(files.list_names(session, shared_folder(session)))
+    with work_done(session) as work:
+        store.merge(batches[-1], stations)
+
+    assert set(files.list_names(session, shared_folder(session))) <= held
+    assert 0 < work["rows_read"] < 0.1 * n_others
+    assert sorted(row.src_row for row in store.read().where(f"{ACTION} = 'updated'").collect()) == list(range(13, 20))
+    whole = clean_panel(batches[0].union(batches[1]).union(batches[2]), stations)
+    assert_same_rows(*(rows.where("src_row < 1100") for rows in (store.read().drop(ACTION), whole)))
+
+
 def test_a_merge_that_stopped_halfway_counts_nothing_twice(spark, tmp_path, monkeypatch):
     stations, store = frame(spark, "station_weather", station_rows()), PanelStore(spark, str(tmp_path))
     earlier, new = [filing(place) for place in range(4)], [filing(place, 2019) for place in range(4, 10)]
