@@ -31,7 +31,7 @@ from joulebook.operators.sampling import DEFAULT_SEED
 from joulebook.schema import PREDICTORS, TYPE
 from joulebook.sources import files
 from joulebook.sources.progress import Progress
-from joulebook.sources.workspace import BULKY_ROWS, materialize, new_folder, store
+from joulebook.sources.workspace import BULKY_ROWS, materialize, new_folder, scratch_folder, store
 from joulebook.workers import Batches, per_partition, ship_package
 
 # A part has the ``nodes`` of the branches that start at ``tops``, and the errors that they remove per design column.
@@ -132,30 +132,30 @@ class Forest:
         """Add ``_votes`` on the map side. The sums are stored between pieces, so a worker holds one at a time."""
         spark, trunks, shared = rows.sparkSession, {}, []
 
-        def add_piece(so_far: DataFrame | None, piece: slice) -> DataFrame:
+        def add_piece(so_far: DataFrame | None, piece: int) -> tuple[DataFrame, int]:
             if shared:
                 shared.pop().destroy()
-            parts = pieces[piece.start].select("batch", "plot", "tops", "nodes").toArrow().to_pylist()
+            parts = pieces[piece].select("batch", "plot", "tops", "nodes").toArrow().to_pylist()
             trunks.update({own["batch"]: np.frombuffer(own["nodes"], ROUTE) for own in parts if own["plot"] == NO_PLOT})
             shared.append(spark.sparkContext.broadcast([_branches(trunks[own["batch"]], own) for own in parts]))
-            return self._with_votes(rows.withColumn("_votes", F.lit(0)) if so_far is None else so_far, shared[0])
+            return self._with_votes(rows.withColumn("_votes", F.lit(0)) if so_far is None else so_far, shared[0]), 1
 
         if len(pieces) == 1:
-            return add_piece(None, slice(0, 1))
-        return Progress(new_folder(spark, "running-votes")).accumulate(spark, len(pieces), 1, add_piece)
+            return add_piece(None, 0)[0]
+        return Progress(scratch_folder(spark, "running-votes")).accumulate(spark, len(pieces), add_piece)
 
     def _receive_rows(self, rows: DataFrame) -> DataFrame:
         """Add ``_votes`` by dealing the rows to the plots of one batch of trees after another."""
         keyed = store(rows.withColumn("_key", F.monotonically_increasing_id()), "rows-to-score")
         spark, asked = rows.sparkSession, keyed.select(F.col("_key").alias("key"), *VALUES)
 
-        def add_batch(so_far: DataFrame | None, batch: slice) -> DataFrame:
-            votes = self._ask_batch(asked, self.parts.where(F.col("batch") == batch.start))
+        def add_batch(so_far: DataFrame | None, batch: int) -> tuple[DataFrame, int]:
+            votes = self._ask_batch(asked, self.parts.where(F.col("batch") == batch))
             votes = votes if so_far is None else votes.union(so_far)
-            return votes.groupBy("key").agg(F.sum("_votes").alias("_votes"))
+            return votes.groupBy("key").agg(F.sum("_votes").alias("_votes")), 1
 
         n_batches = self.parts.where(F.col("plot") == NO_PLOT).count()
-        votes = Progress(new_folder(spark, "running-votes")).accumulate(spark, n_batches, 1, add_batch)
+        votes = Progress(scratch_folder(spark, "running-votes")).accumulate(spark, n_batches, add_batch)
         return keyed.join(votes.withColumnRenamed("key", "_key").hint("merge"), "_key").drop("_key")
 
     def _ask_batch(self, asked: DataFrame, parts: DataFrame) -> DataFrame:
@@ -235,14 +235,14 @@ def fit_forest(rows: DataFrame, settings: ForestSettings = DEFAULT_FOREST, key:
     """Grow a forest on rows that have no null predictor."""
     spark, training = rows.sparkSession, TrainingSet.prepare(rows.drop("fold"), key)
     trees, folder = training.trees([NO_FOLD], settings.ntrees, [settings.mtry]), new_folder(spark, "forest")
-    parts = spark.createDataFrame(_PART.empty_table())
-    for batch, start in enumerate(range(0, len(trees), training.trees_at_once)):
+    parts, batch, start = spark.createDataFrame(_PART.empty_table()), 0, 0
+    while start < len(trees):
         grove = settings.grove(trees[start : start + training.trees_at_once], training.n_types)
         plots, branches = training.grow(grove, partial(_as_parts, grove=grove, batch=batch), parts.schema)
         above = _part(grove, (batch, NO_PLOT, 0), plots.tops(NO_PLOT)["name"], plots.trunks)
         above = spark.createDataFrame(pa.Table.from_pylist([above | {"plots": plots.plot.tobytes()}], _PART))
         branches.union(above).write.options(**BULKY_ROWS).parquet(folder, mode="append")
-        parts = _read_parts(spark, folder)
+        parts, batch, start = _read_parts(spark, folder), batch + 1, start + plots.n_trees
     return Forest(training.codes, parts, len(trees), training.label_range)
 
 

@@ -34,6 +34,10 @@ class Plots(NamedTuple):
     def size(self) -> int:
         return int(self.plot.max()) + 1
 
+    @property
+    def n_trees(self) -> int:
+        return int(self.trunks["name"][-1] >> 32) + 1
+
     def tops(self, plot: int) -> np.ndarray:
         """The leaves of the trunks at which a plot's branches start."""
         return self.trunks[(self.plot == plot) & (self.trunks["predictor"] == LEAF)]

@@ -44,6 +44,8 @@ _BRANCH_SHARE = 1 / 4
 _PLOT_WEIGHT = 1 << 26
 # Trees are taken in batches whose trunks have at most this many nodes together. That bounds what is broadcast.
 _TRUNK_NODES = 1 << 23
+# The trunk nodes expected for each branch's worth of rows. Lopsided trees have more, and their batch is then cut short.
+_NODES_PER_BRANCH = 4
 
 
 class Crop(NamedTuple):
@@ -114,8 +116,8 @@ class TrainingSet:
     @property
     def trees_at_once(self) -> int:
         wanted = int(self.rows.sparkSession.conf.get(BATCH_TREES_SETTING, str(DEFAULT_BATCH_TREES)))
-        most_nodes = 2 * tree_nodes.MAX_DEPTH * (self.n_rows // self._branch_weight + 1)
-        return max(min(_TRUNK_NODES // most_nodes, wanted), 1)
+        expected_nodes = _NODES_PER_BRANCH * (self.n_rows // self._branch_weight + 1)
+        return max(min(_TRUNK_NODES // expected_nodes, wanted), 1)
 
     @property
     def _branch_weight(self) -> int:
@@ -149,13 +151,15 @@ class TrainingSet:
             n_plots, places = min(max(cores, math.ceil(total / _PLOT_WEIGHT)), n_trees), np.arange(n_trees)
             return Plots(tree_nodes.new_leaves(places << 32 | ROOT), places * n_plots // n_trees)
         mean = self._without(NO_FOLD)[1] - self.label_range[0]
-        trunks = grow_trunks(self.rows, grove, self._edges, mean, self._branch_weight)
-        return plan_plots(self.rows, trunks, self._branch_weight, task_rows(spark), min(total // cores, _PLOT_WEIGHT))
+        trunks = grow_trunks(self.rows, grove, self._edges, mean, self._branch_weight, _TRUNK_NODES)
+        share = (int(trunks["name"][-1] >> 32) + 1) * self.n_rows // cores
+        return plan_plots(self.rows, trunks, self._branch_weight, task_rows(spark), min(share, _PLOT_WEIGHT))
 
     def grow(self, grove: Grove, harvest: Harvest, schema: StructType | str) -> tuple[Plots, DataFrame]:
         """Grow up to ``trees_at_once`` trees. Returns their trunks, and what ``harvest`` makes of their plots.
 
-        Large leaves that cannot be split belong to no plot. They are harvested where their rows lie.
+        Only the first ``n_trees`` of the returned plots are grown, which is fewer than asked if the trunks turn out too
+        large together. Large leaves that cannot be split belong to no plot. They are harvested where their rows lie.
         """
         plan = self._plan(grove)
         plots = self.rows.sparkSession.sparkContext.broadcast(plan)

@@ -231,8 +231,20 @@ def _one_pass(rows: DataFrame, n_tasks: int, edges: list[np.ndarray], state: Bro
     return by_node.applyInArrow(lambda table: _decide(table, state), "nodes binary, bins binary").collect()
 
 
-def grow_trunks(rows: DataFrame, grove: Grove, edges: list[np.ndarray], mean: float, limit: int) -> np.ndarray:
-    """Split all nodes that weigh over ``limit``, as far as the rules allow. ``mean`` is about that of the labels."""
+def _trees_within(trunks: np.ndarray, waiting: Mapping[int, _Search], max_nodes: int) -> int:
+    """How many of the first trees have at most ``max_nodes`` nodes together, settled or open. One at least."""
+    sizes = np.bincount(np.append(trunks["name"], np.fromiter(waiting, np.int64)) >> 32)
+    return max(int(np.searchsorted(np.cumsum(sizes), max_nodes, side="right")), 1)
+
+
+def grow_trunks(
+    rows: DataFrame, grove: Grove, edges: list[np.ndarray], mean: float, limit: int, max_nodes: int
+) -> np.ndarray:
+    """Split all nodes that weigh over ``limit``, as far as the rules allow. ``mean`` is about that of the labels.
+
+    The nodes are counted after each pass, and the last trees are given up as far as ``max_nodes`` demands. The result
+    thus holds the whole trunks of the first trees, and the caller starts again from the next.
+    """
     context, n_tasks = rows.sparkSession.sparkContext, rows.rdd.getNumPartitions()
     roots = tree_nodes.new_leaves(np.arange(len(grove.trees)) << 32 | ROOT)
     roots["mean"] = mean
@@ -252,4 +264,7 @@ def grow_trunks(rows: DataFrame, grove: Grove, edges: list[np.ndarray], mean: fl
         state.destroy()
         # A root that drew no row had no tally. It weighs nothing, and so is left to a task.
         trunks = tree_nodes.joined([trunks, *settled, *(search.node for search in searches.values())])
+        if len(trunks) + len(waiting) > max_nodes:
+            end = _trees_within(trunks, waiting, max_nodes) << 32
+            trunks, waiting = trunks[trunks["name"] < end], {name: waiting[name] for name in waiting if name < end}
     return trunks

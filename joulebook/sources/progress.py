@@ -10,6 +10,9 @@ from joulebook.sources import files
 
 _SLOTS = ("even", "odd")
 
+# Takes the table so far, if any, and the number of items in it. Returns the next table and how many items that adds.
+type AddBatch = Callable[[DataFrame | None, int], tuple[DataFrame, int]]
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -30,15 +33,13 @@ class Progress:
             return 0
         return done if (record, total) == (self.record, n_items) else 0
 
-    def accumulate(
-        self, spark: SparkSession, n_items: int, batch_size: int, add: Callable[[DataFrame | None, slice], DataFrame]
-    ) -> DataFrame:
-        """Work through one or more items. ``add`` takes the table so far, if any, and a batch, and returns the next."""
+    def accumulate(self, spark: SparkSession, n_items: int, add: AddBatch) -> DataFrame:
+        """Work through one or more items, in batches of whatever size ``add`` finds room for."""
         done, slot = max((self._items_in(spark, slot, n_items), slot) for slot in _SLOTS)
         table = spark.read.parquet(f"{self.folder}/{slot}") if done else None
-        for start in range(done, n_items, batch_size):
-            done, slot = min(start + batch_size, n_items), _SLOTS[slot == _SLOTS[0]]
-            table = add(table, slice(start, done))
+        while done < n_items:
+            table, n_added = add(table, done)
+            done, slot = done + n_added, _SLOTS[slot == _SLOTS[0]]
             files.write_text(spark, f"{self.folder}/_{slot}", "")
             table.write.parquet(f"{self.folder}/{slot}", mode="overwrite")
             files.write_text(spark, f"{self.folder}/_{slot}", json.dumps([self.record, n_items, done]))

@@ -125,6 +125,30 @@ def test_the_size_of_tasks_does_not_change_the_forest(spark):
     assert outcomes(with_small_tasks(spark, 400)) == pytest.approx(outcomes(spark.newSession()))
 
 
+def test_a_batch_whose_trunks_outgrow_the_limit_is_cut_short_and_no_tree_is_lost(spark, monkeypatch):
+    settings, batches, grow = ForestSettings(ntrees=4, mtry=6, max_depth=2), [], TrainingSet.grow
+
+    def outcomes(session) -> list[float]:
+        table = frame(session, "energy_panel", panel_rows(120))
+        out_of_bag = predict_out_of_bag(table, F.col("row_id") % 9 == 0, settings).fillna(-1, ["predicted"])
+        scored = (out_of_bag, fit_forest(table, settings).predict(table))
+        return [value for rows in scored for value in column(rows, "predicted", "row_id")]
+
+    def recorded(training, grove, *rest):
+        plots, results = grow(training, grove, *rest)
+        batches.append((len(grove.trees), plots.n_trees, len(plots.trunks)))
+        return plots, results
+
+    at_once = outcomes(spark)
+    monkeypatch.setattr("joulebook.models.training._TRUNK_NODES", 20)
+    monkeypatch.setattr(TrainingSet, "trees_at_once", settings.ntrees)
+    monkeypatch.setattr(TrainingSet, "grow", recorded)
+    assert outcomes(with_small_tasks(spark, 40)) == pytest.approx(at_once)
+    asked, grown, nodes = zip(*batches, strict=True)
+    assert sum(asked) > sum(grown) == 2 * settings.ntrees
+    assert max(nodes) <= 20
+
+
 def test_a_hundred_trees_share_a_few_copies_of_the_rows_in_plots_that_fit_a_task(spark):
     spread = {name: f"pmod(hash(id, '{name}'), 100)" for name in (SCORE, AREA, "year_built")}
     spread[EUI] = f"3 * {spread[SCORE]} + {spread[AREA]}"
