@@ -25,7 +25,8 @@ _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++'
 
 
 def write_csv(rows: DataFrame, folder: str) -> DataFrame:
-    """Replace ``folder`` by CSV files of ``rows``, each with a header, and return what the files hold."""
+    """Replace the table in ``folder`` by CSV files of ``rows``, each with a header, and return what the files hold."""
+    files.require_replaceable(rows.sparkSession, folder)
     options = {**_DIALECT, "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     rows.write.options(**options).csv(folder, mode="overwrite")
     return rows.sparkSession.read.options(**options).csv(folder, rows.schema, multiLine=True, mode="FAILFAST")

@@ -1,9 +1,13 @@
 """Small operations on any file system that Spark can reach. Nothing here deletes."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+# What Spark puts directly into a table's folder: parts, partitions, markers, unfinished work, and their checksums.
+_TABLE_ENTRY = re.compile(r"\.?(part-.+|\w+=.*|_SUCCESS|_temporary|__magic.*|spark-staging-.+)(\.crc)?")
+
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path as that system takes it."""
@@ -41,6 +45,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse a place that holds anything but one table, all of which writing a table there would remove."""
+    if foreign := [name for name in list_names(spark, folder) if not _TABLE_ENTRY.fullmatch(name)]:
+        raise FileExistsError(f"{folder} is not replaced, because {min(foreign)} is no part of a table")
+
+
 def signature(spark: SparkSession, paths: Sequence[str]) -> int | None:
     """A number that changes when a data file under the paths is added, removed or rewritten. No content is read."""
     listing = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)

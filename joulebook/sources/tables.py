@@ -39,10 +39,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Replace the table at ``path`` and return what it now holds.
+    """Replace the table at ``path`` and return what it now holds. A folder with any other content is refused.
 
     With ``partition_by``, one pass writes a folder per value, and each can be read as a table of its own.
     """
+    files.require_replaceable(rows.sparkSession, path)
     rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from joulebook.schema import PANEL_COLUMNS
 from joulebook.sources import csv_files, feed_pages, files, workspace
-from joulebook.sources.tables import read_table, small_table
+from joulebook.sources.tables import read_table, small_table, write_table
 from tests.building import awkward_tables, column, csv_text, frame, panel_rows
 from tests.comparing import assert_same_rows
 
@@ -134,6 +134,17 @@ def test_a_table_without_its_columns_is_refused(spark, tmp_path):
         read_table(spark, str(tmp_path), "holdout_index")
 
 
+@pytest.mark.parametrize("write", [write_table, csv_files.write_csv])
+def test_a_table_replaces_an_unfinished_one_but_no_folder_with_other_files(spark, tmp_path, write):
+    (tmp_path / "_temporary" / "0").mkdir(parents=True)
+    assert write(spark.range(3), str(tmp_path)).count() == 3
+    (tmp_path / "notes.txt").write_text("mine")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write(spark.range(3), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "mine"
+
+
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     configured = spark.conf.get(workspace.SHARED_FOLDER_SETTING)
     assert workspace.new_folder(spark, "x").startswith(configured)
