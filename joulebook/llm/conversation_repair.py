@@ -22,6 +22,7 @@ from pyspark.sql.types import StructField, StructType
 from joulebook.functions.numbers import constant
 from joulebook.llm import role_edits
 from joulebook.llm.frames import text_of
+from joulebook.llm.min_plus import lowered
 from joulebook.llm.rank_convergence import CHUNKS_PER_TASK, run_in_chunks
 from joulebook.llm.role_edits import BLANK, DUPLICATE, ROLE_NAMES, START, TRUNCATED, EditCosts, fault_of, role_of
 from joulebook.operators.joins import join_on, salted_look_up
@@ -112,22 +113,34 @@ def _codes_across(chunks: DataFrame) -> DataFrame:
 
 def _cost_before(chunk: dict, after: list[int], costs: EditCosts) -> list[int]:
     codes = np.frombuffer(chunk["codes"], np.uint8)
-    return costs.step_back(codes[:1], costs.costs_ahead(codes, np.array([0, len(codes)]), after)[:1])[0].tolist()
+    ahead = costs.costs_ahead(codes, np.array([0, len(codes)]), after)
+    return lowered(costs.step_back(codes[:1], ahead[:1])[0]).tolist()
+
+
+def _cost_transfer(chunk: dict, costs: EditCosts) -> np.ndarray:
+    return costs.least_prices(np.frombuffer(chunk["codes"], np.uint8)).T
 
 
 def _state_after(chunk: dict, entry: list[int], costs: EditCosts) -> list[int]:
     codes = np.frombuffer(chunk["codes"], np.uint8)
-    return costs.trace(codes, np.array([0, len(codes)]), chunk["after"], entry)[-1][-1:].tolist()
+    *_, exits = costs.trace(codes, np.array([0, len(codes)]), chunk["after"], np.argmin(entry))
+    return role_edits.ONLY_STATE[exits[-1]].tolist()
+
+
+def _state_transfer(chunk: dict, costs: EditCosts) -> np.ndarray:
+    return costs.routes(np.frombuffer(chunk["codes"], np.uint8), chunk["after"])
 
 
 def _stitch(chunks: DataFrame, costs: EditCosts, chunks_per_task: int) -> DataFrame:
     """For each ``chunk``: its final ``codes``, the cost vector ``after`` it and its ``entry`` state."""
     turned = {"place": -F.col("place")}
     backwards = number_rows(_codes_across(chunks), ["chunk"], "place").withColumns(turned)
-    priced = run_in_chunks(backwards, partial(_cost_before, costs=costs), costs.closing, chunks_per_task)
+    run, transfer = partial(_cost_before, costs=costs), partial(_cost_transfer, costs=costs)
+    priced = run_in_chunks(backwards, run, costs.closing, chunks_per_task, transfer)
     forwards = priced.withColumnRenamed("entering", "after").withColumns(turned)
-    traced = run_in_chunks(forwards, partial(_state_after, costs=costs), [START], chunks_per_task)
-    return traced.selectExpr("chunk", "codes", "after", "entering[0] AS entry")
+    run, transfer = partial(_state_after, costs=costs), partial(_state_transfer, costs=costs)
+    traced = run_in_chunks(forwards, run, role_edits.ONLY_STATE[START].tolist(), chunks_per_task, transfer)
+    return traced.selectExpr("chunk", "codes", "after", "array_position(entering, 0) - 1 AS entry")
 
 
 def _edited_turns(turns: pa.Array, bounds: np.ndarray, states: np.ndarray, moves: np.ndarray, added: np.ndarray):

@@ -2,21 +2,24 @@
 
 A chain is cut into chunks, and every chunk starts from a guessed value. A fix-up pass reruns the chunks that started
 from another value than their predecessor ended with. A Viterbi recurrence soon forgets where it started, so most
-chains settle in a pass or two. One that never forgets takes more passes, and the result is exact either way.
+chains settle in a pass or two. One that never forgets would settle only a task further with each pass. Its chunks
+therefore get new guesses from products of their cost matrices, which the next pass confirms.
 
 This happens at two scales: among the *lanes* that NumPy advances together in a task, and among the chunks of a table.
 """
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from joulebook.functions.numbers import constant
+from joulebook.llm.min_plus import MATRIX, running_products
 from joulebook.sources.workspace import store
 from joulebook.workers import Batches, in_slices, per_partition
 
@@ -24,9 +27,12 @@ from joulebook.workers import Batches, in_slices, per_partition
 type Step = Callable[[np.ndarray, np.ndarray], np.ndarray]
 # Takes a chunk's columns and the value that enters it. Returns the value that leaves it.
 type ChunkRun = Callable[[dict, list[int]], list[int]]
+# Takes a chunk's columns. Returns the matrix whose product with any cost vector that enters is the one that leaves.
+type ChunkTransfer = Callable[[dict], np.ndarray]
 
 LANE_LENGTH = 32
 CHUNKS_PER_TASK = 1024
+_PASSES_BEFORE_PRODUCTS = 3
 
 
 def run_in_lanes(step: Step, is_given: np.ndarray, values: np.ndarray, lane_length: int = LANE_LENGTH) -> np.ndarray:
@@ -68,23 +74,48 @@ def _run_chunks(batches: Batches, run: ChunkRun, schema: pa.Schema) -> Batches:
         yield pa.RecordBatch.from_pylist(chunks, schema)
 
 
+def _transfers(batches: Batches, transfer: ChunkTransfer) -> Batches:
+    """Each chunk's matrix. The first of a chain leaves with its settled value, whatever chain came before."""
+    for rows in (rows for batch in batches for rows in in_slices(batch)):
+        matrices = [
+            transfer(chunk).tolist() if chunk["follows"] else [chunk["leaving"]] * len(chunk["leaving"])
+            for chunk in rows.to_pylist()
+        ]
+        yield pa.record_batch({"place": rows["place"], "matrix": matrices})
+
+
+def _handed_on(state: DataFrame, leavers: DataFrame, start: Column) -> DataFrame:
+    """Add whether each chunk ``follows`` another of its chain, and the value ``handed`` to it from ``leavers``."""
+    ends = leavers.selectExpr("place + 1 AS place", "chain AS from_chain", "leaving AS from_value")
+    follows = F.isnotnull("from_value") & F.equal_null("chain", "from_chain")
+    handed = F.when(follows, F.col("from_value")).otherwise(start).alias("handed")
+    return state.join(ends.hint("merge"), "place", "left").select(*state.columns, follows.alias("follows"), handed)
+
+
 def run_in_chunks(
-    chunks: DataFrame, run: ChunkRun, start: Sequence[int], chunks_per_task: int = CHUNKS_PER_TASK
+    chunks: DataFrame,
+    run: ChunkRun,
+    start: Sequence[int],
+    chunks_per_task: int = CHUNKS_PER_TASK,
+    transfer: ChunkTransfer | None = None,
 ) -> DataFrame:
     """Add the value ``entering`` each chunk. The chunks of a ``chain`` have consecutive numbers in ``place``.
 
     Every chain begins with ``start``, which is also the guess. Each pass is stored, and its tasks take at most
-    ``chunks_per_task`` consecutive chunks each, however long a chain is.
+    ``chunks_per_task`` consecutive chunks each, however long a chain is. If values are ``lowered`` cost vectors, a
+    ``transfer`` limits the passes to four.
     """
     guess = constant(list(start), "array<bigint>")
     schema = chunks.withColumns({"entering": guess, "leaving": guess}).schema.toNullable()
     run_chunks = partial(_run_chunks, run=run, schema=to_arrow_schema(schema))
     offered = chunks.withColumn("handed", guess)
-    while True:
+    for n_passes in count(1):
         in_order = offered.repartition(F.expr(f"place DIV {chunks_per_task}")).sortWithinPartitions("place")
         state = store(per_partition(in_order, run_chunks, schema), "chunk-values")
-        ends = state.selectExpr("place + 1 AS place", "chain AS from_chain", "leaving AS from_value")
-        handed = F.coalesce(F.when(F.equal_null("chain", "from_chain"), F.col("from_value")), guess)
-        offered = state.join(ends.hint("merge"), "place", "left").select(*state.columns, handed.alias("handed"))
+        offered = _handed_on(state, state, guess)
         if offered.where("handed != entering").isEmpty():
             return state.drop("leaving")
+        if transfer and n_passes == _PASSES_BEFORE_PRODUCTS:
+            matrices = per_partition(offered, partial(_transfers, transfer=transfer), f"place long, matrix {MATRIX}")
+            leaving = running_products(matrices, chunks_per_task).selectExpr("place", "matrix[0] AS leaving")
+            offered = _handed_on(state, state.drop("leaving").join(leaving.hint("merge"), "place"), guess)

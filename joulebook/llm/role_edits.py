@@ -10,6 +10,7 @@ from functools import cached_property
 
 import numpy as np
 
+from joulebook.llm.min_plus import IMPOSSIBLE, product
 from joulebook.llm.rank_convergence import run_in_lanes
 
 SYSTEM, USER, ASSISTANT, OTHER = range(4)
@@ -22,7 +23,8 @@ AFTER_DUE = np.array([AFTER_USER, AFTER_USER, AFTER_ASSISTANT, AFTER_USER])
 # What can be done about one turn, in the order of the audits that result. Inserting before a deletion is left out,
 # as it costs the same and sorts later than inserting after it.
 MOVES = ("D", "IK", "IR", "K", "R")
-_IMPOSSIBLE = 1 << 40
+# Each state as a cost vector that allows no other.
+ONLY_STATE = IMPOSSIBLE * (1 - np.eye(4, dtype=int))
 
 
 def code_of(role: np.ndarray, fault: np.ndarray) -> np.ndarray:
@@ -60,7 +62,7 @@ class EditCosts:
         if move == "D":
             return self.delete, state
         if fault_of(code) in (DUPLICATE, BLANK):
-            return _IMPOSSIBLE, state
+            return IMPOSSIBLE, state
         price = self.truncated if fault_of(code) == TRUNCATED else 0
         if "I" in move:
             price, state = price + self.insert, AFTER_DUE[state]
@@ -68,7 +70,7 @@ class EditCosts:
             return price + self.rerole, AFTER_DUE[state]
         if (state, role_of(code)) == (START, SYSTEM):
             return price, AFTER_SYSTEM
-        return price if role_of(code) == DUE_ROLE[state] else _IMPOSSIBLE, AFTER_DUE[state]
+        return price if role_of(code) == DUE_ROLE[state] else IMPOSSIBLE, AFTER_DUE[state]
 
     @cached_property
     def _outcomes(self) -> np.ndarray:
@@ -97,6 +99,19 @@ class EditCosts:
         is_last[bounds[1:] - 1], vectors[bounds[1:] - 1] = True, finals
         return run_in_lanes(lambda ahead, at: self.step_back(backwards[at], ahead), is_last[::-1], vectors[::-1])[::-1]
 
+    def least_prices(self, codes: np.ndarray) -> np.ndarray:
+        """What some turns cost from each state before them to each state after them, up to a constant."""
+        prices, targets = self._outcomes
+        return product((prices[..., None] + ONLY_STATE[targets]).min(axis=2)[codes])
+
+    def _choices(self, codes: np.ndarray, bounds: np.ndarray, finals: np.ndarray) -> np.ndarray:
+        return self._totals(codes, self.costs_ahead(codes, bounds, finals)).argmin(axis=2)
+
+    def routes(self, codes: np.ndarray, final: np.ndarray) -> np.ndarray:
+        """For each state before a chunk, the one after its ``trace``, as a row of ``ONLY_STATE``."""
+        choices = self._choices(codes, np.array([0, len(codes)]), final)
+        return product(ONLY_STATE[self._outcomes[1][codes[:, None], np.arange(4), choices]])
+
     def trace(
         self, codes: np.ndarray, bounds: np.ndarray, finals: np.ndarray, entries: np.ndarray
     ) -> tuple[np.ndarray, ...]:
@@ -105,7 +120,7 @@ class EditCosts:
         Chunks begin in the states ``entries`` and are followed by the cost vectors ``finals``.
         """
         prices, targets = self._outcomes
-        choices = self._totals(codes, self.costs_ahead(codes, bounds, finals)).argmin(axis=2)
+        choices = self._choices(codes, bounds, finals)
         is_first, states = np.zeros(len(codes), bool), np.full((len(codes), 1), AFTER_ASSISTANT)
         is_first[bounds[:-1]], states[bounds[:-1], 0] = True, entries
 

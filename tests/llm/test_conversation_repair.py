@@ -10,7 +10,7 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
-from joulebook.llm import role_edits
+from joulebook.llm import min_plus, rank_convergence, role_edits
 from joulebook.llm.conversation_repair import COUNTS, repair_conversations, repair_report, repaired_turns
 from joulebook.llm.rank_convergence import run_in_chunks, run_in_lanes
 from joulebook.llm.role_edits import MOVES, START, EditCosts
@@ -157,6 +157,28 @@ def test_chunks_settle_even_if_every_guess_is_wrong(spread_spark):
     assert [row.entering[0] for row in settled.orderBy("place").collect()] == wanted
 
 
+@pytest.mark.parametrize("length", [1, 2, 7, 100])
+def test_a_chunk_s_matrices_give_what_running_it_gives(length):
+    costs, bounds, chance = EditCosts(), np.array([0, length]), np.random.default_rng(length)
+    for codes, after in zip(chance.integers(16, size=(30, length)), chance.integers(12, size=(30, 4)), strict=True):
+        [before] = costs.step_back(codes[:1], costs.costs_ahead(codes, bounds, after)[:1])
+        assert (min_plus.lowered((costs.least_prices(codes) + after).min(axis=1)) == min_plus.lowered(before)).all()
+        exits = [costs.trace(codes, bounds, after, entry)[-1][-1] for entry in range(4)]
+        assert (costs.routes(codes, after) == role_edits.ONLY_STATE[exits]).all()
+
+
+def test_conversations_that_never_converge_settle_in_four_passes_each_way(spread_spark, monkeypatch):
+    # One speaker throughout, and a long run of blank turns. Each spans thirty blocks, and neither forgets its ends.
+    rows = [(1, place, "user", f"Hello {place}?") for place in range(721)]
+    rows += [(None, 0, "user", "Hi."), *((None, place, "assistant", "") for place in range(1, 720))]
+    rows += [(None, 720, "assistant", "At last."), *random_turns(random.Random(2), 2, 60)]
+    passes, store = [], rank_convergence.store
+    monkeypatch.setattr(rank_convergence, "store", lambda *table: passes.append(table) or store(*table))
+    repairs = repair_conversations(small_table(spread_spark, rows, TURNS), chunk_turns=3, chunks_per_task=8)
+    assert {row.conv_id: row[1:] for row in repair_report(repairs).collect()} == brute_force(rows)[0]
+    assert len(passes) == 8
+
+
 def test_an_expected_conversation_without_turns_gets_zeros(spark):
     repairs = repair_conversations(small_table(spark, [], TURNS))
     assert repair_report(repairs).collect() == []
