@@ -46,3 +46,21 @@ counted AS (
     FROM runs GROUP BY ALL)
 SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley, letter AS "filter"
 FROM counted"""
+
+MINHASH_GROUPS = r"""
+WITH RECURSIVE lowered AS (
+    SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents),
+sets AS MATERIALIZED (
+    SELECT doc_id, list_distinct([concat_ws(' ', words[n], words[n + 1], words[n + 2], words[n + 3])
+                                  FOR n IN generate_series(1, greatest(len(words) - 3, sign(len(words))))]) AS members
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^ \x09-\x0D]+') AS words FROM lowered)),
+shingles AS MATERIALIZED (SELECT doc_id, len(members) AS size, unnest(members) AS shingle FROM sets),
+links AS MATERIALIZED (
+    SELECT a.doc_id AS one, b.doc_id AS other
+    FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id != b.doc_id
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))),
+reached(doc_id, via) AS (
+    SELECT doc_id, doc_id FROM sets UNION SELECT other, via FROM reached JOIN links ON doc_id = one WHERE via < other)
+SELECT doc_id, len(members) AS n_shingles, component_id, doc_id = component_id AS kept
+FROM sets JOIN (SELECT doc_id, min(via) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)"""

@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import replace
 from itertools import combinations
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from joulebook.llm import queries
+from joulebook.llm import queries, queries_sql
 from joulebook.llm.group_linking import components_within_groups
 from joulebook.llm.minhash import MinHashSettings, near_duplicate_groups
 from joulebook.llm.shingle_sets import ShingleSets
@@ -120,10 +121,11 @@ def test_a_large_group_of_near_copies_needs_few_tests_and_loses_no_straggler(spr
     assert n_tests.value < 20 * len(places)
 
 
-def test_the_query_equals_all_pairs_on_a_whole_table(spark, small_dir):
+def test_the_query_and_its_statement_equal_all_pairs_on_a_whole_table(spark, small_dir):
     table = pq.read_table(f"{small_dir}/documents.parquet")
     wanted = brute_force(list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist(), strict=True)))
     assert Counter(map(tuple, queries.minhash_groups(spark, small_dir).collect())) == wanted
+    assert Counter(duckdb.from_arrow(table).query("documents", queries_sql.MINHASH_GROUPS).fetchall()) == wanted
     assert not all(kept for *_, kept in wanted)
 
 
