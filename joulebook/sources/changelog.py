@@ -28,10 +28,9 @@ _ADDRESS_BITS = 62
 _BUCKET = "bucket"
 # Parquet keeps the range of addresses in each page. With small pages, finding a key reads a few hundred rows.
 _SMALL_PAGES = {"parquet.page.row.count.limit": "128", "parquet.page.size.row.check.min": "128"}
-# A scan looks for so many neighbouring addresses, and so reads about as many rows as a bucket holds. For a batch that
-# would need more scans than either limit allows, only whole buckets are skipped.
-_ADDRESSES_PER_SCAN = 4096
-_BUCKETS_PER_SCAN = 4
+# A scan looks for so many neighbouring addresses; a much longer condition would not compile. For a batch that needs
+# more scans than the limit, or than there are buckets, only whole buckets are skipped.
+_ADDRESSES_PER_SCAN = 1024
 _MAX_SCANS = 256
 
 
@@ -50,10 +49,14 @@ class _Layer(NamedTuple):
         return [f"{self.folder}/{_BUCKET}={bucket}" for bucket in sorted(buckets)]
 
 
+def _listed(addresses: Sequence[int]) -> str:
+    return f"{_ADDRESS} IN ({', '.join(f'{address}L' for address in addresses) or 'NULL'})"
+
+
 def _any_of(addresses: Sequence[int]) -> str:
     """A balanced condition that Parquet tests against each page. Of a plain list it would use only the extremes."""
     if len(addresses) <= 8:
-        return f"{_ADDRESS} IN ({', '.join(f'{address}L' for address in addresses) or 'NULL'})"
+        return _listed(addresses)
     half = len(addresses) // 2
     return f"({_any_of(addresses[:half])} OR {_any_of(addresses[half:])})"
 
@@ -175,11 +178,13 @@ class ChangeLog:
         return self._load(self._layers(before)).where(~F.col(DELETED)).drop(DELETED, _ADDRESS)
 
     def _scan(self, layers: Sequence[_Layer], addresses: Sequence[int]) -> DataFrame:
-        return materialize(self._load(layers, addresses).where(_any_of(addresses)).drop(_ADDRESS))
+        # The list becomes a hash set, which spares the other rows of a page the long condition.
+        is_wanted = f"{_listed(addresses)} AND {_any_of(addresses)}"
+        return materialize(self._load(layers, addresses).where(is_wanted).drop(_ADDRESS))
 
     def _near(self, layers: Sequence[_Layer], batch: DataFrame) -> DataFrame:
         bits = max(layer.bits for layer in layers)
-        limit = _ADDRESSES_PER_SCAN * min(max((1 << bits) // _BUCKETS_PER_SCAN, 1), _MAX_SCANS)
+        limit = _ADDRESSES_PER_SCAN * min(1 << bits, _MAX_SCANS)
         few = sorted(batch.select(self._address()).distinct().limit(limit + 1).toArrow().column(0).to_pylist())
         if len(few) <= limit:
             shares = list(batched(few, _ADDRESSES_PER_SCAN)) or [()]
