@@ -2,12 +2,16 @@
 
 import tracemalloc
 from collections.abc import Callable
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from joulebook.models import trunks
 from joulebook.models.branches import BranchGrower, Bundle, in_bundles
-from joulebook.models.nodes import LEAF, NO_FOLD, ROOT, ROW, TREE, TYPE_PREDICTOR, Grove, left_child
+from joulebook.models.nodes import LEAF, NO_FOLD, ROOT, ROW, TREE, TYPE_PREDICTOR, Grove, left_child, new_leaves
+from joulebook.models.rows import VALUES
 
 
 def mixed_rows(count: int) -> np.ndarray:
@@ -75,3 +79,22 @@ def test_growing_many_branches_takes_little_working_memory_for_each_member():
     bundle = Bundle(np.arange(50) << 32 | ROOT, np.full(50, len(rows)), np.tile(np.arange(len(rows)), 50))
     grower = BranchGrower(grove, rows)
     assert peak_bytes(grower.grow, bundle, grower.weights(bundle)) < 65 * len(bundle.members)
+
+
+def batches_of(rows: np.ndarray) -> list[pa.RecordBatch]:
+    columns = {name: rows[name] for name in ("key", "fold", "label")} | dict(zip(VALUES, rows["values"].T, strict=True))
+    return pa.table(columns).to_batches(10_000)
+
+
+def test_a_trunk_node_is_tallied_by_all_predictors_in_a_few_sweeps_of_its_rows(monkeypatch):
+    rows, grove, swept, bincount = mixed_rows(100_000), grove_of(1), [], np.bincount
+    edges = [np.quantile(values, np.linspace(0, 1, 128), method="lower") for values in rows["values"].T]
+    state = SimpleNamespace(value=(grove, new_leaves([]), {ROOT: (new_leaves([ROOT]), None)}))
+    monkeypatch.setattr(np, "bincount", lambda places, *rest: swept.append(len(places)) or bincount(places, *rest))
+    [batch] = trunks._tally_open_nodes(batches_of(rows), edges, state)
+    tallies, weight = trunks._tallies_in(pa.table(batch)), grove.weights(0, rows, np.arange(len(rows)))
+    assert sum(swept) < 18 * np.count_nonzero(weight)
+    assert bincount(tallies["cell"] >> 32, tallies["weight"]).tolist() == [weight.sum()] * 12
+    for cell, low, high, *sums in tallies[::5].tolist():
+        inside = weight * (low <= rows["values"][:, cell >> 32]) * (rows["values"][:, cell >> 32] <= high)
+        assert sums == pytest.approx([(inside * rows["label"] ** power).sum() for power in range(3)])
