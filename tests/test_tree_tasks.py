@@ -10,7 +10,19 @@ import pytest
 
 from joulebook.models import trunks
 from joulebook.models.branches import BranchGrower, Bundle, in_bundles
-from joulebook.models.nodes import LEAF, NO_FOLD, ROOT, ROW, TREE, TYPE_PREDICTOR, Grove, left_child, new_leaves
+from joulebook.models.nodes import (
+    LEAF,
+    NO_FOLD,
+    ROOT,
+    ROW,
+    TREE,
+    TYPE_PREDICTOR,
+    Descent,
+    Grove,
+    left_child,
+    new_leaves,
+)
+from joulebook.models.plots import deal_rows, plan_plots, rows_in
 from joulebook.models.rows import VALUES
 
 
@@ -98,3 +110,17 @@ def test_a_trunk_node_is_tallied_by_all_predictors_in_a_few_sweeps_of_its_rows(m
     for cell, low, high, *sums in tallies[::5].tolist():
         inside = weight * (low <= rows["values"][:, cell >> 32]) * (rows["values"][:, cell >> 32] <= high)
         assert sums == pytest.approx([(inside * rows["label"] ** power).sum() for power in range(3)])
+
+
+def test_plots_get_exactly_the_rows_of_their_branches_and_the_heaviest_start_first(spark):
+    rows = mixed_rows(3000)
+    nodes, table = grown(grove_of(9, max_depth=5), rows), spark.createDataFrame(pa.Table.from_batches(batches_of(rows)))
+    plots = plan_plots(table, nodes, 2000, 2500, 5000)
+    weights = [plots.tops(plot)["weight"].sum() for plot in range(plots.size)]
+    assert len(weights) > 5 and weights == sorted(weights, reverse=True)
+
+    reached = plots.plot[Descent(nodes).leaves_from_roots(rows)]
+    dealt = deal_rows(table, spark.sparkContext.broadcast(plots)).toArrow()
+    for plot in range(plots.size):
+        blocks = dealt["block"].filter(dealt["plot"].to_numpy() == plot)
+        assert rows_in(blocks).tobytes() == rows[(reached == plot).any(axis=0)].tobytes()
