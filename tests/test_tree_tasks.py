@@ -17,12 +17,14 @@ from joulebook.models.nodes import (
     ROW,
     TREE,
     TYPE_PREDICTOR,
+    Columns,
     Descent,
     Grove,
     left_child,
     new_leaves,
 )
 from joulebook.models.plots import deal_rows, plan_plots, rows_in
+from joulebook.models.routing import Router
 from joulebook.models.rows import VALUES
 
 
@@ -124,3 +126,15 @@ def test_plots_get_exactly_the_rows_of_their_branches_and_the_heaviest_start_fir
     for plot in range(plots.size):
         blocks = dealt["block"].filter(dealt["plot"].to_numpy() == plot)
         assert rows_in(blocks).tobytes() == rows[(reached == plot).any(axis=0)].tobytes()
+
+
+def test_scoring_holds_little_more_than_its_answers_and_agrees_with_routing_by_bits():
+    rows = mixed_rows(100_001)
+    nodes, members = grown(grove_of(5), rows[:300]), np.tile(np.arange(len(rows)), 5)
+    question = (np.arange(5) << 32 | ROOT, len(rows), rows, members)
+    assert peak_bytes(Descent(nodes).leaves, *question) < 12 * len(members)
+
+    routed = np.zeros((5, len(rows)), int)
+    for name, inside in Router(nodes, Columns(rows)).reaching(nodes["name"][nodes["predictor"] == LEAF]):
+        routed[name >> 32, inside] += name
+    assert np.array_equal(routed.ravel(), nodes["name"][Descent(nodes).leaves(*question)])
