@@ -23,9 +23,9 @@ from joulebook.models.nodes import (
     left_child,
     new_leaves,
 )
-from joulebook.models.plots import deal_rows, plan_plots, rows_in
+from joulebook.models.plots import Plots, deal_rows, plan_plots, rows_in
 from joulebook.models.routing import Router
-from joulebook.models.rows import VALUES
+from joulebook.models.rows import VALUES, row_arrays
 
 
 def mixed_rows(count: int) -> np.ndarray:
@@ -138,3 +138,15 @@ def test_scoring_holds_little_more_than_its_answers_and_agrees_with_routing_by_b
     for name, inside in Router(nodes, Columns(rows)).reaching(nodes["name"][nodes["predictor"] == LEAF]):
         routed[name >> 32, inside] += name
     assert np.array_equal(routed.ravel(), nodes["name"][Descent(nodes).leaves(*question)])
+
+
+def test_rows_travel_in_small_blocks_and_are_copied_once_when_read_and_when_gathered(spark):
+    rows = mixed_rows(270_000)
+    batches, whole = batches_of(rows[::-1]), spark.sparkContext.broadcast(Plots(new_leaves([ROOT]), np.zeros(1, int)))
+    assert b"".join(own.tobytes() for own in row_arrays(batches)) == rows[::-1].tobytes()
+    assert peak_bytes(next, row_arrays(batches)) < 1.1 * rows.nbytes
+
+    dealt = deal_rows(spark.createDataFrame(pa.Table.from_batches(batches[-4:])).coalesce(1), whole).toArrow()
+    assert dealt["size"].to_numpy().max() * ROW.itemsize <= 1 << 20
+    assert rows_in(dealt["block"]).tobytes() == rows[:40_000].tobytes()
+    assert peak_bytes(rows_in, dealt["block"]) < 1.3 * rows[:40_000].nbytes
