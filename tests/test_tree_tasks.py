@@ -25,7 +25,7 @@ from joulebook.models.nodes import (
 )
 from joulebook.models.plots import Plots, deal_rows, plan_plots, rows_in
 from joulebook.models.routing import Router
-from joulebook.models.rows import VALUES, row_arrays
+from joulebook.models.rows import VALUES, in_blocks, row_arrays
 
 
 def mixed_rows(count: int) -> np.ndarray:
@@ -150,3 +150,11 @@ def test_rows_travel_in_small_blocks_and_are_copied_once_when_read_and_when_gath
     assert dealt["size"].to_numpy().max() * ROW.itemsize <= 1 << 20
     assert rows_in(dealt["block"]).tobytes() == rows[:40_000].tobytes()
     assert peak_bytes(rows_in, dealt["block"]) < 1.3 * rows[:40_000].nbytes
+
+
+def test_packed_rows_are_a_few_records_to_spark_and_read_back_unchanged(spark):
+    rows = mixed_rows(20_000)
+    packed = in_blocks(spark.createDataFrame(pa.Table.from_batches(batches_of(rows))).coalesce(1)).toArrow()
+    [unpacked] = row_arrays(packed.to_batches())
+    assert len(packed) == 3
+    assert unpacked.tobytes() == rows.tobytes()
