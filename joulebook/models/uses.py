@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from joulebook.concurrency import run_together
@@ -188,20 +188,27 @@ def warming_forecast(
     """
     known = panel.where(is_complete() & F.isnotnull("property_id")).select("property_id", "row_id", *PREDICTORS)
     latest = first_per_key(known, ["property_id"], [F.desc("year"), F.desc("row_id")])
-    unwarmed = model.predict(latest.withColumns({"base_year": F.col("year"), "year": F.lit(year)}), "unwarmed_eui")
-    warming = F.col("warming_f")
-    warmed = unwarmed.withColumn("warming_f", F.explode(constant(list(steps), "array<double>"))).withColumns(
-        {
-            "cdd": F.greatest(F.col("cdd") + warming * cooling_days, F.lit(0.0)),
-            "hdd": F.greatest(F.col("hdd") - warming * (365 - cooling_days), F.lit(0.0)),
-            "mean_max_temp": F.col("mean_max_temp") + warming,
-            "mean_min_temp": F.col("mean_min_temp") + warming,
-        }
+    warming, listed = F.col("warming_f"), constant(list(steps), "array<double>")
+    weather = {
+        "cdd": F.greatest(F.col("cdd") + warming * cooling_days, F.lit(0.0)),
+        "hdd": F.greatest(F.col("hdd") - warming * (365 - cooling_days), F.lit(0.0)),
+        "mean_max_temp": F.col("mean_max_temp") + warming,
+        "mean_min_temp": F.col("mean_min_temp") + warming,
+    }
+    # A step of zero is the weather as it is, unless degree days are negative. Otherwise a null step stands for that.
+    zero_serves = F.lit(0 in steps) & (F.least("cdd", "hdd") >= 0)
+    own_steps = F.when(zero_serves, listed).otherwise(F.array_append(listed, F.lit(None).cast("double")))
+    warmed = latest.withColumn("warming_f", F.explode(own_steps)).withColumns(
+        {name: F.when(warming.isNull(), F.col(name)).otherwise(value) for name, value in weather.items()}
+        | {"base_year": F.col("year"), "year": F.lit(year), "unwarmed": warming.isNull() | zero_serves & (warming == 0)}
     )
+    unwarmed_eui = F.max(F.when(F.col("unwarmed"), F.col("predicted_eui"))).over(Window.partitionBy("property_id"))
     seen = train.select(F.struct(*(F.array(F.min(name), F.max(name)).alias(name) for name in WEATHER))).scalar()
     beyond = " OR ".join(f"{name} NOT BETWEEN seen.{name}[0] AND seen.{name}[1]" for name in WEATHER)
     return (
         model.predict(warmed, "predicted_eui")
+        .withColumn("unwarmed_eui", unwarmed_eui)
+        .where(warming.isNotNull())
         .withColumn("seen", seen)
         .selectExpr(
             "property_id",
