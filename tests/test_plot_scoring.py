@@ -4,12 +4,15 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from joulebook.models import forest
 from joulebook.models.nodes import ROOT, new_leaves, routes_of
-from joulebook.models.plots import Plots
+from joulebook.models.plots import Plots, deal_rows
 from joulebook.models.votes import Branches, summed_votes
-from joulebook.schema import AREA, PREDICTORS, SCORE, TYPE
+from joulebook.operators.joins import BROADCAST_LIMIT_SETTING
+from joulebook.schema import AREA, EUI, PREDICTORS, SCORE, TYPE
+from tests.building import column, many_rows
 from tests.test_tree_tasks import grove_of, grown, mixed_rows
 
 
@@ -26,3 +29,22 @@ def test_a_plot_scores_similar_rows_together_and_each_keeps_its_own_vote(monkeyp
     assert votes.sort_by("key")["_votes"].to_pylist() == summed_votes([tree], rows, (0, 400)).tolist()
     met = scored[0]["values"][:, [PREDICTORS.index(name) for name in (TYPE, SCORE, AREA)]].tolist()
     assert met == sorted(met)
+
+
+def test_each_task_sends_only_similar_rows_down_the_trunks(spark, monkeypatch):
+    session, scores_per_task = spark.newSession(), []
+    rows = many_rows(session, 2000, **{SCORE: "id % 100", EUI: "200D - id % 100"})
+    fitted = forest.fit_forest(rows, forest.ForestSettings(ntrees=2))
+    in_place = column(fitted.predict(rows), "predicted", "row_id")
+
+    def recorded(asked, plots):
+        tasks = asked.groupBy(F.spark_partition_id()).agg(F.collect_set(f"_{SCORE}").alias("scores"))
+        scores_per_task.extend(len(task.scores) for task in tasks.collect())
+        return deal_rows(asked, plots)
+
+    monkeypatch.setattr(forest, "deal_rows", recorded)
+    monkeypatch.setattr("joulebook.models.rows._ROWS_AT_ONCE", 200)
+    session.conf.set(BROADCAST_LIMIT_SETTING, "0")
+    assert column(fitted.predict(rows), "predicted", "row_id") == in_place
+    assert max(scores_per_task) < 20
+    assert fitted.predict(rows.where("row_id < 0")).isEmpty()
