@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from joulebook.models import forest
 from joulebook.models.nodes import ROOT, new_leaves, routes_of
-from joulebook.models.plots import Plots, deal_rows
+from joulebook.models.plots import Plots, deal_rows, tasks_per_plot
 from joulebook.models.votes import Branches, summed_votes
 from joulebook.operators.joins import BROADCAST_LIMIT_SETTING
 from joulebook.schema import AREA, EUI, PREDICTORS, SCORE, TYPE
 from tests.building import column, many_rows
-from tests.test_tree_tasks import grove_of, grown, mixed_rows
+from tests.test_tree_tasks import batches_of, grove_of, grown, mixed_rows
 
 
 def test_a_plot_scores_similar_rows_together_and_each_keeps_its_own_vote(monkeypatch):
@@ -48,3 +48,27 @@ def test_each_task_sends_only_similar_rows_down_the_trunks(spark, monkeypatch):
     assert column(fitted.predict(rows), "predicted", "row_id") == in_place
     assert max(scores_per_task) < 20
     assert fitted.predict(rows.where("row_id < 0")).isEmpty()
+
+
+def test_tasks_are_sized_from_few_rows_and_a_plot_that_those_miss_still_gets_one(spark, monkeypatch):
+    rows, trunks, dealt = mixed_rows(60_000), new_leaves([1, 2, 3]), []
+    rows["values"][-1, 0], trunks["predictor"][0], trunks["value"][0] = 9, 0, 5
+    table = spark.createDataFrame(pa.Table.from_batches(batches_of(rows)))
+    plots = spark.sparkContext.broadcast(Plots(trunks, np.array([-1, 0, 1])))
+
+    def recorded(scouts, *rest):
+        dealt.append(scouts.count())
+        return deal_rows(scouts, *rest)
+
+    monkeypatch.setattr("joulebook.models.plots.deal_rows", recorded)
+    assert tasks_per_plot(table, plots, 40_000).tolist() == [2, 1]
+    assert dealt[0] < len(rows) / 8
+    assert tasks_per_plot(table.where("key < 100"), plots, 40).tolist() == [3, 0]
+    assert tasks_per_plot(table.where("key < 0"), plots, 40).tolist() == [0, 0]
+
+
+def test_a_plot_that_no_row_reaches_casts_no_vote():
+    nodes = routes_of(grown(grove_of(1), mixed_rows(50)))
+    part = {"plot": 0, "copy": 0, "block": None, "tops": np.array([ROOT]).tobytes(), "nodes": nodes.tobytes()}
+    plots = SimpleNamespace(value=Plots(new_leaves([ROOT]), np.zeros(1, int)))
+    assert not any(map(len, forest._vote_in_plots([pa.RecordBatch.from_pylist([part])], plots, (0, 400))))
