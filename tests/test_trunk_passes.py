@@ -4,9 +4,16 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from joulebook.models import trunks
+from joulebook.concurrency import run_together
+from joulebook.models import training, trunks
+from joulebook.models.forest import ForestSettings, fit_forest
 from joulebook.models.nodes import LEAF
+from joulebook.models.tree import fit_tree
+from joulebook.schema import EUI, SCORE
+from joulebook.sources.workspace import store
+from tests.building import column, many_rows, with_small_tasks
 from tests.test_tree_tasks import batches_of, grove_of, grown, mixed_rows
 
 
@@ -24,3 +31,13 @@ def test_stored_bins_are_small_and_give_the_same_tallies_without_binning_again(s
     assert list(trunks._tally_open_nodes(binned.to_batches(), edges, state)) == afresh
     assert sum(map(len, afresh)) == 8
     assert binned.nbytes < rows.nbytes / 2
+
+
+def test_a_tree_and_a_forest_fitted_together_store_their_rows_once(spark, monkeypatch):
+    rows, stored = many_rows(with_small_tasks(spark, 100), 120, **{SCORE: "id % 2", EUI: "50D + id % 2"}), []
+    monkeypatch.setattr(training, "store", lambda *given, **named: stored.append(given[1]) or store(*given, **named))
+    shared = training.TrainingSet.prepare(rows)
+    fits = [lambda: fit_tree(shared), lambda: fit_forest(shared, ForestSettings(ntrees=2))]
+    for model in run_together(rows.sparkSession, fits):
+        assert column(model.predict(rows), "predicted", "row_id") == pytest.approx([50, 51] * 60)
+    assert stored == ["training-rows", "sorted-rows", "packed-rows", "binned-rows"]
