@@ -1,13 +1,18 @@
 """Forests score rows by the ranks of their values, which must lead to the leaves that the values lead to."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from joulebook.models import forest
 from joulebook.models.branches import in_bundles
 from joulebook.models.nodes import LEAF, ROOT, TYPE_PREDICTOR, Descent, new_leaves
 from joulebook.models.ranks import RankedRows
+from joulebook.models.rows import VALUES
 from joulebook.models.votes import Branches, summed_votes
-from tests.test_tree_tasks import grove_of, grown, mixed_rows
+from joulebook.schema import SCORE
+from tests.building import column, frame, panel_rows
+from tests.test_tree_tasks import batches_of, grove_of, grown, mixed_rows
 
 
 @pytest.mark.parametrize("types", [range(8), [3], [0, 5]])
@@ -32,3 +37,23 @@ def test_rows_are_ranked_once_for_all_parts_of_a_forest(monkeypatch):
     monkeypatch.setattr("joulebook.models.votes.RankedRows", lambda own: rankings.append(len(own)) or RankedRows(own))
     assert np.array_equal(summed_votes([tree] * 3, rows, (0, 400)), 3 * single)
     assert rankings == [300]
+
+
+def test_a_broadcast_forest_is_not_swept_again_for_each_small_batch_of_rows(monkeypatch):
+    rows, sweeps = mixed_rows(45_000), []
+    parts = [Branches(new_leaves([ROOT]), np.array([ROOT]), grown(grove_of(1), rows[:300]))]
+    monkeypatch.setattr(forest, "summed_votes", lambda *given: sweeps.append(len(given[1])) or summed_votes(*given))
+    votes = forest._vote_in_place((batch.select(VALUES).columns for batch in batches_of(rows)), parts, (0, 400))
+    assert pa.concat_arrays(list(votes)).to_pylist() == summed_votes(parts, rows, (0, 400)).tolist()
+    assert sweeps == [len(rows)]
+
+
+def test_two_predictions_in_one_table_stay_with_their_rows_across_batches(spark):
+    session = spark.newSession()
+    table = frame(session, "energy_panel", panel_rows(200)).coalesce(1)
+    fitted = forest.fit_forest(table, forest.ForestSettings(ntrees=2))
+    raised = {SCORE: table[SCORE] + 30}
+    wanted = [column(fitted.predict(own), "predicted", "row_id") for own in (table, table.withColumns(raised))]
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    both = fitted.predict(fitted.predict(table, "now").withColumns(raised), "after").toArrow().sort_by("row_id")
+    assert [both[name].to_pylist() for name in ("now", "after")] == wanted
