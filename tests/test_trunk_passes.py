@@ -9,7 +9,8 @@ import pytest
 from joulebook.concurrency import run_together
 from joulebook.models import training, trunks
 from joulebook.models.forest import ForestSettings, fit_forest
-from joulebook.models.nodes import LEAF
+from joulebook.models.nodes import LEAF, TYPE_PREDICTOR, Columns, Descent
+from joulebook.models.routing import Router
 from joulebook.models.tree import fit_tree
 from joulebook.schema import EUI, SCORE
 from joulebook.sources.workspace import store
@@ -41,3 +42,16 @@ def test_a_tree_and_a_forest_fitted_together_store_their_rows_once(spark, monkey
     for model in run_together(rows.sparkSession, fits):
         assert column(model.predict(rows), "predicted", "row_id") == pytest.approx([50, 51] * 60)
     assert stored == ["training-rows", "sorted-rows", "packed-rows", "binned-rows"]
+
+
+def test_rows_are_not_compared_with_splits_outside_their_range(monkeypatch):
+    rows, compared, going_right = mixed_rows(2000), set(), Router._going_right
+    nodes = grown(grove_of(9, max_depth=8), rows)
+    rows["values"][:, [TYPE_PREDICTOR, 4]] = 3, nodes["value"][nodes["predictor"] == 4][0]
+    rows["values"][:, 2] = np.where(rows["key"] % 2, 500, np.nan)
+    monkeypatch.setattr(Router, "_going_right", lambda *given: compared.add(given[1]) or going_right(*given))
+    routed = np.zeros((9, len(rows)), int)
+    for name, inside in Router(nodes, Columns(rows)).reaching(nodes["name"][nodes["predictor"] == LEAF]):
+        routed[name >> 32, inside] += name
+    assert np.array_equal(routed, nodes["name"][Descent(nodes).leaves_from_roots(rows)])
+    assert compared & {TYPE_PREDICTOR, 2, 4} == {2}
