@@ -4,11 +4,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from joulebook.models import forest
-from joulebook.models.branches import in_bundles
+from joulebook.models import forest, forest_trials
+from joulebook.models.branches import BranchGrower, in_bundles
 from joulebook.models.nodes import LEAF, ROOT, TYPE_PREDICTOR, Descent, new_leaves
 from joulebook.models.ranks import RankedRows
 from joulebook.models.rows import VALUES
+from joulebook.models.training import Crop
 from joulebook.models.votes import Branches, summed_votes
 from joulebook.schema import SCORE
 from tests.building import column, frame, panel_rows
@@ -57,3 +58,18 @@ def test_two_predictions_in_one_table_stay_with_their_rows_across_batches(spark)
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     both = fitted.predict(fitted.predict(table, "now").withColumns(raised), "after").toArrow().sort_by("row_id")
     assert [both[name].to_pylist() for name in ("now", "after")] == wanted
+
+
+def test_out_of_bag_votes_of_all_crops_come_from_one_ranking(monkeypatch):
+    rows, crops, rankings, wanted = mixed_rows(300), [], [], np.zeros(300)
+    grower = BranchGrower(grove_of(3), rows)
+    for tree in range(3):
+        [bundle] = in_bundles([(tree << 32 | ROOT, np.arange(len(rows)))])
+        nodes = grower.grow(bundle, weights := grower.weights(bundle))
+        crops.append(Crop(bundle, nodes, weights))
+        wanted += (weights == 0) * nodes["value"][Descent(nodes).leaves_from_roots(rows)[0]]
+    monkeypatch.setattr(forest_trials, "RankedRows", lambda own: rankings.append(len(own)) or RankedRows(own))
+    [sums] = forest_trials._unseen_votes(0, rows, iter(crops), None, np.zeros(3, int), 1, (0, 400))
+    assert sums["key"].to_pylist() == np.flatnonzero(wanted).tolist()
+    assert sums["votes_0"].to_numpy() * 400 / 2**46 == pytest.approx(wanted[wanted > 0])
+    assert rankings == [300]
