@@ -9,12 +9,13 @@ import pytest
 from joulebook.concurrency import run_together
 from joulebook.models import training, trunks
 from joulebook.models.forest import ForestSettings, fit_forest
-from joulebook.models.nodes import LEAF, TYPE_PREDICTOR, Columns, Descent
+from joulebook.models.nodes import LEAF, NO_FOLD, TYPE_PREDICTOR, Columns, Descent
 from joulebook.models.routing import Router
 from joulebook.models.tree import fit_tree
 from joulebook.schema import EUI, SCORE
 from joulebook.sources.workspace import store
 from tests.building import column, many_rows, with_small_tasks
+from tests.comparing import work_done
 from tests.test_tree_tasks import batches_of, grove_of, grown, mixed_rows
 
 
@@ -55,3 +56,14 @@ def test_rows_are_not_compared_with_splits_outside_their_range(monkeypatch):
         routed[name >> 32, inside] += name
     assert np.array_equal(routed, nodes["name"][Descent(nodes).leaves_from_roots(rows)])
     assert compared & {TYPE_PREDICTOR, 2, 4} == {2}
+
+
+def test_plots_are_measured_and_filled_without_decoding_the_rows_again(spark):
+    rows = many_rows(with_small_tasks(spark, 20_000), 24_000, **{SCORE: "id % 8", EUI: "50D + id % 8"})
+    prepared = training.TrainingSet.prepare(rows)
+    grove = ForestSettings().grove(prepared.trees([NO_FOLD]), prepared.n_types)
+    assert not prepared._bins.isEmpty()
+    with work_done(spark) as work:
+        _, sizes = prepared.grow(grove, lambda _, own, crops: [pa.record_batch({"n": [len(own)]})], "n long")
+        assert sum(plot.n for plot in sizes.collect()) == 24_000
+    assert work["rows_read"] < 1.1 * 24_000
