@@ -12,7 +12,8 @@ from joulebook.models.plots import Plots, deal_rows, tasks_per_plot
 from joulebook.models.votes import Branches, summed_votes
 from joulebook.operators.joins import BROADCAST_LIMIT_SETTING
 from joulebook.schema import AREA, EUI, PREDICTORS, SCORE, TYPE
-from tests.building import column, many_rows
+from joulebook.sources.workspace import store
+from tests.building import column, many_rows, with_settings
 from tests.test_tree_tasks import batches_of, grove_of, grown, mixed_rows
 
 
@@ -72,3 +73,10 @@ def test_a_plot_that_no_row_reaches_casts_no_vote():
     part = {"plot": 0, "copy": 0, "block": None, "tops": np.array([ROOT]).tobytes(), "nodes": nodes.tobytes()}
     plots = SimpleNamespace(value=Plots(new_leaves([ROOT]), np.zeros(1, int)))
     assert not any(map(len, forest._vote_in_plots([pa.RecordBatch.from_pylist([part])], plots, (0, 400))))
+
+
+def test_rows_that_wait_for_their_votes_are_stored_with_each_predictor_once(spark, monkeypatch):
+    rows, stored = many_rows(with_settings(spark, {BROADCAST_LIMIT_SETTING: 0}), 20, **{EUI: "70D"}), []
+    monkeypatch.setattr(forest, "store", lambda *given: stored.append(given[0].columns) or store(*given))
+    assert column(forest.fit_forest(rows, forest.ForestSettings(ntrees=1)).predict(rows), "predicted") == [70] * 20
+    assert stored == [[*rows.columns, f"_{TYPE}", "_key"]]
